@@ -71,7 +71,8 @@ def _theme_blocks(covers: DataFrame) -> DataFrame:
 def _set_blocks(sets: DataFrame) -> DataFrame:
     def card_entry(card: Column) -> Column:
         def cell(key: Column) -> Column:
-            return F.when(F.array_contains(card["variants"], key), wording.TICK_BOX).otherwise(wording.NO_PRINTING)
+            printed = F.exists(card["variants"], lambda variant: or_empty(variant) == key)
+            return F.when(printed, wording.TICK_BOX).otherwise(wording.NO_PRINTING)
 
         fields = [or_empty(card[field]) for field in ("num", "name", "rarity")]
         return _entry("card", F.concat_ws(CELL_SEPARATOR, *fields, F.transform("columns.key", cell)))
