@@ -7,7 +7,7 @@ written, ignoring case; checklists sort by ``sort_number``; vendor products matc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardloom.functions.text import ColumnOrName, entries, or_empty, trim_white_space
+from cardloom.functions.text import ColumnOrName, entries, fill, or_empty, trim_white_space
 
 # The sort value of a card number without a usable integer.
 UNNUMBERED = 999_999
@@ -22,8 +22,8 @@ RELEASE_DATE_PATTERN = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z"
 
 def sort_number(number: ColumnOrName) -> Column:
     """The integer after any leading letters, so that 1, H1, ZC12, 14, 100, X sort in this order."""
-    digits = F.regexp_substr(number, F.lit(r"^[A-Za-z]*[0-9]+"))
-    return F.ifnull(F.regexp_substr(digits, F.lit("[0-9]+")).try_cast("int"), F.lit(UNNUMBERED)).cast("long")
+    digits = F.regexp_extract(number, r"^[A-Za-z]*([0-9]+)", 1)
+    return F.ifnull(digits.try_cast("int"), F.lit(UNNUMBERED)).cast("long")
 
 
 def number_prefix(number: ColumnOrName) -> Column:
@@ -38,7 +38,7 @@ def number_key(number: ColumnOrName) -> Column:
 
 
 def symbol_path(set_id: ColumnOrName) -> Column:
-    return F.format_string(SYMBOL_FORMAT, or_empty(set_id))
+    return fill(SYMBOL_FORMAT, or_empty(set_id))
 
 
 def symbol_set_id(symbol: ColumnOrName) -> Column:

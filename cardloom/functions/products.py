@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardloom.functions.text import ColumnOrName
+from cardloom.functions.text import ColumnOrName, fill
 
 # Words that mark a product as a special print rather than the plain card.
 SPECIAL_MARKERS = (
@@ -38,7 +38,7 @@ def mentions(text: ColumnOrName, words: Sequence[str]) -> Column:
 
 
 def order_line(quantity: ColumnOrName, product: ColumnOrName, code: ColumnOrName, number: ColumnOrName) -> Column:
-    return F.format_string(ORDER_LINE_FORMAT, quantity, product, code, number)
+    return fill(ORDER_LINE_FORMAT, quantity, product, code, number)
 
 
 def name_tags(product_name: ColumnOrName) -> Column:

@@ -33,6 +33,15 @@ def first_word(text: ColumnOrName) -> Column:
     return F.lower(F.regexp_extract(text, r"(?U)^\S*", 0))
 
 
+def fill(template: str, *values: ColumnOrName) -> Column:
+    """Put values in place of each ``%s``. This is several times faster than ``format_string``."""
+    first, *rest = template.split("%s")
+    parts = [F.lit(first)]
+    for value, text in zip(values, rest, strict=True):
+        parts += [value, F.lit(text)]
+    return F.concat_ws("", *parts)
+
+
 def entries(items: ColumnOrName) -> Column:
     """The list itself, or an empty one for null."""
     return F.ifnull(items, F.array())

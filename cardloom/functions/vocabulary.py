@@ -6,10 +6,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.functions.text import ColumnOrName, folded
+from cardloom.functions.text import ColumnOrName
 
 # Every variant is a column on a printed sheet, so a longer table is some other table.
-MAX_VARIANTS = 1_000
+MAX_VARIANTS = 200
 
 
 @dataclass(frozen=True)
@@ -37,24 +37,30 @@ class Vocabulary:
         return F.arrays_zip(self.key_list, labels).cast("array<struct<key: string, label: string>>")
 
     @cached_property
-    def _folded_keys(self) -> Column:
-        return F.lit([key.lower() for key in self.keys]).cast("array<string>")
+    def _spellings(self) -> Column:
+        return F.map_from_arrays(F.lit([key.lower() for key in self.keys]).cast("array<string>"), self.key_list)
 
-    def rank(self, key: ColumnOrName) -> Column:
-        """The key's place in column order, ignoring case; 0 if it is unknown."""
-        return F.array_position(self._folded_keys, folded(key)).cast("int")
+    def spelling(self, key: ColumnOrName) -> Column:
+        """The key as the vocabulary spells it, whatever its case; null if it is unknown."""
+        return F.try_element_at(self._spellings, F.lower(key))
 
     def knows(self, key: ColumnOrName) -> Column:
-        return F.array_contains(self._folded_keys, folded(key))
+        return F.isnotnull(self.spelling(key))
 
-    def spelling(self, key: ColumnOrName) -> Column:
-        """The key as the vocabulary spells it; null if it is unknown."""
-        return F.get(self.key_list, self.rank(key) - 1)
+    def rank(self, key: ColumnOrName) -> Column:
+        """The key's place in column order, from 1; null if it is unknown."""
+        return F.array_position(self.key_list, self.spelling(key)).cast("int")
 
     def label(self, key: ColumnOrName) -> Column:
         """The key's printed label; null if it is unknown."""
-        return F.get(self.columns["label"], self.rank(key) - 1)
+        return F.element_at(self.columns["label"], self.rank(key))
 
     def known_spellings(self, keys: ColumnOrName) -> Column:
         """The known keys of a list in the vocabulary's spelling, repeats included."""
         return F.array_compact(F.transform(keys, self.spelling))
+
+    def columns_for(self, keys: ColumnOrName) -> Column:
+        """The columns that a list of keys calls for, in column order."""
+        known = F.array_intersect(self.key_list, F.transform(F.array_distinct(keys), self.spelling))
+        by_key = F.map_from_arrays(self.key_list, self.columns)
+        return F.transform(known, lambda key: F.try_element_at(by_key, key))

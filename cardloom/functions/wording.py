@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardloom.functions.text import ColumnOrName, or_empty, or_null
+from cardloom.functions.text import ColumnOrName, fill, or_empty, or_null
 
 # Fixed text of the printed pages.
 COVER_FORMAT = "%s cards across %s sets"
@@ -19,7 +19,7 @@ NO_PRINTING = "—"
 
 
 def cover_line(cards: ColumnOrName, sets: ColumnOrName) -> Column:
-    return F.format_string(COVER_FORMAT, cards, sets)
+    return fill(COVER_FORMAT, cards, sets)
 
 
 def release_year(release_date: ColumnOrName) -> Column:
@@ -27,26 +27,26 @@ def release_year(release_date: ColumnOrName) -> Column:
 
 
 def contents_entry(set_name: ColumnOrName, release_date: ColumnOrName, card_count: ColumnOrName) -> Column:
-    return F.format_string(CONTENTS_FORMAT, set_name, release_year(release_date), card_count)
+    return fill(CONTENTS_FORMAT, set_name, release_year(release_date), card_count)
 
 
 def set_caption(card_count: str, release_date: ColumnOrName, series: ColumnOrName) -> Column:
     """The line under a set's name. An empty date or series is left out."""
     return F.concat_ws(
         CAPTION_SEPARATOR,
-        F.when(F.col(card_count) == 1, "1 card").otherwise(F.format_string("%s cards", card_count)),
+        F.when(F.col(card_count) == 1, "1 card").otherwise(fill("%s cards", card_count)),
         F.concat(F.lit("Released "), F.translate(or_null(release_date), "/", "-")),
         F.concat(F.lit("Series: "), or_null(series)),
     )
 
 
 def source_note(label: ColumnOrName, number: ColumnOrName, name: ColumnOrName, source: ColumnOrName) -> Column:
-    return F.format_string(NOTE_FORMAT, label, number, name, source)
+    return fill(NOTE_FORMAT, label, number, name, source)
 
 
 def erratum_heading(erratum: Column) -> Column:
-    return F.format_string(ERRATUM_FORMAT, *(or_empty(erratum[field]) for field in ("set_name", "num", "name")))
+    return fill(ERRATUM_FORMAT, *(or_empty(erratum[field]) for field in ("set_name", "num", "name")))
 
 
 def page_label(page_no: ColumnOrName, page_total: ColumnOrName) -> Column:
-    return F.format_string(PAGE_FORMAT, page_no, page_total)
+    return fill(PAGE_FORMAT, page_no, page_total)

@@ -7,17 +7,18 @@ score it, and so are those of any product of that name in the set.
 """
 
 import unicodedata
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.functions.products import base_name
-from cardloom.functions.text import ColumnOrName, folded
+from cardloom.functions.text import folded
 from cardloom.operators.catalog import current_records
 from cardloom.operators.joins import edit_distance_join, lookup
 from cardloom.operators.matching import MATCH_KEY, key_by_number
 from cardloom.operators.scans import first_row
-from cardloom.workspace import checkpointed
+from cardloom.workspace import checkpointed, side_by_side, staged
 
 _MAX_EDITS = 2
 _NAMED_PRODUCT = ["set_key", "product_name"]
@@ -27,9 +28,10 @@ _ACCENTED = "".join(c for c in map(chr, range(0xE0, 0x180)) if len(unicodedata.n
 _UNACCENTED = "".join(unicodedata.normalize("NFD", c)[0] for c in _ACCENTED)
 
 
-def simplified(name: ColumnOrName) -> Column:
-    """A name without the things that vendors add or drop: tags, numbers, case, accents, spaces and punctuation."""
-    plain = F.translate(F.lower(base_name(name)), _ACCENTED, _UNACCENTED)
+def simplified(name: str) -> Column:
+    """A base name without what vendors change or drop: case, accents, spaces and punctuation."""
+    lowered = F.lower(name)
+    plain = F.when(F.length(name) == F.octet_length(name), lowered).otherwise(F.translate(lowered, _ACCENTED, _UNACCENTED))
     return F.regexp_replace(plain, r"[\p{M}\p{P}\p{Z}]+", "")
 
 
@@ -37,44 +39,61 @@ def learn_product_matcher(records: DataFrame, products: DataFrame) -> DataFrame:
     """Give each product of a catalog set the name of its card by number (``known_name``) and by the model."""
     cards = current_records(records.withColumn("set_key", folded("card_set.id")), "set_key", "number", "name")
     cards = checkpointed(key_by_number(cards, "number"))
-    names = checkpointed(cards.groupBy("set_key", "name").agg(F.count("*").alias("cards")).withColumn("card_text", simplified("name")))
-    commonest = first_row(names, ["set_key"], [-F.col("cards"), "name"]).drop("card_text")
-
+    names = cards.groupBy("set_key", "name").agg(F.count("*").alias("cards")).withColumn("card_base", base_name("name"))
     labels = cards.groupBy(*MATCH_KEY).agg(F.min_by("name", "card_id").alias("known_name"))
     rows = lookup(products.select(*MATCH_KEY, "product_name", "number_raw").distinct(), labels, MATCH_KEY)
-    rows = checkpointed(lookup(rows, commonest, ["set_key"], "left_semi"))
-    named = rows.groupBy(*_NAMED_PRODUCT).agg(F.count("known_name").alias("tries"))
-    named = checkpointed(named.withColumn("product_text", simplified("product_name")))
-
-    close = edit_distance_join(named, "product_text", names, "card_text", ["set_key"], _MAX_EDITS)
-    pairs = lookup(lookup(named, close, ["set_key", "product_text"], "inner"), names, ["set_key", "card_text"], "inner")
-    # The set's commonest name is always in the running, so that every product gets a prediction.
-    pairs = pairs.unionByName(lookup(named, commonest, ["set_key"], "inner"), allowMissingColumns=True)
-    hits = rows.groupBy(*_NAMED_PRODUCT, F.col("known_name").alias("name")).agg(F.count("*").alias("hits"))
-    pairs = checkpointed(
-        pairs.join(hits, [*_NAMED_PRODUCT, "name"], "left")
-        .fillna({"hits": 0})
-        .select(*_NAMED_PRODUCT, "name", "tries", "hits", _pattern().alias("pattern"))
+    names, rows = side_by_side(
+        records.sparkSession,
+        partial(staged, names.withColumn("card_text", simplified("card_base"))),
+        partial(staged, rows.withColumn("base", base_name("product_name")).withColumn("text", simplified("base"))),
     )
-
-    # A pattern is a few flags and small numbers, so the model has at most a few hundred rows.
-    model = pairs.groupBy("pattern").agg(F.sum("tries").alias("all_tries"), F.sum("hits").alias("all_hits"))
-    prior = 0.5 / (1 + F.col("pattern.distance") ** 3)
-    confidence = (F.col("all_hits") - F.col("hits") + prior) / (F.col("all_tries") - F.col("tries") + 1)
-    scored = pairs.join(F.broadcast(model), "pattern").select(
-        *_NAMED_PRODUCT, F.col("name").alias("predicted_name"), confidence.alias("confidence")
+    # Without a close name, the set's commonest one is the best guess there is.
+    commonest = names.groupBy("set_key").agg(F.min_by("name", F.struct(-F.col("cards"), "name")).alias("commonest"))
+    guessed = lookup(lookup(rows, commonest, ["set_key"], "inner"), _likeliest(_pairs(rows, names)), _NAMED_PRODUCT)
+    return guessed.select(
+        *_NAMED_PRODUCT,
+        "number_raw",
+        "known_name",
+        F.ifnull("name", "commonest").alias("predicted_name"),
+        F.ifnull("confidence", F.lit(0.0)).alias("confidence"),
     )
-    best = first_row(scored, _NAMED_PRODUCT, [-F.col("confidence"), "predicted_name"])
-    return lookup(rows, best, _NAMED_PRODUCT).select(*_NAMED_PRODUCT, "number_raw", "known_name", "predicted_name", "confidence")
 
 
-def _pattern() -> Column:
+def _pairs(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """Pair product names with the set's card names that simplify to the same text, or else to nearly the same.
+
+    Gives one row per product name and pattern, with the least card ``name`` that has the pattern.
+    ``tries`` counts the pairs of labeled products, and ``hits`` those that were right.
+    """
+    same = names.select("set_key", F.col("card_text").alias("text"), "card_text", F.lit(0).alias("distance")).distinct()
+    unfamiliar = lookup(rows, same, ["set_key", "text"], "left_anti")
+    close = same.unionByName(edit_distance_join(unfamiliar, "text", names, "card_text", ["set_key"], _MAX_EDITS))
     product, card = F.col("product_name"), F.col("name")
-    return F.struct(
-        F.ifnull("distance", F.lit(_MAX_EDITS + 1)).alias("distance"),
+    pattern = F.struct(
+        "distance",
         (product == card).alias("same"),
         product.startswith(card).alias("starts_alike"),
         F.lower(product).contains(F.lower(card)).alias("contained"),
-        (base_name(card) == card).alias("plain_card_name"),
+        (F.col("card_base") == card).alias("plain_card_name"),
         F.least("cards", F.lit(3)).alias("cards"),
     )
+    return (
+        lookup(rows, lookup(close, names, ["set_key", "card_text"], "inner"), ["set_key", "text"], "inner")
+        .groupBy(*_NAMED_PRODUCT, pattern.alias("pattern"))
+        .agg(
+            F.min(card).alias("name"),
+            F.count("known_name").alias("tries"),
+            F.count_if(F.col("known_name") == card).alias("hits"),
+        )
+    )
+
+
+def _likeliest(pairs: DataFrame) -> DataFrame:
+    """For each product name, the card ``name`` whose pattern was most often right for other products."""
+    pairs = checkpointed(pairs)
+    # A pattern is a few flags and small numbers, so the model has fewer than two hundred rows.
+    model = pairs.groupBy("pattern").agg(F.sum("tries").alias("all_tries"), F.sum("hits").alias("all_hits"))
+    prior = 0.5 / (1 + F.col("pattern.distance"))
+    confidence = (F.col("all_hits") - F.col("hits") + prior) / (F.col("all_tries") - F.col("tries") + 1)
+    scored = pairs.join(F.broadcast(model), "pattern").select(*_NAMED_PRODUCT, "name", confidence.alias("confidence"))
+    return first_row(scored, _NAMED_PRODUCT, [-F.col("confidence"), "name"])

@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.text import ColumnOrName
 from cardloom.operators.joins import lookup
-from cardloom.operators.scans import top_rows
 from cardloom.workspace import checkpointed
 
-# A context votes for this many of its commonest labels.
-_NOMINEES = 3
+# A context votes only for labels with at least this share of it, so for five at most.
+_MIN_SHARE = 0.2
 # Votes are whole numbers, so that their sum does not depend on the order of addition.
-_VOTE_UNIT = 1_000_000_000
+_VOTE_UNIT = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -33,51 +32,43 @@ class Context:
     traits: Sequence[ColumnOrName]
 
 
-# Shared by all cases, so that there is a prediction whenever any other case has a label.
-_EVERYTHING = Context(0.01, [])
-
-
 def predict_by_vote(cases: DataFrame, key: Sequence[str], label: str, contexts: Sequence[Context]) -> DataFrame:
     """Return ``key``, ``label``, ``predicted`` and ``confidence`` for each case. A null label means unknown.
 
     A context gives a label its weight times the square of the label's smoothed share, so a context
-    that agrees with itself outvotes a mixed one. Confidence is the winner's weighted mean share.
+    that agrees with itself outvotes a mixed one. Confidence is the winner's weighted mean share in
+    the contexts that have other labeled cases. Without any vote, the commonest label is predicted.
     """
-    contexts = [*contexts, _EVERYTHING]
     codes = F.array(*(_code(index, context) for index, context in enumerate(contexts)))
     cases = checkpointed(cases.select(*key, F.col(label).alias("label"), codes.alias("contexts")))
-    members = cases.select(*key, "label", F.posexplode("contexts").alias("kind", "context")).dropna(subset="context")
-
-    counts = checkpointed(members.dropna(subset="label").groupBy("context", "label").count())
-    # One spare nominee stands in when taking a case's own label away changes the order.
-    nominees = top_rows(counts, ["context"], [F.desc("count"), "label"], _NOMINEES + 1, "rank")
-    model = (
-        nominees.groupBy("context")
-        .agg(F.collect_list(F.struct("label", "count")).alias("nominees"))
-        .join(counts.groupBy("context").agg(F.sum("count").alias("labeled")), "context")
-    )
+    members = cases.select(*key, "label", F.posexplode("contexts").alias("kind", "context"))
 
-    def without_own(nominee: Column) -> Column:
-        own = F.equal_null(nominee["label"], "label").cast("long")
-        return F.struct((own - nominee["count"]).alias("deficit"), nominee["label"].alias("nominee"))
+    counts = checkpointed(members.dropna(subset=["context", "label"]).groupBy("context", "label").count())
+    totals = counts.groupBy("context").agg(F.sum("count").alias("labeled"))
+    nominee = F.when(F.col("count") / F.col("labeled") >= _MIN_SHARE, F.struct("label", "count"))
+    model = lookup(counts, totals, ["context"]).groupBy("context", "labeled").agg(F.collect_list(nominee).alias("nominees"))
 
-    weight = F.get(F.lit([float(context.weight) for context in contexts]), "kind") * _VOTE_UNIT
-    share = -F.col("ballot.deficit") / (F.col("labeled") - F.isnotnull("label").cast("long") + 1)
-    ballots = F.slice(F.sort_array(F.transform("nominees", without_own)), 1, _NOMINEES)
+    others = F.col("labeled") - F.isnotnull("label").cast("int")
+    share = (F.col("nominee.count") - F.equal_null("nominee.label", "label").cast("int")) / (others + 1)
+    weight = F.get(F.lit([round(context.weight * _VOTE_UNIT) for context in contexts]), "kind")
     tallies = (
         lookup(members, model, ["context"])
-        .select("*", F.posexplode_outer(ballots).alias("place", "ballot"))
-        .groupBy(*key, "label", F.when(share > 0, F.col("ballot.nominee")).alias("nominee"))
+        .select("*", F.posexplode_outer("nominees").alias("place", "nominee"))
+        .groupBy(*key, "label", F.when(share >= _MIN_SHARE, F.col("nominee.label")).alias("voted"))
         .agg(
-            F.sum(F.ceil(weight * share * share)).alias("votes"),
+            F.sum(F.floor(weight * share * share)).alias("votes"),
             F.sum(F.floor(weight * share)).alias("support"),
-            F.sum(F.when((F.col("place") == 0) & (share > 0), F.ceil(weight))).alias("turnout"),
+            F.sum(F.when((others > 0) & (F.ifnull("place", F.lit(0)) == 0), weight)).alias("turnout"),
         )
     )
-    winner = F.min(F.when(F.isnotnull("nominee"), F.struct(-F.col("votes"), "nominee", "support")))
-    return tallies.groupBy(*key, F.col("label").alias(label)).agg(
-        winner["nominee"].alias("predicted"),
-        F.ifnull(F.try_divide(winner["support"], F.sum("turnout")), F.lit(0.0)).alias("confidence"),
+    winner = F.min(F.when(F.isnotnull("voted"), F.struct(-F.col("votes"), "voted", "support")))
+    return (
+        tallies.groupBy(*key, "label")
+        .agg(
+            F.ifnull(winner["voted"], _commonest_other_label(cases)).alias("predicted"),
+            F.ifnull(winner["support"] / F.sum("turnout"), F.lit(0.0)).alias("confidence"),
+        )
+        .withColumnRenamed("label", label)
     )
 
 
@@ -86,3 +77,12 @@ def _code(index: int, context: Context) -> Column:
     for trait in context.traits:
         code = F.when(F.isnotnull(trait), code)
     return code
+
+
+def _commonest_other_label(cases: DataFrame) -> Column:
+    """The commonest label once a case's own is taken away, which is one of the two commonest overall."""
+    leaders = cases.dropna(subset="label").groupBy("label").count().orderBy(F.desc("count"), "label").take(2)
+    (first, first_count), (second, second_count) = [*leaders, (None, 0), (None, 0)][:2]
+    remaining = first_count - 1
+    keeps_lead = remaining > second_count or (remaining == second_count > 0 and first < second)
+    return F.when(F.col("label") == first, first if keeps_lead else second).otherwise(first).cast("string")

@@ -15,9 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.functions.text import or_empty, quotient
+from cardloom.functions.text import entries, or_empty, quotient
 from cardloom.functions.vocabulary import Vocabulary
 from cardloom.functions.wording import SERIES_SEPARATOR, page_label
+from cardloom.operators.cards import THEME_SET
+from cardloom.operators.checklists import Checklists, rank_cards
 from cardloom.operators.joins import lookup
 from cardloom.operators.scans import Groups, following, previous, row_number, running_sum
 from cardloom.workspace import checkpointed
@@ -27,7 +29,7 @@ _SET = ["theme_id", "set_pos"]
 _FORMAT_LIST = "array<struct<capacity: bigint, min_fill: bigint>>"
 
 # One row folds about this many steps at most; the fold is quadratic in them.
-_STEPS_PER_FOLD = 2_048
+_STEPS_PER_FOLD = 1_500
 
 
 @dataclass(frozen=True)
@@ -256,7 +258,7 @@ def master_set_binders(sets: DataFrame, vocabulary: Vocabulary, page: PageFormat
     """Lay out stored sets with one pocket for each known printing of a card, not one per card."""
 
     def printings(held: Column, index: Column) -> Column:
-        keys = F.filter(vocabulary.key_list, lambda key: F.array_contains(held, key))
+        keys = F.array_intersect(vocabulary.key_list, entries(held))
         return F.transform(keys, lambda key: F.struct((index.cast("long") + 1).alias("card_pos"), key.alias("key")))
 
     sets = sets.withColumn("printings", F.flatten(F.transform("cards.variants", printings)))
@@ -267,8 +269,9 @@ def master_set_binders(sets: DataFrame, vocabulary: Vocabulary, page: PageFormat
     )
 
 
-def binder_moves(ranked_sets: DataFrame, ranked_cards: DataFrame, page: PageFormat = NINE_POCKETS) -> DataFrame:
+def binder_moves(checklists: Checklists, page: PageFormat = NINE_POCKETS) -> DataFrame:
     """The dump cards whose pocket changes when the hand-entered sets are filed in by date."""
+    ranked_sets = checklists.sets
     growing = ranked_sets.where("is_manual AND card_count > 0").select("theme_id").distinct()
     versions = (
         lookup(ranked_sets, growing, ["theme_id"], "left_semi")
@@ -285,7 +288,7 @@ def binder_moves(ranked_sets: DataFrame, ranked_cards: DataFrame, page: PageForm
         .join(ranked_sets.select("theme_id", "set_rank", "set_key"), ["theme_id", "set_rank"])
     )
     old, new = (_page_and_pocket(F.col(name) + F.col("card_rank") - 1) for name in ("old_start", "new_start"))
-    return lookup(ranked_cards, shifts, ["theme_id", "set_key"], "inner").select(
+    return rank_cards(checklists.dump_cards, checklists.set_sizes).join(shifts, THEME_SET).select(
         "theme_id",
         "set_rank",
         "card_rank",

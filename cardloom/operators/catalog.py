@@ -9,7 +9,7 @@ from cardloom.operators.cards import CARD_KEY, project_cards
 from cardloom.operators.graphs import connected_components, steps_to_root
 from cardloom.operators.joins import lookup
 from cardloom.operators.scans import Groups, following, last_row, previous, running_sum
-from cardloom.workspace import staged
+from cardloom.workspace import side_by_side, staged
 
 # Of two records, the one that is greater in these columns is the newer.
 RECORD_ORDER = ["fetched_at", "record_id"]
@@ -141,12 +141,12 @@ def evolution_families(records: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.sum("count").alias("cards"))
     )
-    components = connected_components(links)
+    components, stages = side_by_side(records.sparkSession, lambda: connected_components(links), lambda: steps_to_root(links))
     # A component's least name is not among its rows.
     sizes = components.groupBy(F.col("component").alias("family")).agg(F.count("*").alias("others"))
     members = (
         names.join(components, "node", "left")
-        .join(steps_to_root(links).withColumn("evolved", F.lit(True)), "node", "left")
+        .join(stages.withColumn("evolved", F.lit(True)), "node", "left")
         .withColumn("family", F.ifnull("component", "node"))
     )
     return lookup(members, sizes, ["family"]).select(

@@ -15,7 +15,6 @@ from cardloom.functions.text import entries, entry_count, one_based, or_empty, o
 from cardloom.functions.vocabulary import Vocabulary
 from cardloom.functions.wording import cover_line
 from cardloom.operators.cards import SET_FIELDS, THEME_SET
-from cardloom.operators.joins import lookup
 from cardloom.operators.scans import Groups, row_number
 from cardloom.operators.variants import corrected_variants, patch_notes
 from cardloom.workspace import checkpointed
@@ -59,15 +58,14 @@ def manual_sets(themes: DataFrame) -> DataFrame:
     )
 
 
-def rank_sets(dump_sets: DataFrame, hand_entered: DataFrame) -> DataFrame:
+def rank_sets(dump_sets: DataFrame, hand_entered: DataFrame, themes: Groups) -> DataFrame:
     """Rank a theme's dump sets by release date and name, and append its hand-entered sets as listed.
 
     A hand-entered set is never merged with another, so its ``set_key`` is null.
     """
     sets = dump_sets.withColumn("manual_pos", F.lit(0)).unionByName(hand_entered, allowMissingColumns=True)
-    sets = checkpointed(sets)
     order = ["manual_pos", "release_date", F.lower("set_name"), "set_key"]
-    ranked = Groups.of(sets, "theme_id").scan(sets, order, set_rank=row_number())
+    ranked = themes.scan(sets, order, set_rank=row_number())
     return ranked.withColumns({"is_manual": F.col("manual_pos") > 0, "symbol": symbol_path("set_id")})
 
 
@@ -97,28 +95,37 @@ def unnest_cards(sets: DataFrame, position: str) -> DataFrame:
 def append_manual_cards(cards: DataFrame, ranked_sets: DataFrame) -> DataFrame:
     """Give dump cards their set's rank and fields, and add the hand-entered cards exactly as written."""
     sets = ranked_sets.select(*THEME_SET, "set_rank", "is_manual", *SET_FIELDS, "cards")
-    from_dumps = lookup(cards.drop(*SET_FIELDS), sets.drop("cards"), THEME_SET, "inner")
+    from_dumps = cards.drop(*SET_FIELDS).join(sets.drop("cards"), THEME_SET)
     return from_dumps.unionByName(unnest_cards(sets.where("is_manual"), "card_rank"), allowMissingColumns=True)
 
 
-def set_variant_columns(cards: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The known variants that occur in each ranked set, in column order, with how many cards have them."""
-    counts = (
-        cards.select("theme_id", "set_rank", F.explode(F.array_distinct(F.transform("variants", vocabulary.rank))))
-        .toDF("theme_id", "set_rank", "rank")
-        .where("rank > 0")
-        .groupBy("theme_id", "set_rank", "rank")
-        .agg(F.count("*").alias("card_count"))
+def set_variant_columns(cards: DataFrame, ranked_sets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The known variants that occur in each set, in column order, with how many of its cards have them.
+
+    ``cards`` are corrected dump cards. They are reduced to one row per set before they meet the ranks.
+    """
+    counts = F.array(*(F.count_if(F.array_contains("variants", key)) for key in vocabulary.keys)).alias("card_count")
+    ranked = ["theme_id", "set_rank"]
+    from_dumps = cards.groupBy(*THEME_SET).agg(counts).join(ranked_sets.select(*ranked, "set_key"), THEME_SET)
+    by_hand = (
+        unnest_cards(ranked_sets.where("is_manual").select(*ranked, "cards"), "card_rank")
+        .withColumn("variants", vocabulary.known_spellings("variants"))
+        .groupBy(*ranked)
+        .agg(counts)
     )
-    per_set = counts.groupBy("theme_id", "set_rank").agg(F.collect_list(F.struct("rank", "card_count")).alias("used"))
-    variant = F.element_at(vocabulary.columns, F.col("column.rank"))
-    return per_set.select("theme_id", "set_rank", F.posexplode(F.sort_array("used")).alias("index", "column")).select(
-        "theme_id",
-        "set_rank",
-        one_based("index").alias("column_no"),
-        variant["key"].alias("variant_key"),
-        variant["label"].alias("variant_label"),
-        "column.card_count",
+    all_columns = F.arrays_zip(vocabulary.columns.alias("variant"), "card_count")
+    used = F.filter(all_columns, lambda column: column["card_count"] > 0)
+    return (
+        from_dumps.drop("set_key")
+        .unionByName(by_hand)
+        .select(*ranked, F.posexplode(used).alias("index", "column"))
+        .select(
+            *ranked,
+            one_based("index").alias("column_no"),
+            F.col("column.variant.key").alias("variant_key"),
+            F.col("column.variant.label").alias("variant_label"),
+            "column.card_count",
+        )
     )
 
 
@@ -152,10 +159,14 @@ class Checklists:
     patches: DataFrame
     vocabulary: Vocabulary
 
+    @cached_property
+    def theme_sizes(self) -> Groups:
+        return Groups.of(self.dump_cards, "theme_id")
+
     @cached_property
     def sets(self) -> DataFrame:
         """All sets, ranked. Most other parts read them, so they are computed once."""
-        return checkpointed(rank_sets(group_sets(self.dump_cards), manual_sets(self.themes)))
+        return checkpointed(rank_sets(group_sets(self.dump_cards), manual_sets(self.themes), self.theme_sizes))
 
     @cached_property
     def corrected_cards(self) -> DataFrame:
@@ -163,15 +174,19 @@ class Checklists:
         corrected = corrected_variants(self.dump_cards, self.patches, self.vocabulary)
         return corrected.select(*THEME_SET, "src_pos", "number_text", "number", "name", "rarity", "variants")
 
+    @cached_property
+    def set_sizes(self) -> Groups:
+        return self.theme_sizes.subgroups(self.dump_cards, "set_key")
+
     @cached_property
     def cards(self) -> DataFrame:
         """Dump and hand-entered cards, unique on ``CHECKLIST_ORDER``."""
-        ranked = rank_cards(self.corrected_cards, Groups.of(self.dump_cards, *THEME_SET))
+        ranked = rank_cards(self.corrected_cards, self.set_sizes)
         return append_manual_cards(ranked, self.sets).select(*CHECKLIST_COLUMNS)
 
     @cached_property
     def variant_columns(self) -> DataFrame:
-        return set_variant_columns(append_manual_cards(self.corrected_cards, self.sets), self.vocabulary)
+        return set_variant_columns(self.corrected_cards, self.sets, self.vocabulary)
 
     @cached_property
     def notes(self) -> DataFrame:

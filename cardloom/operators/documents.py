@@ -40,12 +40,10 @@ def nest_sets(checklists: Checklists) -> DataFrame:
         .agg(_listed_in_order(card, CARD_ORDER).alias("dump_cards"))
     )
     notes = checklists.notes.groupBy(*THEME_SET).agg(_listed_in_order(F.col("note"), NOTE_ORDER).alias("notes"))
-    vocabulary = checklists.vocabulary
     return (
         checklists.sets.join(cards, THEME_SET, "left")
         .join(notes, THEME_SET, "left")
         .withColumn("cards", F.ifnull("dump_cards", "cards"))
-        .withColumn("held", vocabulary.known_spellings(F.array_distinct(F.flatten("cards.variants"))))
         .select(
             "theme_id",
             F.col("set_rank").alias("set_pos"),
@@ -53,7 +51,7 @@ def nest_sets(checklists: Checklists) -> DataFrame:
             "series",
             "release_date",
             "symbol",
-            F.filter(vocabulary.columns, lambda column: F.array_contains("held", column["key"])).alias("variants"),
+            checklists.vocabulary.columns_for(F.flatten("cards.variants")).alias("variants"),
             "cards",
             entries("notes").alias("notes"),
         )
@@ -124,7 +122,7 @@ def stored_themes(sets: DataFrame) -> Groups:
 def stored_covers(sets: DataFrame, themes: DataFrame) -> DataFrame:
     """The texts of each theme that has stored sets, with counts of everything that it lists."""
     counts = sets.groupBy("theme_id").agg(F.sum("card_count").alias("total_cards"), F.count("*").alias("set_count"))
-    return theme_texts(counts.join(themes, "theme_id", "left"))
+    return theme_texts(counts.join(themes.drop("total_cards", "set_count"), "theme_id", "left"))
 
 
 def listed_cards(sets: DataFrame) -> DataFrame:

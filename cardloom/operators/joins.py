@@ -14,6 +14,11 @@ DEFAULT_CROWDED_KEY_ROWS = 100
 _HASH = "_key_hash"
 
 
+def key_hash(keys: Sequence[str]) -> Column:
+    """A hash of the key columns that is the same whether a number is an int or a long."""
+    return F.xxhash64(F.concat_ws("|", *keys))
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` that grows with the data.
 
@@ -22,8 +27,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     which is not the case when a side was just aggregated on the same keys. Joining on a hash of
     the keys as well gives each side its own shuffle, and the sort a cheap leading column.
     """
-    key_hash = F.xxhash64(F.concat_ws("|", *keys))
-    return rows.withColumn(_HASH, key_hash).join(table.withColumn(_HASH, key_hash), [_HASH, *keys], how).drop(_HASH)
+    hashed = key_hash(keys)
+    return rows.withColumn(_HASH, hashed).join(table.withColumn(_HASH, hashed), [_HASH, *keys], how).drop(_HASH)
 
 
 def crowded_key_rows(spark: SparkSession) -> int:
@@ -33,9 +38,8 @@ def crowded_key_rows(spark: SparkSession) -> int:
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows to be listed or paired directly, or ``None`` if there are none."""
-    counts = rows.groupBy(*keys).count()
-    crowded = checkpointed(counts.where(F.col("count") > crowded_key_rows(rows.sparkSession)).drop("count"))
-    return None if crowded.isEmpty() else crowded
+    crowded = rows.groupBy(*keys).count().where(F.col("count") > crowded_key_rows(rows.sparkSession)).drop("count")
+    return None if crowded.isEmpty() else checkpointed(crowded)
 
 
 def substring_join(

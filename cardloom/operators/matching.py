@@ -90,9 +90,15 @@ class ProductSearch:
     def search(self, cards: DataFrame) -> DataFrame:
         """Add ``candidates``, ``best`` and ``best_named`` to cards that have the keys and a ``name``."""
         cards = cards.withColumn("word", first_word("name"))
-        agreeing = F.filter("choices", lambda choice: F.contains(F.lower(choice["product_name"]), "word"))
+
+        def agrees(choice: Column) -> Column:
+            return F.contains(F.lower(choice["product_name"]), "word")
+
+        # The first choice nearly always agrees, which spares going through the list.
+        best = F.get("choices", 0)
+        best_named = F.when(agrees(best), best).otherwise(F.get(F.filter("choices", agrees), 0))
         found = lookup(cards, self._choices(), self.keys).withColumns(
-            {"candidates": or_zero("candidates"), "best": F.get("choices", 0), "best_named": F.get(agreeing, 0)}
+            {"candidates": or_zero("candidates"), "best": best, "best_named": best_named}
         )
         if self.crowded is not None:
             found = lookup(found, self._named_in_crowds(cards), [*self.keys, "word"])

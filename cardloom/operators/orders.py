@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.functions.products import order_line
-from cardloom.functions.text import or_empty, or_zero
+from cardloom.functions.text import fill, or_empty, or_zero
 from cardloom.operators.joins import lookup
 from cardloom.operators.matching import match_products, with_set_key, without_product
 from cardloom.operators.scans import top_rows
@@ -28,7 +28,7 @@ def attach_set_codes(cards: DataFrame, set_codes: DataFrame) -> DataFrame:
     """Add ``set_code`` and ``has_code``. Sets may share a code, so a code never identifies a set."""
     coded = lookup(with_set_key(cards), code_per_set(set_codes), ["set_key"])
     return coded.withColumn("has_code", F.isnotnull("set_code")).withColumn(
-        "set_code", F.ifnull("set_code", F.format_string(UNKNOWN_CODE_FORMAT, or_empty("set_id")))
+        "set_code", F.ifnull("set_code", fill(UNKNOWN_CODE_FORMAT, or_empty("set_id")))
     )
 
 
@@ -57,7 +57,7 @@ def explain_fallbacks(fallbacks: DataFrame, products: DataFrame) -> DataFrame:
         .when(F.isnull("set_listed"), "set_not_listed")
         .otherwise("number_not_listed")
     )
-    report_line = F.format_string(UNMATCHED_FORMAT, "order_line", or_empty("set_id"))
+    report_line = fill(UNMATCHED_FORMAT, "order_line", or_empty("set_id"))
     explained = lookup(fallbacks, listed_sets, ["set_key"]).withColumns({"reason": reason, "report_line": report_line})
     return explained.drop("set_listed")
 

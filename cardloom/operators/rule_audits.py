@@ -123,6 +123,7 @@ def superseded_manual_cards(themes: DataFrame, records: DataFrame, cards: DataFr
 def audit_stored_checklists(sets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per stored set and kind of damage that a hand edit did to it."""
     held, keys = F.col("held"), F.col("columns.key")
+    labels = F.map_from_entries(vocabulary.columns)
     own_problems = names_where(
         no_cards=F.col("card_count") == 0,
         bad_symbol=F.col("set_id") == "",
@@ -130,7 +131,7 @@ def audit_stored_checklists(sets: DataFrame, vocabulary: Vocabulary) -> DataFram
         no_variants=F.exists("variant_lists", lambda variants: F.size(variants) == 0),
         missing_column=F.size(F.array_except(held, keys)) > 0,
         unused_column=F.size(F.array_except(keys, held)) > 0,
-        bad_label=F.exists("columns", lambda column: ~F.array_contains(vocabulary.columns, column)),
+        bad_label=F.exists("columns", lambda column: ~F.equal_null(F.try_element_at(labels, column["key"]), column["label"])),
     )
     checked = (
         sets.withColumn("variant_lists", F.transform(entries("cards.variants"), entries))

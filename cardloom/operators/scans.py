@@ -6,15 +6,14 @@ slices by range partitioning; each slice gets its own window, and a table with o
 carries sums and boundary values from slice to slice. Both routes give the same result.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardloom.functions.text import ColumnOrName, or_zero
+from cardloom.operators.joins import key_hash
 from cardloom.workspace import checkpointed
 
 HOT_GROUP_SETTING = "spark.cardloom.hotGroupRows"
@@ -26,7 +25,6 @@ _TRACKED_GROUPS = 10_000
 # Sizes are estimated at a rate that sees about this many rows of a group that is just hot.
 _ROWS_SEEN_OF_HOT_GROUP = 1_000
 
-_SIZE = "_size"
 _SLICE = "_slice"
 
 
@@ -88,7 +86,7 @@ def _up_to(ordered: WindowSpec, offset: int) -> WindowSpec:
 
 @dataclass(frozen=True)
 class Groups:
-    """A grouping by never-null columns, together with the sizes of its largest groups.
+    """A grouping by never-null columns, together with the sizes of its largest groups by key hash.
 
     The sizes only choose the route, never the result. So groups may be measured on a cheap
     table, such as the raw input, and then be used for any rows derived from it.
@@ -96,7 +94,7 @@ class Groups:
 
     by: list[str]
     limit: int
-    sizes: pa.Table
+    sizes: Mapping[int, float]
 
     @classmethod
     def of(cls, rows: DataFrame, *by: str, weight: ColumnOrName | None = None) -> "Groups":
@@ -105,20 +103,25 @@ class Groups:
         if weight is None:
             rate = min(1.0, _ROWS_SEEN_OF_HOT_GROUP / limit)
             rows, weight = rows.select(*by).sample(rate, seed=0), F.lit(1 / rate)
-        sizes = rows.groupBy(*by).agg(F.sum(weight).alias(_SIZE))
-        return cls(list(by), limit, sizes.orderBy(F.desc(_SIZE)).limit(_TRACKED_GROUPS).toArrow())
+        sizes = rows.groupBy(key_hash(by)).agg(F.sum(weight).alias("size"))
+        return cls(list(by), limit, dict(sizes.orderBy(F.desc("size")).take(_TRACKED_GROUPS)))
+
+    def subgroups(self, rows: DataFrame, *columns: str) -> "Groups":
+        """Group by more columns. Only a hot group can have a hot part, so only hot groups are measured."""
+        _, hot = self.split(rows)
+        return replace(self, by=[*self.by, *columns], sizes={}) if hot is None else Groups.of(hot, *self.by, *columns)
 
     @property
     def largest(self) -> float:
-        return pc.max(self.sizes[_SIZE]).as_py() or 0
+        return max(self.sizes.values(), default=0)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """Separate the rows of ordinary groups from those of hot groups, if there are any."""
-        if self.largest <= self.limit:
+        hot_hashes = [group for group, size in self.sizes.items() if size > self.limit]
+        if not hot_hashes:
             return rows, None
-        hot_keys = self.sizes.filter(pc.field(_SIZE) > self.limit).select(self.by)
-        hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
-        return rows.join(hot, self.by, "left_anti"), rows.join(hot, self.by, "left_semi")
+        is_hot = key_hash(self.by).isin(hot_hashes)
+        return rows.where(~is_hot), rows.where(is_hot)
 
     def scan(self, rows: DataFrame, order: Sequence[ColumnOrName], **columns: Running) -> DataFrame:
         """Add ``columns`` to the rows, going through each group in ascending ``order``."""

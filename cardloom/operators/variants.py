@@ -57,9 +57,12 @@ def infer_missing_variants(cards: DataFrame) -> DataFrame:
 
 def keep_known_variants(cards: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Respell and sort the known variants, and count the others in ``dropped_keys``."""
-    known = vocabulary.known_spellings("variants")
-    counted = cards.withColumn("dropped_keys", (F.size("variants") - F.size(known)).cast("long"))
-    return counted.withColumn("variants", F.sort_array(F.array_distinct(known)))
+    return cards.withColumn("known", vocabulary.known_spellings("variants")).withColumns(
+        {
+            "variants": F.sort_array(F.array_distinct("known")),
+            "dropped_keys": (F.size("variants") - F.size("known")).cast("long"),
+        }
+    ).drop("known")
 
 
 def detect_variants(cards: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -147,7 +150,7 @@ def corrected_variants(cards: DataFrame, patches: DataFrame, vocabulary: Vocabul
 def patch_notes(cards: DataFrame, patches: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Word one ``note`` per card row and source named by its patches, with the columns of ``NOTE_ORDER``."""
     sources = keyed_patches(patches).select(*CARD_KEY, "patch_id", F.explode("sources").alias("source_key", "source"))
-    unknown_last = F.ifnull(F.nullif(vocabulary.rank("source_key"), F.lit(0)), F.lit(len(vocabulary.keys) + 1))
+    unknown_last = F.ifnull(vocabulary.rank("source_key"), F.lit(len(vocabulary.keys) + 1))
     return lookup(cards, sources, CARD_KEY, "inner").select(
         *THEME_SET,
         "src_pos",

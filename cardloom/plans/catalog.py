@@ -1,8 +1,9 @@
 """Jobs that keep stored tables current by merging changes instead of rebuilding."""
 
 import datetime
+import hashlib
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from cardloom.operators.joins import lookup
 from cardloom.operators.scans import last_row
 from cardloom.operators.variants import apply_variant_patches, detect_variants, keyed_patches
 from cardloom.sources.merge_table import MergeTable
+from cardloom.sources.schemas import TABLES
 from cardloom.sources.sinks import write_table
 from cardloom.sources.tables import Tables
 from cardloom.workspace import checkpointed
@@ -34,6 +36,13 @@ def upsert_catalog(spark: SparkSession, batches: Mapping[str, DataFrame], output
     return table.read()
 
 
+def upsert_catalog_files(spark: SparkSession, paths: Sequence[str], output: str) -> DataFrame:
+    """Merge Parquet files or folders of fetched records as ``upsert_catalog`` does. A batch is known by its path."""
+    reader = spark.read.schema(TABLES["catalog_cards"])
+    batches = {hashlib.sha256(path.encode()).hexdigest()[:32]: reader.parquet(path) for path in paths}
+    return upsert_catalog(spark, batches, output)
+
+
 def build_catalog_history(records: DataFrame, output: str) -> DataFrame:
     """Store each card's versions and their periods in ``<output>/history``, and return them."""
     return write_table(catalog_history(records), f"{output}/history")

@@ -3,6 +3,7 @@
 import datetime
 import uuid
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,9 @@ from cardloom.sources.dumps import bad_files, file_cards, parse_dump_files
 from cardloom.sources.json_documents import write_json_documents
 from cardloom.sources.merge_table import MergeTable
 from cardloom.sources.script_writer import write_scripts
-from cardloom.sources.sinks import write_table
+from cardloom.sources.sinks import clustered, write_table
 from cardloom.sources.tables import Tables
-from cardloom.workspace import checkpointed
+from cardloom.workspace import checkpointed, side_by_side
 
 
 def checklists_of(tables: Tables, theme_ids: Sequence[str] | None = None) -> Checklists:
@@ -42,7 +43,7 @@ def build_checklists(tables: Tables, output: str, theme_ids: Sequence[str] | Non
     """
     tables.check("dump_cards", "themes", "variant_dim", "variant_patches")
     table = ordered_cards_table(tables, output)
-    table.merge(uuid.uuid4().hex, checklists_of(tables, theme_ids).cards.orderBy(*CHECKLIST_ORDER))
+    table.merge(uuid.uuid4().hex, clustered(checklists_of(tables, theme_ids).cards, CHECKLIST_ORDER))
     return table.read()
 
 
@@ -52,8 +53,13 @@ def store_nested_checklists(tables: Tables, output: str) -> DataFrame:
     ``<output>/sets`` is shaped like ``checklist_sets``; ``<output>/covers`` has each theme's texts and counts.
     """
     checklists = checklists_of(tables)
-    write_table(documents.covers(checklists), f"{output}/covers", ["theme_id"])
-    return write_table(documents.nest_sets(checklists), f"{output}/sets", ["theme_id", "set_pos"])
+    sets, covers = documents.nest_sets(checklists), documents.covers(checklists)
+    stored, _ = side_by_side(
+        tables.spark,
+        lambda: write_table(sets, f"{output}/sets", ["theme_id", "set_pos"]),
+        lambda: write_table(covers, f"{output}/covers", ["theme_id"]),
+    )
+    return stored
 
 
 def generate_checklists(
@@ -83,7 +89,8 @@ def publish_documents(
     settings = checkpointed(chosen.select("theme_id", "file_id").join(rules["themes"], "theme_id", "left"))
     dumps = file_cards(parsed.join(settings, "file_id", "left_semi"))
     checklists = Checklists(project_cards(dumps), settings, rules["variant_patches"], rules.vocabulary())
-    sets, covers = checkpointed(documents.nest_sets(checklists)), checkpointed(documents.covers(checklists))
+    parts = documents.nest_sets(checklists), documents.covers(checklists)
+    sets, covers = side_by_side(rules.spark, *(partial(checkpointed, part) for part in parts))
     write_json_documents(sets, covers, f"{output}/documents", as_of)
     return sets, covers
 

@@ -11,7 +11,7 @@ from cardloom.operators.matching import distinct_products
 from cardloom.operators.scans import Groups
 from cardloom.sources.script_reader import cards_from_lines
 from cardloom.sources.sinks import CRLF, write_lines, write_table, write_theme_files
-from cardloom.workspace import checkpointed
+from cardloom.workspace import checkpointed, side_by_side
 
 
 def build_order_lists(
@@ -33,12 +33,18 @@ def write_order_lists(
     """
     lines = orders.order_lines(cards, products, set_codes)
     lines = checkpointed(lines.select("theme_id", *order, "set_id", "set_key", "set_code", "matched", "order_line"))
-    sizes = Groups.of(lines, "theme_id")
-    write_theme_files(lines, "order_line", order, f"{output}/lists", sizes, CRLF, keep_other_themes=False)
-    write_table(orders.match_summary(lines, themes), f"{output}/summary")
-    write_table(orders.unmapped_sets(lines, set_codes), f"{output}/unmapped_sets")
-    unmatched = orders.explain_fallbacks(lines.where("NOT matched"), products)
-    write_table(unmatched.select("theme_id", *order, "set_id", "reason", "report_line"), f"{output}/unmatched_cards")
+
+    def write_lists() -> None:
+        sizes = Groups.of(lines, "theme_id")
+        write_theme_files(lines, "order_line", order, f"{output}/lists", sizes, CRLF, keep_other_themes=False)
+
+    def write_reports() -> None:
+        write_table(orders.match_summary(lines, themes), f"{output}/summary")
+        write_table(orders.unmapped_sets(lines, set_codes), f"{output}/unmapped_sets")
+        unmatched = orders.explain_fallbacks(lines.where("NOT matched"), products)
+        write_table(unmatched.select("theme_id", *order, "set_id", "reason", "report_line"), f"{output}/unmatched_cards")
+
+    side_by_side(cards.sparkSession, write_lists, write_reports)
     return lines
 
 

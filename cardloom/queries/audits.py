@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardloom.operators import dump_audits, rule_audits
+from cardloom.operators.documents import stored_sets
 from cardloom.queries import inputs
 from cardloom.sources.tables import Tables
 
@@ -22,7 +23,7 @@ def superseded_manual_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_stored_checklists(spark: SparkSession, data_dir: str) -> DataFrame:
     """What hand edits broke in stored checklists."""
     tables = Tables(spark, data_dir)
-    return rule_audits.audit_stored_checklists(inputs.stored_sets(tables), tables.vocabulary())
+    return rule_audits.audit_stored_checklists(stored_sets(tables.spread("checklist_sets")), tables.vocabulary())
 
 
 def set_field_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardloom.operators import binders, checklists, documents
+from cardloom.operators import binders, documents
 from cardloom.operators.scans import Groups
 from cardloom.plans import binders as jobs
 from cardloom.plans.checklists import checklists_of
@@ -68,7 +68,7 @@ def page_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def master_set_binders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve-pocket binders that hold every printing of every card."""
     tables = Tables(spark, data_dir)
-    return binders.master_set_binders(inputs.stored_sets(tables), tables.vocabulary())
+    return binders.master_set_binders(documents.stored_sets(tables.spread("checklist_sets")), tables.vocabulary())
 
 
 def binder_format_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,5 +79,4 @@ def binder_format_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def binder_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sleeved cards that must move once hand-entered sets join a binder."""
-    tables = Tables(spark, data_dir)
-    return binders.binder_moves(checklists_of(tables).sets, checklists.rank_cards(inputs.dump_cards(tables)))
+    return binders.binder_moves(checklists_of(Tables(spark, data_dir)))

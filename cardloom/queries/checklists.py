@@ -32,8 +32,8 @@ def rank_checklist_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_manual_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each theme's cards in checklist order, the hand-entered ones last, without looking at variants."""
-    tables = Tables(spark, data_dir)
-    cards = checklists.append_manual_cards(checklists.rank_cards(inputs.dump_cards(tables)), jobs.checklists_of(tables).sets)
+    built = jobs.checklists_of(Tables(spark, data_dir))
+    cards = checklists.append_manual_cards(checklists.rank_cards(built.dump_cards, built.set_sizes), built.sets)
     return cards.select(*checklists.CHECKLIST_ORDER, "is_manual", "set_id", "number", "name")
 
 

@@ -19,6 +19,11 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    file_system, located = _locate(spark, path)
+    return file_system.getContentSummary(located).getLength()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     file_system, marker = _locate(spark, f"{folder}/{SUCCESS_MARKER}")
     return file_system.exists(marker)

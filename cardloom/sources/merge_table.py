@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cardloom.operators.joins import lookup
 from cardloom.sources.folders import is_complete, list_folder
-from cardloom.sources.sinks import MARK_SUCCESS
+from cardloom.sources.sinks import MARK_SUCCESS, clustered
 
 _BATCH_NAME = r"[A-Za-z0-9_.-]+"
 _SNAPSHOT = "snapshot"
@@ -71,7 +71,7 @@ class MergeTable:
 
     def compact(self) -> None:
         """Write the table as it stands to one folder, after which no earlier folder is read."""
-        self._append(_SNAPSHOT, self.read().orderBy(*self.key))
+        self._append(_SNAPSHOT, clustered(self.read(), self.key))
 
     def expired_folders(self) -> list[str]:
         """The folders that a snapshot has superseded, for the storage's retention job."""

@@ -48,14 +48,14 @@ def cards_from_lines(lines: DataFrame) -> DataFrame:
 
     Nothing is unescaped, and a name ends at its first quote. A card before any icon path has no set.
     """
-    line = F.col("line")
-    names_set = line.rlike(_SYMBOL_LINE)
-    events = lines.where(line.rlike(_CARD_LINE) | names_set).select(
+    # The plain search is much faster than the pattern, and rules out nearly all lines.
+    names_set = F.contains("line", F.lit('"../')) & F.rlike("line", F.lit(_SYMBOL_LINE))
+    events = lines.where(F.rlike("line", F.lit(_CARD_LINE)) | names_set).select(
         "theme_id",
         "line_no",
-        F.when(names_set, F.regexp_extract(line, _SYMBOL_LINE, 1)).alias("named_set"),
-        F.regexp_extract(line, _CARD_LINE, 1).alias("number"),
-        F.regexp_extract(line, _CARD_LINE, 2).alias("name"),
+        F.when(names_set, F.regexp_extract("line", _SYMBOL_LINE, 1)).alias("named_set"),
+        F.regexp_extract("line", _CARD_LINE, 1).alias("number"),
+        F.regexp_extract("line", _CARD_LINE, 2).alias("name"),
     )
     is_card = F.isnull("named_set")
     scanned = Groups.of(lines, "theme_id").scan(

@@ -9,7 +9,7 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.functions.text import ColumnOrName, entries, or_empty
+from cardloom.functions.text import ColumnOrName, entries, fill, or_empty
 from cardloom.operators.documents import stored_themes
 from cardloom.operators.scans import following, running_sum
 from cardloom.sources.sinks import write_theme_files
@@ -79,18 +79,18 @@ def _list(name: str, items: ColumnOrName, depth: int) -> Column:
 
 def _card(card: Column) -> Column:
     variants = F.array_join(F.transform(entries(card["variants"]), _literal), ",")
-    return F.format_string(_CARD, _literal(card["num"]), _literal(card["name"]), _literal(card["rarity"]), variants)
+    return fill(_CARD, _literal(card["num"]), _literal(card["name"]), _literal(card["rarity"]), variants)
 
 
 def _opening(as_of: datetime.date) -> Column:
     texts = [_literal(name) for name in ("title", "subtitle", "description")]
     footnotes = _list("footnotes", F.transform("footnotes", _literal), 1)
-    return F.format_string(_OPENING, F.lit(as_of.isoformat()), *texts, "total_cards", footnotes)
+    return fill(_OPENING, F.lit(as_of.isoformat()), *texts, "total_cards", footnotes)
 
 
 def _set() -> Column:
     def column(entry: Column) -> Column:
-        return F.format_string(_COLUMN, _literal(entry["key"]), _literal(entry["label"]))
+        return fill(_COLUMN, _literal(entry["key"]), _literal(entry["label"]))
 
     lists = F.concat_ws(
         ",\n",
@@ -99,12 +99,12 @@ def _set() -> Column:
         F.when(F.size("notes") > 0, _list("notes", F.transform("notes", _literal), 2)),
     )
     fields = [_literal(name) for name in ("set_name", "series", "release_date", "symbol")]
-    return F.format_string(_SET, *fields, lists, F.nvl2("next_set", F.lit(","), F.lit("")))
+    return fill(_SET, *fields, lists, F.nvl2("next_set", F.lit(","), F.lit("")))
 
 
 def _closing() -> Column:
     def erratum(entry: Column) -> Column:
-        return F.format_string(_ERRATUM, *(_literal(entry[name]) for name in ("set_name", "num", "name", "note")))
+        return fill(_ERRATUM, *(_literal(entry[name]) for name in ("set_name", "num", "name", "note")))
 
     errata = F.when(F.size("errata") > 0, _list("errata", F.transform("errata", erratum), 1))
-    return F.format_string(_CLOSING, F.concat_ws(",\n", F.lit("  ]"), errata))
+    return fill(_CLOSING, F.concat_ws(",\n", F.lit("  ]"), errata))

@@ -16,13 +16,18 @@ DEFAULT_FILE_ITEMS = 2_000_000
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-def write_table(rows: DataFrame, path: str, order: Sequence[str] = ()) -> DataFrame:
-    """Store ``rows`` as a Parquet table in place of an earlier one, and return the stored table.
+def clustered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Arrange rows for storing: those with the same first column of ``order`` in one file, and each file sorted.
 
-    With an ``order`` that starts with the theme, Parquet statistics let a reader of one theme skip
-    nearly everything. Unlike a folder per theme, this makes no tiny files and spreads a huge theme.
+    Parquet statistics then let a reader of one theme skip nearly everything. Unlike a folder per
+    theme this makes no tiny files, and the rebalancing spreads a huge theme over many.
     """
-    (rows.orderBy(*order) if order else rows).write.options(**MARK_SUCCESS).mode("overwrite").parquet(path)
+    return rows.hint("rebalance", order[0]).sortWithinPartitions(*order)
+
+
+def write_table(rows: DataFrame, path: str, order: Sequence[str] = ()) -> DataFrame:
+    """Store ``rows`` as a Parquet table in place of an earlier one, clustered if there is an ``order``. Returns it."""
+    (clustered(rows, order) if order else rows).write.options(**MARK_SUCCESS).mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

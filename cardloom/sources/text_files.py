@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.operators.scans import Groups, row_number
+from cardloom.workspace import staged
 
 
 def theme_of_file() -> Column:
@@ -31,4 +32,5 @@ def read_theme_lines(spark: SparkSession, path: str, pattern: str = "*.{js,txt}"
         F.col("value").alias("line"),
     )
     order = [F.length("file_name"), "file_name", "file_block_start", "reading_order"]
-    return Groups.of(lines, "theme_id").scan(lines, order, line_no=row_number()).select("theme_id", "line_no", "line")
+    numbered = Groups.of(lines, "theme_id").scan(lines, order, line_no=row_number())
+    return staged(numbered.select("theme_id", "line_no", "line"))

@@ -1,9 +1,13 @@
-"""The shared folder for intermediate results, which have to outlive any executor."""
+"""Computing intermediate results. They go to a shared folder, so that they outlive any executor."""
 
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 FOLDER_SETTING = "spark.checkpoint.dir"
@@ -43,3 +47,13 @@ def staged(rows: DataFrame) -> DataFrame:
     path = scratch_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that one uses the cores that another leaves idle.
+
+    Returns their results in order. A failure is raised once all steps have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
