@@ -93,7 +93,8 @@ def _likeliest(pairs: DataFrame) -> DataFrame:
     pairs = checkpointed(pairs)
     # A pattern is a few flags and small numbers, so the model has fewer than two hundred rows.
     model = pairs.groupBy("pattern").agg(F.sum("tries").alias("all_tries"), F.sum("hits").alias("all_hits"))
-    prior = 0.5 / (1 + F.col("pattern.distance"))
+    # A pattern that has hardly been seen is judged by how close the names are.
+    prior = F.when(F.col("pattern.contained"), 0.9).otherwise(0.3) / (1 + F.col("pattern.distance"))
     confidence = (F.col("all_hits") - F.col("hits") + prior) / (F.col("all_tries") - F.col("tries") + 1)
     scored = pairs.join(F.broadcast(model), "pattern").select(*_NAMED_PRODUCT, "name", confidence.alias("confidence"))
     return first_row(scored, _NAMED_PRODUCT, [-F.col("confidence"), "name"])

@@ -1,5 +1,6 @@
 """Recommending checklists from what other collectors work on."""
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +30,7 @@ def recommend(followed: DataFrame, count: int = 5) -> DataFrame:
     A theme scores by its affinity to the collector's own themes. Popular themes fill up short lists.
     """
     followed = checkpointed(Groups.of(followed, "collector_id").scan(followed, ["started", "theme_id"], turn=row_number()))
-    popularity = followed.groupBy("theme_id").agg(F.count("*").alias("followers")).withColumn("chart", F.lit(0))
-    popularity = Groups.of(popularity, "chart").scan(popularity, [-F.col("followers"), "theme_id"], place=row_number())
-    popularity = checkpointed(popularity.drop("chart"))
+    popularity = checkpointed(_chart(followed))
 
     related = lookup(followed, _relatives(followed, popularity), ["theme_id"], "inner")
     # The top of the chart, plus one more place for each own theme, always holds enough other themes.
@@ -58,6 +57,17 @@ def recommend_with_holdout(box_marks: DataFrame, count: int = 5) -> DataFrame:
     return recommend(checkpointed(training.drop("held_out")), count).join(hidden, "collector_id")
 
 
+def _chart(followed: DataFrame) -> DataFrame:
+    """Each theme's ``followers`` and its ``place`` among all themes, without sorting them all in one task."""
+    themes = checkpointed(followed.groupBy("theme_id").agg(F.count("*").alias("followers")))
+    # It takes n²/2 follows to have n different follower counts, so this table is small.
+    tiers = themes.groupBy("followers").count().toArrow().sort_by([("followers", "descending")])
+    ahead = pc.subtract(pc.cumulative_sum(tiers["count"]), tiers["count"])
+    tiers = followed.sparkSession.createDataFrame(tiers.append_column("ahead", ahead))
+    in_tiers = Groups.of(themes, "followers").scan(themes, ["theme_id"], in_tier=row_number())
+    return in_tiers.join(tiers, "followers").selectExpr("theme_id", "followers", "ahead + in_tier AS place")
+
+
 def _relatives(followed: DataFrame, popularity: DataFrame) -> DataFrame:
     """Each theme's relatives with their ``affinity``: the cosine of shared followers, plus relatives of relatives."""
     later = followed.select("collector_id", "turn", F.col("theme_id").alias("relative"))

@@ -33,6 +33,10 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @dataclass(frozen=True)
 class Running:
     """An order-dependent column, described so that it can be computed slice by slice."""
@@ -126,28 +130,32 @@ class Groups:
     def scan(self, rows: DataFrame, order: Sequence[ColumnOrName], **columns: Running) -> DataFrame:
         """Add ``columns`` to the rows, going through each group in ascending ``order``."""
         ordinary, hot = self.split(rows)
-        if hot is None:
-            return _within(rows, self.by, order, columns)
-
-        # Range boundaries differ from one evaluation to the next, so the slices are pinned.
-        hot = checkpointed(hot.repartitionByRange(*self.by, *order).withColumn(_SLICE, F.spark_partition_id()))
-        slice_key = [*self.by, _SLICE]
-        sliced = _within(ordinary.withColumn(_SLICE, F.lit(0)).unionByName(hot), slice_key, order, columns)
-
-        position = F.struct(*order)
-        slices = Window.partitionBy(*self.by).orderBy(_SLICE)
-        carried = {f"_carried_{name}": column for name, column in columns.items()}
-        # At most one row per tracked group plus one per partition.
-        carries = (
-            hot.groupBy(*slice_key)
-            .agg(*(column.slice_summary(position).alias(name) for name, column in carried.items()))
-            .withColumns({name: column.across_slices(name, slices) for name, column in carried.items()})
-        )
-        return (
-            sliced.join(F.broadcast(carries), slice_key, "left")
-            .withColumns({name: column.combine(name, f"_carried_{name}") for name, column in columns.items()})
-            .select(*rows.columns, *columns)
-        )
+        scanned = _within(ordinary, self.by, order, columns)
+        return scanned if hot is None else scanned.unionByName(_slice_by_slice(hot, self.by, order, columns))
+
+
+def _slice_by_slice(
+    rows: DataFrame, by: list[str], order: Sequence[ColumnOrName], columns: dict[str, Running]
+) -> DataFrame:
+    tasks = shuffle_tasks(rows.sparkSession)
+    # Range boundaries differ from one evaluation to the next, so the slices are pinned.
+    sliced = checkpointed(rows.repartitionByRange(tasks, *by, *order).withColumn(_SLICE, F.spark_partition_id()))
+    slice_key = [*by, _SLICE]
+
+    position, slices = F.struct(*order), Window.partitionBy(*by).orderBy(_SLICE)
+    carried = {f"_carried_{name}": column for name, column in columns.items()}
+    # At most one row per tracked group plus one per task.
+    carries = (
+        sliced.groupBy(*slice_key)
+        .agg(*(column.slice_summary(position).alias(name) for name, column in carried.items()))
+        .withColumns({name: column.across_slices(name, slices) for name, column in carried.items()})
+    )
+    return (
+        _within(sliced.repartitionById(tasks, _SLICE), slice_key, order, columns)
+        .join(F.broadcast(carries), slice_key, "left")
+        .withColumns({name: column.combine(name, f"_carried_{name}") for name, column in columns.items()})
+        .drop(_SLICE, *carried)
+    )
 
 
 def _within(rows: DataFrame, by: list[str], order: Sequence[ColumnOrName], columns: dict[str, Running]) -> DataFrame:

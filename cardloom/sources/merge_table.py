@@ -26,9 +26,9 @@ _FOLDER = re.compile(rf"([0-9]{{9}})-({_SNAPSHOT}|batch-{_BATCH_NAME})")
 class MergeTable:
     """A table under ``path``, written by one job at a time.
 
-    By default a batch replaces all earlier rows of each ``key`` that it holds. With ``reduce``, the
-    rows of all batches are combined by that function instead. It must give one row per key and
-    accept its own output, and then the order of batches does not matter.
+    By default a batch replaces all earlier rows of each ``key`` that it holds; keys are never null.
+    With ``reduce``, the rows of all batches are combined by that function instead. It must give one
+    row per key and accept its own output, and then the order of batches does not matter.
     """
 
     spark: SparkSession

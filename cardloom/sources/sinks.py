@@ -5,7 +5,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from cardloom.operators.scans import Groups
+from cardloom.operators.scans import Groups, shuffle_tasks
 
 CRLF = "\r\n"
 
@@ -54,7 +54,7 @@ def write_theme_files(
     themes = replace(themes, limit=int(spark.conf.get(FILE_ITEMS_SETTING, str(DEFAULT_FILE_ITEMS))))
     ordinary, huge = themes.split(rows.select("theme_id", *order, text))
     # The cost here is the number of files, which adaptive execution does not see; so the task count is fixed.
-    spread = ordinary.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "theme_id")
+    spread = ordinary.repartition(shuffle_tasks(spark), "theme_id")
     if huge is not None:
         spread = spread.unionByName(huge.repartitionByRange("theme_id", *order))
     (

@@ -33,8 +33,8 @@ def track_printings(records: DataFrame, vocabulary: Vocabulary, output: str) ->
 
     ``added_later`` marks the printings that the card's earliest record did not have yet.
     """
-    # Each record is also sighted under a null variant, which tracks the card itself.
-    shown = F.array_append(vocabulary.known_spellings(price_keys("market.prices")), F.lit(None).cast("string"))
+    # Each record is also sighted under an empty variant key, which tracks the card itself.
+    shown = F.array_append(vocabulary.known_spellings(price_keys("market.prices")), F.lit(""))
     key = ["card_id", "variant_key"]
     sightings = (
         records.select("card_id", "fetched_at", F.explode(shown).alias("variant_key"))
@@ -42,8 +42,8 @@ def track_printings(records: DataFrame, vocabulary: Vocabulary, output: str) ->
         .agg(F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))
     )
     stored = merge_stream(sightings, MergeTable(records.sparkSession, f"{output}/printings", key), output)
-    cards = stored.where("variant_key IS NULL").select("card_id", F.col("first_seen").alias("card_first_seen"))
-    printings = stored.dropna(subset="variant_key").join(cards, "card_id")
+    cards = stored.where("variant_key = ''").select("card_id", F.col("first_seen").alias("card_first_seen"))
+    printings = stored.where("variant_key != ''").join(cards, "card_id")
     return printings.select(*stored.columns, (F.col("card_first_seen") < F.col("first_seen")).alias("added_later"))
 
 
