@@ -28,7 +28,10 @@ _PAGES = {page.capacity: page for page in COMMON_FORMATS}
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """All ready-made queries, by name."""
-    modules = (importlib.import_module(f"{queries.__name__}.{module.name}") for module in pkgutil.iter_modules(queries.__path__))
+    modules = (
+        importlib.import_module(f"{queries.__name__}.{module.name}")
+        for module in pkgutil.iter_modules(queries.__path__)
+    )
     return {
         name: function
         for module in modules
@@ -46,7 +49,9 @@ _OPTIONS = {
     "--dumps": {"metavar": "FOLDER", "help": "read <theme>.json files instead of the table dump_files"},
     "--market-field": {"default": "market", "help": "the field of a dump card that holds its prices"},
     "--scripts": {"metavar": "FOLDER", "help": "read one script folder per theme instead of the table checklist_lines"},
-    "--stored": {"metavar": "FOLDER", "help": "read the output of 'nest' or 'import-scripts' instead of checklist_sets"},
+    "--stored": {
+        "metavar": "FOLDER", "help": "read the output of 'nest' or 'import-scripts' instead of checklist_sets"
+    },
     "--vendor-csv": {"metavar": "PATH", "help": "read the CSV export instead of the table vendor_products"},
     "--as-of": {"type": datetime.date.fromisoformat, "help": "the date to stamp on documents (default: today)"},
     "--theme": {"action": "append", "help": "build only this theme; may be repeated"},
@@ -121,7 +126,9 @@ JOBS = {
     "generate": Job(
         "turn JSON dumps into one JSON document per theme",
         ["--dumps", "--market-field", "--as-of"],
-        lambda run: checklists.generate_checklists(run.dump_files(), run.tables, run.output, run.as_of, run.options.market_field),
+        lambda run: checklists.generate_checklists(
+            run.dump_files(), run.tables, run.output, run.as_of, run.options.market_field
+        ),
     ),
     "sheets": Job(
         "store the printable rows of stored checklists",
@@ -156,7 +163,9 @@ JOBS = {
     "missing-cards": Job(
         "store each collector's order for the cards they lack",
         ["--stored", "--vendor-csv"],
-        lambda run: orders.build_missing_card_lists(run.tables["box_marks"], run.stored_sets(), *run.vendor_tables(), run.output),
+        lambda run: orders.build_missing_card_lists(
+            run.tables["box_marks"], run.stored_sets(), *run.vendor_tables(), run.output
+        ),
     ),
     "kits": Job(
         "make checklists, binders and order lists in one restartable run",
@@ -258,7 +267,9 @@ JOBS = {
 
 
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
-    parser = argparse.ArgumentParser(prog="cardloom", description="Checklists, binders and order lists for card collections.")
+    parser = argparse.ArgumentParser(
+        prog="cardloom", description="Checklists, binders and order lists for card collections."
+    )
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         command = commands.add_parser(name, help=job.summary, description=job.summary)

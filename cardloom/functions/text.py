@@ -33,6 +33,11 @@ def first_word(text: ColumnOrName) -> Column:
     return F.lower(F.regexp_extract(text, r"(?U)^\S*", 0))
 
 
+def percent_decoded(path: ColumnOrName) -> Column:
+    """Undo the ``%XX`` escapes of a path, in which a plus sign is not a space."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def fill(template: str, *values: ColumnOrName) -> Column:
     """Put values in place of each ``%s``. This is several times faster than ``format_string``."""
     first, *rest = template.split("%s")

@@ -30,8 +30,8 @@ _UNACCENTED = "".join(unicodedata.normalize("NFD", c)[0] for c in _ACCENTED)
 
 def simplified(name: str) -> Column:
     """A base name without what vendors change or drop: case, accents, spaces and punctuation."""
-    lowered = F.lower(name)
-    plain = F.when(F.length(name) == F.octet_length(name), lowered).otherwise(F.translate(lowered, _ACCENTED, _UNACCENTED))
+    lowered, is_ascii = F.lower(name), F.length(name) == F.octet_length(name)
+    plain = F.when(is_ascii, lowered).otherwise(F.translate(lowered, _ACCENTED, _UNACCENTED))
     return F.regexp_replace(plain, r"[\p{M}\p{P}\p{Z}]+", "")
 
 

@@ -29,14 +29,15 @@ def recommend(followed: DataFrame, count: int = 5) -> DataFrame:
 
     A theme scores by its affinity to the collector's own themes. Popular themes fill up short lists.
     """
-    followed = checkpointed(Groups.of(followed, "collector_id").scan(followed, ["started", "theme_id"], turn=row_number()))
+    collectors = Groups.of(followed, "collector_id")
+    followed = checkpointed(collectors.scan(followed, ["started", "theme_id"], turn=row_number()))
     popularity = checkpointed(_chart(followed))
 
     related = lookup(followed, _relatives(followed, popularity), ["theme_id"], "inner")
     # The top of the chart, plus one more place for each own theme, always holds enough other themes.
     turn = F.col("turn")
-    places = followed.select("collector_id", F.explode(F.sequence(F.when(turn == 1, 1).otherwise(turn + count), turn + count)))
-    popular = lookup(places.toDF("collector_id", "place"), popularity, ["place"], "inner")
+    places = F.sequence(F.when(turn == 1, 1).otherwise(turn + count), turn + count)
+    popular = lookup(followed.select("collector_id", F.explode(places).alias("place")), popularity, ["place"], "inner")
     scores = (
         related.select("collector_id", F.col("relative").alias("theme_id"), "affinity")
         .union(popular.select(*_FOLLOW, F.lit(0)))
@@ -44,7 +45,8 @@ def recommend(followed: DataFrame, count: int = 5) -> DataFrame:
         .agg(F.sum("affinity").alias("points"))
         .join(followed, _FOLLOW, "left_anti")
     )
-    ranked = top_rows(lookup(scores, popularity, ["theme_id"]), ["collector_id"], [F.desc("points"), "place"], count, "rec_rank")
+    scores = lookup(scores, popularity, ["theme_id"])
+    ranked = top_rows(scores, ["collector_id"], [F.desc("points"), "place"], count, "rec_rank")
     return ranked.select("collector_id", "rec_rank", "theme_id", (F.col("points") / _SCORE_UNIT).alias("score"))
 
 
@@ -71,9 +73,10 @@ def _chart(followed: DataFrame) -> DataFrame:
 def _relatives(followed: DataFrame, popularity: DataFrame) -> DataFrame:
     """Each theme's relatives with their ``affinity``: the cosine of shared followers, plus relatives of relatives."""
     later = followed.select("collector_id", "turn", F.col("theme_id").alias("relative"))
-    turn = F.col("turn")
-    pairs = followed.withColumn("turn", F.explode(F.sequence(turn + 1, turn + _START_WINDOW))).join(later, ["collector_id", "turn"])
-    both_ways = pairs.select(F.stack(F.lit(2), "theme_id", "relative", "relative", "theme_id").alias("theme_id", "relative"))
+    next_turns = F.sequence(F.col("turn") + 1, F.col("turn") + _START_WINDOW)
+    pairs = followed.withColumn("turn", F.explode(next_turns)).join(later, ["collector_id", "turn"])
+    mirrored = F.stack(F.lit(2), "theme_id", "relative", "relative", "theme_id")
+    both_ways = pairs.select(mirrored.alias("theme_id", "relative"))
     sizes = popularity.select("theme_id", "followers")
     counted = lookup(both_ways.groupBy("theme_id", "relative").count(), sizes, ["theme_id"])
     counted = lookup(counted, sizes.toDF("relative", "relative_followers"), ["relative"])
@@ -82,8 +85,8 @@ def _relatives(followed: DataFrame, popularity: DataFrame) -> DataFrame:
 
     # With few marks, two themes of one circle often share no collector, only a third theme.
     onward = lookup(direct, direct.toDF("relative", "second", "second_affinity"), ["relative"], "inner")
-    indirect = onward.select("theme_id", "second", F.ceil(F.col("affinity") * F.col("second_affinity") / (2 * _SCORE_UNIT)))
-    paths = direct.union(indirect).where("theme_id != relative")
+    halved = F.ceil(F.col("affinity") * F.col("second_affinity") / (2 * _SCORE_UNIT))
+    paths = direct.union(onward.select("theme_id", "second", halved)).where("theme_id != relative")
     return _closest(paths.groupBy("theme_id", "relative").agg(F.sum("affinity").alias("affinity")))
 
 

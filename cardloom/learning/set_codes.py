@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from cardloom.learning.votes import Context, predict_by_vote
 from cardloom.operators.cards import project_cards
+from cardloom.operators.joins import lookup
 from cardloom.operators.matching import alias_targets
 from cardloom.operators.orders import code_per_set
-from cardloom.operators.joins import lookup
 from cardloom.operators.scans import first_row
 from cardloom.workspace import checkpointed
 
@@ -52,7 +52,9 @@ def code_schemes(records: DataFrame, set_aliases: DataFrame, set_codes: DataFram
         Context(0.3, [F.regexp_replace("set_key", "[0-9]+", "#")]),
         Context(0.1, [F.lower("series")]),
     ]
-    predictions = predict_by_vote(sets.withColumn("scheme", scheme), ["set_key", "set_name", "set_code"], "scheme", contexts)
+    predictions = predict_by_vote(
+        sets.withColumn("scheme", scheme), ["set_key", "set_name", "set_code"], "scheme", contexts
+    )
 
     predicted = F.col("predicted")
     is_shared = predicted.startswith(_SHARED)

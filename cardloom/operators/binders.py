@@ -15,11 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.functions.text import entries, or_empty, quotient
+from cardloom.functions.text import entries, entry_count, or_empty, quotient
 from cardloom.functions.vocabulary import Vocabulary
 from cardloom.functions.wording import SERIES_SEPARATOR, page_label
 from cardloom.operators.cards import THEME_SET
-from cardloom.operators.checklists import Checklists, rank_cards
+from cardloom.operators.checklists import Checklists, rank_cards, release_order
 from cardloom.operators.joins import lookup
 from cardloom.operators.scans import Groups, following, previous, row_number, running_sum
 from cardloom.workspace import checkpointed
@@ -64,7 +64,7 @@ def rank_binder_sets(sets: DataFrame, binders: Groups) -> DataFrame:
     """
     ranked = binders.scan(
         sets.select(*dict.fromkeys([*binders.by, *SET_COLUMNS])).where("card_count > 0"),
-        ["release_date", F.lower("set_name"), "set_pos"],
+        [*release_order(sets), "set_pos"],
         binder_set_rank=row_number(),
         through=running_sum("card_count"),
         series_before=previous("series"),
@@ -125,6 +125,8 @@ def _pockets_before(steps: DataFrame, binder: list[str], fan_in: int, levels: in
     if block:
         blocks = checkpointed(blocks)
         uses = _for_each_fill(lambda fill: F.aggregate("steps", fill, advance) - fill)
+        # Nothing comes after a block that is not full, so what it uses does not matter.
+        uses = F.when(F.size("steps") == fan_in, uses)
         placed = _pockets_before(blocks.select(*binder, "step", uses.alias("uses")), binder, fan_in, levels - 1)
         blocks = blocks.join(placed.drop("uses"), [*binder, "step"])
     else:
@@ -155,7 +157,7 @@ def lay_out(
 
 
 def sequence_slots(cards: DataFrame, ranked_sets: DataFrame) -> DataFrame:
-    """Give cards, known by theme, ``set_pos`` and ``card_pos``, their set's columns and their running number ``seq``."""
+    """Give cards, known by theme, ``set_pos`` and ``card_pos``, their set's columns and their number ``seq``."""
     shared = [name for name in cards.columns if name in ranked_sets.columns and name not in _SET]
     in_sets = lookup(cards, ranked_sets.drop(*shared), _SET, "inner")
     return in_sets.withColumn("seq", F.col("first_seq") + F.col("card_pos") - 1)
@@ -262,10 +264,17 @@ def master_set_binders(sets: DataFrame, vocabulary: Vocabulary, page: PageFormat
         return F.transform(keys, lambda key: F.struct((index.cast("long") + 1).alias("card_pos"), key.alias("key")))
 
     sets = sets.withColumn("printings", F.flatten(F.transform("cards.variants", printings)))
-    sets = checkpointed(sets.withColumn("card_count", F.array_size("printings").cast("long")).select(*SET_COLUMNS, "printings"))
+    sets = sets.withColumn("card_count", entry_count("printings"))
+    sets = checkpointed(sets.select(*SET_COLUMNS, "printings"))
     items = sets.select(*_SET, F.posexplode("printings").alias("index", "printing"))
     return place_cards(items.withColumn("card_pos", F.col("index") + 1), lay_out(sets, [page])).select(
-        "theme_id", "seq", "set_pos", "printing.card_pos", F.col("printing.key").alias("variant_key"), "page_no", "pocket_no"
+        "theme_id",
+        "seq",
+        "set_pos",
+        "printing.card_pos",
+        F.col("printing.key").alias("variant_key"),
+        "page_no",
+        "pocket_no",
     )
 
 

@@ -1,6 +1,6 @@
 """The card catalog, which arrives as a feed of fetched records: its present state and its past."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardloom.functions.cards import number_prefix, price_keys
@@ -69,10 +69,12 @@ def dump_changes(files: DataFrame, raw_cards: DataFrame) -> DataFrame:
     files = files.select("theme_id", *FILE_ORDER)
     ordered = Groups.of(files, "theme_id").scan(files, FILE_ORDER, old_file_id=previous("file_id"))
     comparisons = ordered.dropna(subset="old_file_id").select(
-        F.col("file_id").alias("new_file_id"), "old_file_id", F.explode(F.array("old_file_id", "file_id")).alias("file_id")
+        F.col("file_id").alias("new_file_id"),
+        "old_file_id",
+        F.explode(F.array("old_file_id", "file_id")).alias("file_id"),
     )
 
-    def first_copy(side: str):
+    def first_copy(side: str) -> Column:
         return F.min_by(F.struct(*_COMPARED_FIELDS), F.when(F.col("file_id") == F.col(side), F.col("src_pos")))
 
     cards = project_cards(raw_cards).withColumn("price_keys", F.array_distinct("price_keys"))
@@ -123,7 +125,9 @@ def set_number_gaps(records: DataFrame) -> DataFrame:
     )
     # Positions are distinct and have six digits at most, which bounds this window.
     before = F.lag("position", 1, 0).over(Window.partitionBy("set_key", "prefix").orderBy("position"))
-    gaps = positions.select("set_key", "prefix", (before + 1).alias("gap_start"), (F.col("position") - 1).alias("gap_end"))
+    gaps = positions.select(
+        "set_key", "prefix", (before + 1).alias("gap_start"), (F.col("position") - 1).alias("gap_end")
+    )
     return gaps.where("gap_start <= gap_end")
 
 
@@ -141,7 +145,9 @@ def evolution_families(records: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.sum("count").alias("cards"))
     )
-    components, stages = side_by_side(records.sparkSession, lambda: connected_components(links), lambda: steps_to_root(links))
+    components, stages = side_by_side(
+        records.sparkSession, lambda: connected_components(links), lambda: steps_to_root(links)
+    )
     # A component's least name is not among its rows.
     sizes = components.groupBy(F.col("component").alias("family")).agg(F.count("*").alias("others"))
     members = (

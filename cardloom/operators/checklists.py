@@ -19,6 +19,8 @@ from cardloom.operators.scans import Groups, row_number
 from cardloom.operators.variants import corrected_variants, patch_notes
 from cardloom.workspace import checkpointed
 
+COLLATION_SETTING = "spark.cardloom.nameCollation"
+
 CARD_ORDER = ["sort_number", "number_text", "src_pos"]
 CHECKLIST_ORDER = ["theme_id", "set_rank", "card_rank"]
 CHECKLIST_COLUMNS = [*CHECKLIST_ORDER, "is_manual", *SET_FIELDS, "number", "name", "rarity", "variants"]
@@ -58,14 +60,24 @@ def manual_sets(themes: DataFrame) -> DataFrame:
     )
 
 
+def release_order(sets: DataFrame) -> list[Column]:
+    """Sets go by release date, then by lower-cased name.
+
+    Names compare by code point, which puts É after Z. With ``spark.cardloom.nameCollation`` set to a
+    Spark collation such as ``UNICODE_CI``, they sort as a dictionary has them.
+    """
+    collation = sets.sparkSession.conf.get(COLLATION_SETTING, None)
+    name = F.lower("set_name")
+    return [F.col("release_date"), F.collate(name, collation) if collation else name]
+
+
 def rank_sets(dump_sets: DataFrame, hand_entered: DataFrame, themes: Groups) -> DataFrame:
     """Rank a theme's dump sets by release date and name, and append its hand-entered sets as listed.
 
     A hand-entered set is never merged with another, so its ``set_key`` is null.
     """
     sets = dump_sets.withColumn("manual_pos", F.lit(0)).unionByName(hand_entered, allowMissingColumns=True)
-    order = ["manual_pos", "release_date", F.lower("set_name"), "set_key"]
-    ranked = themes.scan(sets, order, set_rank=row_number())
+    ranked = themes.scan(sets, ["manual_pos", *release_order(sets), "set_key"], set_rank=row_number())
     return ranked.withColumns({"is_manual": F.col("manual_pos") > 0, "symbol": symbol_path("set_id")})
 
 
@@ -134,7 +146,9 @@ def theme_totals(cards: DataFrame, themes: DataFrame) -> DataFrame:
 
     The cover counts hand-entered sets but not their cards.
     """
-    dumps = cards.groupBy("theme_id").agg(F.count("*").alias("dump_cards"), F.count_distinct("set_key").alias("dump_sets"))
+    dumps = (
+        cards.groupBy("theme_id").agg(F.count("*").alias("dump_cards"), F.count_distinct("set_key").alias("dump_sets"))
+    )
     manual = manual_sets(themes).groupBy("theme_id").agg(F.sum("card_count").alias("cards"), F.count("*").alias("sets"))
     totals = dumps.join(manual, "theme_id", "left").select(
         "theme_id",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.text import quotient
-from cardloom.workspace import checkpointed
+from cardloom.workspace import staged
 
 CROWDED_KEY_SETTING = "spark.cardloom.crowdedKeyRows"
 DEFAULT_CROWDED_KEY_ROWS = 100
@@ -39,7 +39,7 @@ def crowded_key_rows(spark: SparkSession) -> int:
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows to be listed or paired directly, or ``None`` if there are none."""
     crowded = rows.groupBy(*keys).count().where(F.col("count") > crowded_key_rows(rows.sparkSession)).drop("count")
-    return None if crowded.isEmpty() else checkpointed(crowded)
+    return None if crowded.isEmpty() else staged(crowded)
 
 
 def substring_join(
@@ -123,4 +123,6 @@ def count_shared(pairs: DataFrame, left: DataFrame, right: DataFrame, item: Sequ
     """
     left_set = [name for name in left.columns if name not in item]
     left_items = lookup(pairs, left, left_set, "inner")
-    return lookup(left_items, right, right.columns, "left_semi").groupBy(*pairs.columns).agg(F.count("*").alias("shared"))
+    return (
+        lookup(left_items, right, right.columns, "left_semi").groupBy(*pairs.columns).agg(F.count("*").alias("shared"))
+    )

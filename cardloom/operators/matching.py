@@ -15,7 +15,7 @@ from cardloom.functions.cards import number_key
 from cardloom.functions.products import SPECIAL_MARKERS, mentions
 from cardloom.functions.text import first_word, or_empty, or_null, or_zero
 from cardloom.operators.joins import crowded_keys, lookup, substring_join
-from cardloom.workspace import checkpointed
+from cardloom.workspace import checkpointed, staged
 
 MATCH_KEY = ["set_key", "number_key"]
 PRODUCT = ["set_name", "product_name", "number_raw"]
@@ -118,8 +118,8 @@ class ProductSearch:
     def _named_in_crowds(self, cards: DataFrame) -> DataFrame:
         words = self._in_crowds(cards).select(*self.keys, "word").distinct()
         names = self._in_crowds(self.products).withColumn("text", F.lower("choice.product_name"))
-        hits = substring_join(names, "text", checkpointed(words), "word", self.keys)
-        return hits.groupBy(*self.keys, "word").agg(F.min("choice").alias("from_crowd"))
+        hits = substring_join(names, "text", staged(words), "word", self.keys)
+        return staged(hits.groupBy(*self.keys, "word").agg(F.min("choice").alias("from_crowd")))
 
     def _in_crowds(self, rows: DataFrame) -> DataFrame:
         return lookup(rows, self.crowded, self.keys, "left_semi")

@@ -64,7 +64,12 @@ def explain_fallbacks(fallbacks: DataFrame, products: DataFrame) -> DataFrame:
 
 def unmapped_sets(cards: DataFrame, set_codes: DataFrame) -> DataFrame:
     """Each theme's sets that have cards but no order code."""
-    sets = with_set_key(cards).dropna(subset="set_key").groupBy("theme_id", "set_key").agg(F.count("*").alias("card_count"))
+    sets = (
+        with_set_key(cards)
+        .dropna(subset="set_key")
+        .groupBy("theme_id", "set_key")
+        .agg(F.count("*").alias("card_count"))
+    )
     return lookup(sets, code_per_set(set_codes), ["set_key"], "left_anti").select(*sets.columns)
 
 
@@ -88,7 +93,8 @@ def match_summary(matches: DataFrame, themes: DataFrame) -> DataFrame:
 
 def consolidate(lines: DataFrame) -> DataFrame:
     """Merge the order lines of all themes into one line per product, with its quantity."""
-    totals = lines.groupBy(or_empty("set_key").alias("set_key"), "product_name", F.col("number_raw").alias("number_text")).agg(
+    product = [or_empty("set_key").alias("set_key"), "product_name", F.col("number_raw").alias("number_text")]
+    totals = lines.groupBy(*product).agg(
         F.count("*").alias("quantity"),
         F.count_distinct("theme_id").alias("theme_count"),
         F.min("set_code").alias("set_code"),
@@ -108,7 +114,9 @@ def review_sample(matches: DataFrame, per_stratum: int = 25, seed: int = 0) -> D
         .when(F.col("candidates") > 1, "contested")
         .otherwise("clear")
     )
-    rows = checkpointed(matches.select("theme_id", "src_pos", "series", outcome.alias("outcome"), "name", "product_name"))
+    rows = checkpointed(
+        matches.select("theme_id", "src_pos", "series", outcome.alias("outcome"), "name", "product_name")
+    )
     stratum = ["series", "outcome"]
     lottery = [F.xxhash64(F.lit(seed), "theme_id", "src_pos"), "theme_id", "src_pos"]
     sizes = rows.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))

@@ -1,5 +1,7 @@
 """Which themes share the most cards, and which few themes cover the most cards."""
 
+from itertools import accumulate
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -76,7 +78,7 @@ def _with_crowded_cards(ordinary: DataFrame, members: DataFrame, partners: int)
     seeds = lookup(members, first_holders.select("card", F.col("theme_id").alias("other_theme_id")), ["card"], "inner")
     known = ordinary.union(seeds.select(*_PAIR, F.lit(0))).groupBy(*_PAIR).agg(F.max("shared").alias("ordinary"))
     known = checkpointed(lookup(lookup(known, twin_of, ["theme_id"]), other_twin_of, ["other_theme_id"]))
-    totals = lookup(known.where("theme_id != other_theme_id"), crowded_counts(known), ["twin", "other_twin"])
+    totals = lookup(known.where("theme_id != other_theme_id"), staged(crowded_counts(known)), ["twin", "other_twin"])
     totals = totals.withColumn("shared", F.col("ordinary") + or_zero("shared"))
     so_far = checkpointed(_best_partners(totals, "theme_id", partners).select(*_PAIR, "shared", "rank"))
 
@@ -104,22 +106,19 @@ def theme_cover(members: DataFrame, picks: int = 20) -> DataFrame:
     and counts the cards per combination of shortlisted themes, a table of checked size. Gains never
     grow, so a pick from that table is the true one as long as it beats the best theme left off the list.
     """
-    spark = members.sparkSession
-    chosen: list[tuple[str, int]] = []
+    uncovered = members
+    chosen: dict[str, int] = {}
     while len(chosen) < picks:
-        uncovered = members
         if chosen:
-            covered = members.where(F.col("theme_id").isin([theme for theme, _ in chosen])).select("card").distinct()
-            uncovered = members = staged(lookup(members, covered, ["card"], "left_anti"))
-        gains = uncovered.groupBy("theme_id").count()
-        leaders = [tuple(row) for row in gains.orderBy(F.desc("count"), "theme_id").take(_SHORTLIST + 1)]
+            covered = uncovered.where(F.col("theme_id").isin(list(chosen))).select("card").distinct()
+            uncovered = staged(lookup(uncovered, covered, ["card"], "left_anti"))
+        leaders = uncovered.groupBy("theme_id").count().orderBy(F.desc("count"), "theme_id").take(_SHORTLIST + 1)
         if not leaders:
             break
-        chosen += _safe_picks(uncovered, leaders, picks - len(chosen))
+        chosen.update(_safe_picks(uncovered, leaders, picks - len(chosen)))
 
-    new_cards = [gain for _, gain in chosen]
-    columns = [range(1, len(chosen) + 1), [theme for theme, _ in chosen], new_cards, np.cumsum(new_cards, dtype="int64")]
-    return spark.createDataFrame(pa.table([list(column) for column in columns], schema=_COVER_SCHEMA))
+    columns = [range(1, len(chosen) + 1), chosen.keys(), chosen.values(), accumulate(chosen.values())]
+    return members.sparkSession.createDataFrame(pa.table([list(column) for column in columns], schema=_COVER_SCHEMA))
 
 
 def _safe_picks(
@@ -127,7 +126,8 @@ def _safe_picks(
 ) -> list[tuple[str, int]]:
     """The next picks that the first ``length`` of ``leaders`` (theme and gain, best first) are sure to supply."""
     shortlist = sorted(theme for theme, _ in leaders[:length])
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.array_position(F.lit(shortlist), F.col("theme_id")).cast("int") - 1)
+    index = F.array_position(F.lit(shortlist), F.col("theme_id")).cast("int") - 1
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), index)
     combinations = (
         members.where(F.col("theme_id").isin(shortlist))
         .groupBy("card")

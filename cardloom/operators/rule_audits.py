@@ -69,7 +69,9 @@ def patch_audit(patches: DataFrame, cards: DataFrame, vocabulary: Vocabulary) ->
     loose_key = ["set_key", "unpadded"]
     unpadded = F.ltrim("number_text", F.lit("0"))
     patches = keyed_patches(patches).withColumn("unpadded", unpadded)
-    nearby = lookup(cards.withColumn("unpadded", unpadded), patches.select(*loose_key).distinct(), loose_key, "left_semi")
+    nearby = lookup(
+        cards.withColumn("unpadded", unpadded), patches.select(*loose_key).distinct(), loose_key, "left_semi"
+    )
     nearby = checkpointed(detect_variants(nearby, vocabulary).select(*CARD_KEY, "unpadded", "theme_id", "variants"))
 
     # Rows of a card that have the same variants fare alike, so a patch meets each combination once.
@@ -122,8 +124,11 @@ def superseded_manual_cards(themes: DataFrame, records: DataFrame, cards: DataFr
 
 def audit_stored_checklists(sets: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per stored set and kind of damage that a hand edit did to it."""
+
+    def is_mislabeled(column: Column) -> Column:
+        return ~F.equal_null(F.try_element_at(F.map_from_entries(vocabulary.columns), column["key"]), column["label"])
+
     held, keys = F.col("held"), F.col("columns.key")
-    labels = F.map_from_entries(vocabulary.columns)
     own_problems = names_where(
         no_cards=F.col("card_count") == 0,
         bad_symbol=F.col("set_id") == "",
@@ -131,7 +136,7 @@ def audit_stored_checklists(sets: DataFrame, vocabulary: Vocabulary) -> DataFram
         no_variants=F.exists("variant_lists", lambda variants: F.size(variants) == 0),
         missing_column=F.size(F.array_except(held, keys)) > 0,
         unused_column=F.size(F.array_except(keys, held)) > 0,
-        bad_label=F.exists("columns", lambda column: ~F.equal_null(F.try_element_at(labels, column["key"]), column["label"])),
+        bad_label=F.exists("columns", is_mislabeled),
     )
     checked = (
         sets.withColumn("variant_lists", F.transform(entries("cards.variants"), entries))

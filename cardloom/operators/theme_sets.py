@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardloom.operators.joins import lookup
 from cardloom.operators.scans import Groups, row_number
-from cardloom.workspace import checkpointed
+from cardloom.workspace import checkpointed, staged
 
 
 def memberships(cards: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def twins(members: DataFrame) -> DataFrame:
     fingerprint = ["size", "half_1", "half_2"]
     prints = members.groupBy("theme_id").agg(F.count("*").alias("size"), *halves)
     leaders = prints.groupBy(*fingerprint).agg(F.min("theme_id").alias("twin"))
-    return checkpointed(lookup(prints, leaders, fingerprint).select("theme_id", "twin", "size"))
+    return staged(lookup(prints, leaders, fingerprint).select("theme_id", "twin", "size"))
 
 
 def one_per_twin_group(members: DataFrame, twin_rows: DataFrame) -> DataFrame:

@@ -120,9 +120,10 @@ def card_corrections(patches: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
     index, additions = F.col("index"), F.col("additions")
     variant = F.ifnull(vocabulary.spelling("key"), or_empty("key"))
+    mention = F.struct("patch_id", "index", variant.alias("variant"))
     per_variant = mentions.groupBy(*CARD_KEY, folded("key")).agg(
         F.count_if(index == 0).alias("patches"),
-        F.min(F.when(index.between(1, additions), F.struct("patch_id", "index", variant.alias("variant")))).alias("add"),
+        F.min(F.when(index.between(1, additions), mention)).alias("add"),
         F.min(F.when(index > additions, variant)).alias("remove"),
     )
     return per_variant.groupBy(*CARD_KEY).agg(

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.functions.products import SPECIAL_MARKERS, base_name, embedded_number, mentions, name_tags
-from cardloom.functions.text import first_word, folded, names_where, quotient, trim_white_space
+from cardloom.functions.text import first_word, folded, quotient, trim_white_space
+from cardloom.functions.vocabulary import Vocabulary
 from cardloom.operators.cards import CARD_KEY
 from cardloom.operators.catalog import RECORD_ORDER, current_records
 from cardloom.operators.joins import count_shared, edit_distance_join, lookup
@@ -19,7 +20,8 @@ from cardloom.operators.matching import (
 )
 from cardloom.operators.orders import code_per_set
 from cardloom.operators.scans import Groups, first_row, row_number, top_rows
-from cardloom.workspace import checkpointed
+from cardloom.operators.variants import corrected_variants
+from cardloom.workspace import checkpointed, staged
 
 # The words in a product name that point to a print variant.
 VARIANT_HINTS = {
@@ -129,7 +131,9 @@ def vendor_number_styles(products: DataFrame) -> DataFrame:
     def commonest(name: str) -> DataFrame:
         counts = styles.groupBy("set_key", name).agg(F.sum("products").alias("products"))
         preference = F.struct(F.isnull(name), -F.col("products"), name)
-        return counts.groupBy("set_key").agg(F.sum("products").alias("products"), F.min_by(name, preference).alias(name))
+        return (
+            counts.groupBy("set_key").agg(F.sum("products").alias("products"), F.min_by(name, preference).alias(name))
+        )
 
     return commonest("pad_width").fillna({"pad_width": 1}).join(commonest("suffix").drop("products"), "set_key")
 
@@ -153,7 +157,9 @@ def suggest_set_aliases(records: DataFrame, vendor_products: DataFrame, set_alia
 
     hopeful = (
         catalog_clues.groupBy("set_key")
-        .agg(F.greatest(quotient(F.count("*") + 1, 2), F.lit(2)).alias("needed"), F.count("vendor_sets").alias("on_sale"))
+        .agg(
+            F.greatest(quotient(F.count("*") + 1, 2), F.lit(2)).alias("needed"), F.count("vendor_sets").alias("on_sale")
+        )
         .where("on_sale >= needed")
     )
     on_sale = lookup(catalog_clues.dropna(subset="vendor_sets"), hopeful, ["set_key"], "inner")
@@ -175,7 +181,9 @@ def suggest_products(cards: DataFrame, products: DataFrame, max_edits: int = 2,
         products.select(*MATCH_KEY, "product_name", "number_raw", F.lower(base_name("product_name")).alias("base"))
     )
     card = ["set_key", "number", "name"]
-    unmatched = checkpointed(without_product(cards.select(*card).distinct(), options).withColumn("text", F.lower("name")))
+    unmatched = checkpointed(
+        without_product(cards.select(*card).distinct(), options).withColumn("text", F.lower("name"))
+    )
     close = edit_distance_join(unmatched, "text", options, "base", ["set_key"], max_edits)
 
     # Ranking needs nothing of a card but its name, and only the first few products of any base name.
@@ -193,8 +201,8 @@ def suggest_products(cards: DataFrame, products: DataFrame, max_edits: int = 2,
     )
 
 
-def suggest_patches(corrected: DataFrame, products: DataFrame) -> DataFrame:
-    """The variants that the vendor sells as special prints but that corrected dump cards lack.
+def suggest_patches(cards: DataFrame, products: DataFrame, patches: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The variants that the vendor sells as special prints but that projected cards lack even after ``patches``.
 
     A word that is part of the card's own name, as in "Oaken Staff", hints at nothing.
     """
@@ -204,7 +212,12 @@ def suggest_patches(corrected: DataFrame, products: DataFrame) -> DataFrame:
     special = special.where(F.contains(F.lower("product_name"), "marker"))
     search = ProductSearch.over(special, F.struct("product_name"), [*MATCH_KEY, "marker", "variant_key"])
 
-    hinted = lookup(key_by_number(corrected, "number"), search.products.drop("choice").distinct(), MATCH_KEY, "inner")
+    on_offer = staged(search.products.drop("choice").distinct())
+    concerned = corrected_variants(
+        lookup(key_by_number(cards, "number"), on_offer, MATCH_KEY, "left_semi"), patches, vocabulary
+    )
+    concerned = checkpointed(concerned.select("theme_id", *CARD_KEY, "number_key", "name", "variants").distinct())
+    hinted = lookup(concerned, on_offer, MATCH_KEY, "inner")
     lacking = hinted.where(~F.contains(F.lower("name"), "marker") & ~F.array_contains("variants", F.col("variant_key")))
     return (
         search.search(lacking)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from cardloom.operators import binders, documents
 from cardloom.operators.binders import NINE_POCKETS, PageFormat
-from cardloom.sources.sinks import write_table
-from cardloom.workspace import checkpointed, side_by_side
+from cardloom.sources.sinks import clustered, write_tables
+from cardloom.workspace import checkpointed
 
 POCKET_CARD = ["set_name", "symbol", "series", "number", "name", "rarity"]
 
@@ -24,13 +24,13 @@ def write_binders(
     """Store ``<output>/pockets`` and ``<output>/pages`` in place of earlier layouts, and return both."""
     layout = checkpointed(binders.lay_out(sets, [page]))
     slots = binders.pad_pockets(binders.place_cards(cards, layout), POCKET_CARD, page)
-    pockets, pages = side_by_side(
-        sets.sparkSession,
-        lambda: write_table(slots, f"{output}/pockets", ["theme_id", "page_no", "pocket_no"]),
-        lambda: write_table(binders.binder_pages(layout), f"{output}/pages", ["theme_id", "page_no"]),
+    stored = write_tables(
+        output,
+        pockets=clustered(slots, ["theme_id", "page_no", "pocket_no"]),
+        pages=clustered(binders.binder_pages(layout), ["theme_id", "page_no"]),
     )
-    require_layouts(sets, pockets)
-    return pockets, pages
+    require_layouts(sets, stored["pockets"])
+    return stored["pockets"], stored["pages"]
 
 
 def require_layouts(sets: DataFrame, pockets: DataFrame) -> None:

@@ -18,7 +18,7 @@ from cardloom.sources.dumps import bad_files, file_cards, parse_dump_files
 from cardloom.sources.json_documents import write_json_documents
 from cardloom.sources.merge_table import MergeTable
 from cardloom.sources.script_writer import write_scripts
-from cardloom.sources.sinks import clustered, write_table
+from cardloom.sources.sinks import clustered, write_table, write_tables
 from cardloom.sources.tables import Tables
 from cardloom.workspace import checkpointed, side_by_side
 
@@ -53,13 +53,8 @@ def store_nested_checklists(tables: Tables, output: str) -> DataFrame:
     ``<output>/sets`` is shaped like ``checklist_sets``; ``<output>/covers`` has each theme's texts and counts.
     """
     checklists = checklists_of(tables)
-    sets, covers = documents.nest_sets(checklists), documents.covers(checklists)
-    stored, _ = side_by_side(
-        tables.spark,
-        lambda: write_table(sets, f"{output}/sets", ["theme_id", "set_pos"]),
-        lambda: write_table(covers, f"{output}/covers", ["theme_id"]),
-    )
-    return stored
+    sets = clustered(documents.nest_sets(checklists), ["theme_id", "set_pos"])
+    return write_tables(output, sets=sets, covers=documents.covers(checklists))["sets"]
 
 
 def generate_checklists(

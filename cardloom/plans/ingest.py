@@ -1,13 +1,15 @@
 """Jobs that load raw files and hand-kept rules into tables, setting aside what is damaged."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cardloom.operators.rule_audits import validate_rule_tables
 from cardloom.operators.variants import patch_rules
 from cardloom.operators.vendor import product_lookup
 from cardloom.sources.dumps import bad_files, file_contents, parse_dump_files
+from cardloom.sources.schemas import SCRIPT_CARDS
 from cardloom.sources.script_reader import Scripts
-from cardloom.sources.sinks import write_table
+from cardloom.sources.sinks import clustered, write_table, write_tables
 from cardloom.sources.tables import InputError, Tables
 from cardloom.sources.vendor_csv import read_vendor_csv
 from cardloom.workspace import checkpointed
@@ -36,8 +38,8 @@ def load_script_cards(lines: DataFrame, output: str) -> DataFrame:
     The lines of documents that are cut off go to ``<output>/quarantine``.
     """
     scripts = Scripts(lines)
-    write_table(scripts.cut_off_lines(), f"{output}/quarantine")
-    return write_table(scripts.cards(), f"{output}/cards")
+    cards = scripts.cards().to(StructType.fromDDL(SCRIPT_CARDS))
+    return write_tables(output, cards=cards, quarantine=scripts.cut_off_lines())["cards"]
 
 
 def import_scripts(lines: DataFrame, output: str) -> DataFrame:
@@ -46,9 +48,8 @@ def import_scripts(lines: DataFrame, output: str) -> DataFrame:
     This is the form that the sheet, binder and export jobs read. Cut-off documents go to ``<output>/quarantine``.
     """
     scripts = Scripts(lines)
-    write_table(scripts.cut_off_lines(), f"{output}/quarantine")
-    write_table(scripts.covers(), f"{output}/covers", ["theme_id"])
-    return write_table(scripts.sets(), f"{output}/sets", ["theme_id", "set_pos"])
+    sets = clustered(scripts.sets(), ["theme_id", "set_pos"])
+    return write_tables(output, sets=sets, covers=scripts.covers(), quarantine=scripts.cut_off_lines())["sets"]
 
 
 def load_patch_rules(tables: Tables, output: str) -> DataFrame:

@@ -42,7 +42,9 @@ def write_order_lists(
         write_table(orders.match_summary(lines, themes), f"{output}/summary")
         write_table(orders.unmapped_sets(lines, set_codes), f"{output}/unmapped_sets")
         unmatched = orders.explain_fallbacks(lines.where("NOT matched"), products)
-        write_table(unmatched.select("theme_id", *order, "set_id", "reason", "report_line"), f"{output}/unmatched_cards")
+        write_table(
+            unmatched.select("theme_id", *order, "set_id", "reason", "report_line"), f"{output}/unmatched_cards"
+        )
 
     side_by_side(cards.sparkSession, write_lists, write_reports)
     return lines
@@ -52,7 +54,9 @@ def build_consolidated_order(
     script_lines: DataFrame, vendor_products: DataFrame, set_aliases: DataFrame, set_codes: DataFrame, output: str
 ) -> DataFrame:
     """Write one order for all themes together to ``<output>/order``, and return its rows."""
-    lines = orders.order_lines(cards_from_lines(script_lines), distinct_products(vendor_products, set_aliases), set_codes)
+    lines = orders.order_lines(
+        cards_from_lines(script_lines), distinct_products(vendor_products, set_aliases), set_codes
+    )
     order = checkpointed(orders.consolidate(lines))
     write_lines(order, "order_line", ["set_key", "number_text", "product_name"], f"{output}/order", CRLF)
     return order

@@ -15,7 +15,8 @@ tried AS (
     FROM corrections c LEFT JOIN detected USING (set_key, number_text)),
 counted AS (
     SELECT patch_id, set_key, number_text, count(theme_id) AS cards_hit, count(DISTINCT theme_id) AS themes_hit,
-           count(theme_id) FILTER (held <> list_sort(list_distinct([v FOR v IN held || added IF NOT list_contains(removed, v)])))
+           count(theme_id)
+               FILTER (held <> list_sort(list_distinct([v FOR v IN held || added IF NOT list_contains(removed, v)])))
                AS cards_changed
     FROM tried GROUP BY ALL)
 SELECT patch_id, cards_hit, themes_hit, cards_changed,
@@ -34,7 +35,8 @@ hand_cards AS (
           FROM (SELECT theme_id, {numbered("manual_sets", "entry", "set_pos")} FROM themes)))
 SELECT h.* EXCLUDE (name), card_id, lower(c.name) = lower(h.name) AS same_name,
        EXISTS (SELECT 1 FROM dump d
-               WHERE d.theme_id = h.theme_id AND d.set_key = lower(h.set_id) AND d.number_text = lower(h.number)) AS in_dump
+               WHERE d.theme_id = h.theme_id AND d.set_key = lower(h.set_id) AND d.number_text = lower(h.number))
+                   AS in_dump
 FROM hand_cards h LEFT JOIN newest c ON c.set_key = lower(h.set_id) AND c.number_text = lower(h.number)
 QUALIFY row_number() OVER (PARTITION BY theme_id, set_pos, card_pos ORDER BY card_id) = 1"""
 
@@ -48,7 +50,8 @@ UNION SELECT theme_id, set_pos, 'repeated_number' FROM listed GROUP BY theme_id,
 UNION SELECT theme_id, set_pos, 'no_variants' FROM listed WHERE len(variants) = 0
 UNION SELECT theme_id, set_pos, 'missing_column' FROM held ANTI JOIN headed USING (theme_id, set_pos, key)
 UNION SELECT theme_id, set_pos, 'unused_column' FROM headed ANTI JOIN held USING (theme_id, set_pos, key)
-UNION SELECT theme_id, set_pos, 'bad_label' FROM headed ANTI JOIN variant_dim ON key = variant_key AND label = variant_label
+UNION SELECT theme_id, set_pos, 'bad_label'
+      FROM headed ANTI JOIN variant_dim ON key = variant_key AND label = variant_label
 UNION SELECT theme_id, set_pos, 'out_of_order' FROM stored
       QUALIFY release_date < lag(release_date) OVER (PARTITION BY theme_id ORDER BY set_pos)"""
 

@@ -30,13 +30,15 @@ def sequence_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 def paginate_binder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed card's page and pocket, before a lone last card moves up."""
     sets = inputs.stored_sets(Tables(spark, data_dir))
-    return binders.place_cards(documents.listed_cards(sets), binders.paginate(sets)).select(*_CARD, "page_no", "pocket_no")
+    placed = binders.place_cards(documents.listed_cards(sets), binders.paginate(sets))
+    return placed.select(*_CARD, "page_no", "pocket_no")
 
 
 def merge_trailing_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed card's final page and pocket."""
     sets = inputs.stored_sets(Tables(spark, data_dir))
-    return binders.place_cards(documents.listed_cards(sets), binders.lay_out(sets)).select(*_CARD, "page_no", "pocket_no")
+    placed = binders.place_cards(documents.listed_cards(sets), binders.lay_out(sets))
+    return placed.select(*_CARD, "page_no", "pocket_no")
 
 
 def pad_pockets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ sleeved AS (
 _BINDERS = f"""
 {STORED}, {sleeved(f"SELECT *, 0 AS binder, {_NINE_POCKETS} FROM listed")},
 grid (pocket_no, grid_row, grid_col) AS (
-    SELECT unnest(range(1, 10)), unnest([1, 1, 1, 2, 2, 2, 3, 3, 3])::BIGINT, unnest([1, 2, 3, 1, 2, 3, 1, 2, 3])::BIGINT),
+    SELECT unnest(range(1, 10)), unnest([1, 1, 1, 2, 2, 2, 3, 3, 3])::BIGINT,
+           unnest([1, 2, 3, 1, 2, 3, 1, 2, 3])::BIGINT),
 pockets AS (
     SELECT * FROM (SELECT DISTINCT theme_id, page_no FROM sleeved) CROSS JOIN grid
     LEFT JOIN sleeved USING (theme_id, page_no, pocket_no)),
@@ -56,7 +57,9 @@ PAGINATE_BINDER = f"""
 WITH RECURSIVE {_BINDERS}
 SELECT theme_id, seq, set_pos, card_pos, first_page AS page_no, first_pocket AS pocket_no FROM walked"""
 
-MERGE_TRAILING_CARD = f"WITH RECURSIVE {_BINDERS} SELECT theme_id, seq, set_pos, card_pos, page_no, pocket_no FROM sleeved"
+MERGE_TRAILING_CARD = f"""
+WITH RECURSIVE {_BINDERS}
+SELECT theme_id, seq, set_pos, card_pos, page_no, pocket_no FROM sleeved"""
 
 PAD_POCKETS = f"""
 WITH RECURSIVE {_BINDERS}
@@ -64,7 +67,8 @@ SELECT theme_id, page_no, pocket_no, grid_row, grid_col, seq, set_pos, card_pos
 
 BUILD_BINDERS = f"""
 WITH RECURSIVE {_BINDERS}
-SELECT theme_id, page_no, pocket_no, grid_row, grid_col, seq, set_name, symbol, series, number, name, rarity FROM pockets"""
+SELECT theme_id, page_no, pocket_no, grid_row, grid_col, seq, set_name, symbol, series, number, name, rarity
+FROM pockets"""
 
 WRITE_BINDERS = f"WITH RECURSIVE {_BINDERS} SELECT * FROM binder_pages"
 
@@ -74,14 +78,16 @@ SELECT theme_id, page_no, coalesce(title, '') AS title, eras, page_total, page_l
 FROM binder_pages LEFT JOIN themes USING (theme_id)"""
 
 _PRINTINGS = """
-    SELECT *, 0 AS binder, 12 AS capacity, 10 AS min_fill FROM listed JOIN variant_dim ON list_contains(variants, variant_key)"""
+    SELECT *, 0 AS binder, 12 AS capacity, 10 AS min_fill
+    FROM listed JOIN variant_dim ON list_contains(variants, variant_key)"""
 
 MASTER_SET_BINDERS = f"""
 WITH RECURSIVE {STORED}, {sleeved(_PRINTINGS, "set_pos, card_pos, variant_rank")}
 SELECT theme_id, seq, set_pos, card_pos, variant_key, page_no, pocket_no FROM sleeved"""
 
 _IN_EACH_FORMAT = """
-    SELECT *, capacity AS binder FROM listed, (VALUES (4, 3), (9, 7), (12, 10), (16, 13)) formats (capacity, min_fill)"""
+    SELECT *, capacity AS binder
+    FROM listed, (VALUES (4, 3), (9, 7), (12, 10), (16, 13)) formats (capacity, min_fill)"""
 
 BINDER_FORMAT_COMPARISON = f"""
 WITH RECURSIVE {STORED}, {sleeved(_IN_EACH_FORMAT)},

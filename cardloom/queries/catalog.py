@@ -27,7 +27,9 @@ def select_theme_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current catalog cards that each theme's rules select."""
     tables = Tables(spark, data_dir)
     entries = catalog.catalog_entries(tables["catalog_cards"])
-    return selection.select_theme_cards(catalog.current_records(entries, "set_id", "number", "name", "artist"), tables["themes"])
+    return selection.select_theme_cards(
+        catalog.current_records(entries, "set_id", "number", "name", "artist"), tables["themes"]
+    )
 
 
 def dump_changes(spark: SparkSession, data_dir: str) -> DataFrame:

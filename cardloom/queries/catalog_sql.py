@@ -29,7 +29,8 @@ states AS (
            row_number() OVER (PARTITION BY card_id ORDER BY fetched_at, record_id) AS place
     FROM records),
 islands AS (
-    SELECT *, place - row_number() OVER (PARTITION BY card_id, name, rarity, artist, price_keys ORDER BY place) AS island
+    SELECT *,
+           place - row_number() OVER (PARTITION BY card_id, name, rarity, artist, price_keys ORDER BY place) AS island
     FROM states),
 runs AS (
     SELECT card_id, name, rarity, artist, price_keys, island, min(place) AS place, min(fetched_at) AS valid_from,
@@ -90,7 +91,8 @@ GROUP BY set_key, prefix, a.place HAVING min(b.place) > a.place + 1"""
 EVOLUTION_FAMILIES = f"""
 WITH RECURSIVE {RECORDS},
 lineages AS (SELECT trim(lower(name), ' ') AS child, trim(lower(evolves_from), ' ') AS parent FROM newest),
-creatures AS (SELECT child AS name FROM lineages WHERE child <> '' UNION SELECT parent FROM lineages WHERE parent <> ''),
+creatures AS (
+    SELECT child AS name FROM lineages WHERE child <> '' UNION SELECT parent FROM lineages WHERE parent <> ''),
 links AS (SELECT DISTINCT * FROM lineages WHERE child <> '' AND parent <> '' AND child <> parent),
 neighbors (one, other) AS (SELECT child, parent FROM links UNION SELECT parent, child FROM links),
 kin (name, related) AS (
@@ -99,7 +101,8 @@ families AS (SELECT name, min(related) AS family, count(*) AS family_size FROM k
 descents (name, steps) AS (
     SELECT name, 0::BIGINT FROM creatures WHERE name NOT IN (SELECT child FROM links)
     UNION
-    SELECT child, steps + 1 FROM descents JOIN families USING (name) JOIN links ON parent = name WHERE steps < family_size)
+    SELECT child, steps + 1
+    FROM descents JOIN families USING (name) JOIN links ON parent = name WHERE steps < family_size)
 SELECT *, (SELECT min(steps) FROM descents d WHERE d.name = f.name) AS stage,
        (SELECT count(*) FROM lineages WHERE child = f.name) AS cards
 FROM families f"""
@@ -108,16 +111,19 @@ _CREDITS = f"""
 {RECORDS},
 credits AS (
     SELECT * FROM (
-        SELECT DISTINCT card_id, set_key, release_date, lower(trim(unnest(string_split(artist, '/')), ' ')) AS illustrator
+        SELECT DISTINCT card_id, set_key, release_date, lower(trim(unnest(string_split(artist, '/')), ' '))
+                   AS illustrator
         FROM newest)
     WHERE illustrator <> '')"""
 
 ILLUSTRATOR_CREDITS = f"""
 WITH {_CREDITS}
-SELECT illustrator, count(*) AS cards, count(*) FILTER (credited > 1) AS joint_cards, count(DISTINCT set_key) AS set_count,
+SELECT illustrator, count(*) AS cards, count(*) FILTER (credited > 1) AS joint_cards,
+       count(DISTINCT set_key) AS set_count,
        min(dated) AS first_release, max(dated) AS last_release
 FROM (SELECT *, count(*) OVER (PARTITION BY card_id) AS credited,
-             CASE WHEN regexp_full_match(release_date, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}') THEN release_date END AS dated
+             CASE WHEN regexp_full_match(release_date, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}') THEN release_date END
+                 AS dated
       FROM credits)
 GROUP BY illustrator"""
 

@@ -62,9 +62,21 @@ def nest_checklists(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_checklists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards of the JSON documents made from each theme's newest good dump file."""
     tables = Tables(spark, data_dir)
-    sets, covers = jobs.generate_checklists(tables["dump_files"], tables, scratch_folder(spark, "documents"), inputs.today())
-    cards = documents.listed_cards(lookup(sets.drop("variants"), covers.select("theme_id", "file_id", "total_cards"), ["theme_id"]))
+    sets, covers = jobs.generate_checklists(
+        tables["dump_files"], tables, scratch_folder(spark, "documents"), inputs.today()
+    )
+    cards = documents.listed_cards(
+        lookup(sets.drop("variants"), covers.select("theme_id", "file_id", "total_cards"), ["theme_id"])
+    )
     ranked = cards.withColumnsRenamed({"set_pos": "set_rank", "card_pos": "card_rank"})
     return inputs.flat_variants(ranked).select(
-        *checklists.CHECKLIST_ORDER, "file_id", "total_cards", "set_name", "symbol", "number", "name", "rarity", "variants"
+        *checklists.CHECKLIST_ORDER,
+        "file_id",
+        "total_cards",
+        "set_name",
+        "symbol",
+        "number",
+        "name",
+        "rarity",
+        "variants",
     )

@@ -24,7 +24,8 @@ ranked_sets AS (
         SELECT *, true AS is_manual, pos + (SELECT count(*) FROM dump_sets d WHERE d.theme_id = h.theme_id) AS set_rank
         FROM hand_sets h)),
 ranked_cards AS (
-    SELECT *, row_number() OVER (PARTITION BY theme_id, set_key ORDER BY sort_number, lower(number), src_pos) AS card_rank
+    SELECT *,
+           row_number() OVER (PARTITION BY theme_id, set_key ORDER BY sort_number, lower(number), src_pos) AS card_rank
     FROM (SELECT *, coalesce(try_cast(regexp_extract(number, '^[A-Za-z]*([0-9]+)', 1) AS INTEGER), 999999)::BIGINT
                     AS sort_number
           FROM patched)),
@@ -65,7 +66,9 @@ RANK_CHECKLIST_SETS = f"""
 WITH {CHECKLISTS}
 SELECT theme_id, set_rank, is_manual, set_id, set_name, series, release_date, symbol, card_count FROM ranked_sets"""
 
-APPEND_MANUAL_SETS = f"WITH {CHECKLISTS} SELECT theme_id, set_rank, card_rank, is_manual, set_id, number, name FROM checklist"
+APPEND_MANUAL_SETS = f"""
+WITH {CHECKLISTS}
+SELECT theme_id, set_rank, card_rank, is_manual, set_id, number, name FROM checklist"""
 
 SET_VARIANT_COLUMNS = f"WITH {CHECKLISTS} SELECT * FROM set_columns"
 

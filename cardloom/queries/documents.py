@@ -50,7 +50,9 @@ def build_checklist_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_checklists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card lines of the scripts exported from stored checklists."""
     tables = Tables(spark, data_dir)
-    return jobs.export_scripts(tables.spread("checklist_sets"), tables["themes"], scratch_folder(spark, "scripts"), inputs.today())
+    return jobs.export_scripts(
+        tables.spread("checklist_sets"), tables["themes"], scratch_folder(spark, "scripts"), inputs.today()
+    )
 
 
 def checklist_progress(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from cardloom.queries.inputs_sql import FILLED_BOXES, STORED, joined, numbered
 
 _CONTENTS = """
 contents AS (
-    SELECT *, row_number() OVER (PARTITION BY theme_id ORDER BY set_pos) AS set_no, left(release_date, 4) AS release_year,
+    SELECT *,
+           row_number() OVER (PARTITION BY theme_id ORDER BY set_pos) AS set_no, left(release_date, 4) AS release_year,
            concat(set_name, ' (', left(release_date, 4), ', ', card_count, ')') AS toc_entry,
            concat_ws('   |   ',
                      card_count || CASE WHEN card_count = 1 THEN ' card' ELSE ' cards' END,
@@ -74,11 +75,13 @@ printed (theme_id, place, kind, content) AS (
                      array_to_string(['#', 'Card', 'Rarity'] || [h.label FOR h IN headings], '|') FROM contents
     UNION ALL SELECT theme_id, [4, set_pos, 4, card_pos], 'card',
                      array_to_string([number, name, rarity]
-                                     || [if(list_contains(variants, h.key), '□', '—') FOR h IN headings], '|') FROM listed
+                                     || [if(list_contains(variants, h.key), '□', '—') FOR h IN headings], '|')
+              FROM listed
     UNION ALL SELECT theme_id, [4, set_pos, 5, generate_subscripts(notes, 1)], 'note', unnest(notes) FROM contents
     UNION ALL SELECT theme_id, [5, erratum_no, 1], 'erratum', heading FROM oddities SEMI JOIN covers USING (theme_id)
     UNION ALL SELECT theme_id, [5, erratum_no, 2], 'erratum_note', note FROM oddities SEMI JOIN covers USING (theme_id))
-SELECT theme_id, row_number() OVER (PARTITION BY theme_id ORDER BY place) AS row_no, kind, coalesce(content, '') AS content
+SELECT theme_id, row_number() OVER (PARTITION BY theme_id ORDER BY place) AS row_no,
+       kind, coalesce(content, '') AS content
 FROM printed"""
 
 
@@ -96,7 +99,8 @@ FROM listed"""
 
 CHECKLIST_PROGRESS = f"""
 WITH {STORED}, {FILLED_BOXES},
-theme_boxes AS (SELECT DISTINCT theme_id, lower(set_id) AS set_key, number, unnest(variants) AS variant_key FROM listed),
+theme_boxes AS (
+    SELECT DISTINCT theme_id, lower(set_id) AS set_key, number, unnest(variants) AS variant_key FROM listed),
 per_set AS (
     SELECT collector_id, theme_id, set_key, count(*) AS set_boxes, count(mark_id) AS set_filled
     FROM collections JOIN theme_boxes USING (theme_id)

@@ -33,13 +33,15 @@ def _field(key: str) -> str:
 
 _CARD = r"\{ num : ($) , name : ($) , rarity : ($) , variants : \[((?: $ (?:, $ )*)?) \] \}"
 _COLUMN = r"\{ key : ($) , label : ($) \}"
-_VARIANTS = f"""[{_unescaped("v")} FOR v IN regexp_extract_all(regexp_extract(line, '{_line(_CARD)}', 4), '{_STRING}')]"""
+_VARIANT_LIST = f"regexp_extract(line, '{_line(_CARD)}', 4)"
+_VARIANTS = f"""[{_unescaped("v")} FOR v IN regexp_extract_all({_VARIANT_LIST}, '{_STRING}')]"""
 
 _SCRIPTS = rf"""
 counting AS (SELECT * FROM checklist_lines WHERE NOT regexp_matches(line, '^[{WHITE_SPACE}]*(//|$)')),
 scripts AS (
     SELECT theme_id, {_field("title")} AS title,
-           arg_max(try_cast(regexp_extract(line, '{_line("totalCards : (-?[0-9]+)")}', 1) AS BIGINT), line_no) AS total_cards
+           arg_max(try_cast(regexp_extract(line, '{_line("totalCards : (-?[0-9]+)")}', 1) AS BIGINT), line_no)
+               AS total_cards
     FROM counting GROUP BY theme_id
     HAVING regexp_replace(arg_max(line, line_no), '[{WHITE_SPACE}]', '', 'g') = '}};'),
 braces AS (
@@ -66,7 +68,9 @@ SELECT theme_id, set_no, card_pos, title, total_cards, set_name, series, release
        card.num AS number, card.name AS name, card.rarity AS rarity, {joined("card.variants")} AS variants
 FROM (SELECT *, {numbered("cards", "card", "card_pos")} FROM script_sets) JOIN scripts USING (theme_id)"""
 
-IMPORT_CHECKLIST_SCRIPTS = f"WITH {_SCRIPTS} SELECT theme_id, set_no AS set_pos, {SET_JSON} AS set_json FROM script_sets"
+IMPORT_CHECKLIST_SCRIPTS = f"""
+WITH {_SCRIPTS}
+SELECT theme_id, set_no AS set_pos, {SET_JSON} AS set_json FROM script_sets"""
 
 _PATCH_RULES = f"""
 patch_entries AS (
@@ -74,12 +78,14 @@ patch_entries AS (
     UNION ALL
     SELECT patch_id, 'remove', {numbered("remove_keys", "key", "pos")}, NULL FROM variant_patches
     UNION ALL
-    SELECT patch_id, 'source', entry.key, row_number() OVER (PARTITION BY patch_id ORDER BY entry.key), coalesce(entry.value, '')
+    SELECT patch_id, 'source', entry.key,
+           row_number() OVER (PARTITION BY patch_id ORDER BY entry.key), coalesce(entry.value, '')
     FROM (SELECT patch_id, unnest(map_entries(sources)) AS entry FROM variant_patches)),
 patch_rules AS (
     SELECT patch_id, action, pos, lower(set_id) AS set_key, number, coalesce(d.variant_key, key, '') AS variant_key,
            d.variant_key IS NOT NULL AS known, source_text
-    FROM patch_entries JOIN variant_patches USING (patch_id) LEFT JOIN variant_dim d ON lower(d.variant_key) = lower(key))"""
+    FROM patch_entries JOIN variant_patches USING (patch_id)
+    LEFT JOIN variant_dim d ON lower(d.variant_key) = lower(key))"""
 
 LOAD_RULE_TABLES = f"WITH {_PATCH_RULES} SELECT * FROM patch_rules"
 
@@ -97,7 +103,8 @@ problems (rule_table, rule_key, problem) AS (
     UNION SELECT rule_table, rule_key, 'blank' FROM rule_rows WHERE target = ''
     UNION SELECT rule_table, rule_key, 'unknown_set' FROM rule_rows
           WHERE set_id <> '' AND NOT EXISTS (SELECT 1 FROM catalog_cards WHERE lower(card_set.id) = lower(set_id))
-    UNION SELECT rule_table, rule_key, 'unknown_variant' FROM rule_rows JOIN patch_rules USING (patch_id) WHERE NOT known
+    UNION SELECT rule_table, rule_key, 'unknown_variant'
+          FROM rule_rows JOIN patch_rules USING (patch_id) WHERE NOT known
     UNION SELECT 'themes', lower(theme_id), 'bad_rule' FROM (SELECT theme_id, unnest(rules) AS entry FROM themes)
           WHERE coalesce(entry.value, '') = '' OR coalesce(entry.kind, '') NOT IN ('name', 'artist', 'set', 'card'))
 SELECT rule_table, rule_key, problem, count(*) AS row_count

@@ -57,7 +57,8 @@ newest AS (
     QUALIFY row_number() OVER (PARTITION BY card_id ORDER BY fetched_at DESC, record_id DESC) = 1)"""
 
 FILES = f"""
-file_texts AS (SELECT DISTINCT file_id, theme_id, fetched_at, regexp_replace(body, '^\\x{{FEFF}}', '') AS text FROM dump_files),
+file_texts AS (
+    SELECT DISTINCT file_id, theme_id, fetched_at, regexp_replace(body, '^\\x{{FEFF}}', '') AS text FROM dump_files),
 file_values AS (SELECT *, (CASE WHEN json_valid(text) THEN text ELSE 'null' END)::JSON AS value FROM file_texts),
 files AS (
     SELECT file_id, theme_id, fetched_at, coalesce(json_type(value, '$.data') = 'ARRAY', false) AS good,
@@ -88,7 +89,8 @@ _S = f"[{WHITE_SPACE}]*"
 _CARD_LINE = rf'(?i)^{_S}\{{{_S}num:{_S}"([^"]*)",{_S}name:{_S}"([^"]*)"'
 SCRIPT_CARDS = rf"""
 set_lines AS (
-    SELECT *, nullif(regexp_extract(line, '(?i)symbol:{_S}"\.\./symbols/(.+?)\.png"', 1), '') AS named FROM checklist_lines),
+    SELECT *, nullif(regexp_extract(line, '(?i)symbol:{_S}"\.\./symbols/(.+?)\.png"', 1), '') AS named
+    FROM checklist_lines),
 carried AS (
     SELECT *, last_value(named IGNORE NULLS) OVER (PARTITION BY theme_id ORDER BY line_no) AS set_id FROM set_lines),
 script_cards AS (
@@ -115,6 +117,7 @@ FILLED_BOXES = """
 last_marks AS (
     SELECT *, lower(set_id) AS set_key FROM box_marks
     QUALIFY row_number() OVER (
-        PARTITION BY collector_id, theme_id, lower(set_id), number, variant_key ORDER BY marked_at DESC, mark_id DESC) = 1),
+        PARTITION BY collector_id, theme_id, lower(set_id), number, variant_key
+        ORDER BY marked_at DESC, mark_id DESC) = 1),
 filled_boxes AS (SELECT * FROM last_marks WHERE ticked),
 collections AS (SELECT DISTINCT collector_id, theme_id FROM box_marks)"""

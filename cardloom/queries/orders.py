@@ -65,14 +65,18 @@ def write_order_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     sets = inputs.stored_sets(tables)
     order, output = ["set_pos", "card_pos"], scratch_folder(spark, "orders")
-    lines = jobs.write_order_lists(documents.listed_cards(sets), order, sets, inputs.products(tables), tables["set_codes"], output)
+    lines = jobs.write_order_lists(
+        documents.listed_cards(sets), order, sets, inputs.products(tables), tables["set_codes"], output
+    )
     return lines.select("theme_id", *order, "order_line")
 
 
 def build_order_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the order files written from checklist scripts."""
     tables = Tables(spark, data_dir)
-    return jobs.build_order_lists(tables["checklist_lines"], *inputs.vendor_tables(tables), scratch_folder(spark, "orders"))
+    return jobs.build_order_lists(
+        tables["checklist_lines"], *inputs.vendor_tables(tables), scratch_folder(spark, "orders")
+    )
 
 
 def unmatched_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +110,9 @@ def missing_card_order_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each collector's order for the cards that they still lack in each checklist."""
     tables = Tables(spark, data_dir)
     output = scratch_folder(spark, "missing")
-    return jobs.build_missing_card_lists(tables["box_marks"], tables["checklist_sets"], *inputs.vendor_tables(tables), output)
+    return jobs.build_missing_card_lists(
+        tables["box_marks"], tables["checklist_sets"], *inputs.vendor_tables(tables), output
+    )
 
 
 def match_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:

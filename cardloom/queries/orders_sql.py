@@ -2,7 +2,16 @@
 
 from cardloom.queries.binders_sql import sleeved
 from cardloom.queries.checklists_sql import CHECKLISTS
-from cardloom.queries.inputs_sql import DUMP, FILLED_BOXES, PRODUCTS, SCRIPT_CARDS, STORED, first_word, is_special, number_key
+from cardloom.queries.inputs_sql import (
+    DUMP,
+    FILLED_BOXES,
+    PRODUCTS,
+    SCRIPT_CARDS,
+    STORED,
+    first_word,
+    is_special,
+    number_key,
+)
 
 
 def matches(cards: str) -> str:
@@ -46,7 +55,9 @@ FROM products GROUP BY ALL"""
 MATCH_PRODUCTS = f"""
 WITH {DUMP_MATCHES} SELECT theme_id, src_pos, matched, candidates, product_name, number_raw, name_agrees FROM matches"""
 
-PICK_BEST_PRODUCT = f"WITH {DUMP_MATCHES} SELECT set_key, number, name, candidates, product_name, number_raw FROM winners"
+PICK_BEST_PRODUCT = f"""
+WITH {DUMP_MATCHES}
+SELECT set_key, number, name, candidates, product_name, number_raw FROM winners"""
 
 # All the rows from which the review sample is drawn.
 MATCH_STRATA = f"""
@@ -55,7 +66,8 @@ judged AS (
     SELECT *, CASE WHEN NOT matched THEN 'unmatched' WHEN NOT name_agrees THEN 'name_differs'
                    WHEN candidates > 1 THEN 'contested' ELSE 'clear' END AS outcome
     FROM matches)
-SELECT theme_id, src_pos, series, outcome, count(*) OVER (PARTITION BY series, outcome) AS stratum_size, name, product_name
+SELECT theme_id, src_pos, series, outcome,
+       count(*) OVER (PARTITION BY series, outcome) AS stratum_size, name, product_name
 FROM judged"""
 
 ATTACH_SET_CODES = f"WITH {SCRIPT_MATCHES} SELECT theme_id, order_no, set_id, set_code, has_code FROM matches"
@@ -64,7 +76,9 @@ FORMAT_ORDER_LINES = f"WITH {_STORED_MATCHES} SELECT theme_id, item_no, matched,
 
 WRITE_ORDER_LISTS = f"WITH {_STORED_MATCHES} SELECT theme_id, set_pos, card_pos, order_line FROM matches"
 
-BUILD_ORDER_LISTS = f"WITH {SCRIPT_MATCHES} SELECT theme_id, order_no, set_id, set_code, matched, order_line FROM matches"
+BUILD_ORDER_LISTS = f"""
+WITH {SCRIPT_MATCHES}
+SELECT theme_id, order_no, set_id, set_code, matched, order_line FROM matches"""
 
 UNMATCHED_CARDS = f"""
 WITH {SCRIPT_MATCHES}

@@ -11,7 +11,9 @@ from cardloom.workspace import scratch_folder
 def stream_checklist_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each theme's good and bad files, and the figures of the checklist kept for it."""
     tables = Tables(spark, data_dir)
-    return dump_files.refresh_checklists(tables.stream("dump_files"), tables, scratch_folder(spark, "refresh"), inputs.today())
+    return dump_files.refresh_checklists(
+        tables.stream("dump_files"), tables, scratch_folder(spark, "refresh"), inputs.today()
+    )
 
 
 def stream_theme_additions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,12 +26,16 @@ def stream_theme_additions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_printings(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each printing of each card was first and last seen."""
     tables = Tables(spark, data_dir)
-    return catalog_feed.track_printings(tables.stream("catalog_cards"), tables.vocabulary(), scratch_folder(spark, "printings"))
+    return catalog_feed.track_printings(
+        tables.stream("catalog_cards"), tables.vocabulary(), scratch_folder(spark, "printings")
+    )
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sliding week and series, how many fetched cards lack prices, rarity or illustrator."""
-    return catalog_feed.watch_feed_quality(Tables(spark, data_dir).stream("catalog_cards"), scratch_folder(spark, "quality"))
+    return catalog_feed.watch_feed_quality(
+        Tables(spark, data_dir).stream("catalog_cards"), scratch_folder(spark, "quality")
+    )
 
 
 def stream_product_matches(spark: SparkSession, data_dir: str) -> DataFrame:

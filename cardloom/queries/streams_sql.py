@@ -7,7 +7,9 @@ from cardloom.queries.orders_sql import SCRIPT_MATCHES
 
 STREAM_CHECKLIST_REFRESH = f"""
 WITH {CHECKLISTS_FROM_FILES},
-seen AS (SELECT theme_id, count(*) FILTER (good) AS good_files, count(*) FILTER (NOT good) AS bad_files FROM files GROUP BY ALL),
+seen AS (
+    SELECT theme_id, count(*) FILTER (good) AS good_files, count(*) FILTER (NOT good) AS bad_files
+    FROM files GROUP BY ALL),
 kept AS (
     SELECT *, (SELECT count(*) FROM ranked_sets s WHERE s.theme_id = b.theme_id) AS set_count,
            (SELECT coalesce(sum(len(variants)), 0)::BIGINT FROM checklist c WHERE c.theme_id = b.theme_id) AS printings
@@ -29,7 +31,8 @@ JOIN variant_dim ON lower(key) = lower(variant_key) GROUP BY card_id, variant_ke
 
 STREAM_FEED_QUALITY = f"""
 WITH {RECORDS}
-SELECT to_timestamp((floor(epoch(fetched_at) / 86400) - days_back) * 86400) AS window_start, series, count(*) AS records,
+SELECT to_timestamp((floor(epoch(fetched_at) / 86400) - days_back) * 86400) AS window_start, series,
+       count(*) AS records,
        count(*) FILTER (len(keys) = 0) AS no_prices, count(*) FILTER (rarity = '') AS no_rarity,
        count(*) FILTER (coalesce(artist, '') = '') AS no_artist
 FROM (SELECT *, unnest(range(7)) AS days_back FROM records) GROUP BY 1, 2"""
@@ -37,7 +40,8 @@ FROM (SELECT *, unnest(range(7)) AS days_back FROM records) GROUP BY 1, 2"""
 STREAM_PRODUCT_MATCHES = f"""
 WITH {SCRIPT_MATCHES}
 SELECT set_key, number, name, product_name, number_raw,
-       (SELECT min(pulled_at) FROM offers o WHERE o.set_key = w.set_key AND o.number_key = w.number_key) AS first_offered
+       (SELECT min(pulled_at)
+       FROM offers o WHERE o.set_key = w.set_key AND o.number_key = w.number_key) AS first_offered
 FROM winners w"""
 
 STREAM_CARD_LISTINGS = f"""

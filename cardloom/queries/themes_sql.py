@@ -35,7 +35,8 @@ links AS MATERIALIZED (SELECT theme_id AS one, other_theme_id AS other FROM pair
 kin (theme_id, related) AS (
     SELECT theme_id, theme_id FROM members UNION SELECT theme_id, other FROM kin JOIN links ON related = one),
 families AS (SELECT theme_id, min(related) AS family_id, count(*) AS family_size FROM kin GROUP BY ALL),
-totals AS (SELECT family_id, count(DISTINCT card) AS family_cards FROM families JOIN members USING (theme_id) GROUP BY ALL)
+totals AS (
+    SELECT family_id, count(DISTINCT card) AS family_cards FROM families JOIN members USING (theme_id) GROUP BY ALL)
 SELECT * FROM families JOIN totals USING (family_id)"""
 
 NEAR_DUPLICATE_THEMES = f"""

@@ -53,7 +53,8 @@ NOTES = f"""
 set_notes AS (
     SELECT theme_id, set_key,
            row_number() OVER (
-               PARTITION BY theme_id, set_key ORDER BY src_pos, patch_id, variant_rank NULLS LAST, entry.key) AS note_no,
+               PARTITION BY theme_id, set_key
+               ORDER BY src_pos, patch_id, variant_rank NULLS LAST, entry.key) AS note_no,
            src_pos, patch_id,
            concat(variant_label, ' (#', d.number, ' ', d.name, '): ', entry.value) AS note
     FROM dump d

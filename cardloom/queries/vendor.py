@@ -50,4 +50,5 @@ def suggest_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The special prints that the vendor sells but the checklists do not show."""
     tables = Tables(spark, data_dir)
-    return vendor.suggest_patches(inputs.corrected_cards(tables), inputs.products(tables))
+    cards, products = inputs.dump_cards(tables), inputs.products(tables)
+    return vendor.suggest_patches(cards, products, tables["variant_patches"], tables.vocabulary())

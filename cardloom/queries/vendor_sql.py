@@ -1,6 +1,14 @@
 """What the queries in ``vendor`` return, in DuckDB SQL."""
 
-from cardloom.queries.inputs_sql import PRODUCTS, RECORDS, WHITE_SPACE, edit_distance, first_word, is_special, number_key
+from cardloom.queries.inputs_sql import (
+    PRODUCTS,
+    RECORDS,
+    WHITE_SPACE,
+    edit_distance,
+    first_word,
+    is_special,
+    number_key,
+)
 from cardloom.queries.orders_sql import DUMP_MATCHES
 from cardloom.queries.variants_sql import DETECTED, patched
 
@@ -8,11 +16,13 @@ _TAG = r"\([^()\[\]]*\)|\[[^()\[\]]*\]"
 _PARSED = f"""
 untagged AS (
     SELECT DISTINCT product_name,
-           trim(regexp_replace(regexp_replace(product_name, '{_TAG}', ' ', 'g'), '[{WHITE_SPACE}]+', ' ', 'g'), ' ') AS rest
+           trim(regexp_replace(regexp_replace(product_name, '{_TAG}', ' ', 'g'), '[{WHITE_SPACE}]+', ' ', 'g'), ' ')
+               AS rest
     FROM vendor_products WHERE product_name IS NOT NULL),
 parsed AS (
     SELECT product_name, if(number_text = '', rest, left(rest, -length(number_text) - 3)) AS base_name, number_text,
-           coalesce(array_to_string([tag[2:-2] FOR tag IN regexp_extract_all(product_name, '{_TAG}')], '|'), '') AS tags,
+           coalesce(array_to_string([tag[2:-2] FOR tag IN regexp_extract_all(product_name, '{_TAG}')], '|'), '')
+               AS tags,
            {is_special("product_name")} AS special
     FROM (SELECT *, regexp_extract(rest, ' - ([^ ]*[0-9][^ ]*)$', 1) AS number_text FROM untagged))"""
 

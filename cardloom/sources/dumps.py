@@ -1,10 +1,11 @@
 """Card dumps as downloaded: one JSON object per file, with the cards under ``data``."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.cards import price_keys
-from cardloom.functions.text import comma_joined, one_based, or_zero
+from cardloom.functions.text import comma_joined, one_based, or_empty, or_zero, percent_decoded
 from cardloom.sources import schemas
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -19,15 +20,18 @@ _STRICT_JSON = {
 def read_dump_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read the ``.json`` files in and below a folder as rows like those of the table ``dump_files``.
 
-    The theme is the file name up to its first dot, and the time of the pull is the file's
-    modification time. Spark does not list files of zero bytes.
+    The theme is the file name up to its first dot, and the time of the pull is the file's modification time.
     """
     files = spark.read.format("binaryFile").options(pathGlobFilter="*.json", recursiveFileLookup=True).load(folder)
-    return files.select(
+    # A failed download often leaves a file of zero bytes. Spark lists such a file but gives no row for it.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    paths = listed.select(F.replace(percent_decoded("uri"), F.lit(":///"), F.lit(":/")).alias("path"))
+    empty = paths.join(files.select("path"), "path", "left_anti")
+    return files.unionByName(empty, allowMissingColumns=True).select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.regexp_extract("path", r"/([^/.]*)[^/]*$", 1).alias("theme_id"),
         F.col("modificationTime").alias("fetched_at"),
-        F.col("content").cast("string").alias("body"),
+        or_empty(F.col("content").cast("string")).alias("body"),
     )
 
 

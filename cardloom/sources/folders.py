@@ -1,12 +1,13 @@
 """The few folder operations that jobs need, on whichever file system Spark reaches by the path."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # Spark writes this file last, so a folder that has it is complete.
 SUCCESS_MARKER = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 

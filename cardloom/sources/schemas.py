@@ -42,6 +42,12 @@ TABLES = {
         number STRING, variant_key STRING, ticked BOOLEAN""",
 }
 
+# The cards read from checklist scripts.
+SCRIPT_CARDS = """
+    theme_id STRING, set_no BIGINT, card_pos BIGINT, title STRING, total_cards BIGINT,
+    set_name STRING, series STRING, release_date STRING, symbol STRING,
+    number STRING, name STRING, rarity STRING, variants ARRAY<STRING>"""
+
 # A checklist document, in JSON or as a script.
 DOCUMENT_ERRATUM = "STRUCT<setName: STRING, num: STRING, name: STRING, note: STRING>"
 DOCUMENT = f"""

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardloom.functions.text import or_null
 from cardloom.operators.joins import lookup
 from cardloom.operators.scans import Groups, last_seen, running_sum
 from cardloom.sources import schemas
@@ -48,16 +49,18 @@ def cards_from_lines(lines: DataFrame) -> DataFrame:
 
     Nothing is unescaped, and a name ends at its first quote. A card before any icon path has no set.
     """
-    # The plain search is much faster than the pattern, and rules out nearly all lines.
-    names_set = F.contains("line", F.lit('"../')) & F.rlike("line", F.lit(_SYMBOL_LINE))
-    events = lines.where(F.rlike("line", F.lit(_CARD_LINE)) | names_set).select(
+    # Plain searches are much faster than the patterns, and rule out most lines.
+    may_name_set = F.contains("line", F.lit('"../'))
+    may_be_card = F.contains(F.lower("line"), F.lit("num:"))
+    events = lines.where(may_be_card | may_name_set).select(
         "theme_id",
         "line_no",
-        F.when(names_set, F.regexp_extract("line", _SYMBOL_LINE, 1)).alias("named_set"),
+        F.when(may_name_set, or_null(F.regexp_extract("line", _SYMBOL_LINE, 1))).alias("named_set"),
+        F.rlike("line", F.lit(_CARD_LINE)).alias("fits_card"),
         F.regexp_extract("line", _CARD_LINE, 1).alias("number"),
         F.regexp_extract("line", _CARD_LINE, 2).alias("name"),
     )
-    is_card = F.isnull("named_set")
+    is_card = F.col("fits_card") & F.isnull("named_set")
     scanned = Groups.of(lines, "theme_id").scan(
         events, ["line_no"], set_id=last_seen("named_set"), order_no=running_sum(is_card.cast("int"))
     )
@@ -74,7 +77,9 @@ class Scripts:
         """One row per card of the complete documents, with the fields of its set and its document."""
         sets = self._in_sets.groupBy(*_SET).agg(*self._set_fields(), F.min("cards_so_far").alias("cards_before"))
         sets = lookup(sets, self._complete.select("theme_id", "title", "total_cards"), ["theme_id"], "inner")
-        cards = self._in_sets.where("kind = 'card'").select(*_SET, "cards_so_far", _item(schemas.LISTED_CARD).alias("card"))
+        cards = (
+            self._in_sets.where("kind = 'card'").select(*_SET, "cards_so_far", _item(schemas.LISTED_CARD).alias("card"))
+        )
         return lookup(cards, sets, _SET, "inner").select(
             *_SET,
             (F.col("cards_so_far") - F.col("cards_before")).alias("card_pos"),

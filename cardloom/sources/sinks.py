@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from cardloom.operators.scans import Groups, shuffle_tasks
+from cardloom.workspace import side_by_side
 
 CRLF = "\r\n"
 
@@ -31,6 +33,13 @@ def write_table(rows: DataFrame, path: str, order: Sequence[str] = ()) -> DataFr
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_tables(output: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Store several tables at once, each in ``<output>/<name>``, and return the stored tables by name."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = (partial(write_table, rows, f"{output}/{name}") for name, rows in tables.items())
+    return dict(zip(tables, side_by_side(spark, *writes), strict=True))
+
+
 def write_lines(rows: DataFrame, text: str, order: Sequence[str], path: str, line_end: str = "\n") -> None:
     """Store a column as UTF-8 text without a byte order mark. The parts, read in name order, follow ``order``."""
     rows.orderBy(*order).select(text).write.mode("overwrite").text(path, lineSep=line_end)

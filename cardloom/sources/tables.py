@@ -1,6 +1,8 @@
 """The input tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
@@ -8,6 +10,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 from cardloom.functions.vocabulary import Vocabulary
 from cardloom.sources.folders import stored_bytes
 from cardloom.sources.schemas import TABLES
+from cardloom.workspace import side_by_side
 
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -37,7 +40,7 @@ class Tables:
         """
         cores = self.spark.sparkContext.defaultParallelism
         small = stored_bytes(self.spark, self.path(name)) < cores * _SMALLEST_SPLIT_BYTES
-        return self[name].repartition(cores, *self[name].columns[:2]) if small else self[name]
+        return self[name].repartition(cores) if small else self[name]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table as a stream of the files that arrive in it."""
@@ -52,11 +55,11 @@ class Tables:
 
     def check(self, *names: str) -> None:
         """Fail unless the stored tables have all declared fields. Otherwise a missing one would read as null."""
-        problems = [
-            problem
-            for name in names
-            for problem in _mismatches(name, self[name].schema, self.spark.read.parquet(self.path(name)).schema)
-        ]
+
+        def mismatches(name: str) -> list[str]:
+            return _mismatches(name, self[name].schema, self.spark.read.parquet(self.path(name)).schema)
+
+        problems = list(chain(*side_by_side(self.spark, *(partial(mismatches, name) for name in names))))
         if problems:
             raise InputError("; ".join(problems))
 
@@ -72,7 +75,9 @@ def _mismatches(path: str, declared: DataType, stored: DataType | None) -> list[
     elif isinstance(declared, ArrayType):
         parts = [(f"{path}[]", declared.elementType, stored.elementType)]
     elif isinstance(declared, MapType):
-        parts = [(f"{path} key", declared.keyType, stored.keyType), (f"{path} value", declared.valueType, stored.valueType)]
+        parts = [
+            (f"{path} key", declared.keyType, stored.keyType), (f"{path} value", declared.valueType, stored.valueType)
+        ]
     else:
         parts = []
     return [problem for part in parts for problem in _mismatches(*part)]

@@ -3,19 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom.functions.text import percent_decoded
 from cardloom.operators.scans import Groups, row_number
 from cardloom.workspace import staged
 
 
 def theme_of_file() -> Column:
     """The theme of the file that a row was read from."""
-
-    def unescaped(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
     # The path is a URI, and Spark has escaped a partition value once more.
-    folder = unescaped(F.regexp_extract("_metadata.file_path", r"([^/]*)/[^/]*$", 1))
-    return F.when(folder.startswith("theme_id="), unescaped(F.regexp_replace(folder, "^theme_id=", ""))).otherwise(folder)
+    folder = percent_decoded(F.regexp_extract("_metadata.file_path", r"([^/]*)/[^/]*$", 1))
+    partition_value = percent_decoded(F.regexp_replace(folder, "^theme_id=", ""))
+    return F.when(folder.startswith("theme_id="), partition_value).otherwise(folder)
 
 
 def read_theme_lines(spark: SparkSession, path: str, pattern: str = "*.{js,txt}") -> DataFrame:

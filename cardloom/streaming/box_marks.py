@@ -14,6 +14,9 @@ def track_box_state(box_marks: DataFrame, output: str) -> DataFrame:
     Clearings stay in the table, so that an older tick arriving late cannot fill the box again.
     """
     table = MergeTable(
-        box_marks.sparkSession, f"{output}/boxes", COLLECTOR_BOX, lambda marks: last_row(marks, COLLECTOR_BOX, MARK_ORDER)
+        box_marks.sparkSession,
+        f"{output}/boxes",
+        COLLECTOR_BOX,
+        lambda marks: last_row(marks, COLLECTOR_BOX, MARK_ORDER),
     )
     return merge_stream(keyed_marks(box_marks), table, output).where("ticked").drop("ticked")

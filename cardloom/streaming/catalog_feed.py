@@ -55,7 +55,10 @@ def watch_feed_quality(records: DataFrame, output: str, window: str = "7 days",
         "no_artist": or_empty("artist") == "",
     }
     flagged = records.select(
-        "record_id", "fetched_at", or_empty("card_set.series").alias("series"), *(gap.alias(name) for name, gap in gaps.items())
+        "record_id",
+        "fetched_at",
+        or_empty("card_set.series").alias("series"),
+        *(gap.alias(name) for name, gap in gaps.items()),
     )
     counts = (
         flagged.dropDuplicates(["record_id"])
@@ -63,4 +66,6 @@ def watch_feed_quality(records: DataFrame, output: str, window: str = "7 days",
         .agg(F.count("*").alias("records"), *(F.count_if(name).alias(name) for name in gaps))
         .select(F.col("window.start").alias("window_start"), "series", "records", *gaps)
     )
-    return merge_stream(counts, MergeTable(records.sparkSession, f"{output}/quality", ["window_start", "series"]), output)
+    return merge_stream(
+        counts, MergeTable(records.sparkSession, f"{output}/quality", ["window_start", "series"]), output
+    )

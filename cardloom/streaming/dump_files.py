@@ -40,7 +40,8 @@ def refresh_checklists(files: DataFrame, rules: Tables, output: str, as_of: date
         if ledger.exists():
             in_use = newest_good_files(lookup(ledger.read(), chosen, ["theme_id"], "left_semi"))
             in_use = in_use.select("theme_id", F.struct(*FILE_ORDER).alias("in_use"))
-            chosen = chosen.join(in_use, "theme_id", "left").where(F.isnull("in_use") | (F.struct(*FILE_ORDER) > F.col("in_use")))
+            is_newer = F.isnull("in_use") | (F.struct(*FILE_ORDER) > F.col("in_use"))
+            chosen = chosen.join(in_use, "theme_id", "left").where(is_newer)
         sets, covers = publish_documents(parsed, chosen, rules, output, as_of)
         printings = sets.groupBy("theme_id").agg(F.sum(F.size(F.flatten("cards.variants"))).alias("printings"))
         built = covers.join(printings, "theme_id", "left").withColumn("printings", or_zero("printings"))

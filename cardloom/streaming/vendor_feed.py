@@ -18,14 +18,16 @@ from cardloom.operators.matching import (
     with_set_key,
 )
 from cardloom.sources.merge_table import MergeTable
-from cardloom.streaming.runs import catch_up, merge_stream
+from cardloom.streaming.runs import catch_up, join_static, merge_stream
 from cardloom.workspace import checkpointed
 
 _MICROS_PER_SECOND = 1_000_000
 _WANTED_CARD = ["set_key", "number", "name"]
 
 
-def track_product_matches(vendor_products: DataFrame, cards: DataFrame, set_aliases: DataFrame, output: str) -> DataFrame:
+def track_product_matches(
+    vendor_products: DataFrame, cards: DataFrame, set_aliases: DataFrame, output: str
+) -> DataFrame:
     """Keep in ``<output>/matches`` the best product so far for each distinct wanted card, and its first offer.
 
     The best of all products is the best of each batch's best, so earlier products are never read again.
@@ -74,7 +76,7 @@ def confirm_listings(
         .withColumn("period", F.explode(F.sequence(period(fetched - reach), period(fetched + reach))))
     )
     offers = (
-        key_by_number(vendor_rows(vendor_products).join(checkpointed(alias_targets(set_aliases)), "vendor_set"), "number_raw")
+        key_by_number(join_static(vendor_rows(vendor_products), alias_targets(set_aliases), "vendor_set"), "number_raw")
         .select(*MATCH_KEY, "product_name", "number_raw", "pulled_at")
         .dropDuplicates()
         .withColumn("period", period(pulled))

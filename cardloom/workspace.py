@@ -28,8 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a folder in the shared workspace that nothing has used yet."""
-    return f"{shared_folder(spark)}/cardloom/{purpose}-{uuid.uuid4().hex}"
+    """Name an unused folder in the workspace. It lies under the application's id and may expire with it."""
+    return f"{shared_folder(spark)}/cardloom/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -56,7 +56,9 @@ class _Maker:
         return self.random.sample(rows, len(rows))
 
     def keyed(self, values) -> list[tuple]:
-        return [(key, self.any(values)) for key in dict.fromkeys(self.random.choices(KEYS, k=self.random.randint(0, 3)))]
+        return [
+            (key, self.any(values)) for key in dict.fromkeys(self.random.choices(KEYS, k=self.random.randint(0, 3)))
+        ]
 
     def card(self) -> dict:
         hot = self.chance(0.2)
@@ -86,20 +88,27 @@ class _Maker:
             card = self.card()
             card_set, market = card.pop("card_set"), card.pop("market")
             card_set["releaseDate"] = card_set.pop("release_date")
-            prices = market and market["prices"] and {key: self.any([{"low": 1}, [1], 2, "x"]) for key, _ in market["prices"]}
-            fields = {**card, "set": self.maybe(card_set), "market": market and {"prices": prices or None}, "extra": [{}]}
+            prices = market and market["prices"] and {
+                key: self.any([{"low": 1}, [1], 2, "x"]) for key, _ in market["prices"]
+            }
+            fields = {
+                **card, "set": self.maybe(card_set), "market": market and {"prices": prices or None}, "extra": [{}]
+            }
             return {key: value for key, value in fields.items() if self.chance(0.95)}
 
         content = {"data": self.several(json_card, self.pick([0, 25, 25])), "page": 1}
         body = json.dumps(content, ensure_ascii=self.chance(0.5), indent=self.pick([None, 1]))
-        damaged = [body[:-1], body[: len(body) // 2], body + "}", body + body, f"[{body}]", "", "<html>", '{"error": 1}',
-                   "{'data': []}", '{"data": {}}', '{"data": ""}', "null", f"{body},{body}"]
+        damaged = [body[:-1], body[: len(body) // 2], body + "}", body + body, f"[{body}]", "", "<html>"]
+        damaged += ['{"error": 1}', "{'data': []}", '{"data": {}}', '{"data": ""}', "null", f"{body},{body}"]
         return self.pick(damaged) if self.chance(0.3) else self.pick(["", "", "\ufeff", " \n"]) + body
 
     def dump_files(self) -> list[dict]:
         themes = THEMES + [f"once{index}" for index in range(6)]
         return self.repeating(
-            [{"file_id": n, "theme_id": self.pick(themes), "fetched_at": self.moment(), "body": self.dump_body()} for n in range(50)]
+            [
+                {"file_id": n, "theme_id": self.pick(themes), "fetched_at": self.moment(), "body": self.dump_body()}
+                for n in range(50)
+            ]
         )
 
     def catalog_cards(self) -> list[dict]:
@@ -186,7 +195,9 @@ class _Maker:
             odd = [f"// {line}", line[:-12], line.replace("num:", "NUM:"), line.replace(": ", ":\u00a0"), line[:-1]]
             return self.pick(["      ", "\t"]) + (self.pick(odd) if self.chance(0.25) else line)
 
-        lines = ["// made up", "window.CHECKLIST = {", f"  title: {literal(self.pick(NAMES))},", "  totalCards: 8,", card()]
+        lines = [
+            "// made up", "window.CHECKLIST = {", f"  title: {literal(self.pick(NAMES))},", "  totalCards: 8,", card()
+        ]
         lines += ["  footnotes: [", '    "{"', "  ],", "  sets: ["]
         for _ in range(sets):
             fields = {"name": self.pick(SET_NAMES), "series": self.pick(SERIES), "releaseDate": self.pick(DATES)}
@@ -210,7 +221,11 @@ class _Maker:
 
     def vendor_products(self) -> list[dict]:
         rows = [
-            (self.any(VENDOR_SETS), self.maybe(self.pick(NAMES) + self.pick(PRODUCT_ENDINGS), 0.03), self.any(RAW_NUMBERS))
+            (
+                self.any(VENDOR_SETS),
+                self.maybe(self.pick(NAMES) + self.pick(PRODUCT_ENDINGS), 0.03),
+                self.any(RAW_NUMBERS),
+            )
             for _ in range(400)
         ]
         rows += [(f"Small {self.random.randrange(3)}", f"stage{n % 32} (x)", f"0{n % 4 + 1}/4") for n in range(40)]
@@ -223,7 +238,9 @@ class _Maker:
         return self.repeating([{"vendor_set_name": name, "set_id": set_id} for name, set_id in pairs])
 
     def set_codes(self) -> list[dict]:
-        pairs = [("A1", "PX"), ("a1", "px"), ("b2", "PX"), ("c3", "ZZ"), ("c3", "PX"), ("d4", ""), ("e5", None), ("z9", "Z")]
+        pairs = [
+            ("A1", "PX"), ("a1", "px"), ("b2", "PX"), ("c3", "ZZ"), ("c3", "PX"), ("d4", ""), ("e5", None), ("z9", "Z")
+        ]
         return self.repeating([{"set_id": set_id, "set_code": code} for set_id, code in pairs])
 
     def box_marks(self) -> list[dict]:

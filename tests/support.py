@@ -67,7 +67,7 @@ def make_tables(spark: SparkSession, folder: Path, **tables: Iterable[Mapping])
 
 
 def raw_card(number: str = "1", name: str = "Zibbet", set_id: str | None = "a1", prices=("normal",), **fields) -> dict:
-    """The card columns that dumps and catalog records share. ``set_name``, ``series`` and ``release_date`` go to the set."""
+    """A card of a dump or the catalog. ``set_name``, ``series`` and ``release_date`` go to the set."""
     card_set = {
         "id": set_id,
         "name": fields.pop("set_name", f"Set {set_id}"),

@@ -52,7 +52,9 @@ def test_a_binder_folded_in_several_levels_equals_one_filled_card_by_card(skewed
 
 def test_a_rerun_replaces_the_layouts_and_pads_the_chosen_grid(spark, tmp_path):
     build_binders(frame(spark, "checklist_sets", alternating_sets("gone", [3])), str(tmp_path))
-    pockets, pages = build_binders(frame(spark, "checklist_sets", alternating_sets("t", [1, 2, 2])), str(tmp_path), binders.FOUR_POCKETS)
+    pockets, pages = build_binders(
+        frame(spark, "checklist_sets", alternating_sets("t", [1, 2, 2])), str(tmp_path), binders.FOUR_POCKETS
+    )
     assert tuples(pages, "theme_id", "page_label", "eras") == [("t", "Page 1 / 2", "a  ·  A"), ("t", "Page 2 / 2", "a")]
     assert tuples(pockets, "page_no", "grid_row", "grid_col", "seq") == [
         (1, 1, 1, 1),

@@ -2,6 +2,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from cardloom.operators.cards import project_cards
+from cardloom.operators.checklists import COLLATION_SETTING
+from cardloom.operators.scans import HOT_GROUP_SETTING
 from cardloom.operators.variants import apply_variant_patches, corrected_variants
 from cardloom.plans.checklists import build_checklists
 from cardloom.queries import checklists, variants
@@ -25,14 +27,18 @@ def test_prices_beat_the_fallback_rules_and_unknown_keys_get_no_fallback(spark,
         (raw_card(prices=["mystery"], rarity="Rare Holo"), ("", "prices", 1)),
     ]
     tables = make_tables(spark, tmp_path, dump_cards=dump("t", *(card for card, _ in cases)))
-    assert [row[2:] for row in tuples(variants.detect_variants(spark, tables.folder))] == [result for _, result in cases]
+    assert [row[2:] for row in tuples(variants.detect_variants(spark, tables.folder))] == [
+        result for _, result in cases
+    ]
 
 
 def test_patches_append_then_remove_and_leave_notes(spark, tmp_path):
     tables = make_tables(
         spark,
         tmp_path,
-        dump_cards=dump("t", raw_card("2", prices=["holofoil"]), raw_card("1", prices=["normal", "holofoil"]), raw_card("075")),
+        dump_cards=dump(
+            "t", raw_card("2", prices=["holofoil"]), raw_card("1", prices=["normal", "holofoil"]), raw_card("075")
+        ),
         variant_patches=[
             patch(2, "2", add=["glass", "1stEdition"]),
             patch(1, "2", add=["COSMOSHOLOFOIL", "Glass"], glass="Tin", cosmosHolofoil="Box"),
@@ -61,13 +67,22 @@ def test_patching_twice_equals_patching_once(spark, awkward_dir):
 
 
 def test_sets_go_by_release_cards_by_number_and_hand_entered_sets_last(either_spark, tmp_path):
-    old_set = [raw_card(number, set_id="old", release_date="1999/01/01") for number in ("X", "14", "RC12", "H1", "100", "1")]
+    old_set = [
+        raw_card(number, set_id="old", release_date="1999/01/01") for number in ("X", "14", "RC12", "H1", "100", "1")
+    ]
     hand_cards = [{"num": "9", "variants": ["odd"]}, {"num": "2", "variants": None}]
     tables = make_tables(
         either_spark,
         tmp_path,
-        dump_cards=dump("t", raw_card("5", set_id="b", set_name="beta"), raw_card("6", set_id="z", set_name="Alpha"), *old_set),
-        themes=[{"theme_id": "t", "manual_sets": [{"id": "empty"}, {"id": "m", "release_date": "1990/01/01", "cards": hand_cards}]}],
+        dump_cards=dump(
+            "t", raw_card("5", set_id="b", set_name="beta"), raw_card("6", set_id="z", set_name="Alpha"), *old_set
+        ),
+        themes=[
+            {
+                "theme_id": "t",
+                "manual_sets": [{"id": "empty"}, {"id": "m", "release_date": "1990/01/01", "cards": hand_cards}],
+            }
+        ],
     )
     built = tuples(checklists.build_checklists(either_spark, tables.folder), "set_rank", "card_rank", "number")
     assert [(set_rank, number) for set_rank, _, number in built] == [
@@ -80,10 +95,22 @@ def test_sets_go_by_release_cards_by_number_and_hand_entered_sets_last(either_sp
     assert tuples(checklists.theme_totals(either_spark, tables.folder)) == [("t", 8, 3, 10, 5, "8 cards across 5 sets")]
 
 
+@pytest.mark.parametrize("hot_group_rows", ["1", "100"])
+def test_set_names_can_sort_as_in_a_dictionary(spark, tmp_path, hot_group_rows):
+    session = spark.newSession()
+    session.conf.set(COLLATION_SETTING, "UNICODE_CI")
+    session.conf.set(HOT_GROUP_SETTING, hot_group_rows)
+    cards = dump("t", *(raw_card(set_id=name, set_name=name) for name in ("Zed", "Écho", "dunes")))
+    sets = checklists.rank_checklist_sets(session, make_tables(session, tmp_path, dump_cards=cards).folder)
+    assert tuples(sets, "set_rank", "set_name") == [(1, "dunes"), (2, "Écho"), (3, "Zed")]
+
+
 def test_one_set_can_have_different_columns_in_two_themes(spark, tmp_path):
     cards = dump("a", raw_card(prices=["holofoil", "normal"])) + dump("b", raw_card("2", prices=["unlimited"]))
     columns = checklists.set_variant_columns(spark, make_tables(spark, tmp_path, dump_cards=cards).folder)
-    assert tuples(columns, "theme_id", "column_no", "variant_label") == [("a", 1, "Regular"), ("a", 2, "Holo"), ("b", 1, "Unlimited")]
+    assert tuples(columns, "theme_id", "column_no", "variant_label") == [
+        ("a", 1, "Regular"), ("a", 2, "Holo"), ("b", 1, "Unlimited")
+    ]
 
 
 def test_a_rerun_replaces_the_named_themes_and_no_others(spark, tmp_path):

@@ -8,7 +8,9 @@ def test_jobs_chain_from_dump_cards_to_printed_sheets_binders_and_orders(spark,
         tmp_path / "in",
         dump_cards=dump("owls", raw_card("12", "Owl"), raw_card("7", "Owlet", prices=["holofoil"])),
         themes=[{"theme_id": "owls", "title": "Owls"}],
-        variant_patches=[{"patch_id": 1, "set_id": "a1", "number": "7", "sources": [("holofoil", "Tin")], "edited_at": day(0)}],
+        variant_patches=[
+            {"patch_id": 1, "set_id": "a1", "number": "7", "sources": [("holofoil", "Tin")], "edited_at": day(0)}
+        ],
         set_aliases=[{"vendor_set_name": "Dunes", "set_id": "a1"}],
         set_codes=[{"set_id": "a1", "set_code": "DUN"}],
     )
@@ -38,6 +40,8 @@ def test_jobs_chain_from_dump_cards_to_printed_sheets_binders_and_orders(spark,
         ("card", "12|Owl||□|—"),
         ("note", "Holo (#7 Owlet): Tin"),
     ]
-    assert tuples(spark.read.parquet(f"{out}/pockets"), "pocket_no", "name") == [(1, "Owlet"), (2, "Owl"), (3, None), (4, None)]
+    assert tuples(spark.read.parquet(f"{out}/pockets"), "pocket_no", "name") == [
+        (1, "Owlet"), (2, "Owl"), (3, None), (4, None)
+    ]
     assert theme_text(tmp_path / "out" / "lists", "owls") == b"1 Owlet (7) [DUN] 007/020\r\n1 Owl [DUN] 12\r\n"
     assert tuples(spark.read.parquet(f"{out}/theme_totals"), "theme_id", "total_cards") == [("owls", 2)]

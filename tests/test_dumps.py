@@ -12,20 +12,37 @@ from cardloom.sources.tables import InputError, Tables
 from tests.support import day, frame, make_tables, theme_text, tuples
 
 AS_OF = datetime.date(2026, 5, 25)
-CARD = {"number": "007", "name": 'É "δ" \\', "set": {"id": "a1", "name": "Dunes"}, "market": {"prices": {"normal": None}}}
+CARD = {
+    "number": "007", "name": 'É "δ" \\', "set": {"id": "a1", "name": "Dunes"}, "market": {"prices": {"normal": None}}
+}
 GOOD = json.dumps({"data": [CARD]})
 
 # Deliberately damaged files, made up for the test.
-DAMAGED = [GOOD[:-1], GOOD + " x", GOOD + "]", f"[{GOOD}]", "", "<html>", '{"data": null}', '{"data": [7]}', '{"data": [{"set": 1}]}']
+DAMAGED = [
+    GOOD[:-1],
+    GOOD + " x",
+    GOOD + "]",
+    f"[{GOOD}]",
+    "",
+    "<html>",
+    '{"data": null}',
+    '{"data": [7]}',
+    '{"data": [{"set": 1}]}',
+]
 
 
 def files(spark, bodies, theme_id="t"):
-    rows = [{"file_id": index, "theme_id": theme_id, "fetched_at": day(0), "body": body} for index, body in enumerate(bodies)]
+    rows = [
+        {"file_id": index, "theme_id": theme_id, "fetched_at": day(0), "body": body}
+        for index, body in enumerate(bodies)
+    ]
     return frame(spark, "dump_files", rows * 2)
 
 
 def test_damaged_files_are_quarantined_whole(spark, tmp_path):
-    cards = load_card_dumps(files(spark, ["\ufeff" + GOOD, '{"data": []}', '{"data": [null]}', *DAMAGED]), str(tmp_path))
+    cards = load_card_dumps(
+        files(spark, ["\ufeff" + GOOD, '{"data": []}', '{"data": [null]}', *DAMAGED]), str(tmp_path)
+    )
     assert [row[1:] for row in tuples(cards, "file_id", "status", "src_pos", "number", "name", "price_keys")] == [
         ("ok", 1, "007", 'É "δ" \\', "normal"),
         ("empty", 0, None, None, None),
@@ -44,16 +61,25 @@ def test_strict_mode_stops_at_a_damaged_file(spark, tmp_path):
 
 def test_a_folder_of_dumps_becomes_dated_documents(spark, tmp_path):
     shop_card = {**CARD, "shop": {"prices": {"holofoil": {"low": 1}}}}
-    pulls = [json.dumps({"data": [CARD, CARD]}).encode(), json.dumps({"data": [shop_card]}, indent=2).encode(), b'{"data": [], "x": "\xff"}']
+    pulls = [
+        json.dumps({"data": [CARD, CARD]}).encode(),
+        json.dumps({"data": [shop_card]}, indent=2).encode(),
+        b'{"data": [], "x": "\xff"}',
+        b"",
+    ]
     for time, content in enumerate(pulls, 1):
         path = tmp_path / "dumps" / f"pull {time}" / "zibbet.json"
         path.parent.mkdir(parents=True)
         path.write_bytes(content)
         os.utime(path, (time, time))
-    rules = make_tables(spark, tmp_path / "rules", themes=[{"theme_id": "zibbet", "title": "Z}", "errata": [{"num": "3"}]}])
+    rules = make_tables(
+        spark, tmp_path / "rules", themes=[{"theme_id": "zibbet", "title": "Z}", "errata": [{"num": "3"}]}]
+    )
 
     output = tmp_path / "out"
-    generate_checklists(read_dump_folder(spark, str(tmp_path / "dumps")), rules, str(output), AS_OF, market_field="shop")
+    generate_checklists(
+        read_dump_folder(spark, str(tmp_path / "dumps")), rules, str(output), AS_OF, market_field="shop"
+    )
 
     text = theme_text(output / "documents", "zibbet")
     assert text.startswith(b"{")
@@ -76,8 +102,10 @@ def test_a_folder_of_dumps_becomes_dated_documents(spark, tmp_path):
         ],
         "errata": [{"setName": "", "num": "3", "name": "", "note": ""}],
     }
-    assert tuples(spark.read.parquet(str(output / "report")), "theme_id", "dump_cards", "dump_sets") == [("zibbet", 1, 1)]
-    assert spark.read.parquet(str(output / "quarantine")).count() == 1
+    assert tuples(spark.read.parquet(str(output / "report")), "theme_id", "dump_cards", "dump_sets") == [
+        ("zibbet", 1, 1)
+    ]
+    assert spark.read.parquet(str(output / "quarantine")).count() == 2
 
     generate_checklists(files(spark, ['{"data": []}'], "other"), rules, str(output), AS_OF)
     assert theme_text(output / "documents", "zibbet") == text

@@ -42,7 +42,9 @@ def test_release_day_accepts_only_real_dates_in_the_exact_form(spark):
 
 
 def test_set_id_is_recovered_only_from_a_whole_icon_path(spark):
-    expected = {"../symbols/Ab1.png": "Ab1", "../symbols/a.png.png": "a.png", "icons/a1.png": "", "../symbols/a1.PNG": ""}
+    expected = {
+        "../symbols/Ab1.png": "Ab1", "../symbols/a.png.png": "a.png", "icons/a1.png": "", "../symbols/a1.PNG": ""
+    }
     assert evaluate(spark, cards.symbol_set_id, expected) == expected
 
 
@@ -79,6 +81,8 @@ def test_markers_are_plain_text(spark):
 
 def test_an_oversized_vocabulary_is_refused(spark):
     key = F.col("id").cast("string")
-    variant_dim = spark.range(MAX_VARIANTS + 1).select(key, key, "id").toDF("variant_key", "variant_label", "variant_rank")
+    variant_dim = (
+        spark.range(MAX_VARIANTS + 1).select(key, key, "id").toDF("variant_key", "variant_label", "variant_rank")
+    )
     with pytest.raises(ValueError, match="more than"):
         Vocabulary.load(variant_dim)

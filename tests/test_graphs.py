@@ -49,6 +49,8 @@ def test_steps_to_root_are_those_of_a_breadth_first_search(spark, links, passes)
     while reached := {child: steps[parent] + 1 for child, parent in links if parent in steps and child not in steps}:
         steps |= reached
 
-    assert tuples(graphs.steps_to_root(as_table(spark, links))) == sorted((child, steps.get(child)) for child in children)
+    assert tuples(graphs.steps_to_root(as_table(spark, links))) == sorted(
+        (child, steps.get(child)) for child in children
+    )
     assert max(steps.values()) > 500 and children - set(steps)
     assert len(passes) <= 14

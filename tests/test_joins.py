@@ -32,7 +32,9 @@ def test_a_lookup_in_a_freshly_aggregated_table_lets_spark_split_the_hot_key(spa
     session.conf.set("spark.sql.shuffle.partitions", "40")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
-    rows = session.range(0, 90_000, 1, 12).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500))
+    rows = (
+        session.range(0, 90_000, 1, 12).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500))
+    )
     table = session.range(5_000).groupBy((F.col("id") % 500).alias("key")).count()
     joined = lookup(rows, table, ["key"])
     assert len(joined.collect()) == 90_000
@@ -44,13 +46,20 @@ def test_substring_join_finds_exactly_the_contained_needles(spark):
     haystacks, needles = random_texts(1, 150, 12), random_texts(2, 80, 5)
     found = substring_join(keyed(spark, haystacks, "text"), "text", keyed(spark, needles, "needle"), "needle", ["key"])
     assert tuples(found, "key", "text", "needle") == [
-        (key, text, needle) for key, text in haystacks for other, needle in needles if key == other and needle and needle in text
+        (key, text, needle)
+        for key, text in haystacks
+        for other, needle in needles
+        if key == other and needle and needle in text
     ]
 
 
 @pytest.mark.parametrize("max_edits", [0, 1, 2, 3])
 def test_edit_distance_join_misses_no_pair(spark, max_edits):
     left, right = random_texts(3, 200, 8), random_texts(4, 300, 8)
-    found = edit_distance_join(keyed(spark, left, "one"), "one", keyed(spark, right, "other"), "other", ["key"], max_edits)
-    pairs = [(key, one, other, edits(one, other)) for key, one in left for other_key, other in right if key == other_key]
+    found = edit_distance_join(
+        keyed(spark, left, "one"), "one", keyed(spark, right, "other"), "other", ["key"], max_edits
+    )
+    pairs = [
+        (key, one, other, edits(one, other)) for key, one in left for other_key, other in right if key == other_key
+    ]
     assert tuples(found) == [pair for pair in pairs if pair[-1] <= max_edits]

@@ -14,7 +14,11 @@ from tests.support import day, make_tables, raw_card, run_sql, sample_dir, tuple
 
 @pytest.mark.parametrize(
     ("query", "share_of_baseline_errors"),
-    [(predictions.learn_missing_variants, 0.35), (predictions.learn_missing_rarity, 0.35), (predictions.attribute_illustrators, 0.6)],
+    [
+        (predictions.learn_missing_variants, 0.35),
+        (predictions.learn_missing_rarity, 0.35),
+        (predictions.attribute_illustrators, 0.6),
+    ],
 )
 def test_card_models_make_far_fewer_errors_than_the_commonest_label(spark, query, share_of_baseline_errors):
     labeled = [row for row in tuples(query(spark, sample_dir("sf0.01"))) if row[1] is not None]
@@ -30,11 +34,16 @@ def test_card_models_make_far_fewer_errors_than_the_commonest_label(spark, query
         (predictions.attribute_illustrators, {"artist": "Nobody Else"}),
     ],
 )
-def test_every_card_gets_a_prediction_that_ignores_its_own_label(spark, skewed_spark, awkward_dir, tmp_path, query, other_label):
+def test_every_card_gets_a_prediction_that_ignores_its_own_label(
+    spark, skewed_spark, awkward_dir, tmp_path, query, other_label
+):
     records = awkward_tables()["catalog_cards"]
     relabeled = [record | other_label if record["card_id"] == "hot" else record for record in records]
     before = {card_id: rest for card_id, *rest in tuples(query(spark, awkward_dir))}
-    after = {card_id: rest for card_id, *rest in tuples(query(skewed_spark, make_tables(spark, tmp_path, catalog_cards=relabeled).folder))}
+    after = {
+        card_id: rest
+        for card_id, *rest in tuples(query(skewed_spark, make_tables(spark, tmp_path, catalog_cards=relabeled).folder))
+    }
 
     assert before.keys() == {record["card_id"] for record in records}
     assert all(predicted and 0 <= confidence <= 1 for _, predicted, confidence in before.values())
@@ -43,7 +52,12 @@ def test_every_card_gets_a_prediction_that_ignores_its_own_label(spark, skewed_s
 
 @pytest.mark.parametrize(
     ("labels", "expected"),
-    [("'a', NULL", [None, "a"]), ("'a', 'b'", ["b", "a"]), ("'b', 'b', 'a'", ["a", "a", "b"]), ("'a', 'a', 'b'", ["a", "a", "a"])],
+    [
+        ("'a', NULL", [None, "a"]),
+        ("'a', 'b'", ["b", "a"]),
+        ("'b', 'b', 'a'", ["a", "a", "b"]),
+        ("'a', 'a', 'b'", ["a", "a", "a"]),
+    ],
 )
 def test_without_votes_the_commonest_label_of_the_other_cases_wins(spark, labels, expected):
     cases = spark.sql(f"SELECT posexplode(array({labels})) AS (id, color)")
@@ -51,9 +65,13 @@ def test_without_votes_the_commonest_label_of_the_other_cases_wins(spark, labels
 
 
 def test_the_product_matcher_beats_the_product_name(spark):
-    rows = tuples(predictions.learn_product_matcher(spark, sample_dir("sf0.01")), "known_name", "predicted_name", "product_name")
+    rows = tuples(
+        predictions.learn_product_matcher(spark, sample_dir("sf0.01")), "known_name", "predicted_name", "product_name"
+    )
     labeled = [row for row in rows if row[0] is not None]
-    assert sum(known != predicted for known, predicted, _ in labeled) <= 0.15 * sum(known != name for known, _, name in labeled)
+    assert sum(known != predicted for known, predicted, _ in labeled) <= 0.15 * sum(
+        known != name for known, _, name in labeled
+    )
 
 
 def test_the_product_matcher_uses_names_and_never_the_number(spark, tmp_path):
@@ -64,12 +82,21 @@ def test_the_product_matcher_uses_names_and_never_the_number(spark, tmp_path):
     ]
 
     def predict(folder, mottl_number):
-        numbers = {"ZERNEVAL - 000/007 [Staff]": "000", "Owl (B) (Promo)": "2", "Mottl": mottl_number, "Ketle": None, None: "5"}
-        products = [{"set_name": "s", "product_name": name, "number_raw": raw, "pulled_at": day(0)} for name, raw in numbers.items()]
+        numbers = {
+            "ZERNEVAL - 000/007 [Staff]": "000", "Owl (B) (Promo)": "2", "Mottl": mottl_number, "Ketle": None, None: "5"
+        }
+        products = [
+            {"set_name": "s", "product_name": name, "number_raw": raw, "pulled_at": day(0)}
+            for name, raw in numbers.items()
+        ]
         products.append({"set_name": "elsewhere", "product_name": "Owl", "number_raw": "1", "pulled_at": day(0)})
         aliases = [{"vendor_set_name": "s", "set_id": "A1"}, {"vendor_set_name": "elsewhere", "set_id": "z9"}]
-        tables = make_tables(spark, tmp_path / folder, catalog_cards=records, vendor_products=products * 2, set_aliases=aliases)
-        return tuples(predictions.learn_product_matcher(spark, tables.folder), "product_name", "predicted_name", "confidence")
+        tables = make_tables(
+            spark, tmp_path / folder, catalog_cards=records, vendor_products=products * 2, set_aliases=aliases
+        )
+        return tuples(
+            predictions.learn_product_matcher(spark, tables.folder), "product_name", "predicted_name", "confidence"
+        )
 
     predicted = predict("one", "3")
     assert [name for _, name, _ in predicted] == ["Kettle", "Kettle", "Mottla", "Owl (B)", "Zérneval"]
@@ -78,7 +105,9 @@ def test_the_product_matcher_uses_names_and_never_the_number(spark, tmp_path):
 
 def test_shared_codes_are_guessed_for_held_out_sets(spark):
     tables = Tables(spark, sample_dir("sf0.1"))
-    sets = code_schemes(tables["catalog_cards"], tables["set_aliases"], tables["set_codes"]).where("set_code IS NOT NULL")
+    sets = (
+        code_schemes(tables["catalog_cards"], tables["set_aliases"], tables["set_codes"]).where("set_code IS NOT NULL")
+    )
     confident = tuples(sets.where("confidence > 0.5"), "set_code", "guessed_code")
     assert len(confident) > 100
     assert sum(code == guess for code, guess in confident) >= 0.9 * len(confident)
@@ -87,11 +116,14 @@ def test_shared_codes_are_guessed_for_held_out_sets(spark):
 def test_codes_are_guessed_by_the_scheme_of_similar_sets(spark, tmp_path):
     sets = {"p1": "PX", "p2": "PX", "p3": "PX", "p4": "", "sw1": "SW01", "sw2": "SW02", "sw3": None}
     records = [
-        {"card_id": set_id, **raw_card(set_id=set_id, set_name=f"{set_id} Club Promos" if "p" in set_id else set_id)} for set_id in sets
+        {"card_id": set_id, **raw_card(set_id=set_id, set_name=f"{set_id} Club Promos" if "p" in set_id else set_id)}
+        for set_id in sets
     ]
     codes = [{"set_id": set_id.upper(), "set_code": code} for set_id, code in sets.items()]
     aliases = [{"vendor_set_name": "New Club Promos", "set_id": "p5"}]
-    tables = make_tables(spark, tmp_path, catalog_cards=[*records, raw_card(set_id=None)], set_codes=codes, set_aliases=aliases)
+    tables = make_tables(
+        spark, tmp_path, catalog_cards=[*records, raw_card(set_id=None)], set_codes=codes, set_aliases=aliases
+    )
     assert tuples(predictions.guess_set_codes(spark, tables.folder), "set_key", "guessed_code", "scheme") == [
         ("p4", "PX", "shared_code"),
         ("p5", "PX", "shared_code"),
@@ -108,7 +140,9 @@ def recommendations(spark, data_dir):
         hidden[collector] = held_out
         assert rank == len(ranked[collector]) and score == min(scores[collector])
     started = defaultdict(list)
-    for collector, _, theme_id in tuples(run_sql(data_dir, "SELECT collector_id, min(marked_at), theme_id FROM box_marks GROUP BY ALL")):
+    for collector, _, theme_id in tuples(
+        run_sql(data_dir, "SELECT collector_id, min(marked_at), theme_id FROM box_marks GROUP BY ALL")
+    ):
         started[collector].append(theme_id)
     for collector, theme_ids in started.items():
         last = theme_ids[-1] if len(theme_ids) >= 3 else None

@@ -21,7 +21,9 @@ def test_a_failed_or_half_written_batch_is_invisible_and_can_be_redone(spark, tm
     table = MergeTable(spark, str(tmp_path), ["key"])
     table.merge(1, rows(spark, "('a', 1)"))
     with pytest.raises(Exception, match="lost"):
-        table.merge(2, spark.range(1).select(F.lit("a").alias("key"), F.raise_error(F.lit("lost")).cast("int").alias("value")))
+        table.merge(
+            2, spark.range(1).select(F.lit("a").alias("key"), F.raise_error(F.lit("lost")).cast("int").alias("value"))
+        )
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
     rows(spark, "('a', 99)").write.options(**unmarked).parquet(str(tmp_path / "000000007-batch-2"))
 

@@ -47,7 +47,9 @@ def test_name_beats_plainness_beats_length(either_spark, tmp_path):
         either_spark,
         tmp_path,
         dump_cards=dump("t", *(raw_card(str(number), "Amber Fox") for number in range(len(contests)))),
-        vendor_products=[product(name, f"00{number}/020") for number, (names, _) in enumerate(contests) for name in names],
+        vendor_products=[
+            product(name, f"00{number}/020") for number, (names, _) in enumerate(contests) for name in names
+        ],
         set_aliases=ALIASES,
     )
     products = distinct_products(tables["vendor_products"], tables["set_aliases"])
@@ -64,7 +66,9 @@ def test_order_files_and_reports(spark, tmp_path):
     tables = order_tables(spark, tmp_path / "in", t=SCRIPT, bare="// no cards")
     build_order_lists(tables["checklist_lines"], *vendor_tables(tables), str(output))
 
-    lines = ["1 Stray [??] 5", "1 Flabébé - 007/020 [DUN] 007/020", "1 Owl \\ [DUN] 9", "1 Ox [??B2] 1", "1 Ox [??B2] 1"]
+    lines = [
+        "1 Stray [??] 5", "1 Flabébé - 007/020 [DUN] 007/020", "1 Owl \\ [DUN] 9", "1 Ox [??B2] 1", "1 Ox [??B2] 1"
+    ]
     assert theme_text(output / "lists", "t") == "".join(f"{line}\r\n" for line in lines).encode()
     assert [part.parent.name for part in output.glob("lists/*/part-*")] == ["theme_id=t"]
 
@@ -92,4 +96,5 @@ def test_the_consolidated_order_adds_up_quantities(spark, tmp_path):
     tables = order_tables(spark, tmp_path / "in", a=SCRIPT, b=SCRIPT)
     build_consolidated_order(tables["checklist_lines"], *vendor_tables(tables), str(tmp_path))
     text = b"".join(part.read_bytes() for part in sorted(tmp_path.glob("order/part-*")))
-    assert text == "2 Stray [??] 5\r\n2 Flabébé - 007/020 [DUN] 007/020\r\n2 Owl \\ [DUN] 9\r\n4 Ox [??B2] 1\r\n".encode()
+    lines = ["2 Stray [??] 5", "2 Flabébé - 007/020 [DUN] 007/020", "2 Owl \\ [DUN] 9", "4 Ox [??B2] 1"]
+    assert text == "".join(f"{line}\r\n" for line in lines).encode()

@@ -26,7 +26,7 @@ STATED = [name for name in QUERIES if sql_of(name)]
 def results(request, spark, skewed_spark, awkward_dir):
     """The pending result of each selected case. Small jobs leave most cores idle, so they run side by side."""
     settings = {"sample": (spark, sample_dir("sf0.01")), "awkward": (skewed_spark, awkward_dir)}
-    cases = [item.callspec.params for item in request.session.items if item.originalname == "test_query_matches_sql"]
+    cases = [item.callspec.params for item in request.session.items if item.function is test_query_matches_sql]
 
     def run(name: str, data: str):
         session, folder = settings[data]
@@ -65,7 +65,9 @@ def test_no_plan_run_so_far_pairs_all_rows_or_calls_python(spark, results, event
         starts = [json.loads(line) for line in log if "SQLExecutionStart" in line[:100] and line.endswith("\n")]
     assert starts
     for start in starts:
-        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", start["physicalPlanDescription"])
+        assert not re.search(
+            "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", start["physicalPlanDescription"]
+        )
         assert not sorts_in_one_task(start["sparkPlanInfo"])
 
 

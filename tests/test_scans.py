@@ -17,7 +17,9 @@ def test_scan_equals_a_loop_over_each_sorted_group(either_spark):
         for place in rng.sample(range(400), 400)
     ]
     expected = []
-    for _, group in itertools.groupby(sorted(rows, key=lambda row: (row["group"], row["place"])), lambda row: row["group"]):
+    for _, group in itertools.groupby(
+        sorted(rows, key=lambda row: (row["group"], row["place"])), lambda row: row["group"]
+    ):
         group, total, mark = list(group), 0, None
         places = [None, *(row["place"] for row in group), None]
         for number, row in enumerate(group, 1):

@@ -19,7 +19,11 @@ def crowded_dir(spark, tmp_path_factory) -> str:
     card_sets += [set(range(3000 + 4 * step, 3012 + 4 * step)) for step in range(25)]
     card_sets += [{0, 1, 4000 + own} for own in range(20)] + [{5000}]
     rng.shuffle(card_sets)
-    rows = [row for index, cards in enumerate(card_sets) for row in dump(f"t{index}", *(raw_card(str(card)) for card in cards))]
+    rows = [
+        row
+        for index, cards in enumerate(card_sets)
+        for row in dump(f"t{index}", *(raw_card(str(card)) for card in cards))
+    ]
     return make_tables(spark, tmp_path_factory.mktemp("crowded"), dump_cards=rows).folder
 
 

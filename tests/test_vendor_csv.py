@@ -6,7 +6,20 @@ from cardloom.plans.ingest import load_vendor_export
 from cardloom.sources.tables import InputError
 from tests.support import tuples
 
-NAMES = [" Zibbet ", 'Owl "the Bold"', '"', '""', "a,b", "back\\slash\\", '\\"', "two\nlines", "two\r\nlines", "é δ 🌙", "#1", ""]
+NAMES = [
+    " Zibbet ",
+    'Owl "the Bold"',
+    '"',
+    '""',
+    "a,b",
+    "back\\slash\\",
+    '\\"',
+    "two\nlines",
+    "two\r\nlines",
+    "é δ 🌙",
+    "#1",
+    "",
+]
 
 
 def write_csv(path, rows, line_end="\n", encoding="utf-8"):
@@ -18,7 +31,9 @@ def write_csv(path, rows, line_end="\n", encoding="utf-8"):
 def test_every_character_survives_and_columns_are_found_by_name(spark, tmp_path):
     rows = [("number_raw", "extra", "product_name", "set_name"), *(("007", "x", name, "") for name in NAMES * 2)]
     products = load_vendor_export(spark, write_csv(tmp_path / "export.csv", rows), str(tmp_path))
-    assert tuples(products, "product_name", "set_name", "number_raw", "row_count") == [(name, "", "007", 2) for name in sorted(NAMES)]
+    assert tuples(products, "product_name", "set_name", "number_raw", "row_count") == [
+        (name, "", "007", 2) for name in sorted(NAMES)
+    ]
 
 
 def test_a_spreadsheet_export_with_byte_order_mark_and_crlf_is_read(spark, tmp_path):
@@ -29,4 +44,6 @@ def test_a_spreadsheet_export_with_byte_order_mark_and_crlf_is_read(spark, tmp_p
 
 def test_a_header_without_a_product_column_stops_the_job(spark, tmp_path):
     with pytest.raises(InputError, match="lacks number_raw"):
-        load_vendor_export(spark, write_csv(tmp_path / "export.csv", [("set_name", "product_name"), ("a", "b")]), str(tmp_path))
+        load_vendor_export(
+            spark, write_csv(tmp_path / "export.csv", [("set_name", "product_name"), ("a", "b")]), str(tmp_path)
+        )

@@ -9,13 +9,14 @@ def session(master: str, setting: str | None) -> Mock:
     spark = Mock()
     spark.conf.get.return_value = setting
     spark.sparkContext.master = master
+    spark.sparkContext.applicationId = "app-1"
     spark.sparkContext.getCheckpointDir.return_value = None
     return spark
 
 
 def test_the_folder_that_the_cluster_names_is_used():
     spark = session("yarn", "hdfs:///shared")
-    assert scratch_folder(spark, "x").startswith("hdfs:///shared/cardloom/x-")
+    assert scratch_folder(spark, "x").startswith("hdfs:///shared/cardloom/app-1/x-")
     assert scratch_folder(spark, "x") != scratch_folder(spark, "x")
 
 
