@@ -56,6 +56,7 @@ _OPTIONS = {
     "--as-of": {"type": datetime.date.fromisoformat, "help": "the date to stamp on documents (default: today)"},
     "--theme": {"action": "append", "help": "build only this theme; may be repeated"},
     "--pockets": {"type": int, "choices": list(_PAGES), "default": NINE_POCKETS.capacity},
+    "--order-files": {"action": "store_true", "help": "also write each theme's order list as a text file"},
     "--strict": {"action": "store_true", "help": "fail on bad input instead of only reporting it"},
     "--since": {"type": _utc_time, "required": True, "help": "when the table was last brought up to date"},
     "--files-per-batch": {"type": int, "help": "the most input files in one micro-batch"},
@@ -169,8 +170,8 @@ JOBS = {
     ),
     "kits": Job(
         "make checklists, binders and order lists in one restartable run",
-        [],
-        lambda run: kits.build_collector_kits(run.tables, run.output),
+        ["--order-files"],
+        lambda run: kits.build_collector_kits(run.tables, run.output, run.options.order_files),
     ),
     "load-dumps": Job(
         "store the cards of JSON dumps",

@@ -159,7 +159,7 @@ def lay_out(
 def sequence_slots(cards: DataFrame, ranked_sets: DataFrame) -> DataFrame:
     """Give cards, known by theme, ``set_pos`` and ``card_pos``, their set's columns and their number ``seq``."""
     shared = [name for name in cards.columns if name in ranked_sets.columns and name not in _SET]
-    in_sets = lookup(cards, ranked_sets.drop(*shared), _SET, "inner")
+    in_sets = lookup(cards, ranked_sets.drop(*shared), _SET)
     return in_sets.withColumn("seq", F.col("first_seq") + F.col("card_pos") - 1)
 
 

@@ -107,7 +107,7 @@ def unnest_cards(sets: DataFrame, position: str) -> DataFrame:
 def append_manual_cards(cards: DataFrame, ranked_sets: DataFrame) -> DataFrame:
     """Give dump cards their set's rank and fields, and add the hand-entered cards exactly as written."""
     sets = ranked_sets.select(*THEME_SET, "set_rank", "is_manual", *SET_FIELDS, "cards")
-    from_dumps = cards.drop(*SET_FIELDS).join(sets.drop("cards"), THEME_SET)
+    from_dumps = cards.drop(*SET_FIELDS).join(sets.drop("cards"), THEME_SET, "left")
     return from_dumps.unionByName(unnest_cards(sets.where("is_manual"), "card_rank"), allowMissingColumns=True)
 
 

@@ -121,8 +121,10 @@ def count_shared(pairs: DataFrame, left: DataFrame, right: DataFrame, item: Sequ
     ``left`` and ``right`` list distinct items; their other columns name the set as ``pairs`` does.
     The work is the size of each pair's left set, so that should be the smaller one.
     """
-    left_set = [name for name in left.columns if name not in item]
+    pairs = staged(pairs)
+    left_set, right_set = ([name for name in side.columns if name not in item] for side in (left, right))
     left_items = lookup(pairs, left, left_set, "inner")
-    return (
-        lookup(left_items, right, right.columns, "left_semi").groupBy(*pairs.columns).agg(F.count("*").alias("shared"))
-    )
+    right_items = lookup(right, pairs.select(*right_set).distinct(), right_set, "left_semi")
+    # Both sides are as large as the item tables, which their size estimates do not show.
+    in_both = lookup(left_items, right_items.hint("merge"), right.columns, "left_semi")
+    return in_both.groupBy(*pairs.columns).agg(F.count("*").alias("shared"))

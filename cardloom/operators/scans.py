@@ -6,7 +6,7 @@ slices by range partitioning; each slice gets its own window, and a table with o
 carries sums and boundary values from slice to slice. Both routes give the same result.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -20,8 +20,9 @@ HOT_GROUP_SETTING = "spark.cardloom.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 100_000
 
 # This many of the largest groups are tracked, which bounds what is broadcast. Any other group
-# holds less than this fraction of the table, so it is no straggler.
+# holds less than a ten-thousandth of the table, so it is no straggler.
 _TRACKED_GROUPS = 10_000
+_NEGLIGIBLE_SIZE = 1_000
 # Sizes are estimated at a rate that sees about this many rows of a group that is just hot.
 _ROWS_SEEN_OF_HOT_GROUP = 1_000
 
@@ -90,7 +91,7 @@ def _up_to(ordered: WindowSpec, offset: int) -> WindowSpec:
 
 @dataclass(frozen=True)
 class Groups:
-    """A grouping by never-null columns, together with the sizes of its largest groups by key hash.
+    """A grouping by never-null columns, together with the sizes of its largest groups.
 
     The sizes only choose the route, never the result. So groups may be measured on a cheap
     table, such as the raw input, and then be used for any rows derived from it.
@@ -98,7 +99,7 @@ class Groups:
 
     by: list[str]
     limit: int
-    sizes: Mapping[int, float]
+    sizes: Mapping[Hashable, float]
 
     @classmethod
     def of(cls, rows: DataFrame, *by: str, weight: ColumnOrName | None = None) -> "Groups":
@@ -107,7 +108,8 @@ class Groups:
         if weight is None:
             rate = min(1.0, _ROWS_SEEN_OF_HOT_GROUP / limit)
             rows, weight = rows.select(*by).sample(rate, seed=0), F.lit(1 / rate)
-        sizes = rows.groupBy(key_hash(by)).agg(F.sum(weight).alias("size"))
+        sizes = rows.groupBy(_group_id(by)).agg(F.sum(weight).alias("size"))
+        sizes = sizes.where(F.col("size") > min(limit, _NEGLIGIBLE_SIZE))
         return cls(list(by), limit, dict(sizes.orderBy(F.desc("size")).take(_TRACKED_GROUPS)))
 
     def subgroups(self, rows: DataFrame, *columns: str) -> "Groups":
@@ -117,15 +119,16 @@ class Groups:
 
     @property
     def largest(self) -> float:
+        """The estimated size of the largest group; 0 if all are small."""
         return max(self.sizes.values(), default=0)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """Separate the rows of ordinary groups from those of hot groups, if there are any."""
-        hot_hashes = [group for group, size in self.sizes.items() if size > self.limit]
-        if not hot_hashes:
+        hot = [group for group, size in self.sizes.items() if size > self.limit]
+        if not hot:
             return rows, None
-        is_hot = key_hash(self.by).isin(hot_hashes)
-        return rows.where(~is_hot), rows.where(is_hot)
+        is_hot = _group_id(self.by).isin(hot)
+        return rows.where(~is_hot.eqNullSafe(True)), rows.where(is_hot)
 
     def scan(self, rows: DataFrame, order: Sequence[ColumnOrName], **columns: Running) -> DataFrame:
         """Add ``columns`` to the rows, going through each group in ascending ``order``."""
@@ -134,6 +137,11 @@ class Groups:
         return scanned if hot is None else scanned.unionByName(_slice_by_slice(hot, self.by, order, columns))
 
 
+def _group_id(by: Sequence[str]) -> Column:
+    """One value per group. A single column stands for itself, so that a filter on it reaches the Parquet scan."""
+    return F.col(by[0]) if len(by) == 1 else key_hash(by)
+
+
 def _slice_by_slice(
     rows: DataFrame, by: list[str], order: Sequence[ColumnOrName], columns: dict[str, Running]
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.text import names_where
 from cardloom.operators.joins import lookup, substring_join
+from cardloom.workspace import staged
 
 # A rule selects by a part of the name, the whole artist credit, the set id, or set id and number.
 RULE_KINDS = ("artist", "card", "name", "set")
@@ -53,7 +54,7 @@ def fitting_themes(records: DataFrame, rules: DataFrame) -> DataFrame:
             )
         )
     )
-    exact_rules = rules.where(~by_name).unionByName(whole_names)
+    exact_rules = staged(rules.where(~by_name).unionByName(whole_names))
     return lookup(records.select("*", F.inline(traits)), exact_rules, _TRAIT, "inner").drop("value", "card_number")
 
 

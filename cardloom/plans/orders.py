@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from cardloom.operators import documents, orders
 from cardloom.operators.collectors import COLLECTION, missing_items
 from cardloom.operators.joins import lookup
-from cardloom.operators.matching import distinct_products
+from cardloom.operators.matching import distinct_products, with_set_key
 from cardloom.operators.scans import Groups
 from cardloom.sources.script_reader import cards_from_lines
-from cardloom.sources.sinks import CRLF, write_lines, write_table, write_theme_files
+from cardloom.sources.sinks import CRLF, write_lines, write_table, write_tables, write_theme_files
 from cardloom.workspace import checkpointed, side_by_side
 
 
@@ -26,28 +26,39 @@ def build_order_lists(
 def write_order_lists(
     cards: DataFrame, order: Sequence[str], themes: DataFrame, products: DataFrame, set_codes: DataFrame, output: str
 ) -> DataFrame:
-    """Write one order list per theme, with three reports, in place of earlier ones. Returns the lines.
+    """Write the order files of cards and the reports on them, in place of earlier ones. Returns the lines."""
+    lines = checkpointed(stored_order_lines(cards, order, products, set_codes))
+    side_by_side(
+        cards.sparkSession,
+        lambda: write_order_files(lines, order, output),
+        lambda: write_order_reports(lines, themes, products, set_codes, output),
+    )
+    return lines
 
-    Under ``output``, ``lists`` has the text files to paste into the vendor's form; ``summary`` counts
-    the lines of each theme in ``themes``; ``unmapped_sets`` and ``unmatched_cards`` say what to fix.
-    """
+
+def stored_order_lines(cards: DataFrame, order: Sequence[str], products: DataFrame, set_codes: DataFrame) -> DataFrame:
+    """Each card's order line, with its place in the theme's list and what the reports need."""
     lines = orders.order_lines(cards, products, set_codes)
-    lines = checkpointed(lines.select("theme_id", *order, "set_id", "set_key", "set_code", "matched", "order_line"))
+    return lines.select("theme_id", *order, "set_id", "set_code", "matched", "order_line")
 
-    def write_lists() -> None:
-        sizes = Groups.of(lines, "theme_id")
-        write_theme_files(lines, "order_line", order, f"{output}/lists", sizes, CRLF, keep_other_themes=False)
 
-    def write_reports() -> None:
-        write_table(orders.match_summary(lines, themes), f"{output}/summary")
-        write_table(orders.unmapped_sets(lines, set_codes), f"{output}/unmapped_sets")
-        unmatched = orders.explain_fallbacks(lines.where("NOT matched"), products)
-        write_table(
-            unmatched.select("theme_id", *order, "set_id", "reason", "report_line"), f"{output}/unmatched_cards"
-        )
+def write_order_files(lines: DataFrame, order: Sequence[str], output: str) -> None:
+    """Write one text file per theme to ``<output>/lists``, ready to paste into the vendor's form."""
+    sizes = Groups.of(lines, "theme_id")
+    write_theme_files(lines, "order_line", order, f"{output}/lists", sizes, CRLF, keep_other_themes=False)
 
-    side_by_side(cards.sparkSession, write_lists, write_reports)
-    return lines
+
+def write_order_reports(
+    lines: DataFrame, themes: DataFrame, products: DataFrame, set_codes: DataFrame, output: str
+) -> None:
+    """Store what to fix by hand (``unmapped_sets``, ``unmatched_cards``) and a ``summary`` of each of ``themes``."""
+    unmatched = orders.explain_fallbacks(with_set_key(lines.where("NOT matched")), products)
+    write_tables(
+        output,
+        summary=orders.match_summary(lines, themes),
+        unmapped_sets=orders.unmapped_sets(lines, set_codes),
+        unmatched_cards=unmatched.drop("set_key", "set_code", "matched", "order_line"),
+    )
 
 
 def build_consolidated_order(

@@ -16,6 +16,8 @@ DEFAULT_FILE_ITEMS = 2_000_000
 
 # Readers rely on the success marker, which a cluster may have switched off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# On a local disk Hadoop puts a checksum beside each file, and then refuses a file that was edited by hand.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def clustered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -70,7 +72,7 @@ def write_theme_files(
         spread.sortWithinPartitions("theme_id", *order)
         .select("theme_id", text)
         .write.partitionBy("theme_id")
-        .option("partitionOverwriteMode", "dynamic" if keep_other_themes else "static")
+        .options(**_NO_CHECKSUM_FILES, partitionOverwriteMode="dynamic" if keep_other_themes else "static")
         .mode("overwrite")
         .text(path, lineSep=line_end)
     )

@@ -3,7 +3,9 @@
 import datetime
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -111,6 +113,21 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}; {len(missing)} missing: {missing[:3]}"
 
 
+@contextmanager
+def run_ahead(request, test: Callable, compute: Callable) -> Iterator[Callable]:
+    """Start ``compute`` on the parameters of each selected case of a test, and give a function that waits for one.
+
+    Small Spark jobs leave most cores idle, so running them side by side saves minutes.
+    """
+    cases = [item.callspec.params for item in request.session.items if item.function is test]
+    pool = ThreadPoolExecutor(5)
+    pending = {frozenset(case.items()): pool.submit(compute, **case) for case in cases}
+    try:
+        yield lambda **case: pending[frozenset(case.items())].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def theme_text(folder: Path, theme_id: str) -> bytes:
     """The bytes of a theme's text files, in name order."""
     return b"".join(part.read_bytes() for part in sorted((folder / f"theme_id={theme_id}").glob("part-*")))

@@ -4,12 +4,11 @@ import importlib
 import importlib.util
 import json
 import re
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from cardloom.cli import named_queries
-from tests.support import assert_same_rows, run_sql, sample_dir
+from tests.support import assert_same_rows, run_ahead, run_sql, sample_dir
 
 QUERIES = named_queries()
 
@@ -24,23 +23,20 @@ STATED = [name for name in QUERIES if sql_of(name)]
 
 @pytest.fixture(scope="module")
 def results(request, spark, skewed_spark, awkward_dir):
-    """The pending result of each selected case. Small jobs leave most cores idle, so they run side by side."""
     settings = {"sample": (spark, sample_dir("sf0.01")), "awkward": (skewed_spark, awkward_dir)}
-    cases = [item.callspec.params for item in request.session.items if item.function is test_query_matches_sql]
 
     def run(name: str, data: str):
         session, folder = settings[data]
         return QUERIES[name](session, folder).toArrow(), run_sql(folder, sql_of(name))
 
-    pool = ThreadPoolExecutor(5)
-    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with run_ahead(request, test_query_matches_sql, run) as wait_for:
+        yield wait_for
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward"])
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_sql(results, name, data):
-    actual, expected = results[name, data].result()
+    actual, expected = results(name=name, data=data)
     assert len(expected) > 0
     assert_same_rows(actual, expected)
 

@@ -7,7 +7,7 @@ from cardloom.functions.text import comma_joined
 from cardloom.plans import catalog, kits
 from cardloom.queries import catalog_sql, orders_sql, variants_sql
 from cardloom.sources.tables import Tables
-from tests.support import assert_same_rows, day, run_sql
+from tests.support import assert_same_rows, day, run_sql, theme_text, tuples
 
 
 def stored_files(folder) -> dict:
@@ -23,16 +23,20 @@ def test_kits_keep_finished_stages_and_redo_a_half_written_one(spark, awkward_di
         raise OSError("stopped")
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(kits, "write_order_lists", stop_half_way)
-        kits.build_collector_kits(tables, str(tmp_path))
+        patched.setattr(kits, "write_order_files", stop_half_way)
+        kits.build_collector_kits(tables, str(tmp_path), order_files=True)
     assert not (tmp_path / "manifest").exists()
     finished = stored_files(tmp_path / "checklists") | stored_files(tmp_path / "binders")
 
-    manifest = kits.build_collector_kits(tables, str(tmp_path))
+    manifest = kits.build_collector_kits(tables, str(tmp_path), order_files=True)
 
     assert_same_rows(manifest, run_sql(awkward_dir, orders_sql.BUILD_COLLECTOR_KITS))
     assert stored_files(tmp_path / "checklists") | stored_files(tmp_path / "binders") == finished
     assert not (tmp_path / "orders/lists/theme_id=half").exists()
+    lines = spark.read.parquet(str(tmp_path / "orders/lines")).where("theme_id = 'hot'")
+    in_order = [line for *_, line in tuples(lines, "set_rank", "card_rank", "order_line")]
+    assert [row.order_line for row in lines.collect()] == in_order
+    assert theme_text(tmp_path / "orders/lists", "hot") == "".join(f"{line}\r\n" for line in in_order).encode()
 
 
 def test_a_stopped_upsert_stays_readable_and_goes_on_with_the_unmerged_batches(spark, awkward_dir, tmp_path):

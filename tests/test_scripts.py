@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cardloom.operators.documents import listed_cards, stored_covers, stored_sets
 from cardloom.plans.checklists import export_scripts
 from cardloom.plans.ingest import load_script_cards
-from cardloom.sources.script_reader import Scripts
+from cardloom.sources.script_reader import Scripts, cards_from_lines
 from cardloom.sources.tables import Tables
 from cardloom.sources.text_files import read_theme_lines
 from tests.support import frame, script, theme_text, tuples
@@ -75,6 +75,14 @@ def test_a_script_survives_import_and_export_byte_for_byte(spark, tmp_path):
     assert theme_text(tmp_path / "scripts", "other").endswith(b"  }\n  ]\n};\n")
 
 
+def test_an_exported_script_can_be_edited_by_hand_and_read_again(spark, tmp_path):
+    sets = frame(spark, "checklist_sets", [{"theme_id": "t", "set_pos": 1, "cards": [{"name": "Owl"}]}])
+    export_scripts(sets, frame(spark, "themes", []), str(tmp_path), AS_OF)
+    (file,) = tmp_path.glob("scripts/theme_id=t/*")
+    file.write_text(file.read_text().replace("Owl", "Owlet"))
+    assert tuples(cards_from_lines(read_theme_lines(spark, str(tmp_path / "scripts"))), "name") == [("Owlet",)]
+
+
 def test_awkward_checklists_read_back_from_split_files(skewed_spark, awkward_dir, tmp_path):
     tables = Tables(skewed_spark, awkward_dir)
     export_scripts(tables["checklist_sets"], tables["themes"], str(tmp_path), AS_OF)

@@ -9,7 +9,7 @@ from cardloom.queries import streams_sql
 from cardloom.sources.script_reader import cards_from_lines
 from cardloom.streaming import box_marks, catalog_feed, dump_files, vendor_feed
 from tests.awkward_data import awkward_tables
-from tests.support import add_file, assert_same_rows, day, make_tables, run_sql, theme_text, tuples
+from tests.support import add_file, assert_same_rows, day, make_tables, run_ahead, run_sql, theme_text, tuples
 
 AS_OF = datetime.date(2026, 5, 25)
 FEEDS = ("dump_files", "catalog_cards", "vendor_products", "box_marks")
@@ -37,18 +37,28 @@ def forget_last_commit(output) -> None:
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+@pytest.fixture(scope="module")
+def final_table(request, spark, tmp_path_factory):
+    rows, folder = awkward_tables(), tmp_path_factory.mktemp("streams")
+
+    def deliver_in_three_parts(job: str):
+        tables = make_tables(spark, folder / job / "in", **{name: rows[name] for name in rows if name not in FEEDS})
+        output = folder / job / "out"
+        for delivery in range(3):
+            for feed in FEEDS:
+                add_file(tables.folder, feed, rows[feed][delivery::3] + rows[feed][:5])
+            result = JOBS[job](tables, str(output))
+            if delivery == 1:
+                forget_last_commit(output)
+        return result
+
+    with run_ahead(request, test_deliveries_and_restarts_do_not_matter, deliver_in_three_parts) as wait_for:
+        yield wait_for
+
+
 @pytest.mark.parametrize("job", JOBS)
-def test_the_final_table_does_not_depend_on_deliveries_or_restarts(spark, awkward_dir, tmp_path, job):
-    rows = awkward_tables()
-    tables = make_tables(spark, tmp_path / "in", **{name: rows[name] for name in rows if name not in FEEDS})
-    output = tmp_path / "out"
-    for delivery in range(3):
-        for feed in FEEDS:
-            add_file(tables.folder, feed, rows[feed][delivery::3] + rows[feed][:5])
-        result = JOBS[job](tables, str(output))
-        if delivery == 1:
-            forget_last_commit(output)
-    assert_same_rows(result, run_sql(awkward_dir, getattr(streams_sql, f"STREAM_{job.upper()}")))
+def test_deliveries_and_restarts_do_not_matter(final_table, awkward_dir, job):
+    assert_same_rows(final_table(job=job), run_sql(awkward_dir, getattr(streams_sql, f"STREAM_{job.upper()}")))
 
 
 def test_only_a_newer_good_file_replaces_a_checklist(spark, tmp_path):

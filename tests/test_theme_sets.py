@@ -6,7 +6,7 @@ import pytest
 
 from cardloom.operators import overlap
 from cardloom.queries import themes, themes_sql
-from tests.support import assert_same_rows, dump, make_tables, raw_card, run_sql, tuples
+from tests.support import assert_same_rows, dump, make_tables, raw_card, run_ahead, run_sql, tuples
 
 
 @pytest.fixture(scope="module")
@@ -27,10 +27,19 @@ def crowded_dir(spark, tmp_path_factory) -> str:
     return make_tables(spark, tmp_path_factory.mktemp("crowded"), dump_cards=rows).folder
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, skewed_spark, crowded_dir):
+    def run(name: str, limits: str):
+        return getattr(themes, name)(spark if limits == "usual" else skewed_spark, crowded_dir).toArrow()
+
+    with run_ahead(request, test_results_equal_a_comparison_of_all_pairs, run) as wait_for:
+        yield wait_for
+
+
+@pytest.mark.parametrize("limits", ["usual", "low"])
 @pytest.mark.parametrize("name", ["theme_overlap", "theme_families", "near_duplicate_themes"])
-def test_results_equal_a_comparison_of_all_pairs(either_spark, crowded_dir, name):
-    expected = run_sql(crowded_dir, getattr(themes_sql, name.upper()))
-    assert_same_rows(getattr(themes, name)(either_spark, crowded_dir), expected)
+def test_results_equal_a_comparison_of_all_pairs(results, crowded_dir, name, limits):
+    assert_same_rows(results(name=name, limits=limits), run_sql(crowded_dir, getattr(themes_sql, name.upper())))
 
 
 def test_the_cover_stays_exact_when_the_shortlist_has_to_shrink(spark, crowded_dir, monkeypatch):
