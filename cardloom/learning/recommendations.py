@@ -1,6 +1,11 @@
-"""Recommending checklists from what other collectors work on."""
+"""Recommending checklists from what similar collectors work on.
+
+Collectors are sorted into circles of like taste by label propagation, several times over with
+different tie-breaks. Each circle has a chart of its members' themes, and a collector is offered what
+stands highest in the charts of their circles. No two collectors and no two themes are ever paired,
+so the work grows with the number of follows, however popular a theme or busy a collector is.
+"""
 
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,13 +13,12 @@ from cardloom.operators.joins import lookup
 from cardloom.operators.scans import Groups, row_number, top_rows
 from cardloom.workspace import checkpointed
 
-# Two themes are related when a collector starts them within this many starts of each other. The
-# evidence thus grows with a collector's themes rather than with their square.
-_START_WINDOW = 5
-# The model keeps each theme's closest relatives.
-_RELATIVES = 20
+_GROUPINGS = 8
+# One more circle holds everyone. It weighs little, so it only breaks ties and fills up short lists.
+_EVERYONE = 0
+_EVERYONE_WEIGHT = 0.01
 # Scores are whole numbers until the end, so that their sum does not depend on the order of addition.
-_SCORE_UNIT = 1_000_000
+_SCORE_UNIT = 10**12
 
 _FOLLOW = ["collector_id", "theme_id"]
 
@@ -24,30 +28,44 @@ def follows(box_marks: DataFrame) -> DataFrame:
     return box_marks.groupBy(*_FOLLOW).agg(F.min("marked_at").alias("started"))
 
 
-def recommend(followed: DataFrame, count: int = 5) -> DataFrame:
-    """Rank ``count`` themes for each collector that others follow and they do not; fewer only if fewer exist.
+def circles(followed: DataFrame) -> DataFrame:
+    """Each collector's ``circle`` in every grouping.
 
-    A theme scores by its affinity to the collector's own themes. Popular themes fill up short lists.
+    Every theme starts a circle. Collectors join the commonest circle among their themes, themes that
+    among their followers, and then collectors choose once more.
     """
-    collectors = Groups.of(followed, "collector_id")
-    followed = checkpointed(collectors.scan(followed, ["started", "theme_id"], turn=row_number()))
-    popularity = checkpointed(_chart(followed))
-
-    related = lookup(followed, _relatives(followed, popularity), ["theme_id"], "inner")
-    # The top of the chart, plus one more place for each own theme, always holds enough other themes.
-    turn = F.col("turn")
-    places = F.sequence(F.when(turn == 1, 1).otherwise(turn + count), turn + count)
-    popular = lookup(followed.select("collector_id", F.explode(places).alias("place")), popularity, ["place"], "inner")
+
+    def commonest(labeled: DataFrame, side: str) -> DataFrame:
+        counts = labeled.groupBy(side, "grouping", "circle").count()
+        choice = F.max_by("circle", F.struct("count", "circle"))
+        return counts.groupBy(side, "grouping").agg(choice.alias("circle"))
+
+    copies = followed.select(*_FOLLOW, F.explode(F.lit(list(range(_GROUPINGS)))).alias("grouping"))
+    labeled = copies.withColumn("circle", F.xxhash64("grouping", "theme_id"))
+    for side in _FOLLOW:
+        labeled = lookup(copies, commonest(labeled, side), [side, "grouping"])
+    return commonest(labeled, "collector_id").drop("grouping")
+
+
+def recommend(followed: DataFrame, count: int = 5) -> DataFrame:
+    """Rank ``count`` themes for each collector that others follow and they do not; fewer only if fewer exist."""
+    followed = followed.select(*_FOLLOW)
+    followed = checkpointed(Groups.of(followed, "collector_id").scan(followed, ["theme_id"], own_no=row_number()))
+    everyone = followed.where("own_no = 1").select("collector_id", F.lit(_EVERYONE))
+    in_circles = checkpointed(lookup(followed, circles(followed).union(everyone), ["collector_id"]))
+
+    # A chart's first places, and one more for each own theme, hold its best ``count`` other themes.
+    own_no = F.col("own_no")
+    places = F.sequence(F.when(own_no == 1, 1).otherwise(own_no + count), own_no + count)
+    wanted = in_circles.select("collector_id", "circle", F.explode(places).alias("place"))
     scores = (
-        related.select("collector_id", F.col("relative").alias("theme_id"), "affinity")
-        .union(popular.select(*_FOLLOW, F.lit(0)))
+        lookup(wanted, _charts(in_circles).hint("merge"), ["circle", "place"], "inner")
         .groupBy(*_FOLLOW)
-        .agg(F.sum("affinity").alias("points"))
+        .agg((F.sum("points") / (_SCORE_UNIT * _GROUPINGS)).alias("score"))
         .join(followed, _FOLLOW, "left_anti")
     )
-    scores = lookup(scores, popularity, ["theme_id"])
-    ranked = top_rows(scores, ["collector_id"], [F.desc("points"), "place"], count, "rec_rank")
-    return ranked.select("collector_id", "rec_rank", "theme_id", (F.col("points") / _SCORE_UNIT).alias("score"))
+    ranked = top_rows(scores, ["collector_id"], [F.desc("score"), "theme_id"], count, "rec_rank")
+    return ranked.select("collector_id", "rec_rank", "theme_id", "score")
 
 
 def recommend_with_holdout(box_marks: DataFrame, count: int = 5) -> DataFrame:
@@ -56,40 +74,14 @@ def recommend_with_holdout(box_marks: DataFrame, count: int = 5) -> DataFrame:
     latest = F.max_by("theme_id", F.struct("started", "theme_id"))
     hidden = followed.groupBy("collector_id").agg(F.when(F.count("*") >= 3, latest).alias("held_out"))
     training = lookup(followed, hidden, ["collector_id"]).where(~F.equal_null("theme_id", "held_out"))
-    return recommend(checkpointed(training.drop("held_out")), count).join(hidden, "collector_id")
-
-
-def _chart(followed: DataFrame) -> DataFrame:
-    """Each theme's ``followers`` and its ``place`` among all themes, without sorting them all in one task."""
-    themes = checkpointed(followed.groupBy("theme_id").agg(F.count("*").alias("followers")))
-    # It takes n²/2 follows to have n different follower counts, so this table is small.
-    tiers = themes.groupBy("followers").count().toArrow().sort_by([("followers", "descending")])
-    ahead = pc.subtract(pc.cumulative_sum(tiers["count"]), tiers["count"])
-    tiers = followed.sparkSession.createDataFrame(tiers.append_column("ahead", ahead))
-    in_tiers = Groups.of(themes, "followers").scan(themes, ["theme_id"], in_tier=row_number())
-    return in_tiers.join(tiers, "followers").selectExpr("theme_id", "followers", "ahead + in_tier AS place")
-
-
-def _relatives(followed: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Each theme's relatives with their ``affinity``: the cosine of shared followers, plus relatives of relatives."""
-    later = followed.select("collector_id", "turn", F.col("theme_id").alias("relative"))
-    next_turns = F.sequence(F.col("turn") + 1, F.col("turn") + _START_WINDOW)
-    pairs = followed.withColumn("turn", F.explode(next_turns)).join(later, ["collector_id", "turn"])
-    mirrored = F.stack(F.lit(2), "theme_id", "relative", "relative", "theme_id")
-    both_ways = pairs.select(mirrored.alias("theme_id", "relative"))
-    sizes = popularity.select("theme_id", "followers")
-    counted = lookup(both_ways.groupBy("theme_id", "relative").count(), sizes, ["theme_id"])
-    counted = lookup(counted, sizes.toDF("relative", "relative_followers"), ["relative"])
-    cosine = F.col("count") / F.sqrt(F.col("followers").cast("double") * F.col("relative_followers"))
-    direct = checkpointed(_closest(counted.withColumn("affinity", F.ceil(cosine * _SCORE_UNIT))))
-
-    # With few marks, two themes of one circle often share no collector, only a third theme.
-    onward = lookup(direct, direct.toDF("relative", "second", "second_affinity"), ["relative"], "inner")
-    halved = F.ceil(F.col("affinity") * F.col("second_affinity") / (2 * _SCORE_UNIT))
-    paths = direct.union(onward.select("theme_id", "second", halved)).where("theme_id != relative")
-    return _closest(paths.groupBy("theme_id", "relative").agg(F.sum("affinity").alias("affinity")))
-
-
-def _closest(pairs: DataFrame) -> DataFrame:
-    ranked = top_rows(pairs, ["theme_id"], [F.desc("affinity"), "relative"], _RELATIVES, "rank")
-    return ranked.select("theme_id", "relative", "affinity")
+    return recommend(training, count).join(hidden, "collector_id")
+
+
+def _charts(in_circles: DataFrame) -> DataFrame:
+    """Each circle's themes by ``place``, with ``points`` for the share of its members who follow them."""
+    themes = checkpointed(in_circles.groupBy("circle", "theme_id").agg(F.count("*").alias("followers")))
+    placed = Groups.of(themes, "circle").scan(themes, [-F.col("followers"), "theme_id"], place=row_number())
+    sizes = in_circles.where("own_no = 1").groupBy("circle").agg(F.count("*").alias("members"))
+    weight = F.when(F.col("circle") == _EVERYONE, _EVERYONE_WEIGHT).otherwise(1.0)
+    points = F.ceil(F.col("followers") / F.col("members") * weight * _SCORE_UNIT)
+    return lookup(placed, sizes, ["circle"]).select("circle", "place", "theme_id", points.alias("points"))

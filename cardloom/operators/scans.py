@@ -102,9 +102,9 @@ class Groups:
     sizes: Mapping[Hashable, float]
 
     @classmethod
-    def of(cls, rows: DataFrame, *by: str, weight: ColumnOrName | None = None) -> "Groups":
+    def of(cls, rows: DataFrame, *by: str, weight: ColumnOrName | None = None, limit: int | None = None) -> "Groups":
         """Measure the groups in one small job. ``weight`` is the number of items a row stands for."""
-        limit = hot_group_rows(rows.sparkSession)
+        limit = limit or hot_group_rows(rows.sparkSession)
         if weight is None:
             rate = min(1.0, _ROWS_SEEN_OF_HOT_GROUP / limit)
             rows, weight = rows.select(*by).sample(rate, seed=0), F.lit(1 / rate)

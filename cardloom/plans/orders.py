@@ -8,7 +8,6 @@ from cardloom.operators import documents, orders
 from cardloom.operators.collectors import COLLECTION, missing_items
 from cardloom.operators.joins import lookup
 from cardloom.operators.matching import distinct_products, with_set_key
-from cardloom.operators.scans import Groups
 from cardloom.sources.script_reader import cards_from_lines
 from cardloom.sources.sinks import CRLF, write_lines, write_table, write_tables, write_theme_files
 from cardloom.workspace import checkpointed, side_by_side
@@ -44,8 +43,7 @@ def stored_order_lines(cards: DataFrame, order: Sequence[str], products: DataFra
 
 def write_order_files(lines: DataFrame, order: Sequence[str], output: str) -> None:
     """Write one text file per theme to ``<output>/lists``, ready to paste into the vendor's form."""
-    sizes = Groups.of(lines, "theme_id")
-    write_theme_files(lines, "order_line", order, f"{output}/lists", sizes, CRLF, keep_other_themes=False)
+    write_theme_files(lines, "order_line", order, f"{output}/lists", line_end=CRLF, keep_other_themes=False)
 
 
 def write_order_reports(

@@ -9,13 +9,10 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.functions.text import entries, one_based
-from cardloom.operators.scans import Groups
+from cardloom.functions.text import entries
 from cardloom.sources import schemas
-from cardloom.sources.sinks import write_theme_files
-from cardloom.sources.text_files import theme_of_file
-
-_OPENING, _SETS, _CLOSING = range(3)
+from cardloom.sources.sinks import write_documents
+from cardloom.sources.text_files import read_theme_lines
 
 
 def set_json() -> Column:
@@ -48,41 +45,32 @@ def write_json_documents(nested_sets: DataFrame, covers: DataFrame, path: str, a
     opening = F.concat(F.rtrim(F.to_json(front), F.lit("}")), F.lit(',"sets":['))
     errata = F.concat(F.lit(',"errata":'), F.to_json(F.col("errata").cast(f"ARRAY<{schemas.DOCUMENT_ERRATUM}>")))
     closing = F.concat_ws("", F.lit("]"), F.when(F.size("errata") > 0, errata), F.lit("}"))
-    ends = F.stack(F.lit(2), F.lit(_OPENING), opening, F.lit(_CLOSING), closing)
     one_set = F.concat_ws("", F.when(F.col("set_pos") > 1, ","), set_json())
-    lines = covers.select("theme_id", F.lit(0).alias("set_pos"), ends.alias("section", "text")).union(
-        nested_sets.select("theme_id", "set_pos", F.lit(_SETS), one_set)
-    )
-    write_theme_files(lines, "text", ["section", "set_pos"], path, Groups.of(covers, "theme_id", weight="total_cards"))
+    sets = nested_sets.withColumn("card_count", F.size("cards"))
+    write_documents(covers, opening, closing, sets, one_set, path)
 
 
 def read_json_documents(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Read documents, each in a folder named for its theme, as stored sets and as one cover row per theme.
+    """Read written documents, line by line, as stored sets and as one cover row per theme."""
+    lines = read_theme_lines(spark, path)
+    strict = {"mode": "FAILFAST"}
+    is_opening, is_closing = F.col("line_no") == 1, F.col("line").startswith("]")
 
-    Any JSON layout is accepted, so each file is parsed by one task. Large themes are better read
-    from the Parquet tables that ``store_nested_checklists`` writes.
-    """
-    reader = spark.read.schema(schemas.DOCUMENT).options(multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
-    documents = reader.json(path).withColumn("theme_id", theme_of_file())
-    sets = documents.select("theme_id", F.posexplode("sets").alias("index", "entry")).select(
-        "theme_id",
-        one_based("index").alias("set_pos"),
-        F.col("entry.name").alias("set_name"),
-        "entry.series",
-        F.col("entry.releaseDate").alias("release_date"),
-        "entry.symbol",
-        "entry.variants",
-        "entry.cards",
-        entries("entry.notes").alias("notes"),
+    entry = F.from_json(F.ltrim("line", F.lit(",")), schemas.DOCUMENT_SET, strict)
+    sets = (
+        lines.where(~is_opening & ~is_closing)
+        .select("theme_id", (F.col("line_no") - 1).alias("set_pos"), F.inline(F.array(entry)))
+        .withColumnsRenamed({"name": "set_name", "releaseDate": "release_date"})
+        .withColumn("notes", entries("notes"))
     )
-    covers = documents.select(
-        "theme_id",
-        "title",
-        "subtitle",
-        "description",
-        "footnotes",
-        entries("errata").cast(schemas.ERRATA).alias("errata"),
-        F.col("totalCards").alias("total_cards"),
-        F.col("generated").try_cast("date"),
+
+    without_sets = F.concat(*(F.max(F.when(end, F.col("line"))) for end in (is_opening, is_closing)))
+    covers = (
+        lines.where(is_opening | is_closing)
+        .groupBy("theme_id")
+        .agg(F.from_json(without_sets, schemas.DOCUMENT_COVER, strict).alias("cover"))
+        .select("theme_id", "cover.*")
+        .withColumnRenamed("totalCards", "total_cards")
+        .withColumn("errata", entries("errata").cast(schemas.ERRATA))
     )
     return sets, covers

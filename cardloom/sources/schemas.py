@@ -50,13 +50,12 @@ SCRIPT_CARDS = """
 
 # A checklist document, in JSON or as a script.
 DOCUMENT_ERRATUM = "STRUCT<setName: STRING, num: STRING, name: STRING, note: STRING>"
-DOCUMENT = f"""
-    generated STRING, title STRING, subtitle STRING, description STRING, totalCards BIGINT,
-    footnotes ARRAY<STRING>,
-    sets ARRAY<STRUCT<
-        name: STRING, series: STRING, releaseDate: STRING, symbol: STRING,
-        variants: ARRAY<{VARIANT_COLUMN}>, cards: ARRAY<{LISTED_CARD}>, notes: ARRAY<STRING>>>,
-    errata ARRAY<{DOCUMENT_ERRATUM}>"""
+DOCUMENT_COVER = f"""
+    generated DATE, title STRING, subtitle STRING, description STRING, totalCards BIGINT,
+    footnotes ARRAY<STRING>, errata ARRAY<{DOCUMENT_ERRATUM}>"""
+DOCUMENT_SET = f"""
+    name STRING, series STRING, releaseDate STRING, symbol STRING,
+    variants ARRAY<{VARIANT_COLUMN}>, cards ARRAY<{LISTED_CARD}>, notes ARRAY<STRING>"""
 
 
 def dump_body(market_field: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardloom.functions.text import ColumnOrName, entries, fill, or_empty
 from cardloom.operators.documents import stored_themes
 from cardloom.operators.scans import following, running_sum
-from cardloom.sources.sinks import write_theme_files
+from cardloom.sources.sinks import write_documents
 from cardloom.workspace import checkpointed
 
 # The layout of a script. Each %s stands for a literal or for the lines of a list.
@@ -40,8 +40,6 @@ _ERRATUM = "{ setName: %s, num: %s, name: %s, note: %s }"
 # What a string literal has in place of these characters. Nothing else is changed.
 _ESCAPES = {"\\": "\\\\", '"': '\\"', "\r": "", "\n": "\\n"}
 
-_BEFORE_SETS, _SETS, _AFTER_SETS = range(3)
-
 
 def write_scripts(sets: DataFrame, covers: DataFrame, path: str, as_of: datetime.date) -> DataFrame:
     """Write a dated script for each row of ``covers``, leaving those of other themes as they are.
@@ -53,11 +51,7 @@ def write_scripts(sets: DataFrame, covers: DataFrame, path: str, as_of: datetime
     ordered = checkpointed(
         themes.scan(worded, ["set_pos"], through=running_sum("card_count"), next_set=following("set_pos"))
     )
-    ends = F.stack(F.lit(2), F.lit(_BEFORE_SETS), _opening(as_of), F.lit(_AFTER_SETS), _closing())
-    blocks = covers.select("theme_id", F.lit(0).alias("set_pos"), ends.alias("section", "text")).union(
-        ordered.select("theme_id", "set_pos", F.lit(_SETS), _set())
-    )
-    write_theme_files(blocks, "text", ["section", "set_pos"], path, themes)
+    write_documents(covers, _opening(as_of), _closing(), ordered, _set(), path)
 
     before = (F.col("through") - F.col("card_count")).alias("before")
     lines = ordered.select("theme_id", "symbol", before, F.posexplode("card_lines").alias("index", "card_line"))

@@ -1,10 +1,10 @@
 """Writing ordered tables and ordered text files."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cardloom.operators.scans import Groups, shuffle_tasks
 from cardloom.workspace import side_by_side
@@ -52,7 +52,7 @@ def write_theme_files(
     text: str,
     order: Sequence[str],
     path: str,
-    themes: Groups,
+    items: str | None = None,
     line_end: str = "\n",
     keep_other_themes: bool = True,
 ) -> None:
@@ -60,10 +60,11 @@ def write_theme_files(
 
     A theme's earlier file is replaced. A theme of more than ``spark.cardloom.itemsPerFile`` items would
     hold up the job in a single task, so it is written as several parts that continue one another.
+    A row is one item, unless the column ``items`` says how many it holds.
     """
     spark = rows.sparkSession
-    themes = replace(themes, limit=int(spark.conf.get(FILE_ITEMS_SETTING, str(DEFAULT_FILE_ITEMS))))
-    ordinary, huge = themes.split(rows.select("theme_id", *order, text))
+    limit = int(spark.conf.get(FILE_ITEMS_SETTING, str(DEFAULT_FILE_ITEMS)))
+    ordinary, huge = Groups.of(rows, "theme_id", weight=items, limit=limit).split(rows.select("theme_id", *order, text))
     # The cost here is the number of files, which adaptive execution does not see; so the task count is fixed.
     spread = ordinary.repartition(shuffle_tasks(spark), "theme_id")
     if huge is not None:
@@ -76,3 +77,16 @@ def write_theme_files(
         .mode("overwrite")
         .text(path, lineSep=line_end)
     )
+
+
+def write_documents(
+    covers: DataFrame, opening: Column, closing: Column, sets: DataFrame, set_text: Column, path: str
+) -> None:
+    """Write one text file per row of ``covers``: its opening, the text of its sets by ``set_pos``, and its closing."""
+    before_sets, among_sets, after_sets = (F.lit(section) for section in range(3))
+    ends = F.stack(F.lit(2), before_sets, opening, after_sets, closing).alias("section", "text")
+    blocks = covers.select("theme_id", ends).unionByName(
+        sets.select("theme_id", among_sets.alias("section"), set_text.alias("text"), "set_pos", "card_count"),
+        allowMissingColumns=True,
+    )
+    write_theme_files(blocks, "text", ["section", "set_pos"], path, items="card_count")

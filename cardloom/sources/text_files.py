@@ -8,7 +8,7 @@ from cardloom.operators.scans import Groups, row_number
 from cardloom.workspace import staged
 
 
-def theme_of_file() -> Column:
+def _theme_of_file() -> Column:
     """The theme of the file that a row was read from."""
     # The path is a URI, and Spark has escaped a partition value once more.
     folder = percent_decoded(F.regexp_extract("_metadata.file_path", r"([^/]*)/[^/]*$", 1))
@@ -22,7 +22,7 @@ def read_theme_lines(spark: SparkSession, path: str, pattern: str = "*.{js,txt}"
     Large files are split among tasks, and the files of one theme continue one another in name order.
     """
     lines = spark.read.text(path, pathGlobFilter=pattern, recursiveFileLookup=True).select(
-        theme_of_file().alias("theme_id"),
+        _theme_of_file().alias("theme_id"),
         "_metadata.file_name",
         "_metadata.file_block_start",
         # Only its order within one split is used, and that is the same whenever the split is read.

@@ -8,6 +8,7 @@ from cardloom.plans.checklists import generate_checklists
 from cardloom.plans.ingest import load_card_dumps
 from cardloom.sources.dumps import read_dump_folder
 from cardloom.sources.json_documents import read_json_documents
+from cardloom.sources.sinks import FILE_ITEMS_SETTING
 from cardloom.sources.tables import InputError, Tables
 from tests.support import day, frame, make_tables, theme_text, tuples
 
@@ -113,9 +114,17 @@ def test_a_folder_of_dumps_becomes_dated_documents(spark, tmp_path):
     assert (empty["sets"], empty["totalCards"], "errata" in empty) == ([], 0, False)
 
 
-def test_documents_read_back_as_written(spark, awkward_dir, tmp_path):
-    tables = Tables(spark, awkward_dir)
+def test_documents_are_valid_json_and_read_back_as_written_even_in_parts(spark, awkward_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set(FILE_ITEMS_SETTING, "3")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    tables = Tables(session, awkward_dir)
     written = generate_checklists(tables["dump_files"], tables, str(tmp_path), AS_OF)
-    for before, after in zip(written, read_json_documents(spark, str(tmp_path / "documents"))):
+
+    parts = [sorted(folder.glob("part-*")) for folder in tmp_path.glob("documents/theme_id=*")]
+    assert max(map(len, parts)) > 1
+    for files in parts:
+        assert json.loads(b"".join(file.read_bytes() for file in files))["generated"] == "2026-05-25"
+    for before, after in zip(written, read_json_documents(session, str(tmp_path / "documents"))):
         columns = [name for name in after.columns if name != "generated"]
         assert sorted(after.select(columns).collect()) == sorted(before.select(columns).collect())
