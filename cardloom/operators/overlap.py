@@ -1,40 +1,30 @@
-"""Which themes share the most cards, and which few themes cover the most cards."""
+"""Which themes share the most cards, so that a collector of both needs second copies."""
 
-from itertools import accumulate
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.functions.text import or_zero
 from cardloom.operators.joins import count_shared, crowded_keys, lookup
-from cardloom.operators.scans import Groups, top_rows
+from cardloom.operators.scans import Groups, shuffle_tasks, top_rows
 from cardloom.operators.theme_sets import one_per_twin_group, rarest_first, twins
 from cardloom.workspace import checkpointed, staged
 
 _PAIR = ["theme_id", "other_theme_id"]
-
-# A shortlist's themes are the bits of a long, and its table of card counts has at most so many rows.
-_SHORTLIST = 62
-_MAX_COMBINATIONS = 200_000
-_COVER_SCHEMA = pa.schema(
-    [("pick_no", pa.int64()), ("theme_id", pa.string()), ("new_cards", pa.int64()), ("covered_cards", pa.int64())]
-)
+_TWINS = ["twin", "other_twin"]
 
 
 def theme_overlap(members: DataFrame, partners: int = 3) -> DataFrame:
     """Give each theme the ``partners`` others that share the most cards with it. The result is exact.
 
     Shared cards are counted directly only for cards in a bounded number of themes. Crowded cards,
-    whose pairs of themes would be too many, are accounted for by ``_with_crowded_cards``.
+    whose pairs of themes would be too many, are accounted for by ``_CrowdedCards``.
     """
     crowded = crowded_keys(members, ["card"])
     if crowded is None:
         shared = _count_directly(members)
     else:
         ordinary = _count_directly(lookup(members, crowded, ["card"], "left_anti"))
-        shared = _with_crowded_cards(ordinary, checkpointed(lookup(members, crowded, ["card"], "left_semi")), partners)
+        shared = _CrowdedCards(lookup(members, crowded, ["card"], "left_semi"), partners).contenders(ordinary)
 
     sizes = members.groupBy("theme_id").agg(F.count("*").alias("size"))
     best = _best_partners(shared, "theme_id", partners).join(sizes, "theme_id")
@@ -57,98 +47,61 @@ def _count_directly(members: DataFrame) -> DataFrame:
     return pairs.where("theme_id != other_theme_id").groupBy(*_PAIR).agg(F.count("*").alias("shared"))
 
 
-def _with_crowded_cards(ordinary: DataFrame, members: DataFrame, partners: int) -> DataFrame:
-    """Complete the counts of ``ordinary`` cards with crowded ones, for every pair that can be among the best.
+class _CrowdedCards:
+    """Accounts for the cards that are in too many themes to be paired, without losing any of the best partners.
 
     Themes with the same crowded cards are twins, and crowded cards are only compared between twins.
-    First, the pairs known so far and those with the first few holders of each crowded card are
-    counted in full. No other theme can win with a single crowded card, as ties go to the least id.
-    It has to reach the count of the last partner found, and so must hold one of the theme's rarer
-    crowded cards. Only these are searched for further partners.
     """
-    twin_rows = twins(members)
-    twin_of, other_twin_of = twin_rows.drop("size"), twin_rows.drop("size").toDF("other_theme_id", "other_twin")
-    ranked = checkpointed(rarest_first(one_per_twin_group(members, twin_rows), Groups.of(members, "theme_id")))
-    own_cards, other_cards = (ranked.select(F.col("theme_id").alias(name), "card") for name in ("twin", "other_twin"))
-
-    def crowded_counts(pairs: DataFrame) -> DataFrame:
-        return count_shared(pairs.select("twin", "other_twin").distinct(), own_cards, other_cards, ["card"])
-
-    first_holders = top_rows(members, ["card"], ["theme_id"], partners + 1, "rank")
-    seeds = lookup(members, first_holders.select("card", F.col("theme_id").alias("other_theme_id")), ["card"], "inner")
-    known = ordinary.union(seeds.select(*_PAIR, F.lit(0))).groupBy(*_PAIR).agg(F.max("shared").alias("ordinary"))
-    known = checkpointed(lookup(lookup(known, twin_of, ["theme_id"]), other_twin_of, ["other_theme_id"]))
-    totals = lookup(known.where("theme_id != other_theme_id"), staged(crowded_counts(known)), ["twin", "other_twin"])
-    totals = totals.withColumn("shared", F.col("ordinary") + or_zero("shared"))
-    so_far = checkpointed(_best_partners(totals, "theme_id", partners).select(*_PAIR, "shared", "rank"))
-
-    bars = (
-        twin_of.join(so_far.where(F.col("rank") == partners), "theme_id", "left")
-        .groupBy("twin")
-        .agg(F.min(F.greatest("shared", F.lit(2))).alias("bar"))
-    )
-    probes = lookup(ranked.withColumnRenamed("theme_id", "twin"), bars, ["twin"]).where("place <= size - bar + 1")
-    first_twins = top_rows(other_twin_of, ["other_twin"], ["other_theme_id"], partners + 1, "rank").drop("rank")
-    challengers = lookup(crowded_counts(probes.join(other_cards, "card")), first_twins, ["other_twin"], "inner")
-    further = lookup(twin_of, _best_partners(challengers, "twin", partners + 1), ["twin"], "inner")
-    return (
-        so_far.drop("rank")
-        .union(further.where("theme_id != other_theme_id").select(*_PAIR, "shared"))
-        .groupBy(*_PAIR)
-        .agg(F.max("shared").alias("shared"))
-    )
 
-
-def theme_cover(members: DataFrame, picks: int = 20) -> DataFrame:
-    """Choose themes greedily, each time the one that adds the most cards, ties going to the least id.
-
-    A pass over the table serves many picks. It shortlists the themes with the most uncovered cards
-    and counts the cards per combination of shortlisted themes, a table of checked size. Gains never
-    grow, so a pick from that table is the true one as long as it beats the best theme left off the list.
-    """
-    uncovered = members
-    chosen: dict[str, int] = {}
-    while len(chosen) < picks:
-        if chosen:
-            covered = uncovered.where(F.col("theme_id").isin(list(chosen))).select("card").distinct()
-            uncovered = staged(lookup(uncovered, covered, ["card"], "left_anti"))
-        leaders = uncovered.groupBy("theme_id").count().orderBy(F.desc("count"), "theme_id").take(_SHORTLIST + 1)
-        if not leaders:
-            break
-        chosen.update(_safe_picks(uncovered, leaders, picks - len(chosen)))
-
-    columns = [range(1, len(chosen) + 1), chosen.keys(), chosen.values(), accumulate(chosen.values())]
-    return members.sparkSession.createDataFrame(pa.table([list(column) for column in columns], schema=_COVER_SCHEMA))
-
-
-def _safe_picks(
-    members: DataFrame, leaders: list[tuple[str, int]], wanted: int, length: int = _SHORTLIST
-) -> list[tuple[str, int]]:
-    """The next picks that the first ``length`` of ``leaders`` (theme and gain, best first) are sure to supply."""
-    shortlist = sorted(theme for theme, _ in leaders[:length])
-    index = F.array_position(F.lit(shortlist), F.col("theme_id")).cast("int") - 1
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), index)
-    combinations = (
-        members.where(F.col("theme_id").isin(shortlist))
-        .groupBy("card")
-        .agg(F.bit_or(bit).alias("themes"))
-        .groupBy("themes")
-        .count()
-        .limit(_MAX_COMBINATIONS + 1)
-        .toArrow()
-    )
-    if len(combinations) > _MAX_COMBINATIONS:
-        return _safe_picks(members, leaders, wanted, length // 2)
-
-    holds = (combinations["themes"].to_numpy()[None, :] >> np.arange(len(shortlist))[:, None]) & 1
-    open_cards = combinations["count"].to_numpy()
-    made: list[tuple[str, int]] = []
-    while len(made) < wanted and open_cards.any():
-        gains = holds @ open_cards
-        best = int(gains.argmax())
-        theme, gain = shortlist[best], int(gains[best])
-        if any((-bound, outsider) < (-gain, theme) for outsider, bound in leaders[length:]):
-            break
-        made.append((theme, gain))
-        open_cards = open_cards * (1 - holds[best])
-    return made
+    def __init__(self, members: DataFrame, partners: int) -> None:
+        self.members, self.partners = checkpointed(members), partners
+        twin_rows = twins(self.members)
+        self.twin_of = twin_rows.drop("size")
+        self.other_twin_of = self.twin_of.toDF("other_theme_id", "other_twin")
+        ranked = rarest_first(one_per_twin_group(self.members, twin_rows), Groups.of(self.members, "theme_id"))
+        # These rows multiply in the joins below, so they are spread however few they are.
+        spread = ranked.withColumnRenamed("theme_id", "twin").repartition(shuffle_tasks(members.sparkSession))
+        self.twin_cards = checkpointed(spread)
+
+    def contenders(self, ordinary: DataFrame) -> DataFrame:
+        """Complete the counts of ``ordinary`` cards, for every pair that can be among the best."""
+        so_far = checkpointed(self._best_known(ordinary))
+        pairs = so_far.drop("rank").unionByName(self._challengers(so_far))
+        return pairs.groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
+
+    def _best_known(self, ordinary: DataFrame) -> DataFrame:
+        """The best partners among those that share an ordinary card or are a first holder of a crowded one."""
+        holders = self.members.withColumnRenamed("theme_id", "other_theme_id")
+        first_holders = top_rows(holders, ["card"], ["other_theme_id"], self.partners + 1, "rank")
+        seeds = lookup(self.members, first_holders, ["card"], "inner").select(*_PAIR, F.lit(0))
+        known = ordinary.union(seeds).groupBy(*_PAIR).agg(F.max("shared").alias("ordinary"))
+        known = lookup(known.where("theme_id != other_theme_id"), self.twin_of, ["theme_id"])
+        known = checkpointed(lookup(known, self.other_twin_of, ["other_theme_id"]))
+        totals = lookup(known, self._count(known), _TWINS).withColumn("shared", F.col("ordinary") + or_zero("shared"))
+        return _best_partners(totals, "theme_id", self.partners).select(*_PAIR, "shared", "rank")
+
+    def _challengers(self, so_far: DataFrame) -> DataFrame:
+        """The partners that could displace one found ``so_far`` with crowded cards alone.
+
+        One card is never enough, as ties go to the first holders. A challenger has to reach the count
+        of the last partner found, and so must hold one of the theme's rarer crowded cards.
+        """
+        bars = (
+            self.twin_of.join(so_far.where(F.col("rank") == self.partners), "theme_id", "left")
+            .groupBy("twin")
+            .agg(F.min(F.greatest("shared", F.lit(2))).alias("bar"))
+        )
+        rarer_cards = lookup(self.twin_cards, bars, ["twin"]).where("place <= size - bar + 1")
+        counted = self._count(rarer_cards.join(self._other_cards, "card"))
+        first_twins = top_rows(self.other_twin_of, ["other_twin"], ["other_theme_id"], self.partners + 1, "rank")
+        best = _best_partners(lookup(counted, first_twins.drop("rank"), ["other_twin"]), "twin", self.partners + 1)
+        pairs = lookup(self.twin_of, best, ["twin"], "inner")
+        return pairs.where("theme_id != other_theme_id").select(*_PAIR, "shared")
+
+    @property
+    def _other_cards(self) -> DataFrame:
+        return self.twin_cards.select(F.col("twin").alias("other_twin"), "card")
+
+    def _count(self, pairs: DataFrame) -> DataFrame:
+        own_cards = self.twin_cards.select("twin", "card")
+        return staged(count_shared(pairs.select(*_TWINS).distinct(), own_cards, self._other_cards, ["card"]))

@@ -106,9 +106,8 @@ def theme_families(members: DataFrame, min_similarity: float = 0.5) -> DataFrame
     links = index.similar_pairs() if crowded is None else _spanning_links(index, crowded)
     families = checkpointed(_families(index.twins, "twin", links).select("theme_id", "family_id"))
     sizes = families.groupBy("family_id").agg(F.count("*").alias("family_size"))
-    cards = (
-        lookup(members, families, ["theme_id"]).groupBy("family_id").agg(F.count_distinct("card").alias("family_cards"))
-    )
+    family_members = lookup(members, families, ["theme_id"])
+    cards = family_members.groupBy("family_id").agg(F.count_distinct("card").alias("family_cards"))
     return lookup(families, sizes.join(cards, "family_id"), ["family_id"]).select(
         "theme_id", "family_id", "family_size", "family_cards"
     )
@@ -130,13 +129,10 @@ def _spanning_links(index: _PrefixIndex, crowded: DataFrame) -> DataFrame:
     tried = lookup(index.smaller_sides, anchors.select("card", "anchor.*"), ["card"], "inner")
     anchored = checkpointed(index.verify(tried.select(*_PAIR).distinct()))
 
-    family_of = (
-        _families(index.prefixes.select("theme_id").distinct(), "theme_id", anchored).select("theme_id", "family_id")
-    )
-    family_of = checkpointed(family_of)
+    themes = index.prefixes.select("theme_id").distinct()
+    family_of = checkpointed(_families(themes, "theme_id", anchored).select("theme_id", "family_id"))
     smaller = lookup(index.smaller_sides, family_of.toDF("small", "own_family"), ["small"])
     larger = lookup(index.larger_sides, family_of.toDF("large", "family_id"), ["large"])
-    other_families = (
-        smaller.join(larger.select("card", "family_id").distinct(), "card").where("own_family != family_id")
-    )
+    families_with_card = larger.select("card", "family_id").distinct()
+    other_families = smaller.join(families_with_card, "card").where("own_family != family_id")
     return anchored.union(index.similar_pairs(other_families.join(larger, ["card", "family_id"])))

@@ -65,7 +65,7 @@ def store_card_variants(tables: Tables, output: str, edited_before: datetime.dat
         "theme_id", "src_pos", *CARD_KEY, "number", F.col("variants").alias("detected"), "variants"
     )
     table = card_variants_table(tables.spark, output)
-    table.merge(uuid.uuid4().hex, apply_variant_patches(cards, patches, vocabulary))
+    table.replace(apply_variant_patches(cards, patches, vocabulary))
     return table.read()
 
 

@@ -12,6 +12,7 @@ from cardloom.operators import documents
 from cardloom.operators.cards import project_cards
 from cardloom.operators.catalog import FILE_ORDER
 from cardloom.operators.checklists import CHECKLIST_ORDER, Checklists, theme_settings
+from cardloom.operators.joins import lookup
 from cardloom.operators.scans import last_row
 from cardloom.operators.sheets import checklist_sheets
 from cardloom.sources.dumps import bad_files, file_cards, parse_dump_files
@@ -43,7 +44,13 @@ def build_checklists(tables: Tables, output: str, theme_ids: Sequence[str] | Non
     """
     tables.check("dump_cards", "themes", "variant_dim", "variant_patches")
     table = ordered_cards_table(tables, output)
-    table.merge(uuid.uuid4().hex, clustered(checklists_of(tables, theme_ids).cards, CHECKLIST_ORDER))
+    checklists = checklists_of(tables, theme_ids)
+    if theme_ids is None and table.exists():
+        # Nearly everything is new, so readers are spared the old copy.
+        others = lookup(table.read(), checklists.themes.select("theme_id"), ["theme_id"], "left_anti")
+        table.replace(clustered(checklists.cards.unionByName(others), CHECKLIST_ORDER))
+    else:
+        table.merge(uuid.uuid4().hex, clustered(checklists.cards, CHECKLIST_ORDER))
     return table.read()
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardloom.operators import overlap, similarity
+from cardloom.operators import cover, overlap, similarity
 from cardloom.operators.theme_sets import memberships
 from cardloom.queries import inputs
 from cardloom.sources.tables import Tables
@@ -15,7 +15,7 @@ def theme_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def theme_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty themes that together cover the most cards, chosen greedily."""
-    return overlap.theme_cover(_members(spark, data_dir))
+    return cover.theme_cover(_members(spark, data_dir))
 
 
 def theme_families(spark: SparkSession, data_dir: str) -> DataFrame:

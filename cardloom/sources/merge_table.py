@@ -69,9 +69,12 @@ class MergeTable:
         current = lookup(rows.withColumn("_serial", serial), updates, self.key)
         return current.where("_latest IS NULL OR _latest = _serial").select(*rows.columns)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table. They are written as a snapshot, after which no earlier folder is read."""
+        self._append(_SNAPSHOT, rows)
+
     def compact(self) -> None:
-        """Write the table as it stands to one folder, after which no earlier folder is read."""
-        self._append(_SNAPSHOT, clustered(self.read(), self.key))
+        self.replace(clustered(self.read(), self.key))
 
     def expired_folders(self) -> list[str]:
         """The folders that a snapshot has superseded, for the storage's retention job."""

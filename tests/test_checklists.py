@@ -113,13 +113,15 @@ def test_one_set_can_have_different_columns_in_two_themes(spark, tmp_path):
     ]
 
 
-def test_a_rerun_replaces_the_named_themes_and_no_others(spark, tmp_path):
+def test_a_rerun_replaces_the_themes_it_builds_and_no_others(spark, tmp_path):
     output = str(tmp_path / "out")
     first = dump("a", raw_card("1"), raw_card("2")) + dump("b", raw_card("3"))
     build_checklists(make_tables(spark, tmp_path / "first", dump_cards=first), output)
     second = dump("a", raw_card("7")) + dump("b", raw_card("8"))
     stored = build_checklists(make_tables(spark, tmp_path / "second", dump_cards=second), output, ["a"])
     assert tuples(stored, "theme_id", "number") == [("a", "7"), ("b", "3")]
+    stored = build_checklists(make_tables(spark, tmp_path / "third", dump_cards=dump("b", raw_card("9"))), output)
+    assert tuples(stored, "theme_id", "number") == [("a", "7"), ("b", "9")]
 
 
 def test_inputs_are_checked_before_anything_is_written(spark, tmp_path):

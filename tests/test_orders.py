@@ -9,7 +9,7 @@ ALIASES = [{"vendor_set_name": "Dunes", "set_id": "A1"}]
 
 SCRIPT = r"""{ num: "5", name: "Stray", rarity: "", variants: [] },
 symbol: "../symbols/a1.png",
-{ num: "7", name: "Flabébé", rarity: "", variants: [] },
+{ num: "7", name: "Zérneval", rarity: "", variants: [] },
 // { num: "8", name: "Commented", rarity: "", variants: [] },
 { num: "9", name: "Owl \"the Bold\"", rarity: "", variants: [] },
 symbol: "../symbols/B2.png",
@@ -26,7 +26,7 @@ def order_tables(spark, folder, **scripts):
         spark,
         folder,
         checklist_lines=[line for theme_id, text in scripts.items() for line in script(theme_id, text)],
-        vendor_products=[product("Flabébé - 007/020", "007/020")] * 2,
+        vendor_products=[product("Zérneval - 007/020", "007/020")] * 2,
         set_aliases=ALIASES,
         set_codes=[{"set_id": "A1", "set_code": "DUN"}],
     )
@@ -67,7 +67,7 @@ def test_order_files_and_reports(spark, tmp_path):
     build_order_lists(tables["checklist_lines"], *vendor_tables(tables), str(output))
 
     lines = [
-        "1 Stray [??] 5", "1 Flabébé - 007/020 [DUN] 007/020", "1 Owl \\ [DUN] 9", "1 Ox [??B2] 1", "1 Ox [??B2] 1"
+        "1 Stray [??] 5", "1 Zérneval - 007/020 [DUN] 007/020", "1 Owl \\ [DUN] 9", "1 Ox [??B2] 1", "1 Ox [??B2] 1"
     ]
     assert theme_text(output / "lists", "t") == "".join(f"{line}\r\n" for line in lines).encode()
     assert [part.parent.name for part in output.glob("lists/*/part-*")] == ["theme_id=t"]
@@ -96,5 +96,5 @@ def test_the_consolidated_order_adds_up_quantities(spark, tmp_path):
     tables = order_tables(spark, tmp_path / "in", a=SCRIPT, b=SCRIPT)
     build_consolidated_order(tables["checklist_lines"], *vendor_tables(tables), str(tmp_path))
     text = b"".join(part.read_bytes() for part in sorted(tmp_path.glob("order/part-*")))
-    lines = ["2 Stray [??] 5", "2 Flabébé - 007/020 [DUN] 007/020", "2 Owl \\ [DUN] 9", "4 Ox [??B2] 1"]
+    lines = ["2 Stray [??] 5", "2 Zérneval - 007/020 [DUN] 007/020", "2 Owl \\ [DUN] 9", "4 Ox [??B2] 1"]
     assert text == "".join(f"{line}\r\n" for line in lines).encode()

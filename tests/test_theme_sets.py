@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from cardloom.operators import overlap
+from cardloom.operators import cover
 from cardloom.queries import themes, themes_sql
 from tests.support import assert_same_rows, dump, make_tables, raw_card, run_ahead, run_sql, tuples
 
@@ -43,7 +43,7 @@ def test_results_equal_a_comparison_of_all_pairs(results, crowded_dir, name, lim
 
 
 def test_the_cover_stays_exact_when_the_shortlist_has_to_shrink(spark, crowded_dir, monkeypatch):
-    monkeypatch.setattr(overlap, "_MAX_COMBINATIONS", 60)
+    monkeypatch.setattr(cover, "_MAX_COMBINATIONS", 60)
     assert_same_rows(themes.theme_cover(spark, crowded_dir), run_sql(crowded_dir, themes_sql.THEME_COVER))
 
 
