@@ -21,8 +21,8 @@ from cardloom.functions.wording import SERIES_SEPARATOR, page_label
 from cardloom.operators.cards import THEME_SET
 from cardloom.operators.checklists import Checklists, rank_cards, release_order
 from cardloom.operators.joins import lookup
-from cardloom.operators.scans import Groups, following, previous, row_number, running_sum
-from cardloom.workspace import checkpointed
+from cardloom.operators.scans import Groups, following, hot_group_rows, previous, row_number, running_sum
+from cardloom.workspace import checkpointed, staged
 
 SET_COLUMNS = ["theme_id", "set_pos", "set_name", "series", "release_date", "card_count"]
 _SET = ["theme_id", "set_pos"]
@@ -219,7 +219,7 @@ def binder_pages(layout: DataFrame) -> DataFrame:
     start, page_no, capacity = F.col("start"), F.col("page_no"), F.col("capacity")
     first = F.greatest(start, (page_no - 1) * capacity)
     end = F.least(start + F.col("card_count"), page_no * capacity)
-    parts = layout.withColumn("page_no", F.explode(F.sequence(_page_of(start), _last_page()))).select(
+    parts = _on_each_page(layout).select(
         "theme_id", "page_no", "series", (F.col("first_seq") + first - start).alias("seq"), (end - first).alias("cards")
     )
     series_in_order = F.sort_array(F.collect_list(F.struct("seq", "series")))["series"]
@@ -240,6 +240,16 @@ def binder_pages(layout: DataFrame) -> DataFrame:
     )
 
 
+def _on_each_page(layout: DataFrame) -> DataFrame:
+    """Repeat each set for every ``page_no`` that it is on. A huge set is first cut into runs of pages and spread."""
+    run_length, first = hot_group_rows(layout.sparkSession), F.col("first_page")
+    runs = layout.withColumn(
+        "first_page", F.explode(F.sequence(_page_of(F.col("start")), _last_page(), F.lit(run_length)))
+    )
+    pages = F.sequence(first, F.least(first + run_length - 1, _last_page()))
+    return runs.repartition("theme_id", first).withColumn("page_no", F.explode(pages))
+
+
 def page_headers(pages: DataFrame, themes: DataFrame) -> DataFrame:
     """Add the theme's ``title`` to its pages."""
     return lookup(pages, themes.select("theme_id", "title"), ["theme_id"]).withColumn("title", or_empty("title"))
@@ -297,7 +307,8 @@ def binder_moves(checklists: Checklists, page: PageFormat = NINE_POCKETS) -> Dat
         .join(ranked_sets.select("theme_id", "set_rank", "set_key"), ["theme_id", "set_rank"])
     )
     old, new = (_page_and_pocket(F.col(name) + F.col("card_rank") - 1) for name in ("old_start", "new_start"))
-    return rank_cards(checklists.dump_cards, checklists.set_sizes).join(shifts, THEME_SET).select(
+    shifted_cards = checklists.dump_cards.join(staged(shifts), THEME_SET)
+    return rank_cards(shifted_cards, checklists.set_sizes).select(
         "theme_id",
         "set_rank",
         "card_rank",

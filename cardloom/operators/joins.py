@@ -58,7 +58,7 @@ def substring_join(
     initials = haystacks.select("*", F.posexplode(F.split(text, "")).alias("_offset", "_initial"))
     offset, length = F.col("_offset"), F.col("_length")
     pieces = (
-        lookup(initials, lengths, [*keys, "_initial"], "inner")
+        lookup(initials, staged(lengths), [*keys, "_initial"], "inner")
         .withColumn("_length", F.explode("_lengths"))
         .where(offset + length <= F.length(text))
         .select(*haystacks.columns, F.substring(text, offset + 1, length).alias(needle))

@@ -23,6 +23,7 @@ PAGINATIONS = {
     (6, 1, 3): [7, 3],
     (7, 0, 2): [9],
     (7, 1, 0): [8],
+    (3, 130, 2): [9] * 14 + [7, 2],
     (16, 17, 1, 1): [9, 7, 9, 8, 2],
 }
 
