@@ -64,8 +64,8 @@ def variant_accuracy(predictions: DataFrame) -> DataFrame:
 
 def learn_rarity(records: DataFrame) -> DataFrame:
     """Predict each card's rarity, mostly from its printings, its name and its evolution stage."""
-    cards = (
-        card_traits(records).withColumns({"rarity": or_null("rarity"), "prints": F.lower(comma_joined("price_keys"))})
+    cards = card_traits(records).withColumns(
+        {"rarity": or_null("rarity"), "prints": F.lower(comma_joined("price_keys"))}
     )
     contexts = [
         Context(1.5, ["whole_name", "prints"]),

@@ -46,8 +46,8 @@ def predict_by_vote(cases: DataFrame, key: Sequence[str], label: str, contexts:
     counts = checkpointed(members.dropna(subset=["context", "label"]).groupBy("context", "label").count())
     totals = counts.groupBy("context").agg(F.sum("count").alias("labeled"))
     nominee = F.when(F.col("count") / F.col("labeled") >= _MIN_SHARE, F.struct("label", "count"))
-    model = (
-        lookup(counts, totals, ["context"]).groupBy("context", "labeled").agg(F.collect_list(nominee).alias("nominees"))
+    model = lookup(counts, totals, ["context"]).groupBy("context", "labeled").agg(
+        F.collect_list(nominee).alias("nominees")
     )
 
     others = F.col("labeled") - F.isnotnull("label").cast("int")

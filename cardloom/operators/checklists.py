@@ -146,8 +146,8 @@ def theme_totals(cards: DataFrame, themes: DataFrame) -> DataFrame:
 
     The cover counts hand-entered sets but not their cards.
     """
-    dumps = (
-        cards.groupBy("theme_id").agg(F.count("*").alias("dump_cards"), F.count_distinct("set_key").alias("dump_sets"))
+    dumps = cards.groupBy("theme_id").agg(
+        F.count("*").alias("dump_cards"), F.count_distinct("set_key").alias("dump_sets")
     )
     manual = manual_sets(themes).groupBy("theme_id").agg(F.sum("card_count").alias("cards"), F.count("*").alias("sets"))
     totals = dumps.join(manual, "theme_id", "left").select(

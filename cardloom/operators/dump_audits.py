@@ -53,7 +53,9 @@ def set_field_conflicts(cards: DataFrame) -> DataFrame:
     )
     commonest = F.min_by("field_value", F.struct(-F.col("card_rows"), "field_value"))
     disputed = (
-        values.groupBy(*field).agg(commonest.alias("commonest"), F.count("*").alias("values")).where("values > 1")
+        values.groupBy(*field)
+        .agg(commonest.alias("commonest"), F.count("*").alias("values"))
+        .where("values > 1")
     )
     return lookup(values, disputed, field, "inner").select(
         *field,
@@ -90,8 +92,8 @@ def variant_coverage_report(corrected: DataFrame) -> DataFrame:
         "printings": F.sum(F.size("variants")),
     }
     # A card is in many themes. Reducing to cards first keeps the fourfold cube small.
-    per_card = (
-        corrected.groupBy("series", "rarity", *CARD_KEY).agg(*(value.alias(name) for name, value in measures.items()))
+    per_card = corrected.groupBy("series", "rarity", *CARD_KEY).agg(
+        *(value.alias(name) for name, value in measures.items())
     )
     card_rows, *others = (F.sum(name).alias(name) for name in measures)
     level = F.get(F.lit(["series_rarity", "series", "rarity", "all"]), F.grouping_id().cast("int"))

@@ -131,8 +131,8 @@ def vendor_number_styles(products: DataFrame) -> DataFrame:
     def commonest(name: str) -> DataFrame:
         counts = styles.groupBy("set_key", name).agg(F.sum("products").alias("products"))
         preference = F.struct(F.isnull(name), -F.col("products"), name)
-        return (
-            counts.groupBy("set_key").agg(F.sum("products").alias("products"), F.min_by(name, preference).alias(name))
+        return counts.groupBy("set_key").agg(
+            F.sum("products").alias("products"), F.min_by(name, preference).alias(name)
         )
 
     return commonest("pad_width").fillna({"pad_width": 1}).join(commonest("suffix").drop("products"), "set_key")

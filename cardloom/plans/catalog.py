@@ -45,7 +45,7 @@ def upsert_catalog_files(spark: SparkSession, paths: Sequence[str], output: str)
 
 def build_catalog_history(records: DataFrame, output: str) -> DataFrame:
     """Store each card's versions and their periods in ``<output>/history``, and return them."""
-    return write_table(catalog_history(records), f"{output}/history")
+    return write_table(catalog_history(records).sortWithinPartitions("card_id", "version_no"), f"{output}/history")
 
 
 def card_variants_table(spark: SparkSession, output: str) -> MergeTable:

@@ -106,4 +106,5 @@ def export_scripts(checklist_sets: DataFrame, themes: DataFrame, output: str, as
 def build_sheets(checklist_sets: DataFrame, themes: DataFrame, output: str) -> DataFrame:
     """Store the printable rows of stored checklists in ``<output>/sheets``, and return them."""
     sheets = checklist_sheets(documents.stored_sets(checklist_sets), themes)
-    return write_table(sheets, f"{output}/sheets", ["theme_id", "row_no"])
+    # Numbering has already gathered each theme, or cut it into consecutive slices.
+    return write_table(sheets.sortWithinPartitions("theme_id", "row_no"), f"{output}/sheets")

@@ -52,8 +52,8 @@ def _checklists(tables: Tables, output: str) -> None:
 
 def _binders(tables: Tables, output: str) -> None:
     cards = _stored_cards(tables, output).withColumnsRenamed({"set_rank": "set_pos", "card_rank": "card_pos"})
-    sets = (
-        cards.groupBy("theme_id", "set_pos", "set_name", "series", "release_date").agg(F.count("*").alias("card_count"))
+    sets = cards.groupBy("theme_id", "set_pos", "set_name", "series", "release_date").agg(
+        F.count("*").alias("card_count")
     )
     write_binders(sets, cards.withColumn("symbol", symbol_path("set_id")), f"{output}/binders")
 

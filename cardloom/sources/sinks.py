@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardloom.functions.text import quotient
 from cardloom.operators.scans import Groups, shuffle_tasks
 from cardloom.workspace import side_by_side
 
@@ -14,6 +15,8 @@ CRLF = "\r\n"
 FILE_ITEMS_SETTING = "spark.cardloom.itemsPerFile"
 DEFAULT_FILE_ITEMS = 2_000_000
 
+_RUN_LENGTH = 500
+
 # Readers rely on the success marker, which a cluster may have switched off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 # On a local disk Hadoop puts a checksum beside each file, and then refuses a file that was edited by hand.
@@ -21,12 +24,16 @@ _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 
 
 def clustered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Arrange rows for storing: those with the same first column of ``order`` in one file, and each file sorted.
+    """Arrange rows for storing by ``order``, which is an owner, such as the theme, followed by positions.
 
-    Parquet statistics then let a reader of one theme skip nearly everything. Unlike a folder per
-    theme this makes no tiny files, and the rebalancing spreads a huge theme over many.
+    An ordinary theme lies sorted in one file, so Parquet statistics let its reader skip nearly
+    everything. A huge theme is spread in runs of consecutive positions. Unlike a folder per theme,
+    this makes no tiny files.
     """
-    return rows.hint("rebalance", order[0]).sortWithinPartitions(*order)
+    types = dict(rows.dtypes)
+    runs = [quotient(name, _RUN_LENGTH) if types[name] == "bigint" else name for name in order[1:]]
+    spread = rows.withColumn("_run", F.xxhash64(order[0], *runs)).hint("rebalance", "_run")
+    return spread.drop("_run").sortWithinPartitions(*order)
 
 
 def write_table(rows: DataFrame, path: str, order: Sequence[str] = ()) -> DataFrame:
