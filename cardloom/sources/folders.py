@@ -7,29 +7,36 @@ from pyspark.sql import SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path object for a path."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def uri_of(spark: SparkSession, path: str) -> str:
+    """The full address of a path, under which a task finds it without Spark's default file system."""
+    file_system, located = locate(spark, path)
+    return file_system.makeQualified(located).toUri().toASCIIString()
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, sorted; none if it does not exist."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     if not file_system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.getContentSummary(located).getLength()
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    file_system, marker = _locate(spark, f"{folder}/{SUCCESS_MARKER}")
+    file_system, marker = locate(spark, f"{folder}/{SUCCESS_MARKER}")
     return file_system.exists(marker)
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
-    file_system, marker = _locate(spark, f"{folder}/{SUCCESS_MARKER}")
+    file_system, marker = locate(spark, f"{folder}/{SUCCESS_MARKER}")
     file_system.create(marker).close()
