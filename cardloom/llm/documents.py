@@ -14,9 +14,12 @@ KEY_SCHEMA = "doc_no long, text_hash long"
 NO_ID = 2**63 - 1
 
 
-def key_columns(id_column: str = "doc_id", text_column: str = "text") -> list[Column]:
-    number = F.ifnull(F.col(id_column).cast("long"), F.lit(NO_ID))
-    return [number.alias("doc_no"), F.xxhash64(text_column).alias("text_hash")]
+def doc_number(id_column: str = "doc_id") -> Column:
+    return F.ifnull(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("doc_no")
+
+
+def key_columns() -> list[Column]:
+    return [doc_number(), F.xxhash64("text").alias("text_hash")]
 
 
 def id_of(number: str) -> Column:

@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.llm.documents import KEY, key_columns, updated_rows, valid_text, with_findings
+from cardloom.llm.documents import KEY, doc_number, updated_rows, valid_text, with_findings
 from cardloom.llm.html_article import article_text
 from cardloom.llm.html_tree import Page
 from cardloom.llm.runtime import Scratch, prepare_workers
@@ -29,8 +29,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = 4, template_share: floa
     template. Every row stays, whether its id is null or repeated. A column that is already named ``text`` is replaced.
     """
     prepare_workers(pages.sparkSession)
-    number, _ = key_columns("page_id", "html")
-    key = [number, F.xxhash64("url", "html").alias("text_hash")]
+    key = [doc_number("page_id"), F.xxhash64("url", "html").alias("text_hash")]
     outline = F.arrow_udf(_outlines, "article long, subtrees array<long>")(valid_text("html"))
     hosted = pages.select(*key, _host(F.col("url")).alias("host"), "html").where(F.col("host") != "")
     with Scratch(pages.sparkSession) as scratch:

@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 from cardloom.llm.approximate_search import approximate_top_k
 from cardloom.llm.exact_search import exact_top_k
 from cardloom.llm.html_extraction import extract_main_text
+from cardloom.llm.jaccard_join import jaccard_components
+from cardloom.llm.line_dedup import dedup_lines
 from cardloom.llm.packing import pack_documents
 from cardloom.llm.quality import fit_quality_rules, score_quality
+from cardloom.llm.repeated_passages import remove_repeats
+from cardloom.llm.sentence_pieces import decode_pieces, encode_pieces
 from cardloom.llm.token_files import read_token_files, write_token_files
 from cardloom.llm.tokens import TextEncoder, tokenizer_file
 from cardloom.workspace import scratch_folder
@@ -31,6 +35,18 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~is_held_out())
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that copy, or nearly copy, an earlier line of the corpus."""
+    return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group and number of near duplicates, at 85% of their four-word shingles."""
+    return jaccard_components(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85).select(
+        "doc_id", "n_shingles", "component_id", "n_links"
+    )
+
+
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
@@ -44,6 +60,16 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's ids under the 32,000-piece model, and whether they decode to its text."""
+    model_file = tokenizer_file("piece_bpe_32k.model")
+    text_hash = F.xxhash64(F.ifnull("text", F.lit("")))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", text_hash.alias("original"))
+    return decode_pieces(encode_pieces(docs, model_file), model_file).select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), (text_hash == F.col("original")).alias("round_trip")
+    )
+
+
 def exact_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest integer inner products of every 50th embedding, with components in steps of 1/256."""
     in_steps = F.transform("embedding", lambda component: _rounded_down(256 * component.cast("double")))
@@ -65,6 +91,19 @@ def approximate_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate_top_k(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in strings of 400 bytes that occur twice, and a digest of the rest."""
+    cleaned = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_bytes=400)
+    n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
+    return cleaned.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and give each one's place, size and checksum as read back."""
     folder = scratch_folder(spark, "tokens")

@@ -16,7 +16,9 @@ from cardloom.llm.arrays import Ragged, binary_column, list_column, offsets_of,
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_CACHED_WORDS = 600_000
+_CACHED_WORDS, _CACHED_WORD_BYTES = 600_000, 48
+# A use counts this much less with every later batch.
+_FADING = 0.95
 _WORDS_PER_CALL = 256
 
 # The first UTF-8 bytes of all white space beyond ASCII, from U+0085 to U+3000.
@@ -64,10 +66,10 @@ class WordCache:
         ids = pa.concat_arrays([self._ids, list_column(*self._encode(coded.dictionary[known:]))])
         uses = np.bincount(places, minlength=len(ids)).astype(np.float32)
         uses[:known] += self._uses
-        self._words, self._ids, self._uses = coded.dictionary, ids, uses
-        if len(ids) > self._capacity:
-            kept = np.argpartition(-uses, self._capacity)[: self._capacity]
-            self._words, self._ids, self._uses = self._words.take(kept), ids.take(kept), uses[kept] * 0.95
+        kept = np.flatnonzero(pc.binary_length(coded.dictionary).to_numpy() <= _CACHED_WORD_BYTES)
+        if len(kept) > self._capacity:
+            kept = np.sort(kept[np.argpartition(-uses[kept], self._capacity)[: self._capacity]])
+        self._words, self._ids, self._uses = coded.dictionary.take(kept), ids.take(kept), uses[kept] * _FADING
         return unpack_list(ids.take(places))
 
 
