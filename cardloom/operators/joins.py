@@ -1,6 +1,7 @@
-"""Joins that tolerate hot keys and never compare all pairs of a group."""
+"""Joins that tolerate hot keys."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ CROWDED_KEY_SETTING = "spark.cardloom.crowdedKeyRows"
 DEFAULT_CROWDED_KEY_ROWS = 100
 
 _HASH = "_key_hash"
+# Each refinement sets a third of a text aside, so after this many less than a tenth is left to tell texts apart.
+_REFINEMENTS = 6
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -39,7 +42,8 @@ def crowded_key_rows(spark: SparkSession) -> int:
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with too many rows to be listed or paired directly, or ``None`` if there are none."""
     crowded = rows.groupBy(*keys).count().where(F.col("count") > crowded_key_rows(rows.sparkSession)).drop("count")
-    return None if crowded.isEmpty() else staged(crowded)
+    crowded = staged(crowded)
+    return None if crowded.isEmpty() else crowded
 
 
 def substring_join(
@@ -75,46 +79,63 @@ def edit_distance_join(
     A right text is cut into ``max_edits + 1`` segments. At least one of them survives the edits and
     shows in the left text at nearly the same place, so an equi-join on segments misses no pair
     (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011). Pass the smaller table as ``left``.
-    """
-    segments = max_edits + 1
-    segment = F.col("_segment")
 
-    def signature(text: str, right_length: Column, shift: Column | int) -> Column:
-        start = quotient(right_length * segment, segments)
-        size = quotient(right_length * (segment + 1), segments) - start
-        piece = F.substring(text, (start + shift + 1).cast("int"), size.cast("int"))
-        return F.xxhash64(right_length, segment, piece).alias("_signature")
+    Texts are not paired on a crowded segment, such as a common prefix. It is cut out of both, and as all edits must
+    then lie in what is left, that is joined by its own segments in turn.
+    """
 
-    indexed = (
-        right.select(*keys, right_text)
-        .distinct()
-        .withColumn("_segment", F.explode(F.lit(list(range(segments)))))
-        .select(*keys, right_text, signature(right_text, F.length(right_text), 0))
-    )
-    # Some intact segment has no more edits before it than segments before it, and likewise after it.
-    placements = [
-        (index, growth, shift)
-        for index in range(segments)
-        for growth in range(-max_edits, max_edits + 1)
-        for shift in range(-index, index + 1)
-        if abs(growth - shift) <= max_edits - index
-    ]
-    placement_list = F.arrays_zip(*(F.lit(list(values)) for values in zip(*placements)))
-    probes = (
-        left.select(*keys, left_text)
-        .distinct()
-        .select("*", F.inline(placement_list).alias("_segment", "_growth", "_shift"))
-        .select(*keys, left_text, signature(left_text, F.length(left_text) - F.col("_growth"), F.col("_shift")))
-    )
+    def whole(rows: DataFrame, text: str) -> DataFrame:
+        texts = rows.select(*keys, text).distinct()
+        return texts.withColumns({"_rest": F.col(text), "_signature": F.lit(0).cast("long")})
+
+    growths = F.explode(F.lit(list(range(-max_edits, max_edits + 1))))
+    lefts, rights = whole(left, left_text).withColumn("_growth", growths), whole(right, right_text)
+    signature, pairs = ["_signature", *keys], []
+    for level in range(_REFINEMENTS + 1):
+        lefts, rights = _probed_segments(lefts, max_edits), _own_segments(rights, max_edits)
+        can_shrink = F.length("_rest") > max_edits
+        crowded = crowded_keys(rights.where(can_shrink), signature) if level < _REFINEMENTS else None
+        ordinary = rights if crowded is None else lookup(rights, crowded, signature, "left_anti")
+        pairs.append(lefts.join(ordinary.drop("_rest"), signature).select(*keys, left_text, right_text))
+        if crowded is None:
+            break
+        lefts, rights = (staged(lookup(side, crowded, signature, "left_semi").distinct()) for side in (lefts, rights))
     return (
-        probes.join(indexed, ["_signature", *keys])
-        .select(*keys, left_text, right_text)
+        reduce(DataFrame.union, pairs)
         .withColumn("distance", F.levenshtein(left_text, right_text, max_edits).cast("long"))
         .where(F.col("distance") >= 0)
         .distinct()
     )
 
 
+def _own_segments(texts: DataFrame, max_edits: int) -> DataFrame:
+    segments = texts.withColumn("_segment", F.explode(F.lit(list(range(max_edits + 1)))))
+    return _cut_segment(segments, F.length("_rest"), F.lit(0), max_edits + 1).select(*texts.columns)
+
+
+def _probed_segments(texts: DataFrame, max_edits: int) -> DataFrame:
+    """Where the segments of a text that is shorter by ``_growth`` may show.
+
+    Some intact segment has no more edits before it than segments before it, and likewise after it.
+    """
+    places = [(index, shift) for index in range(max_edits + 1) for shift in range(-index, index + 1)]
+    place_list = F.arrays_zip(*(F.lit(list(values)) for values in zip(*places)))
+    growth, shift = F.col("_growth"), F.col("_shift")
+    placed = texts.select("*", F.inline(place_list).alias("_segment", "_shift"))
+    possible = placed.where(F.abs(growth - shift) <= max_edits - F.col("_segment"))
+    return _cut_segment(possible, F.length("_rest") - growth, shift, max_edits + 1).select(*texts.columns)
+
+
+def _cut_segment(texts: DataFrame, length: Column, shift: Column, segments: int) -> DataFrame:
+    """Move a ``_segment`` of a text of ``length`` from ``_rest`` into ``_signature``."""
+    segment = F.col("_segment")
+    start, stop = ((quotient(length * border, segments) + shift).cast("int") for border in (segment, segment + 1))
+    return texts.withColumns({
+        "_signature": F.xxhash64("_signature", length, segment, F.substring("_rest", start + 1, stop - start)),
+        "_rest": F.concat(F.left("_rest", start), F.substr("_rest", stop + 1)),
+    })
+
+
 def count_shared(pairs: DataFrame, left: DataFrame, right: DataFrame, item: Sequence[str]) -> DataFrame:
     """Add to distinct candidate ``pairs`` of sets the number of items in both (``shared``), if there are any.
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.text import or_zero
 from cardloom.operators.joins import count_shared, crowded_keys, lookup
-from cardloom.operators.scans import Groups, shuffle_tasks, top_rows
+from cardloom.operators.scans import Groups, top_rows
+from cardloom.operators.set_tiles import Sets, best_partners, tiled_overlaps
 from cardloom.operators.theme_sets import one_per_twin_group, rarest_first, twins
 from cardloom.workspace import checkpointed, staged
 
@@ -59,9 +60,7 @@ class _CrowdedCards:
         self.twin_of = twin_rows.drop("size")
         self.other_twin_of = self.twin_of.toDF("other_theme_id", "other_twin")
         ranked = rarest_first(one_per_twin_group(self.members, twin_rows), Groups.of(self.members, "theme_id"))
-        # These rows multiply in the joins below, so they are spread however few they are.
-        spread = ranked.withColumnRenamed("theme_id", "twin").repartition(shuffle_tasks(members.sparkSession))
-        self.twin_cards = checkpointed(spread)
+        self.twin_cards = staged(ranked.withColumnRenamed("theme_id", "twin"))
 
     def contenders(self, ordinary: DataFrame) -> DataFrame:
         """Complete the counts of ``ordinary`` cards, for every pair that can be among the best."""
@@ -84,7 +83,8 @@ class _CrowdedCards:
         """The partners that could displace one found ``so_far`` with crowded cards alone.
 
         One card is never enough, as ties go to the first holders. A challenger has to reach the count
-        of the last partner found, and so must hold one of the theme's rarer crowded cards.
+        of the last partner found, and so must hold one of the theme's rarer crowded cards. Where many do, they
+        are compared in tiles, which give up only each theme's best.
         """
         bars = (
             self.twin_of.join(so_far.where(F.col("rank") == self.partners), "theme_id", "left")
@@ -92,7 +92,10 @@ class _CrowdedCards:
             .agg(F.min(F.greatest("shared", F.lit(2))).alias("bar"))
         )
         rarer_cards = lookup(self.twin_cards, bars, ["twin"]).where("place <= size - bar + 1")
-        counted = self._count(rarer_cards.join(self._other_cards, "card"))
+        cards = self.twin_cards.select("twin", "card")
+        own = Sets.of(cards, rarer_cards.select("twin", "card", "bar"))
+        others = Sets.of(cards, cards.withColumn("need", F.lit(0)))
+        counted = tiled_overlaps(own, others, best_partners(self.partners + 1)).toDF(*_TWINS, "shared")
         first_twins = top_rows(self.other_twin_of, ["other_twin"], ["other_theme_id"], self.partners + 1, "rank")
         best = _best_partners(lookup(counted, first_twins.drop("rank"), ["other_twin"]), "twin", self.partners + 1)
         pairs = lookup(self.twin_of, best, ["twin"], "inner")

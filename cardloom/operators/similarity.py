@@ -1,28 +1,37 @@
-"""Themes with nearly the same cards, found exactly and without comparing all pairs.
+"""Themes with nearly the same cards, found exactly.
 
 Similarity is the share of two themes' cards that both have. Put all cards in one order, rarest
 first. Two similar themes must then share several of their first cards, so only these prefixes
 are joined, and the few surviving pairs are counted in full (Xiao, Wang, Lin and Yu, WWW 2008;
 Wang, Li and Feng, SIGMOD 2012). The cards that most themes have come last and stay out of the join.
+
+Themes are never paired on a card that is crowded even among prefixes. Such dense themes are compared in tiles: near
+duplicates only where they agree in whole parts of the card list, and families only until they are connected.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.functions.text import quotient
+from cardloom.operators import set_tiles
 from cardloom.operators.graphs import connected_components
-from cardloom.operators.joins import count_shared, crowded_keys, lookup
+from cardloom.operators.joins import count_shared, crowded_key_rows, crowded_keys, lookup
 from cardloom.operators.scans import Groups
+from cardloom.operators.set_tiles import Sets, sets_per_block, spanning_pairs, tiled_overlaps
 from cardloom.operators.theme_sets import one_per_twin_group, rarest_first, twins
-from cardloom.workspace import checkpointed
+from cardloom.workspace import checkpointed, staged
 
 # Prefixes are made longer by this share of the overlap needed, and must then share as many cards.
 # That rules out nearly all pairs that met by chance.
 _PREFIX_MARGIN = Fraction(1, 10)
 
+# A bundle of cards has this many parts, and a signature is made of this many of them.
+_PARTS, _SIGNED_PARTS = 8, 3
+
 _PAIR = ["small", "large", "small_size", "large_size"]
 
 
@@ -32,11 +41,15 @@ def _ceil(share: Fraction, size: str) -> Column:
 
 @dataclass(frozen=True)
 class _PrefixIndex:
-    """The prefixes of one theme per twin group, for a given similarity threshold."""
+    """The prefixes of one theme per twin group, for a given similarity threshold.
+
+    ``dense`` holds the entries for crowded cards, if there are any, and ``prefixes`` all others.
+    """
 
     members: DataFrame
     twins: DataFrame
     prefixes: DataFrame
+    dense: DataFrame | None
     threshold: Fraction
 
     @classmethod
@@ -54,56 +67,96 @@ class _PrefixIndex:
         prefixes = ranked.where(in_prefix(threshold) & (F.col("holders") > 1)).select(
             "card", "theme_id", "size", in_prefix(2 * threshold / (1 + threshold)).alias("in_short_prefix")
         )
-        return cls(members, twin_rows, checkpointed(prefixes), threshold)
-
-    @property
-    def smaller_sides(self) -> DataFrame:
-        return self.prefixes.where("in_short_prefix").drop("in_short_prefix").toDF("card", "small", "small_size")
-
-    @property
-    def larger_sides(self) -> DataFrame:
-        return self.prefixes.drop("in_short_prefix").toDF("card", "large", "large_size")
-
-    def similar_pairs(self, meetings: DataFrame | None = None) -> DataFrame:
-        """The similar pairs among ``meetings``, which have a row for each prefix card that two themes share."""
-        if meetings is None:
-            meetings = self.smaller_sides.join(self.larger_sides, "card")
+        prefixes = checkpointed(prefixes)
+        crowded = crowded_keys(prefixes, ["card"])
+        if crowded is None:
+            return cls(members, twin_rows, prefixes, None, threshold)
+        dense = staged(lookup(prefixes, crowded, ["card"], "left_semi"))
+        return cls(members, twin_rows, lookup(prefixes, crowded, ["card"], "left_anti"), dense, threshold)
+
+    def ordinary_pairs(self) -> DataFrame:
+        """Similar pairs with the cards ``shared``: all whose prefixes have no crowded card in common."""
+        smaller = self.prefixes.where("in_short_prefix").drop("in_short_prefix").toDF("card", "small", "small_size")
+        meetings = smaller.join(self.prefixes.drop("in_short_prefix").toDF("card", "large", "large_size"), "card")
         in_order = F.struct("small_size", "small") < F.struct("large_size", "large")
         comparable = F.col("small_size") >= _ceil(self.threshold, "large_size")
-        counted = meetings.where(in_order & comparable).groupBy(*_PAIR).count()
-        return self.verify(counted.where(F.col("count") >= _ceil(self.threshold * _PREFIX_MARGIN, "small_size")))
+        met = meetings.where(in_order & comparable).groupBy(*_PAIR).count()
+        pairs = met.where(F.col("count") >= _ceil(self.threshold * _PREFIX_MARGIN, "small_size")).select(*_PAIR)
 
-    def verify(self, pairs: DataFrame) -> DataFrame:
-        """Keep those of distinct pairs that reach the threshold, with ``shared`` and ``similarity``."""
         sides = (self.members.withColumnRenamed("theme_id", name) for name in ("small", "large"))
-        counted = count_shared(pairs.select(*_PAIR), *sides, ["card"])
-        shared = F.col("shared")
-        union = F.col("small_size") + F.col("large_size") - shared
-        reached = shared * self.threshold.denominator >= union * self.threshold.numerator
-        return counted.where(reached).select("small", "large", "shared", (shared / union).alias("similarity"))
+        union = F.col("small_size") + F.col("large_size") - F.col("shared")
+        reached = F.col("shared") * self.threshold.denominator >= union * self.threshold.numerator
+        return count_shared(pairs, *sides, ["card"]).where(reached).select("small", "large", "shared")
+
+    def sets(self, probes: DataFrame, signature: Column, *family: str) -> Sets:
+        """Themes as one side of a comparison in tiles. Two needs add up to the overlap that the threshold asks for."""
+        need = F.col("size") * float(self.threshold / (1 + self.threshold))
+        return Sets.of(self.members.select("theme_id", "card"), probes.select("theme_id", signature, need, *family))
 
 
 def near_duplicate_themes(members: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Every pair of themes that is at least this similar, the lesser id first."""
     index = _PrefixIndex.build(members, min_similarity)
-    identical = index.twins.where("theme_id != twin").select("twin", "size").distinct()
-    pairs = index.similar_pairs().union(identical.select("twin", "twin", "size", F.lit(1.0)))
+    pairs = index.ordinary_pairs()
+    if index.dense is not None:
+        signed = index.sets(staged(_part_signatures(index)), F.col("signature"))
+        found = pairs.union(tiled_overlaps(signed, signed)).where("small != large")
+        pairs = found.select(F.least("small", "large"), F.greatest("small", "large"), "shared").distinct().toDF(*pairs.columns)
+    pairs = pairs.union(index.twins.where("theme_id != twin").select("twin", "twin", "size").distinct())
     for side, theme in (("small", "one"), ("large", "other")):
         # Spreading the pairs first keeps the pairs of a large twin group out of a single task.
-        pairs = lookup(pairs.hint("rebalance"), index.twins.drop("size").toDF(theme, side), [side], "inner")
+        pairs = lookup(pairs.hint("rebalance"), index.twins.toDF(theme, side, f"{side}_size"), [side], "inner")
     return pairs.where("small != large OR one < other").select(
         F.least("one", "other").alias("theme_a"),
         F.greatest("one", "other").alias("theme_b"),
         F.col("shared").alias("shared_cards"),
-        "similarity",
+        (F.col("shared") / (F.col("small_size") + F.col("large_size") - F.col("shared"))).alias("similarity"),
     )
 
 
+def _part_signatures(index: _PrefixIndex) -> DataFrame:
+    """Signatures of the dense themes, of which similar ones share at least one (Arasu et al., VLDB 2006).
+
+    Cards are dealt into so many bundles that two similar themes differ by at most five cards in one of them. Of that
+    bundle's eight parts, three are then equal, and any three parts together make a signature. The number of bundles
+    follows the smaller theme's size in coarse steps, and a theme is signed for each step that a partner could have.
+    """
+    threshold, size = index.threshold, F.col("size")
+
+    def step(smaller_size: Column) -> Column:
+        differences = quotient(smaller_size * (threshold.denominator - threshold.numerator), threshold.numerator)
+        return F.ceil(2 * F.log2(quotient(differences, _PARTS - _SIGNED_PARTS + 1) + 1))
+
+    steps = F.sequence(step(_ceil(threshold, "size")), step(size))
+    bundle_counts = F.array_distinct(F.transform(steps, lambda number: F.ceil(F.pow(2, number / 2))))
+    themes = index.dense.where(size <= set_tiles.LISTED_ITEMS).select("theme_id", "size").distinct()
+    themes = themes.withColumn("bundles", F.explode(bundle_counts))
+
+    place, content = F.pmod(F.xxhash64("card"), F.col("bundles") * _PARTS), F.xxhash64(F.lit(1), "card")
+    parts = [f"part_{number}" for number in range(_PARTS)]
+    filled = (
+        lookup(index.members, themes, ["theme_id"], "inner")
+        .groupBy("theme_id", "bundles", quotient(place, _PARTS).alias("bundle"))
+        .agg(*(F.bit_xor(F.when(place % _PARTS == number, content)).alias(part) for number, part in enumerate(parts)))
+    )
+    signatures = [
+        F.xxhash64("bundles", "bundle", F.lit(number), *chosen)
+        for number, chosen in enumerate(combinations(parts, _SIGNED_PARTS))
+    ]
+    signed = (
+        themes.withColumn("bundle", F.explode(F.sequence(F.lit(0), F.col("bundles") - 1)))
+        .join(filled, ["theme_id", "bundles", "bundle"], "left")
+        .select("theme_id", "size", F.explode(F.array(*signatures)).alias("signature"))
+    )
+    # The few themes that are too large for this, and all that could be like them, are known by their prefix cards.
+    huge = index.dense.where(size * threshold.denominator >= set_tiles.LISTED_ITEMS * threshold.numerator)
+    return signed.union(huge.select("theme_id", "size", F.xxhash64("card")))
+
+
 def theme_families(members: DataFrame, min_similarity: float = 0.5) -> DataFrame:
     """Group the themes that are connected by chains of similar pairs. A family is named by its least theme."""
     index = _PrefixIndex.build(members, min_similarity)
-    crowded = crowded_keys(index.prefixes, ["card"])
-    links = index.similar_pairs() if crowded is None else _spanning_links(index, crowded)
+    links = index.ordinary_pairs() if index.dense is None else _spanning_links(index)
     families = checkpointed(_families(index.twins, "twin", links).select("theme_id", "family_id"))
     sizes = families.groupBy("family_id").agg(F.count("*").alias("family_size"))
     family_members = lookup(members, families, ["theme_id"])
@@ -118,21 +171,26 @@ def _families(rows: DataFrame, theme: str, links: DataFrame) -> DataFrame:
     return lookup(rows, components, [theme]).withColumn("family_id", F.ifnull("family_id", theme))
 
 
-def _spanning_links(index: _PrefixIndex, crowded: DataFrame) -> DataFrame:
+def _spanning_links(index: _PrefixIndex) -> DataFrame:
     """Enough links to connect every family, when a large cluster of variations would have too many.
 
-    Each theme is first tried against one anchor theme per crowded prefix card, which joins up most
-    of such a cluster. After that only themes of different families need to be compared.
+    The dense themes are first dealt twice into single tiles, each time by another of their crowded cards. That takes
+    a fixed amount of work per theme and joins up most of such a cluster. After that, two themes of one large family
+    need not be compared.
     """
-    in_crowds = lookup(index.larger_sides, crowded, ["card"], "left_semi")
-    anchors = in_crowds.groupBy("card").agg(F.min(F.struct("large", "large_size")).alias("anchor"))
-    tried = lookup(index.smaller_sides, anchors.select("card", "anchor.*"), ["card"], "inner")
-    anchored = checkpointed(index.verify(tried.select(*_PAIR).distinct()))
-
-    themes = index.prefixes.select("theme_id").distinct()
-    family_of = checkpointed(_families(themes, "theme_id", anchored).select("theme_id", "family_id"))
-    smaller = lookup(index.smaller_sides, family_of.toDF("small", "own_family"), ["small"])
-    larger = lookup(index.larger_sides, family_of.toDF("large", "family_id"), ["large"])
-    families_with_card = larger.select("card", "family_id").distinct()
-    other_families = smaller.join(families_with_card, "card").where("own_family != family_id")
-    return anchored.union(index.similar_pairs(other_families.join(larger, ["card", "family_id"])))
+    lots = index.dense.withColumn("deal", F.explode(F.lit([0, 1]))).groupBy("theme_id", "size", "deal").agg(
+        F.min(F.xxhash64("deal", "card")).alias("lot")
+    )
+    tiles = lots.groupBy("lot").agg(F.ceil(F.count("*") / sets_per_block(lots)).alias("tiles"))
+    dealt = staged(lookup(lots, tiles, ["lot"]))
+    tile = F.xxhash64("lot", F.pmod(F.xxhash64("lot", "theme_id"), "tiles"))
+    first, second = (index.sets(dealt.where(F.col("deal") == deal), tile) for deal in (0, 1))
+    early = index.ordinary_pairs().union(tiled_overlaps(first, first, spanning_pairs))
+    early = staged(early.union(tiled_overlaps(second, second, spanning_pairs)))
+
+    family_of = staged(_families(dealt.where("deal = 0").select("theme_id"), "theme_id", early))
+    sizes = family_of.groupBy("family_id").count()
+    large = F.when(F.col("count") > crowded_key_rows(sizes.sparkSession), F.col("family_id")).alias("family")
+    dense = lookup(index.dense, lookup(family_of, sizes, ["family_id"]).select("theme_id", large), ["theme_id"])
+    smaller, larger = (index.sets(side, F.col("card"), "family") for side in (dense.where("in_short_prefix"), dense))
+    return early.union(tiled_overlaps(smaller, larger, spanning_pairs))

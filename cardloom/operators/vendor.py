@@ -8,7 +8,7 @@ from cardloom.functions.text import first_word, folded, quotient, trim_white_spa
 from cardloom.functions.vocabulary import Vocabulary
 from cardloom.operators.cards import CARD_KEY
 from cardloom.operators.catalog import RECORD_ORDER, current_records
-from cardloom.operators.joins import count_shared, edit_distance_join, lookup
+from cardloom.operators.joins import count_shared, crowded_key_rows, edit_distance_join, lookup
 from cardloom.operators.matching import (
     MATCH_KEY,
     PRODUCT,
@@ -20,6 +20,7 @@ from cardloom.operators.matching import (
 )
 from cardloom.operators.orders import code_per_set
 from cardloom.operators.scans import Groups, first_row, row_number, top_rows
+from cardloom.operators.set_tiles import Sets, best_partners, tiled_overlaps
 from cardloom.operators.variants import corrected_variants
 from cardloom.workspace import checkpointed, staged
 
@@ -144,6 +145,7 @@ def suggest_set_aliases(records: DataFrame, vendor_products: DataFrame, set_alia
     A clue is a card number with the first word of a name. A catalog set qualifies if the vendor set
     has at least two and at least half of its clues. A set that needs ``n`` clues must then match one
     besides its ``n - 1`` commonest, so the commonest clues, which would pair most sets, are never joined.
+    Where even the rarer clues are crowded, their sets are compared in tiles instead of pair by pair.
     """
     dropped = checkpointed(
         lookup(vendor_rows(vendor_products), alias_targets(set_aliases), ["vendor_set"], "left_anti")
@@ -164,9 +166,9 @@ def suggest_set_aliases(records: DataFrame, vendor_products: DataFrame, set_alia
     )
     on_sale = lookup(catalog_clues.dropna(subset="vendor_sets"), hopeful, ["set_key"], "inner")
     ranked = Groups.of(catalog_clues, "set_key").scan(on_sale, [-F.col("vendor_sets"), *_CLUE], commonness=row_number())
-    pairs = ranked.where("commonness >= needed").join(vendor_clues, _CLUE).select("vendor_set", "set_key", "needed")
-    qualified = count_shared(pairs.distinct(), catalog_clues.select("set_key", *_CLUE), vendor_clues, _CLUE)
-    best = first_row(qualified.where("shared >= needed"), ["vendor_set"], [-F.col("shared"), "set_key"])
+    probes = staged(ranked.where("commonness >= needed"))
+    qualified = _qualified_sets(probes, catalog_clues.select("set_key", *_CLUE), vendor_clues)
+    best = first_row(qualified, ["vendor_set"], [-F.col("shared"), "set_key"])
     return (
         dropped.groupBy("vendor_set")
         .agg(F.count("*").alias("products"))
@@ -175,6 +177,26 @@ def suggest_set_aliases(records: DataFrame, vendor_products: DataFrame, set_alia
     )
 
 
+def _qualified_sets(probes: DataFrame, catalog_clues: DataFrame, vendor_clues: DataFrame) -> DataFrame:
+    """Pairs of ``vendor_set`` and ``set_key`` with enough clues ``shared``, among them each vendor set's best."""
+    holders = probes.groupBy(*_CLUE).agg((F.count("*") + F.max("vendor_sets")).alias("holders"))
+    crowded = staged(holders.where(F.col("holders") > crowded_key_rows(probes.sparkSession)))
+    pairs = lookup(probes, crowded, _CLUE, "left_anti").join(vendor_clues, _CLUE).select("vendor_set", "set_key", "needed")
+    counted = count_shared(pairs.distinct(), catalog_clues, vendor_clues, _CLUE)
+    qualified = counted.where("shared >= needed").drop("needed")
+    if crowded.isEmpty():
+        return qualified
+    clue = F.to_json(F.array(*_CLUE))
+    vendor = Sets.of(
+        vendor_clues.select("vendor_set", clue),
+        lookup(vendor_clues, crowded, _CLUE, "left_semi").select("vendor_set", clue, F.lit(0)),
+    )
+    catalog = Sets.of(
+        catalog_clues.select("set_key", clue), lookup(probes, crowded, _CLUE, "left_semi").select("set_key", clue, "needed")
+    )
+    return qualified.union(tiled_overlaps(vendor, catalog, best_partners(1)))
+
+
 def suggest_products(cards: DataFrame, products: DataFrame, max_edits: int = 2, suggestions: int = 3) -> DataFrame:
     """For projected cards without a product under their number, the set's products with the closest names."""
     options = checkpointed(

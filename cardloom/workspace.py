@@ -1,17 +1,42 @@
-"""Computing intermediate results. They go to a shared folder, so that they outlive any executor."""
+"""What jobs need from the cluster. Intermediate results go to a shared folder, so that they outlive any executor."""
 
 import re
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 FOLDER_SETTING = "spark.checkpoint.dir"
 
+_ARCHIVE = "cardloom-library.zip"
+_SHIPPING = threading.Lock()
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 * 2**20
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library to the executors, and keep Arrow batches small unless the session has chosen their size.
+
+    A task's NumPy arrays may take ten times the bytes of the batch that it works on.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _SHIPPING:
+        if package.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            archive = Path(tempfile.mkdtemp(dir=SparkFiles.getRootDirectory()), _ARCHIVE)
+            with zipfile.ZipFile(archive, "w") as files:
+                for module in package.rglob("*.py"):
+                    files.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+            context.addPyFile(str(archive))
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``. Only a local session may do without."""

@@ -4,6 +4,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from cardloom.operators import joins
 from cardloom.operators.joins import edit_distance_join, lookup, substring_join
 from tests.support import tuples
 
@@ -54,8 +55,9 @@ def test_substring_join_finds_exactly_the_contained_needles(spark):
     ]
 
 
-@pytest.mark.parametrize("max_edits", [0, 1, 2, 3])
-def test_edit_distance_join_misses_no_pair(spark, max_edits):
+@pytest.mark.parametrize(("session", "max_edits"), [*(("spark", edits) for edits in range(4)), ("skewed_spark", 2)])
+def test_edit_distance_join_misses_no_pair(request, session, max_edits):
+    spark = request.getfixturevalue(session)
     left, right = random_texts(3, 200, 8), random_texts(4, 300, 8)
     found = edit_distance_join(
         keyed(spark, left, "one"), "one", keyed(spark, right, "other"), "other", ["key"], max_edits
@@ -64,3 +66,15 @@ def test_edit_distance_join_misses_no_pair(spark, max_edits):
         (key, one, other, edits(one, other)) for key, one in left for other_key, other in right if key == other_key
     ]
     assert tuples(found) == [pair for pair in pairs if pair[-1] <= max_edits]
+
+
+def test_names_with_a_common_prefix_are_not_all_paired(spark, monkeypatch):
+    rng = random.Random(5)
+    left, right = ([(0, "zibbet " + "".join(rng.choices("abcdefghijklmnop", k=8))) for _ in range(400)] for _ in range(2))
+    right.append((0, left[0][1][:-1] + "zz"))
+    sides = keyed(spark, left, "one"), "one", keyed(spark, right, "other"), "other"
+    # With every candidate passing, the result shows how many there were.
+    monkeypatch.setattr(joins.F, "levenshtein", lambda *_: F.lit(0))
+    candidates = tuples(edit_distance_join(*sides, ["key"], 2), "one", "other")
+    assert (left[0][1], right[-1][1]) in candidates
+    assert len(candidates) < len(left) * len(right) / 5

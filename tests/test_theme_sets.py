@@ -4,9 +4,9 @@ import random
 
 import pytest
 
-from cardloom.operators import cover
-from cardloom.queries import themes, themes_sql
-from tests.support import assert_same_rows, dump, make_tables, raw_card, run_ahead, run_sql, tuples
+from cardloom.operators import cover, set_tiles
+from cardloom.queries import themes, themes_sql, vendor, vendor_sql
+from tests.support import assert_same_rows, day, dump, make_tables, raw_card, run_ahead, run_sql, tuples
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +42,66 @@ def test_results_equal_a_comparison_of_all_pairs(results, crowded_dir, name, lim
     assert_same_rows(results(name=name, limits=limits), run_sql(crowded_dir, getattr(themes_sql, name.upper())))
 
 
+@pytest.fixture
+def tile_sizes(tmp_path, monkeypatch):
+    """A function that returns how many pairs each tile compared since it was last called."""
+    compare, log, seen = set_tiles._compare, tmp_path / "tiles", set()
+    log.mkdir()
+
+    def logged(tile, choose):
+        left = sum(tile["is_left"].to_pylist())
+        (log / f"{left * (len(tile) - left)}-{tile['left_block'][0]}-{tile['right_block'][0]}").touch()
+        return compare(tile, choose)
+
+    def since_last_call() -> list[int]:
+        new = set(log.iterdir()) - seen
+        seen.update(new)
+        return [int(entry.name.partition("-")[0]) for entry in new]
+
+    monkeypatch.setattr(set_tiles, "_compare", logged)
+    return since_last_call
+
+
+@pytest.mark.parametrize(
+    ("name", "share_compared", "growth"),
+    [("near_duplicate_themes", 0.02, 4), ("theme_families", 0.3, 3), ("theme_overlap", 1, 4.1)],
+)
+def test_dense_themes_are_compared_in_bounded_tiles(spark, tmp_path, tile_sizes, name, share_compared, growth):
+    rng, compared = random.Random(3), []
+    for count in (800, 1_600):
+        card_sets = [rng.sample(range(40), 20) for _ in range(count - 2)]
+        card_sets += [card_sets[0][:16], [*card_sets[1][:18], 40, 41]]
+        rows = [row for index, cards in enumerate(card_sets) for row in dump(f"t{index}", *(raw_card(str(card)) for card in cards))]
+        folder = make_tables(spark, tmp_path / str(count), dump_cards=rows).folder
+        assert_same_rows(getattr(themes, name)(spark, folder), run_sql(folder, getattr(themes_sql, name.upper())))
+        tiles = tile_sizes()
+        assert max(tiles) <= 300**2
+        compared.append(sum(tiles))
+    assert compared[1] <= min(share_compared * 1_600**2, growth * compared[0])
+
+
+@pytest.mark.parametrize("name", ["theme_overlap", "near_duplicate_themes"])
+def test_themes_too_large_for_a_tile_are_counted_card_by_card(skewed_spark, crowded_dir, monkeypatch, name):
+    monkeypatch.setattr(set_tiles, "LISTED_ITEMS", 12)
+    assert_same_rows(getattr(themes, name)(skewed_spark, crowded_dir), run_sql(crowded_dir, getattr(themes_sql, name.upper())))
+
+
+def test_sets_with_shared_clues_get_their_aliases_from_tiles(spark, tmp_path, tile_sizes):
+    rng = random.Random(4)
+    clues = [(index, str(number)) for index in range(600) for number in rng.sample(range(40), 12)]
+    records = [
+        {"record_id": row, "fetched_at": day(0), "card_id": str(row), **raw_card(number, set_id=f"s{index}")}
+        for row, (index, number) in enumerate(clues[:3_600])
+    ]
+    products = [
+        {"set_name": f"V{index}", "product_name": "Zibbet", "number_raw": number, "pulled_at": day(0)}
+        for index, number in clues[3_600:]
+    ]
+    folder = make_tables(spark, tmp_path, catalog_cards=records, vendor_products=products).folder
+    assert_same_rows(vendor.suggest_set_aliases(spark, folder), run_sql(folder, vendor_sql.SUGGEST_SET_ALIASES))
+    assert len(tile_sizes()) > 1
+
+
 def test_the_cover_stays_exact_when_the_shortlist_has_to_shrink(spark, crowded_dir, monkeypatch):
     monkeypatch.setattr(cover, "_MAX_COMBINATIONS", 60)
     assert_same_rows(themes.theme_cover(spark, crowded_dir), run_sql(crowded_dir, themes_sql.THEME_COVER))
