@@ -7,15 +7,18 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardloom import queries
 from cardloom.operators.binders import COMMON_FORMATS, NINE_POCKETS
-from cardloom.plans import binders, catalog, checklists, ingest, kits, orders, predictions
+from cardloom.plans import binders, catalog, checklists, ingest, kits, orders, predictions, publishing
 from cardloom.queries.inputs import today
 from cardloom.session import build_session
 from cardloom.sources.dumps import read_dump_folder
+from cardloom.sources.folders import list_folder
+from cardloom.sources.json_documents import read_json_documents
 from cardloom.sources.script_reader import cards_from_lines
 from cardloom.sources.sinks import write_table
 from cardloom.sources.tables import Tables
@@ -50,15 +53,13 @@ _OPTIONS = {
     "--market-field": {"default": "market", "help": "the field of a dump card that holds its prices"},
     "--scripts": {"metavar": "FOLDER", "help": "read one script folder per theme instead of the table checklist_lines"},
     "--stored": {
-        "metavar": "FOLDER", "help": "read the output of 'nest' or 'import-scripts' instead of checklist_sets"
+        "metavar": "FOLDER", "help": "read the output of 'nest', 'import-scripts' or 'generate', not checklist_sets"
     },
     "--vendor-csv": {"metavar": "PATH", "help": "read the CSV export instead of the table vendor_products"},
     "--as-of": {"type": datetime.date.fromisoformat, "help": "the date to stamp on documents (default: today)"},
     "--theme": {"action": "append", "help": "build only this theme; may be repeated"},
     "--pockets": {"type": int, "choices": list(_PAGES), "default": NINE_POCKETS.capacity},
-    "--order-files": {"action": "store_true", "help": "also write each theme's order list as a text file"},
     "--strict": {"action": "store_true", "help": "fail on bad input instead of only reporting it"},
-    "--since": {"type": _utc_time, "required": True, "help": "when the table was last brought up to date"},
     "--files-per-batch": {"type": int, "help": "the most input files in one micro-batch"},
     "csv": {"help": "the export file, or a folder of them"},
     "batches": {"nargs": "+", "help": "Parquet paths of fetched records; a path that is in already is skipped"},
@@ -89,13 +90,15 @@ class Run:
         folder = self.options.scripts
         return read_theme_lines(self.tables.spark, folder) if folder else self.tables["checklist_lines"]
 
-    def stored_sets(self) -> DataFrame:
-        folder = self.options.stored
-        return self.tables.spark.read.parquet(f"{folder}/sets") if folder else self.tables["checklist_sets"]
-
-    def stored_texts(self) -> DataFrame:
-        folder = self.options.stored
-        return self.tables.spark.read.parquet(f"{folder}/covers") if folder else self.tables["themes"]
+    @cached_property
+    def stored(self) -> tuple[DataFrame, DataFrame]:
+        """The sets of stored checklists, and the texts of their themes."""
+        spark, folder = self.tables.spark, self.options.stored
+        if not folder:
+            return self.tables["checklist_sets"], self.tables["themes"]
+        if "sets" in list_folder(spark, folder):
+            return spark.read.parquet(f"{folder}/sets"), spark.read.parquet(f"{folder}/covers")
+        return read_json_documents(spark, f"{folder}/documents")
 
     def vendor_tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         path = self.options.vendor_csv
@@ -114,6 +117,13 @@ class Job:
 
 
 JOBS = {
+    "publish": Job(
+        "turn JSON dumps into documents, scripts, sheets, binders and order lists",
+        ["--dumps", "--market-field", "--as-of"],
+        lambda run: publishing.publish_collections(
+            run.dump_files(), run.tables, run.output, run.as_of, run.options.market_field
+        ),
+    ),
     "checklists": Job(
         "store each theme's cards in collecting order",
         ["--theme"],
@@ -134,12 +144,12 @@ JOBS = {
     "sheets": Job(
         "store the printable rows of stored checklists",
         ["--stored"],
-        lambda run: checklists.build_sheets(run.stored_sets(), run.stored_texts(), run.output),
+        lambda run: checklists.build_sheets(*run.stored, run.output),
     ),
     "export-scripts": Job(
         "write stored checklists as scripts",
         ["--stored", "--as-of"],
-        lambda run: checklists.export_scripts(run.stored_sets(), run.stored_texts(), run.output, run.as_of),
+        lambda run: checklists.export_scripts(*run.stored, run.output, run.as_of),
     ),
     "import-scripts": Job(
         "store scripts as nested sets and covers",
@@ -149,7 +159,7 @@ JOBS = {
     "binders": Job(
         "lay out stored checklists in binder pages",
         ["--stored", "--pockets"],
-        lambda run: binders.build_binders(run.stored_sets(), run.output, _PAGES[run.options.pockets]),
+        lambda run: binders.build_binders(run.stored[0], run.output, _PAGES[run.options.pockets]),
     ),
     "orders": Job(
         "write one order list per checklist script",
@@ -165,19 +175,29 @@ JOBS = {
         "store each collector's order for the cards they lack",
         ["--stored", "--vendor-csv"],
         lambda run: orders.build_missing_card_lists(
-            run.tables["box_marks"], run.stored_sets(), *run.vendor_tables(), run.output
+            run.tables["box_marks"], run.stored[0], *run.vendor_tables(), run.output
         ),
     ),
     "kits": Job(
         "make checklists, binders and order lists in one restartable run",
-        ["--order-files"],
-        lambda run: kits.build_collector_kits(run.tables, run.output, run.options.order_files),
+        [],
+        lambda run: kits.build_collector_kits(run.tables, run.output),
     ),
     "load-dumps": Job(
         "store the cards of JSON dumps",
         ["--dumps", "--market-field", "--strict"],
         lambda run: ingest.load_card_dumps(run.dump_files(), run.output, run.options.strict, run.options.market_field),
     ),
+    "profile-dumps": Job(
+        "list the fields that JSON dumps have, and warn of prices that are not read",
+        ["--dumps", "--market-field"],
+        lambda run: ingest.profile_dumps(run.dump_files(), run.output, run.options.market_field),
+    ),
+    "export-dumps": Job(
+        "write a JSON dump from the catalog for each theme that has rules",
+        [],
+        lambda run: catalog.export_theme_dumps(run.tables["catalog_cards"], run.tables["themes"], run.output),
+    ),
     "load-vendor": Job(
         "store the distinct products of the vendor's CSV export",
         ["csv"],
@@ -209,9 +229,9 @@ JOBS = {
         lambda run: catalog.store_card_variants(run.tables, run.output),
     ),
     "refresh-variants": Job(
-        "merge newly edited corrections into the stored variants",
-        ["--since"],
-        lambda run: catalog.refresh_card_variants(run.tables, run.output, run.options.since),
+        "merge added, edited and deleted corrections into the stored variants",
+        [],
+        lambda run: catalog.refresh_card_variants(run.tables, run.output),
     ),
     "predict-variants": Job(
         "learn the variants of cards without prices",
@@ -220,8 +240,10 @@ JOBS = {
     ),
     "stream-checklists": Job(
         "rebuild the documents of themes with new dump files",
-        ["--as-of", "--files-per-batch"],
-        lambda run: dump_files.refresh_checklists(run.stream("dump_files"), run.tables, run.output, run.as_of),
+        ["--as-of", "--market-field", "--files-per-batch"],
+        lambda run: dump_files.refresh_checklists(
+            run.stream("dump_files"), run.tables, run.output, run.as_of, run.options.market_field
+        ),
     ),
     "stream-additions": Job(
         "note the cards that newly qualify for a theme",

@@ -23,6 +23,14 @@ def folded(text: ColumnOrName) -> Column:
     return F.lower(or_empty(text))
 
 
+def searchable(text: ColumnOrName) -> Column:
+    """The form in which one text is looked for in another when case does not matter.
+
+    Lower-casing alone would not do: it turns a Greek capital sigma into ς at the end of a word and σ inside one.
+    """
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def trim_white_space(text: ColumnOrName) -> Column:
     """Trim all Unicode white space. Spark's ``trim`` leaves tabs and no-break spaces."""
     return F.regexp_replace(text, r"(?U)^\s+|\s+\z", "")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from cardloom.functions.text import ColumnOrName
 
 # Every variant is a column on a printed sheet, so a longer table is some other table.
-MAX_VARIANTS = 200
+MAX_VARIANTS_SETTING = "spark.cardloom.maxVariants"
+DEFAULT_MAX_VARIANTS = 200
 
 
 @dataclass(frozen=True)
@@ -21,9 +22,10 @@ class Vocabulary:
 
     @classmethod
     def load(cls, variant_dim: DataFrame) -> "Vocabulary":
-        rows = variant_dim.orderBy("variant_rank", "variant_key").take(MAX_VARIANTS + 1)
-        if len(rows) > MAX_VARIANTS:
-            raise ValueError(f"variant_dim has more than {MAX_VARIANTS} rows")
+        limit = int(variant_dim.sparkSession.conf.get(MAX_VARIANTS_SETTING, str(DEFAULT_MAX_VARIANTS)))
+        rows = variant_dim.orderBy("variant_rank", "variant_key").take(limit + 1)
+        if len(rows) > limit:
+            raise ValueError(f"variant_dim has more than {limit} rows; raise {MAX_VARIANTS_SETTING} if that is meant")
         return cls(tuple(row.variant_key for row in rows), tuple(row.variant_label for row in rows))
 
     @cached_property

@@ -29,7 +29,7 @@ _SET = ["theme_id", "set_pos"]
 _FORMAT_LIST = "array<struct<capacity: bigint, min_fill: bigint>>"
 
 # One row folds about this many steps at most; the fold is quadratic in them.
-_STEPS_PER_FOLD = 1_500
+_STEPS_PER_FOLD = 256
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,7 @@ from cardloom.functions.wording import cover_line
 from cardloom.operators.cards import SET_FIELDS, THEME_SET
 from cardloom.operators.scans import Groups, row_number
 from cardloom.operators.variants import corrected_variants, patch_notes
-from cardloom.workspace import checkpointed
+from cardloom.workspace import checkpointed, staged
 
 COLLATION_SETTING = "spark.cardloom.nameCollation"
 
@@ -32,11 +32,6 @@ def listed_card(card: Column) -> Column:
     return F.struct(*fields, texts(card["variants"]).alias("variants"))
 
 
-def theme_settings(themes: DataFrame, rows: DataFrame) -> DataFrame:
-    """The settings of each theme that occurs in ``rows``. They are all null for a theme that has none."""
-    return rows.select("theme_id").distinct().join(themes, "theme_id", "left")
-
-
 def group_sets(cards: DataFrame) -> DataFrame:
     """One row per theme and set, with its ``card_count`` and the set fields of its first card."""
     return (
@@ -164,23 +159,35 @@ def theme_totals(cards: DataFrame, themes: DataFrame) -> DataFrame:
 class Checklists:
     """The checklists of some themes. Each part is derived when it is first asked for.
 
-    ``dump_cards`` are projected cards with ``theme_id`` and ``src_pos``. ``themes`` has one row for
-    each theme to build, which includes every theme of ``dump_cards``.
+    ``dump_cards`` are projected cards with ``theme_id`` and ``src_pos``; the cards take two passes over them.
+    ``settings`` are rows like those of the table ``themes``. The themes to build are those of the dump cards, or else
+    the rows of ``chosen``, which must include them all.
     """
 
     dump_cards: DataFrame
-    themes: DataFrame
+    settings: DataFrame
     patches: DataFrame
     vocabulary: Vocabulary
+    chosen: DataFrame | None = None
+
+    @cached_property
+    def dump_sets(self) -> DataFrame:
+        return staged(group_sets(self.dump_cards))
+
+    @cached_property
+    def themes(self) -> DataFrame:
+        """The settings of each theme to build. They are all null for a theme that has none."""
+        chosen = self.dump_sets.select("theme_id").distinct() if self.chosen is None else self.chosen
+        return chosen.join(self.settings, "theme_id", "left")
 
     @cached_property
     def theme_sizes(self) -> Groups:
-        return Groups.of(self.dump_cards, "theme_id")
+        return Groups.of(self.dump_sets, "theme_id", weight="card_count")
 
     @cached_property
     def sets(self) -> DataFrame:
         """All sets, ranked. Most other parts read them, so they are computed once."""
-        return checkpointed(rank_sets(group_sets(self.dump_cards), manual_sets(self.themes), self.theme_sizes))
+        return checkpointed(rank_sets(self.dump_sets, manual_sets(self.themes), self.theme_sizes))
 
     @cached_property
     def corrected_cards(self) -> DataFrame:
@@ -190,7 +197,7 @@ class Checklists:
 
     @cached_property
     def set_sizes(self) -> Groups:
-        return self.theme_sizes.subgroups(self.dump_cards, "set_key")
+        return self.theme_sizes.subgroups(self.dump_sets, "set_key", weight="card_count")
 
     @cached_property
     def cards(self) -> DataFrame:

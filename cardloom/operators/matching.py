@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.cards import number_key
 from cardloom.functions.products import SPECIAL_MARKERS, mentions
-from cardloom.functions.text import first_word, or_empty, or_null, or_zero
+from cardloom.functions.text import first_word, or_empty, or_null, or_zero, searchable
 from cardloom.operators.joins import crowded_keys, lookup, substring_join
 from cardloom.workspace import checkpointed, staged
 
@@ -89,10 +89,10 @@ class ProductSearch:
 
     def search(self, cards: DataFrame) -> DataFrame:
         """Add ``candidates``, ``best`` and ``best_named`` to cards that have the keys and a ``name``."""
-        cards = cards.withColumn("word", first_word("name"))
+        cards = cards.withColumn("word", searchable(first_word("name")))
 
         def agrees(choice: Column) -> Column:
-            return F.contains(F.lower(choice["product_name"]), "word")
+            return F.contains(searchable(choice["product_name"]), "word")
 
         # The first choice nearly always agrees, which spares going through the list.
         best = F.get("choices", 0)
@@ -117,7 +117,7 @@ class ProductSearch:
 
     def _named_in_crowds(self, cards: DataFrame) -> DataFrame:
         words = self._in_crowds(cards).select(*self.keys, "word").distinct()
-        names = self._in_crowds(self.products).withColumn("text", F.lower("choice.product_name"))
+        names = self._in_crowds(self.products).withColumn("text", searchable("choice.product_name"))
         hits = substring_join(names, "text", staged(words), "word", self.keys)
         return staged(hits.groupBy(*self.keys, "word").agg(F.min("choice").alias("from_crowd")))
 

@@ -62,15 +62,10 @@ def explain_fallbacks(fallbacks: DataFrame, products: DataFrame) -> DataFrame:
     return explained.drop("set_listed")
 
 
-def unmapped_sets(cards: DataFrame, set_codes: DataFrame) -> DataFrame:
-    """Each theme's sets that have cards but no order code."""
-    sets = (
-        with_set_key(cards)
-        .dropna(subset="set_key")
-        .groupBy("theme_id", "set_key")
-        .agg(F.count("*").alias("card_count"))
-    )
-    return lookup(sets, code_per_set(set_codes), ["set_key"], "left_anti").select(*sets.columns)
+def unmapped_sets(coded: DataFrame) -> DataFrame:
+    """Each theme's sets that have cards but no order code, from cards that have been given their codes."""
+    uncoded = with_set_key(coded.where("NOT has_code")).dropna(subset="set_key")
+    return uncoded.groupBy("theme_id", "set_key").agg(F.count("*").alias("card_count"))
 
 
 def match_summary(matches: DataFrame, themes: DataFrame) -> DataFrame:

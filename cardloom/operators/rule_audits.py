@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from cardloom.functions.text import ColumnOrName, entries, folded, names_where, or_empty, or_null, or_zero, texts
 from cardloom.functions.vocabulary import Vocabulary
 from cardloom.operators.cards import CARD_KEY, project_cards
-from cardloom.operators.catalog import current_records
+from cardloom.operators.catalog import RECORD_ORDER, current_records
 from cardloom.operators.checklists import manual_sets, unnest_cards
 from cardloom.operators.joins import lookup
-from cardloom.operators.scans import Groups, first_row, previous
+from cardloom.operators.scans import Groups, first_row, last_row, previous
 from cardloom.operators.selection import RULE_KINDS
-from cardloom.operators.variants import detect_variants, keyed_patches
+from cardloom.operators.variants import corrected_variants, detect_variants, keyed_patches
 from cardloom.workspace import checkpointed
 
 
@@ -146,3 +146,32 @@ def audit_stored_checklists(sets: DataFrame, vocabulary: Vocabulary) -> DataFram
     ordered = Groups.of(sets, "theme_id").scan(checked, ["set_pos"], date_before=previous("release_date"))
     problems = F.concat("problems", names_where(out_of_order=F.col("release_date") < F.col("date_before")))
     return ordered.select("theme_id", "set_pos", F.explode(problems).alias("problem"))
+
+
+def recover_hand_edits(listed: DataFrame, records: DataFrame, patches: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The printings on which the ``listed`` cards of stored checklists differ from a rebuild, which would undo them.
+
+    A card is rebuilt from its newest catalog record and the corrections. One row per card and known variant, with the
+    ``action`` that a correction would need, and how many of the themes that list the card differ.
+    """
+    newest = last_row(project_cards(records), CARD_KEY, RECORD_ORDER)
+    rebuilt = corrected_variants(newest, patches, vocabulary).select(
+        *CARD_KEY, vocabulary.known_spellings("variants").alias("rebuilt")
+    )
+    shown = (
+        listed.where("set_id != ''")
+        .select("theme_id", folded("set_id"), folded("number"), F.explode_outer(vocabulary.known_spellings("variants")))
+        .toDF("theme_id", *CARD_KEY, "variant")
+        .groupBy(*CARD_KEY, "theme_id")
+        .agg(F.collect_set("variant").alias("shown"))
+    )
+    compared = checkpointed(lookup(shown, rebuilt, CARD_KEY, "inner"))
+    action = F.when(F.array_contains("rebuilt", F.col("variant_key")), "remove").otherwise("add").alias("action")
+    edits = (
+        compared.withColumn(
+            "variant_key", F.explode(F.concat(F.array_except("shown", "rebuilt"), F.array_except("rebuilt", "shown")))
+        )
+        .groupBy(*CARD_KEY, "variant_key", action)
+        .agg(F.count("*").alias("themes_differing"), F.min("theme_id").alias("first_theme"))
+    )
+    return lookup(edits, compared.groupBy(*CARD_KEY).agg(F.count("*").alias("themes_listing")), CARD_KEY)

@@ -19,9 +19,10 @@ from cardloom.workspace import checkpointed
 HOT_GROUP_SETTING = "spark.cardloom.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 100_000
 
-# This many of the largest groups are tracked, which bounds what is broadcast. Any other group
-# holds less than a ten-thousandth of the table, so it is no straggler.
-_TRACKED_GROUPS = 10_000
+# This many of the largest groups are tracked, which bounds what is broadcast. By default there are ten per shuffle
+# task, so that any other group holds less than a tenth of a task's even share.
+TRACKED_GROUPS_SETTING = "spark.cardloom.trackedGroups"
+_TRACKED_PER_TASK, _LEAST_TRACKED = 10, 10_000
 _NEGLIGIBLE_SIZE = 1_000
 # Sizes are estimated at a rate that sees about this many rows of a group that is just hot.
 _ROWS_SEEN_OF_HOT_GROUP = 1_000
@@ -38,6 +39,11 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _tracked_groups(spark: SparkSession) -> int:
+    default = max(_LEAST_TRACKED, _TRACKED_PER_TASK * shuffle_tasks(spark))
+    return int(spark.conf.get(TRACKED_GROUPS_SETTING, str(default)))
+
+
 @dataclass(frozen=True)
 class Running:
     """An order-dependent column, described so that it can be computed slice by slice."""
@@ -110,12 +116,13 @@ class Groups:
             rows, weight = rows.select(*by).sample(rate, seed=0), F.lit(1 / rate)
         sizes = rows.groupBy(_group_id(by)).agg(F.sum(weight).alias("size"))
         sizes = sizes.where(F.col("size") > min(limit, _NEGLIGIBLE_SIZE))
-        return cls(list(by), limit, dict(sizes.orderBy(F.desc("size")).take(_TRACKED_GROUPS)))
+        return cls(list(by), limit, dict(sizes.orderBy(F.desc("size")).take(_tracked_groups(rows.sparkSession))))
 
-    def subgroups(self, rows: DataFrame, *columns: str) -> "Groups":
+    def subgroups(self, rows: DataFrame, *columns: str, weight: ColumnOrName | None = None) -> "Groups":
         """Group by more columns. Only a hot group can have a hot part, so only hot groups are measured."""
         _, hot = self.split(rows)
-        return replace(self, by=[*self.by, *columns], sizes={}) if hot is None else Groups.of(hot, *self.by, *columns)
+        by = [*self.by, *columns]
+        return replace(self, by=by, sizes={}) if hot is None else Groups.of(hot, *by, weight=weight)
 
     @property
     def largest(self) -> float:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.functions.text import names_where
+from cardloom.functions.text import names_where, searchable
 from cardloom.operators.joins import lookup, substring_join
 from cardloom.workspace import staged
 
@@ -21,7 +21,7 @@ def theme_rules(themes: DataFrame) -> DataFrame:
         .select(
             "theme_id",
             "kind",
-            F.lower("value").alias("value"),
+            F.when(F.col("kind") == "name", searchable("value")).otherwise(F.lower("value")).alias("value"),
             F.when(F.col("kind") == "card", F.lower("number")).otherwise("").alias("card_number"),
         )
         .distinct()
@@ -36,7 +36,7 @@ def fitting_themes(records: DataFrame, rules: DataFrame) -> DataFrame:
     after which all four kinds are one equi-join.
     """
     by_name = F.col("kind") == "name"
-    names = records.select(F.lower("name").alias("whole_name")).distinct()
+    names = records.select(searchable("name").alias("whole_name")).distinct()
     whole_names = (
         substring_join(names, "whole_name", rules.where(by_name), "value")
         .select("theme_id", "kind", F.col("whole_name").alias("value"), "card_number")
@@ -45,12 +45,12 @@ def fitting_themes(records: DataFrame, rules: DataFrame) -> DataFrame:
     none = F.lit("")
     traits = F.array(
         *(
-            F.struct(F.lit(kind).alias("kind"), F.lower(column).alias("value"), number.alias("card_number"))
-            for kind, column, number in (
-                ("artist", "artist", none),
-                ("card", "set_id", F.lower("number")),
-                ("name", "name", none),
-                ("set", "set_id", none),
+            F.struct(F.lit(kind).alias("kind"), value.alias("value"), number.alias("card_number"))
+            for kind, value, number in (
+                ("artist", F.lower("artist"), none),
+                ("card", F.lower("set_id"), F.lower("number")),
+                ("name", searchable("name"), none),
+                ("set", F.lower("set_id"), none),
             )
         )
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardloom.functions import wording
 from cardloom.functions.text import ColumnOrName, entries, or_empty
-from cardloom.operators.documents import stored_covers, stored_themes
+from cardloom.operators.documents import stored_themes
 from cardloom.operators.scans import Groups, row_number, running_sum
 
 CELL_SEPARATOR = "|"
@@ -38,13 +38,13 @@ def table_of_contents(sets: DataFrame) -> DataFrame:
     )
 
 
-def checklist_sheets(sets: DataFrame, themes: DataFrame) -> DataFrame:
+def checklist_sheets(sets: DataFrame, covers: DataFrame) -> DataFrame:
     """One row per printed entry of each stored checklist: ``row_no``, ``kind`` and ``content``.
 
     Each theme and each set first becomes a few blocks of entries. A running sum over the block
     sizes then numbers the entries, so that only blocks are sorted.
     """
-    blocks = _theme_blocks(stored_covers(sets, themes)).unionByName(_set_blocks(sets))
+    blocks = _theme_blocks(covers).unionByName(_set_blocks(sets))
     size = F.size("entries")
     placed = stored_themes(sets).scan(blocks, ["section", "set_pos"], through=running_sum(size))
     return placed.select("theme_id", (F.col("through") - size).alias("before"), F.posexplode("entries")).select(

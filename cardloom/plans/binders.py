@@ -18,16 +18,20 @@ def build_binders(
     return write_binders(sets, documents.listed_cards(sets), output, page)
 
 
+def pockets_and_pages(sets: DataFrame, cards: DataFrame, page: PageFormat = NINE_POCKETS) -> tuple[DataFrame, DataFrame]:
+    layout = checkpointed(binders.lay_out(sets, [page]))
+    return binders.pad_pockets(binders.place_cards(cards, layout), POCKET_CARD, page), binders.binder_pages(layout)
+
+
 def write_binders(
     sets: DataFrame, cards: DataFrame, output: str, page: PageFormat = NINE_POCKETS
 ) -> tuple[DataFrame, DataFrame]:
     """Store ``<output>/pockets`` and ``<output>/pages`` in place of earlier layouts, and return both."""
-    layout = checkpointed(binders.lay_out(sets, [page]))
-    slots = binders.pad_pockets(binders.place_cards(cards, layout), POCKET_CARD, page)
+    pockets, pages = pockets_and_pages(sets, cards, page)
     stored = write_tables(
         output,
-        pockets=clustered(slots, ["theme_id", "page_no", "pocket_no"]),
-        pages=clustered(binders.binder_pages(layout), ["theme_id", "page_no"]),
+        pockets=clustered(pockets, ["theme_id", "page_no", "pocket_no"]),
+        pages=clustered(pages, ["theme_id", "page_no"]),
     )
     require_layouts(sets, stored["pockets"])
     return stored["pockets"], stored["pages"]

@@ -1,4 +1,4 @@
-"""Jobs that keep stored tables current by merging changes instead of rebuilding."""
+"""Jobs on the catalog. Stored tables are kept current by merging changes instead of rebuilding."""
 
 import datetime
 import hashlib
@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.operators.cards import CARD_KEY, project_cards
-from cardloom.operators.catalog import RECORD_ORDER, catalog_entries, catalog_history
+from cardloom.operators.catalog import RECORD_ORDER, catalog_entries, catalog_history, current_records
 from cardloom.operators.joins import lookup
 from cardloom.operators.scans import last_row
-from cardloom.operators.variants import apply_variant_patches, detect_variants, keyed_patches
+from cardloom.operators.selection import fitting_themes, theme_rules
+from cardloom.operators.variants import apply_variant_patches, detect_variants
+from cardloom.sources.dump_writer import read_written_dumps, write_dumps
 from cardloom.sources.merge_table import MergeTable
 from cardloom.sources.schemas import TABLES
 from cardloom.sources.sinks import write_table
 from cardloom.sources.tables import Tables
-from cardloom.workspace import checkpointed
+from cardloom.workspace import checkpointed, staged
 
 
 def catalog_table(spark: SparkSession, output: str) -> MergeTable:
@@ -48,6 +50,20 @@ def build_catalog_history(records: DataFrame, output: str) -> DataFrame:
     return write_table(catalog_history(records).sortWithinPartitions("card_id", "version_no"), f"{output}/history")
 
 
+def export_theme_dumps(records: DataFrame, themes: DataFrame, output: str) -> DataFrame:
+    """Write to ``output`` a dump for every theme that has rules, of the current cards that these select.
+
+    The folder can be given to the jobs that read downloaded dumps, so a new theme needs no download of its own. Dumps
+    of other themes stay. Returns the written dumps as read back.
+    """
+    catalog = staged(current_records(records, "number", "name", "rarity", "artist", "card_set", "market"))
+    fitting = fitting_themes(catalog.withColumn("set_id", F.col("card_set.id")), theme_rules(themes))
+    selected = staged(lookup(fitting.select("theme_id", "card_id").distinct(), catalog, ["card_id"], "inner"))
+    ruled = themes.where(F.array_size("rules") > 0).select("theme_id")
+    write_dumps(ruled, selected, output)
+    return lookup(read_written_dumps(records.sparkSession, output), ruled, ["theme_id"], "left_semi")
+
+
 def card_variants_table(spark: SparkSession, output: str) -> MergeTable:
     return MergeTable(spark, f"{output}/card_variants", ["theme_id", "src_pos"])
 
@@ -69,19 +85,18 @@ def store_card_variants(tables: Tables, output: str, edited_before: datetime.dat
     return table.read()
 
 
-def refresh_card_variants(tables: Tables, output: str, edited_since: datetime.datetime) -> DataFrame:
-    """Merge the corrections edited since a time into ``<output>/card_variants``.
+def refresh_card_variants(tables: Tables, output: str) -> DataFrame:
+    """Bring ``<output>/card_variants`` in line with the corrections, however they were added, edited or deleted.
 
     Only the rows that change are written. Returns those whose variants did, as ``old_variants`` and
     ``new_variants``. The merge is all or nothing, and a second refresh finds nothing to do.
     """
-    table, patches = card_variants_table(tables.spark, output), keyed_patches(tables["variant_patches"])
-    edited = patches.where(F.col("edited_at") >= edited_since).select(*CARD_KEY).distinct()
+    table = card_variants_table(tables.spark, output)
     stored = table.read()
-    affected = lookup(stored, edited, CARD_KEY, "left_semi").withColumns(
+    uncorrected = stored.withColumns(
         {"old_variants": F.col("variants"), "old_count": F.col("patch_count"), "variants": F.col("detected")}
     )
-    fresh = apply_variant_patches(affected, lookup(patches, edited, CARD_KEY, "left_semi"), tables.vocabulary())
+    fresh = apply_variant_patches(uncorrected, tables["variant_patches"], tables.vocabulary())
     changed = checkpointed(fresh.where("variants != old_variants OR patch_count != old_count"))
     if not changed.isEmpty():
         table.merge(uuid.uuid4().hex, changed.select(*stored.columns))

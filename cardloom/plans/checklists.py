@@ -8,10 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardloom.functions.cards import price_keys
 from cardloom.operators import documents
 from cardloom.operators.cards import project_cards
 from cardloom.operators.catalog import FILE_ORDER
-from cardloom.operators.checklists import CHECKLIST_ORDER, Checklists, theme_settings
+from cardloom.operators.checklists import CHECKLIST_ORDER, Checklists
 from cardloom.operators.joins import lookup
 from cardloom.operators.scans import last_row
 from cardloom.operators.sheets import checklist_sheets
@@ -29,8 +30,7 @@ def checklists_of(tables: Tables, theme_ids: Sequence[str] | None = None) -> Che
     dumps = tables["dump_cards"]
     if theme_ids is not None:
         dumps = dumps.where(F.col("theme_id").isin(*theme_ids))
-    settings = theme_settings(tables["themes"], dumps)
-    return Checklists(project_cards(dumps), settings, tables["variant_patches"], tables.vocabulary())
+    return Checklists(project_cards(dumps), tables["themes"], tables["variant_patches"], tables.vocabulary())
 
 
 def ordered_cards_table(tables: Tables, output: str) -> MergeTable:
@@ -69,14 +69,17 @@ def generate_checklists(
 ) -> tuple[DataFrame, DataFrame]:
     """Turn each theme's newest good dump file into a JSON document, and return the sets and covers written.
 
-    Under ``output``, ``documents`` gets one file per theme, ``quarantine`` this run's bad files and
-    ``report`` the file used and the dump's counts per theme. Documents of other themes stay as they are.
+    Under ``output``, ``documents`` gets one file per theme, and those of other themes stay as they are. ``quarantine``
+    gets this run's bad files, and ``report`` each theme's file and counts. Its ``fallback_share`` is the share of cards
+    without prices; if that is near 1, ``market_field`` is likely not the name of the price block.
     """
     parsed = checkpointed(parse_dump_files(files, market_field))
     write_table(bad_files(parsed), f"{output}/quarantine")
     sets, covers = publish_documents(parsed, newest_good_files(parsed), rules, output, as_of)
+    unpriced = F.size(F.filter("cards", lambda card: F.size(price_keys(card["market"]["prices"])) == 0))
+    shares = parsed.select("file_id", F.try_divide(unpriced, F.size("cards")).alias("fallback_share"))
     report = covers.select("theme_id", "file_id", F.col("total_cards").alias("dump_cards"), "dump_sets")
-    write_table(report, f"{output}/report")
+    write_table(report.join(shares, "file_id").select(*report.columns, "fallback_share"), f"{output}/report")
     return sets, covers
 
 
@@ -88,9 +91,9 @@ def publish_documents(
     parsed: DataFrame, chosen: DataFrame, rules: Tables, output: str, as_of: datetime.date
 ) -> tuple[DataFrame, DataFrame]:
     """Write the documents of the ``chosen`` files, one per theme, and return their sets and covers."""
-    settings = checkpointed(chosen.select("theme_id", "file_id").join(rules["themes"], "theme_id", "left"))
-    dumps = file_cards(parsed.join(settings, "file_id", "left_semi"))
-    checklists = Checklists(project_cards(dumps), settings, rules["variant_patches"], rules.vocabulary())
+    chosen = checkpointed(chosen.select("theme_id", "file_id"))
+    dumps = project_cards(file_cards(parsed.join(chosen, "file_id", "left_semi")))
+    checklists = Checklists(dumps, rules["themes"], rules["variant_patches"], rules.vocabulary(), chosen)
     parts = documents.nest_sets(checklists), documents.covers(checklists)
     sets, covers = side_by_side(rules.spark, *(partial(checkpointed, part) for part in parts))
     write_json_documents(sets, covers, f"{output}/documents", as_of)
@@ -105,6 +108,6 @@ def export_scripts(checklist_sets: DataFrame, themes: DataFrame, output: str, as
 
 def build_sheets(checklist_sets: DataFrame, themes: DataFrame, output: str) -> DataFrame:
     """Store the printable rows of stored checklists in ``<output>/sheets``, and return them."""
-    sheets = checklist_sheets(documents.stored_sets(checklist_sets), themes)
-    # Numbering has already gathered each theme, or cut it into consecutive slices.
-    return write_table(sheets.sortWithinPartitions("theme_id", "row_no"), f"{output}/sheets")
+    sets = documents.stored_sets(checklist_sets)
+    sheets = checklist_sheets(sets, documents.stored_covers(sets, themes))
+    return write_table(sheets, f"{output}/sheets", ["theme_id", "row_no"])

@@ -1,11 +1,14 @@
 """Jobs that load raw files and hand-kept rules into tables, setting aside what is damaged."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cardloom.operators.rule_audits import validate_rule_tables
 from cardloom.operators.variants import patch_rules
 from cardloom.operators.vendor import product_lookup
+from cardloom.sources.dump_profile import profile_dump_fields, stray_price_blocks
 from cardloom.sources.dumps import bad_files, file_contents, parse_dump_files
 from cardloom.sources.schemas import SCRIPT_CARDS
 from cardloom.sources.script_reader import Scripts
@@ -27,6 +30,19 @@ def load_card_dumps(files: DataFrame, output: str, strict: bool = False, market_
     return write_table(file_contents(parsed), f"{output}/cards")
 
 
+def profile_dumps(files: DataFrame, output: str, market_field: str = "market") -> DataFrame:
+    """Store every field and type of dump files in ``<output>/fields``, and return them.
+
+    A warning is logged for each price block that cards hold under another name than ``market_field``.
+    """
+    profile = write_table(profile_dump_fields(files, market_field), f"{output}/fields")
+    for block in stray_price_blocks(profile).toLocalIterator():
+        logging.getLogger(__name__).warning(
+            "%d cards have prices under %s, but only %r is read", block.value_count, block.path, market_field
+        )
+    return profile
+
+
 def load_vendor_export(spark: SparkSession, csv_path: str, output: str) -> DataFrame:
     """Store the distinct products of the vendor's CSV export in ``<output>/products``, and return them."""
     return write_table(product_lookup(read_vendor_csv(spark, csv_path)), f"{output}/products")

@@ -1,27 +1,24 @@
 """Checklist, binder and order list for every theme, in one run that can be restarted."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.functions.cards import symbol_path
 from cardloom.functions.text import or_zero
 from cardloom.operators.binders import NINE_POCKETS
-from cardloom.operators.matching import distinct_products
+from cardloom.operators.scans import Groups, row_number
 from cardloom.plans.binders import write_binders
 from cardloom.plans.checklists import build_checklists, ordered_cards_table
-from cardloom.plans.orders import stored_order_lines, write_order_files, write_order_reports
+from cardloom.plans.orders import stored_order_lines, stored_products, write_order_files, write_order_reports
 from cardloom.sources.folders import is_complete, mark_complete
 from cardloom.sources.sinks import write_table
 from cardloom.sources.tables import Tables
 
 
-def build_collector_kits(tables: Tables, output: str, order_files: bool = False) -> DataFrame:
+def build_collector_kits(tables: Tables, output: str) -> DataFrame:
     """Fill ``checklists``, ``binders``, ``orders`` and lastly ``manifest`` under ``output``. Returns the manifest.
 
-    The order lists are the sorted table ``orders/lines``. With ``order_files`` they are also written as a
-    text file per theme, which for many small themes takes longer than all the rest.
+    The order lists are a text file per theme in ``orders/lists``, and the table ``orders/lines`` with an ``order_no``.
 
     A stage is marked complete once all its results are stored, and the first failure ends the run.
     Run again with the same ``output`` to go on from the first unfinished stage; new input needs a new folder.
@@ -29,7 +26,7 @@ def build_collector_kits(tables: Tables, output: str, order_files: bool = False)
     stages = {
         "checklists": _checklists,
         "binders": _binders,
-        "orders": partial(_orders, as_files=order_files),
+        "orders": _orders,
         "manifest": _manifest,
     }
     resumed = False
@@ -58,14 +55,15 @@ def _binders(tables: Tables, output: str) -> None:
     write_binders(sets, cards.withColumn("symbol", symbol_path("set_id")), f"{output}/binders")
 
 
-def _orders(tables: Tables, output: str, as_files: bool) -> None:
-    cards, order, set_codes = _stored_cards(tables, output), ["set_rank", "card_rank"], tables["set_codes"]
-    products = distinct_products(tables["vendor_products"], tables["set_aliases"])
-    lines = stored_order_lines(cards, order, products, set_codes)
-    lines = write_table(lines, f"{output}/orders/lines", ["theme_id", *order])
-    write_order_reports(lines, lines, products, set_codes, f"{output}/orders")
-    if as_files:
-        write_order_files(lines, order, f"{output}/orders")
+def _orders(tables: Tables, output: str) -> None:
+    cards, place = _stored_cards(tables, output), ["set_rank", "card_rank"]
+    numbered = Groups.of(cards, "theme_id").scan(cards, place, order_no=row_number())
+    products = stored_products(tables["vendor_products"], tables["set_aliases"])
+    lines = stored_order_lines(numbered, ["order_no", *place], products, tables["set_codes"])
+    lines = write_table(lines, f"{output}/orders/lines", ["theme_id", "order_no"])
+    themes = lines.where("order_no = 1")
+    write_order_reports(lines, themes, products, f"{output}/orders")
+    write_order_files(lines, ["order_no"], themes, f"{output}/orders")
 
 
 def _manifest(tables: Tables, output: str) -> None:

@@ -9,28 +9,40 @@ from cardloom.operators.collectors import COLLECTION, missing_items
 from cardloom.operators.joins import lookup
 from cardloom.operators.matching import distinct_products, with_set_key
 from cardloom.sources.script_reader import cards_from_lines
-from cardloom.sources.sinks import CRLF, write_lines, write_table, write_tables, write_theme_files
-from cardloom.workspace import checkpointed, side_by_side
+from cardloom.sources.sinks import CRLF, write_lines, write_table, write_tables
+from cardloom.sources.theme_files import write_theme_files
+from cardloom.workspace import checkpointed, side_by_side, staged
+
+ORDER_FILE = "order.txt"
 
 
 def build_order_lists(
     script_lines: DataFrame, vendor_products: DataFrame, set_aliases: DataFrame, set_codes: DataFrame, output: str
 ) -> DataFrame:
     """Make the order lists of checklist scripts as ``write_order_lists`` does, and return their lines."""
-    products = distinct_products(vendor_products, set_aliases)
+    products = stored_products(vendor_products, set_aliases)
     lines = write_order_lists(cards_from_lines(script_lines), ["order_no"], script_lines, products, set_codes, output)
     return lines.select("theme_id", "order_no", "set_id", "set_code", "matched", "order_line")
 
 
+def stored_products(vendor_products: DataFrame, set_aliases: DataFrame) -> DataFrame:
+    """The distinct products, computed once for the match and the reports."""
+    return staged(distinct_products(vendor_products, set_aliases))
+
+
 def write_order_lists(
     cards: DataFrame, order: Sequence[str], themes: DataFrame, products: DataFrame, set_codes: DataFrame, output: str
 ) -> DataFrame:
-    """Write the order files of cards and the reports on them, in place of earlier ones. Returns the lines."""
-    lines = checkpointed(stored_order_lines(cards, order, products, set_codes))
+    """Write the order files of ``themes`` and the reports on them, in place of earlier ones. Returns the lines."""
+    lines, themes = side_by_side(
+        cards.sparkSession,
+        lambda: checkpointed(stored_order_lines(cards, order, products, set_codes)),
+        lambda: staged(themes.select("theme_id").distinct()),
+    )
     side_by_side(
         cards.sparkSession,
-        lambda: write_order_files(lines, order, output),
-        lambda: write_order_reports(lines, themes, products, set_codes, output),
+        lambda: write_order_files(lines, order, themes, output),
+        lambda: write_order_reports(lines, themes, products, output),
     )
     return lines
 
@@ -38,24 +50,23 @@ def write_order_lists(
 def stored_order_lines(cards: DataFrame, order: Sequence[str], products: DataFrame, set_codes: DataFrame) -> DataFrame:
     """Each card's order line, with its place in the theme's list and what the reports need."""
     lines = orders.order_lines(cards, products, set_codes)
-    return lines.select("theme_id", *order, "set_id", "set_code", "matched", "order_line")
+    return lines.select("theme_id", *order, "set_id", "set_code", "has_code", "matched", "order_line")
 
 
-def write_order_files(lines: DataFrame, order: Sequence[str], output: str) -> None:
-    """Write one text file per theme to ``<output>/lists``, ready to paste into the vendor's form."""
-    write_theme_files(lines, "order_line", order, f"{output}/lists", line_end=CRLF, keep_other_themes=False)
+def write_order_files(lines: DataFrame, order: Sequence[str], themes: DataFrame, output: str) -> None:
+    """Write a file for each of ``themes`` to ``<output>/lists``, ready to paste into the vendor's form, or empty."""
+    rows = lines.unionByName(themes.select("theme_id"), allowMissingColumns=True)
+    write_theme_files(rows, "order_line", order, f"{output}/lists", ORDER_FILE, line_end=CRLF)
 
 
-def write_order_reports(
-    lines: DataFrame, themes: DataFrame, products: DataFrame, set_codes: DataFrame, output: str
-) -> None:
+def write_order_reports(lines: DataFrame, themes: DataFrame, products: DataFrame, output: str) -> None:
     """Store what to fix by hand (``unmapped_sets``, ``unmatched_cards``) and a ``summary`` of each of ``themes``."""
     unmatched = orders.explain_fallbacks(with_set_key(lines.where("NOT matched")), products)
     write_tables(
         output,
         summary=orders.match_summary(lines, themes),
-        unmapped_sets=orders.unmapped_sets(lines, set_codes),
-        unmatched_cards=unmatched.drop("set_key", "set_code", "matched", "order_line"),
+        unmapped_sets=orders.unmapped_sets(lines),
+        unmatched_cards=unmatched.drop("set_key", "set_code", "has_code", "matched", "order_line"),
     )
 
 

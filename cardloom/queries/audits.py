@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardloom.operators import dump_audits, rule_audits
-from cardloom.operators.documents import stored_sets
+from cardloom.operators.documents import listed_cards, stored_sets
 from cardloom.queries import inputs
 from cardloom.sources.tables import Tables
 
@@ -23,7 +23,14 @@ def superseded_manual_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_stored_checklists(spark: SparkSession, data_dir: str) -> DataFrame:
     """What hand edits broke in stored checklists."""
     tables = Tables(spark, data_dir)
-    return rule_audits.audit_stored_checklists(stored_sets(tables.spread("checklist_sets")), tables.vocabulary())
+    return rule_audits.audit_stored_checklists(stored_sets(tables["checklist_sets"]), tables.vocabulary())
+
+
+def recover_hand_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The printings that were added to or removed from stored checklists by hand, and that a rebuild would undo."""
+    tables = Tables(spark, data_dir)
+    listed, patches = listed_cards(inputs.stored_sets(tables)), tables["variant_patches"]
+    return rule_audits.recover_hand_edits(listed, tables["catalog_cards"], patches, tables.vocabulary())
 
 
 def set_field_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,3 +102,19 @@ GROUP BY ALL"""
 FREQUENT_CARD_NAMES = """
 SELECT trim(lower(name), ' ') AS name, count(*) AS approx_rows FROM dump_cards
 GROUP BY 1 HAVING count(*) * 1000 >= (SELECT count(*) FROM dump_cards)"""
+
+RECOVER_HAND_EDITS = f"""
+WITH {STORED}, {RECORDS},
+dump AS (
+    SELECT *, '' AS theme_id, record_id AS src_pos FROM records
+    QUALIFY row_number() OVER (PARTITION BY set_key, number_text ORDER BY fetched_at DESC, record_id DESC) = 1),
+{DETECTED}, {patched()},
+boxes AS (
+    SELECT set_key, number_text, variant_key, l.theme_id, list_contains(p.variants, variant_key) AS rebuilt,
+           bool_or(list_contains([lower(v) FOR v IN l.variants], lower(variant_key))) AS shown
+    FROM listed l JOIN patched p ON lower(l.set_id) = set_key AND lower(l.number) = number_text CROSS JOIN variant_dim
+    WHERE l.set_id <> '' GROUP BY ALL)
+SELECT set_key, number_text, variant_key, if(rebuilt, 'remove', 'add') AS action,
+       count(*) FILTER (shown <> rebuilt) AS themes_differing, min(theme_id) FILTER (shown <> rebuilt) AS first_theme,
+       count(*) AS themes_listing
+FROM boxes GROUP BY ALL HAVING themes_differing > 0"""

@@ -70,7 +70,7 @@ def page_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def master_set_binders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve-pocket binders that hold every printing of every card."""
     tables = Tables(spark, data_dir)
-    return binders.master_set_binders(documents.stored_sets(tables.spread("checklist_sets")), tables.vocabulary())
+    return binders.master_set_binders(documents.stored_sets(tables["checklist_sets"]), tables.vocabulary())
 
 
 def binder_format_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,12 @@ def select_theme_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_theme_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards of the dumps written from the catalog for the themes that have rules."""
+    tables = Tables(spark, data_dir)
+    return jobs.export_theme_dumps(tables["catalog_cards"], tables["themes"], scratch_folder(spark, "exported"))
+
+
 def dump_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards added, removed or changed between successive pulls of each theme."""
     files = checkpointed(parse_dump_files(Tables(spark, data_dir)["dump_files"]).where("good"))

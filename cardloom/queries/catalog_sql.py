@@ -1,6 +1,6 @@
 """What the queries in ``catalog`` return, in DuckDB SQL."""
 
-from cardloom.queries.inputs_sql import DUMP, FILES, RECORDS, edit_distance, joined
+from cardloom.queries.inputs_sql import DUMP, FILES, RECORDS, contains_ignoring_case, edit_distance, joined
 
 
 def fitting(records: str) -> str:
@@ -11,7 +11,7 @@ theme_rules AS (
     FROM (SELECT theme_id, unnest(rules) AS entry FROM themes) WHERE entry.value <> ''),
 fitting AS (
     SELECT * FROM {records} JOIN theme_rules ON CASE kind
-        WHEN 'name' THEN contains(lower(name), wanted)
+        WHEN 'name' THEN {contains_ignoring_case("name", "wanted")}
         WHEN 'artist' THEN lower(artist) = wanted
         WHEN 'set' THEN set_key = wanted
         WHEN 'card' THEN set_key = wanted AND number_text = wanted_number END)"""
@@ -45,6 +45,16 @@ WITH {RECORDS}, {fitting("newest")}
 SELECT theme_id, card_id, card_set.id AS set_id, number, name, string_agg(DISTINCT kind, ',' ORDER BY kind) AS kinds
 FROM fitting GROUP BY ALL"""
 
+EXPORT_THEME_DUMPS = f"""
+WITH {RECORDS}, {fitting("newest")},
+selected AS (SELECT * FROM newest JOIN (SELECT DISTINCT theme_id, card_id FROM fitting) USING (card_id))
+SELECT theme_id, count(card_id) OVER (PARTITION BY theme_id ORDER BY card_id) AS src_pos,
+       if(card_id IS NULL, 'empty', 'ok') AS status, card_id, number, name,
+       (SELECT any_value(rarity) FROM catalog_cards c WHERE c.record_id = selected.record_id) AS rarity,
+       card_set.id AS set_id, card_set.name AS set_name, card_set.series AS series,
+       card_set.release_date AS release_date, CASE WHEN card_id IS NOT NULL THEN {joined("keys")} END AS price_keys
+FROM themes LEFT JOIN selected USING (theme_id) WHERE len(rules) > 0"""
+
 DUMP_CHANGES = f"""
 WITH {FILES},
 pulls AS (

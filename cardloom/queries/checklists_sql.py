@@ -93,21 +93,22 @@ regexp_replace(
              'variants': coalesce(headings, []), 'cards': coalesce(cards, []), 'notes': notes})::VARCHAR,
     '"(name|series|releaseDate|symbol)":null,|,"notes":null', '', 'g')"""
 
-NEST_CHECKLISTS = f"""
-WITH {CHECKLISTS},
+NESTED_SETS = """
 column_lists AS (
-    SELECT theme_id, set_rank, list({{'key': variant_key, 'label': variant_label}} ORDER BY column_no) AS headings
+    SELECT theme_id, set_rank, list({'key': variant_key, 'label': variant_label} ORDER BY column_no) AS headings
     FROM set_columns GROUP BY ALL),
 card_lists AS (
     SELECT theme_id, set_rank,
-           list({{'num': number, 'name': name, 'rarity': rarity, 'variants': variants}} ORDER BY card_rank) AS cards
+           list({'num': number, 'name': name, 'rarity': rarity, 'variants': variants} ORDER BY card_rank) AS cards
     FROM checklist GROUP BY ALL),
-note_lists AS (SELECT theme_id, set_key, list(note ORDER BY note_no) AS notes FROM set_notes GROUP BY ALL)
-SELECT theme_id, set_rank, {SET_JSON} AS set_json
-FROM ranked_sets
-LEFT JOIN column_lists USING (theme_id, set_rank)
-LEFT JOIN card_lists USING (theme_id, set_rank)
-LEFT JOIN note_lists USING (theme_id, set_key)"""
+note_lists AS (SELECT theme_id, set_key, list(note ORDER BY note_no) AS notes FROM set_notes GROUP BY ALL),
+nested_sets AS (
+    SELECT * FROM ranked_sets
+    LEFT JOIN column_lists USING (theme_id, set_rank)
+    LEFT JOIN card_lists USING (theme_id, set_rank)
+    LEFT JOIN note_lists USING (theme_id, set_key))"""
+
+NEST_CHECKLISTS = f"WITH {CHECKLISTS}, {NESTED_SETS} SELECT theme_id, set_rank, {SET_JSON} AS set_json FROM nested_sets"
 
 GENERATE_CHECKLISTS = f"""
 WITH {CHECKLISTS_FROM_FILES}

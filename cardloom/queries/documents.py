@@ -44,14 +44,14 @@ def theme_errata(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_checklist_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that a printed checklist says, row by row, as stored."""
     tables = Tables(spark, data_dir)
-    return jobs.build_sheets(tables.spread("checklist_sets"), tables["themes"], scratch_folder(spark, "sheets"))
+    return jobs.build_sheets(tables["checklist_sets"], tables["themes"], scratch_folder(spark, "sheets"))
 
 
 def write_checklists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card lines of the scripts exported from stored checklists."""
     tables = Tables(spark, data_dir)
     return jobs.export_scripts(
-        tables.spread("checklist_sets"), tables["themes"], scratch_folder(spark, "scripts"), inputs.today()
+        tables["checklist_sets"], tables["themes"], scratch_folder(spark, "scripts"), inputs.today()
     )
 
 

@@ -57,11 +57,9 @@ GROUP BY ALL"""
 
 THEME_ERRATA = f"WITH {_ERRATA} SELECT * FROM oddities"
 
-BUILD_CHECKLIST_SHEETS = f"""
-WITH {STORED}, {_CONTENTS}, {_ERRATA},
-covers AS (
-    SELECT * FROM (SELECT theme_id, sum(card_count) AS cards, count(*) AS set_count FROM stored GROUP BY ALL)
-    LEFT JOIN themes USING (theme_id)),
+# The ``sheets`` of the sets in ``stored`` and the themes in ``covers``.
+SHEETS = f"""
+{_CONTENTS}, {_ERRATA},
 printed (theme_id, place, kind, content) AS (
     SELECT theme_id, [1, 1], 'title', title FROM covers
     UNION ALL SELECT theme_id, [1, 2], 'subtitle', subtitle FROM covers
@@ -79,10 +77,20 @@ printed (theme_id, place, kind, content) AS (
               FROM listed
     UNION ALL SELECT theme_id, [4, set_pos, 5, generate_subscripts(notes, 1)], 'note', unnest(notes) FROM contents
     UNION ALL SELECT theme_id, [5, erratum_no, 1], 'erratum', heading FROM oddities SEMI JOIN covers USING (theme_id)
-    UNION ALL SELECT theme_id, [5, erratum_no, 2], 'erratum_note', note FROM oddities SEMI JOIN covers USING (theme_id))
-SELECT theme_id, row_number() OVER (PARTITION BY theme_id ORDER BY place) AS row_no,
-       kind, coalesce(content, '') AS content
-FROM printed"""
+    UNION ALL SELECT theme_id, [5, erratum_no, 2], 'erratum_note', note FROM oddities SEMI JOIN covers USING (theme_id)
+),
+sheets AS (
+    SELECT theme_id, row_number() OVER (PARTITION BY theme_id ORDER BY place) AS row_no,
+           kind, coalesce(content, '') AS content
+    FROM printed)"""
+
+BUILD_CHECKLIST_SHEETS = f"""
+WITH {STORED},
+covers AS (
+    SELECT * FROM (SELECT theme_id, sum(card_count) AS cards, count(*) AS set_count FROM stored GROUP BY ALL)
+    LEFT JOIN themes USING (theme_id)),
+{SHEETS}
+SELECT * FROM sheets"""
 
 
 def _literal(text: str) -> str:

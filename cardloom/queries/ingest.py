@@ -14,15 +14,20 @@ def read_card_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_card_dumps(Tables(spark, data_dir)["dump_files"], scratch_folder(spark, "dumps"))
 
 
+def profile_dump_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every path and JSON type that occurs in the raw dumps, declared or not."""
+    return ingest.profile_dumps(Tables(spark, data_dir)["dump_files"], scratch_folder(spark, "profile"))
+
+
 def read_checklists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards of all complete checklist scripts, with their set's and their document's fields."""
-    lines = Tables(spark, data_dir).spread("checklist_lines")
+    lines = Tables(spark, data_dir)["checklist_lines"]
     return inputs.flat_variants(ingest.load_script_cards(lines, scratch_folder(spark, "script-cards")))
 
 
 def import_checklist_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole sets of all complete checklist scripts, with their columns and notes, as JSON."""
-    sets = ingest.import_scripts(Tables(spark, data_dir).spread("checklist_lines"), scratch_folder(spark, "imported"))
+    sets = ingest.import_scripts(Tables(spark, data_dir)["checklist_lines"], scratch_folder(spark, "imported"))
     return sets.select("theme_id", "set_pos", set_json().alias("set_json"))
 
 

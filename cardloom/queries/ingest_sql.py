@@ -11,6 +11,27 @@ SELECT file_id, coalesce(src_pos, 0) AS src_pos, theme_id,
        CASE WHEN keys IS NOT NULL THEN {joined("keys")} END AS price_keys
 FROM files LEFT JOIN file_cards USING (file_id, theme_id)"""
 
+PROFILE_DUMP_FIELDS = f"""
+WITH RECURSIVE {FILES},
+nodes AS (
+    SELECT file_id, theme_id, fetched_at, '$' AS path, value FROM file_values WHERE json_type(value) = 'OBJECT'
+    UNION ALL
+    SELECT file_id, theme_id, fetched_at,
+           path || if(json_type(value) = 'ARRAY', '[]', '.' || key), member
+    FROM (SELECT *, unnest(json_keys(value)) AS key,
+                 unnest(if(json_type(value) = 'ARRAY', json_extract(value, '$[*]'), json_extract(value, '$.*'))) AS member
+          FROM nodes))
+SELECT path,
+       CASE json_type(value) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+                             WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type,
+       path IN ('$', '$.data', '$.data[]', '$.data[].number', '$.data[].name', '$.data[].rarity', '$.data[].set',
+                '$.data[].set.id', '$.data[].set.name', '$.data[].set.series', '$.data[].set.releaseDate',
+                '$.data[].market', '$.data[].market.prices')
+           OR starts_with(path, '$.data[].market.prices.') AS declared,
+       count(*) AS value_count, count(DISTINCT file_id) AS file_count, count(DISTINCT theme_id) AS theme_count,
+       min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+FROM nodes GROUP BY ALL"""
+
 _STRING = r'"(?:[^"\\]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"'
 
 

@@ -26,6 +26,10 @@ def first_word(name: str) -> str:
     return f"lower(regexp_extract({name}, '^[^{WHITE_SPACE}]*'))"
 
 
+def contains_ignoring_case(text: str, part: str) -> str:
+    return f"contains(replace(lower({text}), 'ς', 'σ'), replace(lower({part}), 'ς', 'σ'))"
+
+
 def is_special(name: str) -> str:
     markers = "reverse|cosmos|staff|prerelease|promo|stamp|jumbo|error|theme deck|deck exclusive|gold star"
     return f"regexp_matches(lower({name}), '{markers}')"
@@ -71,20 +75,26 @@ file_cards AS (
            coalesce(list_sort(json_keys(card, '$.market.prices')), []) AS keys
     FROM (SELECT file_id, theme_id, {numbered("cards", "card", "src_pos")} FROM files WHERE good))"""
 
-STORED = rf"""
+
+def stored(checklist_sets: str) -> str:
+    """The sets of a table shaped like ``checklist_sets`` as ``stored``, and their cards as ``listed``."""
+    return rf"""
 stored AS (
     SELECT theme_id, set_pos, coalesce(set_name, '') AS set_name, coalesce(series, '') AS series,
            coalesce(release_date, '') AS release_date, coalesce(symbol, '') AS symbol,
            regexp_extract(coalesce(symbol, ''), '(?s)^\.\./symbols/(.*)\.png$', 1) AS set_id,
            coalesce([{{'key': coalesce(c.key, ''), 'label': coalesce(c.label, '')}} FOR c IN variants], []) AS headings,
            coalesce(len(cards), 0) AS card_count, cards, notes
-    FROM checklist_sets),
+    FROM {checklist_sets}),
 listed AS (
     SELECT * EXCLUDE (card), coalesce(card.num, '') AS number, coalesce(card.name, '') AS name,
            coalesce(card.rarity, '') AS rarity, coalesce([coalesce(v, '') FOR v IN card.variants], []) AS variants,
            row_number() OVER (PARTITION BY theme_id ORDER BY set_pos, card_pos) AS item_no
     FROM (SELECT * EXCLUDE (cards, notes), {numbered("cards", "card", "card_pos")} FROM stored))"""
 
+
+STORED = stored("checklist_sets")
+
 _S = f"[{WHITE_SPACE}]*"
 _CARD_LINE = rf'(?i)^{_S}\{{{_S}num:{_S}"([^"]*)",{_S}name:{_S}"([^"]*)"'
 SCRIPT_CARDS = rf"""

@@ -65,9 +65,8 @@ def write_order_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     sets = inputs.stored_sets(tables)
     order, output = ["set_pos", "card_pos"], scratch_folder(spark, "orders")
-    lines = jobs.write_order_lists(
-        documents.listed_cards(sets), order, sets, inputs.products(tables), tables["set_codes"], output
-    )
+    products = jobs.stored_products(tables["vendor_products"], tables["set_aliases"])
+    lines = jobs.write_order_lists(documents.listed_cards(sets), order, sets, products, tables["set_codes"], output)
     return lines.select("theme_id", *order, "order_line")
 
 
@@ -89,7 +88,7 @@ def unmatched_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmapped_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets that have cards on an order list but no order code."""
     tables = Tables(spark, data_dir)
-    return orders.unmapped_sets(inputs.script_cards(tables), tables["set_codes"])
+    return orders.unmapped_sets(orders.attach_set_codes(inputs.script_cards(tables), tables["set_codes"]))
 
 
 def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from cardloom.queries.inputs_sql import (
     PRODUCTS,
     SCRIPT_CARDS,
     STORED,
+    contains_ignoring_case,
     first_word,
     is_special,
     number_key,
@@ -20,7 +21,7 @@ def matches(cards: str) -> str:
 {PRODUCTS},
 wanted AS (SELECT DISTINCT lower(set_id) AS set_key, number, name FROM {cards}),
 options AS (
-    SELECT *, contains(lower(product_name), {first_word("name")}) AS name_agrees
+    SELECT *, {contains_ignoring_case("product_name", first_word("name"))} AS name_agrees
     FROM (SELECT *, {number_key("number")} AS number_key FROM wanted) JOIN products USING (set_key, number_key)),
 winners AS (
     SELECT *, count(*) OVER (PARTITION BY set_key, number, name) AS candidates FROM options

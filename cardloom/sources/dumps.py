@@ -1,12 +1,13 @@
 """Card dumps as downloaded: one JSON object per file, with the cards under ``data``."""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.cards import price_keys
 from cardloom.functions.text import comma_joined, one_based, or_empty, or_zero, percent_decoded
 from cardloom.sources import schemas
+from cardloom.sources.folders import listed_files
+from cardloom.sources.text_files import theme_of_folder
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _STRICT_JSON = {
@@ -20,41 +21,48 @@ _STRICT_JSON = {
 def read_dump_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read the ``.json`` files in and below a folder as rows like those of the table ``dump_files``.
 
-    The theme is the file name up to its first dot, and the time of the pull is the file's modification time.
+    The theme is the file name up to its first dot, unless the file lies in a folder named ``theme_id=<theme>``. The
+    time of the pull is the file's modification time.
     """
     files = spark.read.format("binaryFile").options(pathGlobFilter="*.json", recursiveFileLookup=True).load(folder)
     # A failed download often leaves a file of zero bytes. Spark lists such a file but gives no row for it.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    paths = listed.select(F.replace(percent_decoded("uri"), F.lit(":///"), F.lit(":/")).alias("path"))
+    paths = listed_files(files).select(F.replace(percent_decoded("uri"), F.lit(":///"), F.lit(":/")).alias("path"))
     empty = paths.join(files.select("path"), "path", "left_anti")
+    parent, stem = (F.regexp_extract("path", r"([^/]*)/([^/.]*)[^/]*\z", group) for group in (1, 2))
     return files.unionByName(empty, allowMissingColumns=True).select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.regexp_extract("path", r"/([^/.]*)[^/]*$", 1).alias("theme_id"),
+        F.ifnull(theme_of_folder(parent), stem).alias("theme_id"),
         F.col("modificationTime").alias("fetched_at"),
         or_empty(F.col("content").cast("string")).alias("body"),
     )
 
 
+def without_byte_order_mark(body: Column) -> Column:
+    return F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
+
+
 def parse_dump_files(files: DataFrame, market_field: str = "market") -> DataFrame:
     """Parse each distinct file. A ``good`` one gets its ``cards``; any other keeps its ``body`` for the quarantine.
 
-    A file is good if it is exactly one JSON object whose ``data`` is an array of cards. Nothing is
-    salvaged from one that is cut off. Spark's parser stops after the first value that it reads, so
-    the body is parsed inside an envelope, which trailing text cannot leave intact.
+    A file is good if it is exactly one JSON object whose ``data`` is an array of cards with only text in their
+    fields. Nothing is salvaged from one that is cut off. Spark's parser stops after the first value that it reads, so
+    the body is parsed in a list, followed by a seal. The seal is the body's own hash, which no body can supply itself.
     """
     body = F.col("body")
-    text = F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
+    seal = F.xxhash64(body)
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"values ARRAY<{schemas.dump_body(market_field)}>, closed BOOLEAN, damaged STRING",
+        F.concat(F.lit('{"values":['), without_byte_order_mark(body), F.lit(',{"_seal":"'), seal, F.lit('"}]}')),
+        f"values ARRAY<STRUCT<{schemas.dump_body(market_field)}, _seal: STRING>>, damaged STRING",
         _STRICT_JSON,
     )
-    intact = F.col("closed") & F.isnull("damaged") & (F.size("values") == 1) & F.is_valid_utf8(body)
+    sealed = (F.size("values") == 2) & (F.get("values", 1)["_seal"] == seal.cast("string"))
+    cards = F.get("values", 0)["data"]
+    intact = sealed & F.isnull("damaged") & F.is_valid_utf8(body) & F.forall(cards, _has_only_text)
     return (
         files.dropDuplicates(["file_id"])
         # Spark would parse again for each later filter on a plain column; it cannot look through a generator.
         .select("*", F.inline(F.array(envelope)))
-        .withColumn("cards", F.when(intact, F.get("values", 0)["data"].cast(schemas.DUMP_CARDS)))
+        .select(*files.columns, F.explode(F.array(F.when(intact, cards.cast(f"ARRAY<{schemas.DUMP_CARD}>")))).alias("cards"))
         .select(
             "file_id",
             "theme_id",
@@ -66,6 +74,12 @@ def parse_dump_files(files: DataFrame, market_field: str = "market") -> DataFram
     )
 
 
+def _has_only_text(card: Column) -> Column:
+    leaves = [card[name] for name in ("number", "name", "rarity")]
+    leaves += [card["set"][name] for name in ("id", "name", "series", "releaseDate")]
+    return F.least(*(F.schema_of_variant(leaf).isin("STRING", "VOID") for leaf in leaves), F.lit(True))
+
+
 def bad_files(parsed: DataFrame) -> DataFrame:
     return parsed.where("NOT good").select("file_id", "theme_id", "fetched_at", "body")
 
@@ -84,12 +98,15 @@ def file_contents(parsed: DataFrame) -> DataFrame:
         or_zero(one_based("index")).alias("src_pos"),
         "theme_id",
         F.when(has_card, "ok").when(F.col("good"), "empty").otherwise("bad").alias("status"),
-        "card.number",
-        "card.name",
-        "card.rarity",
-        F.col("card.card_set.id").alias("set_id"),
-        F.col("card.card_set.name").alias("set_name"),
-        "card.card_set.series",
-        "card.card_set.release_date",
-        F.when(has_card, comma_joined(F.array_distinct(price_keys("card.market.prices")))).alias("price_keys"),
+        *card_fields(F.col("card"), has_card),
     )
+
+
+def card_fields(card: Column, is_present: Column) -> list[Column]:
+    """A dump card's unchanged text as flat columns, with its ``price_keys`` joined by commas."""
+    set_fields = {"set_id": "id", "set_name": "name", "series": "series", "release_date": "release_date"}
+    return [
+        *(card[name].alias(name) for name in ("number", "name", "rarity")),
+        *(card["card_set"][field].alias(name) for name, field in set_fields.items()),
+        F.when(is_present, comma_joined(F.array_distinct(price_keys(card["market"]["prices"])))).alias("price_keys"),
+    ]

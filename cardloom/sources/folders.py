@@ -1,7 +1,17 @@
 """The few folder operations that jobs need, on whichever file system Spark reaches by the path."""
 
+import posixpath
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import cached_property
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyarrow import NativeFile
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark writes this file last, so a folder that has it is complete.
 SUCCESS_MARKER = "_SUCCESS"
@@ -13,10 +23,37 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
-def uri_of(spark: SparkSession, path: str) -> str:
-    """The full address of a path, under which a task finds it without Spark's default file system."""
-    file_system, located = locate(spark, path)
-    return file_system.makeQualified(located).toUri().toASCIIString()
+@dataclass(frozen=True)
+class TaskFolder:
+    """A folder whose files tasks open themselves, through Arrow's local, HDFS, S3, GCS or Azure file system."""
+
+    uri: str
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "TaskFolder":
+        """The folder that Spark knows by this path. It is made if need be."""
+        file_system, located = locate(spark, path)
+        file_system.mkdirs(located)
+        return cls(re.sub("^s3[an]:", "s3:", file_system.makeQualified(located).toUri().toASCIIString()))
+
+    @contextmanager
+    def write(self, name: str) -> Iterator[NativeFile]:
+        """Write a hidden draft, and give it the name once it is complete. So a lost task leaves no half a file."""
+        store, root = self._store
+        folder = posixpath.dirname(f"{root}/{name}")
+        draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+        store.create_dir(folder)
+        with store.open_output_stream(draft, buffer_size=2**20) as file:
+            yield file
+        store.move(draft, f"{root}/{name}")
+
+    def read(self, name: str) -> NativeFile:
+        store, root = self._store
+        return store.open_input_file(f"{root}/{name}")
+
+    @cached_property
+    def _store(self) -> tuple[FileSystem, str]:
+        return FileSystem.from_uri(self.uri)
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
@@ -27,6 +64,14 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def listed_files(rows: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for a read. The listing stays in the JVM, which holds it anyway."""
+    spark = rows.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).toSeq()
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     file_system, located = locate(spark, path)
     return file_system.getContentSummary(located).getLength()

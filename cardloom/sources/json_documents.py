@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.text import entries
 from cardloom.sources import schemas
-from cardloom.sources.sinks import write_documents
 from cardloom.sources.text_files import read_theme_lines
+from cardloom.sources.theme_files import write_documents
+
+DOCUMENT_FILE = "checklist.json"
 
 
 def set_json() -> Column:
@@ -47,12 +49,12 @@ def write_json_documents(nested_sets: DataFrame, covers: DataFrame, path: str, a
     closing = F.concat_ws("", F.lit("]"), F.when(F.size("errata") > 0, errata), F.lit("}"))
     one_set = F.concat_ws("", F.when(F.col("set_pos") > 1, ","), set_json())
     sets = nested_sets.withColumn("card_count", F.size("cards"))
-    write_documents(covers, opening, closing, sets, one_set, path)
+    write_documents(covers, opening, closing, sets, one_set, path, DOCUMENT_FILE)
 
 
 def read_json_documents(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Read written documents, line by line, as stored sets and as one cover row per theme."""
-    lines = read_theme_lines(spark, path)
+    lines = read_theme_lines(spark, path, DOCUMENT_FILE)
     strict = {"mode": "FAILFAST"}
     is_opening, is_closing = F.col("line_no") == 1, F.col("line").startswith("]")
 
@@ -68,8 +70,8 @@ def read_json_documents(spark: SparkSession, path: str) -> tuple[DataFrame, Data
     covers = (
         lines.where(is_opening | is_closing)
         .groupBy("theme_id")
-        .agg(F.from_json(without_sets, schemas.DOCUMENT_COVER, strict).alias("cover"))
-        .select("theme_id", "cover.*")
+        .agg(F.from_json(without_sets, schemas.DOCUMENT_COVER, strict).alias("cover"), F.max("line_no").alias("lines"))
+        .select("theme_id", "cover.*", (F.col("lines") - 2).alias("set_count"))
         .withColumnRenamed("totalCards", "total_cards")
         .withColumn("errata", entries("errata").cast(schemas.ERRATA))
     )

@@ -7,6 +7,7 @@ stops half way therefore leaves the table as it was, and a batch that is offered
 """
 
 import re
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -14,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.operators.joins import lookup
-from cardloom.sources.folders import is_complete, list_folder
+from cardloom.sources.folders import is_complete, list_folder, stored_bytes
 from cardloom.sources.sinks import MARK_SUCCESS, clustered
+from cardloom.workspace import staged
 
 _BATCH_NAME = r"[A-Za-z0-9_.-]+"
 _SNAPSHOT = "snapshot"
+_MOST_LIVE_FOLDERS = 512
 _FOLDER = re.compile(rf"([0-9]{{9}})-({_SNAPSHOT}|batch-{_BATCH_NAME})")
 
 
@@ -50,23 +53,38 @@ class MergeTable:
             raise ValueError(f"a batch name may hold letters, digits, dots, dashes and underscores: {batch!r}")
         if self.has(batch):
             return False
-        if len(self._live_folders()) > self.batches_per_snapshot:
+        if self._is_worth_compacting():
             self.compact()
         self._append(f"batch-{batch}", self.reduce(rows) if self.reduce else rows)
         return True
 
-    def read(self) -> DataFrame:
+    def renew(self, keys: DataFrame, rows: DataFrame, order: Sequence[str]) -> None:
+        """Make ``rows``, stored in ``order``, all that the table has for ``keys``. Other keys keep their rows."""
+        rows = staged(rows)
+        emptied = keys.join(rows.select(*self.key).distinct(), list(self.key), "left_anti")
+        if self.exists() and not lookup(self.read(), emptied, self.key, "left_semi").isEmpty():
+            # A batch cannot say that a key has no rows any more.
+            self.replace(clustered(rows.unionByName(lookup(self.read(), keys, self.key, "left_anti")), order))
+        else:
+            self.merge(uuid.uuid4().hex, clustered(rows, order))
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows. With ``only``, just those that equal one of its rows, and no others are settled."""
         folders = self._live_folders()
         if not folders:
             raise FileNotFoundError(f"no batch has been merged into {self.path}")
-        rows = self._read(folders)
+        serial = F.regexp_extract("_metadata.file_path", r"/([0-9]+)-[^/]+/[^/]+$", 1)
+        stored = self._read(folders)
+        numbered = stored.withColumn("_serial", serial)
+        if only is not None:
+            numbered = lookup(numbered, only, only.columns, "left_semi")
+        rows = numbered.select(*stored.columns)
         if len(folders) == 1:
             return rows
         if self.reduce:
             return self.reduce(rows)
-        serial = F.regexp_extract("_metadata.file_path", r"/([0-9]+)-[^/]+/[^/]+$", 1)
         updates = self._read(folders[1:]).groupBy(*self.key).agg(F.max(serial).alias("_latest"))
-        current = lookup(rows.withColumn("_serial", serial), updates, self.key)
+        current = lookup(numbered, updates, self.key)
         return current.where("_latest IS NULL OR _latest = _serial").select(*rows.columns)
 
     def replace(self, rows: DataFrame) -> None:
@@ -81,6 +99,14 @@ class MergeTable:
         live = self._live_folders()
         return [f"{self.path}/{folder}" for folder in self._folders() if live and folder < live[0]]
 
+    def _is_worth_compacting(self) -> bool:
+        """A snapshot is due once the batches are half as large as the last, so that its cost follows the input."""
+        folders = self._live_folders()
+        if len(folders) <= self.batches_per_snapshot:
+            return False
+        first, *later = (stored_bytes(self.spark, f"{self.path}/{folder}") for folder in folders)
+        return 2 * sum(later) >= first or len(folders) > _MOST_LIVE_FOLDERS
+
     def _folders(self) -> list[str]:
         return [name for name in list_folder(self.spark, self.path) if _FOLDER.fullmatch(name)]
 

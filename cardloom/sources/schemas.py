@@ -59,12 +59,20 @@ DOCUMENT_SET = f"""
 
 
 def dump_body(market_field: str) -> str:
-    """A downloaded dump. ``market_field`` is what the card API calls the block that holds the prices."""
-    return f"""STRUCT<data: ARRAY<STRUCT<
-        number: STRING, name: STRING, rarity: STRING,
-        set: STRUCT<id: STRING, name: STRING, series: STRING, releaseDate: STRING>,
-        `{market_field}`: {_MARKET}>>>"""
+    """The fields of a downloaded dump. ``market_field`` is what the card API calls the block that holds the prices.
 
+    Leaves are variants, because Spark would take any JSON value for a string.
+    """
+    return f"""data: ARRAY<STRUCT<
+        number: VARIANT, name: VARIANT, rarity: VARIANT,
+        set: STRUCT<id: VARIANT, name: VARIANT, series: VARIANT, releaseDate: VARIANT>,
+        `{market_field}`: {_MARKET}>>"""
 
-# The same cards under the field names of the table ``dump_cards``.
-DUMP_CARDS = f"ARRAY<STRUCT<number: STRING, name: STRING, rarity: STRING, card_set: {_CARD_SET}, market: {_MARKET}>>"
+
+# Such a card under the field names of the table ``dump_cards``.
+DUMP_CARD = f"STRUCT<number: STRING, name: STRING, rarity: STRING, card_set: {_CARD_SET}, market: {_MARKET}>"
+
+# A card in a dump that is written from the catalog.
+WRITTEN_DUMP_CARD = f"""STRUCT<
+    id: STRING, number: STRING, name: STRING, rarity: STRING,
+    set: STRUCT<id: STRING, name: STRING, series: STRING, releaseDate: STRING>, market: {_MARKET}>"""

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from cardloom.functions.text import ColumnOrName, entries, fill, or_empty
 from cardloom.operators.documents import stored_themes
 from cardloom.operators.scans import following, running_sum
-from cardloom.sources.sinks import write_documents
+from cardloom.sources.theme_files import write_documents
 from cardloom.workspace import checkpointed
 
+# The name under which the page loads a script.
+SCRIPT_FILE = "data.js"
+
 # The layout of a script. Each %s stands for a literal or for the lines of a list.
 _OPENING = """// Generated checklist. Hand edits are lost when it is generated again.
 // Generated: %s
@@ -51,7 +54,7 @@ def write_scripts(sets: DataFrame, covers: DataFrame, path: str, as_of: datetime
     ordered = checkpointed(
         themes.scan(worded, ["set_pos"], through=running_sum("card_count"), next_set=following("set_pos"))
     )
-    write_documents(covers, _opening(as_of), _closing(), ordered, _set(), path)
+    write_documents(covers, _opening(as_of), _closing(), ordered, _set(), path, SCRIPT_FILE)
 
     before = (F.col("through") - F.col("card_count")).alias("before")
     lines = ordered.select("theme_id", "symbol", before, F.posexplode("card_lines").alias("index", "card_line"))

@@ -3,37 +3,23 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from cardloom.functions.text import quotient
-from cardloom.operators.scans import Groups, shuffle_tasks
 from cardloom.workspace import side_by_side
 
 CRLF = "\r\n"
 
-FILE_ITEMS_SETTING = "spark.cardloom.itemsPerFile"
-DEFAULT_FILE_ITEMS = 2_000_000
-
-_RUN_LENGTH = 500
-
 # Readers rely on the success marker, which a cluster may have switched off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-# On a local disk Hadoop puts a checksum beside each file, and then refuses a file that was edited by hand.
-_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def clustered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Arrange rows for storing by ``order``, which is an owner, such as the theme, followed by positions.
 
-    An ordinary theme lies sorted in one file, so Parquet statistics let its reader skip nearly
-    everything. A huge theme is spread in runs of consecutive positions. Unlike a folder per theme,
-    this makes no tiny files.
+    The files hold consecutive ranges, in the order of their names. So Parquet statistics let the reader of one theme
+    skip nearly all of them, and a huge theme is spread over several. Unlike a folder per theme, this makes no tiny files.
     """
-    types = dict(rows.dtypes)
-    runs = [quotient(name, _RUN_LENGTH) if types[name] == "bigint" else name for name in order[1:]]
-    spread = rows.withColumn("_run", F.xxhash64(order[0], *runs)).hint("rebalance", "_run")
-    return spread.drop("_run").sortWithinPartitions(*order)
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def write_table(rows: DataFrame, path: str, order: Sequence[str] = ()) -> DataFrame:
@@ -52,48 +38,3 @@ def write_tables(output: str, **tables: DataFrame) -> dict[str, DataFrame]:
 def write_lines(rows: DataFrame, text: str, order: Sequence[str], path: str, line_end: str = "\n") -> None:
     """Store a column as UTF-8 text without a byte order mark. The parts, read in name order, follow ``order``."""
     rows.orderBy(*order).select(text).write.mode("overwrite").text(path, lineSep=line_end)
-
-
-def write_theme_files(
-    rows: DataFrame,
-    text: str,
-    order: Sequence[str],
-    path: str,
-    items: str | None = None,
-    line_end: str = "\n",
-    keep_other_themes: bool = True,
-) -> None:
-    """Store a column as one UTF-8 file per theme, under ``<path>/theme_id=<id>/``, in the given order.
-
-    A theme's earlier file is replaced. A theme of more than ``spark.cardloom.itemsPerFile`` items would
-    hold up the job in a single task, so it is written as several parts that continue one another.
-    A row is one item, unless the column ``items`` says how many it holds.
-    """
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(FILE_ITEMS_SETTING, str(DEFAULT_FILE_ITEMS)))
-    ordinary, huge = Groups.of(rows, "theme_id", weight=items, limit=limit).split(rows.select("theme_id", *order, text))
-    # The cost here is the number of files, which adaptive execution does not see; so the task count is fixed.
-    spread = ordinary.repartition(shuffle_tasks(spark), "theme_id")
-    if huge is not None:
-        spread = spread.unionByName(huge.repartitionByRange("theme_id", *order))
-    (
-        spread.sortWithinPartitions("theme_id", *order)
-        .select("theme_id", text)
-        .write.partitionBy("theme_id")
-        .options(**_NO_CHECKSUM_FILES, partitionOverwriteMode="dynamic" if keep_other_themes else "static")
-        .mode("overwrite")
-        .text(path, lineSep=line_end)
-    )
-
-
-def write_documents(
-    covers: DataFrame, opening: Column, closing: Column, sets: DataFrame, set_text: Column, path: str
-) -> None:
-    """Write one text file per row of ``covers``: its opening, the text of its sets by ``set_pos``, and its closing."""
-    before_sets, among_sets, after_sets = (F.lit(section) for section in range(3))
-    ends = F.stack(F.lit(2), before_sets, opening, after_sets, closing).alias("section", "text")
-    blocks = covers.select("theme_id", ends).unionByName(
-        sets.select("theme_id", among_sets.alias("section"), set_text.alias("text"), "set_pos", "card_count"),
-        allowMissingColumns=True,
-    )
-    write_theme_files(blocks, "text", ["section", "set_pos"], path, items="card_count")

@@ -8,12 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from cardloom.functions.vocabulary import Vocabulary
-from cardloom.sources.folders import stored_bytes
 from cardloom.sources.schemas import TABLES
 from cardloom.workspace import side_by_side
 
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 class InputError(ValueError):
     """An input is not fit for the job."""
@@ -32,16 +29,6 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
-    def spread(self, name: str) -> DataFrame:
-        """Read a table for work that is costly per row, such as parsing.
-
-        Spark sizes its tasks by stored bytes. Checklists compress so well that a million lines may get
-        a single task, so a table too small to give every core a split is spread over the cores.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        small = stored_bytes(self.spark, self.path(name)) < cores * _SMALLEST_SPLIT_BYTES
-        return self[name].repartition(cores) if small else self[name]
-
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table as a stream of the files that arrive in it."""
         reader = self.spark.readStream.schema(TABLES[name])

@@ -8,12 +8,15 @@ from cardloom.operators.scans import Groups, row_number
 from cardloom.workspace import staged
 
 
+def theme_of_folder(folder: Column) -> Column:
+    """The theme of a folder named ``theme_id=<theme>``, with its escapes undone; null for any other folder."""
+    return F.when(folder.startswith("theme_id="), percent_decoded(F.regexp_replace(folder, "^theme_id=", "")))
+
+
 def _theme_of_file() -> Column:
-    """The theme of the file that a row was read from."""
-    # The path is a URI, and Spark has escaped a partition value once more.
+    """The theme of the file that a row was read from. Its path is a URI."""
     folder = percent_decoded(F.regexp_extract("_metadata.file_path", r"([^/]*)/[^/]*$", 1))
-    partition_value = percent_decoded(F.regexp_replace(folder, "^theme_id=", ""))
-    return F.when(folder.startswith("theme_id="), partition_value).otherwise(folder)
+    return F.ifnull(theme_of_folder(folder), folder)
 
 
 def read_theme_lines(spark: SparkSession, path: str, pattern: str = "*.{js,txt}") -> DataFrame:

@@ -1,9 +1,19 @@
-"""The vendor's product export: UTF-8 CSV with a header, quotes doubled inside quoted fields."""
+"""The vendor's product export: UTF-8 CSV with a header, quotes doubled inside quoted fields.
 
-from pyspark.sql import DataFrame, SparkSession
+If fields may hold line breaks, Spark's own reader gives a whole file to one task, and it turns a quoted CRLF into a
+line feed. So files are read as lines, which any number of tasks can do. A line break is inside a field exactly if an
+odd number of quotes precedes it, and a running count tells that.
+"""
+
+import csv
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom.functions.text import fill, quotient
+from cardloom.operators.scans import Groups, row_number, running_sum
 from cardloom.sources.tables import InputError
+from cardloom.workspace import staged
 
 PRODUCT_COLUMNS = ("set_name", "product_name", "number_raw")
 
@@ -15,18 +25,63 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
+_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\r?\z"
+
 
-def read_vendor_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read export files as rows like those of the table ``vendor_products``.
+def read_vendor_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read export files, with LF or CRLF line ends, as rows like those of the table ``vendor_products``.
 
-    Columns are found by name and read as text, so that ``007`` keeps its zeros. Files whose headers
-    disagree fail the read. Without a ``pulled_at`` column, the file's modification time stands in.
-    Spark can split one large file among tasks only if ``multi_line`` is off, which is safe when no
-    field holds a line break.
+    Columns are found by name and read as text, so that ``007`` keeps its zeros. Headers that disagree, a wrong number
+    of fields and a lone quote fail the read. Without a ``pulled_at`` column, the file's modification time stands in.
     """
-    rows = spark.read.options(**CSV_DIALECT, multiLine=multi_line, enforceSchema=False, mode="FAILFAST").csv(path)
-    missing = [name for name in PRODUCT_COLUMNS if name not in rows.columns]
+    lines = _lines(spark, path)
+    headers = lines.where("line_no = 1").select(_without_line_end(F.col("text"))).distinct().take(2)
+    if len(headers) > 1:
+        raise InputError(f"the files in {path} have different headers")
+    names = next(csv.reader(header for header, in headers), [])
+    missing = [name for name in PRODUCT_COLUMNS if name not in names]
     if missing:
         raise InputError(f"the header of {path} lacks {', '.join(missing)}")
-    pulled_at = F.col("pulled_at" if "pulled_at" in rows.columns else "_metadata.file_modification_time")
-    return rows.select(*PRODUCT_COLUMNS, pulled_at.cast("timestamp").alias("pulled_at"))
+
+    schema = ", ".join(f"field_{place} STRING" for place in range(len(names)))
+    options = {option: str(value) for option, value in CSV_DIALECT.items()} | {"header": "false", "mode": "FAILFAST"}
+    record = _without_line_end(F.col("text"))
+    rows = _records(lines.where("line_no > 1")).where(record != "")
+    rows = rows.select("modified", F.inline(F.array(F.from_csv(record, schema, options))))
+    fields = {name: F.col(f"field_{place}").alias(name) for place, name in enumerate(names)}
+    pulled_at = fields.get("pulled_at", F.col("modified")).cast("timestamp").alias("pulled_at")
+    return rows.select(*(fields[name] for name in PRODUCT_COLUMNS), pulled_at)
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each file's lines, with whether they have an ``odd`` number of quotes, and how many such lines there are so far."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    lines = spark.read.text(path, lineSep="\n").select(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.col("_metadata.file_modification_time").alias("modified"),
+        # Only its order within one split is used, and that is the same whenever the split is read.
+        F.monotonically_increasing_id().alias("reading_order"),
+        F.col("value").alias("text"),
+        (quotes % 2).alias("odd"),
+    )
+    order = ["file_block_start", "reading_order"]
+    return staged(Groups.of(lines, "file_path").scan(lines, order, line_no=row_number(), so_far=running_sum("odd")))
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    is_whole = (F.col("odd") == 0) & (F.col("so_far") % 2 == 0)
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n")
+    lone_quote = F.raise_error(fill("line %s of %s has a lone quote", "line_no", "file_path"))
+    spanning = (
+        lines.where(~is_whole)
+        .groupBy("file_path", "modified", quotient(F.col("so_far") - F.col("odd"), 2))
+        .agg(joined.alias("text"), F.min("line_no").alias("line_no"))
+        .select("modified", F.when(F.col("text").rlike(_RECORD), F.col("text")).otherwise(lone_quote))
+    )
+    return lines.where(is_whole).select("modified", "text").union(spanning)
+
+
+def _without_line_end(text: Column) -> Column:
+    return F.rtrim(text, F.lit("\r"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.text import or_zero
 from cardloom.operators.catalog import FILE_ORDER
-from cardloom.operators.joins import lookup
 from cardloom.operators.scans import last_row
 from cardloom.plans.checklists import newest_good_files, publish_documents
 from cardloom.sources.dumps import bad_files, parse_dump_files
@@ -21,7 +20,9 @@ _FILE = ["theme_id", *FILE_ORDER, "good"]
 _CHECKLIST = ["file_id", "total_cards", "set_count", "printings"]
 
 
-def refresh_checklists(files: DataFrame, rules: Tables, output: str, as_of: datetime.date) -> DataFrame:
+def refresh_checklists(
+    files: DataFrame, rules: Tables, output: str, as_of: datetime.date, market_field: str = "market"
+) -> DataFrame:
     """Keep each theme's document in ``<output>/documents`` built from its newest good file.
 
     ``<output>/ledger`` lists every file seen and ``<output>/quarantine`` has the bad ones. The ledger
@@ -34,11 +35,11 @@ def refresh_checklists(files: DataFrame, rules: Tables, output: str, as_of: date
     quarantine = MergeTable(spark, f"{output}/quarantine", ["file_id"])
 
     def rebuild(batch: DataFrame) -> DataFrame:
-        parsed = checkpointed(parse_dump_files(batch))
+        parsed = checkpointed(parse_dump_files(batch, market_field))
         quarantine.merge(uuid.uuid4().hex, bad_files(parsed))
         chosen = newest_good_files(parsed)
         if ledger.exists():
-            in_use = newest_good_files(lookup(ledger.read(), chosen, ["theme_id"], "left_semi"))
+            in_use = newest_good_files(ledger.read(only=chosen.select("theme_id")))
             in_use = in_use.select("theme_id", F.struct(*FILE_ORDER).alias("in_use"))
             is_newer = F.isnull("in_use") | (F.struct(*FILE_ORDER) > F.col("in_use"))
             chosen = chosen.join(in_use, "theme_id", "left").where(is_newer)

@@ -57,11 +57,14 @@ def confirm_listings(
     set_aliases: DataFrame,
     output: str,
     tolerance: datetime.timedelta = datetime.timedelta(hours=168),
+    salts: int = 8,
 ) -> DataFrame:
     """Append to ``<output>/listings`` each pair of a catalog record and an offer of that card close to it in time.
 
     Both inputs are streams. Time is cut into periods twice as long as the tolerance, and the period is
     part of the join key: a record looks into two periods, and a busy card is spread over all of them.
+    Within a period, its records are dealt over ``salts`` tasks, each of which keeps a copy of the offers. Both numbers
+    shape the saved state, so they must stay the same for one ``output``.
     """
     reach = tolerance // datetime.timedelta(microseconds=1)
 
@@ -74,14 +77,16 @@ def confirm_listings(
         .select("record_id", "card_id", "fetched_at", folded("card_set.id").alias("set_key"), "number_key")
         .dropDuplicates(["record_id"])
         .withColumn("period", F.explode(F.sequence(period(fetched - reach), period(fetched + reach))))
+        .withColumn("salt", F.pmod(F.hash("record_id"), F.lit(salts)))
     )
     offers = (
         key_by_number(join_static(vendor_rows(vendor_products), alias_targets(set_aliases), "vendor_set"), "number_raw")
         .select(*MATCH_KEY, "product_name", "number_raw", "pulled_at")
         .dropDuplicates()
         .withColumn("period", period(pulled))
+        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
     )
-    listings = cards.join(offers, [*MATCH_KEY, "period"]).where(F.abs(pulled - fetched) <= reach).select(
+    listings = cards.join(offers, [*MATCH_KEY, "period", "salt"]).where(F.abs(pulled - fetched) <= reach).select(
         "record_id",
         "product_name",
         "number_raw",

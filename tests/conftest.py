@@ -5,8 +5,8 @@ from pyspark.sql import SparkSession
 
 from cardloom.operators.joins import CROWDED_KEY_SETTING
 from cardloom.operators.scans import HOT_GROUP_SETTING
+from cardloom.operators.set_tiles import BLOCK_SETTING
 from cardloom.session import build_session
-from cardloom.sources.sinks import FILE_ITEMS_SETTING
 from tests.awkward_data import write_awkward_tables
 
 
@@ -42,7 +42,7 @@ def skewed_spark(spark) -> SparkSession:
     session = spark.newSession()
     session.conf.set(HOT_GROUP_SETTING, "6")
     session.conf.set(CROWDED_KEY_SETTING, "3")
-    session.conf.set(FILE_ITEMS_SETTING, "20")
+    session.conf.set(BLOCK_SETTING, "8")
     session.conf.set("spark.sql.shuffle.partitions", "4")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session

@@ -129,5 +129,6 @@ def run_ahead(request, test: Callable, compute: Callable) -> Iterator[Callable]:
 
 
 def theme_text(folder: Path, theme_id: str) -> bytes:
-    """The bytes of a theme's text files, in name order."""
-    return b"".join(part.read_bytes() for part in sorted((folder / f"theme_id={theme_id}").glob("part-*")))
+    """The bytes of the one file that a theme has."""
+    (file,) = (folder / f"theme_id={theme_id}").iterdir()
+    return file.read_bytes()

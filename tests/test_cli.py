@@ -1,4 +1,7 @@
+import json
+
 from cardloom.cli import parse_arguments, run_job
+from cardloom.plans.publishing import published_table
 from tests.support import day, dump, make_tables, raw_card, theme_text, tuples
 
 
@@ -45,3 +48,37 @@ def test_jobs_chain_from_dump_cards_to_printed_sheets_binders_and_orders(spark,
     ]
     assert theme_text(tmp_path / "out" / "lists", "owls") == b"1 Owlet (7) [DUN] 007/020\r\n1 Owl [DUN] 12\r\n"
     assert tuples(spark.read.parquet(f"{out}/theme_totals"), "theme_id", "total_cards") == [("owls", 2)]
+
+
+def test_a_folder_of_dumps_is_published_and_a_rerun_replaces_only_its_own_themes(spark, tmp_path):
+    manual_set = {"id": "m1", "name": "Tin", "release_date": "2020/01/01", "cards": [{"num": "1", "name": "Tin Owl"}]}
+    tables = make_tables(spark, tmp_path / "in", themes=[{"theme_id": "owls", "manual_sets": [manual_set]}])
+    out = tmp_path / "out"
+
+    def run(*arguments):
+        run_job(spark, parse_arguments([*arguments, "--data", tables.folder, "--output", str(out)]))
+
+    def publish(folder, **dumps):
+        (tmp_path / folder).mkdir()
+        for theme_id, cards in dumps.items():
+            (tmp_path / folder / f"{theme_id}.json").write_text(json.dumps({"data": cards}))
+        run("publish", "--dumps", str(tmp_path / folder), "--market-field", "shop")
+
+    def published(name, condition, *columns):
+        return tuples(published_table(spark, str(out), name).read().where(condition), "theme_id", *columns)
+
+    owl = {"number": "7", "name": 'Owl "A"', "set": {"id": "a1"}, "shop": {"prices": {"holofoil": 1}}}
+    publish("first", owls=[owl, {"number": "8", "name": "Owlet", "set": {"id": "a1"}}], oxen=[{"name": "Ox"}])
+    assert tuples(spark.read.parquet(str(out / "report")), "theme_id", "fallback_share") == [("owls", 0.5), ("oxen", 1.0)]
+    publish("second", oxen=[], broken=None)
+
+    assert published("sheets", "kind = 'stat'", "content") == [
+        ("owls", "2 cards across 2 sets"), ("oxen", "0 cards across 0 sets")
+    ]
+    assert published("pockets", "seq > 0", "seq", "name") == [("owls", 1, 'Owl "A"'), ("owls", 2, "Owlet"), ("owls", 3, "Tin Owl")]
+    assert published("pages", "true", "page_no") == [("owls", 1)]
+    assert theme_text(out / "lists", "owls") == b'1 Owl "A" [??a1] 7\r\n1 Owlet [??a1] 8\r\n1 Tin Owl [??m1] 1\r\n'
+    assert theme_text(out / "lists", "oxen") == b""
+    assert b"totalCards: 2," in (out / "scripts/theme_id=owls/data.js").read_bytes()
+    run("binders", "--stored", str(out))
+    assert spark.read.parquet(str(out / "pockets")).count() == 9

@@ -4,13 +4,13 @@ import os
 
 import pytest
 
+from cardloom.plans.catalog import export_theme_dumps
 from cardloom.plans.checklists import generate_checklists
-from cardloom.plans.ingest import load_card_dumps
+from cardloom.plans.ingest import load_card_dumps, profile_dumps
 from cardloom.sources.dumps import read_dump_folder
 from cardloom.sources.json_documents import read_json_documents
-from cardloom.sources.sinks import FILE_ITEMS_SETTING
 from cardloom.sources.tables import InputError, Tables
-from tests.support import day, frame, make_tables, theme_text, tuples
+from tests.support import day, frame, make_tables, raw_card, theme_text, tuples
 
 AS_OF = datetime.date(2026, 5, 25)
 CARD = {
@@ -29,6 +29,11 @@ DAMAGED = [
     '{"data": null}',
     '{"data": [7]}',
     '{"data": [{"set": 1}]}',
+    '{"data":[{"number":"1"}]}],"x":[1',
+    '{"data":[{"number":"1"}]}],"closed":true} junk',
+    '{"data":[{"number":"1"}]},{"_seal":"0"}]} junk',
+    '{"data":[{"number":7,"name":{"en":"Owl"},"rarity":["a"]}]}',
+    '{"data":[{"number":"7","set":{"series":true}}]}',
 ]
 
 
@@ -114,17 +119,52 @@ def test_a_folder_of_dumps_becomes_dated_documents(spark, tmp_path):
     assert (empty["sets"], empty["totalCards"], "errata" in empty) == ([], 0, False)
 
 
-def test_documents_are_valid_json_and_read_back_as_written_even_in_parts(spark, awkward_dir, tmp_path):
-    session = spark.newSession()
-    session.conf.set(FILE_ITEMS_SETTING, "3")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    tables = Tables(session, awkward_dir)
+def test_hot_documents_are_one_valid_file_and_read_back_as_written(skewed_spark, awkward_dir, tmp_path):
+    tables = Tables(skewed_spark, awkward_dir)
     written = generate_checklists(tables["dump_files"], tables, str(tmp_path), AS_OF)
 
-    parts = [sorted(folder.glob("part-*")) for folder in tmp_path.glob("documents/theme_id=*")]
-    assert max(map(len, parts)) > 1
-    for files in parts:
-        assert json.loads(b"".join(file.read_bytes() for file in files))["generated"] == "2026-05-25"
-    for before, after in zip(written, read_json_documents(session, str(tmp_path / "documents"))):
+    assert written[1].where("total_cards > 6").count() > 0
+    for folder in tmp_path.glob("documents/*"):
+        assert [file.name for file in folder.iterdir()] == ["checklist.json"]
+        assert json.loads((folder / "checklist.json").read_bytes())["generated"] == "2026-05-25"
+    for before, after in zip(written, read_json_documents(skewed_spark, str(tmp_path / "documents"))):
         columns = [name for name in after.columns if name != "generated"]
         assert sorted(after.select(columns).collect()) == sorted(before.select(columns).collect())
+
+
+def test_exported_dumps_serve_as_downloads(spark, tmp_path):
+    def record(record_id, card_id, **fields):
+        return {"record_id": record_id, "fetched_at": day(record_id), "card_id": card_id, **raw_card(**fields)}
+
+    odd_id = "_v1.2/é%"
+    records = [record(1, "b", name="Owl"), record(2, "b", name='Owl "2"\n', rarity=""), record(3, "B", name="Owlet", prices=None)]
+    themes = [
+        {"theme_id": odd_id, "rules": [{"kind": "name", "value": "OWL"}, {"kind": "set", "value": "A1"}]},
+        {"theme_id": "none", "rules": [None]},
+        {"theme_id": "no rules", "rules": []},
+    ]
+    rows = export_theme_dumps(frame(spark, "catalog_cards", records * 2), frame(spark, "themes", themes), str(tmp_path / "dumps"))
+
+    columns = ["theme_id", "src_pos", "status", "name", "rarity", "price_keys"]
+    expected = [
+        (odd_id, 1, "ok", "Owlet", None, ""), (odd_id, 2, "ok", 'Owl "2"\n', "", "normal"), ("none", 0, "empty", None, None, None)
+    ]
+    assert tuples(rows, *columns) == expected
+    assert tuples(load_card_dumps(read_dump_folder(spark, str(tmp_path / "dumps")), str(tmp_path)), *columns) == expected
+    assert json.loads(theme_text(tmp_path / "dumps", "none")) == {"data": []}
+
+
+def test_the_profile_lists_all_fields_and_warns_of_a_renamed_price_block(spark, tmp_path, caplog):
+    bodies = ['\ufeff{"data": [{"shop": {"prices": {}}}, null], "a": 1, "a": [true, false]}', '{"a": NaN}', "[1]", "{} x"]
+    profile = profile_dumps(files(spark, bodies), str(tmp_path))
+    assert tuples(profile, "path", "json_type", "declared", "value_count", "file_count") == [
+        ("$", "object", True, 1, 1),
+        ("$.a", "array", False, 1, 1),
+        ("$.a[]", "boolean", False, 2, 1),
+        ("$.data", "array", True, 1, 1),
+        ("$.data[]", "null", True, 1, 1),
+        ("$.data[]", "object", True, 1, 1),
+        ("$.data[].shop", "object", False, 1, 1),
+        ("$.data[].shop.prices", "object", False, 1, 1),
+    ]
+    assert caplog.messages == ["1 cards have prices under $.data[].shop.prices, but only 'market' is read"]

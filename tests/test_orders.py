@@ -59,9 +59,18 @@ def test_name_beats_plainness_beats_length(either_spark, tmp_path):
     ]
 
 
+def test_a_greek_word_is_found_inside_a_longer_one(either_spark, tmp_path):
+    products = [product(name, "1") for name in ("Ox", "Owl", "Moth", "ΚΟΣΜΟΣ")]
+    tables = make_tables(
+        either_spark, tmp_path, dump_cards=dump("t", raw_card("1", "ΚΟΣ")), vendor_products=products, set_aliases=ALIASES
+    )
+    known = distinct_products(tables["vendor_products"], tables["set_aliases"])
+    assert tuples(match_products(project_cards(tables["dump_cards"]), known), "product_name") == [("ΚΟΣΜΟΣ",)]
+
+
 def test_order_files_and_reports(spark, tmp_path):
     output = tmp_path / "out"
-    earlier = order_tables(spark, tmp_path / "earlier", gone=SCRIPT)
+    earlier = order_tables(spark, tmp_path / "earlier", bare=SCRIPT, t=f"{SCRIPT}\n{SCRIPT}")
     build_order_lists(earlier["checklist_lines"], *vendor_tables(earlier), str(output))
     tables = order_tables(spark, tmp_path / "in", t=SCRIPT, bare="// no cards")
     build_order_lists(tables["checklist_lines"], *vendor_tables(tables), str(output))
@@ -70,7 +79,8 @@ def test_order_files_and_reports(spark, tmp_path):
         "1 Stray [??] 5", "1 Zérneval - 007/020 [DUN] 007/020", "1 Owl \\ [DUN] 9", "1 Ox [??B2] 1", "1 Ox [??B2] 1"
     ]
     assert theme_text(output / "lists", "t") == "".join(f"{line}\r\n" for line in lines).encode()
-    assert [part.parent.name for part in output.glob("lists/*/part-*")] == ["theme_id=t"]
+    assert theme_text(output / "lists", "bare") == b""
+    assert {file.name for file in output.glob("lists/*/*")} == {"order.txt"}
 
     def report(name, *columns):
         return tuples(spark.read.parquet(str(output / name)), *columns)
@@ -84,11 +94,11 @@ def test_order_files_and_reports(spark, tmp_path):
     ]
 
 
-def test_a_huge_list_is_written_in_parts_that_continue_one_another(skewed_spark, awkward_dir, tmp_path):
+def test_a_hot_list_is_one_file_in_order(skewed_spark, awkward_dir, tmp_path):
     tables = Tables(skewed_spark, awkward_dir)
     lines = build_order_lists(tables["checklist_lines"], *vendor_tables(tables), str(tmp_path))
     expected = tuples(lines.where("theme_id = 'hot'"), "order_no", "order_line")
-    assert len(list(tmp_path.glob("lists/theme_id=hot/part-*"))) > 1
+    assert len(expected) > 20
     assert theme_text(tmp_path / "lists", "hot") == "".join(f"{line}\r\n" for _, line in expected).encode()
 
 

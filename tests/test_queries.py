@@ -4,6 +4,7 @@ import importlib
 import importlib.util
 import json
 import re
+import time
 
 import pytest
 
@@ -22,7 +23,13 @@ STATED = [name for name in QUERIES if sql_of(name)]
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, skewed_spark, awkward_dir):
+def earlier_events() -> float:
+    """The time in milliseconds before which the event log holds other modules' plans."""
+    return time.time() * 1000
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, skewed_spark, awkward_dir, earlier_events):
     settings = {"sample": (spark, sample_dir("sf0.01")), "awkward": (skewed_spark, awkward_dir)}
 
     def run(name: str, data: str):
@@ -55,15 +62,19 @@ def test_only_estimates_samples_and_models_lack_sql():
     }
 
 
-def test_no_plan_run_so_far_pairs_all_rows_or_calls_python(spark, results, event_log_dir):
+def test_no_plan_pairs_all_rows_and_python_only_writes_files_profiles_or_compares_tiles(
+    spark, earlier_events, results, event_log_dir
+):
     QUERIES["build_collector_kits"](spark, sample_dir("sf0.001"))
     with next(event_log_dir.glob("[!.]*")).open(encoding="utf-8") as log:
         starts = [json.loads(line) for line in log if "SQLExecutionStart" in line[:100] and line.endswith("\n")]
+    starts = [start for start in starts if start["time"] >= earlier_events]
     assert starts
     for start in starts:
-        assert not re.search(
-            "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", start["physicalPlanDescription"]
-        )
+        plan = start["physicalPlanDescription"]
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|InPandas", plan)
+        for step in re.findall("(?:EvalPython|InArrow).*", plan):
+            assert re.search("_line#|slice#|_count_values|left_block#", step)
         assert not sorts_in_one_task(start["sparkPlanInfo"])
 
 

@@ -1,5 +1,6 @@
 """Batch jobs that are stopped or run again."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +8,7 @@ from cardloom.functions.text import comma_joined
 from cardloom.plans import catalog, kits
 from cardloom.queries import catalog_sql, orders_sql, variants_sql
 from cardloom.sources.tables import Tables
-from tests.support import assert_same_rows, day, run_sql, theme_text, tuples
+from tests.support import assert_same_rows, day, dump, make_tables, raw_card, run_sql, theme_text, tuples
 
 
 def stored_files(folder) -> dict:
@@ -18,27 +19,37 @@ def test_kits_keep_finished_stages_and_redo_a_half_written_one(spark, awkward_di
     tables = Tables(spark, awkward_dir)
 
     def stop_half_way(*arguments):
-        (tmp_path / "orders/lists/theme_id=half").mkdir(parents=True)
-        (tmp_path / "orders/lists/theme_id=half/part-0.txt").write_text("1 Ox")
+        (tmp_path / "orders/lists/theme_id=hot").mkdir(parents=True)
+        (tmp_path / "orders/lists/theme_id=hot/order.txt").write_text("1 Ox")
         raise OSError("stopped")
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(kits, "write_order_files", stop_half_way)
-        kits.build_collector_kits(tables, str(tmp_path), order_files=True)
+        kits.build_collector_kits(tables, str(tmp_path))
     assert not (tmp_path / "manifest").exists()
     finished = stored_files(tmp_path / "checklists") | stored_files(tmp_path / "binders")
 
-    manifest = kits.build_collector_kits(tables, str(tmp_path), order_files=True)
+    manifest = kits.build_collector_kits(tables, str(tmp_path))
 
     assert_same_rows(manifest, run_sql(awkward_dir, orders_sql.BUILD_COLLECTOR_KITS))
     assert stored_files(tmp_path / "checklists") | stored_files(tmp_path / "binders") == finished
-    assert not (tmp_path / "orders/lists/theme_id=half").exists()
     lines = spark.read.parquet(str(tmp_path / "orders/lines")).where("theme_id = 'hot'")
     in_order = [line for *_, line in tuples(lines, "set_rank", "card_rank", "order_line")]
     assert [row.order_line for row in lines.collect()] == in_order
     assert theme_text(tmp_path / "orders/lists", "hot") == "".join(f"{line}\r\n" for line in in_order).encode()
 
 
+def test_the_order_list_of_a_kit_with_many_sets_reads_back_in_order(skewed_spark, tmp_path):
+    cards = [raw_card(set_id=f"s{number:03d}") for number in reversed(range(600))]
+    tables = make_tables(skewed_spark, tmp_path / "in", dump_cards=dump("long", *cards))
+    kits.build_collector_kits(tables, str(tmp_path))
+
+    expected = [f"1 Zibbet [??s{number:03d}] 1" for number in range(600)]
+    stored = pq.read_table(sorted(map(str, tmp_path.glob("orders/lines/part-*"))))
+    assert stored["order_line"].to_pylist() == expected and stored["order_no"].to_pylist() == list(range(1, 601))
+    assert theme_text(tmp_path / "orders/lists", "long").decode().split("\r\n") == [*expected, ""]
+
+
 def test_a_stopped_upsert_stays_readable_and_goes_on_with_the_unmerged_batches(spark, awkward_dir, tmp_path):
     records = Tables(spark, awkward_dir)["catalog_cards"]
     newer, older = records.where(F.col("fetched_at") >= day(100)), records.where(F.col("fetched_at") <= day(200))
@@ -57,7 +68,7 @@ def test_a_refresh_equals_a_rebuild_and_a_second_one_writes_nothing(spark, awkwa
     total = catalog.store_card_variants(tables, str(tmp_path), edited_before=cutoff).count()
     outdated = stored_files(tmp_path)
 
-    assert catalog.refresh_card_variants(tables, str(tmp_path), cutoff).count() > 0
+    assert catalog.refresh_card_variants(tables, str(tmp_path)).count() > 0
 
     refreshed = stored_files(tmp_path)
     assert outdated.items() <= refreshed.items()
@@ -67,5 +78,22 @@ def test_a_refresh_equals_a_rebuild_and_a_second_one_writes_nothing(spark, awkwa
         stored.select("theme_id", "src_pos", comma_joined("variants").alias("variants"), "patch_count"),
         run_sql(awkward_dir, variants_sql.APPLY_VARIANT_PATCHES),
     )
-    assert catalog.refresh_card_variants(tables, str(tmp_path), cutoff).isEmpty()
+    assert catalog.refresh_card_variants(tables, str(tmp_path)).isEmpty()
     assert stored_files(tmp_path) == refreshed
+
+
+def test_a_refresh_follows_a_patch_that_was_moved_and_then_deleted(spark, tmp_path):
+    def patched(*numbers):
+        patches = [
+            {"patch_id": 1, "set_id": "a1", "number": number, "add_keys": ["holofoil"], "edited_at": day(0)}
+            for number in numbers
+        ]
+        cards = dump("t", raw_card("1"), raw_card("2"))
+        return make_tables(spark, tmp_path / f"in{''.join(numbers)}", dump_cards=cards, variant_patches=patches)
+
+    def changes(tables):
+        return tuples(catalog.refresh_card_variants(tables, str(tmp_path)), "number", "new_variants")
+
+    catalog.store_card_variants(patched("1"), str(tmp_path))
+    assert changes(patched("2")) == [("1", ["normal"]), ("2", ["normal", "holofoil"])]
+    assert changes(patched()) == [("2", ["normal"])]

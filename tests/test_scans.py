@@ -64,3 +64,10 @@ def test_top_rows_are_cut_before_the_shuffle(spark, capsys):
     assert tuples(top, "id", "rank") == [(1, 2), (2, 1), (98, 2), (99, 1)]
     top.explain()
     assert "2, Partial" in capsys.readouterr().out
+
+
+def test_the_number_of_tracked_groups_is_a_setting(spark):
+    session = spark.newSession()
+    session.conf.set(scans.TRACKED_GROUPS_SETTING, "2")
+    rows = session.range(1, 5).withColumn("weight", F.col("id") * 10)
+    assert Groups.of(rows, "id", weight="weight", limit=5).sizes == {3: 30, 4: 40}

@@ -86,7 +86,7 @@ def test_an_exported_script_can_be_edited_by_hand_and_read_again(spark, tmp_path
 def test_awkward_checklists_read_back_from_split_files(skewed_spark, awkward_dir, tmp_path):
     tables = Tables(skewed_spark, awkward_dir)
     export_scripts(tables["checklist_sets"], tables["themes"], str(tmp_path), AS_OF)
-    assert len(list(tmp_path.glob("scripts/theme_id=hot/part-*"))) > 1
+    assert [file.name for file in tmp_path.glob("scripts/theme_id=hot/*")] == ["data.js"]
     reader = skewed_spark.newSession()
     reader.conf.set("spark.sql.files.maxPartitionBytes", "3000")
     scripts = Scripts(read_theme_lines(reader, str(tmp_path / "scripts")))

@@ -1,10 +1,13 @@
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from cardloom.plans.checklists import build_sheets
+from cardloom.sources import theme_files
+from cardloom.sources.folders import TaskFolder
 from cardloom.sources.sinks import write_table
 from cardloom.sources.tables import Tables
-from tests.support import frame, tuples
+from tests.support import frame, theme_text, tuples
 
 
 def stored_parts(folder, *columns) -> list[list[tuple]]:
@@ -13,15 +16,38 @@ def stored_parts(folder, *columns) -> list[list[tuple]]:
     return [[tuple(row.values()) for row in table.to_pylist()] for table in tables]
 
 
-def test_a_small_theme_stays_in_one_file_and_a_huge_one_is_spread(skewed_spark, tmp_path):
-    sizes = skewed_spark.sql("VALUES ('huge', 20000L), ('a', 300L), ('b', 1L) AS t(theme_id, size)")
+def test_files_hold_consecutive_ranges_so_that_a_small_theme_is_in_two_at_most(skewed_spark, tmp_path):
+    small = [f"{letter}{number}" for letter in "az" for number in range(10)]
+    sizes = skewed_spark.createDataFrame([("huge", 20_000), *((name, 300) for name in small)], "theme_id string, size long")
     rows = sizes.select("theme_id", F.explode(F.sequence("size", F.lit(1))).alias("position"))
     write_table(rows, str(tmp_path), ["theme_id", "position"])
 
     parts = stored_parts(tmp_path, "theme_id", "position")
-    assert all(part == sorted(part) and len(part) < 10_000 for part in parts)
-    assert sum(any(theme_id == "a" for theme_id, _ in part) for part in parts) == 1
-    assert sum(map(len, parts)) == 20_301
+    assert [row for part in parts for row in part] == tuples(rows)
+    assert all(len(part) < 10_000 for part in parts)
+    assert all(sum(part[0][0] <= name <= part[-1][0] for part in parts) <= 2 for name in small)
+
+
+def test_a_hot_theme_is_encoded_by_several_tasks_and_ends_as_one_file(skewed_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(theme_files, "scratch_folder", lambda *_: str(tmp_path / "slices"))
+    rows = skewed_spark.range(3_000).select(
+        F.when(F.col("id") < 2, "a/b").otherwise("hot").alias("theme_id"), (-F.col("id")).alias("place"), F.hex("id").alias("text")
+    )
+    theme_files.write_theme_files(rows, "text", ["place"], str(tmp_path / "out"), "lines.txt")
+
+    assert len(list((tmp_path / "slices").iterdir())) == 4
+    assert theme_text(tmp_path / "out", "hot").decode() == "".join(f"{number:X}\n" for number in range(2_999, 1, -1))
+    assert (tmp_path / "out/theme_id=a%2Fb/lines.txt").read_bytes() == b"1\n0\n"
+
+
+def test_a_write_that_fails_leaves_the_earlier_file(spark, tmp_path):
+    folder = TaskFolder.at(spark, str(tmp_path / "é + 100%"))
+    with folder.write("t/data.js") as file:
+        file.write(b"whole")
+    with pytest.raises(OSError), folder.write("t/data.js") as file:
+        file.write(b"ha")
+        raise OSError("lost")
+    assert (tmp_path / "é + 100%/t/data.js").read_bytes() == b"whole"
 
 
 def test_sheets_read_back_in_order_and_a_rerun_replaces_them(skewed_spark, awkward_dir, tmp_path):

@@ -9,7 +9,7 @@ from cardloom.queries import streams_sql
 from cardloom.sources.script_reader import cards_from_lines
 from cardloom.streaming import box_marks, catalog_feed, dump_files, vendor_feed
 from tests.awkward_data import awkward_tables
-from tests.support import add_file, assert_same_rows, day, make_tables, run_ahead, run_sql, theme_text, tuples
+from tests.support import add_file, assert_same_rows, day, make_tables, raw_card, run_ahead, run_sql, theme_text, tuples
 
 AS_OF = datetime.date(2026, 5, 25)
 FEEDS = ("dump_files", "catalog_cards", "vendor_products", "box_marks")
@@ -73,10 +73,31 @@ def test_only_a_newer_good_file_replaces_a_checklist(spark, tmp_path):
         return json.dumps({"data": [{"number": "1"}] * cards})
 
     deliver((1, "kept", day(5), body(1)), (2, "renewed", day(5), body(1)))
-    untouched = list(output.glob("documents/theme_id=kept/part-*"))
+    kept = output / "documents/theme_id=kept/checklist.json"
+    written_at = kept.stat().st_mtime_ns
     state = deliver((3, "kept", day(4), body(2)), (4, "kept", day(6), "<html>"), (5, "renewed", day(5), body(3)))
 
     assert tuples(state) == [("kept", 2, 1, 1, 1, 1, 1), ("renewed", 2, 0, 5, 3, 1, 3)]
-    assert list(output.glob("documents/theme_id=kept/part-*")) == untouched
+    assert kept.stat().st_mtime_ns == written_at
     assert json.loads(theme_text(output / "documents", "renewed"))["totalCards"] == 3
     assert tuples(spark.read.parquet(f"{output}/quarantine/*"), "file_id", "body") == [(4, "<html>")]
+
+
+def test_the_checklist_stream_reads_prices_under_another_name(spark, tmp_path):
+    body = json.dumps({"data": [{"shop": {"prices": {"holofoil": 1, "reverseHolofoil": 1}}}]})
+    file = {"file_id": 1, "theme_id": "t", "fetched_at": day(0), "body": body}
+    tables = make_tables(spark, tmp_path / "in", dump_files=[file])
+    state = dump_files.refresh_checklists(tables.stream("dump_files"), tables, str(tmp_path), AS_OF, "shop")
+    assert tuples(state, "printings") == [(2,)]
+
+
+def test_the_records_of_one_hot_card_are_spread_over_tasks(spark, tmp_path):
+    tables = make_tables(
+        spark,
+        tmp_path / "in",
+        catalog_cards=[{"record_id": number, "fetched_at": day(0), "card_id": "c", **raw_card()} for number in range(400)],
+        vendor_products=[{"set_name": "Dunes", "product_name": "Ox", "number_raw": "1", "pulled_at": day(1)}],
+        set_aliases=[{"vendor_set_name": "Dunes", "set_id": "a1"}],
+    )
+    per_task = [count for _, count in tuples(JOBS["card_listings"](tables, str(tmp_path)).groupBy("_metadata.file_name").count())]
+    assert sum(per_task) == 400 and max(per_task) < 200

@@ -2,6 +2,7 @@ import csv
 
 import pytest
 
+from cardloom.operators.scans import HOT_GROUP_SETTING
 from cardloom.plans.ingest import load_vendor_export
 from cardloom.sources.tables import InputError
 from tests.support import tuples
@@ -16,6 +17,7 @@ NAMES = [
     '\\"',
     "two\nlines",
     "two\r\nlines",
+    'a\n\n"b"\rc\r',
     "é δ 🌙",
     "#1",
     "",
@@ -28,9 +30,13 @@ def write_csv(path, rows, line_end="\n", encoding="utf-8"):
     return str(path)
 
 
-def test_every_character_survives_and_columns_are_found_by_name(spark, tmp_path):
-    rows = [("number_raw", "extra", "product_name", "set_name"), *(("007", "x", name, "") for name in NAMES * 2)]
-    products = load_vendor_export(spark, write_csv(tmp_path / "export.csv", rows), str(tmp_path))
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_every_character_survives_a_split_file_and_columns_are_found_by_name(spark, tmp_path, line_end):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "50")
+    session.conf.set(HOT_GROUP_SETTING, "6")
+    rows = [("number_raw", "extra", "set_name", "product_name"), *(("007", "x", "", name) for name in NAMES * 2)]
+    products = load_vendor_export(session, write_csv(tmp_path / "export.csv", rows, line_end), str(tmp_path))
     assert tuples(products, "product_name", "set_name", "number_raw", "row_count") == [
         (name, "", "007", 2) for name in sorted(NAMES)
     ]
@@ -47,3 +53,9 @@ def test_a_header_without_a_product_column_stops_the_job(spark, tmp_path):
         load_vendor_export(
             spark, write_csv(tmp_path / "export.csv", [("set_name", "product_name"), ("a", "b")]), str(tmp_path)
         )
+
+
+def test_a_lone_quote_stops_the_job_instead_of_swallowing_the_next_lines(spark, tmp_path):
+    (tmp_path / "export.csv").write_text('set_name,product_name,number_raw\nDunes,5" Ox,1\nDunes,Owl,2\n')
+    with pytest.raises(Exception, match="line 2 of .* has a lone quote"):
+        load_vendor_export(spark, str(tmp_path / "export.csv"), str(tmp_path))
