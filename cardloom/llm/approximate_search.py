@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from cardloom.llm.arrays import list_column, offsets_of, ranges, run_offsets, unpack_list
 from cardloom.llm.exact_search import search_in_blocks
-from cardloom.llm.runtime import prepare_workers
 from cardloom.llm.stable_hashing import HashTables, lift_queries, lift_vectors
 from cardloom.llm.vectors import best_of, common_dimension, inner_products, matrix_of, usable_vectors
 from cardloom.operators.joins import lookup
-from cardloom.workspace import staged
+from cardloom.workspace import prepare_workers, staged
 
 _QUERIES_PER_STEP = 128
 _MERGE_LANES = 256

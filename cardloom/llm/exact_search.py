@@ -15,9 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.llm.runtime import prepare_workers
 from cardloom.llm.vectors import best_of, common_dimension, inner_products, matrix_of, ranked, usable_vectors
-from cardloom.workspace import staged
+from cardloom.workspace import prepare_workers, staged
 
 _CELLS = 64
 _QUERIES_PER_SCAN = 64

@@ -26,6 +26,7 @@ _PROSE_TAGS = HEADINGS | frozenset(
     "article blockquote body caption dd dl dt figcaption figure html li main ol p pre section table tbody td tfoot th "
     "thead tr ul".split()
 )
+_LAYOUT_TAGS = frozenset("body center div form html section table tbody td tr".split())
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+[0-9]*|[A-Z]+")
@@ -46,13 +47,16 @@ def article_text(page: Page, template: Container[int] = (), recurring: Container
     wrappers, title_blocks = _around_headlines(page)
 
     def is_furniture(element: Element) -> bool:
-        if element in wrappers:
+        if element in wrappers or element.tag in ("html", "body"):
             return False
         if element.is_block and element.digest in template:
             return True
         if element.is_block and element.digest in recurring and _is_insert(element, prose_style):
             return True
-        return element not in title_blocks and (element.tag in _FURNITURE_TAGS or _is_marked(element.attributes))
+        # A heading's id is made from its own words.
+        if element in title_blocks or element.tag in HEADINGS:
+            return False
+        return element.tag in _FURNITURE_TAGS or _is_marked(element.attributes)
 
     removed = set(filter(is_furniture, page.elements[:-1]))
     for block in title_blocks:
@@ -168,7 +172,7 @@ def _main_region(root: Element, removed: set[Element], sizes: dict[Element, int]
     if articles := titled or [article for article in articles if sizes[article] >= least]:
         return max(articles, key=sizes.get)
 
-    headline = headlines[-1] if len(headlines) == 1 else None
+    headline = headlines[0] if len(headlines) == 1 else None
     while True:
         children = [child for child in region.children if child not in removed and sizes[child]]
         inner = max(children, key=sizes.get, default=None)
@@ -182,9 +186,7 @@ def _main_region(root: Element, removed: set[Element], sizes: dict[Element, int]
 
 
 def _is_container(element: Element) -> bool:
-    return element.tag in ("html", "body", "div", "form", "section", "center") and any(
-        child.is_block for child in element.children
-    )
+    return element.tag in _LAYOUT_TAGS and any(child.is_block for child in element.children)
 
 
 def _has_prose_beside(inner: Element, children: list[Element]) -> bool:

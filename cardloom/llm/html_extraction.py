@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from cardloom.llm.documents import KEY, doc_number, updated_rows, valid_text, with_findings
 from cardloom.llm.html_article import article_text
 from cardloom.llm.html_tree import Page
-from cardloom.llm.runtime import Scratch, prepare_workers
+from cardloom.llm.scratch import Scratch
 from cardloom.operators.joins import lookup
-from cardloom.workspace import staged
+from cardloom.workspace import prepare_workers, staged
 
 
 def extract_main_text(pages: DataFrame, min_pages: int = 4, template_share: float = 0.7) -> DataFrame:

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from cardloom.llm.arrays import unpack_binary, whole_groups
 from cardloom.llm.documents import KEY, doc_number, id_of, updated_rows, with_findings
 from cardloom.llm.incidence import incidence_rows
-from cardloom.llm.runtime import Scratch, prepare_workers
+from cardloom.llm.scratch import Scratch
 from cardloom.llm.sparse_product import least_connected, overlap_counts
 from cardloom.llm.union_find import union_find, with_roots
 from cardloom.operators.joins import lookup
-from cardloom.workspace import staged
+from cardloom.workspace import prepare_workers, staged
 
 _TILE = ["low_block", "high_block"]
 # A row of more shingles takes the room of several in its block.

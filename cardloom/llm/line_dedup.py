@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardloom.llm.documents import KEY, key_columns, updated_rows, with_findings
 from cardloom.llm.line_similarity import LineSimilarity
-from cardloom.llm.runtime import Scratch
+from cardloom.llm.scratch import Scratch
 from cardloom.llm.union_find import union_find, with_roots
 from cardloom.operators.joins import lookup
 from cardloom.operators.scans import Groups

@@ -8,7 +8,7 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.llm.runtime import Scratch
+from cardloom.llm.scratch import Scratch
 from cardloom.operators.joins import lookup
 from cardloom.operators.scans import top_rows
 

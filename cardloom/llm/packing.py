@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from cardloom.llm.arrays import binary_column, offsets_of, ranges, row_numbers, unpack_binary
 from cardloom.llm.documents import valid_text
 from cardloom.llm.packing_plan import PackingPlan, plan_packing
-from cardloom.llm.runtime import prepare_workers
 from cardloom.llm.tokens import TextEncoder
-from cardloom.workspace import staged
+from cardloom.workspace import prepare_workers, staged
 
 _PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from cardloom.llm.arrays import portions, ranges, run_offsets, unpack_binary, whole_groups
 from cardloom.llm.documents import KEY, KEY_SCHEMA, key_columns, updated_rows, with_findings
 from cardloom.llm.minimizers import cut_pieces
-from cardloom.llm.runtime import Scratch, prepare_workers
+from cardloom.llm.scratch import Scratch
 from cardloom.llm.suffix_array import common_prefixes, sort_suffixes
 from cardloom.operators.joins import lookup
-from cardloom.workspace import staged
+from cardloom.workspace import prepare_workers, staged
 
 # Long enough not to recur by chance, and short enough to anchor many windows.
 _SEED_BYTES = 48

@@ -1,40 +1,16 @@
-"""What the corpus operators need from the cluster: Python workers that know this library, and scratch tables."""
+"""Intermediate tables that last as long as one operator runs."""
 
-import tempfile
-import zipfile
 from itertools import count
-from pathlib import Path
 from typing import Self
 
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from cardloom.sources.folders import locate
 from cardloom.workspace import scratch_folder
 
-_ARCHIVE = "cardloom-library.zip"
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 * 2**20
 _DROP_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def prepare_workers(spark: SparkSession) -> None:
-    """Send this library to the executors, and keep Arrow batches small unless the session has chosen their size.
-
-    A task's NumPy arrays take about ten times the bytes of the batch that it works on.
-    """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
-    context = spark.sparkContext
-    if not any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        package = Path(__file__).parents[1]
-        archive = Path(tempfile.mkdtemp(dir=SparkFiles.getRootDirectory()), _ARCHIVE)
-        with zipfile.ZipFile(archive, "w") as files:
-            for module in package.rglob("*.py"):
-                files.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        context.addPyFile(str(archive))
-
-
 class Scratch:
     """The intermediate tables of one operator. They lie in the shared folder, so they outlive any executor.
 

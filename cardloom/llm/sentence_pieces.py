@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from cardloom.llm.documents import updated_rows, valid_text
 from cardloom.llm.piece_chunks import Chunk, Passage, load_segmenter, max_plus_product
-from cardloom.llm.runtime import prepare_workers
-from cardloom.workspace import staged
+from cardloom.workspace import prepare_workers, staged
 
 _CHUNKS_PER_BLOCK = 256
 

@@ -4,22 +4,20 @@ Each task writes one range of document ids. A file gets its name only when it is
 the same bytes, so a lost executor does no harm. The table ``manifest`` is written last and lists the files.
 """
 
-import uuid
 from collections.abc import Iterator
 from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from cardloom.llm.arrays import binary_column, portions
 from cardloom.llm.bit_packing import TokenFile, write_token_file
 from cardloom.llm.documents import KEY, id_of, key_columns, valid_text
-from cardloom.llm.runtime import prepare_workers
 from cardloom.llm.tokens import TextEncoder
-from cardloom.sources.folders import list_folder, uri_of
+from cardloom.sources.folders import TaskFolder, list_folder
+from cardloom.workspace import prepare_workers
 
 _FILE_SCHEMA = "file string, first_doc_id long, last_doc_id long, n_docs long, n_tokens long"
 _MANIFEST_SCHEMA = f"{_FILE_SCHEMA}, start long"
@@ -41,18 +39,15 @@ def write_token_files(
     if list_folder(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     prepare_workers(spark)
-    location, width = uri_of(spark, folder), max(1, encoder.largest_id.bit_length())
+    store, width = TaskFolder.at(spark, folder), max(1, encoder.largest_id.bit_length())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = ((batch["doc_no"].to_numpy(), *encoder(batch["text"])) for batch in filter(len, batches))
         if (first := next(encoded, None)) is None:
             return
-        store, path = FileSystem.from_uri(location)
-        store.create_dir(path)
-        name, draft = f"tokens-{TaskContext.get().partitionId():08d}.bin", f"{path}/.{uuid.uuid4().hex}"
-        with store.open_output_stream(draft) as stream:
+        name = f"tokens-{TaskContext.get().partitionId():08d}.bin"
+        with store.write(name) as stream:
             doc_ids, n_tokens = write_token_file(stream, chain([first], encoded), width, block_ids)
-        store.move(draft, f"{path}/{name}")
         listed = {"file": name, "first_doc_id": doc_ids[0], "last_doc_id": doc_ids[-1], "n_docs": len(doc_ids)}
         yield pa.RecordBatch.from_pylist([listed | {"n_tokens": n_tokens}])
 
@@ -76,12 +71,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``ids`` is binary and holds little-endian unsigned 32-bit numbers, ready for ``numpy.frombuffer``.
     """
     prepare_workers(spark)
-    location, manifest = uri_of(spark, folder), read_manifest(spark, folder)
+    manifest, store = read_manifest(spark, folder), TaskFolder.at(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = FileSystem.from_uri(location)
         for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with store.open_input_file(f"{path}/{listed['file']}") as stream:
+            with store.read(listed["file"]) as stream:
                 yield from _documents(TokenFile(stream), listed["start"])
 
     spread = manifest.repartition(max(1, manifest.count()))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.llm.runtime import Scratch
+from cardloom.llm.scratch import Scratch
 
 _LINKS_PER_TASK = 250_000
 
