@@ -5,15 +5,15 @@ make links of them, and union-find makes components of the links.
 
 A bucket's lines are not all paired. Each is first tested against a single one, which already joins most groups of
 near copies. Only buckets that then still span several components are searched further, and only across components:
-small ones directly, crowded ones by an exact prefix filter. So every similar pair that shares a bucket ends in one
-component.
+small ones directly, crowded ones by a prefix filter, and both under a bound from bitmaps. These filters are exact, so
+every similar pair that shares a bucket ends in one component.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardloom.llm.documents import KEY, key_columns, updated_rows, with_findings
-from cardloom.llm.line_similarity import LineSimilarity
+from cardloom.llm.line_similarity import SKETCH, LineSimilarity, as_partners
 from cardloom.llm.scratch import Scratch
 from cardloom.llm.union_find import union_find, with_roots
 from cardloom.operators.joins import lookup
@@ -106,13 +106,15 @@ def _components(
         (F.min("root") < F.max("root")).alias("is_open"), (F.count("*") > crowded_lines).alias("is_crowded")
     )
     unsettled = scratch.table(lookup(rooted, buckets.where("is_open"), ["bucket"], "inner"))
-    small = unsettled.where("NOT is_crowded").select("bucket", "line_id", "root")
-    pairs = small.join(small.toDF("bucket", "other", "its_root"), "bucket").where("root < its_root").select("line_id", "other")
-    crowded = unsettled.where("is_crowded").select("line_id", "root")
+    sketches = similarity.sketched(texts.join(unsettled.select("line_id", "root").distinct(), "line_id"), scratch)
+    small = unsettled.where("NOT is_crowded").select("bucket", "line_id").join(sketches.select(*SKETCH), "line_id")
+    paired = small.join(as_partners(small, "bucket"), "bucket").where("line_id < its_line_id")
+    pairs = paired.where(similarity.could_link()).select("line_id", "its_line_id")
+    crowded = unsettled.where("is_crowded").select("line_id")
     if not crowded.isEmpty():
-        pairs = pairs.union(similarity.prefix_pairs(texts.join(crowded.distinct(), "line_id"), crowded_lines, scratch))
+        pairs = pairs.union(similarity.prefix_pairs(sketches.join(crowded.distinct(), "line_id"), crowded_lines, scratch))
 
-    pairs = pairs.select(F.least("line_id", "other").alias("one"), F.greatest("line_id", "other").alias("other"))
+    pairs = pairs.select(F.least(*pairs.columns).alias("one"), F.greatest(*pairs.columns).alias("other"))
     untested = pairs.distinct().join(first_pairs, ["one", "other"], "left_anti")
     return union_find(similarity.verified(untested, texts, scratch), scratch, roots)
 

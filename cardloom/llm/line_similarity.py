@@ -17,6 +17,15 @@ _ENCODING, _CHAR_BYTES = "UTF-16LE", 2
 # A row's shingles are reduced among themselves, which is cheaper than updating the aggregate for each.
 _SHINGLES_PER_ROW = 12
 
+_BITMAP = [f"bits_{word}" for word in range(16)]
+# What a join has to know of a line to rule a pair out.
+SKETCH = ["line_id", "root", "size", *_BITMAP]
+
+
+def as_partners(rows: DataFrame, *key: str) -> DataFrame:
+    """The rows as the other side of a self-join: all columns but the key begin with ``its_``."""
+    return rows.toDF(*(name if name in key else f"its_{name}" for name in rows.columns))
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -62,45 +71,70 @@ class LineSimilarity:
         measured = scratch.table(sets.select("one", "other", shared.alias("shared"), total.alias("total")))
         return measured.where(self._suffices(F.col("shared"), F.col("total"))).select("one", "other")
 
-    def prefix_pairs(self, lines: DataFrame, rare_lines: int, scratch: Scratch) -> DataFrame:
-        """Pairs of ``line_id`` with different ``root``, among which are all the similar ones.
+    def sketched(self, lines: DataFrame, scratch: Scratch) -> DataFrame:
+        """Give each ``line_id`` with its ``root`` the line's ``shingles`` and the other columns of ``SKETCH``.
+
+        Each shingle flips one bit of a bitmap, so two bitmaps differ in no more bits than the sets do in shingles
+        (Sandes et al., "Bitmap Filter", 2020).
+        """
+        sets = scratch.table(lines.select("line_id", "root", self._set("line").alias("shingles")))
+        words = [
+            F.expr(f"bit_xor(if(shiftright(shingle, 6) & {len(_BITMAP) - 1} = {word}, bit, 0))").alias(name)
+            for word, name in enumerate(_BITMAP)
+        ]
+        bits = _postings(sets).withColumn("bit", F.expr("shiftleft(1L, int(shingle & 63))"))
+        return scratch.table(sets.join(bits.groupBy("line_id").agg(F.count("*").alias("size"), *words), "line_id"))
+
+    def could_link(self) -> Column:
+        """For a sketch and a partner's: they lie in different components, and their bounds allow them to be similar."""
+        differing = F.expr(" + ".join(f"bit_count({name} ^ its_{name})" for name in _BITMAP))
+        total = F.col("size") + F.col("its_size")
+        at_most = F.least("size", "its_size", F.shiftright(total - differing, 1))
+        return (F.col("root") != F.col("its_root")) & self._suffices(at_most, total)
+
+    def prefix_pairs(self, sketches: DataFrame, rare_lines: int, scratch: Scratch) -> DataFrame:
+        """Pairs of sketched lines in different components, among which are all the similar ones.
 
         Shingles are ordered with those of up to ``rare_lines`` lines first. Two similar sets share a shingle so early
         that enough of each set follows it (Xiao et al., WWW 2008). Lines made from one template thus meet only if
         they also agree in what was filled in.
         """
-        sets = scratch.table(lines.select("line_id", "root", self._set("line").alias("shingles"))).repartition("line_id")
-        holders = top_rows(
-            sets.select("line_id", F.explode("shingles").alias("shingle")), ["shingle"], ["line_id"], rare_lines + 1, "rank"
-        )
         rare = (
-            holders.groupBy("shingle")
-            .agg(F.collect_list("line_id").alias("lines"))
-            .where(F.size("lines") <= rare_lines)
-            .select(F.explode("lines").alias("line_id"), F.struct(F.size("lines"), "shingle").alias("counted"))
+            top_rows(_postings(sketches), ["shingle"], ["line_id"], rare_lines + 1, "rank")
+            .groupBy("shingle")
+            .agg(F.collect_list("line_id").alias("lines"), F.count("*").alias("holders"))
+            .where(F.col("holders") <= rare_lines)
+            .select(F.explode("lines").alias("line_id"), "holders", "shingle")
             .groupBy("line_id")
-            .agg(F.sort_array(F.collect_list("counted"))["shingle"].alias("rare"))
+            .agg(
+                F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"].alias("rare"),
+                F.count_if(F.col("holders") == 1).alias("unshared"),
+            )
         )
-        own_rare = F.ifnull("rare", F.array())
+        own_rare, size, left = F.ifnull("rare", F.array()), F.col("size"), F.col("left")
         in_order = F.concat(own_rare, F.sort_array(F.array_except("shingles", own_rare)))
-        size, left = F.col("size"), F.col("left")
         prefix = F.slice(in_order, 1, (size * (1 - self.threshold)).cast("int") + 2)
+        # The lines of a large component form a party, and all other lines one more, which is null.
+        parties = sketches.groupBy("root").agg(F.when(F.count("*") > rare_lines, F.col("root")).alias("party"))
         probes = scratch.table(
-            sets.join(rare, "line_id", "left")
-            .withColumn("size", F.size("shingles"))
-            .select("line_id", "root", "size", F.posexplode(prefix).alias("place", "shingle"))
-            .select("shingle", "line_id", "root", "size", (size - F.col("place")).alias("left"))
+            lookup(sketches, parties, ["root"])
+            .join(rare, "line_id", "left")
+            .select(*SKETCH, "party", "unshared", F.posexplode(prefix).alias("place", "shingle"))
+            .where(F.col("place") >= F.zeroifnull("unshared"))
+            .select("shingle", "party", *SKETCH, (size - F.col("place")).alias("left"))
         )
         # The smaller set of a pair must have enough left even for a partner of its own size.
-        smaller = probes.where(self._suffices(left, 2 * size)).toDF("shingle", "other", "its_root", "its_size", "its_left")
-        # Going by way of the components keeps the lines of one component from being paired.
-        components = smaller.select("shingle", "its_root").distinct()
+        smaller = as_partners(probes.where(self._suffices(left, 2 * size)), "shingle")
+        # Going by way of the parties keeps the lines of a large component from meeting each other.
+        visits = lookup(probes, smaller.select("shingle", "its_party").distinct(), ["shingle"], "inner")
+        visits = visits.where("party IS NULL OR NOT party <=> its_party")
+        meeting = F.xxhash64("shingle", "its_party")
         return (
-            lookup(probes, components, ["shingle"], "inner")
-            .where("root != its_root")
-            .join(smaller, ["shingle", "its_root"])
+            visits.withColumn("meeting", meeting)
+            .join(smaller.withColumn("meeting", meeting), "meeting")
             .where((size >= F.col("its_size")) & self._suffices(F.least(left, "its_left"), size + F.col("its_size")))
-            .select("line_id", "other")
+            .where(self.could_link())
+            .select("line_id", "its_line_id")
         )
 
     def _suffices(self, shared: Column, total: Column) -> Column:
@@ -128,3 +162,8 @@ class LineSimilarity:
 
         # As a lambda's argument, the line is encoded once and not for every shingle.
         return F.array_distinct(F.transform(F.array(F.encode(line, _ENCODING)), hashes)[0])
+
+
+def _postings(sets: DataFrame) -> DataFrame:
+    """One row per line and shingle. The lines are spread first, since their number says little about the work."""
+    return sets.repartition("line_id").select("line_id", F.explode("shingles").alias("shingle"))
