@@ -3,7 +3,6 @@
 import random
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,15 +31,18 @@ class LineSimilarity:
     """When two lines count as near copies, and how such pairs are looked for.
 
     A line's set holds its runs of ``shingle_chars`` characters, counted in UTF-16 units; a shorter line is one
-    shingle. Lines are similar if the Jaccard index of their sets is at least ``threshold``. Such a pair shares one of
-    the ``bands`` of ``band_rows`` MinHash values with a chance of about ``1 - (1 - index ** band_rows) ** bands``. By
-    default that is 99.5% at 0.8 and over 99.99% at 0.9.
+    shingle. Lines are similar if the Jaccard index of their sets is at least ``threshold``.
+
+    A signature is a grid of MinHash values with ``band_rows`` rows and a prime number of ``columns``. Each of the
+    ``bands`` is a straight line through it, so that two bands have at most one value in common. That takes half the
+    hashing of disjoint bands. By default a pair shares a band with a chance of 99.5% at 0.8, and 99.99% at 0.9.
     """
 
     threshold: float = 0.8
     shingle_chars: int = 8
-    bands: int = 10
+    bands: int = 18
     band_rows: int = 4
+    columns: int = 5
 
     def banded(self, lines: DataFrame, *key: str) -> DataFrame:
         """Reduce the rows of each distinct ``line``, known by ``key``, to their ``copies`` and the line's ``buckets``.
@@ -58,8 +60,12 @@ class LineSimilarity:
         rows = units.withColumn("first", F.explode(firsts)).withColumns(hashes)
 
         minima = [f"min(least({', '.join(f'{name} ^ {mask}L' for name in hashes)}))" for mask in self._masks()]
-        buckets = [F.expr(f"xxhash64({band}, {', '.join(part)})") for band, part in enumerate(batched(minima, self.band_rows))]
-        return rows.groupBy(*key).agg(F.count_if(F.col("first") == 1).alias("copies"), F.array(*buckets).alias("buckets"))
+        buckets = [
+            F.expr(f"xxhash64({band}, {', '.join(minima[place] for place in self._places(band))})")
+            for band in range(self.bands)
+        ]
+        copies = F.count_if(F.col("first") == 1)
+        return rows.groupBy(*key).agg(copies.alias("copies"), F.array(*buckets).alias("buckets"))
 
     def verified(self, pairs: DataFrame, lines: DataFrame, scratch: Scratch) -> DataFrame:
         """The pairs of ``one`` and ``other`` that are similar, given each ``line_id`` and its ``line``."""
@@ -144,10 +150,13 @@ class LineSimilarity:
 
     def _masks(self) -> list[int]:
         """Random masks whose leading bits are spread evenly, so that they pick different shingles where they can."""
-        count, generator = self.bands * self.band_rows, random.Random(0)
+        count, generator = self.band_rows * self.columns, random.Random(0)
         step = 2**64 // count
-        places = (row * self.bands + band for band in range(self.bands) for row in range(self.band_rows))
-        return [place * step + generator.randrange(step) - 2**63 for place in places]
+        return [place * step + generator.randrange(step) - 2**63 for place in range(count)]
+
+    def _places(self, band: int) -> list[int]:
+        slope, start = divmod(band, self.columns)
+        return [row * self.columns + (start + slope * row) % self.columns for row in range(self.band_rows)]
 
     def _last_start(self, units: Column) -> Column:
         return F.greatest(F.length(units) - _CHAR_BYTES * self.shingle_chars + 1, F.lit(1))
