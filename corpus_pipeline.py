@@ -30,7 +30,7 @@ REPEATED_PASSAGE_BYTES = 200
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules, learned from ``labels``, reject."""
     model = fit_quality_rules(docs, training_labels(spark, sf_dir))
-    return updated_rows(score_quality(_shielded(docs), model).where("predicted = 1"))
+    return updated_rows(score_quality(_shielded(docs), model).where("predicted = 1"), text=F.col("text"))
 
 
 def remove_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
