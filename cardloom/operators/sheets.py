@@ -12,6 +12,8 @@ CELL_SEPARATOR = "|"
 
 # The sections of a checklist, in printing order.
 _COVER, _CONTENTS, _FOOTNOTES, _SETS, _ERRATA = range(5)
+# A set's table starts with its name, its caption and its column headings.
+_HEAD_ROWS = 3
 
 
 def set_captions(sets: DataFrame) -> DataFrame:
@@ -41,13 +43,18 @@ def table_of_contents(sets: DataFrame) -> DataFrame:
 def checklist_sheets(sets: DataFrame, covers: DataFrame) -> DataFrame:
     """One row per printed entry of each stored checklist: ``row_no``, ``kind`` and ``content``.
 
-    Each theme and each set first becomes a few blocks of entries. A running sum over the block
-    sizes then numbers the entries, so that only blocks are sorted.
+    Each theme and each set first becomes a few blocks of entries. A running sum over the block sizes then numbers the
+    entries, so that only blocks are sorted. They come out in consecutive ranges of theme and row, ready to be stored,
+    and a set's table is worded only then.
     """
-    blocks = _theme_blocks(covers).unionByName(_set_blocks(sets))
-    size = F.size("entries")
-    placed = stored_themes(sets).scan(blocks, ["section", "set_pos"], through=running_sum(size))
-    return placed.select("theme_id", (F.col("through") - size).alias("before"), F.posexplode("entries")).select(
+    contents = _blocks(contents_entries(sets), {_CONTENTS: F.array(_entry("toc", "toc_entry"))})
+    worded = _theme_blocks(covers).unionByName(contents).withColumn("size", F.size("entries"))
+    tables = sets.withColumns({"section": F.lit(_SETS), "size": F.col("card_count") + F.size("notes") + _HEAD_ROWS})
+    blocks = worded.unionByName(tables, allowMissingColumns=True)
+    placed = stored_themes(sets).scan(blocks, ["section", "set_pos"], through=running_sum("size"))
+    in_order = placed.repartitionByRange("theme_id", "through").sortWithinPartitions("theme_id", "through")
+    before = (F.col("through") - F.col("size")).alias("before")
+    return set_captions(in_order).select("theme_id", before, F.posexplode(F.ifnull("entries", _set_table()))).select(
         "theme_id", (F.col("before") + F.col("pos") + 1).alias("row_no"), "col.kind", "col.content"
     )
 
@@ -68,7 +75,7 @@ def _theme_blocks(covers: DataFrame) -> DataFrame:
     return _blocks(covers.withColumn("set_pos", F.lit(0)), sections)
 
 
-def _set_blocks(sets: DataFrame) -> DataFrame:
+def _set_table() -> Column:
     def card_entry(card: Column) -> Column:
         def cell(key: Column) -> Column:
             printed = F.exists(card["variants"], lambda variant: or_empty(variant) == key)
@@ -78,12 +85,11 @@ def _set_blocks(sets: DataFrame) -> DataFrame:
         return _entry("card", F.concat_ws(CELL_SEPARATOR, *fields, F.transform("columns.key", cell)))
 
     headings = F.concat_ws(CELL_SEPARATOR, F.lit(list(wording.CARD_HEADINGS)), "columns.label")
-    table = F.concat(
+    return F.concat(
         F.array(_entry("set", "set_name"), _entry("caption", "caption"), _entry("columns", headings)),
         F.transform(entries("cards"), card_entry),
         F.transform("notes", lambda note: _entry("note", note)),
     )
-    return _blocks(set_captions(contents_entries(sets)), {_CONTENTS: F.array(_entry("toc", "toc_entry")), _SETS: table})
 
 
 def _entry(kind: str, content: ColumnOrName) -> Column:

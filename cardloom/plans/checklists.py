@@ -109,5 +109,4 @@ def export_scripts(checklist_sets: DataFrame, themes: DataFrame, output: str, as
 def build_sheets(checklist_sets: DataFrame, themes: DataFrame, output: str) -> DataFrame:
     """Store the printable rows of stored checklists in ``<output>/sheets``, and return them."""
     sets = documents.stored_sets(checklist_sets)
-    sheets = checklist_sheets(sets, documents.stored_covers(sets, themes))
-    return write_table(sheets, f"{output}/sheets", ["theme_id", "row_no"])
+    return write_table(checklist_sheets(sets, documents.stored_covers(sets, themes)), f"{output}/sheets")

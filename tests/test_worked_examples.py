@@ -146,6 +146,7 @@ EXPECTED = {
         ("themes", "g", "bad_rule", 1),
         ("variant_patches", "a1|02", "unknown_variant", 1),
         ("variant_patches", "a1|1", "duplicate", 2),
+        ("variant_patches", "a1|1", "unknown_variant", 2),
     ]),
     "patch_audit": ("patch_id cards_hit themes_hit cards_changed status", [
         (1, 3, 2, 3, "effective"), (2, 0, 0, 0, "padding_mismatch"), (3, 3, 2, 0, "no_effect"), (4, 0, 0, 0, "orphan"),
@@ -175,7 +176,9 @@ EXPECTED = {
     ]),
     "frequent_card_names": ("name approx_rows", [("moth", 1), ("owl", 3), ("oxe", 1)]),
     "suggest_patches": ("number_text variant_key evidence theme_count", [("1", "reverseHolofoil", "Owl (Reverse)", 2)]),
-    "suggest_products": ("name suggestion_no product_name number_raw distance", [("Oxe", 1, "Ox", "7a", 1)]),
+    "suggest_products": ("name suggestion_no product_name number_raw distance", [
+        ("Oxe", 1, "Ox", "7a", 1), ("Oxe", 2, "Owl", "001/20", 2), ("Oxe", 3, "Owl (Reverse)", " 01 ", 2),
+    ]),
     "suggest_set_aliases": ("vendor_set products set_key shared_clues", [("sands", 2, "a1", 2), ("sealed", 1, None, None)]),
     "vendor_coverage": ("set_key in_both catalog_only vendor_only coverage", [
         ("", 0, 1, 0, 0.0), ("a1", 1, 2, 1, 1 / 3), ("b2", 0, 0, 1, None),
@@ -237,7 +240,7 @@ def test_query(results, name):
 def test_strict_mode_stops_at_a_repeated_key_after_storing_the_findings(spark, tables, tmp_path):
     with pytest.raises(InputError, match="set_aliases has the key 'dunes' 2 times"):
         check_rule_tables(tables, str(tmp_path), strict=True)
-    assert spark.read.parquet(str(tmp_path / "findings")).count() == 9
+    assert spark.read.parquet(str(tmp_path / "findings")).count() == 10
 
 
 def test_the_accuracy_report_judges_model_and_rules_on_the_priced_cards(spark, tables, tmp_path):
