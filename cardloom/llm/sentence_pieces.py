@@ -73,13 +73,12 @@ def _scan(rows: DataFrame, definition: bytes, chunk_chars: int) -> DataFrame:
     def backtrace(chunks: pa.Array, entries: pa.Array, exits: pa.Array) -> pa.Array:
         return load_segmenter(definition).backtrace(_chunks(chunks), entries.to_pylist(), exits.to_pylist())
 
-    number = F.col("number")
+    number, place = F.col("number"), ["text_no", "number"]
     chunks = staged(
         rows.withColumn("text_no", F.monotonically_increasing_id())
         .select("text_no", "row", F.posexplode_outer(cut("text")).alias("number", "chunk"))
         .withColumn("row", F.when(number == 0, F.col("row")))
-        .repartition("text_no", "number")
-    )
+    ).repartition(*place)
     product = F.arrow_udf(_products, _MATRIX_SCHEMA)(_in_order("matrix")).alias("matrix")
     best = (
         chunks.select("text_no", number, transfer("chunk").alias("matrix"))
@@ -92,7 +91,7 @@ def _scan(rows: DataFrame, definition: bytes, chunk_chars: int) -> DataFrame:
     entries = F.slice(F.array_prepend("path.exits", F.col("path.entry")), 1, F.size("path.exits"))
     borders = F.arrays_zip(entries.alias("entry"), F.col("path.exits").alias("exit"))
     return (
-        chunks.join(best.select("text_no", F.posexplode_outer(borders).alias("number", "states")), ["text_no", "number"])
+        chunks.join(best.select("text_no", F.posexplode_outer(borders).alias("number", "states")), place)
         .select("text_no", number, "row", backtrace("chunk", "states.entry", "states.exit").alias("ids"))
         .groupBy("text_no")
         .agg(F.min_by("row", number).alias("row"), F.flatten(_in_order("ids")).alias("ids"))

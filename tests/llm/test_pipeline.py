@@ -83,7 +83,7 @@ def test_the_classifier_is_accurate_on_held_out_labels(spark):
 def test_scratch_tables_go_when_their_block_ends_and_staged_ones_stay(session):
     with pytest.raises(ZeroDivisionError), Scratch(session) as scratch:
         passing = scratch.table(session.range(3))
-        lasting, file = staged(passing), Path.from_uri(passing.inputFiles()[0])
+        lasting, file = staged(passing), Path(passing.inputFiles()[0].removeprefix("file://"))
         assert file.exists()
         raise ZeroDivisionError
     assert not file.exists() and lasting.count() == 3
