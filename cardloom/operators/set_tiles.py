@@ -137,7 +137,9 @@ def _blocked(side: Sets) -> tuple[DataFrame, DataFrame]:
 
 def _members(probes: DataFrame, sets: DataFrame, partner_probes: DataFrame, is_left: bool) -> DataFrame:
     """Each set once for every block of the other side in which it has a candidate."""
-    partners = partner_probes.select("signature", "block", "family").distinct().toDF("signature", "partner", "its_family")
+    partners = partner_probes.select("signature", "block", "family").distinct().toDF(
+        "signature", "partner", "its_family"
+    )
     apart = F.isnull("family") | ~F.equal_null("family", "its_family")
     wanted = lookup(probes, partners, ["signature"], "inner").where(apart).select("set", "partner").distinct()
     tile = ["block", "partner"] if is_left else ["partner", "block"]

@@ -101,7 +101,8 @@ def near_duplicate_themes(members: DataFrame, min_similarity: float = 0.8) -> Da
     if index.dense is not None:
         signed = index.sets(staged(_part_signatures(index)), F.col("signature"))
         found = pairs.union(tiled_overlaps(signed, signed)).where("small != large")
-        pairs = found.select(F.least("small", "large"), F.greatest("small", "large"), "shared").distinct().toDF(*pairs.columns)
+        ends = F.least("small", "large").alias("small"), F.greatest("small", "large").alias("large")
+        pairs = found.select(*ends, "shared").distinct()
     pairs = pairs.union(index.twins.where("theme_id != twin").select("twin", "twin", "size").distinct())
     for side, theme in (("small", "one"), ("large", "other")):
         # Spreading the pairs first keeps the pairs of a large twin group out of a single task.

@@ -181,7 +181,9 @@ def _qualified_sets(probes: DataFrame, catalog_clues: DataFrame, vendor_clues: D
     """Pairs of ``vendor_set`` and ``set_key`` with enough clues ``shared``, among them each vendor set's best."""
     holders = probes.groupBy(*_CLUE).agg((F.count("*") + F.max("vendor_sets")).alias("holders"))
     crowded = staged(holders.where(F.col("holders") > crowded_key_rows(probes.sparkSession)))
-    pairs = lookup(probes, crowded, _CLUE, "left_anti").join(vendor_clues, _CLUE).select("vendor_set", "set_key", "needed")
+    pairs = lookup(probes, crowded, _CLUE, "left_anti").join(vendor_clues, _CLUE).select(
+        "vendor_set", "set_key", "needed"
+    )
     counted = count_shared(pairs.distinct(), catalog_clues, vendor_clues, _CLUE)
     qualified = counted.where("shared >= needed").drop("needed")
     if crowded.isEmpty():
@@ -192,7 +194,8 @@ def _qualified_sets(probes: DataFrame, catalog_clues: DataFrame, vendor_clues: D
         lookup(vendor_clues, crowded, _CLUE, "left_semi").select("vendor_set", clue, F.lit(0)),
     )
     catalog = Sets.of(
-        catalog_clues.select("set_key", clue), lookup(probes, crowded, _CLUE, "left_semi").select("set_key", clue, "needed")
+        catalog_clues.select("set_key", clue),
+        lookup(probes, crowded, _CLUE, "left_semi").select("set_key", clue, "needed"),
     )
     return qualified.union(tiled_overlaps(vendor, catalog, best_partners(1)))
 

@@ -18,7 +18,9 @@ def build_binders(
     return write_binders(sets, documents.listed_cards(sets), output, page)
 
 
-def pockets_and_pages(sets: DataFrame, cards: DataFrame, page: PageFormat = NINE_POCKETS) -> tuple[DataFrame, DataFrame]:
+def pockets_and_pages(
+    sets: DataFrame, cards: DataFrame, page: PageFormat = NINE_POCKETS
+) -> tuple[DataFrame, DataFrame]:
     layout = checkpointed(binders.lay_out(sets, [page]))
     return binders.pad_pockets(binders.place_cards(cards, layout), POCKET_CARD, page), binders.binder_pages(layout)
 

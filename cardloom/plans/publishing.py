@@ -66,9 +66,13 @@ def publish_collections(
         lines = staged(orders.stored_order_lines(cards, ["order_no"], products, tables["set_codes"]))
         orders.write_order_files(lines, ["order_no"], built, output)
         kind = F.when(F.col("matched"), "matched").otherwise("fallback")
-        return _entries(renewed("order_lines", lines, "order_no"), "order", F.col("order_no"), kind, F.col("order_line"))
+        return _entries(
+            renewed("order_lines", lines, "order_no"), "order", F.col("order_no"), kind, F.col("order_line")
+        )
 
-    *entries, _ = side_by_side(spark, sheet, binder, order, lambda: write_scripts(sets, covers, f"{output}/scripts", as_of))
+    *entries, _ = side_by_side(
+        spark, sheet, binder, order, lambda: write_scripts(sets, covers, f"{output}/scripts", as_of)
+    )
     return lookup(entries[0].union(entries[1]).union(entries[2]), built, ["theme_id"], "inner").select(
         "theme_id", "output", "entry_no", "file_id", "kind", "content"
     )

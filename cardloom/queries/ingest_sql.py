@@ -19,7 +19,7 @@ nodes AS (
     SELECT file_id, theme_id, fetched_at,
            path || if(json_type(value) = 'ARRAY', '[]', '.' || key), member
     FROM (SELECT *, unnest(json_keys(value)) AS key,
-                 unnest(if(json_type(value) = 'ARRAY', json_extract(value, '$[*]'), json_extract(value, '$.*'))) AS member
+                 unnest(if(json_type(value) = 'ARRAY', (value -> '$[*]'), (value -> '$.*'))) AS member
           FROM nodes))
 SELECT path,
        CASE json_type(value) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'

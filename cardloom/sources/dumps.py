@@ -62,7 +62,9 @@ def parse_dump_files(files: DataFrame, market_field: str = "market") -> DataFram
         files.dropDuplicates(["file_id"])
         # Spark would parse again for each later filter on a plain column; it cannot look through a generator.
         .select("*", F.inline(F.array(envelope)))
-        .select(*files.columns, F.explode(F.array(F.when(intact, cards.cast(f"ARRAY<{schemas.DUMP_CARD}>")))).alias("cards"))
+        .select(
+            *files.columns, F.explode(F.array(F.when(intact, cards.cast(f"ARRAY<{schemas.DUMP_CARD}>")))).alias("cards")
+        )
         .select(
             "file_id",
             "theme_id",

@@ -65,7 +65,7 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
 
 
 def listed_files(rows: DataFrame) -> DataFrame:
-    """The ``uri`` of each file that Spark has listed for a read. The listing stays in the JVM, which holds it anyway."""
+    """The ``uri`` of each file that Spark has listed for a read. The listing stays in the JVM that holds it."""
     spark = rows.sparkSession
     uris = spark._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).toSeq()
     listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())

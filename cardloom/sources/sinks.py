@@ -17,7 +17,8 @@ def clustered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Arrange rows for storing by ``order``, which is an owner, such as the theme, followed by positions.
 
     The files hold consecutive ranges, in the order of their names. So Parquet statistics let the reader of one theme
-    skip nearly all of them, and a huge theme is spread over several. Unlike a folder per theme, this makes no tiny files.
+    skip nearly all of them, and a huge theme is spread over several. Unlike a folder per theme, this makes no tiny
+    files.
     """
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 

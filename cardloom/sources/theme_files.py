@@ -26,7 +26,13 @@ _UNSAFE = re.compile(r"""[\x00-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 
 
 def write_theme_files(
-    rows: DataFrame, text: str, order: Sequence[str], path: str, name: str, items: str | None = None, line_end: str = "\n"
+    rows: DataFrame,
+    text: str,
+    order: Sequence[str],
+    path: str,
+    name: str,
+    items: str | None = None,
+    line_end: str = "\n",
 ) -> None:
     """Store a column as ``<path>/theme_id=<id>/<name>``: UTF-8 without a byte order mark, a line per row in ``order``.
 
@@ -45,7 +51,9 @@ def write_theme_files(
         return spread.sortWithinPartitions("theme_id", *order).select("theme_id", "_line")
 
     # The cost here is the number of files, which adaptive execution does not see; so the task count is fixed.
-    writing = in_order(ordinary.repartition(tasks, "theme_id")).mapInArrow(partial(_write_whole, folder, name), "done int")
+    writing = in_order(ordinary.repartition(tasks, "theme_id")).mapInArrow(
+        partial(_write_whole, folder, name), "done int"
+    )
     if hot is not None:
         scratch = TaskFolder.at(spark, scratch_folder(spark, "slices"))
         writing = writing.union(
@@ -100,7 +108,9 @@ def _write_slices(scratch: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Ite
         name = uuid.uuid4().hex
         with scratch.write(name) as file:
             file.writelines(parts)
-        yield pa.RecordBatch.from_pylist([{"theme_id": theme_id, "slice": TaskContext.get().partitionId(), "file": name}])
+        yield pa.RecordBatch.from_pylist(
+            [{"theme_id": theme_id, "slice": TaskContext.get().partitionId(), "file": name}]
+        )
 
 
 def _join_slices(

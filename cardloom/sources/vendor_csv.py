@@ -55,7 +55,7 @@ def read_vendor_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each file's lines, with whether they have an ``odd`` number of quotes, and how many such lines there are so far."""
+    """Each file's lines, with whether they have an ``odd`` number of quotes, and the count of such ``so_far``."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     lines = spark.read.text(path, lineSep="\n").select(
         "_metadata.file_path",

@@ -69,13 +69,17 @@ def test_a_folder_of_dumps_is_published_and_a_rerun_replaces_only_its_own_themes
 
     owl = {"number": "7", "name": 'Owl "A"', "set": {"id": "a1"}, "shop": {"prices": {"holofoil": 1}}}
     publish("first", owls=[owl, {"number": "8", "name": "Owlet", "set": {"id": "a1"}}], oxen=[{"name": "Ox"}])
-    assert tuples(spark.read.parquet(str(out / "report")), "theme_id", "fallback_share") == [("owls", 0.5), ("oxen", 1.0)]
+    assert tuples(
+        spark.read.parquet(str(out / "report")), "theme_id", "fallback_share"
+    ) == [("owls", 0.5), ("oxen", 1.0)]
     publish("second", oxen=[], broken=None)
 
     assert published("sheets", "kind = 'stat'", "content") == [
         ("owls", "2 cards across 2 sets"), ("oxen", "0 cards across 0 sets")
     ]
-    assert published("pockets", "seq > 0", "seq", "name") == [("owls", 1, 'Owl "A"'), ("owls", 2, "Owlet"), ("owls", 3, "Tin Owl")]
+    assert published("pockets", "seq > 0", "seq", "name") == [
+        ("owls", 1, 'Owl "A"'), ("owls", 2, "Owlet"), ("owls", 3, "Tin Owl")
+    ]
     assert published("pages", "true", "page_no") == [("owls", 1)]
     assert theme_text(out / "lists", "owls") == b'1 Owl "A" [??a1] 7\r\n1 Owlet [??a1] 8\r\n1 Tin Owl [??m1] 1\r\n'
     assert theme_text(out / "lists", "oxen") == b""

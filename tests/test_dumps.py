@@ -137,25 +137,37 @@ def test_exported_dumps_serve_as_downloads(spark, tmp_path):
         return {"record_id": record_id, "fetched_at": day(record_id), "card_id": card_id, **raw_card(**fields)}
 
     odd_id = "_v1.2/é%"
-    records = [record(1, "b", name="Owl"), record(2, "b", name='Owl "2"\n', rarity=""), record(3, "B", name="Owlet", prices=None)]
+    records = [
+        record(1, "b", name="Owl"),
+        record(2, "b", name='Owl "2"\n', rarity=""),
+        record(3, "B", name="Owlet", prices=None),
+    ]
     themes = [
         {"theme_id": odd_id, "rules": [{"kind": "name", "value": "OWL"}, {"kind": "set", "value": "A1"}]},
         {"theme_id": "none", "rules": [None]},
         {"theme_id": "no rules", "rules": []},
     ]
-    rows = export_theme_dumps(frame(spark, "catalog_cards", records * 2), frame(spark, "themes", themes), str(tmp_path / "dumps"))
+    rows = export_theme_dumps(
+        frame(spark, "catalog_cards", records * 2), frame(spark, "themes", themes), str(tmp_path / "dumps")
+    )
 
     columns = ["theme_id", "src_pos", "status", "name", "rarity", "price_keys"]
     expected = [
-        (odd_id, 1, "ok", "Owlet", None, ""), (odd_id, 2, "ok", 'Owl "2"\n', "", "normal"), ("none", 0, "empty", None, None, None)
+        (odd_id, 1, "ok", "Owlet", None, ""),
+        (odd_id, 2, "ok", 'Owl "2"\n', "", "normal"),
+        ("none", 0, "empty", None, None, None),
     ]
     assert tuples(rows, *columns) == expected
-    assert tuples(load_card_dumps(read_dump_folder(spark, str(tmp_path / "dumps")), str(tmp_path)), *columns) == expected
+    assert tuples(
+        load_card_dumps(read_dump_folder(spark, str(tmp_path / "dumps")), str(tmp_path)), *columns
+    ) == expected
     assert json.loads(theme_text(tmp_path / "dumps", "none")) == {"data": []}
 
 
 def test_the_profile_lists_all_fields_and_warns_of_a_renamed_price_block(spark, tmp_path, caplog):
-    bodies = ['\ufeff{"data": [{"shop": {"prices": {}}}, null], "a": 1, "a": [true, false]}', '{"a": NaN}', "[1]", "{} x"]
+    bodies = [
+        '\ufeff{"data": [{"shop": {"prices": {}}}, null], "a": 1, "a": [true, false]}', '{"a": NaN}', "[1]", "{} x"
+    ]
     profile = profile_dumps(files(spark, bodies), str(tmp_path))
     assert tuples(profile, "path", "json_type", "declared", "value_count", "file_count") == [
         ("$", "object", True, 1, 1),

@@ -70,7 +70,9 @@ def test_edit_distance_join_misses_no_pair(request, session, max_edits):
 
 def test_names_with_a_common_prefix_are_not_all_paired(spark, monkeypatch):
     rng = random.Random(5)
-    left, right = ([(0, "zibbet " + "".join(rng.choices("abcdefghijklmnop", k=8))) for _ in range(400)] for _ in range(2))
+    left, right = (
+        [(0, "zibbet " + "".join(rng.choices("abcdefghijklmnop", k=8))) for _ in range(400)] for _ in range(2)
+    )
     right.append((0, left[0][1][:-1] + "zz"))
     sides = keyed(spark, left, "one"), "one", keyed(spark, right, "other"), "other"
     # With every candidate passing, the result shows how many there were.

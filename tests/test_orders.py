@@ -62,7 +62,11 @@ def test_name_beats_plainness_beats_length(either_spark, tmp_path):
 def test_a_greek_word_is_found_inside_a_longer_one(either_spark, tmp_path):
     products = [product(name, "1") for name in ("Ox", "Owl", "Moth", "ΚΟΣΜΟΣ")]
     tables = make_tables(
-        either_spark, tmp_path, dump_cards=dump("t", raw_card("1", "ΚΟΣ")), vendor_products=products, set_aliases=ALIASES
+        either_spark,
+        tmp_path,
+        dump_cards=dump("t", raw_card("1", "ΚΟΣ")),
+        vendor_products=products,
+        set_aliases=ALIASES,
     )
     known = distinct_products(tables["vendor_products"], tables["set_aliases"])
     assert tuples(match_products(project_cards(tables["dump_cards"]), known), "product_name") == [("ΚΟΣΜΟΣ",)]

@@ -18,7 +18,9 @@ def stored_parts(folder, *columns) -> list[list[tuple]]:
 
 def test_files_hold_consecutive_ranges_so_that_a_small_theme_is_in_two_at_most(skewed_spark, tmp_path):
     small = [f"{letter}{number}" for letter in "az" for number in range(10)]
-    sizes = skewed_spark.createDataFrame([("huge", 20_000), *((name, 300) for name in small)], "theme_id string, size long")
+    sizes = skewed_spark.createDataFrame(
+        [("huge", 20_000), *((name, 300) for name in small)], "theme_id string, size long"
+    )
     rows = sizes.select("theme_id", F.explode(F.sequence("size", F.lit(1))).alias("position"))
     write_table(rows, str(tmp_path), ["theme_id", "position"])
 
@@ -31,7 +33,9 @@ def test_files_hold_consecutive_ranges_so_that_a_small_theme_is_in_two_at_most(s
 def test_a_hot_theme_is_encoded_by_several_tasks_and_ends_as_one_file(skewed_spark, tmp_path, monkeypatch):
     monkeypatch.setattr(theme_files, "scratch_folder", lambda *_: str(tmp_path / "slices"))
     rows = skewed_spark.range(3_000).select(
-        F.when(F.col("id") < 2, "a/b").otherwise("hot").alias("theme_id"), (-F.col("id")).alias("place"), F.hex("id").alias("text")
+        F.when(F.col("id") < 2, "a/b").otherwise("hot").alias("theme_id"),
+        (-F.col("id")).alias("place"),
+        F.hex("id").alias("text"),
     )
     theme_files.write_theme_files(rows, "text", ["place"], str(tmp_path / "out"), "lines.txt")
 

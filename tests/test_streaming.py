@@ -95,9 +95,14 @@ def test_the_records_of_one_hot_card_are_spread_over_tasks(spark, tmp_path):
     tables = make_tables(
         spark,
         tmp_path / "in",
-        catalog_cards=[{"record_id": number, "fetched_at": day(0), "card_id": "c", **raw_card()} for number in range(400)],
+        catalog_cards=[
+            {"record_id": number, "fetched_at": day(0), "card_id": "c", **raw_card()} for number in range(400)
+        ],
         vendor_products=[{"set_name": "Dunes", "product_name": "Ox", "number_raw": "1", "pulled_at": day(1)}],
         set_aliases=[{"vendor_set_name": "Dunes", "set_id": "a1"}],
     )
-    per_task = [count for _, count in tuples(JOBS["card_listings"](tables, str(tmp_path)).groupBy("_metadata.file_name").count())]
+    per_task = [
+        count
+        for _, count in tuples(JOBS["card_listings"](tables, str(tmp_path)).groupBy("_metadata.file_name").count())
+    ]
     assert sum(per_task) == 400 and max(per_task) < 200

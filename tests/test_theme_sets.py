@@ -71,7 +71,11 @@ def test_dense_themes_are_compared_in_bounded_tiles(spark, tmp_path, tile_sizes,
     for count in (800, 1_600):
         card_sets = [rng.sample(range(40), 20) for _ in range(count - 2)]
         card_sets += [card_sets[0][:16], [*card_sets[1][:18], 40, 41]]
-        rows = [row for index, cards in enumerate(card_sets) for row in dump(f"t{index}", *(raw_card(str(card)) for card in cards))]
+        rows = [
+            row
+            for index, cards in enumerate(card_sets)
+            for row in dump(f"t{index}", *(raw_card(str(card)) for card in cards))
+        ]
         folder = make_tables(spark, tmp_path / str(count), dump_cards=rows).folder
         assert_same_rows(getattr(themes, name)(spark, folder), run_sql(folder, getattr(themes_sql, name.upper())))
         tiles = tile_sizes()
@@ -83,7 +87,9 @@ def test_dense_themes_are_compared_in_bounded_tiles(spark, tmp_path, tile_sizes,
 @pytest.mark.parametrize("name", ["theme_overlap", "near_duplicate_themes"])
 def test_themes_too_large_for_a_tile_are_counted_card_by_card(skewed_spark, crowded_dir, monkeypatch, name):
     monkeypatch.setattr(set_tiles, "LISTED_ITEMS", 12)
-    assert_same_rows(getattr(themes, name)(skewed_spark, crowded_dir), run_sql(crowded_dir, getattr(themes_sql, name.upper())))
+    assert_same_rows(
+        getattr(themes, name)(skewed_spark, crowded_dir), run_sql(crowded_dir, getattr(themes_sql, name.upper()))
+    )
 
 
 def test_sets_with_shared_clues_get_their_aliases_from_tiles(spark, tmp_path, tile_sizes):

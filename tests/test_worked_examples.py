@@ -67,11 +67,16 @@ TABLES = {
     "themes": [
         {
             "theme_id": "t",
-            "rules": [{"kind": "name", "value": "o"}, {"kind": "artist", "value": "ann"}, {"kind": "name", "value": "O"}],
+            "rules": [
+                {"kind": "name", "value": "o"}, {"kind": "artist", "value": "ann"}, {"kind": "name", "value": "O"}
+            ],
             "manual_sets": [{"id": "a1", "release_date": "1999/01/01", "cards": [listed("1", "OWL"), None]}],
             "errata": [*[{"set_name": "Dunes", "num": "1", "name": "Owl", "note": "Miscut"}] * 2, None],
         },
-        {"theme_id": "g", "rules": [{"kind": "name", "value": "ΚΟΣ"}, {"kind": "card", "value": "a1", "number": "5"}, None]},
+        {
+            "theme_id": "g",
+            "rules": [{"kind": "name", "value": "ΚΟΣ"}, {"kind": "card", "value": "a1", "number": "5"}, None],
+        },
     ],
     "variant_patches": [
         patch(1, "1", add_keys=["HOLOFOIL", "HOLOFOIL"], sources=[("zz", None), ("holofoil", "Tin")]),
@@ -104,6 +109,8 @@ TABLES = {
     "dump_files": [pull(1, ("1", "Owl"), ("2", "Ox")), *[pull(2, ("1", None), ("1", "Owl"), ("3", "Moth"))] * 2],
 }
 
+COVERAGE_COUNTS = "card_rows distinct_cards fallback_rows patched_rows bare_rows printings"
+
 # For each query, the columns to look at and their rows.
 EXPECTED = {
     "load_rule_tables": ("patch_id action pos number variant_key known source_text", [
@@ -115,13 +122,23 @@ EXPECTED = {
         (3, "add", 1, "1", "normal", True, None),
     ]),
     "select_theme_cards": ("theme_id card_id name kinds", [
-        ("g", "c3", "ΚΟΣΜΟΣ", "name"), ("t", "c1", "Owl", "name"), ("t", "c2", "Ox", "artist,name"), ("t", "c4", "Moth", "name"),
+        ("g", "c3", "ΚΟΣΜΟΣ", "name"),
+        ("t", "c1", "Owl", "name"),
+        ("t", "c2", "Ox", "artist,name"),
+        ("t", "c4", "Moth", "name"),
     ]),
     "flatten_checklists": ("item_no set_pos card_pos set_id number variants", [
-        (1, 2, 1, "a1", "1", "normal"), (2, 2, 2, "a1", "1", "normal"), (3, 5, 1, "A1", "2", "holofoil,Normal"), (4, 6, 1, "", "", ""),
+        (1, 2, 1, "a1", "1", "normal"),
+        (2, 2, 2, "a1", "1", "normal"),
+        (3, 5, 1, "A1", "2", "holofoil,Normal"),
+        (4, 6, 1, "", "", ""),
     ]),
     "variant_matrix": ("set_pos card_pos column_no variant_label has_variant", [
-        (2, 1, 1, "Regular", True), (2, 1, 2, "Holo", False), (2, 2, 1, "Regular", True), (2, 2, 2, "Holo", False), (5, 1, 1, "Holo", True),
+        (2, 1, 1, "Regular", True),
+        (2, 1, 2, "Holo", False),
+        (2, 2, 1, "Regular", True),
+        (2, 2, 2, "Holo", False),
+        (5, 1, 1, "Holo", True),
     ]),
     "pivot_variant_matrix": ("set_pos card_pos normal holofoil unlimited", [
         (2, 1, True, False, None), (2, 2, True, False, None), (5, 1, None, True, None), (6, 1, None, None, None),
@@ -156,7 +173,12 @@ EXPECTED = {
     ]),
     "audit_stored_checklists": ("set_pos problem", [
         (2, "repeated_number"), (2, "unused_column"), (5, "missing_column"),
-        (6, "bad_symbol"), (6, "no_variants"), (6, "out_of_order"), (7, "bad_label"), (7, "no_cards"), (7, "unused_column"),
+        (6, "bad_symbol"),
+        (6, "no_variants"),
+        (6, "out_of_order"),
+        (7, "bad_label"),
+        (7, "no_cards"),
+        (7, "unused_column"),
     ]),
     "recover_hand_edits": ("number_text variant_key action themes_differing first_theme themes_listing", [
         ("1", "holofoil", "remove", 1, "t", 1), ("2", "normal", "add", 1, "t", 1),
@@ -164,9 +186,11 @@ EXPECTED = {
     "set_field_conflicts": ("field_name field_value card_rows is_commonest themes_printing", [
         ("id", "A1", 1, False, 1), ("id", "a1", 3, True, 1), ("name", "", 2, True, 1), ("name", "Dunes", 2, False, 1),
     ]),
-    "duplicate_dump_cards": ("theme_id number_text copies first_pos last_pos copies_agree", [("t", "1", 2, 1, 2, True)]),
+    "duplicate_dump_cards": (
+        "theme_id number_text copies first_pos last_pos copies_agree", [("t", "1", 2, 1, 2, True)]
+    ),
     "unknown_variant_keys": ("price_key card_rows theme_count set_count stranded_rows", [("etched", 1, 1, 1, 1)]),
-    "variant_coverage_report": ("level series card_rows distinct_cards fallback_rows patched_rows bare_rows printings", [
+    "variant_coverage_report": (f"level series {COVERAGE_COUNTS}", [
         ("all", "*", 5, 3, 1, 3, 1, 7),
         ("rarity", "*", 5, 3, 1, 3, 1, 7),
         ("series", "", 1, 1, 1, 0, 0, 1),
@@ -179,7 +203,9 @@ EXPECTED = {
     "suggest_products": ("name suggestion_no product_name number_raw distance", [
         ("Oxe", 1, "Ox", "7a", 1), ("Oxe", 2, "Owl", "001/20", 2), ("Oxe", 3, "Owl (Reverse)", " 01 ", 2),
     ]),
-    "suggest_set_aliases": ("vendor_set products set_key shared_clues", [("sands", 2, "a1", 2), ("sealed", 1, None, None)]),
+    "suggest_set_aliases": (
+        "vendor_set products set_key shared_clues", [("sands", 2, "a1", 2), ("sealed", 1, None, None)]
+    ),
     "vendor_coverage": ("set_key in_both catalog_only vendor_only coverage", [
         ("", 0, 1, 0, 0.0), ("a1", 1, 2, 1, 1 / 3), ("b2", 0, 0, 1, None),
     ]),
