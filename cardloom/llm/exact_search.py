@@ -51,7 +51,8 @@ def search_in_blocks(
         vectors.withColumn("shard", _dealt(shards))
         .groupBy("shard")
         .applyInArrow(
-            lambda rows: _approximate(rows, dimension), "shard long, ids binary, exact binary, edges binary, cells binary"
+            lambda rows: _approximate(rows, dimension),
+            "shard long, ids binary, exact binary, edges binary, cells binary",
         )
     )
     asked = queries.groupBy(_dealt(blocks).alias("block")).agg(F.collect_list(F.struct("*")).alias("queries"))
@@ -76,7 +77,9 @@ class ApproximationFile:
         cells = [np.searchsorted(inner, values) for inner, values in zip(edges[1:-1].T, exact.T)]
         return cls(ids, exact, edges, np.array(cells, np.uint8).T)
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         """For each query, the best ids, their scores and the number of exact vectors that had to be read."""
         low, high = (np.take_along_axis(edges, self.cells, axis=0) for edges in (self.edges[:-1], self.edges[1:]))
         centers, radii = (low + high) / 2, (high - low) / 2 + _ROUNDING * (np.abs(low) + np.abs(high))

@@ -18,9 +18,9 @@ _FURNITURE_TAGS = frozenset(
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle adv advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs "
     "comment comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer "
-    "gdpr header login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "related replies reply search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "widget".split()
+    "gdpr header login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup "
+    "promo related replies reply search share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
+    "topbar widget".split()
 )
 _PROSE_TAGS = HEADINGS | frozenset(
     "article blockquote body caption dd dl dt figcaption figure html li main ol p pre section table tbody td tfoot th "

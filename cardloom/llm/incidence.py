@@ -84,7 +84,9 @@ class _Matrix:
                 if spare >= 0 and stop > start
                 else {}
             )
-        kinds = {"fingerprint": pa.binary(), "shared": pa.binary(), "prefix": pa.list_(pa.int64()), "anchor": pa.int64()}
+        kinds = {
+            "fingerprint": pa.binary(), "shared": pa.binary(), "prefix": pa.list_(pa.int64()), "anchor": pa.int64()
+        }
         found = {name: pa.array([row.get(name) for row in rows], kind) for name, kind in kinds.items()}
         return pa.table({name: docs[name] for name in KEY} | {"size": np.diff(offsets)} | found)
 

@@ -29,9 +29,9 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(),
     Lines end at line feeds. Also adds ``removed_lines``, the positions from 0 of those that went, in place of any
     column of that name. A bucket of more than ``crowded_lines`` lines is searched by the prefix filter.
 
-    Every row stays. Blank lines are never removed, a null text stays null, and a text that loses all its lines is empty.
-    Rows without id come last, texts under one id are ordered by a hash, and rows that are equal in id and text are one
-    document and get the same result.
+    Every row stays. Blank lines are never removed, a null text stays null, and a text that loses all its lines is
+    empty. Rows without id come last, texts under one id are ordered by a hash, and rows that are equal in id and text
+    are one document and get the same result.
     """
     lines = (
         docs.select(*key_columns(), _lines_of("text").alias("lines"))
@@ -48,7 +48,9 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(),
         candidates = members.select("line_id", F.lit(True).alias("is_candidate")).distinct()
         suspects = signed.join(candidates, "line_id", "left").where("copies > 1 OR is_candidate")
         places = scratch.table(
-            lines.join(suspects, _FINGERPRINT).select("line_id", "is_candidate", F.struct(*KEY, "line_no").alias("place"))
+            lines.join(suspects, _FINGERPRINT).select(
+                "line_id", "is_candidate", F.struct(*KEY, "line_no").alias("place")
+            )
         )
         texts = scratch.table(_texts_at(docs, places.where("is_candidate")))
         roots = _components(members, texts, similarity, crowded_lines, scratch)
@@ -83,7 +85,9 @@ def _texts_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     by_document = wanted.groupBy(*KEY).agg(F.collect_list(F.struct("line_id", "line_no")).alias("wanted"))
 
     def picked(lines: Column) -> Column:
-        return F.transform("wanted", lambda one: F.struct(one.line_id.alias("line_id"), lines[one.line_no].alias("line")))
+        return F.transform(
+            "wanted", lambda one: F.struct(one.line_id.alias("line_id"), lines[one.line_no].alias("line"))
+        )
 
     holders = docs.select(*key_columns(), "text").join(by_document, KEY).dropDuplicates(KEY)
     return holders.select(F.inline(F.transform(F.array(_lines_of("text")), picked)[0]))
@@ -112,7 +116,9 @@ def _components(
     pairs = paired.where(similarity.could_link()).select("line_id", "its_line_id")
     crowded = unsettled.where("is_crowded").select("line_id")
     if not crowded.isEmpty():
-        pairs = pairs.union(similarity.prefix_pairs(sketches.join(crowded.distinct(), "line_id"), crowded_lines, scratch))
+        pairs = pairs.union(
+            similarity.prefix_pairs(sketches.join(crowded.distinct(), "line_id"), crowded_lines, scratch)
+        )
 
     pairs = pairs.select(F.least(*pairs.columns).alias("one"), F.greatest(*pairs.columns).alias("other"))
     untested = pairs.distinct().join(first_pairs, ["one", "other"], "left_anti")

@@ -1,4 +1,4 @@
-"""What a task does with chunks of a long text: sum each up as a max-plus matrix, and later trace its part of the path."""
+"""What a task does with chunks of a long text: sum each up as a max-plus matrix, and later trace its path."""
 
 import re
 from collections import defaultdict
@@ -91,7 +91,9 @@ class Segmenter:
             # The best score up to the chunk's first whole word, if any path leads there.
             heads = next(arrivals).values() if len(parts) == 2 else [0.0]
             exits = next(arrivals)
-            matrices[number] += [Passage(head + tail, entry, [state]) for head in heads for state, tail in exits.items()]
+            matrices[number] += [
+                Passage(head + tail, entry, [state]) for head in heads for state, tail in exits.items()
+            ]
         return matrices
 
     def backtrace(self, chunks: list[Chunk], entries: list[int], exits: list[int]) -> pa.Array:
@@ -113,7 +115,9 @@ class Segmenter:
         """Every state in which a path could enter a chunk."""
         context, begin, _ = chunk
         spans = ((start, stop) for start in range(begin) for stop in range(begin, start + self.model.reach + 1))
-        pieces = ((stop - begin, self.model.ids.get(context[start:stop])) for start, stop in spans if stop <= len(context))
+        pieces = (
+            (stop - begin, self.model.ids.get(context[start:stop])) for start, stop in spans if stop <= len(context)
+        )
         return [self.start, *(state_of(self.model, beyond, piece) for beyond, piece in pieces if piece is not None)]
 
     def _stretches(self, chunk: Chunk, entry: int, stop: int) -> tuple[list[tuple[str, int, int]], str]:

@@ -25,7 +25,9 @@ def best_paths(
     return ids, offsets_of(lengths)
 
 
-def border_states(model: PieceModel, texts: pa.Array, borders: np.ndarray, before: np.ndarray) -> list[dict[int, float]]:
+def border_states(
+    model: PieceModel, texts: pa.Array, borders: np.ndarray, before: np.ndarray
+) -> list[dict[int, float]]:
     """For each stretch, the best score of every state in which a path can arrive at its border."""
     return [states for lattice in _lattices(model, texts, borders, before) for states in lattice.border_states()]
 
@@ -43,19 +45,24 @@ def _lattices(
     before = np.full(len(texts), model.unknown) if before is None else before
     for first, stop in portions(offsets, _SEARCHED_CHARS):
         codes = np.frombuffer(str(unpack_binary(texts[first:stop])[0], "utf-8").encode("utf-32-le"), "<i4")
-        yield _Lattice(model, codes, offsets[first : stop + 1] - offsets[first], borders[first:stop], before[first:stop])
+        yield _Lattice(
+            model, codes, offsets[first : stop + 1] - offsets[first], borders[first:stop], before[first:stop]
+        )
 
 
 class _Lattice:
     """One node before every character and after every stretch, with the best score and last piece that lead there."""
 
-    def __init__(self, model: PieceModel, codes: np.ndarray, offsets: np.ndarray, borders: np.ndarray, before: np.ndarray):
+    def __init__(
+        self, model: PieceModel, codes: np.ndarray, offsets: np.ndarray, borders: np.ndarray, before: np.ndarray
+    ):
         # No piece contains the code that closes each stretch.
         self._model, self._codes = model, np.insert(codes, offsets[1:], 2**CODE_POINT_BITS - 1)
         self._offsets = offsets + np.arange(len(offsets))
         firsts = self._offsets[:-1]
         self._borders = firsts + borders
-        self._scores, self._pieces = np.full(len(self._codes), -np.inf), np.full(len(self._codes), model.unknown, np.int32)
+        self._scores = np.full(len(self._codes), -np.inf)
+        self._pieces = np.full(len(self._codes), model.unknown, np.int32)
         self._scores[firsts], self._pieces[firsts] = 0, before
 
         ends, pieces = map(np.concatenate, zip(*self._matches(ranges(firsts, borders))))
@@ -93,7 +100,9 @@ class _Lattice:
     def border_states(self) -> Iterator[dict[int, float]]:
         for border, stop in zip(self._borders, self._offsets[1:]):
             arrivals = enumerate(zip(self._pieces[border:stop].tolist(), self._scores[border:stop].tolist()))
-            yield {state_of(self._model, beyond, piece): score for beyond, (piece, score) in arrivals if score > -np.inf}
+            yield {
+                state_of(self._model, beyond, piece): score for beyond, (piece, score) in arrivals if score > -np.inf
+            }
 
     def paths(self) -> tuple[np.ndarray, np.ndarray]:
         """Trace back from the end of every stretch. Returns the ids, and how many each stretch has."""

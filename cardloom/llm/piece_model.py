@@ -38,13 +38,16 @@ class PieceModel:
         numbers = list(range(self.size))
         self._pieces = processor.id_to_piece(numbers)
         is_byte, is_control = processor.is_byte(numbers), processor.is_control(numbers)
-        special = np.logical_or.reduce([is_byte, is_control, processor.is_unknown(numbers), processor.is_unused(numbers)])
+        special = np.logical_or.reduce(
+            [is_byte, is_control, processor.is_unknown(numbers), processor.is_unused(numbers)]
+        )
         self.ids = {self._pieces[number]: number for number in np.flatnonzero(~special).tolist()}
         self.lengths = np.where(special, 1, list(map(len, self._pieces)))
         self.reach = int(self.lengths.max())
         self.levels = list(_trie_levels(self.ids, self.reach))
         self.splits_at_spaces = not any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in self.ids)
-        self.byte_ids = np.array(processor.piece_to_id([f"<0x{byte:02X}>" for byte in range(256)])) if any(is_byte) else None
+        byte_pieces = [f"<0x{byte:02X}>" for byte in range(256)]
+        self.byte_ids = np.array(processor.piece_to_id(byte_pieces)) if any(is_byte) else None
 
         # Whole numbers add up exactly, so the best path does not depend on where a text is cut.
         scores = np.array(processor.get_score(numbers))
@@ -72,7 +75,8 @@ class PieceModel:
             new, places = np.unique(pairs[missing], return_inverse=True)
             expected = [[piece for piece in divmod(pair, self.size) if piece != self.unknown] for pair in new.tolist()]
             texts = ["".join(self._pieces[piece] for piece in pair) for pair in expected]
-            answers = new << 1 | [pair == ids for pair, ids in zip(expected, self._verbatim.encode(texts, num_threads=1))]
+            encoded = self._verbatim.encode(texts, num_threads=1)
+            answers = new << 1 | [pair == ids for pair, ids in zip(expected, encoded)]
             self._known_pairs[self._slots(new)] = answers
             known[missing] = answers[places]
         return (known & 1).astype(bool)

@@ -66,7 +66,10 @@ def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     text_hash = F.xxhash64(F.ifnull("text", F.lit("")))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", text_hash.alias("original"))
     return decode_pieces(encode_pieces(docs, model_file), model_file).select(
-        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), (text_hash == F.col("original")).alias("round_trip")
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        (text_hash == F.col("original")).alias("round_trip"),
     )
 
 

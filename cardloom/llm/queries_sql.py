@@ -24,9 +24,9 @@ FROM reached GROUP BY doc_id"""
 LARGEST_INTEGER_PRODUCTS = """
 WITH stepped AS (
     SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
-    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding]))
-SELECT q.vec_id AS query_id,
-       (row_number() OVER (PARTITION BY q.vec_id ORDER BY list_inner_product(q.vector, c.vector) DESC, c.vec_id))::INTEGER
-           AS rank,
-       c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
-FROM stepped q JOIN stepped c ON q.vec_id <> c.vec_id WHERE q.vec_id % 50 = 0 QUALIFY rank <= 5"""
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])),
+scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM stepped q JOIN stepped c ON q.vec_id <> c.vec_id WHERE q.vec_id % 50 = 0)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank, vec_id, score
+FROM scored QUALIFY rank <= 5"""

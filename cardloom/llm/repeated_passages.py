@@ -28,6 +28,7 @@ from cardloom.workspace import prepare_workers, staged
 _SEED_BYTES = 48
 _SORTED_BYTES = 2**19
 _PIECE = ["piece_high", "piece_low"]
+_PIECE_SCHEMA = "piece_high long, piece_low long"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
 
 
@@ -44,11 +45,15 @@ def remove_repeats(
     Every row stays, and a null text is empty. Ids may be null or repeated, and a repeated row repeats its text.
     """
     prepare_workers(docs.sparkSession)
-    texts = docs.select(*key_columns(), F.col("text").cast("binary").alias("data"), F.lit(1).cast("long").alias("copies"))
+    texts = docs.select(
+        *key_columns(), F.col("text").cast("binary").alias("data"), F.lit(1).cast("long").alias("copies")
+    )
     with Scratch(docs.sparkSession) as scratch:
         long_enough, seed = texts.where(F.length("data") >= min_bytes), min(_SEED_BYTES, (min_bytes + 1) // 2)
         spans = _repeated_spans(long_enough, min_bytes, seed, anchor_bytes, scratch)
-        findings = staged(spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("found")))
+        findings = staged(
+            spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("found"))
+        )
 
     data = F.ifnull("row.text", F.lit("")).cast("binary")
     cut_out = F.arrow_udf(
@@ -61,7 +66,7 @@ def remove_repeats(
 
 def _repeated_spans(texts: DataFrame, window: int, seed: int, anchor_bytes: int, scratch: Scratch) -> DataFrame:
     """Spans that cover the repeated windows of texts, each of which stands for some ``copies`` of its ``data``."""
-    schema = f"{KEY_SCHEMA}, start long, size long, copies long, anchor long, seeds long, piece_high long, piece_low long"
+    schema = f"{KEY_SCHEMA}, start long, size long, copies long, anchor long, seeds long, {_PIECE_SCHEMA}"
     pieces = scratch.table(texts.mapInArrow(partial(_cut, window, seed), schema))
     chosen = pieces.groupBy("anchor").agg(F.sum(F.col("copies") * F.col("seeds")).alias("chosen"))
     pieces = scratch.table(lookup(pieces, chosen.where("chosen > 1").select("anchor"), ["anchor"], "inner"))
@@ -79,7 +84,7 @@ def _repeated_spans(texts: DataFrame, window: int, seed: int, anchor_bytes: int,
     )
 
     by_anchor = fetched.where("NOT is_crowded").repartition("anchor").sortWithinPartitions("anchor")
-    spans = by_anchor.mapInArrow(partial(_search, window), "piece_high long, piece_low long, first long, last long")
+    spans = by_anchor.mapInArrow(partial(_search, window), f"{_PIECE_SCHEMA}, first long, last long")
     crowded = fetched.where("is_crowded").select(*_PIECE, "data", "copies").toDF(*texts.columns)
     if not crowded.isEmpty():
         spans = spans.union(_repeated_spans(crowded, window, window - (window - seed) // 8, anchor_bytes, scratch))

@@ -62,7 +62,12 @@ def _panel(rows: np.ndarray, columns: np.ndarray, height: int, chosen: np.ndarra
 
 
 def _accumulate(
-    counts: np.ndarray, rows: np.ndarray, columns: np.ndarray, its_rows: np.ndarray, its_columns: np.ndarray, n_columns: int
+    counts: np.ndarray,
+    rows: np.ndarray,
+    columns: np.ndarray,
+    its_rows: np.ndarray,
+    its_columns: np.ndarray,
+    n_columns: int,
 ) -> None:
     holders, sizes = its_rows[np.argsort(its_columns)], np.bincount(its_columns, minlength=n_columns)
     starts, runs = offsets_of(sizes), run_offsets(rows)

@@ -21,7 +21,9 @@ def union_find(links: DataFrame, scratch: Scratch, roots: DataFrame | None = Non
         roots = links.limit(0).toDF("node", "root")
     while True:
         ends = with_roots(with_roots(links, roots, "high", "one"), roots, "low", "other").where("one != other")
-        links = scratch.table(ends.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")))
+        links = scratch.table(
+            ends.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low"))
+        )
         if not (n_links := links.count()):
             return roots
         hung = links.groupBy("high").agg(F.min("low"))

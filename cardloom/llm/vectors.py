@@ -48,7 +48,7 @@ def best_of(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np
 
 
 def ranked(found: DataFrame, k: int) -> DataFrame:
-    """Each query's ``k`` best of ``query_id``, ``vec_id`` and ``score``. Each task cuts its share before the shuffle."""
+    """Each query's ``k`` best of ``query_id``, ``vec_id`` and ``score``. Tasks cut theirs before the shuffle."""
     best = top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return best.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 

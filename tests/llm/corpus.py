@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 ODD_TEXTS = [None, "", " \t\n", "x", "É é 🌙\0 梦\r\n\n  two  spaces   it's <|endoftext|> 1.5 "]
 
 # Names that the operators use for their own columns.
-CLASHING = ["row", "doc_no", "text_hash", "score", "removed", "found", "kept", "cut", "ids", "is_first", "number", "a.b"]
+CLASHING = [
+    "row", "doc_no", "text_hash", "score", "removed", "found", "kept", "cut", "ids", "is_first", "number", "a.b"
+]
 
 
 def prose(rng: random.Random, words: int) -> str:

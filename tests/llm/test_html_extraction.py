@@ -20,7 +20,10 @@ MENU = '<div><a href="/">Home</a> | <a href="/a">About</a></div>'
     [
         ("", []),
         ("a < b &amp; c&nbsp;&#233; &unknown; <p", ["a < b & c é &unknown;"]),
-        ("<P>one <b>bo</b>ld\n\t word<p title='>'>two<br>three</div><ul><li>a<li>b</ul>", ["one bold word", "two", "three", "a", "b"]),
+        (
+            "<P>one <b>bo</b>ld\n\t word<p title='>'>two<br>three</div><ul><li>a<li>b</ul>",
+            ["one bold word", "two", "three", "a", "b"],
+        ),
         ('<title>T</title><script>"</p><p>no"</script><style>p{}</style><!-- <p>no --><p>yes<script>open', ["yes"]),
         ("<p>a<span hidden>b</span><i style='display: none'>c</i></p><svg/><noscript>d</noscript><p>e", ["a", "e"]),
         (
@@ -30,11 +33,20 @@ MENU = '<div><a href="/">Home</a> | <a href="/a">About</a></div>'
             f"</article></section><form>Name<input></form></main><aside>Side</aside><footer>Legal</footer>",
             ["Title", BODY, "More", "See this."],
         ),
-        (f"<form><div class='with-sidebar'><h1>Title</h1><p>{BODY}</p><div id=sidebar>Side</div></div></form>", ["Title", BODY]),
-        (f"{MENU}<div><h1>Title</h1><div>{BODY}</div></div><div><div><p>{BODY}</div><div><p>{BODY}</div></div>", ["Title", BODY]),
+        (
+            f"<form><div class='with-sidebar'><h1>Title</h1><p>{BODY}</p><div id=sidebar>Side</div></div></form>",
+            ["Title", BODY],
+        ),
+        (
+            f"{MENU}<div><h1>Title</h1><div>{BODY}</div></div><div><div><p>{BODY}</div><div><p>{BODY}</div></div>",
+            ["Title", BODY],
+        ),
         (f"<body class=no-sidebar>{MENU}<div><p>{BODY}<p>Short.</div><div>Buy now</div>", [BODY, "Short."]),
         (f"<table><tr><td>{MENU}</td><td><h1>Title</h1><p>{BODY}</td><td>Offers</td></tr></table>", ["Title", BODY]),
-        (f"<article><h1>Title</h1><h2 id=social-life>Social life</h2><p>{BODY}</article>", ["Title", "Social life", BODY]),
+        (
+            f"<article><h1>Title</h1><h2 id=social-life>Social life</h2><p>{BODY}</article>",
+            ["Title", "Social life", BODY],
+        ),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
     ids=lambda value: str(value)[:20],
@@ -54,12 +66,16 @@ def test_what_recurs_on_a_host_goes_but_copies_and_shared_sentences_stay(session
     inserts = [f"<div class=q{number}>Tonight only</div>" * (number in range(3, 7)) for number in range(50)]
     urls = [f"{'https://' if number % 2 else 'http://reader@'}Site.example:{number}/{number}" for number in range(50)]
     rows = [(number, urls[number], page(*articles[number], insert=inserts[number])) for number in range(50)]
-    rows += [(50, "https://other.example/", page("Alone.")), (None, None, page("No host.")), (51, urls[0], None), rows[1]]
+    rows += [
+        (50, "https://other.example/", page("Alone.")), (None, None, page("No host.")), (51, urls[0], None), rows[1]
+    ]
 
     pages = session.createDataFrame(rows, "page_id long, url string, html string")
     found = extract_main_text(pages.withColumns({"text": F.lit(1), "template": F.lit("own"), "host": F.lit("own")}))
 
     expected = [(number, "\n".join(articles[number])) for number in sorted([*range(50), 1])]
-    assert tuples(found, "page_id", "text") == [(None, "No host.\nFollow us!"), *expected, (50, "Alone.\nFollow us!"), (51, "")]
+    assert tuples(found, "page_id", "text") == [
+        (None, "No host.\nFollow us!"), *expected, (50, "Alone.\nFollow us!"), (51, "")
+    ]
     assert found.first().template == "own"
     assert extract_main_text(pages.limit(0)).isEmpty()

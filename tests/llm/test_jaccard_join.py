@@ -29,7 +29,9 @@ def test_shingle_hashes_agree_exactly_where_shingles_do(texts, width):
     found = [hashes[start:stop].tolist() for start, stop in zip(offsets, offsets[1:])]
     expected = [shingles(text, width) for text in texts]
     assert list(map(len, found)) == list(map(len, expected))
-    assert [len({*one} & {*other}) for one in found for other in found] == [len(a & b) for a in expected for b in expected]
+    assert [len({*one} & {*other}) for one in found for other in found] == [
+        len(a & b) for a in expected for b in expected
+    ]
 
 
 def test_dense_and_sparse_columns_add_up_to_the_overlaps():

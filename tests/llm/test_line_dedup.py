@@ -32,9 +32,13 @@ def test_one_line_of_each_component_stays(session, capsys):
     removed = {place[:2] for index, place in enumerate(places) if firsts[index] != index}
 
     def kept(doc_id, text):
-        return text and "\n".join(line for number, line in enumerate(text.split("\n")) if (doc_id, number) not in removed)
+        return text and "\n".join(
+            line for number, line in enumerate(text.split("\n")) if (doc_id, number) not in removed
+        )
 
-    result = dedup_lines(documents(session, [*rows, rows[0]]), LineSimilarity(bands=22, band_rows=3, columns=11), crowded_lines=6)
+    result = dedup_lines(
+        documents(session, [*rows, rows[0]]), LineSimilarity(bands=22, band_rows=3, columns=11), crowded_lines=6
+    )
     found = tuples(result, "doc_id", "text", "removed_lines", "row", "removed")
     assert len(found) == len(rows) + 1
     assert {row[:2] + row[3:] for row in found} == {(doc_id, kept(doc_id, text), "own", "own") for doc_id, text in rows}
@@ -50,7 +54,9 @@ def test_the_default_bands_find_pairs_just_above_the_threshold(session):
         other = edited(rng, line, rng.randint(1, 3))
         if 0.8 <= len(shingles(line) & shingles(other)) / len(shingles(line) | shingles(other)) < 0.83:
             pairs.append((len(pairs), [line, other]))
-    lines = session.createDataFrame(pairs, "pair long, lines array<string>").select("pair", F.posexplode("lines").alias("side", "line"))
+    lines = session.createDataFrame(pairs, "pair long, lines array<string>").select(
+        "pair", F.posexplode("lines").alias("side", "line")
+    )
     buckets = [set(row[2]) for row in tuples(LineSimilarity().banded(lines, "pair", "side"), "pair", "side", "buckets")]
     assert sum(bool(one & other) for one, other in zip(buckets[::2], buckets[1::2])) >= 490
     assert not any(one & other for one, other in zip(buckets[1::2], buckets[2::2]))

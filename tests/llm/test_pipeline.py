@@ -45,8 +45,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(session, tmp_path):
     assert kept[1] == {number: text for number, text in kept[0].items() if number != 50} | {51: own_line}
     assert kept[2] == {number: text for number, text in kept[1].items() if number != 52}
     assert kept[3] == kept[2] | {53: f"{around[0]}1", 54: f"2{around[1]}"}
-    assert tuples(docs, "n_chars", *CLASHING) == sorted((len(text), *["own"] * len(CLASHING)) for text in kept[3].values())
-    assert {doc_id for doc_id, in tuples(corpus_pipeline.pack_sequences(session, docs, folder), "doc_id")} == set(kept[3])
+    assert tuples(docs, "n_chars", *CLASHING) == sorted(
+        (len(text), *["own"] * len(CLASHING)) for text in kept[3].values()
+    )
+    assert {
+        doc_id for doc_id, in tuples(corpus_pipeline.pack_sequences(session, docs, folder), "doc_id")
+    } == set(kept[3])
 
 
 def test_texts_without_words_pass_every_stage_if_no_label_speaks_against_them(session, tmp_path):
@@ -62,7 +66,10 @@ def test_no_documents_give_no_pieces(session, tmp_path):
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(queries.jaccard_join, queries_sql.JACCARD_COMPONENTS), (queries.exact_search, queries_sql.LARGEST_INTEGER_PRODUCTS)],
+    [
+        (queries.jaccard_join, queries_sql.JACCARD_COMPONENTS),
+        (queries.exact_search, queries_sql.LARGEST_INTEGER_PRODUCTS),
+    ],
     ids=["jaccard_join", "exact_search"],
 )
 def test_query_matches_sql(session, query, sql):
@@ -75,7 +82,9 @@ def test_query_matches_sql(session, query, sql):
 
 def test_the_classifier_is_accurate_on_held_out_labels(spark):
     folder = sample_dir("sf0.1")
-    judged = queries.quality_classifier(spark, folder).where("held_out").join(queries.read_table(spark, folder, "labels"), "doc_id")
+    judged = queries.quality_classifier(spark, folder).where("held_out").join(
+        queries.read_table(spark, folder, "labels"), "doc_id"
+    )
     right = judged.groupBy("quality").agg(F.avg((F.col("predicted") == F.col("quality")).cast("int")))
     assert [share >= 0.97 for _, share in tuples(right)] == [True, True]
 

@@ -25,7 +25,9 @@ def test_a_conjunction_is_found_as_a_rule():
     features = np.random.default_rng(1).random((2_000, 4))
     labels = ((features[:, 0] > 0.5) & (features[:, 2] <= 0.3)).astype(float)
     strongest = fit_rule_ensemble(features, labels, "abcd", trees=30, depth=2, penalty=0.001).rules[0]
-    assert {(name, above, round(value, 2)) for name, above, value in strongest.conditions} == {("a", True, 0.5), ("c", False, 0.3)}
+    assert {(name, above, round(value, 2)) for name, above, value in strongest.conditions} == {
+        ("a", True, 0.5), ("c", False, 0.3)
+    }
 
 
 def test_junk_is_told_from_prose_and_odd_rows_get_scores(session):
@@ -36,9 +38,13 @@ def test_junk_is_told_from_prose_and_odd_rows_get_scores(session):
     texts = [rng.choice(spoilers)(text) if number % 2 else text for number, text in enumerate(texts)]
     odd = [*enumerate([*ODD_TEXTS, prose(rng, 50_000)], 400), (None, texts[0]), (0, texts[0])]
     marks = [*((number, 1 - number % 2) for number in range(300)), (0, 1), (None, 1), (400, None), (401, 7), (999, 0)]
-    docs, labels = documents(session, [*enumerate(texts), *odd]), session.createDataFrame(marks, "doc_id long, quality int")
+    docs, labels = documents(session, [*enumerate(texts), *odd]), session.createDataFrame(
+        marks, "doc_id long, quality int"
+    )
 
-    scored = tuples(score_quality(docs, fit_quality_rules(docs, labels, max_examples=200)), "doc_id", "score", "predicted")
+    scored = tuples(
+        score_quality(docs, fit_quality_rules(docs, labels, max_examples=200)), "doc_id", "score", "predicted"
+    )
 
     scores = {doc_id: score for doc_id, score, _ in scored}
     assert len(scored) == 408 and all(0 < score < 1 and predicted == (score >= 0.3) for _, score, predicted in scored)

@@ -24,7 +24,9 @@ def test_suffixes_come_out_in_order_with_their_common_prefixes(text, depth, rng)
     order = sort_suffixes(data, wanted, depth)
     heads = [text[start : start + depth] for start in order]
     assert sorted(order) == np.flatnonzero(wanted).tolist() and heads == sorted(heads)
-    shared = [sum(one[:size] == other[:size] for size in range(1, len(one) + 1)) for one, other in zip(heads, heads[1:])]
+    shared = [
+        sum(one[:size] == other[:size] for size in range(1, len(one) + 1)) for one, other in zip(heads, heads[1:])
+    ]
     assert common_prefixes(data, order, depth).tolist() == shared
 
 
@@ -45,7 +47,9 @@ def test_exactly_the_bytes_of_repeated_windows_go_even_where_anchors_are_crowded
     passage, original, exact, short = prose(rng, 25), prose(rng, 200), "0123456789" * 6, "9876543210" * 5 + "987654321"
     texts = [f"{prose(rng, 15)} {passage} {prose(rng, 15)}" for _ in range(40)]
     texts += [original, original, *(edited(rng, original, 12) for _ in range(5)), *ODD_TEXTS]
-    texts += [f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]", "Z" * 60, "Y" * 61, "é" * 3_000, f"x{'word ' * 40}x"]
+    texts += [
+        f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]", "Z" * 60, "Y" * 61, "é" * 3_000, f"x{'word ' * 40}x"
+    ]
     texts += [passage[:45], passage[45:90], f"{prose(rng, 15_000)} {original[:100]}"]
     rows = [*enumerate(texts), (None, original[50:]), (0, prose(rng, 30)), *[(99, prose(rng, 30))] * 2]
 

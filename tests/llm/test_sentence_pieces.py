@@ -35,14 +35,19 @@ def unigram_model(scores: dict[str, float]) -> bytes:
 
 
 @settings(deadline=None, database=None, max_examples=40)
-@given(st.lists(st.sampled_from([*" \né🌙梦=", " " * 19, "the", "international", "a" * 21]), max_size=25).map("".join), st.integers(16, 40))
+@given(
+    st.lists(st.sampled_from([*" \né🌙梦=", " " * 19, "the", "international", "a" * 21]), max_size=25).map("".join),
+    st.integers(16, 40),
+)
 def test_any_chunks_in_any_grouping_give_the_ids_of_the_library(bpe_file, library, text, size):
     segmenter = load_segmenter(bpe_file.read_bytes())
     chunks = segmenter.chunks(text, size)
     matrices = segmenter.transfer_matrices(chunks)
     best = max(max_plus_product([max_plus_product(block) for block in itertools.batched(matrices, 3)]))
     assert best == max(max_plus_product(matrices))
-    assert segmenter.backtrace(chunks, [best.entry, *best.exits], best.exits).flatten().to_pylist() == library.encode(text)
+    assert segmenter.backtrace(
+        chunks, [best.entry, *best.exits], best.exits
+    ).flatten().to_pylist() == library.encode(text)
 
 
 def test_short_and_giant_texts_are_encoded_as_by_the_library_and_decoded_again(session, bpe_file, library):
@@ -65,6 +70,10 @@ def test_a_unigram_model_gets_its_best_path(session, tmp_path):
     expected = SentencePieceProcessor(model_proto=unigram_model(scores))
     texts = ["".join(rng.choices(["a", "b", "c", " ", "??"], [9, 9, 9, 3, 1], k=size)) for size in (1, 9, 100, 400)]
 
-    for doc_id, ids in tuples(encode_pieces(documents(session, enumerate(texts)), tmp_path / "unigram.model", 11), "doc_id", "ids"):
+    for doc_id, ids in tuples(
+        encode_pieces(documents(session, enumerate(texts)), tmp_path / "unigram.model", 11), "doc_id", "ids"
+    ):
         best = expected.encode(texts[doc_id])
-        assert (expected.decode(ids), sum(expected.get_score(ids))) == (expected.decode(best), sum(expected.get_score(best)))
+        assert (expected.decode(ids), sum(expected.get_score(ids))) == (
+            expected.decode(best), sum(expected.get_score(best))
+        )

@@ -68,7 +68,9 @@ def test_a_full_cache_keeps_the_most_used_words():
 def test_ids_take_exactly_their_bits(width, count):
     ids = np.random.default_rng(width).integers(0, 2**width, count)
     packed = pack_bits(ids, width)
-    assert packed == sum(int(one) << place * width for place, one in enumerate(ids)).to_bytes(-(-count * width // 8), "little")
+    assert packed == sum(int(one) << place * width for place, one in enumerate(ids)).to_bytes(
+        -(-count * width // 8), "little"
+    )
     assert unpack_bits(packed, width, count).tolist() == ids.tolist()
 
 
@@ -81,7 +83,9 @@ def test_an_id_that_is_too_wide_and_a_cut_off_file_are_refused():
 
 def test_token_files_read_back_in_order_and_at_random(session, encoder, plain_ids, tmp_path):
     rng = random.Random(1)
-    rows = [*enumerate([*ODD_TEXTS, prose(rng, 9_000), *(prose(rng, 20) for _ in range(90))], -3), *[(200, "twice")] * 2]
+    rows = [
+        *enumerate([*ODD_TEXTS, prose(rng, 9_000), *(prose(rng, 20) for _ in range(90))], -3), *[(200, "twice")] * 2
+    ]
     rows.append((None, "no id"))
     write_token_files(documents(session, rng.sample(rows, len(rows))), str(tmp_path), encoder, files=3, block_ids=101)
 
@@ -120,10 +124,16 @@ def test_least_squares_places_the_bulk_of_a_large_histogram():
 @pytest.mark.parametrize("window", [1, 7, 64, 300])
 @pytest.mark.parametrize("shape", ["even", "tiny", "just over half"])
 def test_a_plan_leaves_no_gap_and_little_padding(window, shape):
-    lengths = {"even": np.random.default_rng(2).integers(1, window + 1, 900), "tiny": [1] * 700, "just over half": [window // 2 + 1] * 90}
+    lengths = {
+        "even": np.random.default_rng(2).integers(1, window + 1, 900),
+        "tiny": [1] * 700,
+        "just over half": [window // 2 + 1] * 90,
+    }
     histogram = np.bincount(lengths[shape], minlength=window + 1)
     in_order = np.sort(lengths[shape])
-    covered = np.bincount(ranges(plan_packing(histogram, window // 64).positions(in_order, ranges(0, histogram)), in_order))
+    covered = np.bincount(
+        ranges(plan_packing(histogram, window // 64).positions(in_order, ranges(0, histogram)), in_order)
+    )
     sequences = np.pad(covered, (0, -len(covered) % window)).reshape(-1, window)
     assert sequences.max() == 1 and (np.diff(sequences) <= 0).all()
     assert sequences[:-1].sum(axis=1).min() >= window - window // 64
@@ -131,7 +141,10 @@ def test_a_plan_leaves_no_gap_and_little_padding(window, shape):
 
 def test_every_token_is_packed_once(session, encoder, plain_ids):
     rng = random.Random(3)
-    rows = [*enumerate([*ODD_TEXTS, prose(rng, 3_000), *(prose(rng, rng.randint(9, 14)) for _ in range(150))]), (None, "no id")]
+    rows = [
+        *enumerate([*ODD_TEXTS, prose(rng, 3_000), *(prose(rng, rng.randint(9, 14)) for _ in range(150))]),
+        (None, "no id"),
+    ]
     pieces = pack_documents(documents(session, [*rows, rows[3]]), encoder, window=64)
 
     tokens, sequences = Counter(), defaultdict(list)
@@ -141,7 +154,10 @@ def test_every_token_is_packed_once(session, encoder, plain_ids):
         sequences[piece.sequence_id] += ids
         tokens.update((piece.doc_id, piece.doc_tokens, *token) for token in enumerate(ids, piece.start))
     assert tokens == Counter(
-        (doc_id, len(ids), *token) for doc_id, text in [*rows, rows[3]] for ids in [plain_ids(text)] for token in enumerate(ids)
+        (doc_id, len(ids), *token)
+        for doc_id, text in [*rows, rows[3]]
+        for ids in [plain_ids(text)]
+        for token in enumerate(ids)
     )
     assert all(63 <= len(sequences[number]) <= 64 for number in range(len(sequences) - 1))
     assembled = tuples(assemble_sequences(pieces, 64, pad_id=7), "sequence_id", "ids")

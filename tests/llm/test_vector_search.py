@@ -20,7 +20,11 @@ def table(session, vectors: np.ndarray):
 def brute_force(vectors: np.ndarray, query_ids, k: int, candidates=None) -> list[tuple]:
     found = []
     for query in query_ids:
-        scores = {other: float(vectors[other] @ vectors[query]) for other in candidates or range(len(vectors)) if other != query}
+        scores = {
+            other: float(vectors[other] @ vectors[query])
+            for other in candidates or range(len(vectors))
+            if other != query
+        }
         best = sorted(scores, key=lambda other: (-scores[other], other))[:k]
         found += [(query, rank, other, scores[other]) for rank, other in enumerate(best, 1)]
     return found
@@ -54,7 +58,9 @@ def test_approximate_search_has_exact_scores_and_high_recall(session, vectors):
     expected = brute_force(vectors, queries, 20, [number for number in range(600) if number != 10])
     listed = tuples(found)
     assert [row[:2] for row in listed] == [row[:2] for row in expected]
-    assert all(other not in (query, 10) and score == vectors[query] @ vectors[other] for query, _, other, score in listed)
+    assert all(
+        other not in (query, 10) and score == vectors[query] @ vectors[other] for query, _, other, score in listed
+    )
     order = [(query, -score, other) for query, _, other, score in listed]
     assert order == sorted(set(order))
     assert recall(found, session.createDataFrame(expected, found.schema)) >= 0.9
