@@ -1,10 +1,11 @@
 """Token ids for batches of texts, by a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import string
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +24,8 @@ _WORDS_PER_CALL = 256
 
 # The first UTF-8 bytes of all white space beyond ASCII, from U+0085 to U+3000.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# A word that the byte-level splitter leaves whole: Latin, Greek or Cyrillic letters after at most one space.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-џ]+$"
 
 
 def tokenizer_file(name: str) -> Path:
@@ -107,38 +110,63 @@ def _by_texts(tokenizer: Tokenizer) -> Callable[[pa.Array], Ragged]:
 
 
 def _by_words(tokenizer: Tokenizer) -> Callable[[pa.Array], Ragged]:
+    added = {number: token.content for number, token in tokenizer.get_added_tokens_decoder().items()}
     sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
-    sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    sizes |= {number: len(content.encode()) for number, content in added.items()}
     token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+    is_mark = np.isin(np.arange(256), [ord(mark) for mark in set(string.punctuation).difference(*added.values())])
 
     def encode_words(words: pa.Array) -> Ragged:
-        encodings = (
-            tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
-            for some in batched(words.cast(pa.string()).to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
-        )
-        ids = np.fromiter(chain.from_iterable(encodings), np.int32)
-        return ids, np.searchsorted(offsets_of(token_bytes[ids]), unpack_binary(words)[1])
+        is_plain = pc.match_substring_regex(words.cast(pa.string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        parts = _merged(tokenizer, words.filter(is_plain)), _split(tokenizer, token_bytes, words.filter(~is_plain))
+        places = np.where(is_plain, is_plain.cumsum(), is_plain.sum() + (~is_plain).cumsum()) - 1
+        return unpack_list(pa.concat_arrays([list_column(*part) for part in parts]).take(places))
 
     cache = WordCache(encode_words)
 
     def encode(texts: pa.Array) -> Ragged:
         data, text_offsets = unpack_binary(texts)
-        cuts = _word_cuts(data, text_offsets)
+        cuts = _word_cuts(data, text_offsets, is_mark)
         ids, word_offsets = cache(binary_column(data, cuts))
         return ids, word_offsets[np.searchsorted(cuts, text_offsets)]
 
     return encode
 
 
-def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+def _merged(tokenizer: Tokenizer, words: pa.Array) -> Ragged:
+    """Hand words that need no splitting straight to the tokenizer's model, which takes a third of the time."""
+    # The model spells a visible byte as itself, and the others as the characters from U+0100 on.
+    is_visible = np.isin(np.arange(256), list(map(ord, tokenizer.pre_tokenizer.alphabet())))
+    spellings = np.where(is_visible, np.arange(256), 0xFF + (~is_visible).cumsum()).astype("<u2")
+    data, offsets = unpack_binary(words)
+    spelled, tokenize, ids, ends = spellings[data].tobytes().decode("utf-16-le"), tokenizer.model.tokenize, [], [0]
+    for start, stop in pairwise(offsets.tolist()):
+        ids += [token.id for token in tokenize(spelled[start:stop])]
+        ends.append(len(ids))
+    return np.array(ids, np.int32), np.array(ends)
+
+
+def _split(tokenizer: Tokenizer, token_bytes: np.ndarray, words: pa.Array) -> Ragged:
+    """Take any words through the whole tokenizer. The tokens' sizes tell where each word's ids end."""
+    encodings = (
+        tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
+        for some in batched(words.cast(pa.string()).to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+    )
+    ids = np.fromiter(chain.from_iterable(encodings), np.int32)
+    return ids, np.searchsorted(offsets_of(token_bytes[ids]), unpack_binary(words)[1])
+
+
+def _word_cuts(data: np.ndarray, text_offsets: np.ndarray, is_mark: np.ndarray) -> np.ndarray:
     """Places where the byte-level splitter is certain to split.
 
-    These are a space or line feed after visible ASCII, and a space before anything that is not white space.
+    These are a space or line feed after visible ASCII, a space before anything that is not white space, and a
+    punctuation mark after an ASCII letter.
     """
-    gaps = np.flatnonzero((data[1:-1] == 0x20) | (data[1:-1] == 0x0A)) + 1
-    before, after = data[gaps - 1], data[gaps + 1]
-    ends_word = (before > 0x20) & (before < 0x7F)
-    opens_word = (data[gaps] == 0x20) & (after > 0x20) & ~np.isin(after, _WIDE_SPACE_LEADS, kind="sort")
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    places = np.flatnonzero(~is_letter[1:-1] & (data[1:-1] < 0x80)) + 1
+    before, here, after = data[places - 1], data[places], data[places + 1]
+    ends_word = ((here == 0x20) | (here == 0x0A)) & (before > 0x20) & (before < 0x7F)
+    opens_word = (here == 0x20) & (after > 0x20) & ~np.isin(after, _WIDE_SPACE_LEADS, kind="sort")
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[gaps[ends_word | opens_word]] = cuts[text_offsets] = True
+    cuts[places[ends_word | opens_word | (is_mark[here] & is_letter[places - 1])]] = cuts[text_offsets] = True
     return np.flatnonzero(cuts)

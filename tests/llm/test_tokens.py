@@ -20,6 +20,8 @@ from cardloom.llm.tokens import TextEncoder, WordCache, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import tuples
 
+FRAGMENTS = [*"  \n\t\r\x1c\x85\xa0\u2003\u3000aZéŕσя×1.|<€🌙'", "'s", " the", "<|endoftext|>"]
+
 
 @pytest.fixture(scope="module")
 def encoder() -> TextEncoder:
@@ -37,7 +39,7 @@ def listed(ids: bytes) -> list[int]:
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from([*"  \n\t\r\x1c\x85\xa0 　aé1.€🌙'", "'s", "<|endoftext|>"])).map("".join)))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(encoder, plain_ids, texts):
     ids, offsets = encoder(pa.array(texts, pa.string()))
     assert [ids[start:stop].tolist() for start, stop in zip(offsets, offsets[1:])] == list(map(plain_ids, texts))
