@@ -11,7 +11,7 @@ from cardloom.llm.line_dedup import dedup_lines
 from cardloom.llm.packing import pack_documents
 from cardloom.llm.quality import fit_quality_rules, score_quality
 from cardloom.llm.repeated_passages import remove_repeats
-from cardloom.llm.sentence_pieces import decode_pieces, encode_pieces
+from cardloom.llm.sentence_pieces import encode_pieces
 from cardloom.llm.token_files import read_token_files, write_token_files
 from cardloom.llm.tokens import TextEncoder, tokenizer_file
 from cardloom.workspace import scratch_folder
@@ -62,15 +62,9 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's ids under the 32,000-piece model, and whether they decode to its text."""
-    model_file = tokenizer_file("piece_bpe_32k.model")
-    text_hash = F.xxhash64(F.ifnull("text", F.lit("")))
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", text_hash.alias("original"))
-    return decode_pieces(encode_pieces(docs, model_file), model_file).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (text_hash == F.col("original")).alias("round_trip"),
-    )
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = encode_pieces(docs, tokenizer_file("piece_bpe_32k.model"))
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 def exact_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ part of the path. A text of one chunk has no border to settle, and is searched w
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +29,10 @@ def encode_pieces(docs: DataFrame, model_file: str | Path, chunk_chars: int = 2*
     """Replace ``text`` by ``ids``, its pieces under a unigram or BPE model, without start or end pieces.
 
     For a BPE model these are the ids of the SentencePiece library. For a unigram model they are a path with the best
-    score; of several such paths, another may be chosen.
+    score; of several such paths, another may be chosen. ``is_lossless`` says whether they decode to the text.
 
-    A null or empty text has no ids. Every row stays, repeated or not, with its other columns. A column that is
-    already named ``ids`` is replaced.
+    A null or empty text has no ids. Every row stays, repeated or not, with its other columns. Columns that already
+    have these two names are replaced.
     """
     prepare_workers(docs.sparkSession)
     definition = Path(model_file).read_bytes()
@@ -39,13 +40,22 @@ def encode_pieces(docs: DataFrame, model_file: str | Path, chunk_chars: int = 2*
     if chunk_chars < model.reach:
         raise ValueError(f"a chunk must hold the longest piece, which has {model.reach} characters")
 
-    rows = docs.select(F.struct("*").withField("text", F.lit("")).alias("row"), valid_text().alias("text"))
+    @F.arrow_udf("ids array<int>, is_lossless boolean")
+    def encode(texts: pa.Array) -> pa.Array:
+        segmenter = load_segmenter(definition)
+        ids = segmenter.encode(texts.to_pylist())
+        is_lossless = pc.equal(segmenter.model.decode(ids), texts.cast(pa.binary()))
+        return pa.StructArray.from_arrays([ids, is_lossless], ["ids", "is_lossless"])
+
+    # Within the row that is carried along, the text's hash takes its place.
+    text = valid_text()
+    rows = docs.select(F.struct("*").withField("text", F.xxhash64(text)).alias("row"), text.alias("text"))
     is_long = F.octet_length("text") > chunk_chars
-    encode = F.arrow_udf(lambda texts: load_segmenter(definition).encode(texts.to_pylist()), "array<int>")
-    encoded = rows.where(~is_long).select("row", encode("text").alias("ids"))
-    encoded = encoded.unionByName(_scan(rows.where(is_long), definition, chunk_chars))
+    direct = rows.where(~is_long).select("row", encode("text").alias("encoded")).select("row", "encoded.*")
+    scanned = _scan(rows.where(is_long), definition, chunk_chars)
+    encoded = direct.union(scanned.select("row", "ids", F.xxhash64(_decoded(definition)) == F.col("row.text")))
     ids = F.col("ids") if model.byte_ids is not None else _without_runs(F.col("ids"), model.unknown)
-    return updated_rows(encoded, ids=ids).drop("text")
+    return updated_rows(encoded, ids=ids, is_lossless=F.col("is_lossless")).drop("text")
 
 
 def decode_pieces(encoded: DataFrame, model_file: str | Path) -> DataFrame:
@@ -55,9 +65,11 @@ def decode_pieces(encoded: DataFrame, model_file: str | Path) -> DataFrame:
     space, and bytes that are not UTF-8 as U+FFFD.
     """
     prepare_workers(encoded.sparkSession)
-    definition = Path(model_file).read_bytes()
-    decode = F.arrow_udf(lambda ids: load_segmenter(definition).model.decode(ids), "binary")
-    return encoded.withColumn("text", F.make_valid_utf8(decode("ids").cast("string")))
+    return encoded.withColumn("text", F.make_valid_utf8(_decoded(Path(model_file).read_bytes())))
+
+
+def _decoded(definition: bytes) -> Column:
+    return F.arrow_udf(lambda ids: load_segmenter(definition).model.decode(ids), "binary")("ids").cast("string")
 
 
 def _scan(rows: DataFrame, definition: bytes, chunk_chars: int) -> DataFrame:

@@ -55,8 +55,8 @@ def test_short_and_giant_texts_are_encoded_as_by_the_library_and_decoded_again(s
     texts = [*ODD_TEXTS, prose(rng, 3_000), prose(rng, 200).replace(" ", ""), " " * 300, "🌙" * 70, "  short"]
     rows = [(None, texts[6]), *enumerate(texts), (9, texts[9])]
     decoded = decode_pieces(encode_pieces(documents(session, rows), bpe_file, chunk_chars=50), bpe_file)
-    assert tuples(decoded, "doc_id", "ids", "text", "number") == [
-        (doc_id, library.encode(text or ""), text or "", "own") for doc_id, text in rows
+    assert tuples(decoded, "doc_id", "ids", "text", "is_lossless", "number") == [
+        (doc_id, library.encode(text or ""), text or "", True, "own") for doc_id, text in rows
     ]
     assert encode_pieces(documents(session, []), bpe_file).isEmpty()
 
