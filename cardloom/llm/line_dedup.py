@@ -110,15 +110,15 @@ def _components(
         (F.min("root") < F.max("root")).alias("is_open"), (F.count("*") > crowded_lines).alias("is_crowded")
     )
     unsettled = scratch.table(lookup(rooted, buckets.where("is_open"), ["bucket"], "inner"))
-    sketches = similarity.sketched(texts.join(unsettled.select("line_id", "root").distinct(), "line_id"), scratch)
+    open_lines = texts.join(unsettled.select("line_id", "root").distinct(), "line_id")
+    sketches = scratch.table(similarity.sketched(open_lines))
     small = unsettled.where("NOT is_crowded").select("bucket", "line_id").join(sketches.select(*SKETCH), "line_id")
     paired = small.join(as_partners(small, "bucket"), "bucket").where("line_id < its_line_id")
     pairs = paired.where(similarity.could_link()).select("line_id", "its_line_id")
     crowded = unsettled.where("is_crowded").select("line_id")
     if not crowded.isEmpty():
-        pairs = pairs.union(
-            similarity.prefix_pairs(sketches.join(crowded.distinct(), "line_id"), crowded_lines, scratch)
-        )
+        in_crowds = sketches.join(crowded.distinct(), "line_id").join(texts, "line_id")
+        pairs = pairs.union(similarity.prefix_pairs(in_crowds, crowded_lines, scratch))
 
     pairs = pairs.select(F.least(*pairs.columns).alias("one"), F.greatest(*pairs.columns).alias("other"))
     untested = pairs.distinct().join(first_pairs, ["one", "other"], "left_anti")

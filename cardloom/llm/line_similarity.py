@@ -7,6 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardloom.functions.text import quotient
 from cardloom.llm.scratch import Scratch
 from cardloom.operators.joins import lookup
 from cardloom.operators.scans import top_rows
@@ -14,7 +15,7 @@ from cardloom.operators.scans import top_rows
 # Spark walks through UTF-8 to find a position. In UTF-16, a shingle is a slice of bytes.
 _ENCODING, _CHAR_BYTES = "UTF-16LE", 2
 # A row's shingles are reduced among themselves, which is cheaper than updating the aggregate for each.
-_SHINGLES_PER_ROW = 12
+_HASHES = [f"hash_{step}" for step in range(12)]
 
 _BITMAP = [f"bits_{word}" for word in range(16)]
 # What a join has to know of a line to rule a pair out.
@@ -47,25 +48,15 @@ class LineSimilarity:
     def banded(self, lines: DataFrame, *key: str) -> DataFrame:
         """Reduce the rows of each distinct ``line``, known by ``key``, to their ``copies`` and the line's ``buckets``.
 
-        The hash functions are one hash of the shingle under different masks. Unnesting and aggregating keeps the work
-        in generated code, which functions over arrays would not, and only signatures are shuffled, not text.
+        The hash functions are one hash of the shingle under different masks. Only signatures are shuffled, not text.
         """
-        units = lines.select(*key, F.encode("line", _ENCODING).alias("units"))
-        last = self._last_start(F.col("units"))
-        firsts = F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES * _SHINGLES_PER_ROW))
-        hashes = {
-            f"hash_{step}": self._hash(F.col("units"), F.least(F.col("first") + _CHAR_BYTES * step, last))
-            for step in range(_SHINGLES_PER_ROW)
-        }
-        rows = units.withColumn("first", F.explode(firsts)).withColumns(hashes)
-
-        minima = [f"min(least({', '.join(f'{name} ^ {mask}L' for name in hashes)}))" for mask in self._masks()]
+        minima = [f"min(least({', '.join(f'{name} ^ {mask}L' for name in _HASHES)}))" for mask in self._masks()]
         buckets = [
             F.expr(f"xxhash64({band}, {', '.join(minima[place] for place in self._places(band))})")
             for band in range(self.bands)
         ]
-        copies = F.count_if(F.col("first") == 1)
-        return rows.groupBy(*key).agg(copies.alias("copies"), F.array(*buckets).alias("buckets"))
+        copies = F.count_if(F.col("first") == 1).alias("copies")
+        return self._shingled(lines, *key).groupBy(*key).agg(copies, F.array(*buckets).alias("buckets"))
 
     def verified(self, pairs: DataFrame, lines: DataFrame, scratch: Scratch) -> DataFrame:
         """The pairs of ``one`` and ``other`` that are similar, given each ``line_id`` and its ``line``."""
@@ -77,36 +68,39 @@ class LineSimilarity:
         measured = scratch.table(sets.select("one", "other", shared.alias("shared"), total.alias("total")))
         return measured.where(self._suffices(F.col("shared"), F.col("total"))).select("one", "other")
 
-    def sketched(self, lines: DataFrame, scratch: Scratch) -> DataFrame:
-        """Give each ``line_id`` with its ``root`` the line's ``shingles`` and the other columns of ``SKETCH``.
+    def sketched(self, lines: DataFrame) -> DataFrame:
+        """Reduce each ``line_id`` with its ``root`` and ``line`` to the columns of ``SKETCH``.
 
-        Each shingle flips one bit of a bitmap, so two bitmaps differ in no more bits than the sets do in shingles
-        (Sandes et al., "Bitmap Filter", 2020).
+        Each shingle sets one bit of a bitmap, so two bitmaps differ in no more bits than the sets do in shingles
+        (Sandes et al., "Bitmap Filter", 2020). ``size`` is no less than the size of the set.
         """
-        sets = scratch.table(lines.select("line_id", "root", self._set("line").alias("shingles")))
-        words = [
-            F.expr(f"bit_xor(if(shiftright(shingle, 6) & {len(_BITMAP) - 1} = {word}, bit, 0))").alias(name)
-            for word, name in enumerate(_BITMAP)
-        ]
-        bits = _postings(sets).withColumn("bit", F.expr("shiftleft(1L, int(shingle & 63))"))
-        return scratch.table(sets.join(bits.groupBy("line_id").agg(F.count("*").alias("size"), *words), "line_id"))
+
+        def bits_in(word: int) -> str:
+            chosen = f"{64 * (len(_BITMAP) - 1)} = {64 * word}"
+            return " | ".join(f"shiftleft(bigint({name} & {chosen}), int({name} & 63))" for name in _HASHES)
+
+        words = [F.expr(f"bit_or({bits_in(word)})").alias(name) for word, name in enumerate(_BITMAP)]
+        size = quotient(F.max(self._last_start(F.col("units"))) - 1, _CHAR_BYTES) + 1
+        return self._shingled(lines, "line_id", "root").groupBy("line_id", "root").agg(size.alias("size"), *words)
 
     def could_link(self) -> Column:
-        """For a sketch and a partner's: they lie in different components, and their bounds allow them to be similar."""
+        """For a sketch and a partner's: they lie in different components, and their bitmaps are close enough."""
         differing = F.expr(" + ".join(f"bit_count({name} ^ its_{name})" for name in _BITMAP))
         total = F.col("size") + F.col("its_size")
-        at_most = F.least("size", "its_size", F.shiftright(total - differing, 1))
-        return (F.col("root") != F.col("its_root")) & self._suffices(at_most, total)
+        return (F.col("root") != F.col("its_root")) & self._suffices(total - differing, 2 * total)
 
-    def prefix_pairs(self, sketches: DataFrame, rare_lines: int, scratch: Scratch) -> DataFrame:
-        """Pairs of sketched lines in different components, among which are all the similar ones.
+    def prefix_pairs(self, lines: DataFrame, rare_lines: int, scratch: Scratch) -> DataFrame:
+        """From each ``line`` and its sketch, pairs across components, among which are all the similar ones.
 
         Shingles are ordered with those of up to ``rare_lines`` lines first. Two similar sets share a shingle so early
         that enough of each set follows it (Xiao et al., WWW 2008). Lines made from one template thus meet only if
         they also agree in what was filled in.
         """
+        sketches = scratch.table(lines.select(*SKETCH, self._set("line").alias("shingles")))
+        # The lines are spread first, since their number says little about the work.
+        postings = sketches.repartition("line_id").select("line_id", F.explode("shingles").alias("shingle"))
         rare = (
-            top_rows(_postings(sketches), ["shingle"], ["line_id"], rare_lines + 1, "rank")
+            top_rows(postings, ["shingle"], ["line_id"], rare_lines + 1, "rank")
             .groupBy("shingle")
             .agg(F.collect_list("line_id").alias("lines"), F.count("*").alias("holders"))
             .where(F.col("holders") <= rare_lines)
@@ -125,6 +119,7 @@ class LineSimilarity:
         probes = scratch.table(
             lookup(sketches, parties, ["root"])
             .join(rare, "line_id", "left")
+            .withColumn("size", F.size("shingles"))
             .select(*SKETCH, "party", "unshared", F.posexplode(prefix).alias("place", "shingle"))
             .where(F.col("place") >= F.zeroifnull("unshared"))
             .select("shingle", "party", *SKETCH, (size - F.col("place")).alias("left"))
@@ -158,6 +153,17 @@ class LineSimilarity:
         slope, start = divmod(band, self.columns)
         return [row * self.columns + (start + slope * row) % self.columns for row in range(self.band_rows)]
 
+    def _shingled(self, lines: DataFrame, *key: str) -> DataFrame:
+        """Unnest lines into rows of shingle hashes. Unlike functions over arrays, this runs as generated code."""
+        units, last = F.col("units"), self._last_start(F.col("units"))
+        firsts = F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES * len(_HASHES)))
+        starts = [F.least(F.col("first") + _CHAR_BYTES * step, last) for step in range(len(_HASHES))]
+        return (
+            lines.select(*key, F.encode("line", _ENCODING).alias("units"))
+            .withColumn("first", F.explode(firsts))
+            .withColumns({name: self._hash(units, start) for name, start in zip(_HASHES, starts)})
+        )
+
     def _last_start(self, units: Column) -> Column:
         return F.greatest(F.length(units) - _CHAR_BYTES * self.shingle_chars + 1, F.lit(1))
 
@@ -171,8 +177,3 @@ class LineSimilarity:
 
         # As a lambda's argument, the line is encoded once and not for every shingle.
         return F.array_distinct(F.transform(F.array(F.encode(line, _ENCODING)), hashes)[0])
-
-
-def _postings(sets: DataFrame) -> DataFrame:
-    """One row per line and shingle. The lines are spread first, since their number says little about the work."""
-    return sets.repartition("line_id").select("line_id", F.explode("shingles").alias("shingle"))
