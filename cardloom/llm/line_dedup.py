@@ -17,10 +17,11 @@ from cardloom.llm.line_similarity import SKETCH, LineSimilarity, as_partners
 from cardloom.llm.scratch import Scratch
 from cardloom.llm.union_find import union_find, with_roots
 from cardloom.operators.joins import lookup
-from cardloom.operators.scans import Groups
+from cardloom.operators.scans import Groups, shuffle_tasks
 from cardloom.workspace import staged
 
 _FINGERPRINT = ["hash", "check"]
+_HASHED_MEMBERS = 1_000_000
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), crowded_lines: int = 48) -> DataFrame:
@@ -36,14 +37,14 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(),
     lines = (
         docs.select(*key_columns(), _lines_of("text").alias("lines"))
         .select(*KEY, F.posexplode_outer("lines").alias("line_no", "line"))
-        .where(F.btrim("line", F.lit(" \t\v\f\r")) != "")
+        .where(F.ltrim("line", F.lit(" \t\v\f\r")) != "")
         .withColumns({"hash": F.xxhash64("line"), "check": F.xxhash64(F.lit(1), "line")})
     )
     with Scratch(docs.sparkSession) as scratch:
         # Repeated lines get the least ids. They are likely the originals, so it is they that others are tested against.
         numbered = similarity.banded(lines, *_FINGERPRINT).withColumn("line_id", F.monotonically_increasing_id() + 1)
         signed = scratch.table(numbered.withColumn("line_id", F.expr("if(copies > 1, -line_id, line_id)")))
-        members = scratch.table(_shared_buckets(signed.select("line_id", F.explode("buckets").alias("bucket"))))
+        members = scratch.table(_shared_buckets(signed, similarity.bands))
 
         candidates = members.select("line_id", F.lit(True).alias("is_candidate")).distinct()
         suspects = signed.join(candidates, "line_id", "left").where("copies > 1 OR is_candidate")
@@ -72,10 +73,16 @@ def _without(lines: Column, positions: Column) -> Column:
     return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions), lambda kept: lines[kept])
 
 
-def _shared_buckets(members: DataFrame) -> DataFrame:
-    """Drop the buckets that have a single line. Hot buckets are plainly shared, and bypass the window."""
+def _shared_buckets(signed: DataFrame, bands: int) -> DataFrame:
+    """The lines of the buckets that have more than one.
+
+    Hot buckets plainly do. The others are looked up in a hash table if a task's share is small, and else sorted.
+    """
+    members = signed.select("line_id", F.explode("buckets").alias("bucket"))
     ordinary, hot = Groups.of(members, "bucket").split(members)
-    shared = ordinary.withColumn("size", F.count("*").over(Window.partitionBy("bucket"))).where("size > 1").drop("size")
+    fits = signed.count() * bands <= _HASHED_MEMBERS * shuffle_tasks(signed.sparkSession)
+    fellows = as_partners(ordinary).hint("shuffle_hash" if fits else "merge")
+    shared = ordinary.join(fellows, F.expr("bucket = its_bucket AND line_id != its_line_id"), "left_semi")
     return shared if hot is None else shared.unionByName(hot)
 
 
