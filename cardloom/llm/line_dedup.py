@@ -81,8 +81,9 @@ def _shared_buckets(signed: DataFrame, bands: int) -> DataFrame:
     members = signed.select("line_id", F.explode("buckets").alias("bucket"))
     ordinary, hot = Groups.of(members, "bucket").split(members)
     fits = signed.count() * bands <= _HASHED_MEMBERS * shuffle_tasks(signed.sparkSession)
-    fellows = as_partners(ordinary).hint("shuffle_hash" if fits else "merge")
-    shared = ordinary.join(fellows, F.expr("bucket = its_bucket AND line_id != its_line_id"), "left_semi")
+    # Without renamed columns, both sides read the same shuffle.
+    own, its = ordinary.alias("own"), ordinary.alias("its").hint("shuffle_hash" if fits else "merge")
+    shared = own.join(its, F.expr("own.bucket = its.bucket AND own.line_id != its.line_id"), "left_semi")
     return shared if hot is None else shared.unionByName(hot)
 
 
