@@ -20,6 +20,8 @@ _HASHES = [f"hash_{step}" for step in range(12)]
 _BITMAP = [f"bits_{word}" for word in range(16)]
 # What a join has to know of a line to rule a pair out.
 SKETCH = ["line_id", "root", "size", *_BITMAP]
+# The shingles before one of a prefix. A pair that has any of them in common has met already.
+_EARLIER = ["last_shingle", "shingle_before_last"]
 
 
 def as_partners(rows: DataFrame, *key: str) -> DataFrame:
@@ -114,15 +116,17 @@ class LineSimilarity:
         own_rare, size, left = F.ifnull("rare", F.array()), F.col("size"), F.col("left")
         in_order = F.concat(own_rare, F.sort_array(F.array_except("shingles", own_rare)))
         prefix = F.slice(in_order, 1, (size * (1 - self.threshold)).cast("int") + 2)
+        earlier = [F.get("prefix", F.col("place") - step).alias(name) for step, name in enumerate(_EARLIER, 1)]
         # The lines of a large component form a party, and all other lines one more, which is null.
         parties = sketches.groupBy("root").agg(F.when(F.count("*") > rare_lines, F.col("root")).alias("party"))
         probes = scratch.table(
             lookup(sketches, parties, ["root"])
             .join(rare, "line_id", "left")
             .withColumn("size", F.size("shingles"))
-            .select(*SKETCH, "party", "unshared", F.posexplode(prefix).alias("place", "shingle"))
+            .select(*SKETCH, "party", "unshared", prefix.alias("prefix"))
+            .select("*", F.posexplode_outer("prefix").alias("place", "shingle"))
             .where(F.col("place") >= F.zeroifnull("unshared"))
-            .select("shingle", "party", *SKETCH, (size - F.col("place")).alias("left"))
+            .select("shingle", "party", *SKETCH, (size - F.col("place")).alias("left"), *earlier)
         )
         # The smaller set of a pair must have enough left even for a partner of its own size.
         smaller = as_partners(probes.where(self._suffices(left, 2 * size)), "shingle")
@@ -130,9 +134,11 @@ class LineSimilarity:
         visits = lookup(probes, smaller.select("shingle", "its_party").distinct(), ["shingle"], "inner")
         visits = visits.where("party IS NULL OR NOT party <=> its_party")
         meeting = F.xxhash64("shingle", "its_party")
+        just_met = " OR ".join(f"ifnull({own} = its_{its}, false)" for own in _EARLIER for its in _EARLIER)
         return (
             visits.withColumn("meeting", meeting)
             .join(smaller.withColumn("meeting", meeting), "meeting")
+            .where(f"NOT ({just_met})")
             .where((size >= F.col("its_size")) & self._suffices(F.least(left, "its_left"), size + F.col("its_size")))
             .where(self.could_link())
             .select("line_id", "its_line_id")
