@@ -21,6 +21,7 @@ from cardloom.operators.scans import Groups, shuffle_tasks
 from cardloom.workspace import staged
 
 _FINGERPRINT = ["hash", "check"]
+_PAIR = ["one", "other"]
 _HASHED_MEMBERS = 1_000_000
 
 
@@ -113,6 +114,25 @@ def _components(
     )
     roots = union_find(similarity.verified(first_pairs, texts, scratch), scratch)
 
+    found = _open_pairs(members, roots, texts, similarity, crowded_lines, scratch)
+    pairs = scratch.table(found.groupBy(*_PAIR).agg(F.min("distance").alias("distance")))
+    pairs = pairs.join(first_pairs, _PAIR, "left_anti")
+    # Each line's likeliest pair goes first, after which many others lie within one component.
+    likeliest = scratch.table(pairs.groupBy("other").agg(F.min_by("one", "distance").alias("one")))
+    roots = union_find(similarity.verified(likeliest, texts, scratch), scratch, roots)
+    rest = with_roots(with_roots(pairs.join(likeliest, _PAIR, "left_anti"), roots, "one"), roots, "other", "its_root")
+    return union_find(similarity.verified(rest.where("root != its_root"), texts, scratch), scratch, roots)
+
+
+def _open_pairs(
+    members: DataFrame,
+    roots: DataFrame,
+    texts: DataFrame,
+    similarity: LineSimilarity,
+    crowded_lines: int,
+    scratch: Scratch,
+) -> DataFrame:
+    """The pairs that could still link two components within a bucket."""
     rooted = with_roots(members, roots, "line_id")
     buckets = rooted.groupBy("bucket").agg(
         (F.min("root") < F.max("root")).alias("is_open"), (F.count("*") > crowded_lines).alias("is_crowded")
@@ -122,15 +142,12 @@ def _components(
     sketches = scratch.table(similarity.sketched(open_lines))
     small = unsettled.where("NOT is_crowded").select("bucket", "line_id").join(sketches.select(*SKETCH), "line_id")
     paired = small.join(as_partners(small, "bucket"), "bucket").where("line_id < its_line_id")
-    pairs = paired.where(similarity.could_link()).select("line_id", "its_line_id")
+    pairs = similarity.plausible(paired)
     crowded = unsettled.where("is_crowded").select("line_id")
     if not crowded.isEmpty():
         in_crowds = sketches.join(crowded.distinct(), "line_id").join(texts, "line_id")
         pairs = pairs.union(similarity.prefix_pairs(in_crowds, crowded_lines, scratch))
-
-    pairs = pairs.select(F.least(*pairs.columns).alias("one"), F.greatest(*pairs.columns).alias("other"))
-    untested = pairs.distinct().join(first_pairs, ["one", "other"], "left_anti")
-    return union_find(similarity.verified(untested, texts, scratch), scratch, roots)
+    return pairs
 
 
 def _later_places(places: DataFrame) -> DataFrame:

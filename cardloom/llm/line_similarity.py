@@ -85,14 +85,18 @@ class LineSimilarity:
         size = quotient(F.max(self._last_start(F.col("units"))) - 1, _CHAR_BYTES) + 1
         return self._shingled(lines, "line_id", "root").groupBy("line_id", "root").agg(size.alias("size"), *words)
 
-    def could_link(self) -> Column:
-        """For a sketch and a partner's: they lie in different components, and their bitmaps are close enough."""
+    def plausible(self, paired: DataFrame) -> DataFrame:
+        """Of sketches beside their partners', those in different components whose bitmaps are close enough.
+
+        Returns the lesser id as ``one``, the ``other``, and a ``distance`` that is less for likelier links.
+        """
         differing = F.expr(" + ".join(f"bit_count({name} ^ its_{name})" for name in _BITMAP))
-        total = F.col("size") + F.col("its_size")
-        return (F.col("root") != F.col("its_root")) & self._suffices(total - differing, 2 * total)
+        total, ends = F.col("size") + F.col("its_size"), ["line_id", "its_line_id"]
+        close = paired.where("root != its_root").where(self._suffices(total - differing, 2 * total))
+        return close.select(F.least(*ends), F.greatest(*ends), differing / total).toDF("one", "other", "distance")
 
     def prefix_pairs(self, lines: DataFrame, rare_lines: int, scratch: Scratch) -> DataFrame:
-        """From each ``line`` and its sketch, pairs across components, among which are all the similar ones.
+        """From each ``line`` and its sketch, ``plausible`` pairs, among which are all the similar ones.
 
         Shingles are ordered with those of up to ``rare_lines`` lines first. Two similar sets share a shingle so early
         that enough of each set follows it (Xiao et al., WWW 2008). Lines made from one template thus meet only if
@@ -135,13 +139,11 @@ class LineSimilarity:
         visits = visits.where("party IS NULL OR NOT party <=> its_party")
         meeting = F.xxhash64("shingle", "its_party")
         just_met = " OR ".join(f"ifnull({own} = its_{its}, false)" for own in _EARLIER for its in _EARLIER)
-        return (
+        return self.plausible(
             visits.withColumn("meeting", meeting)
             .join(smaller.withColumn("meeting", meeting), "meeting")
             .where(f"NOT ({just_met})")
             .where((size >= F.col("its_size")) & self._suffices(F.least(left, "its_left"), size + F.col("its_size")))
-            .where(self.could_link())
-            .select("line_id", "its_line_id")
         )
 
     def _suffices(self, shared: Column, total: Column) -> Column:

@@ -77,7 +77,7 @@ def test_the_prefix_filter_misses_no_link_and_does_not_pair_the_lines_of_a_templ
     table = session.createDataFrame(enumerate(lines), "line_id long, line string").withColumn("root", F.col("line_id"))
     with Scratch(session) as scratch:
         sketches = LineSimilarity().sketched(table).join(table.drop("root"), "line_id")
-        pairs = {tuple(sorted(pair)) for pair in tuples(LineSimilarity().prefix_pairs(sketches, 10, scratch))}
+        pairs = set(tuples(LineSimilarity().prefix_pairs(sketches, 10, scratch), "one", "other"))
     assert len(links) >= 20 and links <= pairs and len(pairs) <= 2 * len(links)
 
 
