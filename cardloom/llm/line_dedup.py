@@ -44,7 +44,8 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(),
     with Scratch(docs.sparkSession) as scratch:
         # Repeated lines get the least ids. They are likely the originals, so it is they that others are tested against.
         numbered = similarity.banded(lines, *_FINGERPRINT).withColumn("line_id", F.monotonically_increasing_id() + 1)
-        signed = scratch.table(numbered.withColumn("line_id", F.expr("if(copies > 1, -line_id, line_id)")))
+        numbered = numbered.withColumn("line_id", F.expr("if(copies > 1, -line_id, line_id)"))
+        signed = scratch.table(numbered, mostly_hashes=True)
         members = scratch.table(_shared_buckets(signed, similarity.bands))
 
         candidates = members.select("line_id", F.lit(True).alias("is_candidate")).distinct()

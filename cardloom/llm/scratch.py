@@ -9,6 +9,8 @@ from cardloom.sources.folders import locate
 from cardloom.workspace import scratch_folder
 
 _DROP_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Hashes neither repeat nor compress, so trying is wasted work.
+_AS_THEY_ARE = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 
 class Scratch:
@@ -33,8 +35,8 @@ class Scratch:
         file_system, folder = locate(self._spark, self._folder)
         file_system.delete(folder, True)
 
-    def table(self, rows: DataFrame) -> DataFrame:
+    def table(self, rows: DataFrame, mostly_hashes: bool = False) -> DataFrame:
         """Compute ``rows`` once, which cuts their lineage and pins any generated ids."""
         path = f"{self._folder}/{next(self._numbers)}"
-        rows.write.parquet(path)
+        rows.write.options(**_AS_THEY_ARE if mostly_hashes else {}).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
