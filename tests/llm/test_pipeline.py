@@ -2,6 +2,7 @@ import random
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -80,13 +81,28 @@ def test_query_matches_sql(session, query, sql):
         assert_same_rows(query(session, folder), pa.table(connection.sql(sql)))
 
 
-def test_the_classifier_is_accurate_on_held_out_labels(spark):
+def test_the_classifier_is_accurate_on_held_out_labels(spark, record_property):
     folder = sample_dir("sf0.1")
     judged = queries.quality_classifier(spark, folder).where("held_out").join(
         queries.read_table(spark, folder, "labels"), "doc_id"
     )
     right = judged.groupBy("quality").agg(F.avg((F.col("predicted") == F.col("quality")).cast("int")))
-    assert [share >= 0.97 for _, share in tuples(right)] == [True, True]
+    shares = dict(tuples(right))
+    record_property("share right by label", shares)
+    assert shares[0] >= 0.97 and shares[1] >= 0.97
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approximate_search_finds_nine_in_ten_neighbors_of_the_sample(spark, scale, record_property):
+    folder = sample_dir(scale)
+    ids, vectors = map(np.array, zip(*tuples(queries.read_table(spark, folder, "embeddings"), "vec_id", "embedding")))
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    asked = np.flatnonzero(ids % 20 == 0)
+    exact = {(ids[query], other) for query in asked for other in ids[np.argsort(-scores[query])[:20]]}
+    found = set(tuples(queries.approximate_search(spark, folder), "query_id", "vec_id"))
+    record_property("recall", len(found & exact) / len(exact))
+    assert len(found) == len(exact) and len(found & exact) >= 0.9 * len(exact)
 
 
 def test_scratch_tables_go_when_their_block_ends_and_staged_ones_stay(session):
