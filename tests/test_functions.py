@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardloom.functions import cards, products
 from cardloom.functions.text import first_word
-from cardloom.functions.vocabulary import MAX_VARIANTS, Vocabulary
+from cardloom.functions.vocabulary import DEFAULT_MAX_VARIANTS, Vocabulary
 
 
 def evaluate(spark, expression, inputs) -> dict:
@@ -82,7 +82,9 @@ def test_markers_are_plain_text(spark):
 def test_an_oversized_vocabulary_is_refused(spark):
     key = F.col("id").cast("string")
     variant_dim = (
-        spark.range(MAX_VARIANTS + 1).select(key, key, "id").toDF("variant_key", "variant_label", "variant_rank")
+        spark.range(DEFAULT_MAX_VARIANTS + 1).select(key, key, "id").toDF(
+            "variant_key", "variant_label", "variant_rank"
+        )
     )
     with pytest.raises(ValueError, match="more than"):
         Vocabulary.load(variant_dim)
