@@ -25,7 +25,7 @@ _WORDS_PER_CALL = 256
 # The first UTF-8 bytes of all white space beyond ASCII, from U+0085 to U+3000.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 # A word that the byte-level splitter leaves whole: Latin, Greek or Cyrillic letters after at most one space.
-_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-џ]+$"
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-џ]+$"
 
 
 def tokenizer_file(name: str) -> Path:
@@ -114,10 +114,10 @@ def _by_words(tokenizer: Tokenizer) -> Callable[[pa.Array], Ragged]:
     sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
     sizes |= {number: len(content.encode()) for number, content in added.items()}
     token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
-    is_mark = np.isin(np.arange(256), [ord(mark) for mark in set(string.punctuation).difference(*added.values())])
+    is_mark = punctuation_bytes(but="".join(added.values()))
 
     def encode_words(words: pa.Array) -> Ragged:
-        is_plain = pc.match_substring_regex(words.cast(pa.string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_plain = pc.match_substring_regex(words.cast(pa.string()), PLAIN_WORD).to_numpy(zero_copy_only=False)
         parts = _merged(tokenizer, words.filter(is_plain)), _split(tokenizer, token_bytes, words.filter(~is_plain))
         places = np.where(is_plain, is_plain.cumsum(), is_plain.sum() + (~is_plain).cumsum()) - 1
         return unpack_list(pa.concat_arrays([list_column(*part) for part in parts]).take(places))
@@ -126,7 +126,7 @@ def _by_words(tokenizer: Tokenizer) -> Callable[[pa.Array], Ragged]:
 
     def encode(texts: pa.Array) -> Ragged:
         data, text_offsets = unpack_binary(texts)
-        cuts = _word_cuts(data, text_offsets, is_mark)
+        cuts = word_cuts(data, text_offsets, is_mark)
         ids, word_offsets = cache(binary_column(data, cuts))
         return ids, word_offsets[np.searchsorted(cuts, text_offsets)]
 
@@ -135,11 +135,9 @@ def _by_words(tokenizer: Tokenizer) -> Callable[[pa.Array], Ragged]:
 
 def _merged(tokenizer: Tokenizer, words: pa.Array) -> Ragged:
     """Hand words that need no splitting straight to the tokenizer's model, which takes a third of the time."""
-    # The model spells a visible byte as itself, and the others as the characters from U+0100 on.
-    is_visible = np.isin(np.arange(256), list(map(ord, tokenizer.pre_tokenizer.alphabet())))
-    spellings = np.where(is_visible, np.arange(256), 0xFF + (~is_visible).cumsum()).astype("<u2")
     data, offsets = unpack_binary(words)
-    spelled, tokenize, ids, ends = spellings[data].tobytes().decode("utf-16-le"), tokenizer.model.tokenize, [], [0]
+    spelled = byte_spellings()[data].tobytes().decode("utf-16-le")
+    tokenize, ids, ends = tokenizer.model.tokenize, [], [0]
     for start, stop in pairwise(offsets.tolist()):
         ids += [token.id for token in tokenize(spelled[start:stop])]
         ends.append(len(ids))
@@ -156,7 +154,18 @@ def _split(tokenizer: Tokenizer, token_bytes: np.ndarray, words: pa.Array) -> Ra
     return ids, np.searchsorted(offsets_of(token_bytes[ids]), unpack_binary(words)[1])
 
 
-def _word_cuts(data: np.ndarray, text_offsets: np.ndarray, is_mark: np.ndarray) -> np.ndarray:
+def byte_spellings() -> np.ndarray:
+    """The code point by which a vocabulary spells each byte: a visible one as itself, the others from U+0100 on."""
+    is_visible = np.isin(np.arange(256), list(map(ord, pre_tokenizers.ByteLevel.alphabet())))
+    return np.where(is_visible, np.arange(256), 0xFF + (~is_visible).cumsum()).astype("<u2")
+
+
+def punctuation_bytes(but: str = "") -> np.ndarray:
+    """For each byte, whether it is an ASCII punctuation mark other than the characters of ``but``."""
+    return np.isin(np.arange(256), [ord(mark) for mark in string.punctuation if mark not in but])
+
+
+def word_cuts(data: np.ndarray, text_offsets: np.ndarray, is_mark: np.ndarray) -> np.ndarray:
     """Places where the byte-level splitter is certain to split.
 
     These are a space or line feed after visible ASCII, a space before anything that is not white space, and a
@@ -166,7 +175,8 @@ def _word_cuts(data: np.ndarray, text_offsets: np.ndarray, is_mark: np.ndarray)
     places = np.flatnonzero(~is_letter[1:-1] & (data[1:-1] < 0x80)) + 1
     before, here, after = data[places - 1], data[places], data[places + 1]
     ends_word = ((here == 0x20) | (here == 0x0A)) & (before > 0x20) & (before < 0x7F)
-    opens_word = (here == 0x20) & (after > 0x20) & ~np.isin(after, _WIDE_SPACE_LEADS, kind="sort")
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[places[ends_word | opens_word | (is_mark[here] & is_letter[places - 1])]] = cuts[text_offsets] = True
+    cuts[text_offsets] = True
+    opens_word = (here == 0x20) & (after > 0x20) & ~np.isin(after, _WIDE_SPACE_LEADS, kind="sort") & ~cuts[places + 1]
+    cuts[places[ends_word | opens_word | (is_mark[here] & is_letter[places - 1])]] = True
     return np.flatnonzero(cuts)

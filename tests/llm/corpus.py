@@ -1,14 +1,23 @@
 """Small made-up corpora, and the plain computations that the operators are held against."""
 
+import hashlib
 import random
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.support import sample_dir
+
 ODD_TEXTS = [None, "", " \t\n", "x", "É é 🌙\0 梦\r\n\n  two  spaces   it's <|endoftext|> 1.5 "]
 
+# Pieces of text on which tokenizers are likely to differ.
+FRAGMENTS = [*"  \n\t\r\x1c\x85\xa0\u2003\u3000aZéŕσя×1.|<€🌙'", "'s", " the", "<|endoftext|>"]
+
 # Names that the operators use for their own columns.
 CLASHING = [
     "row", "doc_no", "text_hash", "score", "removed", "found", "kept", "cut", "ids", "is_first", "number", "a.b"
@@ -44,3 +53,21 @@ def components(sets: Sequence[set], percent: int) -> tuple[list[int], list[int]]
     while least != (lower := [min(least[other] for other in [own, *linked]) for own, linked in enumerate(links)]):
         least = lower
     return least, [max(0, len(linked) - 1) for linked in links]
+
+
+def listed(ids: bytes) -> list[int]:
+    return np.frombuffer(ids, "<u4").tolist()
+
+
+def sha256(content: str | bytes) -> str:
+    return hashlib.sha256(content.encode() if isinstance(content, str) else content).hexdigest()
+
+
+def stored_documents(spark: SparkSession, folder: Path, rows: Iterable[tuple[int | None, str | None]]) -> str:
+    """A data folder whose table ``documents`` has these rows."""
+    documents(spark, rows).write.parquet(str(folder / "documents.parquet"))
+    return str(folder)
+
+
+def sample_texts() -> list[str]:
+    return pq.read_table(f"{sample_dir('sf0.001')}/documents.parquet")["text"].to_pylist()

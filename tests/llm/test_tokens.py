@@ -17,11 +17,9 @@ from cardloom.llm.packing import assemble_sequences, pack_documents
 from cardloom.llm.packing_plan import least_squares_patterns, non_negative_least_squares, plan_packing
 from cardloom.llm.token_files import read_token_files, write_token_files
 from cardloom.llm.tokens import TextEncoder, WordCache, tokenizer_file
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import FRAGMENTS, ODD_TEXTS, documents, listed, prose
 from tests.support import tuples
 
-FRAGMENTS = [*"  \n\t\r\x1c\x85\xa0\u2003\u3000aZéŕσя×1.|<€🌙'", "'s", " the", "<|endoftext|>"]
-
 
 @pytest.fixture(scope="module")
 def encoder() -> TextEncoder:
@@ -34,10 +32,6 @@ def plain_ids(encoder):
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
-def listed(ids: bytes) -> list[int]:
-    return np.frombuffer(ids, "<u4").tolist()
-
-
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(encoder, plain_ids, texts):
