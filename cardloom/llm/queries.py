@@ -3,15 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardloom.functions.text import fill, quotient
 from cardloom.llm.approximate_search import approximate_top_k
+from cardloom.llm.byte_pairs import decode_byte_pairs, encode_byte_pairs
 from cardloom.llm.exact_search import exact_top_k
 from cardloom.llm.html_extraction import extract_main_text
 from cardloom.llm.jaccard_join import jaccard_components
 from cardloom.llm.line_dedup import dedup_lines
 from cardloom.llm.packing import pack_documents
+from cardloom.llm.periodic_runs import find_runs
 from cardloom.llm.quality import fit_quality_rules, score_quality
 from cardloom.llm.repeated_passages import remove_repeats
 from cardloom.llm.sentence_pieces import encode_pieces
+from cardloom.llm.token_alignment import align_tokens, alignment_digest, link_support
 from cardloom.llm.token_files import read_token_files, write_token_files
 from cardloom.llm.tokens import TextEncoder, tokenizer_file
 from cardloom.workspace import scratch_folder
@@ -108,6 +112,46 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's runs of at least six words and four periods: their number, the longest, and two digests.
+
+    Of equally long runs, the one with the least start and then period is named.
+    """
+    found = find_runs(docs.select("doc_id", "text"), min_words=6, min_exponent=4)
+    longest = F.get("runs", (F.array_position("runs.length", F.array_max("runs.length")) - 1).cast("int"))
+    lines = F.transform("runs", lambda run: fill("%s,%s,%s\n", run["start"], run["length"], run["period"]))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(longest[name].alias(name) for name in ("start", "length", "period")),
+        quotient(1000 * longest["length"], longest["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's byte-level tokens and pieces line up, and how usual the pairs are that end together."""
+    docs = read_table(spark, data_dir, "documents")
+    aligned = align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"), "end")
+    digests = aligned.select("doc_id", alignment_digest(F.col("alignment")).alias("digest"))
+    return link_support(digests.select("doc_id", "digest.*")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def byte_pair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of every document's byte-level tokens, and digests of their ids and of the text that they decode to."""
+    vocabulary = tokenizer_file("byte_bpe_50k.json")
+    decoded = decode_byte_pairs(encode_byte_pairs(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    return decoded.select(
+        "doc_id",
+        quotient(F.length("ids"), 4).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def _rounded_down(value: Column) -> Column:
     """The floor as a double. Spark's own would turn NaN and infinity into numbers."""
     return F.rint(value) - (F.rint(value) > value).cast("double")
