@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardloom.llm.arrays import binary_column, offsets_of, portions, unpack_binary
+from cardloom.llm.arrays import binary_column, offsets_of, unpack_binary
 from cardloom.llm.byte_pairs import read_definition
 from cardloom.llm.documents import updated_rows, valid_text
 from cardloom.llm.token_links import ALIGNMENT_SCHEMA, LinkKind, align_texts, group_speller, load_piece_encoder
@@ -23,7 +23,6 @@ from cardloom.operators.joins import lookup
 from cardloom.workspace import prepare_workers, staged
 
 _PAIR_BYTES = 8
-_TOKENS_PER_DIGEST = 2**15
 
 
 def align_tokens(
@@ -51,8 +50,9 @@ def align_tokens(
     load_piece_encoder(b_definition)
 
     @F.arrow_udf(ALIGNMENT_SCHEMA)
-    def align(texts: pa.Array) -> pa.Array:
-        return align_texts(texts, a_definition, b_definition, links)
+    def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from align_texts(texts, a_definition, b_definition, links)
 
     return docs.withColumn("alignment", align(valid_text()))
 
@@ -63,9 +63,12 @@ def alignment_digest(alignment: Column) -> Column:
     The hash is that of the groups written as ``a1,a2|b1;a3|b2,b3``, and is empty without tokens. If the alignment is
     used for nothing else, it never leaves the Python worker that made it.
     """
-    return F.arrow_udf(
-        _digests, "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, id_pairs binary"
-    )(alignment)
+
+    @F.arrow_udf("n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, id_pairs binary")
+    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(_digests, batches)
+
+    return digest(alignment)
 
 
 def link_counts(linked: DataFrame) -> DataFrame:
@@ -134,11 +137,8 @@ def _tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _digests(alignments: pa.Array) -> pa.Array:
     lists = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "groups", "n_links": "links"}
     fields = {size: alignments.field(name).value_lengths().cast(pa.int64()) for size, name in lists.items()}
-    spell = group_speller(max(pc.max(alignments.field(name).flatten()).as_py() or 0 for name in ("a_ids", "b_ids")))
-    hashes = [
-        hashlib.sha256(groups).hexdigest() if groups else ""
-        for first, stop in portions(offsets_of(fields["n_a"].to_numpy()), _TOKENS_PER_DIGEST)
-        for groups in spell(alignments[first:stop]).to_pylist()
-    ]
+    largest_id = max(pc.max(alignments.field(name).flatten()).as_py() or 0 for name in ("a_ids", "b_ids"))
+    spelled = group_speller(largest_id.bit_length())(alignments)
+    hashes = [hashlib.sha256(groups).hexdigest() if groups else "" for groups in spelled.to_pylist()]
     fields |= {"groups_sha256": pa.array(hashes, pa.string()), "id_pairs": alignments.field("id_pairs")}
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

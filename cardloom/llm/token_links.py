@@ -4,7 +4,7 @@ With a row per token and a column per byte on both sides, ``A @ B.T`` holds the
 two such tokens end together, a group ends. With a column per group instead, the product pairs the tokens of a group.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from typing import Literal
@@ -86,8 +86,8 @@ def load_piece_encoder(definition: bytes) -> PieceEncoder:
     return PieceEncoder(definition)
 
 
-def align_texts(texts: pa.Array, a_definition: str, b_definition: bytes, kind: LinkKind) -> pa.Array:
-    """The alignment of each text of a batch, in the form of ``ALIGNMENT_SCHEMA``."""
+def align_texts(texts: pa.Array, a_definition: str, b_definition: bytes, kind: LinkKind) -> Iterator[pa.Array]:
+    """The alignments of a batch as ``ALIGNMENT_SCHEMA``, a few at a time, as they take ten times the texts' bytes."""
     codec, pieces = load_codec(a_definition), load_piece_encoder(b_definition)
     texts = texts.cast(pa.binary())
     spaced = pc.if_else(pc.equal(texts, b""), texts, pc.binary_replace_slice(texts, 0, 0, b" "))
@@ -101,14 +101,14 @@ def align_texts(texts: pa.Array, a_definition: str, b_definition: bytes, kind: L
             a, b = (Tokens.of(pc.if_else(is_faithful, rows, None), labels) for rows, labels in sides)
         return _alignment(a, b, kind)
 
-    parts = list(portions(unpack_binary(spaced)[1], _BYTES_PER_PRODUCT)) or [(0, 0)]
-    return pa.concat_arrays([aligned(slice(*part)) for part in parts])
+    return (aligned(slice(*part)) for part in portions(unpack_binary(spaced)[1], _BYTES_PER_PRODUCT))
 
 
-def group_speller(largest_id: int) -> Callable[[pa.Array], pa.Array]:
+@lru_cache
+def group_speller(id_bits: int) -> Callable[[pa.Array], pa.Array]:
     """A function that writes the groups of each alignment as ``a1,a2|b1;a3|b2,b3``, with decimal ids."""
     inside, after_a, after_b, at_end = range(4)
-    numbers = pa.array(np.arange(largest_id + 1)).cast(pa.string())
+    numbers = pa.array(np.arange(2**id_bits)).cast(pa.string())
     spellings = pa.concat_arrays([pc.binary_join_element_wise(numbers, mark, "") for mark in (",", "|", ";", "")])
 
     def spell(alignments: pa.Array) -> pa.Array:

@@ -78,7 +78,8 @@ def test_sparse_products_and_transposes_equal_dense_ones(shape):
 )
 def test_links_equal_a_comparison_of_all_tokens(definitions, plain_tokens, fragments, kind):
     texts = ["".join(parts) for parts in fragments]
-    for text, found in zip(texts, align_texts(pa.array(texts, pa.string()), *definitions, kind).to_pylist(), strict=True):
+    parts = align_texts(pa.array(texts, pa.string()), *definitions, kind)
+    for text, found in zip(texts, (row for part in parts for row in part.to_pylist()), strict=True):
         a_ids, a_ends, b_ids, b_ends = plain_tokens(text)
         groups, pairs = group_places(a_ends, b_ends), list(product(range(len(a_ids)), range(len(b_ids))))
         links = {
