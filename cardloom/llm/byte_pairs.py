@@ -21,7 +21,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from cardloom.llm.arrays import Ragged, binary_column, unpack_binary
 from cardloom.llm.documents import valid_text
 from cardloom.llm.merge_automaton import MergeAutomaton
-from cardloom.llm.tokens import PLAIN_WORD, WordCache, byte_spellings, punctuation_bytes, word_cuts
+from cardloom.llm.tokens import CACHED_WORDS, PLAIN_WORD, WordCache, byte_spellings, punctuation_bytes, word_cuts
 from cardloom.workspace import prepare_workers
 
 
@@ -79,7 +79,7 @@ def read_definition(vocabulary_file: str | Path) -> str:
 class BytePairCodec:
     """Encodes and decodes batches of texts inside a task."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_words: int = CACHED_WORDS):
         parts = json.loads(definition)
         ids = parts["model"]["vocab"]
         self._added = {token["content"].encode(): token["id"] for token in parts["added_tokens"]}
@@ -94,7 +94,7 @@ class BytePairCodec:
         added_labels = {token: label for label, token in self._added.items()}
         # The last label answers for all ids beyond the vocabulary.
         self.labels = pa.array([*(added_labels.get(token, label) for token, label in enumerate(labels)), b""])
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache(self._encode_words, cached_words)
 
     def encode(self, texts: pa.Array, find_added_tokens: bool = True) -> Ragged:
         data, text_offsets = unpack_binary(texts)
@@ -138,9 +138,9 @@ class BytePairCodec:
 
 
 @lru_cache(maxsize=1)
-def load_codec(definition: str) -> BytePairCodec:
+def load_codec(definition: str, cached_words: int = CACHED_WORDS) -> BytePairCodec:
     """One per worker process, so that its automaton and its cache serve task after task."""
-    return BytePairCodec(definition)
+    return BytePairCodec(definition, cached_words)
 
 
 def _definition_for_workers(rows: DataFrame, vocabulary_file: str | Path) -> str:

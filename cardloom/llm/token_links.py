@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from cardloom.llm.arrays import Ragged, binary_column, list_column, offsets_of, portions, unpack_binary, unpack_list
-from cardloom.llm.byte_pairs import load_codec
+from cardloom.llm.byte_pairs import BytePairCodec, load_codec
 from cardloom.llm.csr import Csr
 from cardloom.llm.piece_model import SPACE_MARK
 from cardloom.llm.tokens import WordCache
@@ -28,6 +28,8 @@ ALIGNMENT_SCHEMA = """
 
 # Matrices over this many bytes stay in the processor's cache.
 _BYTES_PER_PRODUCT = 2**16
+# A worker holds two tokenizers, so each gets less text at once and a smaller cache than one alone would.
+_BYTES_PER_ENCODING, _CACHED_WORDS = 2**21, 200_000
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ class PieceEncoder:
             for piece, is_byte in zip(pieces, processor.is_byte(numbers))
         )
         self._splits_at_spaces = not any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces)
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache(self._encode_words, _CACHED_WORDS)
 
     def encode(self, texts: pa.Array) -> Ragged:
         data, text_offsets = unpack_binary(texts)
@@ -88,8 +90,13 @@ def load_piece_encoder(definition: bytes) -> PieceEncoder:
 
 def align_texts(texts: pa.Array, a_definition: str, b_definition: bytes, kind: LinkKind) -> Iterator[pa.Array]:
     """The alignments of a batch as ``ALIGNMENT_SCHEMA``, a few at a time, as they take ten times the texts' bytes."""
-    codec, pieces = load_codec(a_definition), load_piece_encoder(b_definition)
-    texts = texts.cast(pa.binary())
+    codec, pieces = load_codec(a_definition, _CACHED_WORDS), load_piece_encoder(b_definition)
+    for first, stop in portions(unpack_binary(texts)[1], _BYTES_PER_ENCODING):
+        yield from _align_portion(texts[first:stop].cast(pa.binary()), codec, pieces, kind)
+    pa.default_memory_pool().release_unused()
+
+
+def _align_portion(texts: pa.Array, codec: BytePairCodec, pieces: PieceEncoder, kind: LinkKind) -> Iterator[pa.Array]:
     spaced = pc.if_else(pc.equal(texts, b""), texts, pc.binary_replace_slice(texts, 0, 0, b" "))
     a_rows, b_rows = list_column(*codec.encode(spaced, find_added_tokens=False)), list_column(*pieces.encode(spaced))
 

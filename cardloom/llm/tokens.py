@@ -17,7 +17,7 @@ from cardloom.llm.arrays import Ragged, binary_column, list_column, offsets_of,
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_CACHED_WORDS, _CACHED_WORD_BYTES = 600_000, 48
+CACHED_WORDS, _CACHED_WORD_BYTES = 600_000, 48
 # A use counts this much less with every later batch.
 _FADING = 0.95
 _WORDS_PER_CALL = 256
@@ -57,7 +57,7 @@ class TextEncoder:
 class WordCache:
     """Encodes each distinct word once, and remembers a bounded number of the most used words between batches."""
 
-    def __init__(self, encode: Callable[[pa.Array], Ragged], capacity: int = _CACHED_WORDS):
+    def __init__(self, encode: Callable[[pa.Array], Ragged], capacity: int = CACHED_WORDS):
         self._encode, self._capacity = encode, capacity
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
         self._uses = np.empty(0)
