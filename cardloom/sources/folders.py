@@ -1,59 +1,30 @@
 """The few folder operations that jobs need, on whichever file system Spark reaches by the path."""
 
-import posixpath
-import re
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import cached_property
-
 from py4j.java_gateway import JavaObject
-from pyarrow import NativeFile
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cardloom.functions.text import ColumnOrName, percent_decoded
 
 # Spark writes this file last, so a folder that has it is complete.
 SUCCESS_MARKER = "_SUCCESS"
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """Hadoop's file system and path object for a path."""
+    """Hadoop's file system and path object for a path, under the settings that the session's own readers use."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
-
-
-@dataclass(frozen=True)
-class TaskFolder:
-    """A folder whose files tasks open themselves, through Arrow's local, HDFS, S3, GCS or Azure file system."""
-
-    uri: str
+    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
-    @classmethod
-    def at(cls, spark: SparkSession, path: str) -> "TaskFolder":
-        """The folder that Spark knows by this path. It is made if need be."""
-        file_system, located = locate(spark, path)
-        file_system.mkdirs(located)
-        return cls(re.sub("^s3[an]:", "s3:", file_system.makeQualified(located).toUri().toASCIIString()))
 
-    @contextmanager
-    def write(self, name: str) -> Iterator[NativeFile]:
-        """Write a hidden draft, and give it the name once it is complete. So a lost task leaves no half a file."""
-        store, root = self._store
-        folder = posixpath.dirname(f"{root}/{name}")
-        draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-        store.create_dir(folder)
-        with store.open_output_stream(draft, buffer_size=2**20) as file:
-            yield file
-        store.move(draft, f"{root}/{name}")
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from its root."""
+    file_system, located = locate(spark, path)
+    return file_system.makeQualified(located).toString()
 
-    def read(self, name: str) -> NativeFile:
-        store, root = self._store
-        return store.open_input_file(f"{root}/{name}")
 
-    @cached_property
-    def _store(self) -> tuple[FileSystem, str]:
-        return FileSystem.from_uri(self.uri)
+def plain_path(uri: ColumnOrName) -> Column:
+    """A file's URI in the form that ``full_path`` has."""
+    return F.replace(percent_decoded(uri), F.lit(":///"), F.lit(":/"))
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
@@ -65,11 +36,21 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
 
 
 def listed_files(rows: DataFrame) -> DataFrame:
-    """The ``uri`` of each file that Spark has listed for a read. The listing stays in the JVM that holds it."""
+    """The ``path`` of each file that Spark has listed for a read. The listing stays in the JVM that holds it."""
     spark = rows.sparkSession
     uris = spark._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).toSeq()
     listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listed.toDF(), spark).toDF("uri")
+    return DataFrame(listed.toDF(), spark).select(plain_path("value").alias("path"))
+
+
+def file_listing(spark: SparkSession, path: str, **options: object) -> DataFrame:
+    """The ``path``, ``modificationTime``, ``length`` and ``content`` of files. The last is read only if it is used.
+
+    A failed download often leaves a file of zero bytes, for which Spark gives no row. Here it has one, of nulls.
+    """
+    files = spark.read.format("binaryFile").options(**options).load(path)
+    empty = listed_files(files).join(files.select("path"), "path", "left_anti")
+    return files.unionByName(empty, allowMissingColumns=True)
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:

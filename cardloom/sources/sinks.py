@@ -1,5 +1,6 @@
 """Writing ordered tables and ordered text files."""
 
+import re
 from collections.abc import Sequence
 from functools import partial
 
@@ -12,6 +13,19 @@ CRLF = "\r\n"
 # Readers rely on the success marker, which a cluster may have switched off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# For files that get names of their own: nothing but their bytes, whatever the session's defaults.
+BARE_FILES = {
+    "compression": "none",
+    "maxRecordsPerFile": "0",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
+
+def writing_order(part_file: str) -> tuple[int, int]:
+    """The number of the task that wrote a file, and of the file within that task."""
+    task, count = re.search(r"-([0-9]+)-[-0-9a-f]{36}[-.]c([0-9]+)[^/]*\Z", part_file).groups()
+    return int(task), int(count)
+
 
 def clustered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Arrange rows for storing by ``order``, which is an owner, such as the theme, followed by positions.

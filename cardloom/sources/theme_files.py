@@ -1,28 +1,29 @@
 """Writing one whole text file per theme, under a name that is the same on every run.
 
-Spark's own writers name files by task and cannot join them, so the tasks write these files themselves.
+Spark's text writer puts the bytes into a draft, on any file system that the session can write to. It names files by
+task, so they are renamed afterwards, which costs about what the commit of any partitioned table does.
 """
 
+import posixpath
 import re
-import uuid
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
-from shutil import copyfileobj
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.operators.scans import Groups, shuffle_tasks
-from cardloom.sources.folders import TaskFolder
-from cardloom.workspace import prepare_workers, scratch_folder
+from cardloom.sources.drafts import Draft, Files, for_each
+from cardloom.sources.folders import full_path
+from cardloom.sources.sinks import BARE_FILES, writing_order
+from cardloom.workspace import prepare_workers
 
-# The characters that Spark escapes in the name of a partition folder.
+# The characters that Spark escapes in the name of a partition folder, and its name for an empty value.
 _UNSAFE = re.compile(r"""[\x00-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
+_UNNAMED = "theme_id=__HIVE_DEFAULT_PARTITION__"
 
 
 def write_theme_files(
@@ -33,37 +34,37 @@ def write_theme_files(
     name: str,
     items: str | None = None,
     line_end: str = "\n",
+    without_lines: DataFrame | None = None,
 ) -> None:
     """Store a column as ``<path>/theme_id=<id>/<name>``: UTF-8 without a byte order mark, a line per row in ``order``.
 
-    A theme's earlier file is replaced in one step, and the files of other themes stay. A null text gives no line, so
-    such a row makes an empty file. A row is one item, unless the column ``items`` says how many it holds.
+    No file is touched before all are written. Then a theme's earlier file is replaced by a rename, and the files of
+    other themes stay. The themes in ``without_lines`` get an empty file. A row is one item, unless the column ``items``
+    says how many it holds.
 
-    A hot theme is sorted and encoded in consecutive slices by many tasks. One task then only joins their bytes.
+    A hot theme is sorted and encoded in consecutive slices by many tasks. If the file system cannot join files itself,
+    one task then passes the finished bytes on to the one file.
     """
     spark, tasks = rows.sparkSession, shuffle_tasks(rows.sparkSession)
-    prepare_workers(spark)
-    folder = TaskFolder.at(spark, path)
-    lines = rows.select("theme_id", *order, F.concat(text, F.lit(line_end)).cast("binary").alias("_line"))
+    path = full_path(spark, path)
+    is_new = not Files(spark, path).exists(path)
+    lines = rows.select("theme_id", *order, F.col(text).alias("_line"))
     ordinary, hot = Groups.of(rows, "theme_id", weight=items).split(lines)
 
-    def in_order(spread: DataFrame) -> DataFrame:
-        return spread.sortWithinPartitions("theme_id", *order).select("theme_id", "_line")
-
-    # The cost here is the number of files, which adaptive execution does not see; so the task count is fixed.
-    writing = in_order(ordinary.repartition(tasks, "theme_id")).mapInArrow(
-        partial(_write_whole, folder, name), "done int"
-    )
-    if hot is not None:
-        scratch = TaskFolder.at(spark, scratch_folder(spark, "slices"))
-        writing = writing.union(
-            in_order(hot.repartitionByRange(tasks, "theme_id", *order))
-            .mapInArrow(partial(_write_slices, scratch), "theme_id string, slice long, file string")
-            .repartition(tasks, "theme_id")
-            .sortWithinPartitions("theme_id", "slice")
-            .mapInArrow(partial(_join_slices, scratch, folder, name), "done int")
-        )
-    writing.write.format("noop").mode("append").save()
+    with Draft(spark, posixpath.dirname(path) if is_new else path) as draft:
+        files = _DraftFiles(draft, name, line_end)
+        # The cost here is the number of files, which adaptive execution does not see; so the task count is fixed.
+        files.add_whole(_in_order(ordinary.repartition(tasks, "theme_id"), order))
+        if hot is not None:
+            files.add_sliced(_in_order(hot.repartitionByRange(tasks, "theme_id", *order), order))
+        if without_lines is not None:
+            files.add_empty(without_lines)
+        if draft.exists(unnamed := f"{files.folder}/{_UNNAMED}"):
+            draft.move(unnamed, f"{files.folder}/theme_id=")
+        if is_new:
+            draft.move(files.folder, path)
+        else:
+            files.merge_into(path)
 
 
 def write_documents(
@@ -79,46 +80,82 @@ def write_documents(
     write_theme_files(blocks, "text", ["section", "set_pos"], path, name, items="card_count")
 
 
-def _file_of(theme_id: str, name: str) -> str:
-    return f"theme_id={_UNSAFE.sub(lambda found: f'%{ord(found[0]):02X}', theme_id)}/{name}"
+@dataclass(frozen=True)
+class _DraftFiles:
+    """The files of one run, gathered in a draft under their final names."""
+
+    draft: Draft
+    name: str
+    line_end: str
+
+    @property
+    def folder(self) -> str:
+        return f"{self.draft.folder}/files"
+
+    def add_whole(self, lines: DataFrame) -> None:
+        self._write(lines, self.folder)
+        self.draft.visit_subfolders(self.folder, lambda parts: self._adopt(*parts))
+
+    def add_sliced(self, slices: DataFrame) -> None:
+        def join(parts: list[str]) -> None:
+            whole = parts[0]
+            if len(parts) > 1:
+                whole = f"{posixpath.dirname(whole)}/whole"
+                self.draft.join(sorted(parts, key=writing_order), whole)
+            self.draft.make_folder(f"{self.folder}/{_theme_folder(whole)}")
+            self._adopt(whole)
 
+        folder = f"{self.draft.folder}/slices"
+        self._write(slices if self.draft.can_join() else _gathered(slices, self.line_end), folder)
+        self.draft.visit_subfolders(folder, join)
 
-def _by_theme(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[bytes]]]:
-    """Each theme of sorted batches with its text, of which no more than a batch is held at a time."""
+    def add_empty(self, themes: DataFrame) -> None:
+        def create(theme_id: str) -> None:
+            file = f"theme_id={_UNSAFE.sub(lambda found: f'%{ord(found[0]):02X}', theme_id)}/{self.name}"
+            self.draft.create(f"{self.folder}/{file}")
+            self.draft.allow_edits(f"files/{file}")
 
-    def runs() -> Iterator[tuple[str, bytes]]:
-        for batch in batches:
-            themes = pc.run_end_encode(batch["theme_id"])
-            ends = themes.run_ends.to_pylist()
-            for theme_id, start, stop in zip(themes.values.to_pylist(), [0, *ends], ends):
-                yield theme_id, b"".join(batch["_line"][start:stop].drop_null().to_pylist())
+        for_each((row.theme_id for row in themes.select("theme_id").toLocalIterator()), create)
 
-    return ((theme_id, map(itemgetter(1), parts)) for theme_id, parts in groupby(runs(), itemgetter(0)))
+    def merge_into(self, path: str) -> None:
+        def publish(file: str) -> None:
+            if self.draft.exists(target := f"{path}/{_theme_folder(file)}"):
+                self.draft.replace(file, f"{target}/{self.name}")
+            else:
+                self.draft.move(posixpath.dirname(file), target)
 
+        self.draft.visit_subfolders(self.folder, lambda files: publish(*files))
 
-def _write_whole(folder: TaskFolder, name: str, batches: Iterator[pa.RecordBatch]) -> list[pa.RecordBatch]:
-    for theme_id, parts in _by_theme(batches):
-        with folder.write(_file_of(theme_id, name)) as file:
-            file.writelines(parts)
-    return []
+    def _write(self, lines: DataFrame, folder: str) -> None:
+        lines.write.options(**BARE_FILES).partitionBy("theme_id").text(folder, lineSep=self.line_end)
 
+    def _adopt(self, part: str) -> None:
+        file = f"{_theme_folder(part)}/{self.name}"
+        self.draft.move(part, f"{self.folder}/{file}")
+        self.draft.allow_edits(f"files/{file}")
 
-def _write_slices(scratch: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for theme_id, parts in _by_theme(batches):
-        name = uuid.uuid4().hex
-        with scratch.write(name) as file:
-            file.writelines(parts)
-        yield pa.RecordBatch.from_pylist(
-            [{"theme_id": theme_id, "slice": TaskContext.get().partitionId(), "file": name}]
-        )
+
+def _theme_folder(file: str) -> str:
+    return posixpath.basename(posixpath.dirname(file))
+
+
+def _in_order(spread: DataFrame, order: Sequence[str]) -> DataFrame:
+    return spread.sortWithinPartitions("theme_id", *order).select("theme_id", "_line")
+
+
+def _gathered(slices: DataFrame, line_end: str) -> DataFrame:
+    """Bring each theme's sorted slices to one task as blocks of megabytes, so that it has hardly anything to sort."""
+    prepare_workers(slices.sparkSession)
+    blocks = (
+        slices.withColumn("_line", F.col("_line").cast("binary"))
+        .mapInArrow(partial(_as_blocks, line_end.encode()), "theme_id string, _line binary")
+        .withColumns({"_line": F.col("_line").cast("string"), "place": F.monotonically_increasing_id()})
+    )
+    return _in_order(blocks.repartition(shuffle_tasks(slices.sparkSession), "theme_id"), ["place"])
 
 
-def _join_slices(
-    scratch: TaskFolder, folder: TaskFolder, name: str, batches: Iterator[pa.RecordBatch]
-) -> list[pa.RecordBatch]:
-    for theme_id, slices in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("theme_id")):
-        with folder.write(_file_of(theme_id, name)) as file:
-            for row in slices:
-                with scratch.read(row["file"]) as part:
-                    copyfileobj(part, file)
-    return []
+def _as_blocks(line_end: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        themes, lines = pc.run_end_encode(batch["theme_id"]), batch["_line"].cast(pa.binary()).fill_null(b"")
+        blocks = pc.binary_join(pa.ListArray.from_arrays([0, *themes.run_ends.to_pylist()], lines), line_end)
+        yield pa.record_batch({"theme_id": themes.values, "_line": blocks})

@@ -2,6 +2,7 @@
 
 import datetime
 import os
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -128,6 +129,21 @@ def run_ahead(request, test: Callable, compute: Callable) -> Iterator[Callable]:
         pool.shutdown(cancel_futures=True)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A new session with the settings of another, and some more."""
+    session = spark.newSession()
+    inherited = spark.conf.getAll.items() - session.conf.getAll.items()
+    for name, value in [*inherited, *settings.items()]:
+        session.conf.set(name, str(value))
+    return session
+
+
+def mounted(spark: SparkSession, folder: Path) -> tuple[SparkSession, str]:
+    """A session, and a path to the folder that only Hadoop can open, and only with that session's settings."""
+    table = uuid.uuid4().hex
+    return session_with(spark, {f"fs.viewfs.mounttable.{table}.link./mount": folder.as_uri()}), f"viewfs://{table}/mount"
+
+
 def theme_text(folder: Path, theme_id: str) -> bytes:
     """The bytes of the one file that a theme has."""
     (file,) = (folder / f"theme_id={theme_id}").iterdir()

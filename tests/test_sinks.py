@@ -1,13 +1,18 @@
+import datetime
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cardloom.plans.checklists import build_sheets
-from cardloom.sources import theme_files
-from cardloom.sources.folders import TaskFolder
+from cardloom.plans.checklists import build_sheets, export_scripts
+from cardloom.sources.drafts import Files, replacing
 from cardloom.sources.sinks import write_table
 from cardloom.sources.tables import Tables
-from tests.support import frame, theme_text, tuples
+from cardloom.sources.text_files import read_theme_lines
+from cardloom.sources.theme_files import write_theme_files
+from tests.support import frame, mounted, session_with, theme_text, tuples
 
 
 def stored_parts(folder, *columns) -> list[list[tuple]]:
@@ -30,28 +35,96 @@ def test_files_hold_consecutive_ranges_so_that_a_small_theme_is_in_two_at_most(s
     assert all(sum(part[0][0] <= name <= part[-1][0] for part in parts) <= 2 for name in small)
 
 
-def test_a_hot_theme_is_encoded_by_several_tasks_and_ends_as_one_file(skewed_spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(theme_files, "scratch_folder", lambda *_: str(tmp_path / "slices"))
-    rows = skewed_spark.range(3_000).select(
-        F.when(F.col("id") < 2, "a/b").otherwise("hot").alias("theme_id"),
-        (-F.col("id")).alias("place"),
-        F.hex("id").alias("text"),
-    )
-    theme_files.write_theme_files(rows, "text", ["place"], str(tmp_path / "out"), "lines.txt")
+@pytest.fixture(params=["local", "mounted", "joining"])
+def store(request, skewed_spark, tmp_path):
+    """A session and its path to the temporary folder, on a file system of each kind."""
+    if request.param == "mounted":
+        return mounted(session_with(skewed_spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 100}), tmp_path)
+    # Like HDFS, Hadoop's raw local file system can join files.
+    raw = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    settings = raw if request.param == "joining" else {"spark.sql.files.maxRecordsPerFile": 1}
+    return session_with(skewed_spark, settings), str(tmp_path)
+
+
+def contents(folder) -> dict[str, bytes]:
+    """All files below a folder, hidden ones too."""
+    return {str(file.relative_to(folder)): file.read_bytes() for file in folder.rglob("*") if file.is_file()}
+
+
+def test_each_theme_is_one_whole_file_and_a_rerun_replaces_only_its_own(store, tmp_path):
+    session, root = store
+
+    def write(sizes: dict[str, int], bare: list[str]) -> None:
+        themes = session.createDataFrame(sizes.items(), "theme_id string, size long")
+        rows = themes.select("theme_id", F.explode(F.sequence("size", F.lit(1))).alias("place"))
+        empty = session.createDataFrame(zip(bare), "theme_id string")
+        rows = rows.withColumn("text", F.hex("place"))
+        write_theme_files(rows, "text", ["place"], f"{root}/é + 100%", "a.txt", line_end="\r\n", without_lines=empty)
+
+    def files(sizes: dict[str, int]) -> dict[str, bytes]:
+        return {
+            f"theme_id={theme}/a.txt": b"".join(b"%X\r\n" % (place + 1) for place in range(size))
+            for theme, size in sizes.items()
+        }
+
+    write({"hot": 3_000, "hot/2": 700, "a/b:é": 2, "": 3, "kept": 1}, ["no*ne"])
+    first = files({"hot": 3_000, "hot%2F2": 700, "a%2Fb%3Aé": 2, "": 3, "kept": 1, "no%2Ane": 0})
+    assert contents(tmp_path / "é + 100%") == first
+    write({"hot": 2, "no*ne": 900, "new": 1}, [""])
+    assert contents(tmp_path / "é + 100%") == first | files({"hot": 2, "no%2Ane": 900, "new": 1, "": 0})
+    assert [entry.name for entry in tmp_path.iterdir()] == ["é + 100%"]
+
+
+@pytest.mark.parametrize("store", ["joining"], indirect=True)
+def test_no_task_sees_a_whole_hot_theme_where_files_can_be_joined(store, monkeypatch):
+    session, root = store
+    joined, join = [], Files.join
+    monkeypatch.setattr(Files, "join", lambda files, parts, target: joined.append(parts) or join(files, parts, target))
+    write_theme_files(session.range(999).selectExpr("'t' theme_id", "id", "hex(id) text"), "text", ["id"], root, "a.txt")
+    assert len(joined[-1]) == 4
+
+
+def test_a_write_that_fails_leaves_all_earlier_files_and_no_draft(spark, tmp_path):
+    def write(text: str) -> None:
+        rows = spark.range(70).selectExpr("string(id) theme_id", "id", f"{text} text")
+        write_theme_files(rows, "text", ["id"], str(tmp_path), "data.js")
+
+    write("'whole'")
+    with pytest.raises(Exception, match="lost"):
+        write("if(id < 69, 'half', raise_error('lost'))")
+    assert contents(tmp_path) == {f"theme_id={number}/data.js": b"whole\n" for number in range(70)}
+
+
+def test_scripts_on_a_mounted_path_can_be_edited_and_read_again(skewed_spark, awkward_dir, tmp_path):
+    session, root = mounted(skewed_spark, tmp_path)
+    tables = Tables(session, awkward_dir)
+    lines = export_scripts(tables["checklist_sets"], tables["themes"], root, datetime.date(2026, 5, 25))
+    written = theme_text(tmp_path / "scripts", "hot").decode()
+    cards = [line.strip().removesuffix(",") for line in written.split("\n") if line.lstrip().startswith("{ num:")]
+    assert len(cards) > 20 and cards == [line for _, line in tuples(lines.where("theme_id = 'hot'"), "item_no", "card_line")]
+
+    (tmp_path / "scripts/theme_id=hot/data.js").write_bytes(f"// By hand\n{written}".encode())
+    assert read_theme_lines(session, f"{root}/scripts").where("line = '// By hand'").count() == 1
+
 
-    assert len(list((tmp_path / "slices").iterdir())) == 4
-    assert theme_text(tmp_path / "out", "hot").decode() == "".join(f"{number:X}\n" for number in range(2_999, 1, -1))
-    assert (tmp_path / "out/theme_id=a%2Fb/lines.txt").read_bytes() == b"1\n0\n"
+def test_an_exchange_that_fails_half_way_is_undone(spark, tmp_path, monkeypatch):
+    def run(content: str) -> None:
+        with replacing(spark, str(tmp_path)) as draft:
+            for name in "ab":
+                Path(draft, name).write_text(content)
 
+    def move_all_but_the_new_b(files, source, target):
+        if re.search(r"\.draft-.*/b$", source):
+            raise OSError("refused")
+        move(files, source, target)
 
-def test_a_write_that_fails_leaves_the_earlier_file(spark, tmp_path):
-    folder = TaskFolder.at(spark, str(tmp_path / "é + 100%"))
-    with folder.write("t/data.js") as file:
-        file.write(b"whole")
-    with pytest.raises(OSError), folder.write("t/data.js") as file:
-        file.write(b"ha")
-        raise OSError("lost")
-    assert (tmp_path / "é + 100%/t/data.js").read_bytes() == b"whole"
+    (tmp_path / "other").write_text("own")
+    run("first")
+    move = Files.move
+    monkeypatch.setattr(Files, "move", move_all_but_the_new_b)
+    with pytest.raises(OSError, match="refused"):
+        run("second")
+    assert contents(tmp_path) == {"a": b"first", "b": b"first", "other": b"own"}
 
 
 def test_sheets_read_back_in_order_and_a_rerun_replaces_them(skewed_spark, awkward_dir, tmp_path):
