@@ -18,7 +18,7 @@ import numpy as np
 from cardloom.llm.arrays import offsets_of, overlapping
 
 _TRAILER = struct.Struct("<QQII8s")
-_MARK = b"TOKBITS1"
+MARK = b"TOKBITS1"
 
 
 def pack_bits(ids: np.ndarray, width: int) -> bytes:
@@ -62,7 +62,7 @@ def write_token_file(
     doc_ids, token_offsets = np.concatenate(doc_ids), offsets_of(np.concatenate(lengths))
     for index in (doc_ids, token_offsets, offsets_of(block_sizes)):
         stream.write(index.astype("<i8").tobytes())
-    stream.write(_TRAILER.pack(len(doc_ids), len(block_sizes), block_ids, width, _MARK))
+    stream.write(_TRAILER.pack(len(doc_ids), len(block_sizes), block_ids, width, MARK))
     return doc_ids, int(token_offsets[-1])
 
 
@@ -73,7 +73,7 @@ class TokenFile:
         self._stream = stream
         end = max(0, stream.seek(0, 2) - _TRAILER.size)
         trailer = self._read(end, _TRAILER.size)
-        if len(trailer) < _TRAILER.size or not trailer.endswith(_MARK):
+        if len(trailer) < _TRAILER.size or not trailer.endswith(MARK):
             raise ValueError("not a complete token file")
         documents, blocks, self._block_ids, self.width, _ = _TRAILER.unpack(trailer)
         size = 8 * (2 * documents + blocks + 2)

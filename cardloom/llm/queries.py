@@ -93,7 +93,10 @@ def approximate_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document lies in strings of 400 bytes that occur twice, and a digest of the rest."""
+    """Every document without the strings of 400 bytes that occur twice, and the spans and amounts that went.
+
+    The digest is of the remaining bytes. In ``text``, the rest of a character that a span cuts through is U+FFFD.
+    """
     cleaned = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_bytes=400)
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
     return cleaned.select(
@@ -102,6 +105,8 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         (n_bytes - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
+        "spans",
     )
 
 

@@ -1,23 +1,28 @@
-"""A corpus as a folder of bit-packed token files, written and read by the executors.
+"""A corpus as a folder of bit-packed token files, on any file system that the session reaches.
 
-Each task writes one range of document ids. A file gets its name only when it is complete, and a repeated task writes
-the same bytes, so a lost executor does no harm. The table ``manifest`` is written last and lists the files.
+Each task packs one range of document ids into files of bounded size, whose bytes Spark's own writer and reader carry.
+So a lost executor does no harm, and the folder appears only once it is complete. Its table ``manifest`` lists the files.
 """
 
+import io
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardloom.llm.arrays import binary_column, portions
-from cardloom.llm.bit_packing import TokenFile, write_token_file
+from cardloom.llm.bit_packing import MARK, TokenFile, write_token_file
 from cardloom.llm.documents import KEY, id_of, key_columns, valid_text
 from cardloom.llm.tokens import TextEncoder
-from cardloom.sources.folders import TaskFolder, list_folder
-from cardloom.workspace import prepare_workers
+from cardloom.operators.scans import Groups, running_sum
+from cardloom.sources.drafts import Files, for_each, replacing
+from cardloom.sources.folders import list_folder, stored_bytes
+from cardloom.sources.sinks import BARE_FILES, writing_order
+from cardloom.workspace import prepare_workers, staged
 
 _FILE_SCHEMA = "file string, first_doc_id long, last_doc_id long, n_docs long, n_tokens long"
 _MANIFEST_SCHEMA = f"{_FILE_SCHEMA}, start long"
@@ -25,39 +30,42 @@ _TOKENS_PER_READ = 2**21
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, encoder: TextEncoder, files: int | None = None, block_ids: int = 2**16
+    docs: DataFrame,
+    folder: str,
+    encoder: TextEncoder,
+    files: int | None = None,
+    block_ids: int = 2**16,
+    file_tokens: int = 2**23,
 ) -> None:
     """Write the tokens of ``doc_id`` and ``text`` in ascending order of id to a folder that is new or empty.
 
-    An id takes as many bits as the vocabulary's largest. Without ``files``, Spark chooses their number.
+    An id takes as many bits as the vocabulary's largest. The documents are cut into ``files`` ranges, or as many as
+    Spark chooses, and a range goes on in another file once it has ``file_tokens``. Names follow the order of the ids.
 
-    A null or empty text is just the end id. Every row is written, a repeated one as often as it occurs. Rows with
-    equal ids are ordered by a hash of their text, and rows without id come last. Other columns are ignored. No rows
-    give a folder with an empty manifest.
+    A null or empty text is just the end id, and a very long one stays in one file. Every row is written, a repeated one
+    as often as it occurs. Rows with equal ids are ordered by a hash of their text, and rows without id come last. Other
+    columns are ignored. No rows give a folder with an empty manifest.
     """
     spark = docs.sparkSession
     if list_folder(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     prepare_workers(spark)
-    store, width = TaskFolder.at(spark, folder), max(1, encoder.largest_id.bit_length())
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = ((batch["doc_no"].to_numpy(), *encoder(batch["text"])) for batch in filter(len, batches))
-        if (first := next(encoded, None)) is None:
-            return
-        name = f"tokens-{TaskContext.get().partitionId():08d}.bin"
-        with store.write(name) as stream:
-            doc_ids, n_tokens = write_token_file(stream, chain([first], encoded), width, block_ids)
-        listed = {"file": name, "first_doc_id": doc_ids[0], "last_doc_id": doc_ids[-1], "n_docs": len(doc_ids)}
-        yield pa.RecordBatch.from_pylist([listed | {"n_tokens": n_tokens}])
-
     rows = docs.select(*key_columns(), valid_text().alias("text"))
     ranged = rows.repartitionByRange(files, *KEY) if files else rows.repartitionByRange(*KEY)
-    # One row per task.
-    written = sorted(ranged.sortWithinPartitions(*KEY).mapInArrow(write, _FILE_SCHEMA).collect())
-    starts = accumulate((file.n_tokens for file in written), initial=0)
-    manifest = spark.createDataFrame([(*file, start) for file, start in zip(written, starts)], _MANIFEST_SCHEMA)
-    manifest.coalesce(1).write.parquet(f"{folder}/manifest")
+    packed = ranged.sortWithinPartitions(*KEY).mapInArrow(partial(_pack, encoder, block_ids, file_tokens), "file binary")
+
+    with replacing(spark, folder) as draft:
+        # Each row is one file. The text writer passes bytes on unchanged, and its line end is the file's last byte.
+        writer = packed.select(F.col("file").cast("string")).write.options(**BARE_FILES | {"maxRecordsPerFile": "1"})
+        writer.text(f"{draft}/.parts", lineSep=chr(MARK[-1]))
+        store = Files(spark, draft)
+        # Without any rows, Spark leaves one file of no bytes.
+        parts = store.listing(f"{draft}/.parts") if stored_bytes(spark, f"{draft}/.parts") else []
+        for_each(parts, lambda part: store.move(part, f"{draft}/{_file_name(part)}"))
+        listed = staged(_contents(spark, draft).mapInArrow(_outlines, _FILE_SCHEMA)).withColumn("corpus", F.lit(0))
+        counted = Groups.of(listed, "corpus").scan(listed, ["file"], through=running_sum("n_tokens"))
+        manifest = counted.withColumn("start", F.col("through") - F.col("n_tokens")).drop("corpus", "through")
+        manifest.write.parquet(f"{draft}/manifest")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,18 +79,55 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``ids`` is binary and holds little-endian unsigned 32-bit numbers, ready for ``numpy.frombuffer``.
     """
     prepare_workers(spark)
-    manifest, store = read_manifest(spark, folder), TaskFolder.at(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with store.read(listed["file"]) as stream:
-                yield from _documents(TokenFile(stream), listed["start"])
+        for start, file in _opened(batches, "start"):
+            yield from _documents(file, start)
 
-    spread = manifest.repartition(max(1, manifest.count()))
-    stored = spread.mapInArrow(read, "doc_no long, start long, n_tokens long, ids binary")
+    listed = _contents(spark, folder).join(read_manifest(spark, folder).select("file", "start"), "file", "left")
+    stored = listed.mapInArrow(read, "doc_no long, start long, n_tokens long, ids binary")
     return stored.select(id_of("doc_no").alias("doc_id"), "start", "n_tokens", "ids")
 
 
+def _pack(
+    encoder: TextEncoder, block_ids: int, file_tokens: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def until_full(first: tuple) -> Iterator[tuple]:
+        tokens = 0
+        for batch in chain([first], encoded):
+            yield batch
+            if (tokens := tokens + len(batch[1])) >= file_tokens:
+                return
+
+    encoded = ((batch["doc_no"].to_numpy(), *encoder(batch["text"])) for batch in filter(len, batches))
+    for first in encoded:
+        stream = io.BytesIO()
+        write_token_file(stream, until_full(first), max(1, encoder.largest_id.bit_length()), block_ids)
+        content = np.frombuffer(stream.getbuffer(), np.uint8)
+        yield pa.record_batch({"file": binary_column(content, np.array([0, len(content) - 1]))})
+
+
+def _file_name(part: str) -> str:
+    return "tokens-{:08d}-{:06d}.bin".format(*writing_order(part))
+
+
+def _contents(spark: SparkSession, folder: str) -> DataFrame:
+    files = spark.read.format("binaryFile").options(pathGlobFilter="tokens-*.bin").load(folder)
+    return files.select(F.col("_metadata.file_name").alias("file"), "content")
+
+
+def _opened(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[object, TokenFile]]:
+    for batch in batches:
+        for value, content in zip(batch[column].to_pylist(), batch["content"]):
+            yield value, TokenFile(pa.BufferReader(content.as_buffer()))
+
+
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for name, file in _opened(batches, "file"):
+        ends = {"first_doc_id": file.doc_ids[0], "last_doc_id": file.doc_ids[-1]}
+        yield pa.RecordBatch.from_pylist([{"file": name, **ends, "n_docs": len(file.doc_ids), "n_tokens": len(file)}])
+
+
 def _documents(file: TokenFile, tokens_before: int) -> Iterator[pa.RecordBatch]:
     for first, stop in portions(file.token_offsets, _TOKENS_PER_READ):
         offsets = file.token_offsets[first : stop + 1]

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from cardloom.llm.arrays import Ragged, binary_column, list_column, offsets_of, portions, unpack_binary, unpack_list
+from cardloom.llm.arrays import Ragged, binary_column, list_column, portions, unpack_binary, unpack_list
 from cardloom.llm.byte_pairs import BytePairCodec, load_codec
 from cardloom.llm.csr import Csr
 from cardloom.llm.piece_model import SPACE_MARK
