@@ -1,22 +1,19 @@
-"""The vendor's product export: UTF-8 CSV with a header, quotes doubled inside quoted fields.
+"""The vendor's product export: UTF-8 CSV with a header, quotes doubled inside quoted fields."""
 
-If fields may hold line breaks, Spark's own reader gives a whole file to one task, and it turns a quoted CRLF into a
-line feed. So files are read as lines, which any number of tasks can do. A line break is inside a field exactly if an
-odd number of quotes precedes it, and a running count tells that.
-"""
-
-import csv
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardloom.functions.text import fill, quotient
-from cardloom.operators.scans import Groups, row_number, running_sum
+from cardloom.functions.text import entries, fill, names_where, or_null
+from cardloom.operators.joins import lookup
+from cardloom.sources.csv_records import CsvFiles, raw_fields, unquoted
+from cardloom.sources.folders import file_listing
+from cardloom.sources.splits import file_key
 from cardloom.sources.tables import InputError
 from cardloom.workspace import staged
 
 PRODUCT_COLUMNS = ("set_name", "product_name", "number_raw")
 
+# The options with which Spark writes such a file.
 CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -25,63 +22,43 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
-_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\r?\z"
+_COLUMNS = (*PRODUCT_COLUMNS, "pulled_at")
 
 
 def read_vendor_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read export files, with LF or CRLF line ends, as rows like those of the table ``vendor_products``.
 
-    Columns are found by name and read as text, so that ``007`` keeps its zeros. Headers that disagree, a wrong number
-    of fields and a lone quote fail the read. Without a ``pulled_at`` column, the file's modification time stands in.
-    """
-    lines = _lines(spark, path)
-    headers = lines.where("line_no = 1").select(_without_line_end(F.col("text"))).distinct().take(2)
-    if len(headers) > 1:
-        raise InputError(f"the files in {path} have different headers")
-    names = next(csv.reader(header for header, in headers), [])
-    missing = [name for name in PRODUCT_COLUMNS if name not in names]
-    if missing:
-        raise InputError(f"the header of {path} lacks {', '.join(missing)}")
-
-    schema = ", ".join(f"field_{place} STRING" for place in range(len(names)))
-    options = {option: str(value) for option, value in CSV_DIALECT.items()} | {"header": "false", "mode": "FAILFAST"}
-    record = _without_line_end(F.col("text"))
-    rows = _records(lines.where("line_no > 1")).where(record != "")
-    rows = rows.select("modified", F.inline(F.array(F.from_csv(record, schema, options))))
-    fields = {name: F.col(f"field_{place}").alias(name) for place, name in enumerate(names)}
-    pulled_at = fields.get("pulled_at", F.col("modified")).cast("timestamp").alias("pulled_at")
-    return rows.select(*(fields[name] for name in PRODUCT_COLUMNS), pulled_at)
+    Each file goes by its own header, in which names may have any case and order. Fields are read as text, so that
+    ``007`` keeps its zeros, and ``6" Jumbo`` needs no quotes around it. Empty lines are skipped. Without a
+    ``pulled_at``, the file's modification time stands in.
 
-
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each file's lines, with whether they have an ``odd`` number of quotes, and the count of such ``so_far``."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    lines = spark.read.text(path, lineSep="\n").select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.col("_metadata.file_modification_time").alias("modified"),
-        # Only its order within one split is used, and that is the same whenever the split is read.
-        F.monotonically_increasing_id().alias("reading_order"),
-        F.col("value").alias("text"),
-        (quotes % 2).alias("odd"),
+    A header without a product column, a quote that is never closed and a wrong number of fields fail the read.
+    """
+    files = CsvFiles.at(spark, path)
+    records = lookup(files.records().where("text != ''"), _layouts(spark, path, files), ["file"], "inner")
+    complaint = fill("record %s of %s has %s fields, not %s", "record_no", "path", F.size("fields"), "width")
+    checked = F.when(F.size("fields") == F.col("width"), F.col("fields")).otherwise(F.raise_error(complaint))
+    *products, pulled_at = (unquoted(F.get(checked, F.col(name) - 1)).alias(name) for name in _COLUMNS)
+    # Spark would split a record again for each later filter; it cannot look through a generator.
+    return records.withColumn("fields", F.explode_outer(F.array(raw_fields("text")))).select(
+        *products, F.ifnull(or_null(pulled_at).cast("timestamp"), "modificationTime").alias("pulled_at")
     )
-    order = ["file_block_start", "reading_order"]
-    return staged(Groups.of(lines, "file_path").scan(lines, order, line_no=row_number(), so_far=running_sum("odd")))
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    is_whole = (F.col("odd") == 0) & (F.col("so_far") % 2 == 0)
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n")
-    lone_quote = F.raise_error(fill("line %s of %s has a lone quote", "line_no", "file_path"))
-    spanning = (
-        lines.where(~is_whole)
-        .groupBy("file_path", "modified", quotient(F.col("so_far") - F.col("odd"), 2))
-        .agg(joined.alias("text"), F.min("line_no").alias("line_no"))
-        .select("modified", F.when(F.col("text").rlike(_RECORD), F.col("text")).otherwise(lone_quote))
+def _layouts(spark: SparkSession, path: str, files: CsvFiles) -> DataFrame:
+    """Each file's number of columns and the places of those that are read. Fails if a file is not fit to be read."""
+    names = entries(F.transform(raw_fields("header"), lambda field: F.lower(F.trim(unquoted(field)))))
+    layouts = staged(
+        file_listing(spark, path)
+        .select(file_key("path").alias("file"), "path", "modificationTime")
+        .join(files.outlines(), "file", "left")
+        .withColumns({"width": F.size(names)} | {name: F.array_position(names, name).cast("int") for name in _COLUMNS})
+        .drop("header")
     )
-    return lines.where(is_whole).select("modified", "text").union(spanning)
-
-
-def _without_line_end(text: Column) -> Column:
-    return F.rtrim(text, F.lit("\r"))
+    missing = names_where(**{name: F.col(name) == 0 for name in PRODUCT_COLUMNS})
+    unfit = layouts.withColumn("missing", missing).where("size(missing) > 0 OR unclosed IS NOT NULL")
+    if first := unfit.orderBy("path").first():
+        if first.missing:
+            raise InputError(f"the header of {first.path} lacks {', '.join(first.missing)}")
+        raise InputError(f"record {first.unclosed} of {first.path} opens a quote that is never closed")
+    return layouts

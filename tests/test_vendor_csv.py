@@ -1,11 +1,15 @@
 import csv
+import io
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from cardloom.operators.scans import HOT_GROUP_SETTING
 from cardloom.plans.ingest import load_vendor_export
+from cardloom.sources.csv_records import CsvFiles, raw_fields, unquoted
 from cardloom.sources.tables import InputError
-from tests.support import tuples
+from cardloom.sources.vendor_csv import PRODUCT_COLUMNS, read_vendor_csv
+from tests.support import day, mounted, session_with, tuples
 
 NAMES = [
     " Zibbet ",
@@ -32,9 +36,7 @@ def write_csv(path, rows, line_end="\n", encoding="utf-8"):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_every_character_survives_a_split_file_and_columns_are_found_by_name(spark, tmp_path, line_end):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "50")
-    session.conf.set(HOT_GROUP_SETTING, "6")
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": 50})
     rows = [("number_raw", "extra", "set_name", "product_name"), *(("007", "x", "", name) for name in NAMES * 2)]
     products = load_vendor_export(session, write_csv(tmp_path / "export.csv", rows, line_end), str(tmp_path))
     assert tuples(products, "product_name", "set_name", "number_raw", "row_count") == [
@@ -55,7 +57,44 @@ def test_a_header_without_a_product_column_stops_the_job(spark, tmp_path):
         )
 
 
-def test_a_lone_quote_stops_the_job_instead_of_swallowing_the_next_lines(spark, tmp_path):
-    (tmp_path / "export.csv").write_text('set_name,product_name,number_raw\nDunes,5" Ox,1\nDunes,Owl,2\n')
-    with pytest.raises(Exception, match="line 2 of .* has a lone quote"):
+def test_each_file_goes_by_its_own_header_and_an_inch_mark_is_text(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('set_name,product_name,number_raw\nS,Zibbet 6" Jumbo,1\n\nS,"Owl" 7"",2')
+    (tmp_path / "b é.csv").write_text('Number_Raw,"a\nnote",pulled_at,"product_name",SET_NAME\n03,,2025-01-01,Ox,T\n')
+    (tmp_path / "c.csv").write_text("product_name,set_name,number_raw\n")
+    products = read_vendor_csv(*mounted(spark, tmp_path))
+    assert tuples(products, *PRODUCT_COLUMNS) == [("S", 'Owl 7""', "2"), ("S", 'Zibbet 6" Jumbo', "1"), ("T", "Ox", "03")]
+    assert [pulled_at == day(0) for *_, pulled_at in tuples(products)] == [False, False, True]
+
+
+def test_any_run_of_quotes_commas_and_line_breaks_is_read_as_by_one_pass(spark, tmp_path):
+    rng = random.Random(0)
+    # The ending closes a quote if one is open.
+    texts = ["".join(rng.choices('"\n,aé', [quotes, 6, 6, 8, 1], k=700)) + 'a"\n' for quotes in (0.3, 2, 9)]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_text(f"{number}\n{text}")
+    small = {"spark.sql.files.maxPartitionBytes": 61, "spark.sql.execution.arrow.maxRecordsPerBatch": 3}
+    session = session_with(spark, small)
+    files = CsvFiles.at(session, str(tmp_path))
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100")
+
+    records = files.records().join(files.outlines(), "file").withColumn("row", F.transform(raw_fields("text"), unquoted))
+    assert tuples(records, "header", "record_no", "row") == [
+        (str(number), record_no, row or [""])
+        for number, text in enumerate(texts)
+        for record_no, row in enumerate(csv.reader(io.StringIO(text)), 1)
+    ]
+    assert files.states.where("begins_open = 1").count() > 5
+
+
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        ('set_name,product_name,number_raw\nS,Ox,1\nS,"5 Ox,1\nS,Owl,2\n', "record 2 of .* is never closed"),
+        ("set_name,product_name,number_raw\nS,Ox,1\nS,Ow", "record 2 of .* has 2 fields, not 3"),
+        ("", "lacks set_name, product_name, number_raw"),
+    ],
+)
+def test_a_damaged_export_stops_the_job_instead_of_losing_products(spark, tmp_path, text, complaint):
+    (tmp_path / "export.csv").write_text(text)
+    with pytest.raises(Exception, match=complaint):
         load_vendor_export(spark, str(tmp_path / "export.csv"), str(tmp_path))
