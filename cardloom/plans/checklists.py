@@ -77,7 +77,8 @@ def generate_checklists(
     write_table(bad_files(parsed), f"{output}/quarantine")
     sets, covers = publish_documents(parsed, newest_good_files(parsed), rules, output, as_of)
     unpriced = F.size(F.filter("cards", lambda card: F.size(price_keys(card["market"]["prices"])) == 0))
-    shares = parsed.select("file_id", F.try_divide(unpriced, F.size("cards")).alias("fallback_share"))
+    share = F.try_divide(F.sum(unpriced), F.sum(F.size("cards")))
+    shares = parsed.groupBy("file_id").agg(share.alias("fallback_share"))
     report = covers.select("theme_id", "file_id", F.col("total_cards").alias("dump_cards"), "dump_sets")
     write_table(report.join(shares, "file_id").select(*report.columns, "fallback_share"), f"{output}/report")
     return sets, covers

@@ -4,11 +4,15 @@ import json
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.sources.dumps import without_byte_order_mark
-from cardloom.workspace import prepare_workers
+from cardloom.operators.joins import lookup
+from cardloom.sources.dumps import whole_and_parts, without_byte_order_mark
+from cardloom.workspace import prepare_workers, staged
+
+# The type under which a file is reported that is nested thousands of levels deep, and so cannot be walked.
+TOO_DEEP = "nested too deeply"
 
 _CARD = "$.data[]"
 # The declared fields of a card, apart from its price block.
@@ -23,12 +27,10 @@ def profile_dump_fields(files: DataFrame, market_field: str = "market") -> DataF
     is reduced to its distinct paths before anything is grouped.
     """
     prepare_workers(files.sparkSession)
-    counted = F.arrow_udf(_count_values, "array<struct<path: string, json_type: string, values: long>>")
-    fields = (
-        files.dropDuplicates(["file_id"])
-        .where(F.is_valid_utf8("body"))
-        .select("theme_id", "fetched_at", F.inline(counted(without_byte_order_mark(F.col("body")))))
-    )
+    whole, parts = whole_and_parts(files)
+    fields = whole.select("theme_id", "fetched_at", F.inline(_counted(F.lit(0))))
+    if parts is not None:
+        fields = fields.unionByName(_fields_of_parts(parts))
     prices = f"{_CARD}.{market_field}.prices"
     declared = ["$", "$.data", _CARD, prices, *(f"{_CARD}.{field}" for field in (*_CARD_FIELDS, market_field))]
     is_declared = (F.col("path").isin(declared) | F.col("path").startswith(f"{prices}.")).alias("declared")
@@ -47,23 +49,49 @@ def stray_price_blocks(profile: DataFrame) -> DataFrame:
     return profile.where(is_block & (F.col("json_type") == "object") & ~F.col("declared"))
 
 
-def _count_values(bodies: pa.Array) -> pa.Array:
-    rows = ([(*field, count) for field, count in _values_of(body).items()] for body in bodies.to_pylist())
+def _fields_of_parts(parts: DataFrame) -> DataFrame:
+    """The fields of files whose parts are all valid. The outermost object and its members count in part 0 alone."""
+    counted = staged(parts.withColumn("fields", _counted(F.when(F.col("part") == 0, 0).otherwise(2))).drop("body"))
+    damaged = counted.where("fields IS NULL").select("file_id").distinct()
+    return (
+        lookup(counted, damaged, ["file_id"], "left_anti")
+        .select("*", F.inline("fields"))
+        .groupBy("file_id", "theme_id", "fetched_at", "path", "json_type")
+        .agg(F.sum("values").alias("values"))
+        .drop("file_id")
+    )
+
+
+def _counted(from_depth: Column) -> Column:
+    """The paths and types in a ``body`` with their numbers of values; null unless it is one valid object."""
+    text = F.when(F.is_valid_utf8("body"), without_byte_order_mark(F.col("body"))).otherwise("")
+    return F.arrow_udf(_count_values, "array<struct<path: string, json_type: string, values: long>>")(text, from_depth)
+
+
+def _count_values(bodies: pa.Array, from_depths: pa.Array) -> pa.Array:
+    counted = map(_values_of, bodies.to_pylist(), from_depths.to_pylist())
+    rows = (None if counts is None else [(*field, count) for field, count in counts.items()] for counts in counted)
     return pa.array(rows, pa.list_(pa.struct({"path": pa.string(), "json_type": pa.string(), "values": pa.int64()})))
 
 
-def _values_of(body: str) -> Counter[tuple[str, str]]:
+def _values_of(body: str, from_depth: int) -> Counter[tuple[str, str]] | None:
     try:
         # NaN and Infinity are not JSON, and ``int`` refuses them.
         whole = json.loads(body, parse_int=float, parse_constant=int)
-    except (ValueError, RecursionError):
-        return Counter()
-    counts, waiting = Counter(), [("$", whole)] if isinstance(whole, dict) else []
+    except ValueError:
+        return None
+    except RecursionError:
+        return Counter([("$", TOO_DEEP)])
+    if not isinstance(whole, dict):
+        return None
+    counts, waiting = Counter(), [("$", whole, 0)]
     while waiting:
-        path, value = waiting.pop()
-        counts[path, _JSON_TYPES[type(value)]] += 1
+        path, value, depth = waiting.pop()
+        if depth >= from_depth:
+            counts[path, _JSON_TYPES[type(value)]] += 1
         if isinstance(value, dict):
-            waiting += [(f"{path}.{key.encode(errors='replace').decode()}", member) for key, member in value.items()]
+            names = (key.encode(errors="replace").decode() for key in value)
+            waiting += [(f"{path}.{name}", member, depth + 1) for name, member in zip(names, value.values())]
         elif isinstance(value, list):
-            waiting += [(f"{path}[]", element) for element in value]
+            waiting += [(f"{path}[]", element, depth + 1) for element in value]
     return counts

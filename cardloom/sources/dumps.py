@@ -1,14 +1,25 @@
 """Card dumps as downloaded: one JSON object per file, with the cards under ``data``."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.cards import price_keys
-from cardloom.functions.text import comma_joined, one_based, or_empty, or_zero, percent_decoded
+from cardloom.functions.text import comma_joined, entry_count, one_based, or_empty, or_zero
+from cardloom.operators.joins import lookup
+from cardloom.operators.scans import Groups, running_sum
 from cardloom.sources import schemas
-from cardloom.sources.folders import listed_files
+from cardloom.sources.dump_parts import json_line_parts, json_parts
+from cardloom.sources.folders import file_listing
+from cardloom.sources.splits import file_key
 from cardloom.sources.text_files import theme_of_folder
+from cardloom.workspace import staged
+
+WHOLE_DUMP_SETTING = "spark.cardloom.wholeDumpBytes"
+DEFAULT_WHOLE_DUMP_BYTES = 16 * 2**20
 
+_FILE = ["file_id", "theme_id", "fetched_at"]
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -19,22 +30,45 @@ _STRICT_JSON = {
 
 
 def read_dump_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the ``.json`` files in and below a folder as rows like those of the table ``dump_files``.
+    """Read the ``.json`` and ``.jsonl`` files in and below a folder as rows like those of the table ``dump_files``.
 
     The theme is the file name up to its first dot, unless the file lies in a folder named ``theme_id=<theme>``. The
     time of the pull is the file's modification time.
+
+    JSON Lines files, and dumps of more than ``spark.cardloom.wholeDumpBytes``, are read by many tasks. Each comes as
+    several rows with small bodies, in the order of a column ``part``, which is null for a file that came whole.
     """
-    files = spark.read.format("binaryFile").options(pathGlobFilter="*.json", recursiveFileLookup=True).load(folder)
-    # A failed download often leaves a file of zero bytes. Spark lists such a file but gives no row for it.
-    paths = listed_files(files).select(F.replace(percent_decoded("uri"), F.lit(":///"), F.lit(":/")).alias("path"))
-    empty = paths.join(files.select("path"), "path", "left_anti")
+    limit = int(spark.conf.get(WHOLE_DUMP_SETTING, str(DEFAULT_WHOLE_DUMP_BYTES)))
+    files = file_listing(spark, folder, pathGlobFilter="*.{json,jsonl}", recursiveFileLookup=True)
     parent, stem = (F.regexp_extract("path", r"([^/]*)/([^/.]*)[^/]*\z", group) for group in (1, 2))
-    return files.unionByName(empty, allowMissingColumns=True).select(
+    identity = [
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.ifnull(theme_of_folder(parent), stem).alias("theme_id"),
         F.col("modificationTime").alias("fetched_at"),
-        or_empty(F.col("content").cast("string")).alias("body"),
-    )
+    ]
+    is_json, length = F.col("path").endswith(".json"), F.col("length")
+    is_large, has_lines = is_json & (length > limit), ~is_json & (length > 0)
+    whole = files.where(F.isnull(length) | is_json & (length <= limit))
+    whole = whole.select(*identity, or_empty(F.col("content").cast("string")).alias("body"))
+
+    def reader(pattern: str) -> DataFrameReader:
+        return spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+
+    large_files, line_files = files.agg(F.count_if(is_large), F.count_if(has_lines)).first()
+    if not large_files and not line_files:
+        return whole
+    split = staged(files.where(is_large | has_lines).select(*identity, file_key("path").alias("file"), "path", length))
+    parts = [json_line_parts(reader("*.jsonl"), folder)] if line_files else []
+    parts += [json_parts(reader("*.json"), folder, split.where(is_large), limit)] if large_files else []
+    in_parts = lookup(reduce(DataFrame.union, parts), split, ["file"], "inner").select(*_FILE, "body", "part")
+    return whole.unionByName(in_parts, allowMissingColumns=True)
+
+
+def whole_and_parts(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The distinct files that came whole, and the rows of those that came in parts, if any did."""
+    if "part" not in files.columns:
+        return files.dropDuplicates(["file_id"]), None
+    return files.where("part IS NULL").drop("part").dropDuplicates(["file_id"]), files.where("part IS NOT NULL")
 
 
 def without_byte_order_mark(body: Column) -> Column:
@@ -45,8 +79,35 @@ def parse_dump_files(files: DataFrame, market_field: str = "market") -> DataFram
     """Parse each distinct file. A ``good`` one gets its ``cards``; any other keeps its ``body`` for the quarantine.
 
     A file is good if it is exactly one JSON object whose ``data`` is an array of cards with only text in their
-    fields. Nothing is salvaged from one that is cut off. Spark's parser stops after the first value that it reads, so
-    the body is parsed in a list, followed by a seal. The seal is the body's own hash, which no body can supply itself.
+    fields. Nothing is salvaged from one that is cut off.
+
+    A good file that came in parts has its cards in several rows, each with the number of ``cards_before`` it. If any
+    part is damaged, the file is one bad row, whose body is the last such part.
+    """
+    whole, parts = whole_and_parts(files)
+    parsed = _parse_bodies(whole, market_field).withColumn("cards_before", F.lit(0).cast("long"))
+    return parsed if parts is None else parsed.unionByName(_judged_together(staged(_parse_bodies(parts, market_field))))
+
+
+def _judged_together(parts: DataFrame) -> DataFrame:
+    sizes = parts.withColumn("size", entry_count("cards.number")).drop("cards")
+    damaged = F.max_by("body", F.when(~F.col("good"), F.col("part")))
+    files = staged(
+        sizes.groupBy(*_FILE).agg(F.bool_and("good").alias("good"), damaged.alias("body"), F.sum("size").alias("size"))
+    )
+    has_cards = F.col("good") & (F.col("size") > 0)
+    filled = lookup(sizes.where("size > 0"), files.where(has_cards), ["file_id"], "left_semi")
+    counted = Groups.of(parts, "file_id").scan(filled, ["part"], through=running_sum("size"))
+    places = staged(counted.select("file_id", "part", (F.col("through") - F.col("size")).alias("cards_before")))
+    no_cards = F.when(F.col("good"), F.array().cast(parts.schema["cards"].dataType))
+    bare = files.where(~has_cards).drop("size").withColumns({"cards": no_cards, "cards_before": F.lit(0)})
+    return parts.join(places, ["file_id", "part"]).drop("part").unionByName(bare)
+
+
+def _parse_bodies(files: DataFrame, market_field: str) -> DataFrame:
+    """Spark's parser stops after the first value that it reads, so a body is parsed in a list, followed by a seal.
+
+    The seal is the body's own hash, which no body can supply itself.
     """
     body = F.col("body")
     seal = F.xxhash64(body)
@@ -59,16 +120,13 @@ def parse_dump_files(files: DataFrame, market_field: str = "market") -> DataFram
     cards = F.get("values", 0)["data"]
     intact = sealed & F.isnull("damaged") & F.is_valid_utf8(body) & F.forall(cards, _has_only_text)
     return (
-        files.dropDuplicates(["file_id"])
         # Spark would parse again for each later filter on a plain column; it cannot look through a generator.
-        .select("*", F.inline(F.array(envelope)))
+        files.select("*", F.inline(F.array(envelope)))
         .select(
             *files.columns, F.explode(F.array(F.when(intact, cards.cast(f"ARRAY<{schemas.DUMP_CARD}>")))).alias("cards")
         )
         .select(
-            "file_id",
-            "theme_id",
-            "fetched_at",
+            *(name for name in (*_FILE, "part") if name in files.columns),
             F.isnotnull("cards").alias("good"),
             "cards",
             F.when(F.isnull("cards"), F.make_valid_utf8(body)).alias("body"),
@@ -83,27 +141,31 @@ def _has_only_text(card: Column) -> Column:
 
 
 def bad_files(parsed: DataFrame) -> DataFrame:
-    return parsed.where("NOT good").select("file_id", "theme_id", "fetched_at", "body")
+    return parsed.where("NOT good").select(*_FILE, "body")
 
 
 def file_cards(parsed: DataFrame) -> DataFrame:
     """The cards of the good files, as rows like those of the table ``dump_cards`` plus ``file_id``."""
-    cards = parsed.select("file_id", "theme_id", F.posexplode("cards").alias("index", "card"))
-    return cards.select("file_id", "theme_id", one_based("index").alias("src_pos"), "card.*")
+    cards = parsed.select("*", F.posexplode("cards").alias("index", "card"))
+    return cards.select("file_id", "theme_id", _place_in_file().alias("src_pos"), "card.*")
 
 
 def file_contents(parsed: DataFrame) -> DataFrame:
     """Flat, unchanged card rows with ``status`` "ok", and one row for each "empty" or "bad" file."""
     has_card = F.isnotnull("index")
-    return parsed.select("file_id", "theme_id", "good", F.posexplode_outer("cards").alias("index", "card")).select(
+    return parsed.select("*", F.posexplode_outer("cards").alias("index", "card")).select(
         "file_id",
-        or_zero(one_based("index")).alias("src_pos"),
+        or_zero(_place_in_file()).alias("src_pos"),
         "theme_id",
         F.when(has_card, "ok").when(F.col("good"), "empty").otherwise("bad").alias("status"),
         *card_fields(F.col("card"), has_card),
     )
 
 
+def _place_in_file() -> Column:
+    return F.col("cards_before") + one_based("index")
+
+
 def card_fields(card: Column, is_present: Column) -> list[Column]:
     """A dump card's unchanged text as flat columns, with its ``price_keys`` joined by commas."""
     set_fields = {"set_id": "id", "set_name": "name", "series": "series", "release_date": "release_date"}
