@@ -15,7 +15,7 @@ from cardloom.functions.cards import number_key
 from cardloom.functions.products import SPECIAL_MARKERS, mentions
 from cardloom.functions.text import first_word, or_empty, or_null, or_zero, searchable
 from cardloom.operators.joins import crowded_keys, lookup, substring_join
-from cardloom.workspace import checkpointed, staged
+from cardloom.workspace import checkpointed, is_stored, staged
 
 MATCH_KEY = ["set_key", "number_key"]
 PRODUCT = ["set_name", "product_name", "number_raw"]
@@ -84,8 +84,9 @@ class ProductSearch:
     @classmethod
     def over(cls, products: DataFrame, choice: Column, keys: Sequence[str] = tuple(MATCH_KEY)) -> "ProductSearch":
         """``choice`` is a struct that orders the products and has the field ``product_name``."""
-        products = checkpointed(products.select(*keys, choice.alias("choice")))
-        return cls(products, list(keys), crowded_keys(products, keys))
+        choices = products.select(*keys, choice.alias("choice"))
+        choices = choices if is_stored(products) else checkpointed(choices)
+        return cls(choices, list(keys), crowded_keys(choices, keys))
 
     def search(self, cards: DataFrame) -> DataFrame:
         """Add ``candidates``, ``best`` and ``best_named`` to cards that have the keys and a ``name``."""

@@ -3,11 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardloom.operators import documents, orders
 from cardloom.operators.collectors import COLLECTION, missing_items
 from cardloom.operators.joins import lookup
 from cardloom.operators.matching import distinct_products, with_set_key
+from cardloom.operators.order_trials import OK, try_order_lines
+from cardloom.sources.drafts import replacing
 from cardloom.sources.script_reader import cards_from_lines
 from cardloom.sources.sinks import CRLF, write_lines, write_table, write_tables
 from cardloom.sources.theme_files import write_theme_files
@@ -33,30 +36,63 @@ def stored_products(vendor_products: DataFrame, set_aliases: DataFrame) -> DataF
 def write_order_lists(
     cards: DataFrame, order: Sequence[str], themes: DataFrame, products: DataFrame, set_codes: DataFrame, output: str
 ) -> DataFrame:
-    """Write the order files of ``themes`` and the reports on them, in place of earlier ones. Returns the lines."""
+    """Write the order files of ``themes`` and the reports on them, and return the lines.
+
+    They replace those of an earlier run as one result. So ``lists`` has no file of a theme that has left the input,
+    and a run that fails changes nothing.
+    """
+    spark = cards.sparkSession
     lines, themes = side_by_side(
-        cards.sparkSession,
+        spark,
         lambda: checkpointed(stored_order_lines(cards, order, products, set_codes)),
         lambda: staged(themes.select("theme_id").distinct()),
     )
-    side_by_side(
-        cards.sparkSession,
-        lambda: write_order_files(lines, order, themes, output),
-        lambda: write_order_reports(lines, themes, products, output),
-    )
+    with replacing(spark, output) as draft:
+        side_by_side(
+            spark,
+            lambda: write_order_files(lines, order, themes, draft),
+            lambda: write_order_reports(lines, themes, products, draft),
+        )
     return lines
 
 
+def verify_order_lists(
+    script_lines: DataFrame, vendor_products: DataFrame, set_aliases: DataFrame, set_codes: DataFrame, output: str
+) -> DataFrame:
+    """Write order lists with only the lines that will bring the right card. Returns every line with its ``status``.
+
+    Under ``output``, ``verified`` gets a file for each theme with cards, which may be empty. ``held_back`` gets the
+    other lines, and ``statuses`` each theme's number of lines per status. The three replace those of an earlier run
+    as one result.
+    """
+    spark, products = script_lines.sparkSession, stored_products(vendor_products, set_aliases)
+    lines = orders.order_lines(cards_from_lines(script_lines), products, set_codes)
+    lines = lines.select("theme_id", "order_no", "set_key", "name", "order_line")
+    tried = staged(try_order_lines(lines, products, set_codes))
+    statuses = staged(tried.groupBy("theme_id", "status").agg(F.count("*").alias("line_count")))
+    is_ok, themes = F.col("status") == OK, statuses.select("theme_id").distinct()
+    with replacing(spark, output) as draft:
+        side_by_side(
+            spark,
+            lambda: write_order_files(tried.where(is_ok), ["order_no"], themes, draft, "verified"),
+            lambda: write_table(tried.where(~is_ok), f"{draft}/held_back", ["theme_id", "order_no"]),
+            lambda: write_table(statuses, f"{draft}/statuses"),
+        )
+    return tried
+
+
 def stored_order_lines(cards: DataFrame, order: Sequence[str], products: DataFrame, set_codes: DataFrame) -> DataFrame:
     """Each card's order line, with its place in the theme's list and what the reports need."""
     lines = orders.order_lines(cards, products, set_codes)
     return lines.select("theme_id", *order, "set_id", "set_code", "has_code", "matched", "order_line")
 
 
-def write_order_files(lines: DataFrame, order: Sequence[str], themes: DataFrame, output: str) -> None:
-    """Write a file for each of ``themes`` to ``<output>/lists``, ready to paste into the vendor's form, or empty."""
-    rows = lines.unionByName(themes.select("theme_id"), allowMissingColumns=True)
-    write_theme_files(rows, "order_line", order, f"{output}/lists", ORDER_FILE, line_end=CRLF)
+def write_order_files(
+    lines: DataFrame, order: Sequence[str], themes: DataFrame, output: str, folder: str = "lists"
+) -> None:
+    """Write a file for each of ``themes`` to ``<output>/<folder>``, ready to paste into the vendor's form, or empty."""
+    bare = themes.join(lines.select("theme_id").distinct(), "theme_id", "left_anti")
+    write_theme_files(lines, "order_line", order, f"{output}/{folder}", ORDER_FILE, line_end=CRLF, without_lines=bare)
 
 
 def write_order_reports(lines: DataFrame, themes: DataFrame, products: DataFrame, output: str) -> None:

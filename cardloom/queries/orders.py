@@ -78,6 +78,13 @@ def build_order_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def verify_order_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order line as the vendor's form would read it, and whether it would bring the right card."""
+    tables, output = Tables(spark, data_dir), scratch_folder(spark, "orders")
+    tried = jobs.verify_order_lists(tables["checklist_lines"], *inputs.vendor_tables(tables), output)
+    return tried.select("theme_id", "order_no", "product_name", "set_code", "number_text", "offering_sets", "status")
+
+
 def unmatched_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines that have no vendor product, and why."""
     tables = Tables(spark, data_dir)

@@ -81,6 +81,26 @@ BUILD_ORDER_LISTS = f"""
 WITH {SCRIPT_MATCHES}
 SELECT theme_id, order_no, set_id, set_code, matched, order_line FROM matches"""
 
+VERIFY_ORDER_LISTS = rf"""
+WITH {SCRIPT_MATCHES},
+read AS (
+    SELECT theme_id, order_no, set_key, name, unnest(CASE WHEN regexp_matches(order_line[3:], ' \[[^][]*\] ') THEN
+               regexp_extract(order_line, '(?s)^1 (.*) \[([^][]*)\] (.*)$', ['product_name', 'set_code', 'number_text'])
+           END)
+    FROM matches),
+sold AS (
+    SELECT product_name, set_code, number_raw AS number_text, list(DISTINCT set_key) AS sets
+    FROM products JOIN set_codes ON lower(set_id) = set_key GROUP BY ALL)
+SELECT theme_id, order_no, product_name, set_code, number_text, coalesce(len(sets), 0) AS offering_sets,
+       CASE WHEN set_code IS NULL THEN 'malformed'
+            WHEN set_code NOT IN (SELECT set_code FROM set_codes WHERE set_code IS NOT NULL) THEN 'unknown_code'
+            WHEN offering_sets = 0 THEN 'not_sold'
+            WHEN offering_sets > 1 THEN 'ambiguous'
+            WHEN sets[1] IS DISTINCT FROM set_key THEN 'other_set'
+            WHEN NOT {contains_ignoring_case("product_name", first_word("name"))} THEN 'other_card'
+            ELSE 'ok' END AS status
+FROM read LEFT JOIN sold USING (product_name, set_code, number_text)"""
+
 UNMATCHED_CARDS = f"""
 WITH {SCRIPT_MATCHES}
 SELECT theme_id, order_no, set_id,

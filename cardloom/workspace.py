@@ -74,6 +74,11 @@ def staged(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def is_stored(rows: DataFrame) -> bool:
+    """Whether ``rows`` are a table or checkpoint as it is, so that storing them again would save nothing."""
+    return rows._jdf.queryExecution().analyzed().children().isEmpty()
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one uses the cores that another leaves idle.
 

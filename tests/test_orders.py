@@ -1,9 +1,12 @@
+import pytest
+
 from cardloom.operators.cards import project_cards
 from cardloom.operators.matching import distinct_products, match_products
-from cardloom.plans.orders import build_consolidated_order, build_order_lists
+from cardloom.plans import orders
+from cardloom.plans.orders import build_consolidated_order, build_order_lists, verify_order_lists
 from cardloom.queries.inputs import vendor_tables
 from cardloom.sources.tables import Tables
-from tests.support import day, dump, make_tables, raw_card, script, theme_text, tuples
+from tests.support import day, dump, make_tables, mounted, raw_card, script, theme_text, tuples
 
 ALIASES = [{"vendor_set_name": "Dunes", "set_id": "A1"}]
 
@@ -74,7 +77,7 @@ def test_a_greek_word_is_found_inside_a_longer_one(either_spark, tmp_path):
 
 def test_order_files_and_reports(spark, tmp_path):
     output = tmp_path / "out"
-    earlier = order_tables(spark, tmp_path / "earlier", bare=SCRIPT, t=f"{SCRIPT}\n{SCRIPT}")
+    earlier = order_tables(spark, tmp_path / "earlier", gone=SCRIPT, bare=SCRIPT, t=f"{SCRIPT}\n{SCRIPT}")
     build_order_lists(earlier["checklist_lines"], *vendor_tables(earlier), str(output))
     tables = order_tables(spark, tmp_path / "in", t=SCRIPT, bare="// no cards")
     build_order_lists(tables["checklist_lines"], *vendor_tables(tables), str(output))
@@ -85,6 +88,7 @@ def test_order_files_and_reports(spark, tmp_path):
     assert theme_text(output / "lists", "t") == "".join(f"{line}\r\n" for line in lines).encode()
     assert theme_text(output / "lists", "bare") == b""
     assert {file.name for file in output.glob("lists/*/*")} == {"order.txt"}
+    assert {folder.name for folder in (output / "lists").iterdir()} == {"theme_id=t", "theme_id=bare"}
 
     def report(name, *columns):
         return tuples(spark.read.parquet(str(output / name)), *columns)
@@ -98,9 +102,75 @@ def test_order_files_and_reports(spark, tmp_path):
     ]
 
 
+def test_a_run_that_fails_keeps_the_earlier_lists_and_reports(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("stopped")
+
+    def run(name: str, **scripts: str) -> None:
+        tables = order_tables(session, tmp_path / name, **scripts)
+        build_order_lists(tables["checklist_lines"], *vendor_tables(tables), f"{root}/out")
+
+    def stored() -> dict:
+        return {path: path.is_file() and path.read_bytes() for path in (tmp_path / "out").rglob("*")}
+
+    session, root = mounted(spark, tmp_path)
+    run("first", a=SCRIPT, b=SCRIPT)
+    before = stored()
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(orders, "write_order_reports", fail)
+        run("second", c=SCRIPT)
+    assert stored() == before
+
+    run("third", c=SCRIPT)
+    assert [folder.name for folder in (tmp_path / "out/lists").iterdir()] == ["theme_id=c"]
+    assert tuples(session.read.parquet(f"{root}/out/summary"), "theme_id") == [("c",)]
+
+
+def test_only_lines_that_bring_the_right_card_are_sent(spark, tmp_path):
+    def cards(set_id: str, *named: str) -> str:
+        lines = (f'{{ num: "{number}", name: "{name}" }},' for number, name in enumerate(named, 1))
+        return "\n".join([f'symbol: "../symbols/{set_id}.png",', *lines])
+
+    offers = {"a": ["Owl [Tin] Gold", "Ox", "Moth"], "b": ["Yak", "Ox", "Eel", "Fox"], "c": ["Owl"]}
+    scripts = {"t": cards("A", "OWL Baron", "Ox", "Elk", "Fox", "Bee"), "u": f"{cards('c', 'Owl')}\n{cards('d', 'Ox')}"}
+    tables = make_tables(
+        spark,
+        tmp_path / "in",
+        checklist_lines=[line for theme_id, text in (scripts | {"v": "//"}).items() for line in script(theme_id, text)],
+        vendor_products=[
+            product(name, str(number)) | {"set_name": spelling}
+            for set_id, names in offers.items()
+            for number, name in enumerate(names, 1)
+            for spelling in (set_id, set_id.upper())
+        ],
+        set_aliases=[{"vendor_set_name": set_id, "set_id": set_id} for set_id in offers],
+        set_codes=[{"set_id": set_id, "set_code": code} for set_id, code in zip("aABc", ["PX", "PX", "PX", "C]"])],
+    )
+    tried = verify_order_lists(tables["checklist_lines"], *vendor_tables(tables), str(tmp_path))
+
+    assert tuples(tried, "theme_id", "order_no", "product_name", "set_code", "offering_sets", "status") == [
+        ("t", 1, "Owl [Tin] Gold", "PX", 1, "ok"),
+        ("t", 2, "Ox", "PX", 2, "ambiguous"),
+        ("t", 3, "Moth", "PX", 1, "other_card"),
+        ("t", 4, "Fox", "PX", 1, "other_set"),
+        ("t", 5, "Bee", "PX", 0, "not_sold"),
+        ("u", 1, None, None, 0, "malformed"),
+        ("u", 2, "Ox", "??d", 0, "unknown_code"),
+    ]
+    assert {file.parent.name: file.read_bytes() for file in tmp_path.glob("verified/*/order.txt")} == {
+        "theme_id=t": b"1 Owl [Tin] Gold [PX] 1\r\n", "theme_id=u": b""
+    }
+    assert spark.read.parquet(str(tmp_path / "held_back")).count() == 6
+    assert tuples(spark.read.parquet(str(tmp_path / "statuses")))[-2:] == [("u", "malformed", 1), ("u", "unknown_code", 1)]
+
+    verify_order_lists(tables["checklist_lines"].where("theme_id = 'v'"), *vendor_tables(tables), str(tmp_path))
+    assert list((tmp_path / "verified").iterdir()) == []
+
+
 def test_a_hot_list_is_one_file_in_order(skewed_spark, awkward_dir, tmp_path):
-    tables = Tables(skewed_spark, awkward_dir)
-    lines = build_order_lists(tables["checklist_lines"], *vendor_tables(tables), str(tmp_path))
+    session, root = mounted(skewed_spark, tmp_path)
+    tables = Tables(session, awkward_dir)
+    lines = build_order_lists(tables["checklist_lines"], *vendor_tables(tables), root)
     expected = tuples(lines.where("theme_id = 'hot'"), "order_no", "order_line")
     assert len(expected) > 20
     assert theme_text(tmp_path / "lists", "hot") == "".join(f"{line}\r\n" for _, line in expected).encode()
