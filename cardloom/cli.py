@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardloom import queries
 from cardloom.operators.binders import COMMON_FORMATS, NINE_POCKETS
-from cardloom.plans import binders, catalog, checklists, ingest, kits, orders, predictions, publishing
+from cardloom.plans import binders, catalog, checklists, ingest, kits, orders, predictions, publishing, upkeep
 from cardloom.queries.inputs import today
 from cardloom.session import build_session
 from cardloom.sources.dumps import read_dump_folder
@@ -49,7 +49,7 @@ def _utc_time(text: str) -> datetime.datetime:
 
 
 _OPTIONS = {
-    "--dumps": {"metavar": "FOLDER", "help": "read <theme>.json files instead of the table dump_files"},
+    "--dumps": {"metavar": "FOLDER", "help": "read <theme>.json and .jsonl files instead of the table dump_files"},
     "--market-field": {"default": "market", "help": "the field of a dump card that holds its prices"},
     "--scripts": {"metavar": "FOLDER", "help": "read one script folder per theme instead of the table checklist_lines"},
     "--stored": {
@@ -156,6 +156,20 @@ JOBS = {
         ["--scripts"],
         lambda run: ingest.import_scripts(run.script_lines(), run.output),
     ),
+    "repair": Job(
+        "mend the icons, columns, order and repeated cards of stored checklists",
+        ["--stored"],
+        lambda run: upkeep.repair_stored_checklists(
+            run.stored[0], run.tables["catalog_cards"], run.tables.vocabulary(), run.output, run.stored[1]
+        ),
+    ),
+    "find-gaps": Job(
+        "work out what each theme collects, and list the catalog cards that it lacks",
+        [],
+        lambda run: upkeep.find_missing_theme_cards(
+            run.tables["dump_cards"], run.tables["catalog_cards"], run.tables["themes"], run.output
+        ),
+    ),
     "binders": Job(
         "lay out stored checklists in binder pages",
         ["--stored", "--pockets"],
@@ -166,6 +180,11 @@ JOBS = {
         ["--scripts", "--vendor-csv"],
         lambda run: orders.build_order_lists(run.script_lines(), *run.vendor_tables(), run.output),
     ),
+    "verify-orders": Job(
+        "write order lists without the lines that would be refused or bring another card",
+        ["--scripts", "--vendor-csv"],
+        lambda run: orders.verify_order_lists(run.script_lines(), *run.vendor_tables(), run.output),
+    ),
     "consolidated-order": Job(
         "write one order for all checklist scripts",
         ["--scripts", "--vendor-csv"],

@@ -1,5 +1,7 @@
 """Text and list helpers. Throughout the library, null text and null lists read as empty."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -83,6 +85,11 @@ def quotient(dividend: ColumnOrName, divisor: ColumnOrName | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor) if isinstance(divisor, int) else divisor)
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Apply ``use`` to a value. Inside a function over a list, Spark would else compute it again for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def names_where(**conditions: Column) -> Column:
     """List the names of the conditions that hold, in the order given."""
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))

@@ -59,7 +59,7 @@ def export_theme_dumps(records: DataFrame, themes: DataFrame, output: str) -> Da
     catalog = staged(current_records(records, "number", "name", "rarity", "artist", "card_set", "market"))
     fitting = fitting_themes(catalog.withColumn("set_id", F.col("card_set.id")), theme_rules(themes))
     selected = staged(lookup(fitting.select("theme_id", "card_id").distinct(), catalog, ["card_id"], "inner"))
-    ruled = themes.where(F.array_size("rules") > 0).select("theme_id")
+    ruled = themes.where(F.array_size("rules") > 0).select("theme_id").distinct()
     write_dumps(ruled, selected, output)
     return lookup(read_written_dumps(records.sparkSession, output), ruled, ["theme_id"], "left_semi")
 
