@@ -1,7 +1,7 @@
 """A corpus as a folder of bit-packed token files, on any file system that the session reaches.
 
 Each task packs one range of document ids into files of bounded size, whose bytes Spark's own writer and reader carry.
-So a lost executor does no harm, and the folder appears only once it is complete. Its table ``manifest`` lists the files.
+So a lost executor does no harm, and no file appears before all are complete. The table ``manifest`` lists them.
 """
 
 import io
@@ -35,12 +35,13 @@ def write_token_files(
     encoder: TextEncoder,
     files: int | None = None,
     block_ids: int = 2**16,
-    file_tokens: int = 2**23,
+    file_tokens: int = 2**21,
 ) -> None:
     """Write the tokens of ``doc_id`` and ``text`` in ascending order of id to a folder that is new or empty.
 
     An id takes as many bits as the vocabulary's largest. The documents are cut into ``files`` ranges, or as many as
     Spark chooses, and a range goes on in another file once it has ``file_tokens``. Names follow the order of the ids.
+    A task holds a few copies of one file, so executors with more memory can afford larger ones.
 
     A null or empty text is just the end id, and a very long one stays in one file. Every row is written, a repeated one
     as often as it occurs. Rows with equal ids are ordered by a hash of their text, and rows without id come last. Other
@@ -52,7 +53,8 @@ def write_token_files(
     prepare_workers(spark)
     rows = docs.select(*key_columns(), valid_text().alias("text"))
     ranged = rows.repartitionByRange(files, *KEY) if files else rows.repartitionByRange(*KEY)
-    packed = ranged.sortWithinPartitions(*KEY).mapInArrow(partial(_pack, encoder, block_ids, file_tokens), "file binary")
+    pack = partial(_pack, encoder, block_ids, file_tokens)
+    packed = ranged.sortWithinPartitions(*KEY).mapInArrow(pack, "file binary")
 
     with replacing(spark, folder) as draft:
         # Each row is one file. The text writer passes bytes on unchanged, and its line end is the file's last byte.
@@ -105,6 +107,7 @@ def _pack(
         write_token_file(stream, until_full(first), max(1, encoder.largest_id.bit_length()), block_ids)
         content = np.frombuffer(stream.getbuffer(), np.uint8)
         yield pa.record_batch({"file": binary_column(content, np.array([0, len(content) - 1]))})
+        pa.default_memory_pool().release_unused()
 
 
 def _file_name(part: str) -> str:

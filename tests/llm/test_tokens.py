@@ -18,7 +18,7 @@ from cardloom.llm.packing_plan import least_squares_patterns, non_negative_least
 from cardloom.llm.token_files import read_token_files, write_token_files
 from cardloom.llm.tokens import TextEncoder, WordCache, tokenizer_file
 from tests.llm.corpus import FRAGMENTS, ODD_TEXTS, documents, listed, prose
-from tests.support import tuples
+from tests.support import mounted, tuples
 
 
 @pytest.fixture(scope="module")
@@ -77,6 +77,17 @@ def test_an_id_that_is_too_wide_and_a_cut_off_file_are_refused():
         TokenFile(io.BytesIO(b"TOKBITS"))
 
 
+def test_full_files_are_closed_and_any_file_system_of_the_session_will_do(session, encoder, plain_ids, tmp_path):
+    own_session, root = mounted(session, tmp_path)
+    texts = [prose(random.Random(number), 20) for number in range(100)]
+    write_token_files(documents(own_session, enumerate(texts)), f"{root}/tokens", encoder, files=1, file_tokens=500)
+    assert sorted(file.name for file in tmp_path.glob("tokens/[!.]*")) == [
+        "manifest", *(f"tokens-00000000-00000{number}.bin" for number in range(4))
+    ]
+    stored = tuples(read_token_files(own_session, f"{root}/tokens"), "start", "ids")
+    assert [listed(ids) for _, ids in stored] == list(map(plain_ids, texts))
+
+
 def test_token_files_read_back_in_order_and_at_random(session, encoder, plain_ids, tmp_path):
     rng = random.Random(1)
     rows = [
