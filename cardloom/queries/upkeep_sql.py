@@ -16,7 +16,8 @@ kept_cards AS (
            row_number() OVER (PARTITION BY theme_id, set_pos ORDER BY min(card_pos)) AS new_pos
     FROM listed GROUP BY theme_id, set_pos, number, name),
 printings AS (
-    SELECT * FROM (SELECT theme_id, set_pos, card_pos, number, name, {numbered("variants", "seen", "place")} FROM listed)
+    SELECT *
+    FROM (SELECT theme_id, set_pos, card_pos, number, name, {numbered("variants", "seen", "place")} FROM listed)
     LEFT JOIN variant_dim ON lower(variant_key) = lower(seen)
     WHERE seen <> ''
     QUALIFY row_number() OVER (PARTITION BY theme_id, set_pos, number, name, lower(seen) ORDER BY card_pos, place) = 1),

@@ -83,12 +83,12 @@ class CsvFiles:
             known = self.splits.knowing(states.select(*SPLIT, "begins_open", "records_before"))
             return known.read(_assemble, "record_no long, text binary, is_whole boolean")
 
-        joined = F.array_join(F.sort_array(F.collect_list(F.struct("split", "text")))["text"].cast("array<string>"), "\n")
+        pieces = F.sort_array(F.collect_list(F.struct("split", "text")))["text"].cast("array<string>")
         crossing = (
             read(self.states.where("begins_open + ends_open > 0"))
             .where("NOT is_whole")
             .groupBy("file", "record_no")
-            .agg(_as_text(joined).alias("text"))
+            .agg(_as_text(F.array_join(pieces, "\n")).alias("text"))
         )
         whole = read(self.states).where("is_whole").select("file", "record_no", _as_text(F.col("text")).alias("text"))
         return whole.union(crossing).where("record_no > 0")
@@ -133,4 +133,5 @@ def _assemble(split: dict, batches: Iterator[pa.Array]) -> Iterator[dict]:
             record_no, waiting, lines = record_no + len(ends), [], lines[ends[-1] :]
         waiting.append(lines)
     if state[0]:
-        yield {"record_no": [record_no], "text": [b"\n".join(pa.concat_arrays(waiting).to_pylist())], "is_whole": [False]}
+        unfinished = b"\n".join(pa.concat_arrays(waiting).to_pylist())
+        yield {"record_no": [record_no], "text": [unfinished], "is_whole": [False]}

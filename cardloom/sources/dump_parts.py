@@ -42,7 +42,8 @@ def json_parts(reader: DataFrameReader, folder: str, files: DataFrame, above_byt
     # Hadoop skips longer pieces, which shows in the count of bytes.
     reader = reader.option("mapreduce.input.linerecordreader.line.maxlength", LONGEST_PART_BYTES)
     splits = Splits.of(reader.text(folder, lineSep="{").where(F.col("_metadata.file_size") > above_bytes))
-    fragments = staged(splits.knowing(_entry_states(splits)).read(_cut, "place long, opener string, text binary, size long"))
+    entered = splits.knowing(_entry_states(splits))
+    fragments = staged(entered.read(_cut, "place long, opener string, text binary, size long"))
 
     outline = _outline(fragments.drop("text"))
     uncut = staged(_uncut_files(outline, files))

@@ -141,7 +141,8 @@ def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSe
 def mounted(spark: SparkSession, folder: Path) -> tuple[SparkSession, str]:
     """A session, and a path to the folder that only Hadoop can open, and only with that session's settings."""
     table = uuid.uuid4().hex
-    return session_with(spark, {f"fs.viewfs.mounttable.{table}.link./mount": folder.as_uri()}), f"viewfs://{table}/mount"
+    session = session_with(spark, {f"fs.viewfs.mounttable.{table}.link./mount": folder.as_uri()})
+    return session, f"viewfs://{table}/mount"
 
 
 def theme_text(folder: Path, theme_id: str) -> bytes:

@@ -32,7 +32,8 @@ def splitting(spark, split_bytes: int, whole_bytes: int = 0):
 
 def test_parts_give_the_rows_and_the_profile_of_whole_files_in_any_layout(spark, tmp_path):
     rng = random.Random(0)
-    dump = {"log": [{"name": 1}, {"set": 2}], "data": [None, *cards(17), None], "page": {"a": {}, "b": [{}, {}]}, "": []}
+    dump = {"log": [{"name": 1}, {"set": 2}], "data": [None, *cards(17), None]}
+    dump |= {"page": {"a": {}, "b": [{}, {}]}, "": []}
     short = json.dumps({"data": cards(3), "z": [{}, {}]}, separators=(",", ":"))
     bodies = [
         json.dumps(dump, ensure_ascii=False, separators=(",", ":")),

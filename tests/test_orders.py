@@ -161,7 +161,8 @@ def test_only_lines_that_bring_the_right_card_are_sent(spark, tmp_path):
         "theme_id=t": b"1 Owl [Tin] Gold [PX] 1\r\n", "theme_id=u": b""
     }
     assert spark.read.parquet(str(tmp_path / "held_back")).count() == 6
-    assert tuples(spark.read.parquet(str(tmp_path / "statuses")))[-2:] == [("u", "malformed", 1), ("u", "unknown_code", 1)]
+    statuses = tuples(spark.read.parquet(str(tmp_path / "statuses")))
+    assert statuses[-2:] == [("u", "malformed", 1), ("u", "unknown_code", 1)]
 
     verify_order_lists(tables["checklist_lines"].where("theme_id = 'v'"), *vendor_tables(tables), str(tmp_path))
     assert list((tmp_path / "verified").iterdir()) == []

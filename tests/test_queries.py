@@ -62,7 +62,7 @@ def test_only_estimates_samples_and_models_lack_sql():
     }
 
 
-def test_no_plan_pairs_all_rows_and_python_only_writes_files_profiles_or_compares_tiles(
+def test_no_plan_pairs_all_rows_and_python_only_joins_lines_profiles_or_compares_tiles(
     spark, earlier_events, results, event_log_dir
 ):
     QUERIES["build_collector_kits"](spark, sample_dir("sf0.001"))
@@ -74,7 +74,7 @@ def test_no_plan_pairs_all_rows_and_python_only_writes_files_profiles_or_compare
         plan = start["physicalPlanDescription"]
         assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|InPandas", plan)
         for step in re.findall("(?:EvalPython|InArrow).*", plan):
-            assert re.search("_line#|slice#|_count_values|left_block#", step)
+            assert re.search("_line#|_count_values|left_block#", step)
         assert not sorts_in_one_task(start["sparkPlanInfo"])
 
 

@@ -80,7 +80,8 @@ def test_no_task_sees_a_whole_hot_theme_where_files_can_be_joined(store, monkeyp
     session, root = store
     joined, join = [], Files.join
     monkeypatch.setattr(Files, "join", lambda files, parts, target: joined.append(parts) or join(files, parts, target))
-    write_theme_files(session.range(999).selectExpr("'t' theme_id", "id", "hex(id) text"), "text", ["id"], root, "a.txt")
+    rows = session.range(999).selectExpr("'t' theme_id", "id", "hex(id) text")
+    write_theme_files(rows, "text", ["id"], root, "a.txt")
     assert len(joined[-1]) == 4
 
 
@@ -101,7 +102,8 @@ def test_scripts_on_a_mounted_path_can_be_edited_and_read_again(skewed_spark, aw
     lines = export_scripts(tables["checklist_sets"], tables["themes"], root, datetime.date(2026, 5, 25))
     written = theme_text(tmp_path / "scripts", "hot").decode()
     cards = [line.strip().removesuffix(",") for line in written.split("\n") if line.lstrip().startswith("{ num:")]
-    assert len(cards) > 20 and cards == [line for _, line in tuples(lines.where("theme_id = 'hot'"), "item_no", "card_line")]
+    assert len(cards) > 20
+    assert cards == [line for _, line in tuples(lines.where("theme_id = 'hot'"), "item_no", "card_line")]
 
     (tmp_path / "scripts/theme_id=hot/data.js").write_bytes(f"// By hand\n{written}".encode())
     assert read_theme_lines(session, f"{root}/scripts").where("line = '// By hand'").count() == 1

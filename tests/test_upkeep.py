@@ -37,7 +37,8 @@ def test_a_checklist_is_mended_and_mending_it_again_changes_nothing(spark, tmp_p
     )
 
     def repair(output: str, *options: str) -> tuple[list, list]:
-        run_job(spark, parse_arguments(["repair", "--data", tables.folder, "--output", str(tmp_path / output), *options]))
+        folders = ["--data", tables.folder, "--output", str(tmp_path / output)]
+        run_job(spark, parse_arguments(["repair", *folders, *options]))
         mended, report = (spark.read.parquet(str(tmp_path / output / "mended" / name)) for name in ("sets", "repairs"))
         assert mended.dtypes == tables["checklist_sets"].dtypes
         return [row.asDict(True) for row in mended.orderBy("set_pos").collect()], tuples(report, "set_name", "repair")
@@ -63,11 +64,12 @@ def test_a_checklist_is_mended_and_mending_it_again_changes_nothing(spark, tmp_p
 def test_a_theme_lacks_the_rest_of_what_it_holds_four_fifths_of(spark, tmp_path):
     owls = [raw_card(str(number), "Owl" if number else "Dark OWL", f"s{number}") for number in range(10)]
     dunes = [raw_card(str(number), f"Ox {number}", "D1", artist="Ana" if number else "Bo") for number in range(7)]
+    dumps = {"owls": owls[1:8], "few": owls[1:8] * 2, "dunes": dunes[:6], "all": dunes}
     tables = make_tables(
         spark,
         tmp_path / "in",
         catalog_cards=catalog(*owls, *dunes),
-        dump_cards=dump("owls", *owls[1:8]) + dump("few", *owls[1:8] * 2) + dump("dunes", *dunes[:6]) + dump("all", *dunes),
+        dump_cards=[row for theme_id, cards in dumps.items() for row in dump(theme_id, *cards)],
         themes=[{"theme_id": "owls", "manual_sets": [{"id": "S8", "cards": [{"num": "8"}]}]}],
     )
     missing = find_missing_theme_cards(tables["dump_cards"], tables["catalog_cards"], tables["themes"], str(tmp_path))

@@ -62,7 +62,9 @@ def test_each_file_goes_by_its_own_header_and_an_inch_mark_is_text(spark, tmp_pa
     (tmp_path / "b é.csv").write_text('Number_Raw,"a\nnote",pulled_at,"product_name",SET_NAME\n03,,2025-01-01,Ox,T\n')
     (tmp_path / "c.csv").write_text("product_name,set_name,number_raw\n")
     products = read_vendor_csv(*mounted(spark, tmp_path))
-    assert tuples(products, *PRODUCT_COLUMNS) == [("S", 'Owl 7""', "2"), ("S", 'Zibbet 6" Jumbo', "1"), ("T", "Ox", "03")]
+    assert tuples(products, *PRODUCT_COLUMNS) == [
+        ("S", 'Owl 7""', "2"), ("S", 'Zibbet 6" Jumbo', "1"), ("T", "Ox", "03")
+    ]
     assert [pulled_at == day(0) for *_, pulled_at in tuples(products)] == [False, False, True]
 
 
@@ -77,8 +79,8 @@ def test_any_run_of_quotes_commas_and_line_breaks_is_read_as_by_one_pass(spark,
     files = CsvFiles.at(session, str(tmp_path))
     session.conf.set("spark.sql.files.maxPartitionBytes", "100")
 
-    records = files.records().join(files.outlines(), "file").withColumn("row", F.transform(raw_fields("text"), unquoted))
-    assert tuples(records, "header", "record_no", "row") == [
+    records = files.records().withColumn("row", F.transform(raw_fields("text"), unquoted))
+    assert tuples(records.join(files.outlines(), "file"), "header", "record_no", "row") == [
         (str(number), record_no, row or [""])
         for number, text in enumerate(texts)
         for record_no, row in enumerate(csv.reader(io.StringIO(text)), 1)
