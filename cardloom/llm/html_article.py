@@ -1,36 +1,52 @@
 """Find the article in one parsed page, given which of its subtrees recur on the page's host.
 
-Recurrence cannot reveal what differs from page to page, such as reader comments, and says nothing on a host with few
-pages. So what the markup itself declares to be furniture is removed as well.
+What recurs goes wherever it stands. Recurrence cannot reveal what differs from page to page, such as reader comments,
+so what the markup plainly declares to be furniture goes too. Mere hints, such as a part of a class name or a row of
+links, help to find the article on a host whose template is unknown. They never remove anything from its midst.
 """
 
 import re
 from collections import Counter
 from collections.abc import Callable, Container, Iterator
 from functools import lru_cache
+from itertools import takewhile
 
 from cardloom.llm.html_tree import BREAK, HEADINGS, Element, Page
 
-# Tags, roles and words in class names or ids by which pages commonly mark what is not their article.
+# The tags and roles of what is not an article.
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form header menu nav noscript object select svg template video".split()
 )
+_FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split()
+)
+# A class or id declares furniture if it has one of these words, and otherwise only words for shapes and places.
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle adv advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer "
-    "gdpr header login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup "
-    "promo related replies reply search share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
-    "topbar widget".split()
+    "ad ads adsbygoogle adv advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
+    "consent cookie copyright disqus footer gdpr menu modal nav navbar newsletter notice pager pagination popup promo "
+    "related share sidebar signup sponsor sponsored subscribe".split()
+)
+_SHAPE_WORDS = frozenset(
+    "area article articles bar block bottom box buttons container form inline left links list main page post posts "
+    "reader right section site slot social thread top unit user widget wrap wrapper".split()
 )
+# Words that may as well name a topic.
+_HINT_WORDS = _FURNITURE_WORDS | frozenset(
+    "alert cookies dialog discussion foot header login masthead navigation replies reply search sharing side social "
+    "toolbar topbar widget".split()
+)
+_BYLINE_WORDS = frozenset("author byline date meta".split())
 _PROSE_TAGS = HEADINGS | frozenset(
     "article blockquote body caption dd dl dt figcaption figure html li main ol p pre section table tbody td tfoot th "
     "thead tr ul".split()
 )
 _LAYOUT_TAGS = frozenset("body center div form html section table tbody td tr".split())
+_PAGE_TAGS = ("html", "body")
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+[0-9]*|[A-Z]+")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_BYLINE = re.compile(r"by\s.{,80}(?<![.!?])", re.IGNORECASE | re.DOTALL)
 
 _MENU_LINK_SHARE = 0.7
 # The share of a page's remaining text that the element around the headline, or else a single child, has to hold.
@@ -41,29 +57,27 @@ def article_text(page: Page, template: Container[int] = (), recurring: Container
     """The blocks of the page's article, one per line.
 
     Subtrees whose digest is in ``template`` go wherever they stand. Those that are merely ``recurring`` go unless they
-    are set like the article's own paragraphs, because articles do share sentences.
+    are set like the article's own paragraphs, because articles do share sentences. On a page that has a template but
+    declares no article, the article is what the template leaves.
     """
-    prose_style = _prose_style(page) if recurring else None
-    wrappers, title_blocks = _around_headlines(page)
+    removed = _furniture(page, template, recurring)
+    suspects, sizes = _suspects(page, removed)
+    region = _declared_region(page.root, removed | suspects, sizes)
+    if region.tag != "article":
+        if not template:
+            region = _likely_region(region, removed | suspects, sizes)
+        removed.update(_suspects_around(region, removed, suspects, sizes))
+    return _text(page, region, removed)
 
-    def is_furniture(element: Element) -> bool:
-        if element in wrappers or element.tag in ("html", "body"):
-            return False
-        if element.is_block and element.digest in template:
-            return True
-        if element.is_block and element.digest in recurring and _is_insert(element, prose_style):
-            return True
-        # A heading's id is made from its own words.
-        if element in title_blocks or element.tag in HEADINGS:
-            return False
-        return element.tag in _FURNITURE_TAGS or _is_marked(element.attributes)
 
-    removed = set(filter(is_furniture, page.elements[:-1]))
-    for block in title_blocks:
-        removed.update(child for child in block.children if child.tag not in HEADINGS and child not in title_blocks)
-    sizes = _remove_link_lists(page, removed)
-    region = _main_region(page.root, removed, sizes)
+def page_text(page: Page) -> str:
+    """All text that nothing marks as furniture. It is the same for copies of an article amid other adverts."""
+    removed = _furniture(page, (), ())
+    suspects, sizes = _suspects(page, removed)
+    return _text(page, page.root, removed | suspects if sizes[page.root] else removed)
+
 
+def _text(page: Page, region: Element, removed: set[Element]) -> str:
     runs = page.runs[: region.stop]
     for element in _walk(region, removed.__contains__):
         for child in removed.intersection(element.children):
@@ -82,25 +96,69 @@ def _walk(top: Element, skip: Callable[[Element], bool] = lambda element: False)
             waiting += element.children[::-1]
 
 
+def _furniture(page: Page, template: Container[int], recurring: Container[int]) -> set[Element]:
+    """What recurs on the host or is declared to be furniture, unless it lies around the article."""
+    prose_style = _prose_style(page) if recurring else None
+    wrappers, title_blocks = _wrappers(page), _title_blocks(page)
+
+    def is_furniture(element: Element) -> bool:
+        if element.tag in _PAGE_TAGS or element in wrappers and _is_declared(element):
+            return False
+        if element.is_block and element.digest in template:
+            return True
+        if element in wrappers:
+            return False
+        if element.is_block and element.digest in recurring and _is_insert(element, prose_style):
+            return True
+        # A heading's id is made from its own words.
+        may_be_named = element.is_block and element.tag not in HEADINGS
+        by_tag = element.tag in _FURNITURE_TAGS and element not in title_blocks
+        return by_tag or _is_hidden(element.attributes) or may_be_named and _names_furniture(element.attributes)
+
+    bylines = (inner for block in title_blocks for inner in _walk(block) if _is_byline(page, inner, block))
+    return {*filter(is_furniture, page.elements), *bylines}
+
+
 @lru_cache(maxsize=4096)
 def _parsed(attributes: str) -> dict[str, str]:
     return {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attributes)}
 
 
 @lru_cache(maxsize=4096)
-def _is_marked(attributes: str) -> bool:
-    """Whether these attributes hide an element or name it as furniture."""
+def _names(attributes: str) -> list[set[str]]:
+    """The words of each class and of the id."""
     values = _parsed(attributes)
-    if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE_STYLE.search(values.get("style", "")):
-        return True
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    return not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
+    names = f"{values.get('class', '')} {values.get('id', '')}".split()
+    return [set(map(str.lower, _NAME_WORD.findall(name))) for name in names]
+
+
+@lru_cache(maxsize=4096)
+def _is_hidden(attributes: str) -> bool:
+    values = _parsed(attributes)
+    by_style = _INVISIBLE_STYLE.search(values.get("style", ""))
+    return "hidden" in values or values.get("aria-hidden") == "true" or by_style is not None
+
+
+@lru_cache(maxsize=4096)
+def _names_furniture(attributes: str) -> bool:
+    subjects = (words - _SHAPE_WORDS for words in _names(attributes))
+    by_name = any(subject and subject <= _FURNITURE_WORDS for subject in subjects)
+    return by_name or _parsed(attributes).get("role") in _FURNITURE_ROLES
+
+
+@lru_cache(maxsize=4096)
+def _mentions(attributes: str, some: frozenset[str]) -> bool:
+    return any(words & some for words in _names(attributes))
 
 
 def _is_main(element: Element) -> bool:
     return element.tag == "main" or _parsed(element.attributes).get("role") == "main"
 
 
+def _is_declared(element: Element) -> bool:
+    return element.tag == "article" or _is_main(element)
+
+
 def _style(element: Element) -> tuple[str, str]:
     return element.tag, _parsed(element.attributes).get("class", "")
 
@@ -121,60 +179,100 @@ def _is_insert(element: Element, prose_style: tuple[str, str]) -> bool:
     return sum(_style(inner) == prose_style for inner in _walk(element)) < 2
 
 
-def _around_headlines(page: Page) -> tuple[set[Element], set[Element]]:
-    """Elements that must not be taken for furniture by their names.
+def _wrappers(page: Page) -> set[Element]:
+    """The elements around the whole article, such as ``<form>`` or ``<div class="with-sidebar">``.
 
-    First those around the whole article, such as ``<div class="with-sidebar">``. Second an article's own header, of
-    which the headings stay.
+    They hold the main part, an article with the headline, or the headline and half of the text. Where the site keeps
+    the first level for its own name, the headline is of the second.
     """
-    headed, wrappers, title_blocks = set(), set(), set()
+
+    def is_aside(element: Element) -> bool:
+        return element.tag in ("aside", "footer", "nav") or _names_furniture(element.attributes)
+
+    headed, wrappers = {element for element in page.elements if element.tag == "h1"}, set()
+    if not any(element in headed for element in _walk(page.root, lambda element: element.tag == "header")):
+        headed.update(element for element in _walk(page.root, is_aside) if element.tag == "h2")
     for element in page.elements:
-        if element.tag == "h1" or not headed.isdisjoint(element.children):
+        if not headed.isdisjoint(element.children):
             headed.add(element)
-        declared = _is_main(element) or element.tag == "article" and element in headed
-        large = element in headed and element.tag not in ("h1", "header") and 2 * element.chars > page.root.chars
-        if declared or large or not wrappers.isdisjoint(element.children):
+        is_large = 2 * element.chars > page.root.chars and element.tag not in ("h1", "h2", "header")
+        around_headline = element in headed and (element.tag == "article" or is_large)
+        if around_headline or _is_main(element) or not wrappers.isdisjoint(element.children):
             wrappers.add(element)
-        if declared:
-            for inner in _walk(element, lambda inner: inner not in headed):
-                if inner not in wrappers and (inner.tag == "header" or "header" in _style(inner)[1]):
-                    title_blocks.update(_walk(inner, lambda part: part not in headed or part.tag in HEADINGS))
-    return wrappers, title_blocks
+    return wrappers
+
+
+def _title_blocks(page: Page) -> set[Element]:
+    """The headers that belong to an article and not to the site."""
+    headers = {element for element in page.elements if element.tag == "header"}
+    return headers and headers.difference(_walk(page.root, _is_declared))
+
+
+def _is_byline(page: Page, element: Element, header: Element) -> bool:
+    if element is header or element.tag in HEADINGS or not (element.is_block or element in header.children):
+        return False
+    is_worded_so = _BYLINE.fullmatch("".join(page.runs[element.start : element.stop]).strip()) is not None
+    return element.tag in ("address", "time") or _mentions(element.attributes, _BYLINE_WORDS) or is_worded_so
 
 
-def _remove_link_lists(page: Page, removed: set[Element]) -> dict[Element, int]:
-    """Add unmarked menus to ``removed``. Returns how much text outside links each element has left."""
-    sizes, link_chars, links = {}, {}, {}
+def _suspects(page: Page, removed: set[Element]) -> tuple[set[Element], dict[Element, int]]:
+    """The blocks that may be furniture by their names or links; and each element's text outside these and links."""
+    suspects, sizes, link_chars, links, wrappers = set(), {}, {}, {}, None
     for element in page.elements:
         size, linked, count = element.own_chars, 0, 0
         for child in element.children:
-            if child not in removed:
+            if child not in removed and child not in suspects:
                 size, linked, count = size + sizes[child], linked + link_chars[child], count + links[child]
         if element.tag == "a" and "href" in element.attributes.lower():
             size, linked, count = 0, size + linked, 1
         elif count > 1 and element.tag in ("div", "ul", "ol") and linked >= _MENU_LINK_SHARE * (size + linked):
-            removed.add(element)
+            suspects.add(element)
+        elif element.is_block and element not in removed and _mentions(element.attributes, _HINT_WORDS):
+            wrappers = _wrappers(page) if wrappers is None else wrappers
+            if element not in wrappers and element.tag not in ("article", *_PAGE_TAGS, *HEADINGS):
+                suspects.add(element)
         sizes[element], link_chars[element], links[element] = size, linked, count
-    return sizes
-
-
-def _main_region(root: Element, removed: set[Element], sizes: dict[Element, int]) -> Element:
-    """The declared article, or else the element around the headline, or else the one with most of the text."""
-
-    def inside(top: Element, tag: str) -> list[Element]:
-        return [element for element in _walk(top, removed.__contains__) if element.tag == tag and element.chars]
-
-    region = max(filter(_is_main, _walk(root, removed.__contains__)), key=sizes.get, default=root)
-    headlines = inside(region, "h1")
-    least = _HEADLINE_REGION_SHARE * sizes[region]
-    articles = inside(region, "article")
-    titled = [article for article in articles if inside(article, "h1")]
-    if articles := titled or [article for article in articles if sizes[article] >= least]:
-        return max(articles, key=sizes.get)
-
+    return suspects, sizes
+
+
+def _suspects_around(
+    region: Element, removed: set[Element], suspects: set[Element], sizes: dict[Element, int]
+) -> Iterator[Element]:
+    """The suspects before and after all else in a region. A section or list that goes on after prose is not one."""
+    if not sizes[region]:
+        return
+    outermost, continuing = [], set()
+    for element in _walk(region, lambda element: element in removed or element in suspects):
+        outermost += (child for child in element.children if child in suspects)
+        if element.own_chars:
+            outermost.append(element)
+        for before, child in zip(element.children, element.children[1:]):
+            if child.tag in ("section", "ul", "ol") and before.tag in _PROSE_TAGS and before not in suspects:
+                continuing.add(child)
+    outermost.sort(key=lambda element: element.start)
+    for from_one_end in (outermost, reversed(outermost)):
+        yield from takewhile(lambda element: element in suspects and element not in continuing, from_one_end)
+
+
+def _inside(top: Element, tag: str, skipped: set[Element]) -> list[Element]:
+    return [element for element in _walk(top, skipped.__contains__) if element.tag == tag and element.chars]
+
+
+def _declared_region(root: Element, skipped: set[Element], sizes: dict[Element, int]) -> Element:
+    """The page's article, or else its main part, or else all of it."""
+    region = max(filter(_is_main, _walk(root, skipped.__contains__)), key=sizes.get, default=root)
+    articles = _inside(region, "article", skipped)
+    titled = [article for article in articles if _inside(article, "h1", skipped)]
+    large = (article for article in articles if sizes[article] >= _HEADLINE_REGION_SHARE * sizes[region])
+    return max(titled or large, key=sizes.get, default=region)
+
+
+def _likely_region(region: Element, skipped: set[Element], sizes: dict[Element, int]) -> Element:
+    """The element around the headline, or else the one with most of the text."""
+    headlines, least = _inside(region, "h1", skipped), _HEADLINE_REGION_SHARE * sizes[region]
     headline = headlines[0] if len(headlines) == 1 else None
     while True:
-        children = [child for child in region.children if child not in removed and sizes[child]]
+        children = [child for child in region.children if child not in skipped and sizes[child]]
         inner = max(children, key=sizes.get, default=None)
         if headline:
             inner = next((child for child in children if child.start <= headline.start < child.stop), None)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.llm.documents import KEY, doc_number, updated_rows, valid_text, with_findings
-from cardloom.llm.html_article import article_text
+from cardloom.llm.html_article import article_text, page_text
 from cardloom.llm.html_tree import Page
 from cardloom.llm.scratch import Scratch
 from cardloom.operators.joins import lookup
@@ -22,11 +22,12 @@ def extract_main_text(pages: DataFrame, min_pages: int = 4, template_share: floa
 
     Character references are decoded, and white space within a block becomes one space. A subtree recurs if it is on
     ``min_pages`` pages of a host, and belongs to the template if these are also ``template_share`` of all its pages.
-    Pages with the same article count as one, so that copies do not erase each other. ``html_article`` says what is
-    removed.
+    Pages that differ only in their furniture count as one, so that copies do not erase each other. ``html_article``
+    says what is removed.
 
     Null or empty HTML gives an empty text, and broken markup is read as far as it goes. A page without a host has no
     template. Every row stays, whether its id is null or repeated. A column that is already named ``text`` is replaced.
+    A very long page is read whole, and an empty table stays empty.
     """
     prepare_workers(pages.sparkSession)
     key = [doc_number("page_id"), F.xxhash64("url", "html").alias("text_hash")]
@@ -65,7 +66,7 @@ def _recurring_subtrees(outlines: DataFrame, min_pages: int, template_share: flo
 def _outlines(markups: pa.Array) -> pa.Array:
     articles, subtrees = [], []
     for page in map(Page, markups.to_pylist()):
-        articles.append(xxhash.xxh3_64_intdigest(article_text(page).encode()) >> 1)
+        articles.append(xxhash.xxh3_64_intdigest(page_text(page).encode()) >> 1)
         subtrees.append(list({element.digest for element in page.elements[:-1] if element.is_block and element.chars}))
     columns = [pa.array(articles, pa.int64()), pa.array(subtrees, pa.list_(pa.int64()))]
     return pa.StructArray.from_arrays(columns, ["article", "subtrees"])

@@ -1,10 +1,12 @@
 """All pages here are made up."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from cardloom.llm import queries
 from cardloom.llm.html_article import article_text
 from cardloom.llm.html_extraction import extract_main_text
 from cardloom.llm.html_tree import Page
@@ -47,6 +49,26 @@ MENU = '<div><a href="/">Home</a> | <a href="/a">About</a></div>'
             f"<article><h1>Title</h1><h2 id=social-life>Social life</h2><p>{BODY}</article>",
             ["Title", "Social life", BODY],
         ),
+        (f"{MENU}<article class='post category-social'><h2>Title</h2><p>{BODY}</article>", ["Title", BODY]),
+        (f"<form><header><h1>Site</h1></header>{MENU}<h2>Title</h2><p>{BODY}</p></form>", ["Title", BODY]),
+        (f"<div class=search-result><p>{BODY}</div><div id=comments><h2>Comments</h2><p>{BODY * 3}</div>", [BODY]),
+        *(
+            (
+                f"{MENU}<{tag}><h1>Title</h1><p>Use <span class=search-term>binary</span> trees. {BODY}</p>"
+                f"<section id=side-effects>None.</section><pre>x <span class=comment># one</span></pre>"
+                f"<ul><li><a href=/1>First source</a><li><a href=/2>Second source</a></ul><p>More.</p>"
+                f"<section id=related-work>Little.</section><div class=share-buttons>Share</div></{tag}>{MENU}",
+                [
+                    "Title", f"Use binary trees. {BODY}", "None.", "x # one", "First source", "Second source", "More.",
+                    "Little.",
+                ],
+            )
+            for tag in ("article", "div")
+        ),
+        (
+            f"<article><header><h2>Title</h2><time>May 1</time><p>By night it snows.</p></header><p>{BODY}</article>",
+            ["Title", "By night it snows.", BODY],
+        ),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
     ids=lambda value: str(value)[:20],
@@ -79,3 +101,23 @@ def test_what_recurs_on_a_host_goes_but_copies_and_shared_sentences_stay(session
     ]
     assert found.first().template == "own"
     assert extract_main_text(pages.limit(0)).isEmpty()
+
+
+def test_the_counts_per_host_alone_remove_templates_that_nothing_marks(session, tmp_path):
+    rng, pages = random.Random(2), []
+    # One host's template is an ordinary part of a few pages of the next.
+    frames = [[prose(rng, size) for size in (300, 5, 40)] for _ in range(3)]
+    for host, (top, middle, bottom) in enumerate(frames):
+        for number in range(10):
+            own = [prose(rng, 30_000 if number == 9 else 60), prose(rng, 4), *frames[host - 1][1:2] * (number < 3)]
+            pages.append((host, [top, own[0], *[middle] * (number < 7), *own[1:], bottom]))
+    rows = [
+        (number, f"https://{host}.example/", "".join(f"<div><p>{block}</p></div>" for block in blocks))
+        for number, (host, blocks) in enumerate(pages)
+    ]
+    session.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+
+    counts = Counter((host, block) for host, blocks in pages for block in blocks)
+    texts = ["\n".join(block for block in blocks if counts[host, block] < 7) for host, blocks in pages]
+    found = queries.html_extraction(session, str(tmp_path))
+    assert tuples(found) == [(*row[:2], text, len(text)) for row, text in zip(rows, texts)]
