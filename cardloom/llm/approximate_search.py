@@ -47,21 +47,21 @@ def approximate_top_k(
     the slots, and the most selective hashing that finds ``target_recall`` of them within ``max_probes`` buckets per
     table. A task holds about ``shard_components`` numbers of the index.
 
-    Ties go to the smaller id. A query whose buckets hold fewer than ``k`` candidates is answered exactly. Only non-zero
-    rows that ``usable_vectors`` keeps take part, a repeated one once, and only those of the dimension that most
-    vectors have. An empty table gives no rows.
+    Ties go to the smaller id. Only non-zero rows that ``usable_vectors`` keeps take part, a repeated one once. Vectors
+    may have any lengths: each query is answered among those of its own. The commonest length is hashed. Queries of
+    other lengths, and those whose buckets hold fewer than ``k`` candidates, are answered exactly. An empty table gives
+    no rows.
     """
     prepare_workers(vectors.sparkSession)
-    vectors = staged(usable_vectors(vectors, zeros=False))
-    dimension, n_vectors = common_dimension(vectors)
-    fits = F.size("embedding") == dimension
-    vectors, queries = vectors.where(fits), staged(usable_vectors(queries, zeros=False).where(fits))
+    all_vectors, all_queries = (staged(usable_vectors(rows, zeros=False)) for rows in (vectors, queries))
+    dimension, n_vectors = common_dimension(all_vectors)
+    vectors, queries = (rows.where(F.size("embedding") == dimension) for rows in (all_vectors, all_queries))
 
-    def exactly(some: DataFrame, count: int) -> DataFrame:
-        return search_in_blocks(vectors, n_vectors, some, count, dimension, k, shard_components)
+    def exactly(some: DataFrame) -> DataFrame:
+        return search_in_blocks(all_vectors, some, k, shard_components)
 
     sample = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(tuning_queries)
-    radius, asked, neighbors = _tuning_pairs(vectors, sample, exactly(sample, tuning_queries), dimension)
+    radius, asked, neighbors = _tuning_pairs(vectors, sample, exactly(sample), dimension)
     hashes = int(np.log1p(n_vectors / _BUCKET_VECTORS) / np.log(_SPLIT_PER_HASH))
     hashing, probes = tune(asked, neighbors, tables, hashes, max_probes, target_recall)
 
@@ -71,9 +71,8 @@ def approximate_top_k(
     found = best.select("query_id", F.posexplode("best")).select(
         "query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", (0 - F.col("col.distance")).alias("score")
     )
-    starved = queries.join(best.select(F.col("query_id").alias("vec_id")), "vec_id", "left_anti")
-    n_starved = starved.count()
-    return found.unionByName(exactly(starved, n_starved)) if n_starved else found
+    rest = staged(all_queries.join(best.select(F.col("query_id").alias("vec_id")), "vec_id", "left_anti"))
+    return found if rest.isEmpty() else found.unionByName(exactly(rest))
 
 
 def tune(

@@ -75,8 +75,7 @@ def exact_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest integer inner products of every 50th embedding, with components in steps of 1/256."""
     in_steps = F.transform("embedding", lambda component: _rounded_down(256 * component.cast("double")))
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", in_steps.alias("embedding"))
-    found = exact_top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
-    return found.withColumn("score", F.col("score").try_cast("long"))
+    return exact_top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5, whole_numbers=True)
 
 
 def packing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +145,7 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def byte_pair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of every document's byte-level tokens, and digests of their ids and of the text that they decode to."""
+    """The number of every document's byte-level tokens, and digests of their ids and of their decoded text."""
     vocabulary = tokenizer_file("byte_bpe_50k.json")
     decoded = decode_byte_pairs(encode_byte_pairs(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
     return decoded.select(

@@ -38,6 +38,16 @@ def inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     return np.einsum("ij,j->i", vectors, query)
 
 
+def whole_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """The same for whole numbers, as longs. Doubles would round a sum beyond 2**53."""
+    if (np.abs(vectors) @ np.abs(query) >= 2.0**63 * (1 - 1e-9)).any():
+        exact = [sum(int(one) * int(other) for one, other in zip(vector, query)) for vector in vectors]
+        if not all(-(2**63) <= product < 2**63 for product in exact):
+            raise OverflowError("an inner product does not fit into 64 bits")
+        return np.array(exact, np.int64)
+    return inner_products(*(np.fmod(numbers, 2.0**63).astype(np.int64) for numbers in (vectors, query)))
+
+
 def best_of(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` highest scores in order, with their ids. Ties go to the smaller id."""
     if len(scores) > k:

@@ -4,8 +4,9 @@ from pyspark.sql import functions as F
 
 from cardloom.llm.approximate_search import approximate_top_k, tune
 from cardloom.llm.exact_search import ApproximationFile, exact_top_k
+from cardloom.llm.queries import exact_search
 from cardloom.llm.stable_hashing import perturbations
-from cardloom.llm.vectors import recall
+from cardloom.llm.vectors import recall, whole_products
 from tests.support import tuples
 
 UNUSABLE = [None, [], [1.0], *([*[1.0] * 7, odd] for odd in (None, float("nan"), float("inf"), float("-inf")))]
@@ -73,6 +74,23 @@ def test_few_candidates_are_all_returned_and_none_give_no_rows(session, vectors,
     assert search(rows.limit(0), rows, 20).isEmpty()
 
 
+@pytest.mark.parametrize("search", [exact_top_k, approximate_top_k])
+def test_each_length_is_searched_on_its_own(session, search):
+    vectors = [[1.0, 2.0], [3.0, 1.0], [0.0, 1.0], [1.0, 1.0, 1.0], [2.0, 0.0, 1.0], [7.0]]
+    rows = session.createDataFrame(enumerate(vectors), "vec_id long, embedding array<double>")
+    assert tuples(search(rows, rows, 1).drop("rank")) == [(0, 1, 5), (1, 0, 5), (2, 0, 2), (3, 4, 3), (4, 3, 3)]
+
+
+def test_whole_scores_stay_exact_beyond_the_range_of_a_double_and_never_overflow_silently(session, tmp_path):
+    vectors = enumerate([[1e6, 1 / 256], [1e6, 1 / 256], [1e6, 2 / 256]])
+    rows, large = session.createDataFrame(vectors, "vec_id long, embedding array<float>"), 256_000_000**2
+    rows.write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert tuples(exact_search(session, str(tmp_path))) == [(0, 1, 2, large + 2), (0, 2, 1, large + 1)]
+    assert whole_products(np.array([[2.0**70, -(2.0**70), 3]]), np.ones(3)).tolist() == [3]
+    with pytest.raises(OverflowError):
+        whole_products(np.array([[2.0**32]]), np.array([2.0**31]))
+
+
 def test_probes_cross_the_nearest_borders_first_and_reach_every_adjacent_bucket_once():
     moves = perturbations(3, 100).tolist()
     assert moves[:4] == [[0, 0, 0], [1, 0, 0], [0, 1, 0], [1, 1, 0]]
