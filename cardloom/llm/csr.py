@@ -18,7 +18,7 @@ class Csr:
 
     @classmethod
     def of_spans(cls, offsets: np.ndarray) -> "Csr":
-        """The incidence of consecutive spans and what they cover: row ``i`` has ones from ``offsets[i]`` to the next."""
+        """The incidence of consecutive spans and what they cover: each row has ones from its offset to the next."""
         width = int(offsets[-1])
         return cls(offsets, np.arange(width), np.ones(width, np.int32), width)
 
@@ -40,7 +40,7 @@ class Csr:
     def __matmul__(self, other: "Csr") -> "Csr":
         """Make each row of the product as the sum of the rows of ``other`` that its own values select and scale.
 
-        As in Gustavson, "Two Fast Algorithms for Sparse Matrices" (1978), the terms are added up in a dense accumulator.
+        As in Gustavson, "Two Fast Algorithms for Sparse Matrices" (1978), terms are added up in a dense accumulator.
         All rows do so at once, each in an accumulator that reaches only from its first column to its last.
         """
         if self.width != other.height:

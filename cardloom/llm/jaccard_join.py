@@ -41,7 +41,8 @@ def jaccard_components(
 
     A text shorter than a shingle is one shingle. A null text, or one without words, links with nothing. Rows that are
     equal in id and text are one document and give one row. Rows without id come last, and texts under one id are
-    ordered by their hash. Other columns are ignored.
+    ordered by their hash. Other columns are ignored. A very long text is shingled whole and takes more room in its
+    block. An empty table gives no rows.
     """
     prepare_workers(docs.sparkSession)
     ratio = Fraction(str(threshold))
@@ -76,7 +77,11 @@ def jaccard_components(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep the first row of each component of ``jaccard_components``, with all its columns."""
+    """Keep the first row of each component of ``jaccard_components``, with all its columns.
+
+    Null texts and those without words all stay, except that rows equal in id and text become one. Very long texts are
+    compared whole, and an empty table stays empty.
+    """
     components = jaccard_components(docs, shingle_words, threshold)
     later = components.where("NOT is_first").select(doc_number(), "text_hash", "is_first")
     return updated_rows(with_findings(docs, later).where(F.isnull("is_first")).dropDuplicates(KEY))

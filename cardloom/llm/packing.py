@@ -36,7 +36,7 @@ def pack_documents(
 
     A null or empty text is just the end id. Every row is packed, whether its id is null or repeated. Which of several
     equally long pieces takes which place follows the order of the input. Other columns are ignored, and no rows give
-    no pieces.
+    no pieces. A very long text becomes many full windows and a rest.
     """
     prepare_workers(docs.sparkSession)
     stored_as = np.min_scalar_type(encoder.largest_id)
@@ -60,7 +60,8 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
     """One row per sequence: ``sequence_id``, its pieces' ``doc_ids`` and ``lengths``, ``n_tokens`` and ``ids``.
 
-    ``ids`` is padded to the window, unless the sequence's own length is a power of two.
+    ``ids`` is padded to the window, unless the sequence's own length is a power of two. A null ``doc_id`` is listed as
+    null, other columns are ignored, and no pieces give no sequences.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"), F.sum("length").alias("n_tokens"))

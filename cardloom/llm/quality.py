@@ -48,7 +48,8 @@ def score_quality(docs: DataFrame, model: RuleEnsemble, threshold: float = 0.3)
     """Add ``score``, the probability that ``text`` is good, and ``predicted``: 1 from ``threshold`` on, else 0.
 
     Nothing is shuffled. Every row is scored from its whole text alone, so equal texts score alike, and a null text
-    scores as the empty one. Columns that already have these two names are replaced.
+    scores as the empty one. Columns that already have these two names are replaced. A very long text is measured whole,
+    and an empty table stays empty.
     """
     prepare_workers(docs.sparkSession)
     measured = docs.withColumn("score", text_statistics(valid_text()))

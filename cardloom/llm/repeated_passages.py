@@ -42,7 +42,8 @@ def remove_repeats(
     the remaining bytes; columns that already have these names are replaced. With ``whole_characters``, runs are widened
     so that ``kept`` is valid text. A task sorts at most ``anchor_bytes`` of one anchor.
 
-    Every row stays, and a null text is empty. Ids may be null or repeated, and a repeated row repeats its text.
+    Every row stays, and a null text is empty. Ids may be null or repeated, and a repeated row repeats its text. A very
+    long text is cut into pieces like any other, and an empty table stays empty.
     """
     prepare_workers(docs.sparkSession)
     texts = docs.select(

@@ -32,7 +32,7 @@ def encode_pieces(docs: DataFrame, model_file: str | Path, chunk_chars: int = 2*
     score; of several such paths, another may be chosen. ``is_lossless`` says whether they decode to the text.
 
     A null or empty text has no ids. Every row stays, repeated or not, with its other columns. Columns that already
-    have these two names are replaced.
+    have these two names are replaced, and an empty table stays empty.
     """
     prepare_workers(docs.sparkSession)
     definition = Path(model_file).read_bytes()

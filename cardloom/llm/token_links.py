@@ -34,7 +34,7 @@ _BYTES_PER_ENCODING, _CACHED_WORDS = 2**21, 200_000
 
 @dataclass(frozen=True)
 class Tokens:
-    """The tokens of consecutive texts. Texts begin at the ``offsets`` in ``ids``, and tokens at the ``byte_offsets``."""
+    """The tokens of some texts. Texts begin at the ``offsets`` in ``ids``, and tokens at the ``byte_offsets``."""
 
     ids: np.ndarray
     offsets: np.ndarray

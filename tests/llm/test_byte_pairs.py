@@ -96,8 +96,8 @@ def test_spaces_before_an_added_token_or_the_next_text_stay_one_word(vocabulary)
 
 def test_odd_long_and_repeated_rows_make_the_round_trip(session, vocabulary, library):
     rng = random.Random(1)
-    rows = [*enumerate([*ODD_TEXTS, prose(rng, 30_000), "a" * 50_001, "-" * 20_000, prose(rng, 5_000).replace(" ", "")])]
-    rows += [(50, "twice")] * 2
+    long_texts = [prose(rng, 30_000), "a" * 50_001, "-" * 20_000, prose(rng, 5_000).replace(" ", "")]
+    rows = [*enumerate(ODD_TEXTS + long_texts), *[(50, "twice")] * 2]
     encoded = encode_byte_pairs(documents(session, rows), vocabulary)
     assert encoded.columns == documents(session, []).columns
     found = tuples(decode_byte_pairs(encoded.drop("text"), vocabulary), "doc_id", "ids", "text", "a.b")
@@ -114,10 +114,11 @@ def test_added_tokens_can_be_plain_text(session, vocabulary):
 
 def test_any_ids_decode_as_in_the_library(session, vocabulary, library):
     rng = random.Random(2)
-    rows = [[rng.choice([rng.randrange(256), rng.randrange(50_250, 50_260)]) for _ in range(size)] for size in range(80)]
+    rows = [rng.choices([*range(256), *range(50_240, 50_270)], k=size) for size in range(80)]
     stored = [*enumerate(np.array(ids, "<u4").tobytes() for ids in rows), (len(rows), None)]
     decoded = decode_byte_pairs(session.createDataFrame(stored, "doc_id long, ids binary"), vocabulary)
-    assert tuples(decoded, "doc_id", "text") == [*enumerate(library.decode_batch([*rows, []], skip_special_tokens=False))]
+    texts = library.decode_batch([*rows, []], skip_special_tokens=False)
+    assert tuples(decoded, "doc_id", "text") == list(enumerate(texts))
 
 
 def test_the_query_digests_the_ids_of_the_library(session, library, tmp_path):
