@@ -6,7 +6,7 @@ lost executor never sets the run back by more than one stage.
 
 A null or empty text is the quality stage's to judge, and later stages let it pass. Null ids pass too. Rows that are
 equal in id and text become one at the near-duplicate stage. Other columns are carried along untouched, whatever their
-names, and no documents give no pieces.
+names. Very long texts go through every stage whole, and no documents give no pieces.
 """
 
 from collections.abc import Callable
