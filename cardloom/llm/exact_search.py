@@ -21,12 +21,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.llm.scratch import Scratch
-from cardloom.llm.vectors import best_of, inner_products, matrix_of, ranked, usable_vectors, whole_products
+from cardloom.llm.vectors import (
+    best_of,
+    inner_products,
+    matrix_of,
+    query_blocks,
+    ranked,
+    usable_vectors,
+    whole_products,
+)
 from cardloom.operators.joins import lookup
 from cardloom.operators.scans import shuffle_tasks, top_rows
 from cardloom.workspace import prepare_workers, staged
 
 _CELLS = 64
+_SHARD_COMPONENTS = 2**19
 _QUERIES_PER_SCAN = 64
 # A block of queries is this many times as large as a shard.
 _SHARDS_PER_BLOCK = 8
@@ -36,7 +45,11 @@ _SHARD = ["dimension", "shard"]
 
 
 def exact_top_k(
-    vectors: DataFrame, queries: DataFrame, k: int, block_components: int = 2**19, whole_numbers: bool = False
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int,
+    block_components: int = _SHARD_COMPONENTS,
+    whole_numbers: bool = False,
 ) -> DataFrame:
     """For each query, the ``k`` vectors with another id that have the largest inner products with it.
 
@@ -55,19 +68,17 @@ def exact_top_k(
 
 
 def search_in_blocks(
-    vectors: DataFrame, queries: DataFrame, k: int, components: int, whole_numbers: bool = False
+    vectors: DataFrame, queries: DataFrame, k: int, components: int = _SHARD_COMPONENTS, whole_numbers: bool = False
 ) -> DataFrame:
     """``exact_top_k`` for rows that have been cleaned."""
-    queries = queries.select(F.col("vec_id").alias("query_id"), "embedding")
-    blocks = (queries.agg(F.sum(F.size("embedding"))).first()[0] or 0) // (_SHARDS_PER_BLOCK * components) + 1
     with Scratch(vectors.sparkSession) as scratch:
         files = scratch.table(_approximation_files(vectors, components))
-        block = F.pmod(F.xxhash64("query_id"), F.lit(blocks))
-        visits = reduce(DataFrame.union, (_visits(files, queries.where(block == n), k, scratch) for n in range(blocks)))
+        blocks = query_blocks(queries, _SHARDS_PER_BLOCK * components)
+        visits = reduce(DataFrame.union, [_visits(files, block, k, scratch) for block in blocks])
         # The queries that a shard with long vectors or many copies attracts come to it in parties of bounded size.
         parties = visits.groupBy(*_SHARD).agg(F.ceil(F.sum("dimension") / components).alias("parties"))
         asked = (
-            lookup(visits.join(queries, "query_id"), parties, _SHARD)
+            lookup(visits.join(queries.toDF("query_id", "embedding"), "query_id"), parties, _SHARD)
             .groupBy(*_SHARD, F.pmod(F.xxhash64("query_id"), "parties").alias("party"))
             .agg(F.collect_list(F.struct("query_id", "embedding", "assured")).alias("queries"))
         )
@@ -155,12 +166,10 @@ def _approximation_files(vectors: DataFrame, components: int) -> DataFrame:
     )
 
 
-def _visits(files: DataFrame, queries: DataFrame, k: int, scratch: Scratch) -> DataFrame:
+def _visits(files: DataFrame, block: Broadcast, k: int, scratch: Scratch) -> DataFrame:
     """The shards that each query of one block has to visit, and the kth score that it is ``assured`` of."""
-    block = files.sparkSession.sparkContext.broadcast(queries.toArrow())
     schema = "query_id long, dimension int, shard long, at_least array<double>, at_most double"
     bounds = scratch.table(files.drop("exact").mapInArrow(partial(_scan_cells, block, k), schema))
-    block.destroy()
     promises = top_rows(bounds.select("query_id", F.explode("at_least")), ["query_id"], [F.desc("col")], k, "rank")
     assured = promises.where(F.col("rank") == k).select("query_id", F.col("col").alias("assured"))
     hopeful = bounds.join(assured, "query_id").where("at_most >= assured")

@@ -1,7 +1,10 @@
 """What the vector searches share: which rows take part, how a score is computed, and how results are ranked."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +32,16 @@ def common_dimension(vectors: DataFrame) -> tuple[int, int]:
     return tuple(sizes.orderBy(F.desc("count"), "dimension").first() or (1, 0))
 
 
+def query_blocks(queries: DataFrame, components: int) -> Iterator[Broadcast]:
+    """Broadcast the queries as Arrow tables of about ``components`` numbers, each only until the next is asked for."""
+    blocks = (queries.agg(F.sum(F.size("embedding"))).first()[0] or 0) // components + 1
+    for number in range(blocks):
+        chosen = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number)
+        block = queries.sparkSession.sparkContext.broadcast(chosen.toArrow().combine_chunks())
+        yield block
+        block.unpersist()
+
+
 def matrix_of(embeddings: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     return unpack_list(embeddings)[0].reshape(-1, dimension)
 

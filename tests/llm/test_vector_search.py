@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,6 +92,21 @@ def test_whole_scores_stay_exact_beyond_the_range_of_a_double_and_never_overflow
         whole_products(np.array([[2.0**32]]), np.array([2.0**31]))
 
 
+def test_queries_that_took_no_part_in_the_tuning_reach_the_recall_too(spark, caplog):
+    vectors = np.random.default_rng(3).standard_normal((20_000, 32))
+    rows = spark.createDataFrame(pa.table({"vec_id": range(20_000), "embedding": list(vectors)}))
+    queries = rows.where("vec_id % 20 = 0")
+    with caplog.at_level("INFO", "cardloom"):
+        found = set(tuples(approximate_top_k(rows, queries, 20), "query_id", "vec_id"))
+
+    unseen = [row.vec_id for row in queries.orderBy(F.xxhash64("vec_id")).select("vec_id").collect()[256:]]
+    scores = vectors[unseen] @ vectors.T
+    scores[range(len(unseen)), unseen] = -np.inf
+    exact = {(query, other) for query, best in zip(unseen, np.argpartition(-scores, 20)) for other in best[:20]}
+    assert len(found & exact) >= 0.93 * len(exact)
+    assert caplog.records[-1].args[-1] < 0.5
+
+
 def test_probes_cross_the_nearest_borders_first_and_reach_every_adjacent_bucket_once():
     moves = perturbations(3, 100).tolist()
     assert moves[:4] == [[0, 0, 0], [1, 0, 0], [0, 1, 0], [1, 1, 0]]
