@@ -128,6 +128,8 @@ class _DraftFiles:
 
     def _write(self, lines: DataFrame, folder: str) -> None:
         lines.write.options(**BARE_FILES).partitionBy("theme_id").text(folder, lineSep=self.line_end)
+        # On an object store, a write without rows may leave no folder.
+        self.draft.make_folder(folder)
 
     def _adopt(self, part: str) -> None:
         file = f"{_theme_folder(part)}/{self.name}"

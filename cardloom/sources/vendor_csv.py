@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.text import entries, fill, names_where, or_null
-from cardloom.operators.joins import lookup
 from cardloom.sources.csv_records import CsvFiles, raw_fields, unquoted
 from cardloom.sources.folders import file_listing
 from cardloom.sources.splits import file_key
@@ -35,7 +34,8 @@ def read_vendor_csv(spark: SparkSession, path: str) -> DataFrame:
     A header without a product column, a quote that is never closed and a wrong number of fields fail the read.
     """
     files = CsvFiles.at(spark, path)
-    records = lookup(files.records().where("text != ''"), _layouts(spark, path, files), ["file"], "inner")
+    # One row per file, which is no more than the listing that Spark holds.
+    records = files.records().where("text != ''").join(F.broadcast(_layouts(spark, path, files)), "file")
     complaint = fill("record %s of %s has %s fields, not %s", "record_no", "path", F.size("fields"), "width")
     checked = F.when(F.size("fields") == F.col("width"), F.col("fields")).otherwise(F.raise_error(complaint))
     *products, pulled_at = (unquoted(F.get(checked, F.col(name) - 1)).alias(name) for name in _COLUMNS)
@@ -55,6 +55,8 @@ def _layouts(spark: SparkSession, path: str, files: CsvFiles) -> DataFrame:
         .withColumns({"width": F.size(names)} | {name: F.array_position(names, name).cast("int") for name in _COLUMNS})
         .drop("header")
     )
+    if layouts.isEmpty():
+        raise InputError(f"there is no export in {path}")
     missing = names_where(**{name: F.col(name) == 0 for name in PRODUCT_COLUMNS})
     unfit = layouts.withColumn("missing", missing).where("size(missing) > 0 OR unclosed IS NOT NULL")
     if first := unfit.orderBy("path").first():

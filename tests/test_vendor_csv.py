@@ -68,6 +68,18 @@ def test_each_file_goes_by_its_own_header_and_an_inch_mark_is_text(spark, tmp_pa
     assert [pulled_at == day(0) for *_, pulled_at in tuples(products)] == [False, False, True]
 
 
+def test_only_records_that_cross_a_split_are_shuffled(spark, tmp_path, capsys):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    read_vendor_csv(session, write_csv(tmp_path / "export.csv", [PRODUCT_COLUMNS])).explain()
+    (below_the_shuffle,) = capsys.readouterr().out.split("Exchange hashpartitioning")[1:]
+    assert "NOT is_whole" in below_the_shuffle
+
+
+def test_a_folder_without_exports_stops_the_job(spark, tmp_path):
+    with pytest.raises(InputError, match="no export"):
+        read_vendor_csv(spark, str(tmp_path))
+
+
 def test_any_run_of_quotes_commas_and_line_breaks_is_read_as_by_one_pass(spark, tmp_path):
     rng = random.Random(0)
     # The ending closes a quote if one is open.
