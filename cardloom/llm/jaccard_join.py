@@ -3,7 +3,8 @@
 With documents as rows and shingles as columns, the product of the incidence matrix and its transpose holds all
 overlaps. Equal rows are merged, and the rest are cut into blocks of bounded size, near copies mostly into the same.
 Two blocks are multiplied only if their rows' prefixes meet and their set sizes allow a link, and only those rows take
-part. A product leaves its task as a link count and one spanning link per row, never as pairs.
+part. A product leaves its task as a link count and one spanning link per row, never as pairs. The close copies in a
+group that fills several blocks are not multiplied with each other at all, as ``cliques`` proves their links.
 """
 
 from collections.abc import Iterator
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.llm.arrays import unpack_binary, whole_groups
+from cardloom.llm.cliques import clique_members
 from cardloom.llm.documents import KEY, doc_number, id_of, updated_rows, with_findings
 from cardloom.llm.incidence import incidence_rows
 from cardloom.llm.scratch import Scratch
@@ -49,12 +51,13 @@ def jaccard_components(
     with Scratch(docs.sparkSession) as scratch:
         rows = incidence_rows(docs, shingle_words, ratio, shard_bytes)
         rows = scratch.table(rows.withColumn("node", F.monotonically_increasing_id()))
-        sets = scratch.table(_blocked(rows.where(F.isnotnull("fingerprint")), block_rows))
+        sets = _distinct_sets(rows, ratio, block_rows, scratch)
         operands = _tile_members(sets, rows, ratio, scratch).join(rows.select("node", "size", "shared"), "node")
         products = scratch.table(
             operands.repartition(*_TILE)
             .sortWithinPartitions(*_TILE, "block")
             .mapInArrow(partial(_multiply, ratio), "node long, linked long, links long")
+            .union(_clique_links(sets))
         )
         roots = union_find(products.select("node", "linked"), scratch)
 
@@ -87,17 +90,37 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     return updated_rows(with_findings(docs, later).where(F.isnull("is_first")).dropDuplicates(KEY))
 
 
-def _blocked(rows: DataFrame, block_rows: int) -> DataFrame:
-    """One row per distinct set, with its ``block``. The sets of one anchor fill as many blocks as they need."""
-    sets = rows.groupBy("anchor", "fingerprint", "size").agg(
+def _distinct_sets(rows: DataFrame, threshold: Fraction, block_rows: int, scratch: Scratch) -> DataFrame:
+    """One row per distinct set, with its ``block`` and any ``clique``. A clique has blocks of its own."""
+    distinct = rows.where(F.isnotnull("fingerprint")).groupBy("anchor", "fingerprint", "size").agg(
         F.min("node").alias("node"), F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("copies")
     )
+    sets = scratch.table(_blocked(distinct.withColumn("clique", F.lit(None).cast("long")), block_rows))
+    crowded = sets.where("blocks > 1").select("anchor", "node", "size")
+    if crowded.isEmpty():
+        return sets
+    close = clique_members(scratch.table(crowded.join(rows.select("node", "shared"), "node")), threshold)
+    clique = F.when(F.col("is_close"), F.xxhash64("anchor"))
+    marked = sets.join(scratch.table(close).withColumn("is_close", F.lit(True)), "node", "left")
+    marked = marked.select(*distinct.columns, clique.alias("clique")).withColumn("anchor", F.ifnull("clique", "anchor"))
+    return scratch.table(_blocked(marked, block_rows))
+
+
+def _blocked(sets: DataFrame, block_rows: int) -> DataFrame:
+    """The sets of one anchor fill as many blocks as they need."""
     room = F.sum(F.greatest(F.col("size") / _ROW_SHINGLES, F.lit(1.0)))
     anchors = sets.groupBy("anchor").agg(F.ceil(room / block_rows).alias("blocks"), F.count("*").alias("anchored"))
     block = F.xxhash64("anchor", F.pmod(F.xxhash64("fingerprint"), "blocks"))
     return lookup(sets, anchors, ["anchor"]).withColumn("block", block)
 
 
+def _clique_links(sets: DataFrame) -> DataFrame:
+    """Link each set of a clique to the first, and count its links to the documents of all the others."""
+    members = sets.where("clique IS NOT NULL")
+    cliques = members.groupBy("clique").agg(F.min("node").alias("linked"), F.sum("copies").alias("documents"))
+    return lookup(members, cliques, ["clique"], "inner").select("node", "linked", F.col("documents") - F.col("copies"))
+
+
 def _tile_members(sets: DataFrame, rows: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
     """Which sets take part in the product of which two blocks."""
     top, bottom, size = threshold.numerator, threshold.denominator, F.col("size")
@@ -106,8 +129,8 @@ def _tile_members(sets: DataFrame, rows: DataFrame, threshold: Fraction, scratch
     columns = scratch.table(
         sets.join(rows.select("node", "prefix"), "node")
         .withColumn("n_shared", n_shared)
-        .select("node", "block", "size", "n_shared", F.posexplode("prefix").alias("place", "shingle"))
-        .groupBy("shingle", "block")
+        .select("node", "block", "clique", "size", "n_shared", F.posexplode("prefix").alias("place", "shingle"))
+        .groupBy("shingle", "block", "clique")
         .agg(
             F.collect_list("node").alias("nodes"),
             F.min(size).alias("least"),
@@ -116,16 +139,17 @@ def _tile_members(sets: DataFrame, rows: DataFrame, threshold: Fraction, scratch
             F.max(left * (top + bottom) >= 2 * top * size).alias("is_early"),
         )
     )
-    partners = columns.drop("nodes").toDF("shingle", "partner", "its_least", "its_most", "its_early")
+    partners = columns.drop("nodes").toDF("shingle", "partner", "its_clique", "its_least", "its_most", "its_early")
     sizes_fit = f"least * {top} <= its_most * {bottom} AND its_least * {top} <= most * {bottom}"
     across = (
         columns.join(partners, "shingle")
         .where(f"block != partner AND (is_early OR its_early) AND {sizes_fit}")
+        .where("clique IS NULL OR NOT clique <=> its_clique")
         .groupBy("block", "partner")
         .agg(F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes"))
         .select(F.explode("nodes").alias("node"), "partner")
     )
-    members = across.union(sets.where("anchored > 1").select("node", "block")).join(sets, "node")
+    members = across.union(sets.where("anchored > 1 AND clique IS NULL").select("node", "block")).join(sets, "node")
     tile = (F.least("block", "partner").alias("low_block"), F.greatest("block", "partner").alias("high_block"))
     return members.select(*tile, "block", "node", "copies")
 

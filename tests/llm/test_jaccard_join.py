@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cardloom.llm import jaccard_join
 from cardloom.llm.arrays import offsets_of
 from cardloom.llm.jaccard_join import jaccard_components
 from cardloom.llm.sparse_product import overlap_counts
@@ -65,3 +66,18 @@ def test_components_and_link_counts_equal_a_comparison_of_all_pairs(session, wid
     found = jaccard_components(docs, width, percent / 100, block_rows=16, shard_bytes=50_000)
     found = tuples(found, "doc_id", "n_shingles", "component_id", "n_links", "is_first")
     assert len(found) == len(rows) and set(found) == expected
+
+
+def test_the_links_of_a_large_group_of_near_copies_are_counted_without_multiplying_its_blocks(spark, monkeypatch):
+    def counting(*arguments):
+        members = tile_members(*arguments)
+        tile_rows.append(members.count())
+        return members
+
+    rng, tile_members, tile_rows = random.Random(3), jaccard_join._tile_members, []
+    monkeypatch.setattr(jaccard_join, "_tile_members", counting)
+    original = prose(rng, 200)
+    found = jaccard_components(documents(spark, ((doc_id, edited(rng, original, 1)) for doc_id in range(16_000))))
+    assert tuples(found.groupBy("component_id", "n_links").count()) == [(0, 15_999, 16_000)]
+    # With every block against every other, each document would enter sixteen tiles.
+    assert tile_rows[0] < 2 * 16_000
