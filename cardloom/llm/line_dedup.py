@@ -3,17 +3,28 @@
 Equal lines are counted first and signed as one. Lines that share a MinHash bucket are candidates, exact Jaccard tests
 make links of them, and union-find makes components of the links.
 
-A bucket's lines are not all paired. Each is first tested against a single one, which already joins most groups of
-near copies. Only buckets that then still span several components are searched further, and only across components:
-small ones directly, crowded ones by a prefix filter, and both under a bound from bitmaps. These filters are exact, so
-every similar pair that shares a bucket ends in one component.
+A bucket's lines are not all paired. Each step unites what it finds, and the next looks only across components:
+
+1. Each line is tested against a single one, which already joins most groups of near copies.
+2. In buckets that still span several components, all lines are tested against one that is drawn by lot.
+3. The lines that then stand outside their bucket's largest component are compared with the bucket's other lines, in
+   waves. At first few of these host them, then several times as many, until all have. So a handful of lines unite a
+   large group before its members could be paired among themselves.
+4. A bucket with too many such outsiders goes through the same waves by a prefix filter, under which most never meet.
+
+From the second step on, a pair must pass a bound from bitmaps to be listed at all. That bound and the prefix filter are
+exact, so every similar pair that shares a bucket ends in one component.
 """
 
+import math
+from functools import reduce
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.llm.documents import KEY, key_columns, updated_rows, with_findings
-from cardloom.llm.line_similarity import SKETCH, LineSimilarity, as_partners
+from cardloom.llm.line_similarity import LineSimilarity, as_partners
 from cardloom.llm.scratch import Scratch
 from cardloom.llm.union_find import union_find, with_roots
 from cardloom.operators.joins import lookup
@@ -23,17 +34,20 @@ from cardloom.workspace import staged
 _FINGERPRINT = ["hash", "check"]
 _PAIR = ["one", "other"]
 _HASHED_MEMBERS = 1_000_000
+_WAVE_GROWTH = 8
 
 
-def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), crowded_lines: int = 48) -> DataFrame:
+def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), crowded_lines: int = 4096) -> DataFrame:
     """Keep one line of each component in ``text``: the first by ``doc_id`` and position.
 
     Lines end at line feeds. Also adds ``removed_lines``, the positions from 0 of those that went, in place of any
-    column of that name. A bucket of more than ``crowded_lines`` lines is searched by the prefix filter.
+    column of that name. The prefix filter takes the buckets with more than ``crowded_lines`` outsiders. That changes no
+    result: the filter costs as much for one line as many thousands of bitmap comparisons, and so pays only for crowds.
 
     Every row stays. Blank lines are never removed, a null text stays null, and a text that loses all its lines is
     empty. Rows without id come last, texts under one id are ordered by a hash, and rows that are equal in id and text
-    are one document and get the same result.
+    are one document and get the same result. Very long texts and lines are compared whole, and an empty table stays
+    empty.
     """
     lines = (
         docs.select(*key_columns(), _lines_of("text").alias("lines"))
@@ -115,40 +129,79 @@ def _components(
     )
     roots = union_find(similarity.verified(first_pairs, texts, scratch), scratch)
 
-    found = _open_pairs(members, roots, texts, similarity, crowded_lines, scratch)
-    pairs = scratch.table(found.groupBy(*_PAIR).agg(F.min("distance").alias("distance")))
-    pairs = pairs.join(first_pairs, _PAIR, "left_anti")
-    # Each line's likeliest pair goes first, after which many others lie within one component.
-    likeliest = scratch.table(pairs.groupBy("other").agg(F.min_by("one", "distance").alias("one")))
-    roots = union_find(similarity.verified(likeliest, texts, scratch), scratch, roots)
-    rest = with_roots(with_roots(pairs.join(likeliest, _PAIR, "left_anti"), roots, "one"), roots, "other", "its_root")
-    return union_find(similarity.verified(rest.where("root != its_root"), texts, scratch), scratch, roots)
-
-
-def _open_pairs(
-    members: DataFrame,
-    roots: DataFrame,
-    texts: DataFrame,
-    similarity: LineSimilarity,
-    crowded_lines: int,
-    scratch: Scratch,
-) -> DataFrame:
-    """The pairs that could still link two components within a bucket."""
-    rooted = with_roots(members, roots, "line_id")
-    buckets = rooted.groupBy("bucket").agg(
-        (F.min("root") < F.max("root")).alias("is_open"), (F.count("*") > crowded_lines).alias("is_crowded")
+    unsettled = scratch.table(_with_pivots(with_roots(members, roots, "line_id")))
+    if unsettled.isEmpty():
+        return roots
+    sketches = scratch.table(similarity.sketched(texts.join(unsettled.select("line_id", "root").distinct(), "line_id")))
+    drawn = scratch.table(_pivot_pairs(unsettled, sketches, similarity).join(first_pairs, _PAIR, "left_anti"))
+    roots = union_find(similarity.verified(drawn, texts, scratch), scratch, roots)
+
+    unsettled = scratch.table(_with_outsiders(_rerooted(unsettled, roots)))
+    largest, most_outsiders = unsettled.agg(F.max("lines"), F.max("outsiders")).first()
+    if largest is None:
+        return roots
+    is_crowded, prefixed = F.col("outsiders") > crowded_lines, None
+    if most_outsiders > crowded_lines:
+        in_crowds = sketches.join(unsettled.where(is_crowded), "line_id", "left_semi").join(texts, "line_id")
+        prefixed = similarity.prefixed(in_crowds, scratch)
+    for is_host in _waves(largest):
+        found = [_outsider_pairs(unsettled.where(~is_crowded), _rerooted(sketches, roots), is_host, similarity)]
+        found += [] if prefixed is None else [similarity.prefix_pairs(_rerooted(prefixed, roots), is_host)]
+        pairs = reduce(DataFrame.union, found).distinct().join(first_pairs.unionByName(drawn), _PAIR, "left_anti")
+        roots = union_find(similarity.verified(pairs, texts, scratch), scratch, roots)
+    return roots
+
+
+def _waves(largest_bucket: int) -> list[Column]:
+    """For each wave, which lines are its hosts. Every line hosts once, and few of any bucket do so in the first."""
+    levels = range(int(math.log(largest_bucket, _WAVE_GROWTH)) - 1, 0, -1)
+    drawn = [F.lit(False), *(F.xxhash64("line_id") % _WAVE_GROWTH**level == 0 for level in levels), F.lit(True)]
+    return [by_now & ~before for before, by_now in pairwise(drawn)]
+
+
+def _with_pivots(members: DataFrame) -> DataFrame:
+    """The members of the buckets that span several components, with the ``pivot`` of their bucket.
+
+    That is the line whose id is least under the bucket's own mask, so buckets of the same lines choose differently.
+    """
+    mask = F.xxhash64("bucket")
+    buckets = members.groupBy("bucket").agg(
+        (F.min("root") < F.max("root")).alias("is_open"), F.min(F.col("line_id").bitwiseXOR(mask)).alias("lot")
     )
-    unsettled = scratch.table(lookup(rooted, buckets.where("is_open"), ["bucket"], "inner"))
-    open_lines = texts.join(unsettled.select("line_id", "root").distinct(), "line_id")
-    sketches = scratch.table(similarity.sketched(open_lines))
-    small = unsettled.where("NOT is_crowded").select("bucket", "line_id").join(sketches.select(*SKETCH), "line_id")
-    paired = small.join(as_partners(small, "bucket"), "bucket").where("line_id < its_line_id")
-    pairs = similarity.plausible(paired)
-    crowded = unsettled.where("is_crowded").select("line_id")
-    if not crowded.isEmpty():
-        in_crowds = sketches.join(crowded.distinct(), "line_id").join(texts, "line_id")
-        pairs = pairs.union(similarity.prefix_pairs(in_crowds, crowded_lines, scratch))
-    return pairs
+    pivots = buckets.where("is_open").select("bucket", F.col("lot").bitwiseXOR(mask).alias("pivot"))
+    return lookup(members, pivots, ["bucket"], "inner")
+
+
+def _pivot_pairs(members: DataFrame, sketches: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    ends = members.select(F.least("line_id", "pivot"), F.greatest("line_id", "pivot")).toDF("line_id", "its_line_id")
+    own_side = lookup(ends.where("line_id != its_line_id").distinct(), sketches, ["line_id"], "inner")
+    return similarity.plausible(lookup(own_side, as_partners(sketches), ["its_line_id"], "inner"))
+
+
+def _with_outsiders(members: DataFrame) -> DataFrame:
+    """The members of the buckets that may still have a pair to test, and how many lie outside the largest component.
+
+    The one pair of a bucket of two has been tested with the pivots.
+    """
+    components = members.groupBy("bucket", "root").count()
+    buckets = components.groupBy("bucket").agg(
+        F.max_by("root", F.struct("count", "root")).alias("largest"),
+        F.sum("count").alias("lines"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
+    )
+    return lookup(members, buckets.where("outsiders > 0 AND lines > 2"), ["bucket"], "inner").select(
+        "bucket", "line_id", "lines", "outsiders", (F.col("root") != F.col("largest")).alias("is_outside")
+    )
+
+
+def _outsider_pairs(members: DataFrame, sketches: DataFrame, is_host: Column, similarity: LineSimilarity) -> DataFrame:
+    hosts, outsiders = (members.where(chosen).join(sketches, "line_id") for chosen in (is_host, "is_outside"))
+    paired = lookup(hosts, as_partners(outsiders, "bucket"), ["bucket"], "inner")
+    return similarity.plausible(paired.where("NOT is_outside OR line_id < its_line_id"))
+
+
+def _rerooted(lines: DataFrame, roots: DataFrame) -> DataFrame:
+    return with_roots(lines.drop("root"), roots, "line_id")
 
 
 def _later_places(places: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardloom.functions.text import quotient
 from cardloom.llm.scratch import Scratch
 from cardloom.operators.joins import lookup
 from cardloom.operators.scans import top_rows
@@ -22,6 +21,7 @@ _BITMAP = [f"bits_{word}" for word in range(16)]
 SKETCH = ["line_id", "root", "size", *_BITMAP]
 # The shingles before one of a prefix. A pair that has any of them in common has met already.
 _EARLIER = ["last_shingle", "shingle_before_last"]
+_FEW_LINES = 48
 
 
 def as_partners(rows: DataFrame, *key: str) -> DataFrame:
@@ -73,30 +73,28 @@ class LineSimilarity:
     def sketched(self, lines: DataFrame) -> DataFrame:
         """Reduce each ``line_id`` with its ``root`` and ``line`` to the columns of ``SKETCH``.
 
-        Each shingle sets one bit of a bitmap, so two bitmaps differ in no more bits than the sets do in shingles
-        (Sandes et al., "Bitmap Filter", 2020). ``size`` is no less than the size of the set.
+        Each shingle flips one bit of a bitmap. Those that two lines share cancel out, however long the lines are, and
+        the bitmaps differ in no more bits than the sets do in shingles (Sandes et al., "Bitmap Filter", 2020).
         """
-
-        def bits_in(word: int) -> str:
-            chosen = f"{64 * (len(_BITMAP) - 1)} = {64 * word}"
-            return " | ".join(f"shiftleft(bigint({name} & {chosen}), int({name} & 63))" for name in _HASHES)
-
-        words = [F.expr(f"bit_or({bits_in(word)})").alias(name) for word, name in enumerate(_BITMAP)]
-        size = quotient(F.max(self._last_start(F.col("units"))) - 1, _CHAR_BYTES) + 1
-        return self._shingled(lines, "line_id", "root").groupBy("line_id", "root").agg(size.alias("size"), *words)
+        shingles = lines.select("line_id", "root", F.explode_outer(self._set("line")).alias("shingle"))
+        bits = shingles.selectExpr(
+            "*", f"shiftright(shingle, 6) & {len(_BITMAP) - 1} AS word", "shiftleft(1L, int(shingle & 63)) AS bit"
+        )
+        words = [F.expr(f"bit_xor(bit & -bigint(word = {word}))").alias(name) for word, name in enumerate(_BITMAP)]
+        return bits.groupBy("line_id", "root").agg(F.count("*").alias("size"), *words)
 
     def plausible(self, paired: DataFrame) -> DataFrame:
         """Of sketches beside their partners', those in different components whose bitmaps are close enough.
 
-        Returns the lesser id as ``one``, the ``other``, and a ``distance`` that is less for likelier links.
+        Returns the lesser id as ``one``, and the ``other``.
         """
         differing = F.expr(" + ".join(f"bit_count({name} ^ its_{name})" for name in _BITMAP))
         total, ends = F.col("size") + F.col("its_size"), ["line_id", "its_line_id"]
         close = paired.where("root != its_root").where(self._suffices(total - differing, 2 * total))
-        return close.select(F.least(*ends), F.greatest(*ends), differing / total).toDF("one", "other", "distance")
+        return close.select(F.least(*ends), F.greatest(*ends)).toDF("one", "other")
 
-    def prefix_pairs(self, lines: DataFrame, rare_lines: int, scratch: Scratch) -> DataFrame:
-        """From each ``line`` and its sketch, ``plausible`` pairs, among which are all the similar ones.
+    def prefixed(self, lines: DataFrame, scratch: Scratch, rare_lines: int = _FEW_LINES) -> DataFrame:
+        """Replace each ``line`` beside its sketch by the ``prefix`` of shingles on which it can meet a similar one.
 
         Shingles are ordered with those of up to ``rare_lines`` lines first. Two similar sets share a shingle so early
         that enough of each set follows it (Xiao et al., WWW 2008). Lines made from one template thus meet only if
@@ -117,34 +115,37 @@ class LineSimilarity:
                 F.count_if(F.col("holders") == 1).alias("unshared"),
             )
         )
-        own_rare, size, left = F.ifnull("rare", F.array()), F.col("size"), F.col("left")
+        own_rare = F.ifnull("rare", F.array())
         in_order = F.concat(own_rare, F.sort_array(F.array_except("shingles", own_rare)))
-        prefix = F.slice(in_order, 1, (size * (1 - self.threshold)).cast("int") + 2)
-        earlier = [F.get("prefix", F.col("place") - step).alias(name) for step, name in enumerate(_EARLIER, 1)]
-        # The lines of a large component form a party, and all other lines one more, which is null.
-        parties = sketches.groupBy("root").agg(F.when(F.count("*") > rare_lines, F.col("root")).alias("party"))
-        probes = scratch.table(
-            lookup(sketches, parties, ["root"])
-            .join(rare, "line_id", "left")
-            .withColumn("size", F.size("shingles"))
-            .select(*SKETCH, "party", "unshared", prefix.alias("prefix"))
-            .select("*", F.posexplode_outer("prefix").alias("place", "shingle"))
-            .where(F.col("place") >= F.zeroifnull("unshared"))
-            .select("shingle", "party", *SKETCH, (size - F.col("place")).alias("left"), *earlier)
+        prefix = F.slice(in_order, 1, (F.col("size") * (1 - self.threshold)).cast("int") + 2)
+        return scratch.table(sketches.join(rare, "line_id", "left").select(*SKETCH, "unshared", prefix.alias("prefix")))
+
+    def prefix_pairs(self, prefixed: DataFrame, is_host: Column, party_lines: int = _FEW_LINES) -> DataFrame:
+        """The ``plausible`` pairs whose smaller line is a host. Among them are all such pairs that are similar.
+
+        The hosts of one component form a party if a shingle has more than ``party_lines`` of them, and the other hosts
+        one more. A line visits no party of its own component, and none in which even the best host would not do.
+        """
+        size, place = F.col("size"), F.col("place")
+        earlier = [F.get("prefix", place - step).alias(name) for step, name in enumerate(_EARLIER, 1)]
+        prefixes = (
+            prefixed.select("*", F.posexplode_outer("prefix").alias("place", "shingle"))
+            .where(place >= F.zeroifnull("unshared"))
+            .select("shingle", *SKETCH, (size - place).alias("left"), *earlier)
         )
         # The smaller set of a pair must have enough left even for a partner of its own size.
-        smaller = as_partners(probes.where(self._suffices(left, 2 * size)), "shingle")
-        # Going by way of the parties keeps the lines of a large component from meeting each other.
-        visits = lookup(probes, smaller.select("shingle", "its_party").distinct(), ["shingle"], "inner")
-        visits = visits.where("party IS NULL OR NOT party <=> its_party")
-        meeting = F.xxhash64("shingle", "its_party")
-        just_met = " OR ".join(f"ifnull({own} = its_{its}, false)" for own in _EARLIER for its in _EARLIER)
-        return self.plausible(
-            visits.withColumn("meeting", meeting)
-            .join(smaller.withColumn("meeting", meeting), "meeting")
-            .where(f"NOT ({just_met})")
-            .where((size >= F.col("its_size")) & self._suffices(F.least(left, "its_left"), size + F.col("its_size")))
+        hosts = prefixes.where(is_host & self._suffices(F.col("left"), 2 * size))
+        could_link = (size >= F.col("its_size")) & self._suffices(F.least("left", "its_left"), size + F.col("its_size"))
+        party = F.when(F.count("*") > party_lines, F.col("root")).alias("party")
+        hosts = lookup(hosts, hosts.groupBy("shingle", "root").agg(party), ["shingle", "root"], "inner")
+        hosts = as_partners(hosts.withColumn("meeting", F.xxhash64("shingle", "party")), "shingle", "meeting")
+        parties = hosts.groupBy("shingle", "meeting", "its_party").agg(
+            F.min("its_size").alias("its_size"), F.max("its_left").alias("its_left")
         )
+        visits = lookup(prefixes, parties, ["shingle"], "inner").where(could_link & ~F.equal_null("root", "its_party"))
+        just_met = " OR ".join(f"ifnull({own} = its_{its}, false)" for own in _EARLIER for its in _EARLIER)
+        met = visits.select(*prefixes.columns, "meeting").join(hosts.drop("shingle"), "meeting")
+        return self.plausible(met.where(f"NOT ({just_met})").where(could_link))
 
     def _suffices(self, shared: Column, total: Column) -> Column:
         """Whether sets whose sizes add up to ``total`` are similar if they have ``shared`` shingles in common."""

@@ -1,23 +1,29 @@
 """Intermediate tables that last as long as one operator runs."""
 
+import threading
 from itertools import count
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardloom.sources.folders import locate
+from cardloom.sources.folders import locate, stored_bytes
 from cardloom.workspace import scratch_folder
 
 _DROP_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Hashes neither repeat nor compress, so trying is wasted work.
 _AS_THEY_ARE = {"compression": "none", "parquet.enable.dictionary": "false"}
 
+# For each session with open blocks: its own value of the setting, once for each block.
+_OPEN_BLOCKS: dict[SparkSession, list[str]] = {}
+_LOCK = threading.Lock()
+
 
 class Scratch:
     """The intermediate tables of one operator. They lie in the shared folder, so they outlive any executor.
 
     Inside the ``with`` block, Spark drops a step's shuffle files as soon as the step has ended. When the block ends,
     the folder that was made for its tables is removed. What is needed later must be stored by ``workspace.staged``.
+    Blocks of one session may overlap in any order.
     """
 
     def __init__(self, spark: SparkSession):
@@ -26,17 +32,27 @@ class Scratch:
         self._numbers = count()
 
     def __enter__(self) -> Self:
-        self._setting_before = self._spark.conf.get(_DROP_SHUFFLES_SETTING)
-        self._spark.conf.set(_DROP_SHUFFLES_SETTING, True)
+        with _LOCK:
+            blocks = _OPEN_BLOCKS.setdefault(self._spark, [])
+            blocks.append(blocks[0] if blocks else self._spark.conf.get(_DROP_SHUFFLES_SETTING))
+            self._spark.conf.set(_DROP_SHUFFLES_SETTING, True)
         return self
 
     def __exit__(self, *_) -> None:
-        self._spark.conf.set(_DROP_SHUFFLES_SETTING, self._setting_before)
+        with _LOCK:
+            own_setting = _OPEN_BLOCKS[self._spark].pop()
+            if not _OPEN_BLOCKS[self._spark]:
+                del _OPEN_BLOCKS[self._spark]
+                self._spark.conf.set(_DROP_SHUFFLES_SETTING, own_setting)
         file_system, folder = locate(self._spark, self._folder)
         file_system.delete(folder, True)
 
-    def table(self, rows: DataFrame, mostly_hashes: bool = False) -> DataFrame:
-        """Compute ``rows`` once, which cuts their lineage and pins any generated ids."""
+    def table(self, rows: DataFrame, mostly_hashes: bool = False, one_task_bytes: int = 0) -> DataFrame:
+        """Compute ``rows`` once, which cuts their lineage and pins any generated ids.
+
+        A table that proves smaller than ``one_task_bytes`` is read by one task. Such tables join without a shuffle.
+        """
         path = f"{self._folder}/{next(self._numbers)}"
         rows.write.options(**_AS_THEY_ARE if mostly_hashes else {}).parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        stored = self._spark.read.schema(rows.schema).parquet(path)
+        return stored.coalesce(1) if one_task_bytes and stored_bytes(self._spark, path) < one_task_bytes else stored

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cardloom.llm.scratch import Scratch
 
-_LINKS_PER_TASK = 250_000
+# Late rounds have few links, and their shuffles would cost far more than their work.
+_ONE_TASK_BYTES = 2**21
 
 
 def union_find(links: DataFrame, scratch: Scratch, roots: DataFrame | None = None) -> DataFrame:
@@ -16,18 +17,16 @@ def union_find(links: DataFrame, scratch: Scratch, roots: DataFrame | None = Non
     still have links at least halve in two rounds. Neighbors are only ever reduced to their minimum, so a hub is never
     gathered in one task.
     """
-    links = links.toDF("high", "low")
+    links = scratch.table(links.toDF("high", "low"), one_task_bytes=_ONE_TASK_BYTES)
     if roots is None:
         roots = links.limit(0).toDF("node", "root")
     while True:
         ends = with_roots(with_roots(links, roots, "high", "one"), roots, "low", "other").where("one != other")
-        links = scratch.table(
-            ends.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low"))
-        )
-        if not (n_links := links.count()):
+        links = ends.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low"))
+        links = scratch.table(links, one_task_bytes=_ONE_TASK_BYTES)
+        if links.isEmpty():
             return roots
-        hung = links.groupBy("high").agg(F.min("low"))
-        roots = _flattened(roots.union(hung), (n_links + roots.count()) // _LINKS_PER_TASK + 1, scratch)
+        roots = _flattened(roots.union(links.groupBy("high").agg(F.min("low"))), scratch)
 
 
 def with_roots(rows: DataFrame, roots: DataFrame, node: str, root: str = "root") -> DataFrame:
@@ -35,10 +34,10 @@ def with_roots(rows: DataFrame, roots: DataFrame, node: str, root: str = "root")
     return rows.join(roots.toDF(node, root), node, "left").withColumn(root, F.ifnull(root, node))
 
 
-def _flattened(parents: DataFrame, tasks: int, scratch: Scratch) -> DataFrame:
+def _flattened(parents: DataFrame, scratch: Scratch) -> DataFrame:
     while True:
-        parents = scratch.table(parents.coalesce(tasks))
+        parents = scratch.table(parents, one_task_bytes=_ONE_TASK_BYTES)
         jumped = with_roots(parents, parents, "root", "above")
-        if not jumped.where("above != root").coalesce(tasks).count():
+        if jumped.where("above != root").isEmpty():
             return parents
         parents = jumped.select("node", F.col("above").alias("root"))

@@ -2,11 +2,12 @@ import random
 
 from pyspark.sql import functions as F
 
+from cardloom.llm import queries
 from cardloom.llm.line_dedup import dedup_lines
 from cardloom.llm.line_similarity import LineSimilarity
 from cardloom.llm.scratch import Scratch
 from cardloom.llm.union_find import union_find
-from tests.llm.corpus import ODD_TEXTS, components, documents, edited, prose
+from tests.llm.corpus import ODD_TEXTS, components, documents, edited, prose, stored_documents
 from tests.support import tuples
 
 
@@ -47,6 +48,35 @@ def test_one_line_of_each_component_stays(session, capsys):
     assert "Python" not in capsys.readouterr().out
 
 
+def variants_of_one_line(count: int) -> list[str]:
+    """Each has one of five long words replaced. Only those that lost the same word are similar."""
+    rng = random.Random(5)
+    template, words = " {} ".join(prose(rng, 3) for _ in range(6)), [rng.randbytes(7).hex() for _ in range(5)]
+    return [
+        template.format(*(f"{number:04d}" if place == number % 5 else word for place, word in enumerate(words)))
+        for number in rng.sample(range(10_000), count)
+    ]
+
+
+def test_the_query_equals_brute_force_and_lists_few_pairs_per_line(session, tmp_path, monkeypatch):
+    def counting(scratch, rows, **options):
+        table = store(scratch, rows, **options)
+        pairs[-1] += table.count() if "other" in table.columns else 0
+        return table
+
+    store, pairs, kept = Scratch.table, [], []
+    monkeypatch.setattr(Scratch, "table", counting)
+    for count in (500, 4_000):
+        pairs.append(0)
+        folder = stored_documents(session, tmp_path / str(count), enumerate(variants_of_one_line(count)))
+        kept.append({doc_id for doc_id, in tuples(queries.line_dedup(session, folder).where("text != ''"), "doc_id")})
+
+    assert kept[0] == set(components(list(map(shingles, variants_of_one_line(500))), 80)[0])
+    assert len(kept[0]) == len(kept[1]) == 5
+    # The similar pairs number 400 per line.
+    assert pairs[1] <= 25 * 4_000, pairs
+
+
 def test_the_default_bands_find_pairs_just_above_the_threshold(session):
     rng, pairs = random.Random(2), []
     while len(pairs) < 500:
@@ -77,7 +107,8 @@ def test_the_prefix_filter_misses_no_link_and_does_not_pair_the_lines_of_a_templ
     table = session.createDataFrame(enumerate(lines), "line_id long, line string").withColumn("root", F.col("line_id"))
     with Scratch(session) as scratch:
         sketches = LineSimilarity().sketched(table).join(table.drop("root"), "line_id")
-        pairs = set(tuples(LineSimilarity().prefix_pairs(sketches, 10, scratch), "one", "other"))
+        prefixed = LineSimilarity().prefixed(sketches, scratch, 10)
+        pairs = set(tuples(LineSimilarity().prefix_pairs(prefixed, F.lit(True), 10), "one", "other"))
     assert len(links) >= 20 and links <= pairs and len(pairs) <= 2 * len(links)
 
 

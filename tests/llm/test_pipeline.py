@@ -1,4 +1,5 @@
 import random
+from contextlib import ExitStack
 from pathlib import Path
 
 import duckdb
@@ -33,6 +34,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(session, tmp_path):
         52: "\n".join(" ".join(texts[2].split()[start : start + 150]) for start in (0, 150)),
         53: f"{around[0]}1{passage}",
         54: f"{passage}2{around[1]}",
+        55: "\n".join(prose(rng, 8_000) for _ in range(3)),
         None: prose(rng, 300),
     }
     docs = documents(session, [*texts.items(), (3, texts[3])]).withColumn("n_chars", F.length("text").cast("long"))
@@ -81,19 +83,18 @@ def test_query_matches_sql(session, query, sql):
         assert_same_rows(query(session, folder), pa.table(connection.sql(sql)))
 
 
-def test_the_classifier_is_accurate_on_held_out_labels(spark, record_property):
+def test_the_classifier_is_accurate_on_held_out_labels(spark):
     folder = sample_dir("sf0.1")
     judged = queries.quality_classifier(spark, folder).where("held_out").join(
         queries.read_table(spark, folder, "labels"), "doc_id"
     )
     right = judged.groupBy("quality").agg(F.avg((F.col("predicted") == F.col("quality")).cast("int")))
     shares = dict(tuples(right))
-    record_property("share right by label", shares)
     assert shares[0] >= 0.97 and shares[1] >= 0.97
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_approximate_search_finds_nine_in_ten_neighbors_of_the_sample(spark, scale, record_property):
+def test_approximate_search_finds_nine_in_ten_neighbors_of_the_sample(spark, scale):
     folder = sample_dir(scale)
     ids, vectors = map(np.array, zip(*tuples(queries.read_table(spark, folder, "embeddings"), "vec_id", "embedding")))
     scores = vectors @ vectors.T
@@ -101,10 +102,20 @@ def test_approximate_search_finds_nine_in_ten_neighbors_of_the_sample(spark, sca
     asked = np.flatnonzero(ids % 20 == 0)
     exact = {(ids[query], other) for query in asked for other in ids[np.argsort(-scores[query])[:20]]}
     found = set(tuples(queries.approximate_search(spark, folder), "query_id", "vec_id"))
-    record_property("recall", len(found & exact) / len(exact))
     assert len(found) == len(exact) and len(found & exact) >= 0.9 * len(exact)
 
 
+def test_overlapping_scratch_blocks_leave_the_settings_as_they_were(session):
+    before, first, second = session.conf.getAll, ExitStack(), ExitStack()
+    for block in (first, second):
+        block.enter_context(Scratch(session))
+    inside = session.conf.getAll
+    first.close()
+    assert session.conf.getAll == inside
+    second.close()
+    assert session.conf.getAll != inside and before.items() <= session.conf.getAll.items()
+
+
 def test_scratch_tables_go_when_their_block_ends_and_staged_ones_stay(session):
     with pytest.raises(ZeroDivisionError), Scratch(session) as scratch:
         passing = scratch.table(session.range(3))
