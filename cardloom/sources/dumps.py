@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.cards import price_keys
-from cardloom.functions.text import comma_joined, entry_count, one_based, or_empty, or_zero
+from cardloom.functions.text import comma_joined, entry_count, one_based, or_zero
 from cardloom.operators.joins import lookup
 from cardloom.operators.scans import Groups, running_sum
 from cardloom.sources import schemas
@@ -48,8 +48,9 @@ def read_dump_folder(spark: SparkSession, folder: str) -> DataFrame:
     ]
     is_json, length = F.col("path").endswith(".json"), F.col("length")
     is_large, has_lines = is_json & (length > limit), ~is_json & (length > 0)
-    whole = files.where(F.isnull(length) | is_json & (length <= limit))
-    whole = whole.select(*identity, or_empty(F.col("content").cast("string")).alias("body"))
+    # Only a plain bound on the length keeps Spark from opening the larger files.
+    small = files.where(is_json & (length <= limit)).select(*identity, F.col("content").cast("string").alias("body"))
+    whole = small.union(files.where(F.isnull(length)).select(*identity, F.lit("")))
 
     def reader(pattern: str) -> DataFrameReader:
         return spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)

@@ -27,6 +27,8 @@ def cards(count: int) -> list[dict]:
 def splitting(spark, split_bytes: int, whole_bytes: int = 0):
     settings = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 1}
     settings |= {"spark.sql.execution.arrow.maxRecordsPerBatch": 7, WHOLE_DUMP_SETTING: whole_bytes}
+    # Reading a larger file as one value then fails.
+    settings["spark.sql.sources.binaryFile.maxLength"] = whole_bytes
     return session_with(spark, settings | {"spark.sql.shuffle.partitions": 2})
 
 
