@@ -78,15 +78,19 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per stored document: ``doc_id``, ``start`` (the tokens before it), ``n_tokens`` and ``ids``.
 
-    ``ids`` is binary and holds little-endian unsigned 32-bit numbers, ready for ``numpy.frombuffer``.
+    ``ids`` is binary and holds little-endian unsigned 32-bit numbers, ready for ``numpy.frombuffer``. Fails if a file
+    of the manifest has been lost.
     """
     prepare_workers(spark)
+    contents, manifest = _contents(spark, folder), read_manifest(spark, folder).select("file", "start")
+    if contents.count() != manifest.count():
+        raise FileNotFoundError(f"the token files in {folder} are not those of its manifest")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start, file in _opened(batches, "start"):
             yield from _documents(file, start)
 
-    listed = _contents(spark, folder).join(read_manifest(spark, folder).select("file", "start"), "file", "left")
+    listed = contents.join(manifest, "file", "left")
     stored = listed.mapInArrow(read, "doc_no long, start long, n_tokens long, ids binary")
     return stored.select(id_of("doc_no").alias("doc_id"), "start", "n_tokens", "ids")
 

@@ -87,6 +87,10 @@ def test_full_files_are_closed_and_any_file_system_of_the_session_will_do(sessio
     stored = tuples(read_token_files(own_session, f"{root}/tokens"), "start", "ids")
     assert [listed(ids) for _, ids in stored] == list(map(plain_ids, texts))
 
+    (tmp_path / "tokens/tokens-00000000-000001.bin").write_bytes(b"")
+    with pytest.raises(FileNotFoundError):
+        read_token_files(own_session, f"{root}/tokens")
+
 
 def test_token_files_read_back_in_order_and_at_random(session, encoder, plain_ids, tmp_path):
     rng = random.Random(1)
