@@ -16,9 +16,7 @@ From the second step on, a pair must pass a bound from bitmaps to be listed at a
 exact, so every similar pair that shares a bucket ends in one component.
 """
 
-import math
-from functools import reduce
-from itertools import pairwise
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,12 +62,10 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(),
 
         candidates = members.select("line_id", F.lit(True).alias("is_candidate")).distinct()
         suspects = signed.join(candidates, "line_id", "left").where("copies > 1 OR is_candidate")
-        places = scratch.table(
-            lines.join(suspects, _FINGERPRINT).select(
-                "line_id", "is_candidate", F.struct(*KEY, "line_no").alias("place")
-            )
-        )
-        texts = scratch.table(_texts_at(docs, places.where("is_candidate")))
+        place, text = F.struct(*KEY, "line_no").alias("place"), F.expr("if(is_candidate, line, NULL) AS line")
+        places = scratch.table(lines.join(suspects, _FINGERPRINT).select("line_id", place, text))
+        texts = places.select("line_id", "line").where(F.isnotnull("line"))
+        texts = texts.where("line_id > 0").union(scratch.table(texts.where("line_id < 0").distinct()))
         roots = _components(members, texts, similarity, crowded_lines, scratch)
         findings = staged(_later_places(with_roots(places, roots, "line_id")))
 
@@ -103,20 +99,6 @@ def _shared_buckets(signed: DataFrame, bands: int) -> DataFrame:
     return shared if hot is None else shared.unionByName(hot)
 
 
-def _texts_at(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """Fetch each line from one of its places."""
-    wanted = places.groupBy("line_id").agg(F.min("place").alias("place")).select("line_id", "place.*")
-    by_document = wanted.groupBy(*KEY).agg(F.collect_list(F.struct("line_id", "line_no")).alias("wanted"))
-
-    def picked(lines: Column) -> Column:
-        return F.transform(
-            "wanted", lambda one: F.struct(one.line_id.alias("line_id"), lines[one.line_no].alias("line"))
-        )
-
-    holders = docs.select(*key_columns(), "text").join(by_document, KEY).dropDuplicates(KEY)
-    return holders.select(F.inline(F.transform(F.array(_lines_of("text")), picked)[0]))
-
-
 def _components(
     members: DataFrame, texts: DataFrame, similarity: LineSimilarity, crowded_lines: int, scratch: Scratch
 ) -> DataFrame:
@@ -129,10 +111,11 @@ def _components(
     )
     roots = union_find(similarity.verified(first_pairs, texts, scratch), scratch)
 
-    unsettled = scratch.table(_with_pivots(with_roots(members, roots, "line_id")))
+    unsettled = scratch.table(_with_pivots(with_roots(members, roots, "line_id"), first_pairs))
     if unsettled.isEmpty():
         return roots
-    sketches = scratch.table(similarity.sketched(texts.join(unsettled.select("line_id", "root").distinct(), "line_id")))
+    texts = scratch.table(texts.join(unsettled.select("line_id", "root").distinct(), "line_id"))
+    sketches = scratch.table(similarity.sketched(texts))
     drawn = scratch.table(_pivot_pairs(unsettled, sketches, similarity).join(first_pairs, _PAIR, "left_anti"))
     roots = union_find(similarity.verified(drawn, texts, scratch), scratch, roots)
 
@@ -142,33 +125,42 @@ def _components(
         return roots
     is_crowded, prefixed = F.col("outsiders") > crowded_lines, None
     if most_outsiders > crowded_lines:
-        in_crowds = sketches.join(unsettled.where(is_crowded), "line_id", "left_semi").join(texts, "line_id")
-        prefixed = similarity.prefixed(in_crowds, scratch)
-    for is_host in _waves(largest):
-        found = [_outsider_pairs(unsettled.where(~is_crowded), _rerooted(sketches, roots), is_host, similarity)]
-        found += [] if prefixed is None else [similarity.prefix_pairs(_rerooted(prefixed, roots), is_host)]
-        pairs = reduce(DataFrame.union, found).distinct().join(first_pairs.unionByName(drawn), _PAIR, "left_anti")
-        roots = union_find(similarity.verified(pairs, texts, scratch), scratch, roots)
+        in_crowds = sketches.join(unsettled.where(is_crowded), "line_id", "left_semi")
+        prefixed = similarity.prefixed(in_crowds.join(texts.drop("root"), "line_id"), scratch)
+    first_wave = next(wave for wave in count() if largest < _WAVE_GROWTH ** (wave + 2))
+    for wave in range(first_wave, -1, -1):
+        # A bucket takes part from the wave on in which a few of its lines are hosts.
+        size = _WAVE_GROWTH ** (wave + 1)
+        taking_part = unsettled.where(~is_crowded & (F.col("lines") >= (size if wave else 0)))
+        hosts = taking_part.where(_hosts_in(wave, has_had_a_wave=F.col("lines") >= size * _WAVE_GROWTH))
+        pairs = _outsider_pairs(hosts, taking_part.where("is_outside"), _rerooted(sketches, roots), similarity)
+        if prefixed is not None:
+            is_host = _hosts_in(wave, has_had_a_wave=F.lit(largest >= size * _WAVE_GROWTH))
+            pairs = pairs.union(similarity.prefix_pairs(_rerooted(prefixed, roots), is_host))
+        untested = pairs.distinct().join(first_pairs.unionByName(drawn), _PAIR, "left_anti")
+        roots = union_find(similarity.verified(untested, texts, scratch), scratch, roots)
     return roots
 
 
-def _waves(largest_bucket: int) -> list[Column]:
-    """For each wave, which lines are its hosts. Every line hosts once, and few of any bucket do so in the first."""
-    levels = range(int(math.log(largest_bucket, _WAVE_GROWTH)) - 1, 0, -1)
-    drawn = [F.lit(False), *(F.xxhash64("line_id") % _WAVE_GROWTH**level == 0 for level in levels), F.lit(True)]
-    return [by_now & ~before for before, by_now in pairwise(drawn)]
+def _hosts_in(wave: int, has_had_a_wave: Column) -> Column:
+    """The hosts of a wave. Waves count down to 0, by which every line has been a host exactly once."""
+    by_now, before = (F.xxhash64("line_id") % _WAVE_GROWTH**level == 0 for level in (wave, wave + 1))
+    return by_now & ~(before & has_had_a_wave)
 
 
-def _with_pivots(members: DataFrame) -> DataFrame:
-    """The members of the buckets that span several components, with the ``pivot`` of their bucket.
+def _with_pivots(members: DataFrame, tested: DataFrame) -> DataFrame:
+    """The members of the buckets that span several components and are more than a ``tested`` pair, with a ``pivot``.
 
     That is the line whose id is least under the bucket's own mask, so buckets of the same lines choose differently.
     """
     mask = F.xxhash64("bucket")
     buckets = members.groupBy("bucket").agg(
-        (F.min("root") < F.max("root")).alias("is_open"), F.min(F.col("line_id").bitwiseXOR(mask)).alias("lot")
+        (F.min("root") < F.max("root")).alias("is_open"),
+        F.min(F.col("line_id").bitwiseXOR(mask)).bitwiseXOR(mask).alias("pivot"),
+        F.min("line_id").alias("one"),
+        F.when(F.count("*") == 2, F.max("line_id")).alias("other"),
     )
-    pivots = buckets.where("is_open").select("bucket", F.col("lot").bitwiseXOR(mask).alias("pivot"))
+    pivots = buckets.where("is_open").join(tested, _PAIR, "left_anti").select("bucket", "pivot")
     return lookup(members, pivots, ["bucket"], "inner")
 
 
@@ -194,8 +186,10 @@ def _with_outsiders(members: DataFrame) -> DataFrame:
     )
 
 
-def _outsider_pairs(members: DataFrame, sketches: DataFrame, is_host: Column, similarity: LineSimilarity) -> DataFrame:
-    hosts, outsiders = (members.where(chosen).join(sketches, "line_id") for chosen in (is_host, "is_outside"))
+def _outsider_pairs(
+    hosts: DataFrame, outsiders: DataFrame, sketches: DataFrame, similarity: LineSimilarity
+) -> DataFrame:
+    hosts, outsiders = (members.join(sketches, "line_id") for members in (hosts, outsiders))
     paired = lookup(hosts, as_partners(outsiders, "bucket"), ["bucket"], "inner")
     return similarity.plausible(paired.where("NOT is_outside OR line_id < its_line_id"))
 

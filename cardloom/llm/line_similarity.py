@@ -14,7 +14,7 @@ from cardloom.operators.scans import top_rows
 # Spark walks through UTF-8 to find a position. In UTF-16, a shingle is a slice of bytes.
 _ENCODING, _CHAR_BYTES = "UTF-16LE", 2
 # A row's shingles are reduced among themselves, which is cheaper than updating the aggregate for each.
-_HASHES = [f"hash_{step}" for step in range(12)]
+_HASHES = [f"hash_{step}" for step in range(24)]
 
 _BITMAP = [f"bits_{word}" for word in range(16)]
 # What a join has to know of a line to rule a pair out.
@@ -76,7 +76,9 @@ class LineSimilarity:
         Each shingle flips one bit of a bitmap. Those that two lines share cancel out, however long the lines are, and
         the bitmaps differ in no more bits than the sets do in shingles (Sandes et al., "Bitmap Filter", 2020).
         """
-        shingles = lines.select("line_id", "root", F.explode_outer(self._set("line")).alias("shingle"))
+        # Made in a step of their own, the sets are unnested and reduced by generated code.
+        sets = lines.select("line_id", "root", self._set("line").alias("shingles"))
+        shingles = sets.select("line_id", "root", F.explode_outer("shingles").alias("shingle"))
         bits = shingles.selectExpr(
             "*", f"shiftright(shingle, 6) & {len(_BITMAP) - 1} AS word", "shiftleft(1L, int(shingle & 63)) AS bit"
         )
