@@ -19,10 +19,11 @@ from cardloom.operators.sheets import checklist_sheets
 from cardloom.sources.dumps import bad_files, file_cards, parse_dump_files
 from cardloom.sources.json_documents import write_json_documents
 from cardloom.sources.merge_table import MergeTable
+from cardloom.sources.ranges import clustered_runs
 from cardloom.sources.script_writer import write_scripts
 from cardloom.sources.sinks import clustered, write_table, write_tables
 from cardloom.sources.tables import Tables
-from cardloom.workspace import checkpointed, side_by_side
+from cardloom.workspace import checkpointed, side_by_side, staged
 
 
 def checklists_of(tables: Tables, theme_ids: Sequence[str] | None = None) -> Checklists:
@@ -45,12 +46,14 @@ def build_checklists(tables: Tables, output: str, theme_ids: Sequence[str] | Non
     tables.check("dump_cards", "themes", "variant_dim", "variant_patches")
     table = ordered_cards_table(tables, output)
     checklists = checklists_of(tables, theme_ids)
+    set_sizes = checklists.sets.select("theme_id", "set_rank", "card_count")
     if theme_ids is None and table.exists():
         # Nearly everything is new, so readers are spared the old copy.
         others = lookup(table.read(), checklists.themes.select("theme_id"), ["theme_id"], "left_anti")
-        table.replace(clustered(checklists.cards.unionByName(others), CHECKLIST_ORDER))
+        set_sizes = set_sizes.union(staged(others.groupBy("theme_id", "set_rank").count()))
+        table.replace(clustered_runs(checklists.cards.unionByName(others), CHECKLIST_ORDER, set_sizes))
     else:
-        table.merge(uuid.uuid4().hex, clustered(checklists.cards, CHECKLIST_ORDER))
+        table.merge(uuid.uuid4().hex, clustered_runs(checklists.cards, CHECKLIST_ORDER, set_sizes))
     return table.read()
 
 
