@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from cardloom.sources.sinks import clustered
+
 _SAMPLES_PER_RANGE = 60
 _LEAST_RANGE_ROWS = 25_000
 _KEY, _RANGE = "_range_key", "_range"
@@ -24,9 +26,11 @@ def clustered_runs(
     ``order`` is a run's key of never-null texts and whole numbers, followed by the row's place in its run, from 1.
     ``runs`` has that key and then the run's length. The lengths only balance the ranges: rows that they miss are still
     stored in order. There is a range per shuffle task, or fewer, so that each has about ``least_rows`` or more. A long
-    run is spread over several.
+    run is spread over several. Rows too few for two ranges are cheap to sample, and are left to ``clustered``.
     """
     bounds = _bounds(runs.toDF(*order), least_rows)
+    if not bounds:
+        return clustered(rows, order)
     keyed = rows.withColumns({_KEY: F.struct(*order), _RANGE: F.lit(0)})
     bound_list = ArrayType(keyed.schema[_KEY].dataType)
     # A binary search. Each step holds only the bounds of its own level, and finds one more bit of the range's number.
