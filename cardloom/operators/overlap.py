@@ -12,6 +12,10 @@ from cardloom.workspace import checkpointed, staged
 
 _PAIR = ["theme_id", "other_theme_id"]
 _TWINS = ["twin", "other_twin"]
+# The worst of the partners found sets the bar, so several themes are tried for each.
+_TRIES_PER_PARTNER = 4
+# The most that two themes can share if this card is the rarest that they have in common.
+_REACH = "size - place + 1 AS reach"
 
 
 def theme_overlap(members: DataFrame, partners: int = 3) -> DataFrame:
@@ -69,32 +73,44 @@ class _CrowdedCards:
         return pairs.groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
 
     def _best_known(self, ordinary: DataFrame) -> DataFrame:
-        """The best partners among those that share an ordinary card or are a first holder of a crowded one."""
+        """The best partners among those that share an ordinary card, first hold a crowded one, or look promising."""
         holders = self.members.withColumnRenamed("theme_id", "other_theme_id")
         first_holders = top_rows(holders, ["card"], ["other_theme_id"], self.partners + 1, "rank")
         seeds = lookup(self.members, first_holders, ["card"], "inner").select(*_PAIR, F.lit(0))
+        seeds = seeds.union(self._promising().select(*_PAIR, F.lit(0)))
         known = ordinary.union(seeds).groupBy(*_PAIR).agg(F.max("shared").alias("ordinary"))
         known = lookup(known.where("theme_id != other_theme_id"), self.twin_of, ["theme_id"])
         known = checkpointed(lookup(known, self.other_twin_of, ["other_theme_id"]))
         totals = lookup(known, self._count(known), _TWINS).withColumn("shared", F.col("ordinary") + or_zero("shared"))
         return _best_partners(totals, "theme_id", self.partners).select(*_PAIR, "shared", "rank")
 
+    def _promising(self) -> DataFrame:
+        """Each theme beside the largest holders of its rarest crowded card, who set a high bar for challengers."""
+        tries = _TRIES_PER_PARTNER * self.partners
+        largest = top_rows(self.twin_cards, ["card"], [F.desc("size"), "twin"], tries, "rank")
+        rarest = self.twin_cards.where("place = 1").select("twin", "card")
+        pairs = lookup(rarest, largest.select("card", F.col("twin").alias("other_theme_id")), ["card"], "inner")
+        return lookup(self.twin_of, pairs, ["twin"], "inner")
+
     def _challengers(self, so_far: DataFrame) -> DataFrame:
         """The partners that could displace one found ``so_far`` with crowded cards alone.
 
         One card is never enough, as ties go to the first holders. A challenger has to reach the count
-        of the last partner found, and so must hold one of the theme's rarer crowded cards. Where many do, they
-        are compared in tiles, which give up only each theme's best.
+        of the last partner found. So the rarest card that the two share must be followed by enough commoner ones
+        in both, and if these only suffice for a tie, the challenger must have the lesser id. Where many pass that
+        test, they are compared in tiles, which give up only each theme's best.
         """
+        holder = F.when(F.every(or_zero("shared") >= 2), F.max("other_theme_id")).alias("bar_holder")
         bars = (
             self.twin_of.join(so_far.where(F.col("rank") == self.partners), "theme_id", "left")
             .groupBy("twin")
-            .agg(F.min(F.greatest("shared", F.lit(2))).alias("bar"))
+            .agg(F.min(F.greatest("shared", F.lit(2))).alias("bar"), holder)
         )
         rarer_cards = lookup(self.twin_cards, bars, ["twin"]).where("place <= size - bar + 1")
         cards = self.twin_cards.select("twin", "card")
-        own = Sets.of(cards, rarer_cards.select("twin", "card", "bar"))
-        others = Sets.of(cards, cards.withColumn("need", F.lit(0)))
+        last_partner = "if(place = size - bar + 1, bar_holder, NULL) AS last_partner"
+        own = Sets.of(cards, rarer_cards.selectExpr("twin", "card", "bar", "NULL AS family", _REACH, last_partner))
+        others = Sets.of(cards, self.twin_cards.selectExpr("twin", "card", "0 AS need", "NULL AS family", _REACH))
         counted = tiled_overlaps(own, others, best_partners(self.partners + 1)).toDF(*_TWINS, "shared")
         first_twins = top_rows(self.other_twin_of, ["other_twin"], ["other_theme_id"], self.partners + 1, "rank")
         best = _best_partners(lookup(counted, first_twins.drop("rank"), ["other_twin"]), "twin", self.partners + 1)

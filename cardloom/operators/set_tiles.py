@@ -2,8 +2,8 @@
 
 Where many sets are drawn from the same few items, a join on shared signatures pairs nearly all of them, and counting
 multiplies each pair by its items. Here the sets are cut into blocks of bounded size instead. Two blocks make a tile if
-any of their signatures meet, and only the sets with such a signature take part. A task turns a tile into two bitmaps
-and multiplies them. Only the pairs that are asked for ever leave it.
+any of their signatures meet with enough items still to come, and only the sets with such a signature take part. A task
+turns a tile into two bitmaps and multiplies them. Only the pairs that are asked for ever leave it.
 """
 
 from collections.abc import Callable
@@ -41,6 +41,9 @@ class Sets:
     ``items`` has distinct rows of ``set`` and ``item``, both text. ``probes`` has ``set``, ``signature``, ``need`` and
     ``family``. A pair counts if it shares a signature and at least as many items as the two needs together, unless both
     sets name the same family.
+
+    Two more columns narrow what a probe is good for, unless they are null: it serves no pair that needs more than its
+    ``reach``, and no partner whose id comes after ``last_partner``.
     """
 
     items: DataFrame
@@ -48,11 +51,12 @@ class Sets:
 
     @classmethod
     def of(cls, items: DataFrame, probes: DataFrame) -> "Sets":
-        """Take these columns by position. ``family`` may be left out."""
-        if len(probes.columns) == 3:
-            probes = probes.select("*", F.lit(None).cast("string"))
-        named = probes.toDF("set", "signature", "need", "family")
-        return cls(items.toDF("set", "item"), named.withColumn("need", F.col("need").cast("double")))
+        """Take these columns by position. Those after ``need`` may be left out."""
+        types = {"need": "double", "family": "string", "reach": "double", "last_partner": "string"}
+        left_out = [F.lit(None)] * (2 + len(types) - len(probes.columns))
+        named = probes.select("*", *left_out).toDF("set", "signature", *types)
+        typed = named.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
+        return cls(items.toDF("set", "item"), typed)
 
 
 def every_pair(overlaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,12 +122,14 @@ def tiled_overlaps(left: Sets, right: Sets, choose: Choice = every_pair) -> Data
 def _blocked(side: Sets) -> tuple[DataFrame, DataFrame]:
     """The probes and the listed sets, both with their ``block``, which is null for a set too large to be listed.
 
-    Sets of one family, or else with the same commonest signature, fill as many blocks as they need.
+    Sets of one family fill as many blocks as they need. So do the others with the same commonest signature and needs
+    within a factor of two, so that a modest set draws no hopeless partners into the tiles of demanding ones.
     """
     probes = staged(side.probes)
     counted = lookup(probes, probes.groupBy("signature").count(), ["signature"])
+    demand = F.floor(F.log2(F.greatest("need", F.lit(1.0))))
     sets = first_row(counted, ["set"], [-F.col("count"), "signature"]).select(
-        "set", "need", F.nvl2("family", F.xxhash64("family"), F.xxhash64("signature", F.lit(0))).alias("anchor")
+        "set", "need", F.nvl2("family", F.xxhash64("family"), F.xxhash64("signature", demand)).alias("anchor")
     )
     sets = sets.join(side.items.groupBy("set").agg(F.count("*").alias("size")), "set")
     room = F.sum(F.greatest(F.col("size") / _ITEMS_PER_PLACE, F.lit(1.0)))
@@ -137,11 +143,14 @@ def _blocked(side: Sets) -> tuple[DataFrame, DataFrame]:
 
 def _members(probes: DataFrame, sets: DataFrame, partner_probes: DataFrame, is_left: bool) -> DataFrame:
     """Each set once for every block of the other side in which it has a candidate."""
-    partners = partner_probes.select("signature", "block", "family").distinct().toDF(
-        "signature", "partner", "its_family"
-    )
+    widest = [F.when(F.count(limit) == F.count("*"), F.max(limit)) for limit in ("reach", "last_partner")]
+    blocks = partner_probes.groupBy("signature", "block", "family").agg(F.min("set"), F.min("need"), *widest)
+    partners = blocks.toDF("signature", "partner", "its_family", "its_set", "its_need", "its_reach", "its_last_partner")
     apart = F.isnull("family") | ~F.equal_null("family", "its_family")
-    wanted = lookup(probes, partners, ["signature"], "inner").where(apart).select("set", "partner").distinct()
+    falls_short = F.least("reach", "its_reach") < F.col("need") + F.col("its_need") - _ROUNDING
+    hopeless = falls_short | (F.col("its_set") > F.col("last_partner")) | (F.col("set") > F.col("its_last_partner"))
+    met = lookup(probes, partners, ["signature"], "inner")
+    wanted = met.where(apart & ~hopeless.eqNullSafe(True)).select("set", "partner").distinct()
     tile = ["block", "partner"] if is_left else ["partner", "block"]
     return (
         wanted.join(sets, "set")
@@ -157,7 +166,7 @@ def _compare(tile: pa.Table, choose: Choice) -> pa.Table:
     rows, columns = lists.value_parent_indices().to_numpy(), pc.dictionary_encode(lists.flatten()).indices.to_numpy()
 
     # Items are numbered as they appear, so those that only right sets have come last and are skipped.
-    overlaps, n_columns = np.zeros((n_left, len(tile) - n_left), np.int64), columns[rows < n_left].max() + 1
+    overlaps, n_columns = np.zeros((n_left, len(tile) - n_left), np.int64), columns[rows < n_left].max(initial=-1) + 1
     for start in range(0, n_columns, _BITMAP_COLUMNS):
         bitmap = np.zeros((len(tile), min(_BITMAP_COLUMNS, n_columns - start)), np.float32)
         within = (columns >= start) & (columns < start + bitmap.shape[1])

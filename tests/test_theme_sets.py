@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from cardloom.operators import cover, set_tiles
@@ -84,6 +85,26 @@ def test_dense_themes_are_compared_in_bounded_tiles(spark, tmp_path, tile_sizes,
     assert compared[1] <= min(share_compared * 1_600**2, growth * compared[0])
 
 
+def test_themes_that_cannot_beat_a_third_partner_stay_out_of_its_tiles(spark, tmp_path, tile_sizes):
+    rng = random.Random(5)
+    card_sets = [rng.sample(range(80), size) for size in (4, 16, 70) for _ in range(300)]
+    rows = [
+        row
+        for index, cards in enumerate(card_sets)
+        for row in dump(f"t{index}", *(raw_card(str(card)) for card in cards))
+    ]
+    folder = make_tables(spark, tmp_path, dump_cards=rows).folder
+    assert_same_rows(themes.theme_overlap(spark, folder), run_sql(folder, themes_sql.THEME_OVERLAP))
+    assert sum(tile_sizes()) <= 0.4 * len(card_sets) ** 2
+
+
+@pytest.mark.parametrize("is_left", [True, False])
+def test_a_tile_that_only_one_side_entered_has_no_pairs(is_left):
+    tile = pa.table({"is_left": [is_left], "set": ["a"], "need": [1.0], "items": [["1", "2"]]})
+    for choose in (set_tiles.every_pair, set_tiles.best_partners(3), set_tiles.spanning_pairs):
+        assert len(set_tiles._compare(tile, choose)) == 0
+
+
 @pytest.mark.parametrize("name", ["theme_overlap", "near_duplicate_themes"])
 def test_themes_too_large_for_a_tile_are_counted_card_by_card(skewed_spark, crowded_dir, monkeypatch, name):
     monkeypatch.setattr(set_tiles, "LISTED_ITEMS", 12)
