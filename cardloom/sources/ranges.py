@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType
 from cardloom.sources.sinks import clustered
 
 _SAMPLES_PER_RANGE = 60
-_LEAST_RANGE_ROWS = 25_000
+_LEAST_RANGE_ROWS = 250_000
 _KEY, _RANGE = "_range_key", "_range"
 
 
