@@ -11,8 +11,10 @@ from cardloom.plans.binders import write_binders
 from cardloom.plans.checklists import build_checklists, ordered_cards_table
 from cardloom.plans.orders import stored_order_lines, stored_products, write_order_files, write_order_reports
 from cardloom.sources.folders import is_complete, mark_complete
+from cardloom.sources.ranges import clustered_runs
 from cardloom.sources.sinks import write_table
 from cardloom.sources.tables import Tables
+from cardloom.workspace import side_by_side, staged
 
 
 def build_collector_kits(tables: Tables, output: str) -> DataFrame:
@@ -52,18 +54,21 @@ def _binders(tables: Tables, output: str) -> None:
     sets = cards.groupBy("theme_id", "set_pos", "set_name", "series", "release_date").agg(
         F.count("*").alias("card_count")
     )
-    write_binders(sets, cards.withColumn("symbol", symbol_path("set_id")), f"{output}/binders")
+    write_binders(staged(sets), cards.withColumn("symbol", symbol_path("set_id")), f"{output}/binders")
 
 
 def _orders(tables: Tables, output: str) -> None:
     cards, place = _stored_cards(tables, output), ["set_rank", "card_rank"]
-    numbered = Groups.of(cards, "theme_id").scan(cards, place, order_no=row_number())
+    themes = staged(cards.groupBy("theme_id").count())
+    numbered = Groups.of(themes, "theme_id", weight="count").scan(cards, place, order_no=row_number())
     products = stored_products(tables["vendor_products"], tables["set_aliases"])
     lines = stored_order_lines(numbered, ["order_no", *place], products, tables["set_codes"])
-    lines = write_table(lines, f"{output}/orders/lines", ["theme_id", "order_no"])
-    themes = lines.where("order_no = 1")
-    write_order_reports(lines, themes, products, f"{output}/orders")
-    write_order_files(lines, ["order_no"], themes, f"{output}/orders")
+    lines = write_table(clustered_runs(lines, ["theme_id", "order_no"], themes), f"{output}/orders/lines")
+    side_by_side(
+        tables.spark,
+        lambda: write_order_reports(lines, themes, products, f"{output}/orders"),
+        lambda: write_order_files(lines, ["order_no"], themes, f"{output}/orders"),
+    )
 
 
 def _manifest(tables: Tables, output: str) -> None:

@@ -2,13 +2,20 @@
 
 Spark's text writer puts the bytes into a draft, on any file system that the session can write to. It names files by
 task, so they are renamed afterwards, which costs about what the commit of any partitioned table does.
+
+On a disk or a shared mount, the tasks write and name the files themselves. That leaves no step per theme to Spark's
+driver, and spares the process that Hadoop starts for each new file and folder where it lacks its native library.
 """
 
 import posixpath
 import re
+import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cardloom.operators.scans import Groups, shuffle_tasks
 from cardloom.sources.drafts import Draft, Files, for_each
-from cardloom.sources.folders import full_path
+from cardloom.sources.folders import full_path, mounted_path
 from cardloom.sources.sinks import BARE_FILES, writing_order
 from cardloom.workspace import prepare_workers
 
@@ -93,8 +100,11 @@ class _DraftFiles:
         return f"{self.draft.folder}/files"
 
     def add_whole(self, lines: DataFrame) -> None:
-        self._write(lines, self.folder)
-        self.draft.visit_subfolders(self.folder, lambda parts: self._adopt(*parts))
+        if mounted_path(self.folder):
+            self._write_named(lines, self.line_end)
+        else:
+            self._write(lines, self.folder)
+            self.draft.visit_subfolders(self.folder, lambda parts: self._adopt(*parts))
 
     def add_sliced(self, slices: DataFrame) -> None:
         def join(parts: list[str]) -> None:
@@ -111,7 +121,7 @@ class _DraftFiles:
 
     def add_empty(self, themes: DataFrame) -> None:
         def create(theme_id: str) -> None:
-            file = f"theme_id={_UNSAFE.sub(lambda found: f'%{ord(found[0]):02X}', theme_id)}/{self.name}"
+            file = f"{_folder_name(theme_id)}/{self.name}"
             self.draft.create(f"{self.folder}/{file}")
             self.draft.allow_edits(f"files/{file}")
 
@@ -131,12 +141,23 @@ class _DraftFiles:
         # On an object store, a write without rows may leave no folder.
         self.draft.make_folder(folder)
 
+    def _write_named(self, lines: DataFrame, line_end: str) -> None:
+        prepare_workers(lines.sparkSession)
+        self.draft.make_folder(self.folder)
+        write = partial(_write_files, mounted_path(self.folder), self.name, line_end.encode())
+        written = lines.withColumn("_line", F.col("_line").cast("binary")).mapInArrow(write, "theme_id string")
+        written.write.format("noop").mode("append").save()
+
     def _adopt(self, part: str) -> None:
         file = f"{_theme_folder(part)}/{self.name}"
         self.draft.move(part, f"{self.folder}/{file}")
         self.draft.allow_edits(f"files/{file}")
 
 
+def _folder_name(theme_id: str | None) -> str:
+    return "theme_id=" + _UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", theme_id or "")
+
+
 def _theme_folder(file: str) -> str:
     return posixpath.basename(posixpath.dirname(file))
 
@@ -161,3 +182,18 @@ def _as_blocks(line_end: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         themes, lines = pc.run_end_encode(batch["theme_id"]), batch["_line"].cast(pa.binary()).fill_null(b"")
         blocks = pc.binary_join(pa.ListArray.from_arrays([0, *themes.run_ends.to_pylist()], lines), line_end)
         yield pa.record_batch({"theme_id": themes.values, "_line": blocks})
+
+
+def _write_files(
+    folder: str, name: str, line_end: bytes, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A file gets its name only once it is whole, so a task may fail or run twice."""
+    unfinished = Path(folder).with_name(f"attempt-{uuid.uuid4().hex}")
+    blocks = (block for batch in _as_blocks(line_end, batches) for block in batch.to_pylist())
+    for theme_id, own_blocks in groupby(blocks, itemgetter("theme_id")):
+        with unfinished.open("wb") as file:
+            file.writelines(block["_line"] + line_end for block in own_blocks)
+        theme = Path(folder, _folder_name(theme_id))
+        theme.mkdir(exist_ok=True)
+        unfinished.replace(theme / name)
+    return iter(())

@@ -71,3 +71,10 @@ def test_the_number_of_tracked_groups_is_a_setting(spark):
     session.conf.set(scans.TRACKED_GROUPS_SETTING, "2")
     rows = session.range(1, 5).withColumn("weight", F.col("id") * 10)
     assert Groups.of(rows, "id", weight="weight", limit=5).sizes == {3: 30, 4: 40}
+
+
+def test_ordinary_rows_are_not_left_in_a_few_large_partitions_beside_the_slices(spark):
+    rows = spark.range(20_000).selectExpr("if(id < 2000, -1, id % 500) group", "id")
+    scanned = Groups(["group"], 1_000, {-1: 2_000}).scan(rows, ["id"], number=scans.row_number())
+    sizes = tuples(scanned.localCheckpoint().groupBy(F.spark_partition_id()).count(), "count")
+    assert max(sizes) < (4_000,)

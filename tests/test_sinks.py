@@ -138,3 +138,13 @@ def test_sheets_read_back_in_order_and_a_rerun_replaces_them(skewed_spark, awkwa
 
     only = frame(skewed_spark, "checklist_sets", [{"theme_id": "only", "set_pos": 1}])
     assert set(tuples(build_sheets(only, tables["themes"], str(tmp_path)), "theme_id")) == {("only",)}
+
+
+def test_tasks_name_the_files_on_a_disk_so_that_renames_do_not_grow_with_the_themes(spark, tmp_path, monkeypatch):
+    moved, move = [], Files.move
+    monkeypatch.setattr(Files, "move", lambda files, *paths: moved.append(paths) or move(files, *paths))
+    session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
+    rows = session.range(150).selectExpr("string(id div 3) theme_id", "id", "nullif(hex(id % 3), '1') text")
+    write_theme_files(rows, "text", ["id"], f"{tmp_path}/lists", "a.txt")
+    assert contents(tmp_path) == {f"lists/theme_id={number}/a.txt": b"0\n\n2\n" for number in range(50)}
+    assert len(moved) == 1
