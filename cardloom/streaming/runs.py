@@ -8,14 +8,9 @@ rows weeks late and no row may be dropped, so there are no watermarks.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cardloom.operators.scans import hot_group_rows
 from cardloom.sources.merge_table import MergeTable
-from cardloom.workspace import staged
-
-_SALTS = 64
 
 
 def catch_up(writer: DataStreamWriter, output: str) -> None:
@@ -40,17 +35,3 @@ def merge_stream(
 
     catch_up(stream.writeStream.outputMode("update").foreachBatch(merge), output)
     return table.read() if table.exists() else prepare(table.spark.createDataFrame([], stream.schema))
-
-
-def join_static(stream: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Inner-join a stateful stream, in which a key may be hot, to a narrow table with one row per key.
-
-    Adaptive execution is off in such streams. So the table is counted, and broadcast if it is small;
-    otherwise the key is salted.
-    """
-    table = staged(table)
-    if table.count() <= hot_group_rows(table.sparkSession):
-        return stream.join(F.broadcast(table), key)
-    salted = stream.withColumn("_salt", F.pmod(F.xxhash64(*stream.columns), F.lit(_SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.lit(list(range(_SALTS)))))
-    return salted.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")

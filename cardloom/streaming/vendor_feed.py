@@ -6,23 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardloom.functions.text import folded, quotient
-from cardloom.operators.joins import lookup
+from cardloom.operators.joins import crowded_keys, lookup
 from cardloom.operators.matching import (
     MATCH_KEY,
-    alias_targets,
     key_by_number,
     match_products,
     plainness,
     resolve_vendor_sets,
-    vendor_rows,
     with_set_key,
 )
+from cardloom.operators.scans import shuffle_tasks
 from cardloom.sources.merge_table import MergeTable
-from cardloom.streaming.runs import catch_up, join_static, merge_stream
-from cardloom.workspace import checkpointed
+from cardloom.streaming.runs import catch_up, merge_stream
+from cardloom.workspace import checkpointed, staged
 
 _MICROS_PER_SECOND = 1_000_000
 _WANTED_CARD = ["set_key", "number", "name"]
+_OFFER = ["product_name", "number_raw", "pulled_at"]
 
 
 def track_product_matches(
@@ -59,41 +59,77 @@ def confirm_listings(
     tolerance: datetime.timedelta = datetime.timedelta(hours=168),
     salts: int = 8,
 ) -> DataFrame:
-    """Append to ``<output>/listings`` each pair of a catalog record and an offer of that card close to it in time.
+    """Keep in ``<output>/listings`` each pair of a catalog record and an offer of that card close to it in time.
 
-    Both inputs are streams. Time is cut into periods twice as long as the tolerance, and the period is
-    part of the join key: a record looks into two periods, and a busy card is spread over all of them.
-    Within a period, its records are dealt over ``salts`` tasks, each of which keeps a copy of the offers. Both numbers
-    shape the saved state, so they must stay the same for one ``output``.
+    Both inputs are streams. A partner may come however late, so all records and offers are remembered: in the tables
+    ``<output>/records`` and ``<output>/offers``, as a stream's own state would have to fit the executors. Each batch
+    adds the pairs in which at least one side is new. ``tolerance`` must stay the same for one ``output``.
+    """
+    spark, reach = set_aliases.sparkSession, tolerance // datetime.timedelta(microseconds=1)
+    keys = {"records": ["record_id"], "offers": [*MATCH_KEY, *_OFFER], "listings": ["record_id", *_OFFER]}
+    # A batch brings only keys that are new, so these tables have nothing to combine.
+    known_cards, known_offers, listings = (
+        MergeTable(spark, f"{output}/{name}", key, lambda rows: rows) for name, key in keys.items()
+    )
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        if known_offers.has(batch_id):
+            return
+        cards, offers = _cards_and_offers(batch, set_aliases)
+        cards, offers = _unseen(cards, known_cards), _unseen(offers, known_offers)
+        all_offers = offers.union(known_offers.read()) if known_offers.exists() else offers
+        pairs = _close_pairs(cards, all_offers, reach, salts)
+        if known_cards.exists():
+            pairs = pairs.union(_close_pairs(known_cards.read(), offers, reach, salts))
+        # Rows count as known only once their pairs are stored, so a stop between these steps loses none.
+        listings.merge(batch_id, pairs)
+        known_cards.merge(batch_id, cards)
+        known_offers.merge(batch_id, offers)
+
+    record = F.struct("record_id", "card_id", "fetched_at", folded("card_set.id").alias("set_key"), "number")
+    feeds = records.select(record.alias("record")).unionByName(
+        vendor_products.select(F.struct("set_name", *_OFFER).alias("offer")), allowMissingColumns=True
+    )
+    catch_up(feeds.writeStream.foreachBatch(take), output)
+    if listings.exists():
+        return listings.read()
+    return _close_pairs(*_cards_and_offers(spark.createDataFrame([], feeds.schema), set_aliases), reach, salts)
+
+
+def _cards_and_offers(arrived: DataFrame, set_aliases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    records, products = (arrived.where(F.isnotnull(feed)).select(f"{feed}.*") for feed in ("record", "offer"))
+    offers = resolve_vendor_sets(products, set_aliases).select(*MATCH_KEY, *_OFFER)
+    return key_by_number(records, "number").drop("number"), offers
+
+
+def _unseen(rows: DataFrame, known: MergeTable) -> DataFrame:
+    """One row for each key that the table lacks."""
+    rows = rows.dropDuplicates(known.key)
+    return staged(lookup(rows, known.read(), known.key, "left_anti") if known.exists() else rows, known.spark)
+
+
+def _close_pairs(cards: DataFrame, offers: DataFrame, reach: int, salts: int) -> DataFrame:
+    """Pair records with the offers of their card that are at most ``reach`` microseconds away.
+
+    Time is cut into periods twice as long as that, and the period is part of the join key: a record looks into two
+    periods, and a busy card is spread over all of them. Within a period, the records of a crowded card are dealt over
+    ``salts`` tasks, each of which gets a copy of its offers.
     """
-    reach = tolerance // datetime.timedelta(microseconds=1)
 
     def period(micros: Column) -> Column:
         return quotient(micros, max(2 * reach, 1))
 
     fetched, pulled = F.unix_micros("fetched_at"), F.unix_micros("pulled_at")
-    cards = (
-        key_by_number(records, "number")
-        .select("record_id", "card_id", "fetched_at", folded("card_set.id").alias("set_key"), "number_key")
-        .dropDuplicates(["record_id"])
-        .withColumn("period", F.explode(F.sequence(period(fetched - reach), period(fetched + reach))))
-        .withColumn("salt", F.pmod(F.hash("record_id"), F.lit(salts)))
-    )
-    offers = (
-        key_by_number(join_static(vendor_rows(vendor_products), alias_targets(set_aliases), "vendor_set"), "number_raw")
-        .select(*MATCH_KEY, "product_name", "number_raw", "pulled_at")
-        .dropDuplicates()
-        .withColumn("period", period(pulled))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    )
-    listings = cards.join(offers, [*MATCH_KEY, "period", "salt"]).where(F.abs(pulled - fetched) <= reach).select(
-        "record_id",
-        "product_name",
-        "number_raw",
-        "pulled_at",
-        "card_id",
-        quotient(pulled - fetched, _MICROS_PER_SECOND).alias("lag_seconds"),
+    key, crowded = [*MATCH_KEY, "period"], crowded_keys(cards, MATCH_KEY)
+    if crowded is not None:
+        crowded, ways = crowded.withColumn("salts", F.lit(salts)), F.ifnull("salts", F.lit(1))
+        cards = lookup(cards, crowded, MATCH_KEY).withColumn("salt", F.pmod(F.hash("record_id"), ways))
+        offers = lookup(offers, crowded, MATCH_KEY).withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+        key.append("salt")
+    cards = cards.withColumn("period", F.explode(F.sequence(period(fetched - reach), period(fetched + reach))))
+    offers = offers.withColumn("period", period(pulled))
+    # The cost here is the number of pairs, which adaptive execution does not see; so the task count is fixed.
+    cards, offers = (side.repartition(shuffle_tasks(side.sparkSession), *key) for side in (cards, offers))
+    return cards.join(offers.hint("merge"), key).where(F.abs(pulled - fetched) <= reach).select(
+        "record_id", *_OFFER, "card_id", quotient(pulled - fetched, _MICROS_PER_SECOND).alias("lag_seconds")
     )
-    path = f"{output}/listings"
-    catch_up(listings.writeStream.format("parquet").option("path", path), output)
-    return set_aliases.sparkSession.read.schema(listings.schema).parquet(path)

@@ -106,3 +106,27 @@ def test_the_records_of_one_hot_card_are_spread_over_tasks(spark, tmp_path):
         for _, count in tuples(JOBS["card_listings"](tables, str(tmp_path)).groupBy("_metadata.file_name").count())
     ]
     assert sum(per_task) == 400 and max(per_task) < 200
+
+
+@pytest.mark.parametrize("unwritten", ["records", "offers"])
+def test_listings_keep_no_stream_state_and_survive_a_stop_between_their_tables(spark, tmp_path, monkeypatch, unwritten):
+    record = {"record_id": 1, "fetched_at": day(0), "card_id": "c", **raw_card()}
+    offer = {"set_name": "Dunes", "product_name": "Ox", "number_raw": "1", "pulled_at": day(7)}
+    aliases = [{"vendor_set_name": "Dunes", "set_id": "a1"}]
+    tables = make_tables(spark, tmp_path / "in", catalog_cards=[record], vendor_products=[offer], set_aliases=aliases)
+    merge = vendor_feed.MergeTable.merge
+
+    def merge_others(table, batch, rows):
+        if table.path.endswith(unwritten):
+            raise OSError("stopped")
+        return merge(table, batch, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(vendor_feed.MergeTable, "merge", merge_others)
+        JOBS["card_listings"](tables, str(tmp_path))
+    add_file(tables.folder, "catalog_cards", [record, record | {"record_id": 2}])
+    add_file(tables.folder, "vendor_products", [offer, offer | {"pulled_at": day(-7)}, offer | {"pulled_at": day(8)}])
+
+    listings = tuples(JOBS["card_listings"](tables, str(tmp_path)), "record_id", "lag_seconds")
+    assert listings == [(1, -604_800), (1, 604_800), (2, -604_800), (2, 604_800)]
+    assert not list(tmp_path.glob("progress/state/*"))
