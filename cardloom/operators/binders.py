@@ -290,21 +290,19 @@ def master_set_binders(sets: DataFrame, vocabulary: Vocabulary, page: PageFormat
 
 def binder_moves(checklists: Checklists, page: PageFormat = NINE_POCKETS) -> DataFrame:
     """The dump cards whose pocket changes when the hand-entered sets are filed in by date."""
-    ranked_sets = checklists.sets
-    growing = ranked_sets.where("is_manual AND card_count > 0").select("theme_id").distinct()
-    versions = (
-        lookup(ranked_sets, growing, ["theme_id"], "left_semi")
-        .withColumnRenamed("set_rank", "set_pos")
-        .withColumn("extended", F.explode(F.lit([False, True])))
-        .where("extended OR NOT is_manual")
-    )
+    ranked_sets = checklists.sets.withColumnRenamed("set_rank", "set_pos").select(*SET_COLUMNS, "set_key", "is_manual")
+    growing = staged(ranked_sets.where("is_manual AND card_count > 0").select("theme_id").distinct())
+    # The layout reads these sets several times, and one theme may hold most of them.
+    changing = staged(lookup(ranked_sets, growing, ["theme_id"], "left_semi").repartition(*_SET))
+    versions = changing.withColumn("extended", F.explode(F.lit([False, True]))).where("extended OR NOT is_manual")
     extended, start = F.col("extended"), F.col("start")
     shifts = (
         lay_out(versions, [page], by=["theme_id", "extended"])
-        .groupBy("theme_id", F.col("set_pos").alias("set_rank"), "capacity")
+        .groupBy(*_SET, "capacity")
         .agg(F.max(F.when(~extended, start)).alias("old_start"), F.max(F.when(extended, start)).alias("new_start"))
         .where("old_start != new_start")
-        .join(ranked_sets.select("theme_id", "set_rank", "set_key"), ["theme_id", "set_rank"])
+        .join(changing.select(*_SET, "set_key"), _SET)
+        .withColumnRenamed("set_pos", "set_rank")
     )
     old, new = (_page_and_pocket(F.col(name) + F.col("card_rank") - 1) for name in ("old_start", "new_start"))
     shifted_cards = checklists.dump_cards.join(staged(shifts), THEME_SET)

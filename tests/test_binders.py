@@ -74,3 +74,15 @@ def test_a_rerun_replaces_the_layouts_and_pads_the_chosen_grid(spark, tmp_path):
 def test_a_minimum_fill_outside_the_page_is_refused():
     with pytest.raises(ValueError):
         binders.PageFormat(2, 2, min_fill=5)
+
+
+def test_moves_select_the_sets_of_growing_themes_once_for_all_passes_of_the_layout(spark, awkward_dir, monkeypatch):
+    plans, lay_out = [], binders.lay_out
+
+    def noting_the_plan(sets, *formats, **options):
+        plans.append(sets._jdf.queryExecution().optimizedPlan().toString())
+        return lay_out(sets, *formats, **options)
+
+    monkeypatch.setattr(binders, "lay_out", noting_the_plan)
+    assert_same_rows(queries.binder_moves(spark, awkward_dir), run_sql(awkward_dir, binders_sql.BINDER_MOVES))
+    assert len(plans) == 1 and "Join" not in plans[0]
