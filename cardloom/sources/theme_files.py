@@ -125,7 +125,11 @@ class _DraftFiles:
             self.draft.create(f"{self.folder}/{file}")
             self.draft.allow_edits(f"files/{file}")
 
-        for_each((row.theme_id for row in themes.select("theme_id").toLocalIterator()), create)
+        if mounted_path(self.folder):
+            bare = themes.select("theme_id", F.lit("").alias("_line"))
+            self._write_named(bare.repartition(themes.sparkSession.sparkContext.defaultParallelism, "theme_id"), "")
+        else:
+            for_each((row.theme_id for row in themes.select("theme_id").toLocalIterator()), create)
 
     def merge_into(self, path: str) -> None:
         def publish(file: str) -> None:

@@ -148,3 +148,12 @@ def test_tasks_name_the_files_on_a_disk_so_that_renames_do_not_grow_with_the_the
     write_theme_files(rows, "text", ["id"], f"{tmp_path}/lists", "a.txt")
     assert contents(tmp_path) == {f"lists/theme_id={number}/a.txt": b"0\n\n2\n" for number in range(50)}
     assert len(moved) == 1
+
+
+def test_tasks_make_the_empty_files_on_a_disk(spark, tmp_path, monkeypatch):
+    created, create = [], Files.create
+    monkeypatch.setattr(Files, "create", lambda files, path, *rest: created.append(path) or create(files, path, *rest))
+    themes = spark.range(50).selectExpr("string(id) theme_id", "id", "'' text")
+    write_theme_files(themes.where("id < 0"), "text", ["id"], f"{tmp_path}/lists", "a.txt", without_lines=themes)
+    assert contents(tmp_path) == {f"lists/theme_id={number}/a.txt": b"" for number in range(50)}
+    assert not [path for path in created if path.endswith("a.txt")]
