@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardloom.functions.text import percent_decoded
-from cardloom.operators.scans import Groups, row_number
+from cardloom.operators.scans import Groups, row_number, shuffle_tasks
 from cardloom.workspace import staged
 
+# What opening a file counts for. At Spark's 4 MB, a task would take just a few dozen small documents.
+_OPEN_COST_BYTES = 2**16
+
 
 def theme_of_folder(folder: Column) -> Column:
     """The theme of a folder named ``theme_id=<theme>``, with its escapes undone; null for any other folder."""
@@ -19,12 +22,22 @@ def _theme_of_file() -> Column:
     return F.ifnull(theme_of_folder(folder), folder)
 
 
+def _for_many_files(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` whose tasks list and read many small files each. Other jobs keep their settings."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.files.openCostInBytes", _OPEN_COST_BYTES)
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", shuffle_tasks(spark))
+    return session
+
+
 def read_theme_lines(spark: SparkSession, path: str, pattern: str = "*.{js,txt}") -> DataFrame:
     """Read the files that fit ``pattern`` as rows like those of the table ``checklist_lines``.
 
     Large files are split among tasks, and the files of one theme continue one another in name order.
     """
-    lines = spark.read.text(path, pathGlobFilter=pattern, recursiveFileLookup=True).select(
+    lines = _for_many_files(spark).read.text(path, pathGlobFilter=pattern, recursiveFileLookup=True).select(
         _theme_of_file().alias("theme_id"),
         "_metadata.file_name",
         "_metadata.file_block_start",
@@ -32,6 +45,8 @@ def read_theme_lines(spark: SparkSession, path: str, pattern: str = "*.{js,txt}"
         F.monotonically_increasing_id().alias("reading_order"),
         F.col("value").alias("line"),
     )
+    # Numbering takes several passes, and each would open every file again.
+    lines = staged(lines, spark)
     order = [F.length("file_name"), "file_name", "file_block_start", "reading_order"]
     numbered = Groups.of(lines, "theme_id").scan(lines, order, line_no=row_number())
     return staged(numbered.select("theme_id", "line_no", "line"))

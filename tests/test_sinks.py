@@ -157,3 +157,20 @@ def test_tasks_make_the_empty_files_on_a_disk(spark, tmp_path, monkeypatch):
     write_theme_files(themes.where("id < 0"), "text", ["id"], f"{tmp_path}/lists", "a.txt", without_lines=themes)
     assert contents(tmp_path) == {f"lists/theme_id={number}/a.txt": b"" for number in range(50)}
     assert not [path for path in created if path.endswith("a.txt")]
+
+
+def test_small_files_are_listed_and_read_many_to_a_task(spark, tmp_path):
+    for number in range(300):
+        (tmp_path / f"theme_id={number}").mkdir()
+        (tmp_path / f"theme_id={number}/a.txt").write_text("a\nb\n")
+    session, context = session_with(spark, {"spark.sql.files.maxPartitionBytes": "8m"}), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "small files")
+    try:
+        lines = tuples(read_theme_lines(session, str(tmp_path)))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert lines == sorted((str(number), *line) for number in range(300) for line in enumerate("ab", 1))
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup("small files") for stage in tracker.getJobInfo(job).stageIds}
+    tasks = sum(stage.numCompletedTasks for stage in map(tracker.getStageInfo, stages) if stage)
+    assert tasks < 50 + 10 * context.defaultParallelism
