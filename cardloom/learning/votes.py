@@ -11,12 +11,12 @@ accuracy on labeled cases is therefore held-out accuracy.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardloom.functions.text import ColumnOrName
-from cardloom.operators.joins import lookup
-from cardloom.workspace import checkpointed
+from cardloom.operators.scans import shuffle_tasks
+from cardloom.workspace import staged
 
 # A context votes only for labels with at least this share of it, so for five at most.
 _MIN_SHARE = 0.2
@@ -40,37 +40,62 @@ def predict_by_vote(cases: DataFrame, key: Sequence[str], label: str, contexts:
     the contexts that have other labeled cases. Without any vote, the commonest label is predicted.
     """
     codes = F.array(*(_code(index, context) for index, context in enumerate(contexts)))
-    cases = checkpointed(cases.select(*key, F.col(label).alias("label"), codes.alias("contexts")))
-    members = cases.select(*key, "label", F.posexplode("contexts").alias("kind", "context"))
-
-    counts = checkpointed(members.dropna(subset=["context", "label"]).groupBy("context", "label").count())
-    totals = counts.groupBy("context").agg(F.sum("count").alias("labeled"))
-    nominee = F.when(F.col("count") / F.col("labeled") >= _MIN_SHARE, F.struct("label", "count"))
-    model = lookup(counts, totals, ["context"]).groupBy("context", "labeled").agg(
-        F.collect_list(nominee).alias("nominees")
+    # A case has a row in each of its contexts. These rows carry numbers, and only the result gets the texts back.
+    case_no = F.monotonically_increasing_id().alias("case_no")
+    cases = staged(cases.select(case_no, *key, F.col(label).alias("label"), codes.alias("contexts")))
+    labels = cases.dropna(subset="label").groupBy("label").count()
+    # The numbers rise with the labels, so they break ties as the labels would.
+    labels = staged(labels.orderBy("label").withColumn("label_no", F.monotonically_increasing_id()))
+    members = cases.join(labels, "label", "left").select(
+        "case_no", "label_no", F.posexplode("contexts").alias("kind", "context")
     )
+    members = members.dropna(subset="context")
+
+    tasks = shuffle_tasks(cases.sparkSession)
+    ballots = _ballots(members.join(_model(members, tasks).hint("merge"), "context"), contexts)
+    winners = _winners(ballots.repartition(tasks, "case_no"))
+    named = winners.join(labels.select("label_no", F.col("label").alias("predicted")), "label_no")
+    return cases.join(named, "case_no", "left").select(
+        *key,
+        F.col("label").alias(label),
+        F.ifnull("predicted", _commonest_other_label(labels)).alias("predicted"),
+        F.ifnull("confidence", F.lit(0.0)).alias("confidence"),
+    )
+
+
+def _model(members: DataFrame, tasks: int) -> DataFrame:
+    """Each context's number of ``labeled`` cases, and the labels that it may vote for (``nominees``)."""
+    counts = members.dropna(subset="label_no").groupBy("context", "label_no").count().repartition(tasks, "context")
+    counts = counts.withColumn("labeled", F.sum("count").over(Window.partitionBy("context")))
+    nominee = F.when(F.col("count") / F.col("labeled") >= _MIN_SHARE, F.struct("label_no", "count"))
+    return staged(counts.groupBy("context", "labeled").agg(F.collect_list(nominee).alias("nominees")))
 
-    others = F.col("labeled") - F.isnotnull("label").cast("int")
-    share = (F.col("nominee.count") - F.equal_null("nominee.label", "label").cast("int")) / (others + 1)
+
+def _ballots(members: DataFrame, contexts: Sequence[Context]) -> DataFrame:
+    """What each context gives each label of a case. A context's first row also carries its ``turnout``."""
+    others = F.col("labeled") - F.isnotnull("label_no").cast("int")
+    share = (F.col("nominee.count") - F.equal_null("nominee.label_no", "label_no").cast("int")) / (others + 1)
     weight = F.get(F.lit([round(context.weight * _VOTE_UNIT) for context in contexts]), "kind")
-    tallies = (
-        lookup(members, model, ["context"])
+    is_first, is_vote = F.ifnull("place", F.lit(0)) == 0, share >= _MIN_SHARE
+    return (
+        members.where(others > 0)
         .select("*", F.posexplode_outer("nominees").alias("place", "nominee"))
-        .groupBy(*key, "label", F.when(share >= _MIN_SHARE, F.col("nominee.label")).alias("voted"))
-        .agg(
-            F.sum(F.floor(weight * share * share)).alias("votes"),
-            F.sum(F.floor(weight * share)).alias("support"),
-            F.sum(F.when((others > 0) & (F.ifnull("place", F.lit(0)) == 0), weight)).alias("turnout"),
+        .where(is_first | is_vote)
+        .select(
+            "case_no",
+            F.when(is_vote, F.col("nominee.label_no")).alias("label_no"),
+            F.when(is_vote, F.floor(weight * share * share)).alias("votes"),
+            F.when(is_vote, F.floor(weight * share)).alias("support"),
+            F.when(is_first, weight).alias("turnout"),
         )
     )
-    winner = F.min(F.when(F.isnotnull("voted"), F.struct(-F.col("votes"), "voted", "support")))
-    return (
-        tallies.groupBy(*key, "label")
-        .agg(
-            F.ifnull(winner["voted"], _commonest_other_label(cases)).alias("predicted"),
-            F.ifnull(winner["support"] / F.sum("turnout"), F.lit(0.0)).alias("confidence"),
-        )
-        .withColumnRenamed("label", label)
+
+
+def _winners(ballots: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("votes", "support", "turnout"))
+    winner = F.min(F.when(F.isnotnull("label_no"), F.struct(-F.col("votes"), "label_no", "support")))
+    return ballots.groupBy("case_no", "label_no").agg(*sums).groupBy("case_no").agg(
+        winner["label_no"].alias("label_no"), (winner["support"] / F.sum("turnout")).alias("confidence")
     )
 
 
@@ -81,9 +106,9 @@ def _code(index: int, context: Context) -> Column:
     return code
 
 
-def _commonest_other_label(cases: DataFrame) -> Column:
+def _commonest_other_label(labels: DataFrame) -> Column:
     """The commonest label once a case's own is taken away, which is one of the two commonest overall."""
-    leaders = cases.dropna(subset="label").groupBy("label").count().orderBy(F.desc("count"), "label").take(2)
+    leaders = labels.select("label", "count").orderBy(F.desc("count"), "label").take(2)
     (first, first_count), (second, second_count) = [*leaders, (None, 0), (None, 0)][:2]
     remaining = first_count - 1
     keeps_lead = remaining > second_count or (remaining == second_count > 0 and first < second)

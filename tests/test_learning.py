@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from cardloom.learning import votes
 from cardloom.learning.set_codes import code_schemes
 from cardloom.learning.votes import Context, predict_by_vote
 from cardloom.queries import predictions
@@ -169,3 +170,17 @@ def test_every_collector_gets_five_new_themes_or_all_there_are(spark, skewed_spa
         assert len(set(ranked[collector])) == min(5, len(known - theme_ids))
     again, _, _ = recommendations(skewed_spark, awkward_dir)
     assert all(again[collector] == ranked[collector] for collector in own)
+
+
+def test_the_rows_of_a_case_in_its_contexts_carry_no_text(spark, monkeypatch):
+    types, ballots = set(), votes._ballots
+
+    def noting_the_types(members, contexts):
+        types.update(kind for _, kind in members.dtypes)
+        return ballots(members, contexts)
+
+    monkeypatch.setattr(votes, "_ballots", noting_the_types)
+    cases = spark.sql("SELECT posexplode(array('é', 'z', NULL)) AS (id, color), 1 AS shape")
+    predicted = tuples(predict_by_vote(cases, ["id"], "color", [Context(1, ["shape"])]))
+    assert predicted == [(0, "é", "z", 0.5), (1, "z", "é", 0.5), (2, None, "z", 0.333333)]
+    assert types and not any("string" in kind for kind in types)
