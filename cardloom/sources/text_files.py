@@ -18,7 +18,7 @@ def theme_of_folder(folder: Column) -> Column:
 
 def _theme_of_file() -> Column:
     """The theme of the file that a row was read from. Its path is a URI."""
-    folder = percent_decoded(F.regexp_extract("_metadata.file_path", r"([^/]*)/[^/]*$", 1))
+    folder = percent_decoded(F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1))
     return F.ifnull(theme_of_folder(folder), folder)
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardloom.plans.checklists import build_sheets, export_scripts
+from cardloom.plans.publishing import publish_collections
 from cardloom.sources.drafts import Files, replacing
 from cardloom.sources.sinks import write_table
 from cardloom.sources.tables import Tables
@@ -174,3 +175,11 @@ def test_small_files_are_listed_and_read_many_to_a_task(spark, tmp_path):
     stages = {stage for job in tracker.getJobIdsForGroup("small files") for stage in tracker.getJobInfo(job).stageIds}
     tasks = sum(stage.numCompletedTasks for stage in map(tracker.getStageInfo, stages) if stage)
     assert tasks < 50 + 10 * context.defaultParallelism
+
+
+def test_publishing_renames_whole_folders_and_no_single_file(spark, awkward_dir, tmp_path, monkeypatch):
+    moved, move = [], Files.move
+    monkeypatch.setattr(Files, "move", lambda files, *paths: moved.append(paths[1]) or move(files, *paths))
+    tables = Tables(spark, awkward_dir)
+    publish_collections(tables["dump_files"], tables, str(tmp_path), datetime.date(2026, 5, 25))
+    assert sorted(Path(target).name for target in moved) == ["documents", "lists", "scripts"]
