@@ -8,6 +8,7 @@ whatever looks like a card, even from a damaged document. ``Scripts`` loses noth
 damaged documents aside.
 """
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 
 from cardloom.functions.text import or_null
 from cardloom.operators.joins import lookup
-from cardloom.operators.scans import Groups, last_seen, running_sum
+from cardloom.operators.scans import Groups, last_seen, running_sum, shuffle_tasks
 from cardloom.sources import schemas
-from cardloom.workspace import checkpointed, staged
+from cardloom.workspace import staged
 
 # What the forgiving reader takes for the line that names a set, and for a card.
 _SYMBOL_LINE = r'(?idU)symbol:\s*"\.\./symbols/(.+?)\.png"'
@@ -42,6 +43,7 @@ _SCRIPT_JSON = {"allowUnquotedFieldNames": "true", "allowUnquotedControlChars":
 
 _SET = ["theme_id", "set_no"]
 _SET_FIELDS = {"name": "set_name", "series": "series", "releaseDate": "release_date", "symbol": "symbol"}
+_LINES_PER_TASK = 200_000
 
 
 def cards_from_lines(lines: DataFrame) -> DataFrame:
@@ -94,7 +96,7 @@ class Scripts:
 
     def sets(self) -> DataFrame:
         """The sets of the complete documents, as rows like those of the table ``checklist_sets``."""
-        sets = self._in_sets.groupBy("theme_id", F.col("set_no").alias("set_pos")).agg(
+        sets = _spread(self._in_sets).withColumnRenamed("set_no", "set_pos").groupBy("theme_id", "set_pos").agg(
             *self._set_fields(),
             _items("column", _item(schemas.VARIANT_COLUMN)).alias("variants"),
             _items("card", _item(schemas.LISTED_CARD)).alias("cards"),
@@ -143,18 +145,29 @@ class Scripts:
 
     @cached_property
     def _complete(self) -> DataFrame:
-        documents = self._tokens.groupBy("theme_id").agg(
-            (F.max(F.when(F.col("kind") == "end", F.col("line_no"))) == F.max("line_no")).alias("complete"),
+        endings = self._tokens.groupBy("theme_id").agg(
+            (F.max(F.when(F.col("kind") == "end", F.col("line_no"))) == F.max("line_no")).alias("complete")
+        )
+        # An aggregate of texts sorts its input, so it gets only the few lines that it needs.
+        own_fields = self._tokens.where("kind = 'field'").where(~F.substring_index("text", ":", 1).isin(*_SET_FIELDS))
+        fields = own_fields.groupBy("theme_id").agg(
             *(_unescaped(_field(name)).alias(name) for name in ("title", "subtitle", "description")),
             _field("totalCards").try_cast("long").alias("total_cards"),
         )
-        return checkpointed(documents.where("complete").drop("complete"))
+        return staged(endings.where("complete").drop("complete").join(fields, "theme_id", "left"))
 
     @staticmethod
     def _set_fields() -> list[Column]:
         return [_unescaped(_field(key)).alias(name) for key, name in _SET_FIELDS.items()]
 
 
+def _spread(lines: DataFrame) -> DataFrame:
+    """Deal whole sets to as many tasks as their lines need. Stored lines are so alike that their bytes say little."""
+    spark = lines.sparkSession
+    least = min(spark.sparkContext.defaultParallelism, shuffle_tasks(spark))
+    return lines.repartition(max(least, math.ceil(lines.count() / _LINES_PER_TASK)), *_SET)
+
+
 def _field(key: str) -> Column:
     """The literal that a group of lines gives a key. As in JavaScript, the last one counts."""
     text = F.col("text")

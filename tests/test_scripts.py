@@ -117,3 +117,10 @@ def test_cut_off_scripts_are_quarantined_and_missing_fields_are_not_inherited(sp
     assert cards.first().title == long_title
     quarantined = tuples(spark.read.parquet(str(tmp_path / "quarantine")), "line_no", "line")
     assert "\n".join(line for _, line in quarantined) == cut_off
+
+
+def test_sets_are_assembled_by_more_tasks_as_their_lines_grow(spark, monkeypatch):
+    monkeypatch.setattr("cardloom.sources.script_reader._LINES_PER_TASK", 50)
+    lines = frame(spark, "checklist_lines", script("long", '{\nname: "Dunes",\n},\n' * 500 + "};"))
+    sizes = tuples(Scripts(lines).sets().localCheckpoint().groupBy(F.spark_partition_id()).count(), "count")
+    assert len(sizes) == 20 and sum(size for (size,) in sizes) == 500
