@@ -77,7 +77,8 @@ class Scripts:
 
     def cards(self) -> DataFrame:
         """One row per card of the complete documents, with the fields of its set and its document."""
-        sets = self._in_sets.groupBy(*_SET).agg(*self._set_fields(), F.min("cards_so_far").alias("cards_before"))
+        headings = _spread(self._in_sets.where(F.col("kind").isin("set_start", "field")))
+        sets = headings.groupBy(*_SET).agg(*self._set_fields(), F.min("cards_so_far").alias("cards_before"))
         sets = lookup(sets, self._complete.select("theme_id", "title", "total_cards"), ["theme_id"], "inner")
         cards = self._in_sets.where("kind = 'card'").select(
             *_SET, "cards_so_far", _item(schemas.LISTED_CARD).alias("card")

@@ -124,3 +124,13 @@ def test_sets_are_assembled_by_more_tasks_as_their_lines_grow(spark, monkeypatch
     lines = frame(spark, "checklist_lines", script("long", '{\nname: "Dunes",\n},\n' * 500 + "};"))
     sizes = tuples(Scripts(lines).sets().localCheckpoint().groupBy(F.spark_partition_id()).count(), "count")
     assert len(sizes) == 20 and sum(size for (size,) in sizes) == 500
+
+
+def test_card_lines_are_not_sorted_to_find_the_fields_of_their_set(spark, monkeypatch):
+    gathered = []
+    monkeypatch.setattr("cardloom.sources.script_reader._spread", lambda lines: gathered.append(lines.count()) or lines)
+    card = '{ num: "1", name: "Owlet", rarity: "", variants: [] },\n'
+    lines = frame(spark, "checklist_lines", script("long", "{\n" + card * 200 + 'name: "Dunes"\n}\n};'))
+    cards = tuples(Scripts(lines).cards(), "card_pos", "set_name", "title")
+    assert cards == [(place, "Dunes", None) for place in range(1, 201)]
+    assert gathered == [2]
