@@ -8,6 +8,7 @@ Counts also make leave-one-out exact: a case's own label is subtracted before it
 accuracy on labeled cases is therefore held-out accuracy.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,7 @@ from cardloom.workspace import staged
 _MIN_SHARE = 0.2
 # Votes are whole numbers, so that their sum does not depend on the order of addition.
 _VOTE_UNIT = 1_000_000
+_MEMBERS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,7 @@ def predict_by_vote(cases: DataFrame, key: Sequence[str], label: str, contexts:
     )
     members = members.dropna(subset="context")
 
-    tasks = shuffle_tasks(cases.sparkSession)
+    tasks = _tasks_for(cases, len(contexts))
     ballots = _ballots(members.join(_model(members, tasks).hint("merge"), "context"), contexts)
     winners = _winners(ballots.repartition(tasks, "case_no"))
     named = winners.join(labels.select("label_no", F.col("label").alias("predicted")), "label_no")
@@ -63,6 +65,13 @@ def predict_by_vote(cases: DataFrame, key: Sequence[str], label: str, contexts:
     )
 
 
+def _tasks_for(cases: DataFrame, contexts: int) -> int:
+    """Rows of numbers compress so well that tasks sized by their bytes would hold millions of counters each."""
+    spark = cases.sparkSession
+    least = min(spark.sparkContext.defaultParallelism, shuffle_tasks(spark))
+    return max(least, math.ceil(cases.count() * contexts / _MEMBERS_PER_TASK))
+
+
 def _model(members: DataFrame, tasks: int) -> DataFrame:
     """Each context's number of ``labeled`` cases, and the labels that it may vote for (``nominees``)."""
     counts = members.dropna(subset="label_no").groupBy("context", "label_no").count().repartition(tasks, "context")

@@ -184,3 +184,12 @@ def test_the_rows_of_a_case_in_its_contexts_carry_no_text(spark, monkeypatch):
     predicted = tuples(predict_by_vote(cases, ["id"], "color", [Context(1, ["shape"])]))
     assert predicted == [(0, "é", "z", 0.5), (1, "z", "é", 0.5), (2, None, "z", 0.333333)]
     assert types and not any("string" in kind for kind in types)
+
+
+@pytest.mark.parametrize("query", [predictions.learn_missing_variants])
+def test_votes_are_tallied_by_more_tasks_as_the_cards_grow(spark, awkward_dir, monkeypatch, query):
+    expected, tasks, winners = tuples(query(spark, awkward_dir)), [], votes._winners
+    monkeypatch.setattr(votes, "_MEMBERS_PER_TASK", len(expected) / 4)
+    monkeypatch.setattr(votes, "_winners", lambda rows: tasks.append(rows.rdd.getNumPartitions()) or winners(rows))
+    assert tuples(query(spark, awkward_dir)) == expected
+    assert tasks[0] >= 20
