@@ -186,7 +186,7 @@ def test_the_rows_of_a_case_in_its_contexts_carry_no_text(spark, monkeypatch):
     assert types and not any("string" in kind for kind in types)
 
 
-@pytest.mark.parametrize("query", [predictions.learn_missing_variants])
+@pytest.mark.parametrize("query", [predictions.learn_missing_variants, predictions.learn_missing_rarity])
 def test_votes_are_tallied_by_more_tasks_as_the_cards_grow(spark, awkward_dir, monkeypatch, query):
     expected, tasks, winners = tuples(query(spark, awkward_dir)), [], votes._winners
     monkeypatch.setattr(votes, "_MEMBERS_PER_TASK", len(expected) / 4)
