@@ -24,6 +24,7 @@ _MIN_SHARE = 0.2
 # Votes are whole numbers, so that their sum does not depend on the order of addition.
 _VOTE_UNIT = 1_000_000
 _MEMBERS_PER_TASK = 500_000
+_HASHED_CONTEXTS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ def predict_by_vote(cases: DataFrame, key: Sequence[str], label: str, contexts:
     members = members.dropna(subset="context")
 
     tasks = _tasks_for(cases, len(contexts))
-    ballots = _ballots(members.join(_model(members, tasks).hint("merge"), "context"), contexts)
+    ballots = _ballots(_with_model(members, _model(members, tasks)), contexts)
     winners = _winners(ballots.repartition(tasks, "case_no"))
     named = winners.join(labels.select("label_no", F.col("label").alias("predicted")), "label_no")
     return cases.join(named, "case_no", "left").select(
@@ -80,6 +81,15 @@ def _model(members: DataFrame, tasks: int) -> DataFrame:
     return staged(counts.groupBy("context", "labeled").agg(F.collect_list(nominee).alias("nominees")))
 
 
+def _with_model(members: DataFrame, model: DataFrame) -> DataFrame:
+    """Stream the members past a hash table of their task's contexts, so that no task has to hold its members.
+
+    A hash table cannot spill, so both sides are sorted if a task's share of the contexts is large.
+    """
+    fits = model.count() <= _HASHED_CONTEXTS * shuffle_tasks(model.sparkSession)
+    return members.join(model.hint("shuffle_hash" if fits else "merge"), "context")
+
+
 def _ballots(members: DataFrame, contexts: Sequence[Context]) -> DataFrame:
     """What each context gives each label of a case. A context's first row also carries its ``turnout``."""
     others = F.col("labeled") - F.isnotnull("label_no").cast("int")

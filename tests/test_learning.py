@@ -1,5 +1,6 @@
 """The models: held-out accuracy on the sample, and no leaks, no gaps and no chance on awkward rows."""
 
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -193,3 +194,14 @@ def test_votes_are_tallied_by_more_tasks_as_the_cards_grow(spark, awkward_dir, m
     monkeypatch.setattr(votes, "_winners", lambda rows: tasks.append(rows.rdd.getNumPartitions()) or winners(rows))
     assert tuples(query(spark, awkward_dir)) == expected
     assert tasks[0] >= 20
+
+
+def test_members_are_not_sorted_unless_the_contexts_outgrow_a_hash_table(spark, awkward_dir, monkeypatch, capsys):
+    ballots, results, joins = votes._ballots, [], []
+    monkeypatch.setattr(votes, "_ballots", lambda members, contexts: members.explain() or ballots(members, contexts))
+    for limit in (1_000_000, 0):
+        monkeypatch.setattr(votes, "_HASHED_CONTEXTS", limit)
+        results.append(tuples(predictions.learn_missing_rarity(spark, awkward_dir)))
+        joins.append(re.findall(r"(\w+Join) \[context#", capsys.readouterr().out))
+    assert joins == [["ShuffledHashJoin"], ["SortMergeJoin"]]
+    assert results[0] == results[1]
