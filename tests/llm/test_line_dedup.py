@@ -2,13 +2,14 @@ import random
 
 from pyspark.sql import functions as F
 
-from cardloom.llm import queries
+from cardloom.llm import line_dedup, queries
 from cardloom.llm.line_dedup import dedup_lines
 from cardloom.llm.line_similarity import LineSimilarity
 from cardloom.llm.scratch import Scratch
-from cardloom.llm.union_find import union_find
+from cardloom.llm.union_find import union_find, with_roots
+from cardloom.operators.scans import HOT_GROUP_SETTING
 from tests.llm.corpus import ODD_TEXTS, components, documents, edited, prose, stored_documents
-from tests.support import tuples
+from tests.support import session_with, tuples
 
 
 def shingles(line: str) -> set[bytes]:
@@ -77,6 +78,41 @@ def test_the_query_equals_brute_force_and_lists_few_pairs_per_line(session, tmp_
     assert pairs[1] <= 25 * 4_000, pairs
 
 
+def test_two_lines_are_not_looked_at_again_for_each_bucket_that_they_share(session, monkeypatch):
+    def counting(rows, *arguments):
+        members.append(rows.count() if "bucket" in rows.columns else 0)
+        return with_roots(rows, *arguments)
+
+    rng, members = random.Random(6), []
+    monkeypatch.setattr(line_dedup, "with_roots", counting)
+    lines = [prose(rng, 60) for _ in range(50)]
+    docs = documents(session, enumerate([*lines, *(edited(rng, line, 1) for line in lines)]))
+    assert tuples(dedup_lines(docs).where("text != ''"), "doc_id", "text") == list(enumerate(lines))
+    # Each pair shares about 14 buckets.
+    assert sum(members) <= len(lines)
+
+
+def test_hot_buckets_and_sorted_joins_keep_the_same_lines(session, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_HASHED_LINES", 0)
+    lines = variants_of_one_line(40)
+    docs = documents(session_with(session, {HOT_GROUP_SETTING: 6}), enumerate(lines))
+    firsts, _ = components(list(map(shingles, lines)), 80)
+    assert tuples(dedup_lines(docs).where("text != ''"), "doc_id") == [(first,) for first in sorted(set(firsts))]
+
+
+def test_the_exact_test_counts_a_repeated_shingle_once(session):
+    rng = random.Random(7)
+    line = prose(rng, 30)[:107]
+    lines = [line, line[:87], line[:86], f"{line} " * 4, line[:50] * 4, "ab" * 50, "ab" * 5, "ab"]
+    sets, pairs = list(map(shingles, lines)), [(one, other) for other in range(len(lines)) for one in range(other)]
+    links = [(a, b) for a, b in sorted(pairs) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    assert {(0, 1), (0, 3), (5, 6)} <= set(links) and (0, 2) not in links
+    table = session.createDataFrame(enumerate(lines), "line_id long, line string")
+    with Scratch(session) as scratch:
+        verified = LineSimilarity().verified(session.createDataFrame(pairs, "one long, other long"), table, scratch)
+        assert tuples(verified) == links
+
+
 def test_the_default_bands_find_pairs_just_above_the_threshold(session):
     rng, pairs = random.Random(2), []
     while len(pairs) < 500:
